@@ -1,0 +1,135 @@
+"""A Parquet table that jobs can merge into and be stopped at any moment.
+
+Parquet alone cannot replace several partitions in one step. Here a change writes the parts it touches
+to a new folder and then creates one small numbered file that names the current folders of all parts.
+Until that file exists nothing has changed, so a stopped job is simply run again. Nothing is deleted:
+`superseded_folders` tells storage housekeeping what may go. A table has one writer at a time.
+"""
+
+import bisect
+import json
+import uuid
+from collections.abc import Callable, Collection
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from transitloom import storage
+from transitloom.partitioning import cluster_for_write
+from transitloom.sources.tables import empty_table
+from transitloom.workspace import stage_measured
+
+_PART = "part"
+
+
+class VersionedTable:
+    """Rows with a fixed schema, cut into parts by an integer expression such as a week or a hash bucket.
+
+    A change may carry a ``label``, such as a stream's batch number. Repeating the latest labelled
+    change does nothing, which makes a replayed batch harmless.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, schema: str, part: Column | None = None):
+        self.spark = spark
+        self.root = root
+        self._schema = StructType.fromDDL(schema)
+        self._is_cut = part is not None
+        self._part = part if self._is_cut else F.lit(0)
+        self.version = self._latest_version()
+        self._state = {"label": None, "folder": None, "parts": {}}
+        if self.version:
+            self._state = json.loads(storage.read_text(spark, self._version_file(self.version)))
+
+    @property
+    def parts(self) -> list[int]:
+        """The parts that hold rows."""
+        return sorted(map(int, self._state["parts"]))
+
+    def has_applied(self, label: str | None) -> bool:
+        """Whether the latest change carried this label."""
+        return label is not None and label == self._state["label"]
+
+    def read(self, parts: Collection[int] | None = None) -> DataFrame:
+        """The current rows, of the given parts only if there are any. Later changes do not affect them."""
+        return self._read(self._folders(self.parts if parts is None else parts))
+
+    def read_latest_change(self) -> DataFrame:
+        """The rows that the latest change wrote."""
+        prefix = f"{self.root}/{self._state['folder']}/"
+        return self._read([folder for folder in self._folders(self.parts) if folder.startswith(prefix)])
+
+    def stage_changes(self, changes: DataFrame) -> tuple[DataFrame, list[int]]:
+        """Compute incoming rows once, and find the parts they fall into."""
+        return stage_measured(changes, F.collect_set(self._part))
+
+    def append(self, rows: DataFrame, label: str | None = None) -> None:
+        """Add rows, leaving all stored files as they are."""
+        self.replace([], rows, label)
+
+    def replace(self, parts: Collection[int], rows: DataFrame, label: str | None = None) -> None:
+        """In one step, drop the stored rows of ``parts`` and add ``rows``."""
+        if self.has_applied(label):
+            return
+        folder = f"change-{self.version + 1:08d}-{uuid.uuid4().hex[:12]}"
+        kept = {part: folders for part, folders in self._state["parts"].items() if int(part) not in parts}
+        for part in self._write(rows, f"{self.root}/{folder}"):
+            kept[part] = [*kept.get(part, []), folder]
+        state = {"label": label, "folder": folder, "parts": kept}
+        storage.create_text(self.spark, self._version_file(self.version + 1), json.dumps(state))
+        self.version, self._state = self.version + 1, state
+
+    def merge(
+        self, changes: DataFrame, combine: Callable[[DataFrame], DataFrame], label: str | None = None
+    ) -> None:
+        """Rewrite the parts that ``changes`` fall into as ``combine`` of their stored and incoming rows."""
+        if self.has_applied(label):
+            return
+        if not self.parts:
+            self.append(combine(changes), label)
+            return
+        changes, parts = self.stage_changes(changes)
+        self.replace(parts, combine(self.read(parts).unionByName(changes)), label)
+
+    def superseded_folders(self) -> list[str]:
+        """Folders that the current version does not use. Ask while no writer is running."""
+        current = set(self._folders(self.parts))
+        changes = [name for name in storage.child_names(self.spark, self.root) if name.startswith("change-")]
+        written = (
+            f"{self.root}/{change}/{_PART}={part}"
+            for change in changes
+            for part in self._parts_in(f"{self.root}/{change}")
+        )
+        return [folder for folder in written if folder not in current]
+
+    def _write(self, rows: DataFrame, folder: str) -> list[str]:
+        shaped = rows.to(self._schema).withColumn(_PART, self._part)
+        if self._is_cut:
+            shaped = cluster_for_write(shaped, [_PART])
+        shaped.write.parquet(folder, partitionBy=_PART)
+        return self._parts_in(folder)
+
+    def _parts_in(self, folder: str) -> list[str]:
+        names = storage.child_names(self.spark, folder)
+        return [name.partition("=")[2] for name in names if name.startswith(f"{_PART}=")]
+
+    def _folders(self, parts: Collection[int]) -> list[str]:
+        stored = self._state["parts"]
+        return [f"{self.root}/{name}/{_PART}={part}" for part in parts for name in stored.get(str(part), [])]
+
+    def _read(self, folders: list[str]) -> DataFrame:
+        if not folders:
+            return empty_table(self.spark, self._schema)
+        return self.spark.read.schema(self._schema).parquet(*folders)
+
+    def _version_file(self, version: int) -> str:
+        return f"{self.root}/_versions/{version:08d}.json"
+
+    def _latest_version(self) -> int:
+        def is_free(version: int) -> bool:
+            return not storage.exists(self.spark, self._version_file(version))
+
+        bound = 1
+        while not is_free(bound):
+            bound *= 2
+        return bisect.bisect_left(range(1, bound), True, key=is_free)
