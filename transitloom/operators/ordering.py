@@ -59,6 +59,10 @@ class LongGroups:
         found, number = stage_measured(long.select(*keys), F.count("*"))
         return cls(keys, found if number else None)
 
+    def gather(self, rows: DataFrame) -> DataFrame:
+        """Partition by the keys if no group is long, so that several keyed steps share one shuffle."""
+        return rows.repartition(*self.keys) if self.found is None else rows
+
     def route(self, rows: DataFrame, short: Steps, long: Steps) -> DataFrame:
         """Send the rows of long groups through one plan and all other rows through another."""
         if self.found is None:
@@ -92,8 +96,9 @@ class Ordering:
 
     def split(self, rows: DataFrame) -> DataFrame:
         """Cut every group into consecutive pieces, numbered upwards in the column `PIECE`."""
-        ranged = stage(rows).repartitionByRange(self._pieces(rows), *self.keys, *self.order)
-        return stage(ranged.withColumn(PIECE, F.spark_partition_id()))
+        pieces = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        ranged = rows.repartitionByRange(pieces, *self.keys, *self.order)
+        return ranged.withColumn(PIECE, F.spark_partition_id())
 
     def previous(self, rows: DataFrame, **values: Column) -> DataFrame:
         """Add values of the row before; null on a group's first row."""
@@ -120,10 +125,6 @@ class Ordering:
         """Add the greatest value over the group's rows up to and including this one."""
         return self._running(rows, name, value, F.max, F.greatest)
 
-    @staticmethod
-    def _pieces(rows: DataFrame) -> int:
-        return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-
     def _window(self, *within: Column | str) -> WindowSpec:
         return Window.partitionBy(*self.keys, *within).orderBy(*self.order)
 
