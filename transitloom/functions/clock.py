@@ -5,6 +5,8 @@ Wall-clock values are ``TIMESTAMP_NTZ``. Built-ins such as ``date_trunc``, ``dat
 there, so everything here works with intervals instead.
 """
 
+import datetime
+
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,8 +20,13 @@ CALENDAR_EPOCHS = (-62_135_510_400, 253_402_214_400)
 UNLISTED_ZONES = ("EST", "GMT+0", "GMT-0", "HST", "MST", "ROC")
 
 
+def midnight(date: datetime.date) -> Column:
+    """The wall-clock time at which a date starts."""
+    return F.lit(date.isoformat()).cast("timestamp_ntz")
+
+
 def _origin() -> Column:
-    return F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'")
+    return midnight(datetime.date(1970, 1, 1))
 
 
 def seconds_between(earlier: Column, later: Column) -> Column:

@@ -1,5 +1,7 @@
 """Calendar dates: reading them from text, writing them, and expanding ranges."""
 
+import datetime
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -7,6 +9,11 @@ from pyspark.sql import functions as F
 MONTHS = "january february march april may june july august september october november december".split()
 
 
+def date_literal(date: datetime.date) -> Column:
+    """A constant date. ``F.lit`` converts through Java's older calendar and rejects early years."""
+    return F.lit(date.isoformat()).cast("date")
+
+
 def real_date(year: Column, month: Column, day: Column) -> Column:
     """The date with a four-digit year and these fields, or null if the calendar has no such day."""
     text = F.concat(year.cast("string"), F.lit("-"), month.cast("string"), F.lit("-"), day.cast("string"))

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 # A plain cast would also accept NaN, Infinity, hexadecimal and type suffixes such as 5d.
 _DECIMAL = r"\A\s*[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\s*\z"
+_SCIENTIFIC = r"\A-?[0-9]\.[0-9]+E-?[0-9]+\z"
 
 
 def decimal_number(text: Column) -> Column:
@@ -12,6 +13,13 @@ def decimal_number(text: Column) -> Column:
     return F.when(text.rlike(_DECIMAL), text.try_cast("double"))
 
 
+def plain_notation(text: Column) -> Column:
+    """Write out a number that Spark's JSON reader gave as ``1.0E-4``; all other text is unchanged."""
+    fixed = F.when(text.contains("E") & text.rlike(_SCIENTIFIC), text.try_cast("decimal(38, 22)"))
+    digits = F.regexp_replace(F.to_char(fixed, F.lit(f"MI{'9' * 15}0.{'0' * 22}")), r" |(?<!\.)0+\z", "")
+    return F.when(fixed != 0, digits).otherwise(text)
+
+
 def total(values: Column | str) -> Column:
     """Aggregate: the sum with nulls as 0, and 0 where there is no value at all."""
     return F.coalesce(F.sum(values), F.lit(0))

@@ -42,6 +42,11 @@ def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[Column |
     return rows.withColumn("_rank", rank).where(F.col("_rank") == 1).drop("_rank")
 
 
+def latest_fetches(fetches: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Keep the latest fetch of each key. Fetch ids only break ties, as they are not in time order."""
+    return first_per_key(fetches, keys, [F.desc("fetched_at"), F.desc("fetch_id")])
+
+
 @dataclass(frozen=True)
 class LongGroups:
     """The groups with more rows than one task should get; ``found`` is None if there are none."""

@@ -5,11 +5,13 @@ ran. Under the backward policy the newest version wins even for past dates, whic
 last word. Both give a raw timeline of all versions and a resolved one of the versions that survive.
 """
 
+import datetime
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from transitloom.functions.dates import date_literal
 from transitloom.operators.catalog import ARCHIVE
 from transitloom.operators.ordering import LongGroups, Ordering, first_per_key
 
@@ -99,7 +101,7 @@ def drop_contained(versions: DataFrame, long: LongGroups | None = None) -> DataF
     has the 1. So for each bit, versions that agree on all higher bits are swept in order of begin,
     and a version with a 0 is contained if some version with a 1 before it reaches as far as it does.
     """
-    day = F.datediff("gtfs_file_date", F.lit("0001-01-01").cast("date"))
+    day = F.datediff("gtfs_file_date", date_literal(datetime.date.min))
     prefix = F.call_function("shiftright", day, F.col("_bit"))
     entries = versions.withColumn("_bit", F.explode(F.sequence(F.lit(0), F.lit(_DAY_BITS - 1)))).withColumns(
         {"_higher_bits": F.shiftright(prefix, 1), "_later": prefix % 2 == 1}

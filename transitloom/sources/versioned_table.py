@@ -23,6 +23,11 @@ from transitloom.workspace import stage_measured
 _PART = "part"
 
 
+def hash_bucket(*columns: str, buckets: int = 16) -> Column:
+    """A part expression for tables that have no date to be cut by."""
+    return F.pmod(F.xxhash64(*columns), F.lit(buckets))
+
+
 class VersionedTable:
     """Rows with a fixed schema, cut into parts by an integer expression such as a week or a hash bucket.
 
@@ -41,6 +46,11 @@ class VersionedTable:
         if self.version:
             self._state = json.loads(storage.read_text(spark, self._version_file(self.version)))
 
+    @property
+    def columns(self) -> list[str]:
+        """The names of the stored columns."""
+        return self._schema.names
+
     @property
     def parts(self) -> list[int]:
         """The parts that hold rows."""
