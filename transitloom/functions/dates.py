@@ -71,5 +71,5 @@ def is_weekend(date: Column) -> Column:
 
 
 def week_number(date: Column) -> Column:
-    """Whole weeks since 1970-01-01, by which stored tables are cut into parts."""
-    return F.floor(F.unix_date(date) / 7)
+    """Whole weeks from 1970-01-01 to a date or wall-clock time, by which stored tables are cut into parts."""
+    return F.floor(F.unix_date(date.cast("date")) / 7)

@@ -13,7 +13,9 @@ from transitloom.functions.urls import host_of, segment_from_end
 from transitloom.operators.catalog import ARCHIVE
 from transitloom.operators.listings import LINK, nearby_pages, offered_links
 from transitloom.operators.ordering import first_per_key, latest_fetches
+from transitloom.sources.archive_store import ArchiveStore
 from transitloom.sources.zip_members import summarise_archives
+from transitloom.workspace import stage
 
 DOWNLOAD = ["agency", *LINK]
 
@@ -108,14 +110,8 @@ def last_per_name(downloads: DataFrame) -> DataFrame:
     return first_per_key(downloads, ARCHIVE, [F.desc(column) for column in LINK])
 
 
-def overwriting_saves(downloads: DataFrame, stored: DataFrame) -> DataFrame:
-    """What to save when overwriting is on, each with the ``action`` 'added' or 'replaced'."""
-    taken = stored.select(*ARCHIVE, F.lit("replaced").alias("action"))
-    return _not_saved_yet(last_per_name(downloads), stored).join(taken, ARCHIVE, "left").fillna({"action": "added"})
-
-
-def renaming_saves(downloads: DataFrame, stored: DataFrame) -> DataFrame:
-    """What to save when overwriting is off, each under a free name, as 'added' or 'renamed'.
+def with_free_names(downloads: DataFrame, stored: DataFrame) -> DataFrame:
+    """Give each download a name that no stored file or earlier download has, as 'added' or 'renamed'.
 
     Downloads take names in order of date and link, so ``X.zip``, ``X-1.zip`` and ``X-1-1.zip`` form
     one family of numbered places. Only the places of one family at a time are held in memory, and a
@@ -127,7 +123,7 @@ def renaming_saves(downloads: DataFrame, stored: DataFrame) -> DataFrame:
         "stem": F.left(name, F.length(name) - F.length(backwards) - len(".zip")),
         "place": (F.length(backwards) / len(COPY_SUFFIX)).cast("int"),
     }
-    wanting = _not_saved_yet(downloads, stored).withColumns(family)
+    wanting = downloads.withColumns(family)
     holding = stored.select(*ARCHIVE).withColumns(family).join(wanting, ["agency", "stem"], "semi")
     queue = (
         wanting.unionByName(holding, allowMissingColumns=True)
@@ -149,6 +145,23 @@ def with_bodies(downloads: DataFrame, responses: DataFrame) -> DataFrame:
     return responses.select("fetch_id", "content").join(downloads, "fetch_id")
 
 
+def save_downloads(plan: DataFrame, responses: DataFrame, store: ArchiveStore, overwrite: bool = True) -> None:
+    """Save the fetched bodies of a plan in the store, except those that it already holds.
+
+    With ``overwrite`` a download replaces the stored file of its name; without, it gets a free name.
+    All names are settled before a body is moved.
+    """
+    fetched, stored = fetched_downloads(plan, responses), store.index()
+    same_response = [*DOWNLOAD, "fetch_id"]
+    if overwrite:
+        taken = stored.select(*ARCHIVE, F.lit("replaced").alias("action"))
+        winners = last_per_name(fetched).join(stored, same_response, "anti")
+        named = winners.join(taken, ARCHIVE, "left").fillna({"action": "added"})
+    else:
+        named = with_free_names(stage(fetched.join(stored, same_response, "anti")), stored)
+    store.save(with_bodies(stage(named), responses))
+
+
 def failed_downloads(plan: DataFrame, responses: DataFrame) -> DataFrame:
     """The planned downloads without a usable archive, with the reason and the number of attempts."""
     tried = responses.join(plan, "download_url", "semi")
@@ -162,10 +175,6 @@ def failed_downloads(plan: DataFrame, responses: DataFrame) -> DataFrame:
     )
 
 
-def _not_saved_yet(downloads: DataFrame, stored: DataFrame) -> DataFrame:
-    return downloads.join(stored, [*DOWNLOAD, "fetch_id"], "anti")
-
-
 def _united_ranges(requests: DataFrame) -> DataFrame:
     """Each listing's requested dates as disjoint ranges, so a link meets few rows however many ask."""
     listing = ["listing_url", "agency"]

@@ -65,6 +65,19 @@ def one_per_reading(observations: DataFrame, overwrite: bool = True) -> DataFram
     return first_per_key(observations, READING, [direction("fetched_at"), direction("fetch_id"), "pos"])
 
 
+def one_per_fetch(observations: DataFrame) -> DataFrame:
+    """Where one body repeats an epoch, its first element."""
+    return first_per_key(observations, ["fetch_id", *READING], ["pos"])
+
+
+def latest_with_fetches(readings: DataFrame) -> DataFrame:
+    """Like `one_per_reading` for rows of distinct fetches, adding up their ``fetches`` as well."""
+    rest = readings.drop(*READING, "fetched_at", "fetch_id", "fetches").columns
+    latest = F.max(F.struct("fetched_at", "fetch_id", *rest))
+    totals = readings.groupBy(*READING).agg(latest.alias("latest"), F.sum("fetches").alias("fetches"))
+    return totals.select(*READING, "latest.*", "fetches")
+
+
 def upsert(stored: DataFrame, incoming: DataFrame, overwrite: bool) -> DataFrame:
     """Merge a reload into stored readings. On a shared key the reload wins only with ``overwrite``."""
     incoming = one_per_reading(incoming, overwrite)

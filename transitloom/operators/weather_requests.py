@@ -69,7 +69,10 @@ def with_local_time(readings: DataFrame) -> DataFrame:
 
 
 class RequestedWeather:
-    """The months that a set of requests needs. Each is parsed once, however many requests share it."""
+    """The months that a set of requests needs. Each is parsed once, however many requests share it.
+
+    ``months`` is the manifest with each month's latest fetch and its number of observations.
+    """
 
     def __init__(self, requests: DataFrame, payloads: DataFrame):
         self._requests = requests
@@ -85,27 +88,27 @@ class RequestedWeather:
         months = self._manifest.join(outcomes, MONTH, "left")
         # Numbering goes month by month, so a request's readings never have to meet in one task.
         through = F.sum("observations").over(Window.partitionBy("request_id").orderBy("month_start"))
-        self._months = stage(months.withColumn("readings_before", through - F.col("observations")))
+        self.months = stage(months.withColumn("readings_before", through - F.col("observations")))
 
     def history(self, as_text: bool = False) -> DataFrame:
         """Each request's readings in order and in its own time zone, neither de-duplicated nor cut.
 
         With ``as_text``, five of the measures are written as in the exports.
         """
-        return self._history(self._months, ["request_id"], as_text)
+        return self._history(self.months, ["request_id"], as_text)
 
     def locations(self) -> DataFrame:
         """Per request, the station's name in its last month with observations, made safe for a file name."""
         name = F.max_by("first_name", "month_start")
         location = F.coalesce(F.translate(name, "/", "_"), F.lit(MISSING_TEXT))
-        return self._months.where(F.col("observations") > 0).groupBy("request_id").agg(location.alias("location"))
+        return self.months.where(F.col("observations") > 0).groupBy("request_id").agg(location.alias("location"))
 
     def export_lines(self) -> DataFrame:
         """The lines of each export. Of requests that share an ``export_name``, the last one is written."""
         dates = (compact_text(F.col(bound)) for bound in ("start_date", "end_date"))
         name = F.concat_ws("_", "location", "station", "country_code", *dates)
         named = self.locations().join(self._requests, "request_id").groupBy(name.alias("export_name"))
-        exported = self._months.join(named.agg(F.max("request_id").alias("request_id")), "request_id")
+        exported = self.months.join(named.agg(F.max("request_id").alias("request_id")), "request_id")
         time = zoned_text(F.col("Time"), F.col("utc_offset_minutes"))
         lines = self._history(exported, ["export_name"], as_text=True)
         return lines.select("export_name", "position", time.alias("Time"), *FIELDS)
@@ -113,7 +116,7 @@ class RequestedWeather:
     def empty_months(self) -> DataFrame:
         """The requested months that add no reading, with the reason and the number of requests."""
         reason = F.coalesce("reason", F.lit("not_fetched")).alias("reason")
-        empty = self._months.where(F.zeroifnull("observations") == 0)
+        empty = self.months.where(F.zeroifnull("observations") == 0)
         return empty.groupBy(*MONTH, reason).agg(F.count("*").alias("requests"))
 
     def refetch_report(self) -> DataFrame:

@@ -14,6 +14,13 @@ from transitloom.workspace import Output, concurrently, stage
 _STORE_REPORT = [*ARCHIVE, "action", "link_url", "size_bytes", "sha256"]
 
 
+def load_resolved_requests(spark: SparkSession, tables: str) -> DataFrame:
+    """The download requests with their listing and agency."""
+    return downloads.resolve_requests(
+        read_table(spark, tables, "download_requests"), read_table(spark, tables, "feed_registry")
+    )
+
+
 def load_plan(spark: SparkSession, tables: str) -> DataFrame:
     """The archives that the download requests ask for."""
     return downloads.plan_downloads(
@@ -47,15 +54,12 @@ def download_into_store(output: Output, tables: str, overwrite: bool) -> Archive
     """
     spark = output.spark
     store = ArchiveStore(spark, output.path("archive_store"))
-    responses = read_table(spark, tables, "download_responses")
     plan, _ = concurrently(
         spark,
         lambda: feed_download_plan(spark, tables, output.folder),
         lambda: store.adopt(load_archives(spark, tables)),
     )
-    choose_names = downloads.overwriting_saves if overwrite else downloads.renaming_saves
-    saves = stage(choose_names(downloads.fetched_downloads(plan, responses), store.index()))
-    store.save(downloads.with_bodies(saves, responses))
+    downloads.save_downloads(plan, read_table(spark, tables, "download_responses"), store, overwrite)
     return store
 
 
@@ -72,10 +76,8 @@ def feed_download_keep_existing(spark: SparkSession, tables: str, output: str |
 def download_request_report(spark: SparkSession, tables: str) -> DataFrame:
     """Give the outcome of every download request: its agency, pages read or missing, and archives found."""
     anchors = stage(listing_anchors(spark, tables))
-    resolved = downloads.resolve_requests(
-        read_table(spark, tables, "download_requests"), read_table(spark, tables, "feed_registry")
-    )
-    return downloads.request_report(resolved, anchors, stage(listings.classify_links(anchors)))
+    links = stage(listings.classify_links(anchors))
+    return downloads.request_report(load_resolved_requests(spark, tables), anchors, links)
 
 
 def feed_download_failures(spark: SparkSession, tables: str) -> DataFrame:

@@ -56,6 +56,11 @@ class VersionedTable:
         """The parts that hold rows."""
         return sorted(map(int, self._state["parts"]))
 
+    @property
+    def latest_parts(self) -> list[int]:
+        """The parts that the latest change wrote rows to."""
+        return [part for part in self.parts if self._state["folder"] in self._state["parts"][str(part)]]
+
     def has_applied(self, label: str | None) -> bool:
         """Whether the latest change carried this label."""
         return label is not None and label == self._state["label"]
@@ -66,8 +71,11 @@ class VersionedTable:
 
     def read_latest_change(self) -> DataFrame:
         """The rows that the latest change wrote."""
-        prefix = f"{self.root}/{self._state['folder']}/"
-        return self._read([folder for folder in self._folders(self.parts) if folder.startswith(prefix)])
+        return self._read([f"{self.root}/{self._state['folder']}/{_PART}={part}" for part in self.latest_parts])
+
+    def parts_of(self, rows: DataFrame) -> list[int]:
+        """The parts that some rows fall into. For rows that are costly to compute, see `stage_changes`."""
+        return [part for (part,) in rows.select(self._part).distinct().collect()]
 
     def stage_changes(self, changes: DataFrame) -> tuple[DataFrame, list[int]]:
         """Compute incoming rows once, and find the parts they fall into."""

@@ -1,0 +1,32 @@
+"""Counting each passenger-count record once, however far apart its copies arrive."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from transitloom.functions.dates import week_number
+from transitloom.sources.tables import SCHEMAS
+from transitloom.sources.versioned_table import VersionedTable
+from transitloom.workspace import Output
+
+
+class RecordLedger(VersionedTable):
+    """Some columns of every record seen so far, by week of service.
+
+    Copies of a record share its date, so a batch is checked only against the weeks it has records for.
+    """
+
+    def __init__(self, output: Output, columns: Sequence[str]):
+        wanted = {"record_id", "transit_date", *columns}
+        fields = [field for field in StructType.fromDDL(SCHEMAS["apc_records"]) if field.name in wanted]
+        week = week_number(F.col("transit_date"))
+        super().__init__(output.spark, output.path("ledger"), StructType(fields).simpleString(), week)
+
+    def admit(self, batch: DataFrame, label: str) -> DataFrame:
+        """Enter a batch and return its records that were new; the same ones if the batch is repeated."""
+        if not self.has_applied(label):
+            known = self.read(self.parts_of(batch) if self.parts else [])
+            self.append(batch.select(*self.columns).join(known, "record_id", "anti").distinct(), label)
+        return self.read_latest_change()

@@ -16,6 +16,7 @@ from typing import Any
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from transitloom import storage
 from transitloom.partitioning import cluster_for_write
@@ -95,12 +96,25 @@ class Output:
         """Where the named table lies."""
         return f"{self.folder}/{name}"
 
+    def within(self, name: str) -> "Output":
+        """A subfolder that holds several tables of its own."""
+        return Output(self.spark, self.path(name))
+
     def write(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Save the rows as the named Parquet table and return them as read back."""
         laid_out = cluster_for_write(rows, partition_by) if partition_by else rows
         laid_out.write.parquet(self.path(name), mode="overwrite", partitionBy=list(partition_by) or None)
         return self.spark.read.schema(rows.schema).parquet(self.path(name)).select(*rows.columns)
 
+    def write_values(self, name: str, **values: Any) -> DataFrame:
+        """`write` a table of one row."""
+        row = (F.lit(value).alias(column) for column, value in values.items())
+        return self.write(name, self.spark.range(1, numPartitions=1).select(*row))
+
+    def read(self, name: str) -> DataFrame:
+        """A table that an earlier run wrote."""
+        return self.spark.read.parquet(self.path(name))
+
     def write_all(self, **tables: DataFrame) -> dict[str, DataFrame]:
         """`write` several independent tables at once."""
         steps = (partial(self.write, name, rows) for name, rows in tables.items())
