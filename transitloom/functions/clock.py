@@ -76,6 +76,6 @@ def is_zone_name(spark: SparkSession, text: Column) -> Column:
 
 def timetable_seconds(text: Column) -> Column:
     """Read ``H:MM:SS`` or ``HH:MM:SS`` as seconds after the service day's midnight; hours may pass 23."""
-    hours = F.substring_index(text, ":", 1).try_cast("int")
-    minutes, seconds = text.substr(-5, 2).try_cast("int"), text.substr(-2, 2).try_cast("int")
-    return F.when(text.rlike(r"\A[0-9]{1,2}:[0-5][0-9]:[0-5][0-9]\z"), hours * HOUR + minutes * 60 + seconds)
+    valid = text.rlike(r"\A[0-9]{1,2}:[0-5][0-9]:[0-5][0-9]\z")
+    digits = F.when(valid, F.replace(text, F.lit(":")).try_cast("int"))
+    return (digits / 10_000).cast("int") * HOUR + (digits / 100).cast("int") % 100 * 60 + digits % 100

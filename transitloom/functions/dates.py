@@ -61,8 +61,7 @@ def compact_text(date: Column) -> Column:
 
 def days_between(first: Column, last: Column) -> Column:
     """The array of dates from first to last inclusive; null for an inverted range."""
-    days = F.when(first <= last, F.sequence(F.unix_date(first), F.unix_date(last)))
-    return F.transform(days, lambda day: F.date_from_unix_date(day))
+    return F.when(first <= last, F.sequence(first, last))
 
 
 def is_weekend(date: Column) -> Column:

@@ -22,6 +22,11 @@ def identify_archives(files: DataFrame) -> DataFrame:
     )
 
 
+def select_archives(archives: DataFrame, wanted: DataFrame) -> DataFrame:
+    """Name and content of the archives that ``wanted`` names, so that no others are opened."""
+    return archives.select(*ARCHIVE, "content").join(wanted.select(*ARCHIVE), ARCHIVE, "semi")
+
+
 def with_checksum(archives: DataFrame) -> DataFrame:
     """Add the size and SHA-256 of ``content``."""
     return archives.withColumns(

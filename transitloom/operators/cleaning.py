@@ -1,13 +1,13 @@
 """Cleaning automatic passenger counts: regular buses only, and of those only complete trips."""
 
 import operator
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from transitloom.operators.ordering import LongGroups, Ordering
+from transitloom.operators.ordering import LongGroups, Ordering, Steps
 from transitloom.workspace import stage
 
 ROUTE_DAY = ["agency", "transit_date", "route_id"]
@@ -86,6 +86,12 @@ def clean_counts(records: DataFrame, long_trips: LongGroups | None = None) -> Da
     return complete_trips(drop_overloads(records), long_trips=long_trips)
 
 
+def per_trip(records: DataFrame, columns: Iterable[str], summarise: Steps) -> DataFrame:
+    """Aggregate some columns of each trip's distinct records; for ordinary trips both take one shuffle."""
+    keyed = records.where(filled(*TRIP)).select("record_id", *TRIP, *columns)
+    return LongGroups.of(keyed, TRIP).within(keyed, lambda rows: summarise(rows.distinct()))
+
+
 def audit_trips(records: DataFrame, **measures: tuple) -> DataFrame:
     """One row per trip with the ``status`` that says whether cleaning keeps it, and why not.
 
@@ -93,8 +99,8 @@ def audit_trips(records: DataFrame, **measures: tuple) -> DataFrame:
     aggregate over the trip's regular records.
     """
     needed = dict.fromkeys(["overload_id", "stop_sequence", "disrupted", *(name for _, name in measures.values())])
-    rows = distinct_records(records.where(filled(*TRIP)), *TRIP, *needed)
-    return _judge_trips(rows, TRIP, is_regular(), F.col("stop_sequence"), F.col("disrupted"), measures)
+    rule = (is_regular(), F.col("stop_sequence"), F.col("disrupted"))
+    return per_trip(records, needed, lambda rows: _judge_trips(rows, TRIP, *rule, measures))
 
 
 def _judge_trips(

@@ -49,9 +49,10 @@ def _search(calls: DataFrame, name: str, start: int, on_boarding: Column, on_lea
     improved = True
     while improved:
         frontier = reached.where("improved")
+        boarded = calls.join(frontier, STOP).where(on_boarding.isNotNull()).select(*RUN)
         offers = (
-            calls.join(frontier, "agency", "semi")
-            .join(frontier, STOP, "left")
+            calls.join(frontier, STOP, "left")
+            .join(boarded.hint("merge"), RUN, "semi")
             .withColumn("aboard", F.min(on_boarding).over(earlier_calls))
             .select(*STOP, on_leaving.alias("offer"))
             .dropna()

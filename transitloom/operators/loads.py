@@ -106,7 +106,7 @@ def _follow(rows: DataFrame, keys: list[str], open_ends: bool = False) -> DataFr
     def ride(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         current, key_row, bus = None, None, None
         for batch in batches:
-            columns = [column.to_pylist() for column in batch.columns]
+            columns = [column.to_numpy(zero_copy_only=False).tolist() for column in batch.columns]
             for index, (key, call) in enumerate(zip(zip(*columns[:-3]), zip(*columns[-3:]))):
                 if key != current:
                     yield from _flow_batch(key_row, bus)

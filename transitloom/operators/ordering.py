@@ -64,9 +64,9 @@ class LongGroups:
         found, number = stage_measured(long.select(*keys), F.count("*"))
         return cls(keys, found if number else None)
 
-    def gather(self, rows: DataFrame) -> DataFrame:
-        """Partition by the keys if no group is long, so that several keyed steps share one shuffle."""
-        return rows.repartition(*self.keys) if self.found is None else rows
+    def within(self, rows: DataFrame, steps: Steps) -> DataFrame:
+        """Run aggregations and top-1 picks whose keys include these, on one shuffle for all short groups."""
+        return self.route(rows, lambda short: steps(short.repartition(*self.keys)), steps)
 
     def route(self, rows: DataFrame, short: Steps, long: Steps) -> DataFrame:
         """Send the rows of long groups through one plan and all other rows through another."""
@@ -115,8 +115,9 @@ class Ordering:
 
     def number(self, rows: DataFrame, name: str, start: int = 0) -> DataFrame:
         """Add each row's place in its group as a BIGINT, counting from ``start``."""
-        counted = self.running_sum(rows, name, F.lit(1))
-        return counted.withColumn(name, F.col(name) + (start - 1))
+        if PIECE not in rows.columns:
+            return rows.withColumn(name, F.row_number().over(self._window()).cast("long") + (start - 1))
+        return self.running_sum(rows, name, F.lit(1)).withColumn(name, F.col(name) + (start - 1))
 
     def running_sum(self, rows: DataFrame, name: str, value: Column) -> DataFrame:
         """Add the sum of a non-null value over the group's rows up to and including this one."""

@@ -54,11 +54,9 @@ def headways(records: DataFrame) -> DataFrame:
     calls = drop_overloads(records).where(filled(*TRIP, *place, *times)).select("record_id", *TRIP, *place, *times)
     ordering = Ordering([*ROUTE_DAY, *place], ["arrival_time", "record_id"])
     long = LongGroups.of(calls, ordering.keys)
-    pairs = ordering.apply(
-        first_per_key(long.gather(calls), [*ordering.keys, "trip_id"], ordering.order),
-        lambda rows: ordering.previous(rows, came=F.col("arrival_time"), due=F.col("scheduled_time")),
-        long,
-    )
+    first_calls = long.within(calls, lambda rows: first_per_key(rows, [*ordering.keys, "trip_id"], ordering.order))
+    before = {"came": F.col("arrival_time"), "due": F.col("scheduled_time")}
+    pairs = ordering.apply(first_calls, lambda rows: ordering.previous(rows, **before), long)
     headway = seconds_between(F.col("came"), F.col("arrival_time"))
     planned = F.abs(seconds_between(F.col("due"), F.col("scheduled_time")))
     return (

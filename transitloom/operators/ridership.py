@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from transitloom.functions.numbers import total
-from transitloom.operators.cleaning import ROUTE_DAY, TRIP, distinct_records, filled, is_regular
+from transitloom.operators.cleaning import ROUTE_DAY, TRIP, filled, is_regular, per_trip
 from transitloom.workspace import stage
 
 # What the sketches count, each as the columns that tell two of them apart.
@@ -68,16 +68,14 @@ def top_stops(cleaned: DataFrame, count: int = 10) -> DataFrame:
 def overload_usage(records: DataFrame) -> DataFrame:
     """Per route: how often extra buses ran, how often they relieved a disruption, and whom they carried."""
     extra = F.col("overload_id") > 0
-    trips = (
-        distinct_records(records.where(filled(*TRIP)), *TRIP, "overload_id", "disrupted", "boardings")
-        .groupBy(*TRIP)
-        .agg(
-            F.bool_or(extra).alias("extra"),
-            F.bool_or(is_regular() & F.col("disrupted")).alias("disrupted"),
-            F.sum("boardings").alias("boardings"),
-            F.sum(F.when(extra, F.col("boardings"))).alias("extra_boardings"),
-        )
+    measures = (
+        F.bool_or(extra).alias("extra"),
+        F.bool_or(is_regular() & F.col("disrupted")).alias("disrupted"),
+        F.sum("boardings").alias("boardings"),
+        F.sum(F.when(extra, F.col("boardings"))).alias("extra_boardings"),
     )
+    columns = ["overload_id", "disrupted", "boardings"]
+    trips = per_trip(records, columns, lambda rows: rows.groupBy(*TRIP).agg(*measures))
     return trips.groupBy("agency", "route_id").agg(
         F.count("*").alias("trips"),
         F.count_if("extra").alias("extra_trips"),

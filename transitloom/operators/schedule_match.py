@@ -1,5 +1,7 @@
 """Passenger counts beside the timetable that was in force when they were taken."""
 
+from functools import cached_property
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -34,29 +36,30 @@ class CountedSchedules:
         """One row per counted day and ``policy`` that has a version, which is ``gtfs_file``."""
         return _per_policy(self.daily).where(F.col("gtfs_file").isNotNull())
 
-    def unpack(self, *members: str) -> DataFrame:
-        """The staged lines of these members in the archives in force."""
-        return stage(timetable.unpack(self._archives.join(self.in_force(), ARCHIVE, "semi"), *members))
+    @cached_property
+    def archives(self) -> DataFrame:
+        """The archives in force on a counted day, staged so that the others are read only once."""
+        return stage(catalog.select_archives(self._archives, self.in_force()))
 
-    def running_services(self, lines: DataFrame) -> DataFrame:
+    def running_services(self) -> DataFrame:
         """The services that run on each counted day in the archives in force on that day."""
         days = self.in_force().select(*ARCHIVE, F.col("transit_date").alias("service_date"))
-        return timetable.service_days(lines, days).withColumnRenamed("service_date", "transit_date")
+        return timetable.service_days(self.archives, days).withColumnRenamed("service_date", "transit_date")
 
     def tag(self, rows: DataFrame) -> DataFrame:
         """Add the forward policy's ``gtfs_file``, or null, to rows with an agency and a transit date."""
         return rows.join(self.daily.select(*COUNTED_DAY, F.col("forward_file").alias("gtfs_file")), COUNTED_DAY, "left")
 
 
-def merge_with_timetable(tagged: DataFrame, lines: DataFrame) -> DataFrame:
+def merge_with_timetable(tagged: DataFrame, archives: DataFrame) -> DataFrame:
     """Look up each tagged record's service, planned arrival and stop, and say how well it matches."""
     call = [*SCHEDULED_TRIP, "stop_sequence"]
     trips, calls, stops = stage_all(
-        timetable.declared_trips(lines).select(*SCHEDULED_TRIP, "service_id", F.lit(True).alias("declared")),
-        first_per_key(timetable.stop_times(lines), call, ["row_no"]).select(
+        timetable.declared_trips(archives).select(*SCHEDULED_TRIP, "service_id", F.lit(True).alias("declared")),
+        first_per_key(timetable.stop_times(archives), call, ["row_no"]).select(
             *call, "row_no", "arrival_seconds", F.col("stop_id").alias("planned_stop")
         ),
-        timetable.stops(lines),
+        timetable.stops(archives),
     )
     status = (
         F.when(F.col("gtfs_file").isNull(), "no_version")

@@ -6,24 +6,37 @@ last word. Both give a raw timeline of all versions and a resolved one of the ve
 """
 
 import datetime
-from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from transitloom.functions.dates import date_literal
 from transitloom.operators.catalog import ARCHIVE
-from transitloom.operators.ordering import LongGroups, Ordering, first_per_key
+from transitloom.operators.ordering import LongGroups, Ordering, Steps, first_per_key
 
 # Day numbers from 0001-01-01 to 9999-12-31 fit into this many bits.
 _DAY_BITS = 22
 
 
-class Timeline(NamedTuple):
-    """Every version with its window, and the versions that remain in force."""
+class Timeline:
+    """An agency-by-agency timeline in two forms, each planned only when it is asked for."""
 
-    raw: DataFrame
-    resolved: DataFrame
+    def __init__(self, versions: DataFrame, survivors: DataFrame, place: Steps):
+        self._versions, self._survivors, self._place = versions, survivors, place
+
+    @property
+    def raw(self) -> DataFrame:
+        """Every version with its position, window and gap."""
+        return self._placed(self._versions)
+
+    @property
+    def resolved(self) -> DataFrame:
+        """The same for the versions that remain in force."""
+        return self._placed(self._survivors)
+
+    def _placed(self, versions: DataFrame) -> DataFrame:
+        placed, leading = self._place(versions), [*ARCHIVE, "position"]
+        return placed.select(*leading, *(column for column in placed.columns if column not in leading))
 
 
 def oldest_first() -> Ordering:
@@ -86,7 +99,7 @@ def forward_timeline(versions: DataFrame) -> Timeline:
 
     windows = ordering.apply(versions, forward_windows, long)
     survivors = drop_repeated_windows(drop_preempted(windows))
-    return Timeline(*(_tidy(ordering.apply(rows, place, long)) for rows in (windows, survivors)))
+    return Timeline(windows, survivors, lambda rows: ordering.apply(rows, place, long))
 
 
 def drop_repeated_spans(versions: DataFrame) -> DataFrame:
@@ -133,10 +146,5 @@ def backward_timeline(versions: DataFrame) -> Timeline:
     def place(rows: DataFrame) -> DataFrame:
         return backward_gaps(backward_windows(with_position(rows, ordering)))
 
-    versions = long.gather(versions)
-    survivors = drop_contained(drop_repeated_spans(versions), long)
-    return Timeline(*(_tidy(ordering.apply(rows, place, long)) for rows in (versions, survivors)))
-
-
-def _tidy(timeline: DataFrame) -> DataFrame:
-    return timeline.select(*ARCHIVE, "position", *timeline.drop(*ARCHIVE, "position").columns)
+    survivors = drop_contained(long.within(versions, drop_repeated_spans), long)
+    return Timeline(versions, survivors, lambda rows: ordering.apply(rows, place, long))

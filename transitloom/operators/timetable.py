@@ -1,5 +1,7 @@
 """Typed timetable tables (stops, trips, stop times, service days) from the text inside the archives."""
 
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -8,6 +10,7 @@ from transitloom.functions.dates import compact_date, days_between
 from transitloom.functions.numbers import decimal_number
 from transitloom.operators.catalog import ARCHIVE
 from transitloom.operators.ordering import first_per_key
+from transitloom.partitioning import fan_out
 from transitloom.sources.zip_members import read_members
 
 # The weekday columns of calendar.txt, from Monday on.
@@ -28,23 +31,20 @@ SERVICE = [*ARCHIVE, "service_id"]
 SCHEDULED_TRIP = [*ARCHIVE, "trip_id"]
 
 
-def unpack(archives: DataFrame, *members: str) -> DataFrame:
-    """Open each usable archive once and return the lines of the members, for the functions below.
+def unpack(archives: DataFrame, *members: str, only: Collection[str] | None = None) -> DataFrame:
+    """The lines of some members of every usable archive, still as text; ``only`` narrows the columns.
 
-    Stage the result if more than one table is taken from it.
+    Each table below unpacks its own members. Going back to the compressed archives is cheaper than
+    storing their lines in between.
     """
-    return read_members(archives, {member: MEMBER_COLUMNS[member] for member in members})
-
-
-def member_lines(lines: DataFrame, member: str) -> DataFrame:
-    """One member's lines, still as text."""
-    return lines.where(F.col("member") == member).select(*ARCHIVE, "row_no", *MEMBER_COLUMNS[member])
+    columns = {name: [one for one in MEMBER_COLUMNS[name] if only is None or one in only] for name in members}
+    return read_members(archives, columns)
 
 
-def stop_times(lines: DataFrame) -> DataFrame:
+def stop_times(archives: DataFrame) -> DataFrame:
     """Every line of stop_times.txt, with times as seconds after the service day's midnight."""
     sequence = F.col("stop_sequence")
-    return member_lines(lines, "stop_times.txt").select(
+    return unpack(archives, "stop_times.txt").select(
         *ARCHIVE,
         "row_no",
         "trip_id",
@@ -55,28 +55,28 @@ def stop_times(lines: DataFrame) -> DataFrame:
     )
 
 
-def stops(lines: DataFrame) -> DataFrame:
+def stops(archives: DataFrame) -> DataFrame:
     """One row per stop id; the first line wins. Coordinates are both valid or both null."""
     latitude, longitude = decimal_number(F.col("stop_lat")), decimal_number(F.col("stop_lon"))
     on_earth = latitude.between(-90, 90) & longitude.between(-180, 180)
-    return _first_lines(lines, "stops.txt", "stop_id").withColumns(
+    return _first_lines(archives, "stops.txt", "stop_id").withColumns(
         {"stop_lat": F.when(on_earth, latitude), "stop_lon": F.when(on_earth, longitude)}
     )
 
 
-def declared_trips(lines: DataFrame) -> DataFrame:
+def declared_trips(archives: DataFrame) -> DataFrame:
     """One row per trip id of trips.txt; the first line wins."""
     direction = F.col("direction_id")
-    return _first_lines(lines, "trips.txt", "trip_id").withColumn(
+    return _first_lines(archives, "trips.txt", "trip_id").withColumn(
         "direction_id", F.when(direction == "0", 0).when(direction == "1", 1)
     )
 
 
-def trips(lines: DataFrame) -> DataFrame:
+def trips(archives: DataFrame) -> DataFrame:
     """The declared trips with their number of stop times and their first and last second."""
     times = ("arrival_seconds", "departure_seconds")
     spans = (
-        stop_times(lines)
+        stop_times(archives)
         .groupBy(*SCHEDULED_TRIP)
         .agg(
             F.count("*").alias("stop_times"),
@@ -84,10 +84,10 @@ def trips(lines: DataFrame) -> DataFrame:
             F.max(F.greatest(*times)).alias("end_seconds"),
         )
     )
-    return declared_trips(lines).join(spans.hint("merge"), SCHEDULED_TRIP, "left").fillna(0, ["stop_times"])
+    return declared_trips(archives).join(spans.hint("merge"), SCHEDULED_TRIP, "left").fillna(0, ["stop_times"])
 
 
-def service_days(lines: DataFrame, within: DataFrame | None = None) -> DataFrame:
+def service_days(archives: DataFrame, within: DataFrame | None = None) -> DataFrame:
     """The dates on which each service runs: its weekly pattern plus added dates, minus removed ones.
 
     ``within`` limits the result to its ``agency``, ``gtfs_file`` and ``service_date`` rows, and keeps
@@ -95,6 +95,7 @@ def service_days(lines: DataFrame, within: DataFrame | None = None) -> DataFrame
     """
     weekly = F.col("member") == "calendar.txt"
     exception = F.col("exception_type")
+    lines = unpack(archives, *CALENDARS)
     rules = lines.where(F.col("service_id").isNotNull() & (weekly | exception.isin("1", "2"))).select(
         *SERVICE,
         compact_date(F.coalesce("start_date", "date")).alias("first_date"),
@@ -111,17 +112,18 @@ def service_days(lines: DataFrame, within: DataFrame | None = None) -> DataFrame
         rules = rules.join(ranges, ARCHIVE)
         days = F.when(first <= last, days_between(F.greatest(first, "wanted_from"), F.least(last, "wanted_to")))
     running = (
-        rules.withColumn("service_date", F.explode(days))
+        fan_out(rules, *SERVICE)
+        .withColumn("service_date", F.explode(days))
         .where(F.col("weekdays")[F.weekday("service_date")])
         .groupBy(*SERVICE, "service_date")
         .agg(F.bool_or("removes").alias("removed"))
         .where(~F.col("removed"))
     )
     if within is not None:
-        running = running.join(within, [*ARCHIVE, "service_date"], "semi")
+        running = running.join(within.hint("merge"), [*ARCHIVE, "service_date"], "semi")
     return running.select(*SERVICE, "service_date")
 
 
-def _first_lines(lines: DataFrame, member: str, identifier: str) -> DataFrame:
-    named = member_lines(lines, member).where(F.col(identifier).isNotNull())
-    return first_per_key(named, [*ARCHIVE, identifier], ["row_no"]).drop("row_no")
+def _first_lines(archives: DataFrame, member: str, identifier: str) -> DataFrame:
+    named = unpack(archives, member).where(F.col(identifier).isNotNull())
+    return first_per_key(named, [*ARCHIVE, identifier], ["row_no"]).drop("member", "row_no")

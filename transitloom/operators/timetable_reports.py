@@ -10,6 +10,7 @@ from transitloom.operators.ordering import LongGroups, Ordering
 from transitloom.operators.timetable import CALENDARS, SCHEDULED_TRIP, SERVICE
 from transitloom.workspace import stage
 
+_ID_COLUMNS = ("stop_id", "trip_id", "route_id", "service_id")
 _PROBLEMS = [
     "repeated_stops",
     "repeated_trips",
@@ -20,8 +21,8 @@ _PROBLEMS = [
 ]
 
 
-def integrity_check(lines: DataFrame) -> DataFrame:
-    """Count repeated ids and ids that lead nowhere in each archive. ``lines`` must hold every member.
+def integrity_check(archives: DataFrame) -> DataFrame:
+    """Count repeated ids and ids that lead nowhere in each archive.
 
     Every definition and use of an id is tallied in one aggregation, instead of one join per rule.
     """
@@ -43,8 +44,9 @@ def integrity_check(lines: DataFrame) -> DataFrame:
         mention("service", member.isin(*CALENDARS), never),
     )
     by_trips = F.array(mention("route", never, always), mention("service", never, always))
+    lines = timetable.unpack(archives, *timetable.MEMBER_COLUMNS, only=_ID_COLUMNS)
     mentions = lines.select(*ARCHIVE, F.inline(by_lines)).unionByName(
-        timetable.declared_trips(lines).select(*ARCHIVE, F.inline(by_trips))
+        timetable.declared_trips(archives).select(*ARCHIVE, F.inline(by_trips))
     )
     ids = (
         mentions.where(F.col("defines") | F.col("uses"))
@@ -69,13 +71,13 @@ def integrity_check(lines: DataFrame) -> DataFrame:
     return counts.withColumn("valid", (F.col("stop_times") > 0) & (F.greatest(*_PROBLEMS) == 0))
 
 
-def trip_changes(raw: DataFrame, lines: DataFrame) -> DataFrame:
+def trip_changes(raw: DataFrame, archives: DataFrame) -> DataFrame:
     """Count the trips that each version of a raw timeline adds, removes, changes or keeps."""
     slot = ["agency", "position"]
     versions = raw.select(*ARCHIVE, "position")
     # A trip is compared twice: as the new side of its own version and the old side of the next.
     sides = (
-        _trip_fingerprints(lines)
+        _trip_fingerprints(archives)
         .join(versions, ARCHIVE)
         .withColumn("age", F.explode(F.array(F.lit(0), F.lit(1))))
         .withColumn("position", F.col("position") + F.col("age"))
@@ -180,13 +182,13 @@ def _set_fingerprint(*values: Column) -> list[Column]:
     return [F.bit_xor(value).alias(f"print_{half}") for half, value in enumerate(_hashes(*values))]
 
 
-def _trip_fingerprints(lines: DataFrame) -> DataFrame:
+def _trip_fingerprints(archives: DataFrame) -> DataFrame:
     call = ["stop_sequence", "stop_id", "arrival_seconds", "departure_seconds"]
-    calls = timetable.stop_times(lines).select(*SCHEDULED_TRIP, *call).distinct()
+    calls = timetable.stop_times(archives).select(*SCHEDULED_TRIP, *call).distinct()
     patterns = calls.groupBy(*SCHEDULED_TRIP).agg(*_set_fingerprint(*map(F.col, call)))
     content = map(F.col, ["route_id", "service_id", "direction_id", "print_0", "print_1"])
     return (
-        timetable.declared_trips(lines)
+        timetable.declared_trips(archives)
         .join(patterns.hint("merge"), SCHEDULED_TRIP, "left")
         .select(*SCHEDULED_TRIP, *(value.alias(f"print_{half}") for half, value in enumerate(_hashes(*content))))
     )

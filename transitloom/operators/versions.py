@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from transitloom.functions.dates import date_in_name, days_between
 from transitloom.operators.catalog import ARCHIVE
 from transitloom.operators.timeline import backward_timeline, forward_timeline
+from transitloom.partitioning import fan_out
 from transitloom.workspace import stage
 
 POLICIES = ("forward", "backward")
@@ -154,7 +155,8 @@ def timeline_changes(old: DataFrame, new: DataFrame) -> DataFrame:
 
 
 def _window_days(windows: DataFrame) -> DataFrame:
-    return windows.withColumn("service_date", F.explode(days_between(F.col("first_date"), F.col("last_date"))))
+    days = days_between(F.col("first_date"), F.col("last_date"))
+    return fan_out(windows, *ARCHIVE).withColumn("service_date", F.explode(days))
 
 
 def _length() -> Column:

@@ -1,10 +1,10 @@
-"""Weather observations: typing them, and choosing one reading per station and moment."""
+"""Weather observations: flattening responses, and choosing one reading per station and moment."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from transitloom.functions.numbers import decimal_number
 from transitloom.operators.ordering import first_per_key
+from transitloom.sources.weather_payloads import TEXT_FIELDS, is_complete_json, with_elements
 
 # The columns of a weather table, in order, and the response fields they come from.
 FIELDS = {
@@ -18,63 +18,63 @@ FIELDS = {
     "precip": "precip_total",
     "wx_phrase": "wx_phrase",
 }
-TEXT_FIELDS = ("wdir_cardinal", "wx_phrase")
 ZERO_IF_MISSING = ("gust", "precip")
 MEASURES = [name for name in FIELDS if name not in TEXT_FIELDS]
 
 READING = ["location_key", "valid_time_gmt"]
-FETCH = ["fetch_id", "location_key", "month_start", "fetched_at"]
 
+# The same key for steps that sort by it: most comparisons are then settled without looking at text.
+_EPOCH_FIRST = READING[::-1]
 
-def typed_field(name: str) -> Column:
-    """One weather column from its response field: text as it is, measures as numbers."""
-    field = F.col(FIELDS[name])
-    if name in TEXT_FIELDS:
-        return field.alias(name)
-    number = decimal_number(field)
-    return (F.zeroifnull(number) if name in ZERO_IF_MISSING else number).alias(name)
 
+def weather_column(name: str) -> Column:
+    """One weather column from the array ``element`` in a row."""
+    value = F.col("element")[FIELDS[name]]
+    return (F.coalesce(value, F.lit(0.0)) if name in ZERO_IF_MISSING else value).alias(name)
 
-def timed_elements(elements: DataFrame) -> DataFrame:
-    """The array elements that are observations: those with an integer epoch."""
-    return elements.where(F.col("valid_time_gmt").isNotNull()).drop("readable")
 
-
-def typed_observations(elements: DataFrame) -> DataFrame:
-    """The observations with the weather columns in place of the response fields."""
-    timed = timed_elements(elements)
-    return timed.select(*timed.drop(*FIELDS.values()).columns, *map(typed_field, FIELDS))
+def observations(payloads: DataFrame) -> DataFrame:
+    """One row per array element with an integer epoch, with its fetch and its ``pos`` in the array."""
+    fetch = ["location_key", "month_start", "fetched_at"]
+    elements = with_elements(payloads).select("fetch_id", *fetch, F.posexplode_outer("elements").alias("pos", "element"))
+    return elements.where(F.col("element.valid_time_gmt").isNotNull()).select(
+        "fetch_id", "pos", *fetch, "element.valid_time_gmt", "element.obs_name", *map(weather_column, FIELDS)
+    )
 
 
-def fetch_outcomes(elements: DataFrame, *more: Column) -> DataFrame:
-    """Per fetch: its number of ``observations``, the ``reason`` if there are none, and more aggregates."""
-    counted = elements.groupBy(*FETCH, "readable").agg(F.count("valid_time_gmt").alias("observations"), *more)
-    reason = F.when(~F.col("readable"), "unreadable").when(F.col("observations") == 0, "no_observations")
-    return counted.withColumn("reason", reason).drop("readable")
+def with_outcome(payloads: DataFrame) -> DataFrame:
+    """Add each body's number of ``observations``, the first one's name, and the ``reason`` if it has none."""
+    timed = F.filter("elements", lambda element: element["valid_time_gmt"].isNotNull())
+    reason = F.when(is_complete_json(), "no_observations").otherwise("unreadable")
+    return (
+        with_elements(payloads)
+        .withColumns({"observations": F.greatest(F.size(timed), F.lit(0)), "first_name": F.get(timed, 0)["obs_name"]})
+        .withColumn("reason", F.when(F.col("observations") == 0, reason))
+        .drop("elements")
+    )
 
 
-def unusable_payloads(payloads: DataFrame, elements: DataFrame) -> DataFrame:
-    """The payloads, bodies included, whose elements hold no observation, each with its reason."""
-    unusable = fetch_outcomes(elements).where(F.col("observations") == 0)
-    return payloads.join(unusable.select("fetch_id", "reason"), "fetch_id")
+def unusable_payloads(payloads: DataFrame) -> DataFrame:
+    """The payloads that give no observation, bodies included, each with its reason."""
+    return with_outcome(payloads).where(F.col("observations") == 0).select(*payloads.columns, "reason")
 
 
-def one_per_reading(observations: DataFrame, overwrite: bool = True) -> DataFrame:
+def one_per_reading(observed: DataFrame, overwrite: bool = True) -> DataFrame:
     """Per station and epoch, the whole row of the latest fetch, or without ``overwrite`` of the earliest."""
     direction = F.desc if overwrite else F.asc
-    return first_per_key(observations, READING, [direction("fetched_at"), direction("fetch_id"), "pos"])
+    return first_per_key(observed, _EPOCH_FIRST, [direction("fetched_at"), direction("fetch_id"), "pos"])
 
 
-def one_per_fetch(observations: DataFrame) -> DataFrame:
+def one_per_fetch(observed: DataFrame) -> DataFrame:
     """Where one body repeats an epoch, its first element."""
-    return first_per_key(observations, ["fetch_id", *READING], ["pos"])
+    return first_per_key(observed, ["fetch_id", "valid_time_gmt"], ["pos"])
 
 
 def latest_with_fetches(readings: DataFrame) -> DataFrame:
     """Like `one_per_reading` for rows of distinct fetches, adding up their ``fetches`` as well."""
     rest = readings.drop(*READING, "fetched_at", "fetch_id", "fetches").columns
     latest = F.max(F.struct("fetched_at", "fetch_id", *rest))
-    totals = readings.groupBy(*READING).agg(latest.alias("latest"), F.sum("fetches").alias("fetches"))
+    totals = readings.groupBy(*_EPOCH_FIRST).agg(latest.alias("latest"), F.sum("fetches").alias("fetches"))
     return totals.select(*READING, "latest.*", "fetches")
 
 
@@ -83,13 +83,13 @@ def upsert(stored: DataFrame, incoming: DataFrame, overwrite: bool) -> DataFrame
     incoming = one_per_reading(incoming, overwrite)
     winners, others = (incoming, stored) if overwrite else (stored, incoming)
     both = winners.withColumn("_side", F.lit(0)).unionByName(others.withColumn("_side", F.lit(1)))
-    return first_per_key(both, READING, ["_side"]).drop("_side")
+    return first_per_key(both, _EPOCH_FIRST, ["_side"]).drop("_side")
 
 
-def revisions(observations: DataFrame) -> DataFrame:
+def revisions(observed: DataFrame) -> DataFrame:
     """One row per reading and measure whose last fetched value differs from the first fetched one."""
     values = F.struct(*MEASURES).alias("values")
-    ends = observations.groupBy(*READING).agg(
+    ends = observed.groupBy(*_EPOCH_FIRST).agg(
         F.min(F.struct("fetched_at", "fetch_id", "pos", values)).alias("old"),
         F.max(F.struct("fetched_at", "fetch_id", -F.col("pos"), values)).alias("new"),
     )

@@ -5,11 +5,12 @@ from pyspark.sql import functions as F
 
 from transitloom.functions.clock import clock_seconds, is_zone_name, local_time, zoned_text
 from transitloom.functions.dates import compact_text
-from transitloom.functions.numbers import plain_notation
+from transitloom.functions.numbers import decimal_number, plain_notation
 from transitloom.operators import weather
 from transitloom.operators.ordering import latest_fetches
 from transitloom.operators.weather import FIELDS
-from transitloom.sources.weather_payloads import read_elements
+from transitloom.partitioning import fan_out
+from transitloom.sources.weather_payloads import with_elements
 from transitloom.workspace import stage
 
 # What a request means when it leaves these out, and the unit system (imperial) that is always asked for.
@@ -19,8 +20,8 @@ UNITS = "e"
 
 # How exports spell a missing value, and a missing or zero gust and precipitation.
 MISSING_TEXT = "None"
+MISSING_AS_TEXT = ("dewPt", "rh", "pressure")
 ZERO_TEXT = {"gust": "0", "precip": "0.0"}
-EXPORTED_AS_TEXT = ("dewPt", "rh", "gust", "pressure", "precip")
 
 MONTH = ["location_key", "month_start"]
 
@@ -69,7 +70,7 @@ def with_local_time(readings: DataFrame) -> DataFrame:
 
 
 class RequestedWeather:
-    """The months that a set of requests needs. Each is parsed once, however many requests share it.
+    """The months that a set of requests needs. Requests that share a month share its parsing.
 
     ``months`` is the manifest with each month's latest fetch and its number of observations.
     """
@@ -77,15 +78,9 @@ class RequestedWeather:
     def __init__(self, requests: DataFrame, payloads: DataFrame):
         self._requests = requests
         self._payloads = payloads
-        self._manifest = request_manifest(requests)
-        latest = latest_fetches(payloads.drop("body").join(self._manifest, MONTH, "semi"), MONTH)
-        elements = read_elements(payloads.join(stage(latest.select("fetch_id")), "fetch_id", "semi"))
-        in_body = Window.partitionBy("fetch_id").orderBy(F.asc_nulls_last("valid_time_gmt"), "pos")
-        self._elements = stage(elements.withColumn("rank", F.row_number().over(in_body)))
-
-        first_name = F.min_by("obs_name", F.when(F.col("valid_time_gmt").isNotNull(), F.col("pos")))
-        outcomes = weather.fetch_outcomes(self._elements, first_name.alias("first_name"))
-        months = self._manifest.join(outcomes, MONTH, "left")
+        manifest = request_manifest(requests)
+        outcomes = weather.with_outcome(latest_fetches(payloads.join(manifest, MONTH, "semi"), MONTH))
+        months = manifest.join(outcomes.drop("body"), MONTH, "left")
         # Numbering goes month by month, so a request's readings never have to meet in one task.
         through = F.sum("observations").over(Window.partitionBy("request_id").orderBy("month_start"))
         self.months = stage(months.withColumn("readings_before", through - F.col("observations")))
@@ -95,7 +90,7 @@ class RequestedWeather:
 
         With ``as_text``, five of the measures are written as in the exports.
         """
-        return self._history(self.months, ["request_id"], as_text)
+        return self._history(self.months, "request_id", as_text)
 
     def locations(self) -> DataFrame:
         """Per request, the station's name in its last month with observations, made safe for a file name."""
@@ -110,7 +105,7 @@ class RequestedWeather:
         named = self.locations().join(self._requests, "request_id").groupBy(name.alias("export_name"))
         exported = self.months.join(named.agg(F.max("request_id").alias("request_id")), "request_id")
         time = zoned_text(F.col("Time"), F.col("utc_offset_minutes"))
-        lines = self._history(exported, ["export_name"], as_text=True)
+        lines = self._history(stage(exported), "export_name", as_text=True)
         return lines.select("export_name", "position", time.alias("Time"), *FIELDS)
 
     def empty_months(self) -> DataFrame:
@@ -122,24 +117,35 @@ class RequestedWeather:
     def refetch_report(self) -> DataFrame:
         """`empty_months` with their number of fetches, and whether an earlier one had observations."""
         empty = stage(self.empty_months())
-        outcomes = weather.fetch_outcomes(read_elements(self._payloads.join(empty, MONTH, "semi")))
+        outcomes = weather.with_outcome(self._payloads.join(empty, MONTH, "semi"))
         tries = outcomes.groupBy(*MONTH).agg(
             F.count("*").alias("fetches"), F.bool_or(F.col("observations") > 0).alias("earlier_usable")
         )
         return empty.join(tries, MONTH, "left").fillna({"fetches": 0, "earlier_usable": False})
 
-    def _history(self, months: DataFrame, keys: list[str], as_text: bool) -> DataFrame:
-        readings = weather.timed_elements(self._elements).join(
-            months.select(*keys, "fetch_id", "timezone", "readings_before"), "fetch_id"
+    def _history(self, months: DataFrame, owner: str, as_text: bool) -> DataFrame:
+        """Months travel to their requests as sorted arrays, so a popular one is unrolled by many tasks."""
+
+        def sortable(element: Column, pos: Column) -> Column:
+            return F.struct(element["valid_time_gmt"].alias("valid_time_gmt"), pos, element.alias("element"))
+
+        timed = F.filter(F.transform("elements", sortable), lambda entry: entry["valid_time_gmt"].isNotNull())
+        needed = months.where(F.col("observations") > 0).select(owner, "fetch_id", "timezone", "readings_before")
+        bodies = with_elements(self._payloads.join(needed, "fetch_id", "semi"), as_text)
+        arrays = bodies.select("fetch_id", "location_key", F.sort_array(timed).alias("entries")).join(needed, "fetch_id")
+        readings = (
+            fan_out(arrays, owner, "fetch_id")
+            .select("*", F.posexplode_outer("entries").alias("rank", "entry"))
+            .select("*", "entry.*")
         )
         return with_local_time(readings).select(
-            *keys,
-            (F.col("readings_before") + F.col("rank")).cast("int").alias("position"),
+            owner,
+            (F.col("readings_before") + F.col("rank") + 1).cast("int").alias("position"),
             "location_key",
             "valid_time_gmt",
             "Time",
             "utc_offset_minutes",
-            *(_text(name) if as_text and name in EXPORTED_AS_TEXT else weather.typed_field(name) for name in FIELDS),
+            *map(_exported_column if as_text else weather.weather_column, FIELDS),
         )
 
 
@@ -151,8 +157,11 @@ def _has_valid_zone(requests: DataFrame) -> Column:
     return is_zone_name(requests.sparkSession, _zone())
 
 
-def _text(name: str) -> Column:
-    text = plain_notation(F.col(FIELDS[name]))
+def _exported_column(name: str) -> Column:
+    """One weather column as exports have it, from an array ``element`` that was read as text."""
+    text = F.col("element")[FIELDS[name]]
     if name in ZERO_TEXT:
-        return F.when(~text.isin("0", "0.0", "-0.0"), text).otherwise(ZERO_TEXT[name]).alias(name)
-    return F.coalesce(text, F.lit(MISSING_TEXT)).alias(name)
+        return F.when(~text.isin("0", "0.0", "-0.0"), plain_notation(text)).otherwise(ZERO_TEXT[name]).alias(name)
+    if name in MISSING_AS_TEXT:
+        return F.coalesce(plain_notation(text), F.lit(MISSING_TEXT)).alias(name)
+    return (decimal_number(text) if name in weather.MEASURES else text).alias(name)

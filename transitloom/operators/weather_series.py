@@ -28,14 +28,26 @@ def with_station_time(readings: DataFrame, stations: DataFrame) -> DataFrame:
 def daily_weather(readings: DataFrame, stations: DataFrame) -> DataFrame:
     """One row per listed station and local day with readings."""
     days = with_station_time(readings, stations).withColumn("local_date", F.col("local_time").cast("date"))
-    return days.groupBy(*STATION_DAY).agg(
+    # A station's day has at most one reading per second, so both aggregations can share one shuffle.
+    phrases = days.repartition(*STATION_DAY).groupBy(*STATION_DAY, "wx_phrase")
+    by_phrase = phrases.agg(
         F.count("*").alias("readings"),
+        F.count("tempf").alias("temperatures"),
+        F.sum("tempf").alias("degrees"),
         F.min("tempf").alias("min_tempf"),
         F.max("tempf").alias("max_tempf"),
-        F.avg("tempf").alias("mean_tempf"),
         F.sum("precip").alias("precip"),
         F.max("gust").alias("max_gust"),
-        F.mode("wx_phrase", deterministic=True).alias("main_phrase"),
+    )
+    standing = F.when(F.col("wx_phrase").isNotNull(), F.struct(-F.col("readings"), "wx_phrase"))
+    return by_phrase.groupBy(*STATION_DAY).agg(
+        F.sum("readings").alias("readings"),
+        F.min("min_tempf").alias("min_tempf"),
+        F.max("max_tempf").alias("max_tempf"),
+        F.try_divide(F.sum("degrees"), F.sum("temperatures")).alias("mean_tempf"),
+        F.sum("precip").alias("precip"),
+        F.max("max_gust").alias("max_gust"),
+        F.min(standing)["wx_phrase"].alias("main_phrase"),
     )
 
 

@@ -7,6 +7,13 @@ from pyspark.sql import DataFrame
 # Below this many stored bytes per core, Spark's own splits and coalescing tend to leave cores idle.
 SMALL_BYTES_PER_CORE = 32 * 2**20
 
+# One task could handle this many stored bytes alone, so even the worst skew in them does no harm.
+TINY_BYTES = 16 * 2**20
+
+# Several waves of tasks even out inputs of very unequal size, such as archives.
+_BYTES_PER_WAVE = 2 * 2**20
+_MAX_WAVES = 4
+
 
 def input_bytes(rows: DataFrame) -> int:
     """The stored size of everything the rows are computed from; huge if Spark does not know it."""
@@ -14,21 +21,35 @@ def input_bytes(rows: DataFrame) -> int:
     return sum(int(inputs.apply(index).stats().sizeInBytes()) for index in range(inputs.size()))
 
 
-def _cores(rows: DataFrame) -> int:
-    return rows.sparkSession.sparkContext.defaultParallelism
+def spread(rows: DataFrame) -> DataFrame:
+    """Deal a small input out to all cores before costly parsing. A large one is not shuffled."""
+    per_core = input_bytes(rows) / _cores(rows)
+    if per_core >= SMALL_BYTES_PER_CORE:
+        return rows
+    return rows.repartition(_cores(rows) * min(1 + int(per_core / _BYTES_PER_WAVE), _MAX_WAVES))
 
 
-def _is_small(rows: DataFrame) -> bool:
-    return input_bytes(rows) < _cores(rows) * SMALL_BYTES_PER_CORE
+def parallel_tasks(rows: DataFrame) -> int:
+    """The session's number of shuffle partitions, but at least one per core, and no more for a tiny input."""
+    configured = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return _cores(rows) if _is_tiny(rows) else max(_cores(rows), configured)
 
 
-def spread(rows: DataFrame) -> DataFrame:
-    """Deal a small input out to all cores before costly parsing. A large one is not shuffled."""
-    return rows.repartition(_cores(rows)) if _is_small(rows) else rows
+def fan_out(rows: DataFrame, *keys: str) -> DataFrame:
+    """Repartition rows that are about to be multiplied, which adaptive execution would squeeze together."""
+    return rows.repartition(parallel_tasks(rows), *keys)
 
 
 def cluster_for_write(rows: DataFrame, folders: Sequence[str]) -> DataFrame:
     """Bring each folder's rows together so that it gets few files; an oversized folder is split."""
-    if _is_small(rows):
+    if _is_tiny(rows):
         return rows.repartition(_cores(rows), *folders)
     return rows.hint("rebalance", *folders)
+
+
+def _cores(rows: DataFrame) -> int:
+    return rows.sparkSession.sparkContext.defaultParallelism
+
+
+def _is_tiny(rows: DataFrame) -> bool:
+    return input_bytes(rows) < TINY_BYTES

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from transitloom.functions.clock import midnight
 from transitloom.functions.numbers import total
-from transitloom.sources.count_dataset import FOLDERS, CountDataset, RollingDataset
+from transitloom.sources.count_dataset import FOLDERS, CountDataset, RollingDataset, select_slice
 from transitloom.sources.tables import read_table
 from transitloom.workspace import Output
 
@@ -72,10 +72,13 @@ def apc_slice_copy(
 ) -> DataFrame:
     """Copy some days and routes of the published counts to ``counts_slice`` and read the copy.
 
-    ``published`` is the folder of the dataset to copy from. Without it the counts are published first.
+    ``published`` is the folder of the dataset to copy from. Without it, the days asked for are first
+    published as ``counts``.
     """
     out = Output(spark, output)
-    source = CountDataset(spark, published) if published else publish_counts(out, tables)
+    source = CountDataset(spark, published or out.path("counts"))
+    if not published:
+        source.publish(select_slice(read_table(spark, tables, "apc_records"), first, last))
     copy = CountDataset(spark, out.path("counts_slice"))
     copy.publish(source.read_slice(first, last, routes))
     return copy.read_slice(first, last, routes)

@@ -8,11 +8,10 @@ from transitloom.operators.cleaning import TRIP
 from transitloom.operators.schedule_match import COUNTED_DAY, CountedSchedules
 from transitloom.operators.timetable import CALENDARS
 from transitloom.operators.versions import POLICIES
-from transitloom.operators.weather import one_per_reading
+from transitloom.operators.weather import observations, one_per_reading
 from transitloom.operators.weather_series import daily_weather
 from transitloom.plans.archives import load_archives
 from transitloom.plans.counts import load_cleaned
-from transitloom.plans.weather import observations_of
 from transitloom.sources.tables import read_table
 from transitloom.workspace import Output, concurrently, stage, stage_all
 
@@ -27,7 +26,7 @@ def load_counted_readings(spark: SparkSession, tables: str) -> DataFrame:
     agencies = read_table(spark, tables, "apc_records").select("agency").distinct()
     stations = stage(read_table(spark, tables, "agency_directory").join(agencies, "agency").select("location_key"))
     payloads = read_table(spark, tables, "weather_payloads").join(stations, "location_key", "semi")
-    return one_per_reading(observations_of(payloads))
+    return one_per_reading(observations(payloads))
 
 
 def load_reading_spans(spark: SparkSession, tables: str) -> DataFrame:
@@ -51,16 +50,14 @@ def apc_feed_version(spark: SparkSession, tables: str) -> DataFrame:
 def apc_schedule_merge(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
     """Write ``counts_with_schedule``: cleaned counts with service, planned arrival, stop name and position."""
     schedules = load_schedules(spark, tables)
-    lines = schedules.unpack("trips.txt", "stop_times.txt", "stops.txt")
-    merged = schedule_match.merge_with_timetable(schedules.tag(load_cleaned(spark, tables)), lines)
+    merged = schedule_match.merge_with_timetable(schedules.tag(load_cleaned(spark, tables)), schedules.archives)
     return Output(spark, output).write("counts_with_schedule", merged)
 
 
 def apc_timetable_agreement(spark: SparkSession, tables: str) -> DataFrame:
     """Measure which timeline policy picks the schedule that the buses really ran."""
     schedules = load_schedules(spark, tables, POLICIES)
-    lines = schedules.unpack("trips.txt", *CALENDARS)
-    trips, running = stage_all(timetable.declared_trips(lines), schedules.running_services(lines))
+    trips, running = stage_all(timetable.declared_trips(schedules.archives), schedules.running_services())
     counted = load_cleaned(spark, tables).select(*TRIP).distinct()
     return schedule_match.timetable_agreement(counted, schedules.daily, trips, running)
 
@@ -68,10 +65,9 @@ def apc_timetable_agreement(spark: SparkSession, tables: str) -> DataFrame:
 def apc_service_delivered(spark: SparkSession, tables: str) -> DataFrame:
     """Reconcile scheduled trips with counted trips per route and day."""
     schedules = load_schedules(spark, tables)
-    lines = schedules.unpack("trips.txt", "stop_times.txt", *CALENDARS)
     audit = cleaning.audit_trips(read_table(spark, tables, "apc_records"))
     return schedule_match.service_delivered(
-        *stage_all(audit, timetable.trips(lines), schedules.running_services(lines))
+        *stage_all(audit, timetable.trips(schedules.archives), schedules.running_services())
     )
 
 
@@ -101,7 +97,7 @@ def apc_trip_facts(spark: SparkSession, tables: str, output: str | None = None)
 
     def plan() -> tuple[CountedSchedules, DataFrame]:
         schedules = load_schedules(spark, tables)
-        return schedules, timetable.trips(schedules.unpack("trips.txt", "stop_times.txt"))
+        return schedules, stage(timetable.trips(schedules.archives))
 
     (schedules, scheduled), spans = concurrently(spark, plan, lambda: load_reading_spans(spark, tables))
     observed = schedules.tag(trip_facts.observed_trips(load_cleaned(spark, tables)))

@@ -103,11 +103,10 @@ def learn_trip_recovery(spark: SparkSession, tables: str) -> DataFrame:
     """Assign records that lack a trip or route id to the scheduled trip they most likely belong to."""
     unassigned = stage(trip_recovery.unassigned_records(read_table(spark, tables, "apc_records")))
     schedules = CountedSchedules(unassigned, load_archives(spark, tables))
-    lines = schedules.unpack("trips.txt", "stop_times.txt", *timetable.CALENDARS)
     tagged, trips, running = stage_all(
-        schedules.tag(unassigned), timetable.declared_trips(lines), schedules.running_services(lines)
+        schedules.tag(unassigned), timetable.declared_trips(schedules.archives), schedules.running_services()
     )
-    return trip_recovery.recover_trips(tagged, trips, timetable.stop_times(lines), running)
+    return trip_recovery.recover_trips(tagged, trips, timetable.stop_times(schedules.archives), running)
 
 
 def _split_with_conditions(spark: SparkSession, tables: str, trips: DataFrame) -> tuple[DataFrame, DataFrame]:

@@ -6,45 +6,45 @@ from pyspark.sql import DataFrame, SparkSession
 
 from transitloom.functions.clock import HOUR
 from transitloom.functions.dates import date_literal
-from transitloom.operators import journeys, proximity, timetable, versions
-from transitloom.operators.catalog import ARCHIVE
+from transitloom.operators import catalog, journeys, proximity, timetable, versions
 from transitloom.operators.components import stop_networks
 from transitloom.operators.flow_rank import flow_rank
 from transitloom.operators.punctuality import segment_runs
 from transitloom.operators.timeline import newest_versions
-from transitloom.operators.timetable import CALENDARS, SCHEDULED_TRIP, SERVICE, unpack
+from transitloom.operators.timetable import SCHEDULED_TRIP, SERVICE
 from transitloom.plans.archives import load_archives, stage_versions
 from transitloom.plans.counts import load_cleaned_with_long_trips
 from transitloom.sources.tables import read_table
 from transitloom.workspace import stage
 
 
-def load_newest(spark: SparkSession, tables: str, *members: str) -> DataFrame:
-    """The lines of some members of each agency's newest version."""
+def load_newest(spark: SparkSession, tables: str) -> DataFrame:
+    """Each agency's newest usable archive."""
     archives = load_archives(spark, tables)
-    return unpack(archives.join(newest_versions(stage_versions(archives)), ARCHIVE, "semi"), *members)
+    summaries = catalog.build_catalog(archives)
+    return catalog.select_archives(archives, stage(newest_versions(catalog.usable_versions(summaries))))
 
 
 def stop_transfer_pairs(spark: SparkSession, tables: str, metres: float = proximity.WALK_M) -> DataFrame:
     """Find the current stops within walking distance of each other, within and across agencies."""
-    return proximity.transfer_pairs(stage(timetable.stops(load_newest(spark, tables, "stops.txt"))), metres)
+    return proximity.transfer_pairs(stage(timetable.stops(load_newest(spark, tables))), metres)
 
 
 def stop_nearest_station(spark: SparkSession, tables: str, metres: float = proximity.STATION_RANGE_M) -> DataFrame:
     """Choose the nearest weather station for every current stop."""
-    stops = stage(timetable.stops(load_newest(spark, tables, "stops.txt")))
+    stops = stage(timetable.stops(load_newest(spark, tables)))
     return proximity.nearest_stations(stops, read_table(spark, tables, "weather_stations"), metres)
 
 
 def stop_network_components(spark: SparkSession, tables: str) -> DataFrame:
     """Find the connected transit networks that trips and short walks form, across agencies."""
-    lines = stage(load_newest(spark, tables, "stops.txt", "stop_times.txt"))
-    return stop_networks(timetable.stops(lines), timetable.stop_times(lines))
+    newest = load_newest(spark, tables)
+    return stop_networks(timetable.stops(newest), timetable.stop_times(newest))
 
 
 def stop_fewest_rides(spark: SparkSession, tables: str) -> DataFrame:
     """Count the rides needed to reach every current stop from its agency's main hub."""
-    return journeys.fewest_rides(timetable.stop_times(load_newest(spark, tables, "stop_times.txt")))
+    return journeys.fewest_rides(timetable.stop_times(load_newest(spark, tables)))
 
 
 def journey_earliest_arrival(
@@ -58,9 +58,9 @@ def journey_earliest_arrival(
     windows = versions.policy_windows(stage_versions(archives), ("forward",))
     that_day = versions.clip_windows(windows, date_literal(date), date_literal(date))
     in_force = stage(versions.forward_versions(versions.daily_versions(that_day)))
-    lines = stage(unpack(archives.join(in_force, ARCHIVE, "semi"), "trips.txt", "stop_times.txt", *CALENDARS))
-    running = timetable.declared_trips(lines).join(timetable.service_days(lines, in_force), SERVICE, "semi")
-    return journeys.earliest_arrivals(timetable.stop_times(lines).join(running, SCHEDULED_TRIP, "semi"), start_seconds)
+    chosen = catalog.select_archives(archives, in_force)
+    running = timetable.declared_trips(chosen).join(timetable.service_days(chosen, in_force), SERVICE, "semi")
+    return journeys.earliest_arrivals(timetable.stop_times(chosen).join(running, SCHEDULED_TRIP, "semi"), start_seconds)
 
 
 def stop_flow_rank(spark: SparkSession, tables: str) -> DataFrame:

@@ -43,8 +43,8 @@ def feed_table_read(
 
 def feed_service_span(spark: SparkSession, tables: str) -> DataFrame:
     """Find each archive's first and last service date in its unpacked calendars."""
-    lines = stage(timetable.unpack(load_archives(spark, tables), *timetable.CALENDARS))
-    return catalog.service_spans(*(timetable.member_lines(lines, member) for member in timetable.CALENDARS))
+    archives = load_archives(spark, tables)
+    return catalog.service_spans(*(timetable.unpack(archives, member) for member in timetable.CALENDARS))
 
 
 def feed_catalog_order(spark: SparkSession, tables: str, newest_first: bool = False) -> DataFrame:

@@ -11,21 +11,15 @@ from transitloom.operators.weather import FIELDS, READING
 from transitloom.operators.weather_requests import RequestedWeather
 from transitloom.sources.tables import read_table
 from transitloom.sources.weather_csv import read_exports, write_exports
-from transitloom.sources.weather_payloads import read_elements
 from transitloom.sources.weather_store import WeatherStore
-from transitloom.workspace import Output, stage
+from transitloom.workspace import Output
 
 DEFAULT_RELOAD_FROM = datetime.date(2023, 11, 1)
 
 
-def observations_of(payloads: DataFrame) -> DataFrame:
-    """The typed observations in the bodies of some fetches."""
-    return weather.typed_observations(read_elements(payloads))
-
-
 def load_readings(spark: SparkSession, tables: str) -> DataFrame:
     """One reading per station and epoch, from the latest fetch that holds it."""
-    return weather.one_per_reading(observations_of(read_table(spark, tables, "weather_payloads")))
+    return weather.one_per_reading(weather.observations(read_table(spark, tables, "weather_payloads")))
 
 
 def load_requested_weather(spark: SparkSession, tables: str) -> RequestedWeather:
@@ -39,7 +33,7 @@ def load_in_two(spark: SparkSession, tables: str, reload_from: datetime.date) ->
     """The observations fetched before a date, and those fetched from then on."""
     payloads = read_table(spark, tables, "weather_payloads")
     early = F.col("fetched_at") < midnight(reload_from)
-    return observations_of(payloads.where(early)), observations_of(payloads.where(~early))
+    return weather.observations(payloads.where(early)), weather.observations(payloads.where(~early))
 
 
 def weather_request_manifest(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
@@ -58,10 +52,8 @@ def weather_request_manifest(spark: SparkSession, tables: str, output: str | Non
 def weather_observations(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
     """Flatten every response into typed observations. Bodies that give none go to ``rejected_payloads``."""
     payloads = read_table(spark, tables, "weather_payloads")
-    elements = stage(read_elements(payloads))
-    Output(spark, output).write("rejected_payloads", weather.unusable_payloads(payloads, elements))
-    identity = ["fetch_id", "pos", "location_key", "month_start", "valid_time_gmt", "obs_name"]
-    return weather.typed_observations(elements).select(*identity, *FIELDS)
+    Output(spark, output).write("rejected_payloads", weather.unusable_payloads(payloads))
+    return weather.observations(payloads).drop("fetched_at")
 
 
 def weather_history(
@@ -120,7 +112,7 @@ def weather_upsert_skip(
 
 def weather_revisions(spark: SparkSession, tables: str) -> DataFrame:
     """Show which stored weather values an overwriting reload would change."""
-    return weather.revisions(observations_of(read_table(spark, tables, "weather_payloads")))
+    return weather.revisions(weather.observations(read_table(spark, tables, "weather_payloads")))
 
 
 def weather_daily(spark: SparkSession, tables: str) -> DataFrame:

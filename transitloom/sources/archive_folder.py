@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from transitloom import storage
-from transitloom.partitioning import spread
+from transitloom.partitioning import fan_out, spread
 
 _BATCH_BYTES = 2**26
 
@@ -65,7 +65,7 @@ def list_archive_folder(spark: SparkSession, root: str) -> DataFrame:
             yield pa.record_batch({"path": pa.array(paths, pa.string())})
 
     agencies = spark.range(1, numPartitions=1).mapInArrow(agency_folders, "agency STRING")
-    return agencies.repartition(_tasks(spark), "agency").mapInArrow(files_inside, "path STRING")
+    return fan_out(agencies, "agency").mapInArrow(files_inside, "path STRING")
 
 
 def read_listed_files(listing: DataFrame, root: str) -> DataFrame:
@@ -86,8 +86,4 @@ def read_listed_files(listing: DataFrame, root: str) -> DataFrame:
                     contents, size = [], 0
 
     schema = listing.withColumn("content", F.lit(None).cast("binary")).schema
-    return listing.repartition(_tasks(listing.sparkSession), "path").mapInArrow(load, schema)
-
-
-def _tasks(spark: SparkSession) -> int:
-    return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    return fan_out(listing, "path").mapInArrow(load, schema)

@@ -103,6 +103,7 @@ class VersionedTable:
         """Rewrite the parts that ``changes`` fall into as ``combine`` of their stored and incoming rows."""
         if self.has_applied(label):
             return
+        changes = changes.select(*self.columns)
         if not self.parts:
             self.append(combine(changes), label)
             return

@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from transitloom.operators.ordering import Ordering
+from transitloom.operators.ordering import LongGroups, Ordering, max_group_rows
+from transitloom.partitioning import parallel_tasks
 
 _SCHEMA = """
     Time STRING, tempf DOUBLE, dewPt STRING, rh STRING, wdir_cardinal STRING, wspd DOUBLE,
@@ -13,15 +14,22 @@ _SCHEMA = """
 # Conventional CSV: a header, quotes doubled, and padding left alone.
 _DIALECT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 
+# No line is shorter, so only large files need to be read to find the long exports.
+_LINE_BYTES = 32
+
 
 def write_exports(lines: DataFrame, root: str, lines_per_file: int = 1_000_000) -> None:
     """Write each export, replacing an earlier one of the same name and leaving the others.
 
-    An export is a single file unless it exceeds ``lines_per_file``. Then several tasks may write it,
+    An export is a single file unless it exceeds ``lines_per_file``. Then several tasks write it,
     and its files continue each other in name order.
     """
+    tasks = parallel_tasks(lines)
+    # Files are named after their task, so an export's later blocks go to tasks with ever higher numbers.
     block = F.floor((F.col("position") - 1) / lines_per_file)
-    ordered = lines.repartitionByRange("export_name", block).sortWithinPartitions("export_name", "position")
+    first_task = F.pmod(F.hash("export_name"), F.lit(tasks))
+    task = F.when(block == 0, first_task).otherwise(tasks - 1 + F.least(block, F.lit(tasks))).cast("int")
+    ordered = lines.repartitionById(2 * tasks, task).sortWithinPartitions("export_name", "position")
     writer = ordered.drop("position").write.partitionBy("export_name")
     writer.options(**_DIALECT, emptyValue="", partitionOverwriteMode="dynamic").csv(root, mode="overwrite")
 
@@ -32,5 +40,6 @@ def read_exports(spark: SparkSession, root: str) -> DataFrame:
     lines = spark.read.schema(_SCHEMA).options(**_DIALECT, multiLine=True, lineSep="\n").csv(root)
     located = lines.select("*", "_metadata.file_name", F.monotonically_increasing_id().alias("line"))
     ordering = Ordering(["export_name"], ["file_name", "line"])
-    numbered = ordering.apply(located, lambda rows: ordering.number(rows, "position", start=1))
+    long = LongGroups.of(lines.where(F.col("_metadata.file_size") > _LINE_BYTES * max_group_rows(spark)), ordering.keys)
+    numbered = ordering.apply(located, lambda rows: ordering.number(rows, "position", start=1), long)
     return numbered.select("export_name", F.col("position").cast("int"), *lines.drop("export_name").columns)

@@ -5,35 +5,40 @@ from pyspark.sql import functions as F
 
 from transitloom.partitioning import spread
 
-# Measures are read as text, so that one odd value spoils nothing else and 30 stays distinct from 30.0.
-OBSERVATION_SCHEMA = """
-    valid_time_gmt BIGINT, obs_name STRING, temp STRING, dewPt STRING, rh STRING, wdir_cardinal STRING,
-    wspd STRING, gust STRING, pressure STRING, precip_total STRING, wx_phrase STRING
-"""
+# The fields of an observation that are read, besides its epoch ``valid_time_gmt``.
+TEXT_FIELDS = ("obs_name", "wdir_cardinal", "wx_phrase")
+MEASURE_FIELDS = ("temp", "dewPt", "rh", "wspd", "gust", "pressure", "precip_total")
 
-_STRICT = {"allowSingleQuotes": "false"}
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
-def read_elements(payloads: DataFrame) -> DataFrame:
-    """Replace ``body`` by one row per array element: its ``pos`` and the fields of the fixed schema.
+def with_elements(payloads: DataFrame, as_text: bool = False) -> DataFrame:
+    """Add ``elements``: the array in each body, read with a fixed schema, or null if there is none.
 
-    A body without elements gives one row of nulls, so that every fetch can be accounted for.
-    ``readable`` tells whether the body is complete JSON.
+    A value of the wrong type is null and spoils nothing else. With ``as_text`` measures are read as
+    text, which keeps 30 apart from 30.0 and lets words such as "T" through.
     """
-    documents = _documents(F.col("body"), "STRUCT<observations: ARRAY<STRING>>")
-    carried = payloads.drop("body").columns
-    # Generators keep each parse in one place; Spark would copy a plain projection into later filters.
-    parsed = spread(payloads).select("*", F.explode_outer(F.array(documents)).alias("documents"))
-    elements = F.when(F.size("documents") == 1, F.get("documents", 0)["observations"])
-    readable = elements.isNotNull() | F.size(_documents(F.col("body"), "STRING")).eqNullSafe(1)
-    return (
-        parsed.select(*carried, readable.alias("readable"), elements.alias("elements"))
-        .select(*carried, "readable", F.posexplode_outer("elements").alias("pos", "element"))
-        .select("*", F.inline_outer(F.array(F.from_json("element", OBSERVATION_SCHEMA, _STRICT))))
-        .drop("element")
-    )
-
-
-def _documents(body: Column, kind: str) -> Column:
-    """Parse a body as the content of an array, which fails if anything trails the document."""
-    return F.from_json(F.concat(F.lit("["), body, F.lit("]")), f"ARRAY<{kind}>", _STRICT)
+    fields = [f"{name}: STRING" for name in TEXT_FIELDS]
+    fields += [f"{name}: {'STRING' if as_text else 'DOUBLE'}" for name in MEASURE_FIELDS]
+    element = f"STRUCT<valid_time_gmt: BIGINT, {', '.join(fields)}>"
+    # One element that is no object fails the whole array. Only then is each element parsed by itself.
+    at_once = _document(f"STRUCT<observations: ARRAY<{element}>>")["observations"]
+    texts = _document("STRUCT<observations: ARRAY<STRING>>")["observations"]
+    elements = F.coalesce(at_once, F.transform(texts, lambda text: F.from_json(text, element, _STRICT)))
+    # A generator keeps the parse in one place; Spark would copy a projection into every later filter.
+    return spread(payloads).select("*", F.explode_outer(F.array(elements)).alias("elements"))
+
+
+def is_complete_json() -> Column:
+    """Whether ``body`` is exactly one JSON document."""
+    return F.size(_documents("STRING")).eqNullSafe(1)
+
+
+def _documents(kind: str) -> Column:
+    """Parse the body as the content of an array, because Spark ignores whatever trails a bare document."""
+    return F.from_json(F.concat(F.lit("["), F.col("body"), F.lit("]")), f"ARRAY<{kind}>", _STRICT)
+
+
+def _document(kind: str) -> Column:
+    only = F.filter(F.array(_documents(kind)), lambda documents: F.size(documents) == 1)
+    return F.get(F.get(only, 0), 0)

@@ -33,7 +33,7 @@ class WeatherStore(VersionedTable):
 
     def overwrite(self, observations: DataFrame, label: str | None = None) -> None:
         """Insert new readings and update known ones. An older fetch never replaces a newer one."""
-        self.merge(observations.select(*self.columns), one_per_reading, label)
+        self.merge(observations, one_per_reading, label)
 
     def insert_new(self, observations: DataFrame) -> DataFrame:
         """Insert only unknown readings. Returns one row with the numbers offered, inserted and skipped."""

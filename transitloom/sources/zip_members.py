@@ -4,6 +4,7 @@ Python only inflates members and splits them into text fields, which leave in bo
 Typing, de-duplication and every join happen in Spark. A bad archive never affects another.
 """
 
+import contextlib
 import csv
 import datetime
 import hashlib
@@ -13,11 +14,14 @@ import lzma
 import struct
 import zipfile
 import zlib
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from functools import partial
 from operator import itemgetter
+from typing import IO, NamedTuple
 
 import numpy as np
 import pyarrow as pa
+from pyarrow import csv as arrow_csv
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
@@ -27,7 +31,10 @@ from transitloom.partitioning import spread
 SERVICE_DATE_COLUMNS = {"calendar.txt": ("start_date", "end_date"), "calendar_dates.txt": ("date",)}
 
 BATCH_ROWS = 50_000
-_BLOCK_BYTES = 2**24
+_TINY_MEMBER_BYTES = 2_500
+_IN_MEMORY_BYTES = 2**25
+
+Opener = Callable[[], IO[bytes]]
 
 # What the zip and decompression modules raise on damaged, encrypted or exotic archives.
 _DAMAGE = (
@@ -89,42 +96,74 @@ def read_members(archives: DataFrame, members: Mapping[str, Sequence[str]]) -> D
     return spread(archives.select("agency", "gtfs_file", "content")).mapInArrow(unpack, schema)
 
 
+class _Run(NamedTuple):
+    """Consecutive lines of one archive's member, after ``skipped`` earlier ones."""
+
+    agency: str
+    name: str
+    skipped: int
+    length: int
+
+
 class _MemberBuffer:
-    """Gathers one member's rows from many archives into batches of about `BATCH_ROWS`."""
+    """Gathers one member's lines from many archives into batches of about `BATCH_ROWS`.
+
+    Arrow's CSV reader is some twenty times faster per line than Python's, but takes longer to start and
+    refuses ragged lines and broken UTF-8. So Python reads tiny members, and goes on where Arrow gives up.
+    """
 
     def __init__(self, member: str, columns: Sequence[str], fields: Sequence[str]):
         self.member, self.columns, self.fields = member, columns, fields
-        self.rows: list[tuple] = []
-        self.runs: list[tuple[str, str, int, int]] = []
+        self.blocks: list[pa.RecordBatch] = []
+        self.lines: list[tuple[str, ...]] = []
+        self.block_runs: list[_Run] = []
+        self.line_runs: list[_Run] = []
+        self.size = 0
 
     def add(self, agency: str, name: str, archive: zipfile.ZipFile) -> Iterator[pa.RecordBatch]:
         try:
-            lines = _csv_rows(archive, self.member, self.columns)
+            reopen = _checked_member(archive, self.member)
         except _DAMAGE:
             return
-        for index, chunk in enumerate(iter(lambda: list(itertools.islice(lines, BATCH_ROWS)), [])):
-            self.runs.append((agency, name, index * BATCH_ROWS + 1 - len(self.rows), len(chunk)))
-            self.rows += chunk
-            if len(self.rows) >= BATCH_ROWS:
-                yield from self.flush()
+        done = 0
+        if reopen and archive.getinfo(self.member).file_size >= _TINY_MEMBER_BYTES:
+            with contextlib.suppress(pa.ArrowInvalid):
+                for block in _csv_blocks(reopen, self.columns):
+                    self.blocks.append(block)
+                    yield from self._note(self.block_runs, _Run(agency, name, done, len(block)))
+                    done += len(block)
+                return
+        lines = itertools.islice(_csv_lines(reopen, self.columns), done, None)
+        while chunk := list(itertools.islice(lines, BATCH_ROWS)):
+            self.lines += chunk
+            yield from self._note(self.line_runs, _Run(agency, name, done, len(chunk)))
+            done += len(chunk)
 
     def flush(self) -> Iterator[pa.RecordBatch]:
-        if not self.rows:
+        if not self.size:
             return
-        agencies, names, offsets, lengths = zip(*self.runs)
+        agencies, names, skipped, lengths = zip(*self.block_runs, *self.line_runs)
         run = np.repeat(np.arange(len(lengths)), lengths)
+        offsets = np.add(skipped, lengths) - np.cumsum(lengths)
         columns = {
             "agency": pa.array(agencies, pa.string()).take(run),
             "gtfs_file": pa.array(names, pa.string()).take(run),
-            "member": pa.repeat(self.member, len(run)),
-            "row_no": pa.array(np.arange(len(run)) + np.array(offsets)[run], pa.int64()),
-            **dict.fromkeys(self.fields, pa.nulls(len(run), pa.string())),
+            "member": pa.repeat(self.member, self.size),
+            "row_no": pa.array(np.arange(1, self.size + 1) + offsets[run], pa.int64()),
+            **dict.fromkeys(self.fields, pa.nulls(self.size, pa.string())),
         }
         for place, column in enumerate(self.columns):
-            columns[column] = pa.array([row[place] or None for row in self.rows], pa.string())
-        self.rows, self.runs = [], []
+            from_lines = pa.array([line[place] or None for line in self.lines], pa.string())
+            columns[column] = pa.concat_arrays([*(block[place] for block in self.blocks), from_lines])
+        self.blocks, self.lines, self.block_runs, self.line_runs, self.size = [], [], [], [], 0
         yield pa.record_batch(columns)
 
+    def _note(self, runs: list[_Run], run: _Run) -> Iterator[pa.RecordBatch]:
+        runs.append(run)
+        self.size += run.length
+        if self.size >= BATCH_ROWS:
+            yield from self.flush()
+
 
 def _summary(content: bytes, digest: bool) -> tuple:
     try:
@@ -146,7 +185,7 @@ def _open_usable(content: bytes) -> zipfile.ZipFile | None:
 
 
 def _service_dates(archive: zipfile.ZipFile) -> Iterator[datetime.date]:
-    tables = [_csv_rows(archive, member, columns) for member, columns in SERVICE_DATE_COLUMNS.items()]
+    tables = [_csv_lines(_checked_member(archive, name), columns) for name, columns in SERVICE_DATE_COLUMNS.items()]
     for text in itertools.chain.from_iterable(itertools.chain(*tables)):
         if len(text) == 8 and text.isascii() and text.isdigit():
             try:
@@ -166,29 +205,53 @@ def _members_digest(archive: zipfile.ZipFile, content: bytes) -> str:
     return hashlib.sha256(ascii(sorted(members)).encode()).hexdigest()
 
 
-def _csv_rows(archive: zipfile.ZipFile, member: str, columns: Sequence[str]) -> Iterator[tuple[str, ...]]:
-    """The chosen fields of each data line, '' where absent. Damage raises before any line is read."""
+def _checked_member(archive: zipfile.ZipFile, member: str) -> Opener | None:
+    """A way to open a member whose checksum has passed, so that damage shows before any line is read."""
     if member not in archive.NameToInfo:
-        return iter(())
+        return None
+    with archive.open(member) as stream:
+        content = stream.read(_IN_MEMORY_BYTES)
+        if len(content) < _IN_MEMORY_BYTES:
+            return partial(io.BytesIO, content)
+        while content:
+            content = stream.read(_IN_MEMORY_BYTES)
+    return partial(archive.open, member)
+
+
+def _header_and_lines(reopen: Opener) -> tuple[list[str], Iterator[list[str]]]:
     csv.field_size_limit(2**31 - 1)
-    lines = (line for line in csv.reader(_checked_text(archive, member)) if len(line) > 1 or _has_text(line))
-    header = [name.strip() for name in next(lines, [])]
+    parsed = csv.reader(io.TextIOWrapper(reopen(), "utf-8-sig", "replace", newline=""))
+    lines = (line for line in parsed if len(line) > 1 or (line and line[0].strip()))
+    return [name.strip() for name in next(lines, [])], lines
+
+
+def _csv_lines(reopen: Opener | None, columns: Sequence[str]) -> Iterator[tuple[str, ...]]:
+    """The chosen fields of each line that is not blank, '' where absent."""
+    if reopen is None:
+        return iter(())
+    header, lines = _header_and_lines(reopen)
     # Short lines are padded, and a column that the header lacks reads the last padding field.
     padding = [""] * (len(header) + 1)
     pick = itemgetter(*(header.index(name) if name in header else -1 for name in columns), -1)
     return (pick(line + padding) for line in lines)
 
 
-def _has_text(line: list[str]) -> bool:
-    return bool(line and line[0].strip())
-
-
-def _checked_text(archive: zipfile.ZipFile, member: str) -> io.TextIOBase:
-    """Open a member after its checksum has passed. Only a small member is ever held whole."""
-    with archive.open(member) as stream:
-        block = stream.read(_BLOCK_BYTES)
-        if len(block) < _BLOCK_BYTES:
-            return io.StringIO(block.decode("utf-8-sig", "replace"), newline="")
-        while block:
-            block = stream.read(_BLOCK_BYTES)
-    return io.TextIOWrapper(archive.open(member), "utf-8-sig", "replace", newline="")
+def _csv_blocks(reopen: Opener, columns: Sequence[str]) -> Iterator[pa.RecordBatch]:
+    """The same fields in blocks, null where absent. Raises ``ArrowInvalid`` at an irregular line."""
+    header, _ = _header_and_lines(reopen)
+    if len(header) < 2:
+        raise pa.ArrowInvalid("with one column, blank lines look like values")
+    chosen = [f"f{header.index(name)}" if name in header else f"no {name}" for name in columns]
+    blocks = arrow_csv.open_csv(
+        reopen(),
+        arrow_csv.ReadOptions(use_threads=False, autogenerate_column_names=True),
+        arrow_csv.ParseOptions(newlines_in_values=True),
+        arrow_csv.ConvertOptions(
+            include_columns=chosen,
+            include_missing_columns=True,
+            column_types=dict.fromkeys(chosen, pa.string()),
+            null_values=[""],
+            strings_can_be_null=True,
+        ),
+    )
+    return (block.slice(0 if number else 1) for number, block in enumerate(blocks))

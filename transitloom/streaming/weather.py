@@ -12,11 +12,10 @@ from transitloom.operators.weather_match import with_daily_weather
 from transitloom.operators.weather_series import daily_weather
 from transitloom.sources.tables import SCHEMAS, read_arrivals
 from transitloom.sources.versioned_table import VersionedTable
-from transitloom.sources.weather_payloads import read_elements
 from transitloom.sources.weather_store import PERIOD_WEEKS, READING_SCHEMA, WeatherStore, reading_period
 from transitloom.streaming.job import StreamJob
 from transitloom.streaming.ledger import RecordLedger
-from transitloom.workspace import Output, concurrently, stage
+from transitloom.workspace import Output, concurrently
 
 
 class WeatherUpsert(StreamJob):
@@ -34,14 +33,11 @@ class WeatherUpsert(StreamJob):
         )
 
     def absorb(self, batch: DataFrame, label: str) -> None:
-        elements = stage(read_elements(batch))
-        periods = self.readings.parts_of(weather.timed_elements(elements))
-        incoming = weather.one_per_fetch(weather.typed_observations(elements)).withColumn("fetches", F.lit(1))
-        merged = weather.latest_with_fetches(self.readings.read(periods).union(incoming.select(*self.readings.columns)))
+        incoming = weather.one_per_fetch(weather.observations(batch)).withColumn("fetches", F.lit(1))
         concurrently(
             self.spark,
-            lambda: self.readings.replace(periods, merged, label),
-            lambda: self.rejected.append(weather.unusable_payloads(batch, elements), label),
+            lambda: self.readings.merge(incoming, weather.latest_with_fetches, label),
+            lambda: self.rejected.append(weather.unusable_payloads(batch), label),
         )
 
     def result(self) -> DataFrame:
@@ -79,7 +75,7 @@ class DailyCountsWithWeather(StreamJob):
         new, _ = concurrently(
             self.spark,
             lambda: self.ledger.admit(batch.where(is_count), label),
-            lambda: self.readings.overwrite(weather.typed_observations(read_elements(payloads)), label),
+            lambda: self.readings.overwrite(weather.observations(payloads), label),
         )
         revised = set(self.readings.latest_parts)
         weeks = {*self.ledger.latest_parts, *(week for week in self.days.parts if _periods_of([week]) & revised)}
