@@ -64,6 +64,11 @@ def built(table_set):
     return table_set("built-0")
 
 
+@pytest.fixture(scope="session")
+def empty(tmp_path_factory):
+    return write_tables(tmp_path_factory.mktemp("empty"))
+
+
 @pytest.fixture
 def settings(spark):
     """Change session settings for one test."""

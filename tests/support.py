@@ -71,6 +71,11 @@ def arrow_table(name, rows):
     return pa.Table.from_pylist(list(rows), pa.schema([(field, _ARROW_TYPES[kind]) for field, kind in fields]))
 
 
+def frame(spark, name, rows):
+    """Rows of an input table as a DataFrame."""
+    return spark.createDataFrame(arrow_table(name, rows), SCHEMAS[name])
+
+
 def write_tables(folder, **rows):
     """Write all input tables; those that are not given are empty."""
     folder.mkdir(exist_ok=True)
@@ -112,16 +117,21 @@ def indexed(rows, *names):
     return {key: group[0] for key, group in grouped(rows, *names).items()}
 
 
-def collect(frame):
-    return list(map(Record, frame.toArrow().to_pylist()))
+def collect(result):
+    return list(map(Record, result.toArrow().to_pylist()))
+
+
+def files_under(folder):
+    """The data files below a folder, with their modification times."""
+    return {path: path.stat().st_mtime_ns for path in folder.rglob("part-*")}
 
 
-def assert_rows(frame, expected):
+def assert_rows(result, expected):
     """The same columns and the same rows in any order. Floats may differ by rounding."""
-    actual, expected = collect(frame), list(expected)
-    assert all(set(row) == set(frame.columns) for row in expected[:1]), (frame.columns, list(expected[0]))
-    floats = [name for name, kind in frame.dtypes if kind == "double"]
-    exact = [name for name in frame.columns if name not in floats]
+    actual, expected = collect(result), list(expected)
+    assert all(set(row) == set(result.columns) for row in expected[:1]), (result.columns, list(expected[0]))
+    floats = [name for name, kind in result.dtypes if kind == "double"]
+    exact = [name for name in result.columns if name not in floats]
     got, wanted = grouped(actual, *exact), grouped(map(Record, expected), *exact)
     surplus = [rows for key, rows in got.items() if len(rows) != len(wanted.get(key, []))]
     lacking = [rows for key, rows in wanted.items() if key not in got]

@@ -5,6 +5,7 @@ import pytest
 from tests.expected import BY_BRUTE_FORCE, BY_SQL, expected_rows
 from tests.support import assert_rows
 from transitloom.jobs import JOBS
+from transitloom.plans import steps
 
 SPLITTING_JOBS = [
     "feed_timeline_forward",
@@ -35,5 +36,14 @@ def test_splitting_long_groups_changes_nothing(spark, built, job):
     assert_rows(JOBS[job](spark, built.folder), expected_rows(job, built))
 
 
+@pytest.mark.parametrize("job", sorted(set(JOBS) - set(vars(steps)) - {"transit_refresh"}))
+def test_empty_tables_give_no_rows(spark, empty, job):
+    assert JOBS[job](spark, empty.folder).isEmpty()
+
+
+def test_refreshing_from_empty_tables_counts_zeros(spark, empty):
+    assert_rows(JOBS["transit_refresh"](spark, empty.folder), expected_rows("transit_refresh", empty))
+
+
 def test_the_built_tables_give_every_job_some_rows(built):
     assert [job for job in [*BY_SQL, *BY_BRUTE_FORCE] if not expected_rows(job, built)] == []

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from transitloom.models.features import with_calendar
 from transitloom.operators.cleaning import TRIP, along_trip, filled
-from transitloom.operators.ordering import LongGroups
+from transitloom.operators.ordering import BySize
 from transitloom.operators.punctuality import arrival_delay
 
 SEEN_STOPS = 3
@@ -16,13 +16,13 @@ LEVELS = [[], ["agency", "route_id"], ["agency", "route_id", "weekend", "hour"]]
 PRIOR_TRIPS = 15
 
 
-def running_trips(cleaned: DataFrame, long_trips: LongGroups | None = None) -> DataFrame:
+def running_trips(cleaned: BySize) -> DataFrame:
     """Trips with enough timed stops: the delay at the third, the stops left, and the delay at the last."""
     ordering = along_trip()
-    timed = cleaned.where(filled("stop_sequence", "scheduled_time", "arrival_time")).select(
-        "record_id", *TRIP, "stop_sequence", "scheduled_time", arrival_delay().alias("delay")
-    )
-    numbered = ordering.apply(timed, lambda rows: ordering.number(rows, "place", start=1), long_trips)
+    needed = ["stop_sequence", "scheduled_time", "arrival_time"]
+    columns = ["record_id", *TRIP, *needed[:2], arrival_delay().alias("delay")]
+    timed = cleaned.map(lambda rows: rows.where(filled(*needed)).select(*columns))
+    numbered = ordering.apply(timed, lambda rows: ordering.number(rows, "place", start=1))
     trips = numbered.groupBy(*TRIP).agg(
         F.min("scheduled_time").alias("scheduled_time"),
         F.max(F.when(F.col("place") == SEEN_STOPS, F.col("delay"))).alias("seen_seconds"),

@@ -22,9 +22,12 @@ def unassigned_records(records: DataFrame) -> DataFrame:
 def recover_trips(tagged: DataFrame, trips: DataFrame, stop_times: DataFrame, running: DataFrame) -> DataFrame:
     """Give each unassigned record, tagged with its version, a recovered route and trip if one fits.
 
-    ``method`` says how: 'trip_id' where only the route was missing; 'stop_time' for the running trip that
-    calls at the record's stop closest in time, within a quarter of an hour and on its route and direction
-    if it has them; else 'no_version' or 'no_match'. Without a stop id the stop number stands in.
+    A trip fits if it calls at the record's stop within a quarter of an hour, on the record's route and
+    in its direction where those are known. Without a stop id the stop number stands in. The closest in
+    time wins, and then one that runs that day; calendars often expire while the buses keep running.
+
+    ``method`` is 'trip_id' where only the route was missing, 'stop_time' or 'off_calendar' for a fitting
+    trip that does or does not run that day, and otherwise 'no_version' or 'no_match'.
     """
     scheduled = trips.withColumnsRenamed({"route_id": "recovered_route_id", "direction_id": "planned_direction"})
     recovered = ["record_id", "recovered_route_id", "recovered_trip_id"]
@@ -43,11 +46,12 @@ def recover_trips(tagged: DataFrame, trips: DataFrame, stop_times: DataFrame, ru
         .withColumn("offset_seconds", F.col("second") - F.col("planned"))
         .where(F.abs("offset_seconds") <= MAX_OFFSET_SECONDS)
         .where(_agree("route_id", "recovered_route_id") & _agree("direction_id", "planned_direction"))
-        .join(running, [*SERVICE, "transit_date"], "semi")
+        .join(running.withColumn("method", F.lit("stop_time")), [*SERVICE, "transit_date"], "left")
     )
-    by_time = first_per_key(candidates, ["record_id"], [F.abs("offset_seconds"), "recovered_trip_id"])
+    preference = [F.abs("offset_seconds"), F.col("method").isNull(), "recovered_trip_id"]
+    by_time = first_per_key(candidates, ["record_id"], preference).fillna({"method": "off_calendar"})
 
-    found = by_time.select(*recovered, "offset_seconds", F.lit("stop_time").alias("method")).unionByName(
+    found = by_time.select(*recovered, "offset_seconds", "method").unionByName(
         by_id.select(*recovered, F.lit("trip_id").alias("method")), allowMissingColumns=True
     )
     failure = F.when(F.col("gtfs_file").isNull(), "no_version").otherwise("no_match")

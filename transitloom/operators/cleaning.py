@@ -7,7 +7,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from transitloom.operators.ordering import LongGroups, Ordering, Steps
+from transitloom.operators.ordering import BySize, Ordering, Steps, first_per_key
 from transitloom.workspace import stage
 
 ROUTE_DAY = ["agency", "transit_date", "route_id"]
@@ -39,22 +39,17 @@ def drop_overloads(records: DataFrame) -> DataFrame:
     return records.where(is_regular())
 
 
-def find_long_trips(records: DataFrame) -> LongGroups:
-    """The trips with too many rows for one task, such as a placeholder id or a record sent in a loop."""
-    return LongGroups.of(drop_overloads(records).where(filled(*TRIP)), TRIP)
-
-
 def complete_trips(
     records: DataFrame,
     trip_keys: Sequence[str] = tuple(TRIP),
     sequence: str = "stop_sequence",
     disrupted: str = "disrupted",
-    long_trips: LongGroups | None = None,
-) -> DataFrame:
+) -> BySize:
     """Each record, once, of the trips that have no disruption and no hole in their stop numbers.
 
     Ordinary trips take one shuffle and one sort, in which copies and holes show between neighbours.
-    Long trips are judged by aggregation instead, so their rows never meet in one task.
+    Long trips, such as a placeholder id or a record sent in a loop, are judged by aggregation instead,
+    so their rows never meet in one task.
     """
     keyed = records.where(filled(*trip_keys))
 
@@ -72,24 +67,29 @@ def complete_trips(
     def by_aggregation(rows: DataFrame) -> DataFrame:
         judged = _judge_trips(rows, trip_keys, F.lit(True), F.col(sequence), F.col(disrupted), {})
         complete = stage(judged.where(F.col("status") == "complete").select(*trip_keys))
-        return rows.join(complete, list(trip_keys), "semi").dropDuplicates(["record_id"])
+        return first_per_key(rows.join(complete, list(trip_keys), "semi"), ["record_id"], [sequence])
 
-    return (long_trips or LongGroups.of(keyed, trip_keys)).route(keyed, by_sorting, by_aggregation)
+    return BySize.of(keyed, trip_keys).map(by_sorting, by_aggregation)
 
 
-def clean_counts(records: DataFrame, long_trips: LongGroups | None = None) -> DataFrame:
-    """Drop extra buses, then incomplete trips.
+def clean_trips(records: DataFrame) -> BySize:
+    """Drop extra buses, then incomplete trips. Long trips stay apart for steps that go along the stops.
 
     The order matters: a disrupted extra bus does not spoil its trip, but a middle stop that only an
     extra bus served leaves a hole.
     """
-    return complete_trips(drop_overloads(records), long_trips=long_trips)
+    return complete_trips(drop_overloads(records))
+
+
+def clean_counts(records: DataFrame) -> DataFrame:
+    """The records that `clean_trips` keeps."""
+    return clean_trips(records).together()
 
 
 def per_trip(records: DataFrame, columns: Iterable[str], summarise: Steps) -> DataFrame:
     """Aggregate some columns of each trip's distinct records; for ordinary trips both take one shuffle."""
     keyed = records.where(filled(*TRIP)).select("record_id", *TRIP, *columns)
-    return LongGroups.of(keyed, TRIP).within(keyed, lambda rows: summarise(rows.distinct()))
+    return BySize.of(keyed, TRIP).gather(TRIP).map(lambda rows: summarise(rows.distinct())).together()
 
 
 def audit_trips(records: DataFrame, **measures: tuple) -> DataFrame:

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from transitloom.functions.numbers import total
 from transitloom.operators.cleaning import TRIP, filled
-from transitloom.operators.ordering import LongGroups, Ordering
+from transitloom.operators.ordering import BySize, Ordering
 from transitloom.workspace import stage
 
 LATE_AFTER_DAYS = 2
@@ -66,7 +66,7 @@ def ride_check_sample(cleaned: DataFrame, one_in: int = 20, seed: int = 0) -> Da
     route = ["agency", "route_id"]
     trips = stage(cleaned.groupBy(*TRIP).agg(total("boardings").alias("boardings")))
     ordering = Ordering(route, ["boardings", F.xxhash64(F.lit(seed), *TRIP), "transit_date", "trip_id"])
-    lined_up = ordering.apply(trips, lambda rows: ordering.number(rows, "place"), LongGroups.of(trips, route))
+    lined_up = ordering.apply(BySize.of(trips, route), lambda rows: ordering.number(rows, "place"))
     size = F.col("route_trips")
     drawn = F.ceil(size / one_in)
     start = F.pmod(F.xxhash64(F.lit(seed), *route), size)

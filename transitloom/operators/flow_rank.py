@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from transitloom.functions.numbers import total
-from transitloom.operators.ordering import LongGroups
+from transitloom.operators.ordering import BySize
 from transitloom.workspace import stage, stage_measured
 
 DAMPING = 0.85
@@ -29,11 +29,11 @@ def flow_rank(runs: DataFrame, tolerance: float = 1e-12) -> DataFrame:
     def solve(network: pa.Table) -> pa.Table:
         return _rank_in_memory(network, tolerance)
 
-    return LongGroups.of(edges, ["agency"]).route(
-        edges,
+    ranked = BySize.of(edges, ["agency"]).map(
         lambda small: small.groupBy("agency").applyInArrow(solve, "agency STRING, stop_id STRING, score DOUBLE"),
         lambda large: _rank_by_joins(large, tolerance),
     )
+    return ranked.together()
 
 
 def _rank_in_memory(network: pa.Table, tolerance: float) -> pa.Table:

@@ -8,13 +8,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from transitloom.operators.cleaning import TRIP, along_trip, filled
-from transitloom.operators.ordering import PIECE, LongGroups
+from transitloom.operators.ordering import PIECE, BySize
+from transitloom.partitioning import fan_out
 from transitloom.workspace import stage
 
 _FLOW = ["agency", "route_id", "from_stop", "to_stop"]
 
 
-def trip_loads(cleaned: DataFrame, long_trips: LongGroups | None = None) -> DataFrame:
+def trip_loads(trips: BySize) -> DataFrame:
     """Riders on board after each record, never below zero.
 
     A running sum that is raised to zero whenever it dips below equals the plain running sum minus
@@ -28,9 +29,10 @@ def trip_loads(cleaned: DataFrame, long_trips: LongGroups | None = None) -> Data
 
     identity = ["record_id", *TRIP, "stop_sequence"]
     net = F.zeroifnull("boardings").cast("long") - F.zeroifnull("alightings")
-    calls = cleaned.where(filled("stop_sequence")).select(*identity, "vehicle_capacity", net.alias("change"))
+    columns = [*identity, "vehicle_capacity", net.alias("change")]
+    calls = trips.map(lambda rows: rows.where(filled("stop_sequence")).select(*columns))
     on_board = F.greatest(balance - lowest, F.lit(0))
-    return ordering.apply(calls, accumulate, long_trips).select(
+    return ordering.apply(calls, accumulate).select(
         *identity,
         on_board.alias("on_board"),
         (balance < lowest).alias("corrected"),
@@ -38,17 +40,16 @@ def trip_loads(cleaned: DataFrame, long_trips: LongGroups | None = None) -> Data
     )
 
 
-def origin_destination(cleaned: DataFrame, long_trips: LongGroups | None = None) -> DataFrame:
+def origin_destination(trips: BySize) -> DataFrame:
     """Riders per route and pair of stops, if everyone on board is equally likely to get off.
 
     Windows give the share of riders that leaves at each record. One pass along the sorted records
     then follows the riders from each stop, holding one number per stop.
     """
     counts = (F.greatest(column, F.lit(0)).cast("long").alias(column) for column in ("boardings", "alightings"))
-    calls = cleaned.where(filled("stop_sequence", "stop_id")).select(
-        "record_id", *TRIP, "stop_sequence", "stop_id", *counts
-    )
-    flows = (long_trips or LongGroups.of(calls, TRIP)).route(calls, _whole_trip_flows, _split_trip_flows)
+    columns = ["record_id", *TRIP, "stop_sequence", "stop_id", *counts]
+    calls = trips.map(lambda rows: rows.where(filled("stop_sequence", "stop_id")).select(*columns))
+    flows = calls.map(_whole_trip_flows, _split_trip_flows).together()
     return flows.groupBy(*_FLOW).agg(F.sum("riders").alias("riders")).where(F.col("riders") > 0)
 
 
@@ -85,7 +86,7 @@ def _split_trip_flows(calls: DataFrame) -> DataFrame:
     """
     ordering = along_trip()
     piece = [*TRIP, PIECE]
-    rows = _exchanges(ordering.split(calls)).repartition(*piece).sortWithinPartitions(*piece, *ordering.order)
+    rows = fan_out(_exchanges(ordering.split(calls)), *piece).sortWithinPartitions(*piece, *ordering.order)
     followed = stage(_follow(rows, piece, open_ends=True))
     inside, gets_off = filled("from_stop", "to_stop"), F.col("from_stop").isNull()
     crossings = followed.where(~inside).withColumns(

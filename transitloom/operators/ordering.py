@@ -1,7 +1,7 @@
 """Order-dependent work within groups, for data in which one group may hold a large share of all rows.
 
 A window puts each group into one task. That is the cheapest plan for ordinary groups and a bottleneck
-for a huge one. `LongGroups` finds the huge ones, and `Ordering` cuts only those into consecutive
+for a huge one. `BySize` sets the huge ones apart, and `Ordering` cuts only those into consecutive
 pieces, windows each piece, and joins the pieces up through their first and last rows.
 """
 
@@ -48,56 +48,65 @@ def latest_fetches(fetches: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 
 @dataclass(frozen=True)
-class LongGroups:
-    """The groups with more rows than one task should get; ``found`` is None if there are none."""
+class BySize:
+    """Rows in two lots: those of ordinary groups, and those of groups too long for one task, if any."""
 
-    keys: Sequence[str]
-    found: DataFrame | None
+    short: DataFrame
+    long: DataFrame | None = None
 
     @classmethod
-    def of(cls, rows: DataFrame, keys: Sequence[str]) -> "LongGroups":
-        """Count the groups of a stored table, reading only its key columns."""
-        if not _may_hold_long_group(rows):
-            return cls(keys, None)
-        sizes = rows.groupBy(*keys).count()
-        long = sizes.where(F.col("count") > max_group_rows(rows.sparkSession))
-        found, number = stage_measured(long.select(*keys), F.count("*"))
-        return cls(keys, found if number else None)
-
-    def within(self, rows: DataFrame, steps: Steps) -> DataFrame:
-        """Run aggregations and top-1 picks whose keys include these, on one shuffle for all short groups."""
-        return self.route(rows, lambda short: steps(short.repartition(*self.keys)), steps)
-
-    def route(self, rows: DataFrame, short: Steps, long: Steps) -> DataFrame:
-        """Send the rows of long groups through one plan and all other rows through another."""
-        if self.found is None:
-            return short(rows)
-        found = self.found.toDF(*(f"_long_{key}" for key in self.keys))
-        same = reduce(operator.and_, (F.col(key).eqNullSafe(F.col(f"_long_{key}")) for key in self.keys))
-        return short(rows.join(found, same, "anti")).unionByName(long(rows.join(found, same, "semi")))
+    def of(cls, rows: DataFrame, keys: Sequence[str], counted: DataFrame | None = None) -> "BySize":
+        """Separate rows by the size of their group.
+
+        Counting reads the key columns once more. For rows that are costly to compute, pass a stored
+        table as ``counted`` whose groups are at least as long.
+        """
+        counted = rows if counted is None else counted
+        if not _may_hold_long_group(counted):
+            return cls(rows)
+        sizes = counted.groupBy(*(F.col(key).alias(f"_long_{key}") for key in keys)).count()
+        found, number = stage_measured(sizes.where(F.col("count") > max_group_rows(rows.sparkSession)), F.count("*"))
+        if not number:
+            return cls(rows)
+        same = reduce(operator.and_, (F.col(key).eqNullSafe(F.col(f"_long_{key}")) for key in keys))
+        return cls(rows.join(found, same, "anti"), rows.join(found, same, "semi"))
+
+    def map(self, steps: Steps, long_steps: Steps | None = None) -> "BySize":
+        """Apply steps that never mix groups to both lots, or other ``long_steps`` to the long one."""
+        return BySize(steps(self.short), None if self.long is None else (long_steps or steps)(self.long))
+
+    def gather(self, keys: Sequence[str]) -> "BySize":
+        """Partition the short groups by their keys, so that all later steps within them share one shuffle."""
+        return BySize(self.short.repartition(*keys), self.long)
+
+    def together(self) -> DataFrame:
+        """All rows as one DataFrame again."""
+        return self.short if self.long is None else self.short.unionByName(self.long.drop(PIECE))
 
 
 @dataclass(frozen=True)
 class Ordering:
     """Groups of rows with a total order inside each group.
 
-    The window methods work on any DataFrame. Inside `apply` they also work on split groups, as long
-    as the steps between them keep all columns.
+    The window methods work on any DataFrame. They also work on groups that `split` has cut up, as long
+    as the steps in between keep the column `PIECE`.
     """
 
     keys: Sequence[str]
     order: Sequence[Column | str]
 
-    def apply(self, rows: DataFrame, steps: Steps, long_groups: LongGroups | None = None) -> DataFrame:
+    def apply(self, rows: DataFrame | BySize, steps: Steps) -> DataFrame:
         """Run steps that use this ordering, splitting the groups that are too long for one task.
 
-        ``long_groups`` may come from a superset of the rows or from coarser keys. Without it, rows
-        that might hold a long group are staged and counted.
+        Rows that are not yet separated by size are staged and counted, unless they are too few to matter.
         """
-        if long_groups is None:
-            rows = stage(rows) if _may_hold_long_group(rows) else rows
-            long_groups = LongGroups.of(rows, self.keys)
-        return long_groups.route(rows, steps, lambda long: steps(self.split(long)).drop(PIECE))
+        if isinstance(rows, DataFrame):
+            rows = BySize.of(stage(rows), self.keys) if _may_hold_long_group(rows) else BySize(rows)
+        return self.split_long(rows).map(steps).together()
+
+    def split_long(self, rows: BySize) -> BySize:
+        """`split` the long groups only."""
+        return rows.map(lambda short: short, self.split)
 
     def split(self, rows: DataFrame) -> DataFrame:
         """Cut every group into consecutive pieces, numbered upwards in the column `PIECE`."""

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from transitloom.functions.clock import seconds_between
 from transitloom.operators.cleaning import ROUTE_DAY, TRIP, along_trip, drop_overloads, filled
-from transitloom.operators.ordering import LongGroups, Ordering, first_per_key
+from transitloom.operators.ordering import BySize, Ordering, first_per_key
 
 # An arrival is on time from one minute early to five minutes late.
 ON_TIME_SECONDS = (-60, 300)
@@ -53,10 +53,10 @@ def headways(records: DataFrame) -> DataFrame:
     place, times = ["direction_id", "stop_id"], ["scheduled_time", "arrival_time"]
     calls = drop_overloads(records).where(filled(*TRIP, *place, *times)).select("record_id", *TRIP, *place, *times)
     ordering = Ordering([*ROUTE_DAY, *place], ["arrival_time", "record_id"])
-    long = LongGroups.of(calls, ordering.keys)
-    first_calls = long.within(calls, lambda rows: first_per_key(rows, [*ordering.keys, "trip_id"], ordering.order))
+    queues = BySize.of(calls, ordering.keys).gather(ordering.keys)
+    first_calls = queues.map(lambda rows: first_per_key(rows, [*ordering.keys, "trip_id"], ordering.order))
     before = {"came": F.col("arrival_time"), "due": F.col("scheduled_time")}
-    pairs = ordering.apply(first_calls, lambda rows: ordering.previous(rows, **before), long)
+    pairs = ordering.apply(first_calls, lambda rows: ordering.previous(rows, **before))
     headway = seconds_between(F.col("came"), F.col("arrival_time"))
     planned = F.abs(seconds_between(F.col("due"), F.col("scheduled_time")))
     return (
@@ -71,14 +71,14 @@ def headways(records: DataFrame) -> DataFrame:
     )
 
 
-def segment_runs(cleaned: DataFrame, long_trips: LongGroups | None = None) -> DataFrame:
+def segment_runs(trips: BySize) -> DataFrame:
     """One row per observed movement from a stop to the next, with its running time in ``seconds``."""
     ordering = along_trip()
     before = {"from_stop": "stop_id", "from_sequence": "stop_sequence", "left_at": "departure_time"}
+    columns = ["record_id", *TRIP, *before.values(), "arrival_time"]
     pairs = ordering.apply(
-        cleaned.where(filled("stop_sequence")).select("record_id", *TRIP, *before.values(), "arrival_time"),
+        trips.map(lambda rows: rows.where(filled("stop_sequence")).select(*columns)),
         lambda rows: ordering.previous(rows, **{name: F.col(column) for name, column in before.items()}),
-        long_trips,
     )
     adjacent = F.col("stop_sequence").cast("long") - F.col("from_sequence") == 1
     return (

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from transitloom.functions.dates import date_literal
 from transitloom.operators.catalog import ARCHIVE
-from transitloom.operators.ordering import LongGroups, Ordering, Steps, first_per_key
+from transitloom.operators.ordering import BySize, Ordering, Steps, first_per_key
 
 # Day numbers from 0001-01-01 to 9999-12-31 fit into this many bits.
 _DAY_BITS = 22
@@ -21,7 +21,7 @@ _DAY_BITS = 22
 class Timeline:
     """An agency-by-agency timeline in two forms, each planned only when it is asked for."""
 
-    def __init__(self, versions: DataFrame, survivors: DataFrame, place: Steps):
+    def __init__(self, versions: BySize, survivors: BySize, place: Steps):
         self._versions, self._survivors, self._place = versions, survivors, place
 
     @property
@@ -34,8 +34,8 @@ class Timeline:
         """The same for the versions that remain in force."""
         return self._placed(self._survivors)
 
-    def _placed(self, versions: DataFrame) -> DataFrame:
-        placed, leading = self._place(versions), [*ARCHIVE, "position"]
+    def _placed(self, versions: BySize) -> DataFrame:
+        placed, leading = versions.map(self._place).together(), [*ARCHIVE, "position"]
         return placed.select(*leading, *(column for column in placed.columns if column not in leading))
 
 
@@ -92,14 +92,9 @@ def forward_timeline(versions: DataFrame) -> Timeline:
     Windows are fixed before versions are dropped, so resolved ones may overlap or leave holes.
     """
     ordering = oldest_first()
-    long = LongGroups.of(versions, ordering.keys)
-
-    def place(windows: DataFrame) -> DataFrame:
-        return forward_gaps(with_position(windows, ordering))
-
-    windows = ordering.apply(versions, forward_windows, long)
-    survivors = drop_repeated_windows(drop_preempted(windows))
-    return Timeline(windows, survivors, lambda rows: ordering.apply(rows, place, long))
+    windows = ordering.split_long(BySize.of(versions, ordering.keys)).map(forward_windows)
+    survivors = windows.map(drop_preempted).map(drop_repeated_windows)
+    return Timeline(windows, survivors, lambda rows: forward_gaps(with_position(rows, ordering)))
 
 
 def drop_repeated_spans(versions: DataFrame) -> DataFrame:
@@ -107,7 +102,7 @@ def drop_repeated_spans(versions: DataFrame) -> DataFrame:
     return first_per_key(versions, ["agency", "begin_date", "end_date"], newest_first().order)
 
 
-def drop_contained(versions: DataFrame, long: LongGroups | None = None) -> DataFrame:
+def drop_contained(agencies: BySize) -> BySize:
     """Drop each version whose span lies inside that of a single version published strictly later.
 
     No pairs are compared. Two different publication days first differ at one bit, where the later
@@ -116,15 +111,18 @@ def drop_contained(versions: DataFrame, long: LongGroups | None = None) -> DataF
     """
     day = F.datediff("gtfs_file_date", date_literal(datetime.date.min))
     prefix = F.call_function("shiftright", day, F.col("_bit"))
-    entries = versions.withColumn("_bit", F.explode(F.sequence(F.lit(0), F.lit(_DAY_BITS - 1)))).withColumns(
-        {"_higher_bits": F.shiftright(prefix, 1), "_later": prefix % 2 == 1}
-    )
-    sweep = Ordering(["agency", "_bit", "_higher_bits"], ["begin_date", F.desc("_later"), "gtfs_file"])
-    later_end = F.when(F.col("_later"), F.col("end_date"))
-    swept = sweep.apply(entries, lambda rows: sweep.running_max(rows, "_reach", later_end), long)
-    containers = F.count_if(~F.col("_later") & (F.col("_reach") >= F.col("end_date")))
-    judged = swept.groupBy(*versions.columns).agg(containers.alias("_containers"))
-    return judged.where(F.col("_containers") == 0).drop("_containers")
+    bits = F.explode(F.sequence(F.lit(0), F.lit(_DAY_BITS - 1)))
+    halves = {"_higher_bits": F.shiftright(prefix, 1), "_later": prefix % 2 == 1}
+    sweep = Ordering(["_higher_bits", "_bit", "agency"], ["begin_date", F.desc("_later"), "gtfs_file"])
+
+    def uncontained(entries: DataFrame) -> DataFrame:
+        swept = sweep.running_max(entries, "_reach", F.when(F.col("_later"), F.col("end_date")))
+        containers = F.count_if(~F.col("_later") & (F.col("_reach") >= F.col("end_date")))
+        judged = swept.groupBy(*agencies.short.columns).agg(containers.alias("_containers"))
+        return judged.where(F.col("_containers") == 0).drop("_containers")
+
+    entries = agencies.map(lambda versions: versions.withColumn("_bit", bits).withColumns(halves))
+    return sweep.split_long(entries).map(uncontained)
 
 
 def backward_windows(versions: DataFrame) -> DataFrame:
@@ -141,10 +139,9 @@ def backward_gaps(windows: DataFrame) -> DataFrame:
 def backward_timeline(versions: DataFrame) -> Timeline:
     """Let the newest version win. Windows are worked out after superseded versions are dropped."""
     ordering = newest_first()
-    long = LongGroups.of(versions, ordering.keys)
-
-    def place(rows: DataFrame) -> DataFrame:
-        return backward_gaps(backward_windows(with_position(rows, ordering)))
-
-    survivors = drop_contained(long.within(versions, drop_repeated_spans), long)
-    return Timeline(versions, survivors, lambda rows: ordering.apply(rows, place, long))
+    agencies = BySize.of(versions, ordering.keys).gather(ordering.keys)
+    return Timeline(
+        ordering.split_long(agencies),
+        ordering.split_long(drop_contained(agencies.map(drop_repeated_spans))),
+        lambda rows: backward_gaps(backward_windows(with_position(rows, ordering))),
+    )

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from transitloom.functions.numbers import total
 from transitloom.operators import timetable
 from transitloom.operators.catalog import ARCHIVE
-from transitloom.operators.ordering import LongGroups, Ordering
+from transitloom.operators.ordering import BySize, Ordering
 from transitloom.operators.timetable import CALENDARS, SCHEDULED_TRIP, SERVICE
 from transitloom.workspace import stage
 
@@ -109,11 +109,8 @@ def stop_history(resolved: DataFrame, stops: DataFrame) -> DataFrame:
     values = ["stop_name", "stop_lat", "stop_lon"]
     ordering = Ordering(["agency", "stop_id", *values], ["position"])
     # A stop occurs once per version, so only an agency with very many versions has long groups.
-    ranked = ordering.apply(
-        stops.hint("merge").join(versions, ARCHIVE),
-        lambda rows: ordering.number(rows, "rank"),
-        LongGroups.of(resolved, ["agency"]),
-    )
+    placed = BySize.of(stops.hint("merge").join(versions, ARCHIVE), ["agency"], counted=resolved)
+    ranked = ordering.apply(placed, lambda rows: ordering.number(rows, "rank"))
     runs = ranked.groupBy(*ordering.keys, F.col("position") - F.col("rank")).agg(
         F.min_by("gtfs_file", "position").alias("first_file"),
         F.max_by("gtfs_file", "position").alias("last_file"),

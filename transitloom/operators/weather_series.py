@@ -1,10 +1,13 @@
 """Summaries, resampling and fault finding on each station's series of readings."""
 
-from pyspark.sql import Column, DataFrame, Window
+import pandas as pd
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from transitloom.functions.clock import DAY, HOUR, clock_time, local_time
 from transitloom.operators.ordering import Ordering
+from transitloom.partitioning import fan_out
 from transitloom.workspace import stage
 
 STATION_DAY = ["location_key", "local_date"]
@@ -13,6 +16,7 @@ STATION_DAY = ["location_key", "local_date"]
 MAX_GAP_SECONDS = 6 * HOUR
 
 _HOURS_PER_BLOCK = 1_024
+_MEDIAN_BLOCK_SECONDS = 30 * DAY
 
 
 def _in_time_order() -> Ordering:
@@ -117,32 +121,22 @@ def wet_spells(readings: DataFrame) -> DataFrame:
 def temperature_outliers(readings: DataFrame, degrees: int = 30, min_readings: int = 5) -> DataFrame:
     """Readings more than ``degrees`` from the exact median of the station's readings within a day of them.
 
-    A sliding median would cost every reading its whole window. But a window holds all of the reading's
-    own UTC day and lies within the three days around it, and half of an outlier's window is far off on
-    one side. One sorted pass over those three days rules out the rest, and only suspects get a median.
+    Spark would sort every reading's window anew, which is quadratic for a station that reports often.
+    So the series are cut into blocks of a month plus a day on either side, and pandas slides the median
+    through each. With one reading per second at most, a block is bounded whatever the station's share.
     """
-    own_day = F.floor(F.col("valid_time_gmt") / DAY)
-    pool = ["location_key", "day"]
-    pools = stage(_temperatures(readings)).withColumn("day", F.explode(F.sequence(own_day - 1, own_day + 1)))
-    by_temperature = Window.partitionBy(*pool).orderBy("tempf")
-
-    def readings_up_to(offset: int) -> Column:
-        return F.count("*").over(by_temperature.rangeBetween(Window.unboundedPreceding, offset))
-
-    is_own = F.col("day") == own_day
-    whole = by_temperature.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    far_off = F.greatest(readings_up_to(-degrees), F.count("*").over(whole) - readings_up_to(degrees))
-    needed = F.greatest(F.count_if(is_own).over(whole), F.lit(min_readings))
-    suspects = pools.withColumn("suspect", is_own & (2 * far_off >= needed)).where("suspect")
-    others = pools.select(*pool, F.col("valid_time_gmt").alias("other_epoch"), F.col("tempf").alias("other_tempf"))
-    windows = (
-        suspects.join(others.hint("merge"), pool)
-        .where(F.abs(F.col("other_epoch") - F.col("valid_time_gmt")) <= DAY)
-        .groupBy(*pool, "valid_time_gmt", "tempf")
-        .agg(F.median("other_tempf").alias("median_tempf"), F.count("*").alias("window_readings"))
-    )
-    distance = F.round(F.abs(F.col("tempf") - F.col("median_tempf")), 2)
-    return windows.where((F.col("window_readings") >= min_readings) & (distance > degrees)).drop("day")
+    epoch = F.col("valid_time_gmt")
+
+    def block(shift: int) -> Column:
+        return F.floor((epoch + shift) / _MEDIAN_BLOCK_SECONDS)
+
+    blocks = _temperatures(readings).withColumn("block", F.explode(F.sequence(block(-DAY), block(DAY))))
+    keys = ["location_key", "block"]
+    schema = blocks.withColumns({"median_tempf": F.col("tempf"), "window_readings": epoch}).schema
+    windows = fan_out(blocks, *keys).groupBy(*keys).applyInArrow(_with_sliding_median, schema)
+    far_off = F.round(F.abs(F.col("tempf") - F.col("median_tempf")), 2) > degrees
+    judged = windows.where((F.col("block") == block(0)) & (F.col("window_readings") >= min_readings))
+    return judged.where(far_off).drop("block")
 
 
 def temperature_normals(readings: DataFrame, accuracy: int = 1_000) -> DataFrame:
@@ -157,5 +151,14 @@ def temperature_normals(readings: DataFrame, accuracy: int = 1_000) -> DataFrame
     )
 
 
+def _with_sliding_median(block: pa.Table) -> pa.Table:
+    block = block.sort_by("valid_time_gmt")
+    epochs = block["valid_time_gmt"].to_numpy()
+    series = pd.Series(block["tempf"].to_numpy(), pd.to_timedelta(epochs - epochs[0], unit="s"))
+    windows = series.rolling(pd.Timedelta(seconds=2 * DAY), center=True, closed="both")
+    with_median = block.append_column("median_tempf", pa.array(windows.median().to_numpy()))
+    return with_median.append_column("window_readings", pa.array(windows.count().to_numpy("int64")))
+
+
 def _temperatures(readings: DataFrame) -> DataFrame:
     return readings.where(F.col("tempf").isNotNull()).select("location_key", "valid_time_gmt", "tempf")

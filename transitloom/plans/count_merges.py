@@ -6,7 +6,6 @@ from pyspark.sql import functions as F
 from transitloom.operators import cleaning, ridership, schedule_match, timetable, trip_facts, weather_match
 from transitloom.operators.cleaning import TRIP
 from transitloom.operators.schedule_match import COUNTED_DAY, CountedSchedules
-from transitloom.operators.timetable import CALENDARS
 from transitloom.operators.versions import POLICIES
 from transitloom.operators.weather import observations, one_per_reading
 from transitloom.operators.weather_series import daily_weather

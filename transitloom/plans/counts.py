@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from transitloom.operators import cleaning, count_quality, loads, punctuality, ridership
-from transitloom.operators.ordering import LongGroups
+from transitloom.operators.ordering import BySize
 from transitloom.sources.tables import read_table
 from transitloom.workspace import Output
 
@@ -13,11 +13,9 @@ def load_cleaned(spark: SparkSession, tables: str) -> DataFrame:
     return cleaning.clean_counts(read_table(spark, tables, "apc_records"))
 
 
-def load_cleaned_with_long_trips(spark: SparkSession, tables: str) -> tuple[DataFrame, LongGroups]:
-    """The cleaned records, and the trips that a step along the stops has to split."""
-    records = read_table(spark, tables, "apc_records")
-    long_trips = cleaning.find_long_trips(records)
-    return cleaning.clean_counts(records, long_trips), long_trips
+def load_clean_trips(spark: SparkSession, tables: str) -> BySize:
+    """The same records, for steps that go along each trip's stops."""
+    return cleaning.clean_trips(read_table(spark, tables, "apc_records"))
 
 
 def apc_clean(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
@@ -73,12 +71,12 @@ def approx_service_counts(spark: SparkSession, tables: str, output: str | None =
 
 def apc_trip_loads(spark: SparkSession, tables: str) -> DataFrame:
     """Work out how many riders are on board after each stop, and where buses are over capacity."""
-    return loads.trip_loads(*load_cleaned_with_long_trips(spark, tables))
+    return loads.trip_loads(load_clean_trips(spark, tables))
 
 
 def apc_origin_destination(spark: SparkSession, tables: str) -> DataFrame:
     """Estimate where riders travel from and to, from boardings and alightings alone."""
-    return loads.origin_destination(*load_cleaned_with_long_trips(spark, tables))
+    return loads.origin_destination(load_clean_trips(spark, tables))
 
 
 def apc_on_time(spark: SparkSession, tables: str) -> DataFrame:
@@ -98,4 +96,4 @@ def apc_headways(spark: SparkSession, tables: str) -> DataFrame:
 
 def apc_segment_times(spark: SparkSession, tables: str) -> DataFrame:
     """Give typical and bad-day running times between neighbouring stops."""
-    return punctuality.segment_times(punctuality.segment_runs(*load_cleaned_with_long_trips(spark, tables)))
+    return punctuality.segment_times(punctuality.segment_runs(load_clean_trips(spark, tables)))

@@ -13,7 +13,7 @@ from transitloom.operators.schedule_match import COUNTED_DAY, CountedSchedules
 from transitloom.operators.weather_match import with_daily_weather
 from transitloom.plans.archives import load_archives
 from transitloom.plans.count_merges import load_daily_weather
-from transitloom.plans.counts import load_cleaned, load_cleaned_with_long_trips
+from transitloom.plans.counts import load_clean_trips, load_cleaned
 from transitloom.sources.tables import read_table
 from transitloom.workspace import Output, concurrently, stage, stage_all, stage_measured
 
@@ -58,7 +58,7 @@ def learn_arrival_delay(spark: SparkSession, tables: str, output: str | None = N
     out = Output(spark, output)
     is_test = in_test_days(read_table(spark, tables, "apc_records"))
     trips, baseline = stage_measured(
-        delays.running_trips(*load_cleaned_with_long_trips(spark, tables)),
+        delays.running_trips(load_clean_trips(spark, tables)),
         F.percentile(F.when(~is_test, F.col("actual_seconds")), 0.5),
     )
     model = out.write("model", delays.fit_drifts(trips.where(~is_test)))

@@ -13,7 +13,7 @@ from transitloom.operators.punctuality import segment_runs
 from transitloom.operators.timeline import newest_versions
 from transitloom.operators.timetable import SCHEDULED_TRIP, SERVICE
 from transitloom.plans.archives import load_archives, stage_versions
-from transitloom.plans.counts import load_cleaned_with_long_trips
+from transitloom.plans.counts import load_clean_trips
 from transitloom.sources.tables import read_table
 from transitloom.workspace import stage
 
@@ -65,4 +65,4 @@ def journey_earliest_arrival(
 
 def stop_flow_rank(spark: SparkSession, tables: str) -> DataFrame:
     """Rank stops by their importance in each agency's network of observed bus movements."""
-    return flow_rank(segment_runs(*load_cleaned_with_long_trips(spark, tables)))
+    return flow_rank(segment_runs(load_clean_trips(spark, tables)))

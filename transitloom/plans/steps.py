@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from transitloom.operators import catalog, cleaning, downloads, listings, timeline, timetable, weather, weather_requests
 from transitloom.operators.catalog import ARCHIVE
-from transitloom.operators.ordering import Ordering, Steps
+from transitloom.operators.ordering import BySize, Ordering, Steps
 from transitloom.operators.versions import tag_with_version
 from transitloom.operators.weather import FIELDS, READING
 from transitloom.plans.archives import load_archives, stage_versions
@@ -80,7 +80,7 @@ def feed_dedup_spans(spark: SparkSession, tables: str) -> DataFrame:
 
 def feed_drop_contained(spark: SparkSession, tables: str) -> DataFrame:
     """Keep the versions whose span no single later version covers."""
-    return timeline.drop_contained(stage_versions(load_archives(spark, tables)))
+    return timeline.drop_contained(BySize.of(stage_versions(load_archives(spark, tables)), ["agency"])).together()
 
 
 def feed_backward_windows(spark: SparkSession, tables: str) -> DataFrame:
@@ -223,7 +223,7 @@ def apc_drop_overloads(spark: SparkSession, tables: str) -> DataFrame:
 
 def apc_complete_trips(spark: SparkSession, tables: str) -> DataFrame:
     """Keep the records of trips without a disruption or hole, counting extra buses as part of the trip."""
-    return cleaning.complete_trips(apc_scan(spark, tables))
+    return cleaning.complete_trips(apc_scan(spark, tables)).together()
 
 
 def _along_versions(spark: SparkSession, tables: str, ordering: Ordering, steps: Steps) -> DataFrame:

@@ -61,12 +61,15 @@ class _BlockAnchors(HTMLParser):
         self._listening: list[list[str]] = []
 
     def read(self, html: str) -> list[tuple[str | None, str | None, str]]:
-        # The standard parser gives up on some broken declarations with an AssertionError.
-        with contextlib.suppress(_BlockClosed, AssertionError):
+        with contextlib.suppress(_BlockClosed):
             self.feed(html)
             self.close()
         return [(href, css_class, "".join(text).strip()) for href, css_class, text in self._anchors]
 
+    def parse_html_declaration(self, start: int) -> int:
+        """Skip a declaration up to its first ``>``, as browsers do; the base class trips over ``<![``."""
+        return self.parse_bogus_comment(start)
+
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         values = {name: value or "" for name, value in attrs}
         classes = values.get("class", "")

@@ -1,7 +1,6 @@
 """A stored catalog and resolved forward timeline that follow the archives as they come in."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from transitloom.operators import catalog
 from transitloom.operators.catalog import ARCHIVE

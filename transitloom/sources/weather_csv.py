@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from transitloom.operators.ordering import LongGroups, Ordering, max_group_rows
+from transitloom.operators.ordering import BySize, Ordering, max_group_rows
 from transitloom.partitioning import parallel_tasks
 
 _SCHEMA = """
@@ -40,6 +40,7 @@ def read_exports(spark: SparkSession, root: str) -> DataFrame:
     lines = spark.read.schema(_SCHEMA).options(**_DIALECT, multiLine=True, lineSep="\n").csv(root)
     located = lines.select("*", "_metadata.file_name", F.monotonically_increasing_id().alias("line"))
     ordering = Ordering(["export_name"], ["file_name", "line"])
-    long = LongGroups.of(lines.where(F.col("_metadata.file_size") > _LINE_BYTES * max_group_rows(spark)), ordering.keys)
-    numbered = ordering.apply(located, lambda rows: ordering.number(rows, "position", start=1), long)
+    large_files = lines.where(F.col("_metadata.file_size") > _LINE_BYTES * max_group_rows(spark))
+    exports = BySize.of(located, ordering.keys, counted=large_files)
+    numbered = ordering.apply(exports, lambda rows: ordering.number(rows, "position", start=1))
     return numbered.select("export_name", F.col("position").cast("int"), *lines.drop("export_name").columns)

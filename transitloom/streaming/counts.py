@@ -10,7 +10,7 @@ from transitloom.operators.cleaning import TRIP, complete_trips, drop_overloads,
 from transitloom.sources.count_dataset import CountDataset
 from transitloom.sources.versioned_table import VersionedTable
 from transitloom.streaming.job import StreamJob
-from transitloom.streaming.ledger import RecordLedger
+from transitloom.streaming.ledger import LEDGER_KEYS, RecordLedger
 from transitloom.workspace import Output
 
 SESSION_GAP_SECONDS = 30 * 60
@@ -21,7 +21,7 @@ _VEHICLE = ["agency", "vehicle_id"]
 class PublishedCounts(StreamJob):
     """Ingests records into the duplicate-free dataset ``counts``."""
 
-    table = "apc_records"
+    inputs = {"apc_records": ["*"]}
 
     def __init__(self, output: Output):
         super().__init__(output)
@@ -37,11 +37,11 @@ class PublishedCounts(StreamJob):
 class HourlyBoardings(StreamJob):
     """Keeps ``hourly_boardings``: records, boardings and alightings per route and wall-clock hour."""
 
-    table = "apc_records"
+    inputs = {"apc_records": [*LEDGER_KEYS, "agency", "route_id", "arrival_time", "boardings", "alightings", "overload_id"]}
 
     def __init__(self, output: Output):
         super().__init__(output)
-        self.ledger = RecordLedger(output, ["agency", "route_id", "arrival_time", "boardings", "alightings"])
+        self.ledger = RecordLedger(output, self.inputs["apc_records"])
         schema = """
             agency STRING, route_id STRING, hour_start TIMESTAMP_NTZ,
             records BIGINT, boardings BIGINT, alightings BIGINT
@@ -50,7 +50,7 @@ class HourlyBoardings(StreamJob):
 
     def source(self, landing: str) -> DataFrame:
         timed = drop_overloads(super().source(landing)).where(filled("route_id", "arrival_time"))
-        return timed.select(*self.ledger.columns)
+        return timed
 
     def absorb(self, batch: DataFrame, label: str) -> None:
         def add_up(rows: DataFrame) -> DataFrame:
@@ -68,11 +68,11 @@ class HourlyBoardings(StreamJob):
 class CompleteTrips(StreamJob):
     """Keeps ``complete_trips``. A late record can fill a hole and admit a trip, or spoil and withdraw it."""
 
-    table = "apc_records"
+    inputs = {"apc_records": ["record_id", *TRIP, "stop_sequence", "disrupted", "boardings", "received_at", "overload_id"]}
 
     def __init__(self, output: Output):
         super().__init__(output)
-        self.ledger = RecordLedger(output, [*TRIP, "stop_sequence", "disrupted", "boardings", "received_at"])
+        self.ledger = RecordLedger(output, self.inputs["apc_records"])
         schema = """
             agency STRING, transit_date DATE, route_id STRING, trip_id STRING, records BIGINT,
             first_sequence INT, last_sequence INT, boardings BIGINT, last_received_at TIMESTAMP_NTZ
@@ -80,13 +80,13 @@ class CompleteTrips(StreamJob):
         self.trips = VersionedTable(self.spark, output.path("complete_trips"), schema, week_number(F.col("transit_date")))
 
     def source(self, landing: str) -> DataFrame:
-        return drop_overloads(super().source(landing)).where(filled(*TRIP)).select(*self.ledger.columns)
+        return drop_overloads(super().source(landing)).where(filled(*TRIP))
 
     def absorb(self, batch: DataFrame, label: str) -> None:
         touched = self.ledger.admit(batch, label).select(*TRIP).distinct()
         weeks = self.ledger.latest_parts
-        judged_again = complete_trips(self.ledger.read(weeks).join(touched, TRIP, "semi")).groupBy(*TRIP)
-        admitted = judged_again.agg(
+        judged_again = complete_trips(self.ledger.read(weeks).join(touched, TRIP, "semi")).together()
+        admitted = judged_again.groupBy(*TRIP).agg(
             F.count("*").alias("records"),
             F.min("stop_sequence").alias("first_sequence"),
             F.max("stop_sequence").alias("last_sequence"),
@@ -102,11 +102,11 @@ class CompleteTrips(StreamJob):
 class VehicleSessions(StreamJob):
     """Keeps ``vehicle_sessions``: each vehicle's spells of service without a pause of over half an hour."""
 
-    table = "apc_records"
+    inputs = {"apc_records": [*LEDGER_KEYS, *_VEHICLE, "arrival_time", "boardings"]}
 
     def __init__(self, output: Output):
         super().__init__(output)
-        self.ledger = RecordLedger(output, [*_VEHICLE, "arrival_time", "boardings"])
+        self.ledger = RecordLedger(output, self.inputs["apc_records"])
         schema = """
             agency STRING, vehicle_id BIGINT, session_start TIMESTAMP_NTZ, session_end TIMESTAMP_NTZ,
             records BIGINT, boardings BIGINT
@@ -116,7 +116,7 @@ class VehicleSessions(StreamJob):
         self.sessions = VersionedTable(self.spark, output.path("vehicle_sessions"), schema, week_number(open_until))
 
     def source(self, landing: str) -> DataFrame:
-        return super().source(landing).where(filled("vehicle_id", "arrival_time")).select(*self.ledger.columns)
+        return super().source(landing).where(filled("vehicle_id", "arrival_time"))
 
     def absorb(self, batch: DataFrame, label: str) -> None:
         new, time = self.ledger.admit(batch, label), F.col("arrival_time")

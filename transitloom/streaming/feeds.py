@@ -16,7 +16,7 @@ from transitloom.workspace import Output
 class LiveTimeline(StreamJob):
     """Keeps ``catalog`` and the resolved forward ``timeline`` as archives land, old ones included."""
 
-    table = "feed_archives"
+    inputs = {"feed_archives": ["*"]}
 
     def __init__(self, output: Output):
         super().__init__(output)
@@ -35,7 +35,7 @@ class LiveTimeline(StreamJob):
 class NewLinks(StreamJob):
     """Appends each dated link once to ``announcements``, and tracks in ``sightings`` when it was seen."""
 
-    table = "listing_pages"
+    inputs = {"listing_pages": ["*"]}
 
     def __init__(self, output: Output):
         super().__init__(output)

@@ -1,6 +1,7 @@
 """What all streaming jobs share: reading arriving files, saving progress and applying each batch once."""
 
 import abc
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
@@ -17,15 +18,20 @@ class StreamJob(abc.ABC):
     batch that was interrupted, and `absorb` must make that harmless.
     """
 
-    table: str
+    # The tables that the job reads, each with the columns it needs.
+    inputs: Mapping[str, Sequence[str]]
 
     def __init__(self, output: Output):
         self.spark = output.spark
         self.output = output
 
+    def arrivals(self, landing: str, table: str) -> DataFrame:
+        """The stream of one input table's rows."""
+        return read_arrivals(self.spark, f"{landing}/{table}", table).select(*self.inputs[table])
+
     def source(self, landing: str) -> DataFrame:
-        """The stream of rows, narrowed to what the job needs."""
-        return read_arrivals(self.spark, f"{landing}/{self.table}", self.table)
+        """The stream that the job absorbs; by default the rows of its first input."""
+        return self.arrivals(landing, next(iter(self.inputs)))
 
     @abc.abstractmethod
     def absorb(self, batch: DataFrame, label: str) -> None:

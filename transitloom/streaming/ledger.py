@@ -11,16 +11,17 @@ from transitloom.sources.tables import SCHEMAS
 from transitloom.sources.versioned_table import VersionedTable
 from transitloom.workspace import Output
 
+LEDGER_KEYS = ["record_id", "transit_date"]
+
 
 class RecordLedger(VersionedTable):
-    """Some columns of every record seen so far, by week of service.
+    """Some columns of every record seen so far, by week of service. They must include `LEDGER_KEYS`.
 
     Copies of a record share its date, so a batch is checked only against the weeks it has records for.
     """
 
     def __init__(self, output: Output, columns: Sequence[str]):
-        wanted = {"record_id", "transit_date", *columns}
-        fields = [field for field in StructType.fromDDL(SCHEMAS["apc_records"]) if field.name in wanted]
+        fields = [field for field in StructType.fromDDL(SCHEMAS["apc_records"]) if field.name in columns]
         week = week_number(F.col("transit_date"))
         super().__init__(output.spark, output.path("ledger"), StructType(fields).simpleString(), week)
 

@@ -21,11 +21,7 @@ def replay(job: StreamJob, tables: str, arrival_order: Mapping[str, Column], del
     """
     spark = job.spark
     waiting, landing = job.output.path("deliveries"), job.output.path("landing")
-    cuts = (
-        partial(_cut, read_table(spark, tables, name), order, deliveries, f"{waiting}/{name}")
-        for name, order in arrival_order.items()
-    )
-    concurrently(spark, *cuts)
+    concurrently(spark, *(partial(_cut, job, tables, name, order, deliveries) for name, order in arrival_order.items()))
     for number in range(deliveries):
         for name in arrival_order:
             delivery = f"{waiting}/{name}/delivery={number}"
@@ -36,12 +32,13 @@ def replay(job: StreamJob, tables: str, arrival_order: Mapping[str, Column], del
     return job.result()
 
 
-def _cut(rows: DataFrame, order: Column, deliveries: int, folder: str) -> None:
-    done = f"{folder}/_cut"
-    if storage.exists(rows.sparkSession, done):
+def _cut(job: StreamJob, tables: str, name: str, order: Column, deliveries: int) -> None:
+    folder = job.output.path(f"deliveries/{name}")
+    if storage.exists(job.spark, f"{folder}/_cut"):
         return
+    rows = read_table(job.spark, tables, name)
     shares = [number / deliveries for number in range(1, deliveries + 1)]
     bounds = rows.agg(F.percentile_approx(order, shares, 100)).first()[0] or []
-    delivery = sum(((order > bound).cast("int") for bound in bounds[:-1]), F.lit(0))
-    rows.withColumn("delivery", delivery).write.parquet(folder, mode="overwrite", partitionBy="delivery")
-    storage.make_folder(rows.sparkSession, done)
+    delivery = sum(((order > bound).cast("int") for bound in bounds[:-1]), F.lit(0)).alias("delivery")
+    rows.select(*job.inputs[name], delivery).write.parquet(folder, mode="overwrite", partitionBy="delivery")
+    storage.make_folder(job.spark, f"{folder}/_cut")

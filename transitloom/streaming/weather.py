@@ -10,18 +10,18 @@ from transitloom.operators.cleaning import drop_overloads
 from transitloom.operators.weather import FIELDS, READING
 from transitloom.operators.weather_match import with_daily_weather
 from transitloom.operators.weather_series import daily_weather
-from transitloom.sources.tables import SCHEMAS, read_arrivals
+from transitloom.sources.tables import SCHEMAS
 from transitloom.sources.versioned_table import VersionedTable
 from transitloom.sources.weather_store import PERIOD_WEEKS, READING_SCHEMA, WeatherStore, reading_period
 from transitloom.streaming.job import StreamJob
-from transitloom.streaming.ledger import RecordLedger
+from transitloom.streaming.ledger import LEDGER_KEYS, RecordLedger
 from transitloom.workspace import Output, concurrently
 
 
 class WeatherUpsert(StreamJob):
     """Keeps ``weather`` in whatever order responses arrive, and puts unusable ones in ``rejected_payloads``."""
 
-    table = "weather_payloads"
+    inputs = {"weather_payloads": ["*"]}
 
     def __init__(self, output: Output):
         super().__init__(output)
@@ -29,7 +29,7 @@ class WeatherUpsert(StreamJob):
             self.spark, output.path("weather"), f"{READING_SCHEMA}, fetches BIGINT", reading_period()
         )
         self.rejected = VersionedTable(
-            self.spark, output.path("rejected_payloads"), f"{SCHEMAS[self.table]}, reason STRING"
+            self.spark, output.path("rejected_payloads"), f"{SCHEMAS['weather_payloads']}, reason STRING"
         )
 
     def absorb(self, batch: DataFrame, label: str) -> None:
@@ -51,12 +51,12 @@ class DailyCountsWithWeather(StreamJob):
     table has a single writer, and a change on either side rebuilds the weeks it falls into.
     """
 
-    table = "apc_records"
+    inputs = {"apc_records": [*LEDGER_KEYS, "agency", "boardings", "overload_id"], "weather_payloads": ["*"]}
 
     def __init__(self, output: Output, directory: DataFrame, stations: DataFrame):
         super().__init__(output)
         self.directory, self.stations = directory, stations
-        self.ledger = RecordLedger(output, ["agency", "boardings"])
+        self.ledger = RecordLedger(output, self.inputs["apc_records"])
         self.readings = WeatherStore(self.spark, output.path("weather"))
         schema = """
             agency STRING, transit_date DATE, records BIGINT, boardings BIGINT,
@@ -65,8 +65,8 @@ class DailyCountsWithWeather(StreamJob):
         self.days = VersionedTable(self.spark, output.path("daily"), schema, week_number(F.col("transit_date")))
 
     def source(self, landing: str) -> DataFrame:
-        counts = drop_overloads(super().source(landing)).select(*self.ledger.columns)
-        payloads = read_arrivals(self.spark, f"{landing}/weather_payloads", "weather_payloads")
+        counts = drop_overloads(self.arrivals(landing, "apc_records"))
+        payloads = self.arrivals(landing, "weather_payloads")
         return counts.unionByName(payloads, allowMissingColumns=True)
 
     def absorb(self, batch: DataFrame, label: str) -> None:
