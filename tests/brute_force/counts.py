@@ -2,14 +2,16 @@
 
 import bisect
 import datetime
+import itertools
 import zoneinfo
-from collections import Counter
+from collections import Counter, defaultdict
 from functools import cache
 
 import numpy as np
 
 from tests.brute_force import feeds
 from tests.brute_force.feeds import ARCHIVE
+from tests.brute_force.network import metres
 from tests.support import Record, grouped, indexed
 from transitloom.plans import counts_sql, weather_sql
 
@@ -189,6 +191,49 @@ def trip_facts(tables):
         )
 
 
+def delay_by_weather(tables):
+    weather, delays = indexed(weather_merge(tables), "record_id"), defaultdict(list)
+    for row in (row for row in cleaned(tables) if row.arrival_time and row.scheduled_time):
+        precip = weather[row.key("record_id")].precip
+        kind = "unknown" if precip is None else "wet" if precip > 0 else "dry"
+        delays[row.agency, kind].append((row.arrival_time - row.scheduled_time).total_seconds())
+    for (agency, kind), seconds in delays.items():
+        row = Record(agency=agency, weather=kind, arrivals=len(seconds), late=sum(delay > 300 for delay in seconds))
+        yield row.plus(median_delay_seconds=np.median(seconds))
+
+
+def _runs(tables):
+    """Every movement from a stop to the next, with the load on it."""
+    records = indexed(cleaned(tables), "record_id")
+    loaded = sorted(tables.sql(counts_sql.TRIP_LOADS), key=lambda row: row.key("stop_sequence", "record_id"))
+    for rows in grouped((row.plus(**records[row.key("record_id")]) for row in loaded), *TRIP).values():
+        for row, ahead in itertools.pairwise(rows):
+            if row.stop_id and ahead.stop_id and ahead.stop_sequence == row.stop_sequence + 1:
+                yield row.plus(from_stop=row.stop_id, to_stop=ahead.stop_id)
+
+
+def peak_load_points(tables):
+    segment, totals = ("agency", "route_id", "direction_id", "from_stop", "to_stop"), []
+    for runs in grouped(_runs(tables), *segment).values():
+        riders, crowded = sum(run.on_board for run in runs), sum(bool(run.over_capacity) for run in runs)
+        row = runs[0].pick(*segment, runs=len(runs), riders=riders)
+        totals.append(row.plus(mean_load=riders / len(runs), crowded_runs=crowded))
+    return indexed(sorted(totals, key=lambda row: (-row.riders, row.from_stop, row.to_stop)), *segment[:3]).values()
+
+
+def passenger_distance(tables):
+    places = indexed((stop for stop in feeds.stops(tables) if stop.stop_lat is not None), *ARCHIVE, "stop_id")
+    for runs in grouped(_runs(tables), *TRIP[:3]).values():
+        row = runs[0].pick(*TRIP[:3], runs=len(runs), unmeasured_runs=0, vehicle_km=0, passenger_km=0)
+        for run in runs:
+            one, other = (places.get((run.agency, version_of(tables, run), run[end])) for end in ("from_stop", "to_stop"))
+            km = metres(one.stop_lat, one.stop_lon, other.stop_lat, other.stop_lon) / 1_000 if one and other else 0
+            row["unmeasured_runs"] += not (one and other)
+            row["vehicle_km"] += km
+            row["passenger_km"] += km * run.on_board
+        yield row
+
+
 def origin_destination(tables):
     flows = Counter()
     placed = (row for row in cleaned(tables) if row.stop_sequence is not None and row.stop_id is not None)

@@ -289,6 +289,20 @@ def trips_running_on(tables, agency, date):
     return [t for t in trips_by_archive(tables)[agency, name] if (agency, name, t.service_id, date) in running(tables)]
 
 
+def calls_running_on(tables, date):
+    agencies = {file.agency for file in usable(tables)}
+    running_trips = [trip for agency in agencies for trip in trips_running_on(tables, agency, date)]
+    return [call for trip in running_trips for call in calls_by_trip(tables)[trip.key(*ARCHIVE, "trip_id")]]
+
+
+def stop_frequencies(tables, date):
+    calls = [call for call in calls_running_on(tables, date) if call.stop_id and call.departure_seconds is not None]
+    for group in grouped(calls, "agency", "stop_id").values():
+        times = sorted(call.departure_seconds for call in group)
+        row = group[0].pick("agency", "stop_id", departures=len(times), first_seconds=times[0], last_seconds=times[-1])
+        yield row.plus(longest_wait_seconds=max((b - a for a, b in itertools.pairwise(times) if b > a), default=None))
+
+
 def scheduled_trips(tables, agency, date):
     return [trip for trip in trips_running_on(tables, agency, date) if trip.route_id and trip.start_seconds is not None]
 

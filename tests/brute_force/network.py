@@ -113,9 +113,7 @@ def earliest_arrivals(tables):
     def ride(time, on, off):
         return off.arrival_seconds if time <= on.departure_seconds <= off.arrival_seconds else None
 
-    agencies = {file.agency for file in feeds.usable(tables)}
-    trips = [trip for agency in agencies for trip in feeds.trips_running_on(tables, agency, day("09-12"))]
-    calls = [call for trip in trips for call in feeds.calls_by_trip(tables)[trip.key(*feeds.ARCHIVE, "trip_id")]]
+    calls = feeds.calls_running_on(tables, day("09-12"))
     return _search([call for call in calls if None not in call.values()], "earliest_seconds", 25_200, ride)
 
 

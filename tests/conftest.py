@@ -6,6 +6,7 @@ import pytest
 
 from tests.odd_tables import odd_tables
 from tests.support import Tables, write_tables
+from transitloom import partitioning
 from transitloom.operators.ordering import MAX_GROUP_ROWS
 from transitloom.session import build_session
 
@@ -16,6 +17,12 @@ def pytest_addoption(parser):
         default="built-0,sf0.01",
         help="comma-separated table sets: built-<seed> for generated odd rows, or a folder in TEST_DATA_DIR",
     )
+    parser.addoption("--as-if-large", action="store_true", help="use the plans for large inputs in every test")
+
+
+def pytest_configure(config):
+    if config.getoption("as_if_large"):
+        partitioning.TINY_BYTES = partitioning.SMALL_BYTES_PER_CORE = 0
 
 
 def pytest_generate_tests(metafunc):
@@ -88,6 +95,7 @@ def settings(spark):
 
 
 @pytest.fixture
-def tiny_tasks(settings):
-    """Make every group of more than four rows count as too long for one task."""
+def tiny_tasks(settings, monkeypatch):
+    """Make every input count as large, and every group of more than four rows as too long for one task."""
+    monkeypatch.setattr(partitioning, "TINY_BYTES", 0)
     settings({MAX_GROUP_ROWS: "4"})

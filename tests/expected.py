@@ -25,6 +25,7 @@ BY_SQL = {
     "apc_overload_usage": counts_sql.OVERLOAD_USAGE,
     "apc_trip_loads": counts_sql.TRIP_LOADS,
     "apc_on_time": counts_sql.ON_TIME_PERFORMANCE,
+    "apc_dwell_times": counts_sql.DWELL_TIMES,
     "apc_headways": counts_sql.HEADWAYS,
     "apc_segment_times": counts_sql.SEGMENT_TIMES,
     "stream_apc_publish": counts_sql.DISTINCT_RECORDS,
@@ -109,6 +110,7 @@ BY_BRUTE_FORCE = {
     "feed_trip_changes": feeds.trip_changes,
     "feed_stop_history": feeds.stop_history,
     "feed_scheduled_service": feeds.scheduled_service,
+    "feed_stop_frequencies": lambda t: feeds.stop_frequencies(t, day("09-12")),
     "listing_anchors": listings.anchors,
     "listing_links": listings.links,
     "listing_page_links": lambda t: [link.without("kind", "link_date") for link in listings.links(t, "page")],
@@ -143,6 +145,9 @@ BY_BRUTE_FORCE = {
     "apc_weather_merge": counts.weather_merge,
     "apc_ridership_by_weather": counts.ridership_by_weather,
     "apc_trip_facts": counts.trip_facts,
+    "apc_delay_by_weather": counts.delay_by_weather,
+    "apc_peak_load_points": counts.peak_load_points,
+    "apc_passenger_distance": counts.passenger_distance,
     "apc_origin_destination": counts.origin_destination,
     "learn_weather_effect": counts.weather_effects,
     "stop_transfer_pairs": network.transfer_pairs,

@@ -1,9 +1,11 @@
 """Listing pages, download plans and file names, on cases worked out by hand."""
 
+import itertools
 import random
 
 from tests.brute_force import listings as brute_force
 from tests.support import Record, assert_rows, collect, day, frame, moment, write_tables
+from transitloom.operators.crawl import reachable_pages
 from transitloom.operators.downloads import with_free_names
 from transitloom.operators.free_text_dates import freely_dated_links
 from transitloom.plans.downloads import feed_download_plan
@@ -58,6 +60,15 @@ def test_sloppy_markup_is_read_leniently(spark):
     assert [row.key("href", "text") for row in anchors] == [("", "one"), ("2", "two three"), ("3", "three"), ("4", "four")]
 
 
+def test_a_short_cut_through_another_listing_lowers_the_depth(spark):
+    chain = ["a", *(f"a?p={page}" for page in range(1, 300))]
+    hops = [*itertools.pairwise(chain), ("a", "b"), ("b", "a"), ("b", "a?p=298")]
+    links = spark.createDataFrame([(*hop, "page") for hop in hops], ["url", "link_url", "kind"])
+    reached = collect(reachable_pages(spark.createDataFrame([("a",), ("a",)], ["listing_url"]), links))
+    expected = {url: depth for depth, url in enumerate(chain)} | {"b": 1, "a?p=298": 2, "a?p=299": 3}
+    assert sorted(row.key("url", "depth") for row in reached) == sorted(expected.items())
+
+
 def test_free_names_match_saving_one_by_one(spark):
     rng = random.Random(3)
 

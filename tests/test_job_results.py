@@ -11,12 +11,15 @@ SPLITTING_JOBS = [
     "feed_timeline_forward",
     "feed_timeline_backward",
     "feed_stop_history",
+    "listing_crawl_depth",
     "weather_csv_export",
     "weather_hourly_grid",
     "weather_outages",
     "weather_wet_spells",
     "apc_clean",
+    "apc_trip_audit",
     "apc_trip_loads",
+    "apc_peak_load_points",
     "apc_origin_destination",
     "apc_headways",
     "apc_segment_times",

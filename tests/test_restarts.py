@@ -100,7 +100,7 @@ def test_the_weather_stream_quarantines_each_bad_body_once(spark, built, tmp_pat
 def test_the_archive_stream_quarantines_unusable_archives(spark, built, tmp_path):
     run_with_a_stop(spark, built, "stream_feed_timeline", tmp_path, commit=4)
     rejected = [row.pick(*feeds.VERSION[:3], "status") for row in feeds.catalog(built) if row.status != "ok"]
-    assert_rows(TimelineStore(Output(spark, str(tmp_path))).rejected(), rejected)
+    assert_rows(TimelineStore(Output(spark, str(tmp_path))).rejected.read(), rejected)
 
 
 def test_a_refreshed_timeline_equals_a_rebuild_and_stays_so(spark, built, tmp_path):

@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from transitloom.functions.numbers import total
-from transitloom.models.features import plausible_boardings, with_calendar, with_weather_bands
+from transitloom.models.features import with_calendar, with_weather_bands
 from transitloom.models.rates import RateModel
-from transitloom.operators.cleaning import TRIP, audit_trips
+from transitloom.operators.cleaning import TRIP, audit_trips, plausible_boardings
 from transitloom.operators.weather_match import with_daily_weather
 from transitloom.workspace import Output
 

@@ -8,11 +8,17 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from transitloom.operators.ordering import BySize, Ordering, Steps, first_per_key
-from transitloom.workspace import stage
+from transitloom.partitioning import input_bytes
+from transitloom.workspace import as_lookup, stage
 
 ROUTE_DAY = ["agency", "transit_date", "route_id"]
 TRIP = [*ROUTE_DAY, "trip_id"]
 
+# A counter that reports this value has overflowed.
+SATURATED_COUNT = 255
+
+_FAR_MORE = 10
+
 
 def along_trip() -> Ordering:
     """The records of a trip in the order in which the bus made them."""
@@ -29,11 +35,27 @@ def is_regular() -> Column:
     return F.col("overload_id") == 0
 
 
+def plausible_boardings() -> Column:
+    """A record's boardings, or null for overflows and negative corrections, which would mislead a fit."""
+    return F.when(F.col("boardings").between(0, SATURATED_COUNT - 1), F.col("boardings"))
+
+
 def distinct_records(records: DataFrame, *columns: Column | str) -> DataFrame:
     """Some columns of each record once. Rows with one id are copies, so they collapse before the shuffle."""
     return records.select("record_id", *columns).distinct()
 
 
+def unseen_records(incoming: DataFrame, stored: DataFrame) -> DataFrame:
+    """Each incoming record once, unless its id is stored.
+
+    Far more stored ids are first narrowed to the incoming ones, which a small batch does without a shuffle.
+    """
+    known = stored.select("record_id")
+    if input_bytes(stored) > _FAR_MORE * input_bytes(incoming):
+        known = as_lookup(known.join(incoming.select("record_id").distinct(), "record_id", "semi"))
+    return incoming.join(known, "record_id", "anti").distinct()
+
+
 def drop_overloads(records: DataFrame) -> DataFrame:
     """Keep the records of regular buses."""
     return records.where(is_regular())

@@ -52,7 +52,7 @@ def _rank_by_joins(edges: DataFrame, tolerance: float) -> DataFrame:
     stop = ["agency", "stop_id"]
     outgoing = edges.withColumnRenamed("from_stop", "stop_id")
     totals = outgoing.groupBy(*stop).agg(F.sum("runs").alias("all_runs"))
-    shares = outgoing.join(totals, stop).withColumn("share", DAMPING * F.col("runs") / F.col("all_runs"))
+    shares = outgoing.join(stage(totals), stop).withColumn("share", DAMPING * F.col("runs") / F.col("all_runs"))
     stops = edges.select("agency", F.explode(F.array("from_stop", "to_stop")).alias("stop_id")).distinct()
     # A link without a share from each stop to itself keeps the stop, and its last weight, in every step.
     links = stage(shares.unionByName(stops.withColumn("to_stop", F.col("stop_id")), allowMissingColumns=True))
@@ -66,4 +66,4 @@ def _rank_by_joins(edges: DataFrame, tolerance: float) -> DataFrame:
             )
         weights, movement = stage_measured(weights, F.max(1 - F.col("before") / weight))
     sums = weights.groupBy("agency").agg(F.sum(weight).alias("all_weight"))
-    return weights.join(sums, "agency").select(*stop, (weight / F.col("all_weight")).alias("score"))
+    return weights.join(stage(sums), "agency").select(*stop, (weight / F.col("all_weight")).alias("score"))

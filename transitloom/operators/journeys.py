@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from transitloom.operators.ordering import first_per_key
+from transitloom.partitioning import is_tiny
 from transitloom.workspace import stage, stage_measured
 
 STOP = ["agency", "stop_id"]
@@ -49,10 +50,10 @@ def _search(calls: DataFrame, name: str, start: int, on_boarding: Column, on_lea
     improved = True
     while improved:
         frontier = reached.where("improved")
-        boarded = calls.join(frontier, STOP).where(on_boarding.isNotNull()).select(*RUN)
+        boarded = calls.join(frontier, STOP).where(on_boarding.isNotNull()).select(*RUN).distinct()
         offers = (
-            calls.join(frontier, STOP, "left")
-            .join(boarded.hint("merge"), RUN, "semi")
+            (calls if is_tiny(calls) else calls.join(stage(boarded), RUN, "semi"))
+            .join(frontier, STOP, "left")
             .withColumn("aboard", F.min(on_boarding).over(earlier_calls))
             .select(*STOP, on_leaving.alias("offer"))
             .dropna()

@@ -1,7 +1,6 @@
 """From saved listing pages to their links: further pages, and dated archive downloads."""
 
 import datetime
-import itertools
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,7 +9,6 @@ from transitloom.functions.dates import date_literal, written_date
 from transitloom.functions.urls import site_of
 from transitloom.operators.ordering import latest_fetches
 from transitloom.sources.html_anchors import read_anchors
-from transitloom.workspace import stage_measured
 
 LINK = ["link_date", "link_url"]
 
@@ -77,33 +75,3 @@ def nearby_pages(listings: DataFrame, links: DataFrame) -> DataFrame:
 def offered_links(listings: DataFrame, links: DataFrame) -> DataFrame:
     """The download links on the `nearby_pages` of each listing, repeats included."""
     return nearby_pages(listings, links).join(download_links(links), "url").select("listing_url", *LINK)
-
-
-def reachable_pages(listings: DataFrame, links: DataFrame) -> DataFrame:
-    """Each distinct ``listing_url`` with every ``url`` that page links lead to, and its ``depth``.
-
-    A breadth-first search of all listings at once, with one join and one staged table per depth.
-    """
-    hops = page_links(links).select("url", "link_url")
-    start = listings.select("listing_url", F.col("listing_url").alias("url"), F.lit(0).alias("depth"))
-    reached = start.distinct()
-    for depth in itertools.count(1):
-        onward = reached.where(F.col("depth") == depth - 1).join(hops, "url")
-        found = onward.select("listing_url", F.col("link_url").alias("url"), (F.col("depth") + 1).alias("depth"))
-        nearest = reached.unionByName(found).groupBy("listing_url", "url").agg(F.min("depth").alias("depth"))
-        reached, deepest = stage_measured(nearest, F.max("depth"))
-        if deepest != depth:
-            return reached
-
-
-def crawl_report(registry: DataFrame, pages: DataFrame, links: DataFrame) -> DataFrame:
-    """For each company, every reachable page: its depth, whether it was fetched, and its downloads."""
-    fetched = pages.select("url", F.lit(True).alias("fetched")).distinct()
-    offers = download_links(links).groupBy("url").agg(F.count_distinct(*LINK).alias("download_links"))
-    return (
-        reachable_pages(registry, links)
-        .join(fetched.join(offers, "url", "left"), "url", "left")
-        .join(registry, "listing_url")
-        .select("company", "url", "depth", "fetched", "download_links")
-        .fillna({"fetched": False, "download_links": 0})
-    )

@@ -1,157 +1,79 @@
-"""Who is on the bus: the load after each stop, and where riders travel from and to."""
+"""How many riders are on the bus: after each stop, on each segment, and over distance."""
 
-from collections import defaultdict
-from collections.abc import Iterator
-
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from transitloom.operators.cleaning import TRIP, along_trip, filled
-from transitloom.operators.ordering import PIECE, BySize
-from transitloom.partitioning import fan_out
-from transitloom.workspace import stage
-
-_FLOW = ["agency", "route_id", "from_stop", "to_stop"]
+from transitloom.functions.geo import distance_m
+from transitloom.functions.numbers import total
+from transitloom.operators.catalog import ARCHIVE
+from transitloom.operators.cleaning import ROUTE_DAY, TRIP, along_trip, filled
+from transitloom.operators.ordering import BySize, first_per_key
 
 
 def trip_loads(trips: BySize) -> DataFrame:
-    """Riders on board after each record, never below zero.
+    """Riders on board after each record, whether that had to be raised to zero, and whether it is too many."""
+    loaded = along_trip().apply(trips.map(_numbered_calls), _with_load)
+    return loaded.select("record_id", *TRIP, "stop_sequence", "on_board", "corrected", "over_capacity")
 
-    A running sum that is raised to zero whenever it dips below equals the plain running sum minus
-    its lowest value so far, so two windows replace the stop-by-stop recurrence.
-    """
+
+def segment_loads(trips: BySize) -> DataFrame:
+    """Per day, direction and pair of neighbouring stops: the buses that ran it and the riders they carried."""
     ordering = along_trip()
-    balance, change, lowest = F.col("balance"), F.col("change"), F.col("lowest_before")
+    ahead = {"to_stop": F.col("stop_id"), "next_sequence": F.col("stop_sequence")}
+    loaded = ordering.apply(trips.map(_numbered_calls), lambda rows: ordering.following(_with_load(rows), **ahead))
+    return (
+        loaded.where(filled("stop_id", "to_stop") & (F.col("next_sequence") > F.col("stop_sequence")))
+        .groupBy(*ROUTE_DAY, "direction_id", F.col("stop_id").alias("from_stop"), "to_stop")
+        .agg(F.count("*").alias("runs"), F.sum("on_board").alias("riders"), F.count_if("over_capacity").alias("crowded"))
+    )
 
-    def accumulate(rows: DataFrame) -> DataFrame:
-        return ordering.running_min(ordering.running_sum(rows, "balance", change), "lowest_before", balance - change)
 
-    identity = ["record_id", *TRIP, "stop_sequence"]
-    net = F.zeroifnull("boardings").cast("long") - F.zeroifnull("alightings")
-    columns = [*identity, "vehicle_capacity", net.alias("change")]
-    calls = trips.map(lambda rows: rows.where(filled("stop_sequence")).select(*columns))
-    on_board = F.greatest(balance - lowest, F.lit(0))
-    return ordering.apply(calls, accumulate).select(
-        *identity,
-        on_board.alias("on_board"),
-        (balance < lowest).alias("corrected"),
-        (on_board > F.col("vehicle_capacity")).alias("over_capacity"),
+def peak_load_points(segments: DataFrame) -> DataFrame:
+    """Per route and direction, the segment that carries the most riders, which sets how often buses must run."""
+    line = ["agency", "route_id", "direction_id"]
+    totals = segments.groupBy(*line, "from_stop", "to_stop").agg(
+        F.sum("runs").alias("runs"),
+        F.sum("riders").alias("riders"),
+        (F.sum("riders") / F.sum("runs")).alias("mean_load"),
+        F.sum("crowded").alias("crowded_runs"),
     )
+    return first_per_key(totals, line, [F.desc("riders"), "from_stop", "to_stop"])
 
 
-def origin_destination(trips: BySize) -> DataFrame:
-    """Riders per route and pair of stops, if everyone on board is equally likely to get off.
+def passenger_distance(tagged_segments: DataFrame, stops: DataFrame) -> DataFrame:
+    """Vehicle and passenger kilometres per route and day, as the crow flies between the stops in force.
 
-    Windows give the share of riders that leaves at each record. One pass along the sorted records
-    then follows the riders from each stop, holding one number per stop.
+    ``unmeasured_runs`` are those with a stop that has no position in that day's version.
     """
-    counts = (F.greatest(column, F.lit(0)).cast("long").alias(column) for column in ("boardings", "alightings"))
-    columns = ["record_id", *TRIP, "stop_sequence", "stop_id", *counts]
-    calls = trips.map(lambda rows: rows.where(filled("stop_sequence", "stop_id")).select(*columns))
-    flows = calls.map(_whole_trip_flows, _split_trip_flows).together()
-    return flows.groupBy(*_FLOW).agg(F.sum("riders").alias("riders")).where(F.col("riders") > 0)
-
-
-def _exchanges(calls: DataFrame) -> DataFrame:
-    """Add the ``share`` of riders leaving at each record and the number then ``boarding``."""
-    ordering = along_trip()
-    boardings, alightings = F.col("boardings"), F.col("alightings")
-    rows = ordering.running_sum(calls, "balance", boardings - alightings)
-    rows = ordering.running_min(rows, "lowest", F.least(F.col("balance") - boardings, F.lit(0)))
-    rows = ordering.previous(rows, arriving=F.col("balance") - F.col("lowest"))
-    rows = ordering.following(rows, next_record=F.col("record_id"))
-    goes_on, arriving = filled("next_record"), F.col("arriving")
-    return rows.withColumns(
-        {
-            "share": F.when(goes_on & (alightings < arriving), alightings / arriving).otherwise(1.0),
-            "boarding": F.when(goes_on, boardings).otherwise(0).cast("double"),
-        }
+    placed = tagged_segments
+    for end in ("from", "to"):
+        names = {"stop_id": f"{end}_stop", "stop_lat": f"{end}_lat", "stop_lon": f"{end}_lon"}
+        placed = placed.join(stops.drop("stop_name").withColumnsRenamed(names), [*ARCHIVE, f"{end}_stop"], "left")
+    km = distance_m(*map(F.col, ("from_lat", "from_lon", "to_lat", "to_lon"))) / 1_000
+    return placed.groupBy(*ROUTE_DAY).agg(
+        F.sum("runs").alias("runs"),
+        total(F.when(km.isNull(), F.col("runs"))).alias("unmeasured_runs"),
+        total(km * F.col("runs")).alias("vehicle_km"),
+        total(km * F.col("riders")).alias("passenger_km"),
     )
 
 
-def _whole_trip_flows(calls: DataFrame) -> DataFrame:
-    """Every trip ends with an empty bus, so the trips of a route can be followed as one long ride."""
-    ordering = along_trip()
-    route = ["agency", "route_id"]
-    rows = _exchanges(calls.repartition(*TRIP))
-    return _follow(rows.sortWithinPartitions(*route, "transit_date", "trip_id", *ordering.order), route)
+def _numbered_calls(records: DataFrame) -> DataFrame:
+    change = (F.zeroifnull("boardings").cast("long") - F.zeroifnull("alightings")).alias("change")
+    columns = ["record_id", *TRIP, "direction_id", "stop_sequence", "stop_id", "vehicle_capacity", change]
+    return records.where(filled("stop_sequence")).select(*columns)
 
 
-def _split_trip_flows(calls: DataFrame) -> DataFrame:
-    """Follow each piece of a long trip alone, then follow the riders who cross from piece to piece.
+def _with_load(calls: DataFrame) -> DataFrame:
+    """Add the load after each call, which never falls below zero.
 
-    For those a piece acts like a short trip: first the stops where they get off, each with its share,
-    then the stops whose riders are still on board when it ends.
+    A running sum that is raised to zero whenever it dips below equals the plain running sum minus
+    its lowest value so far, so two windows replace the stop-by-stop recurrence.
     """
     ordering = along_trip()
-    piece = [*TRIP, PIECE]
-    rows = fan_out(_exchanges(ordering.split(calls)), *piece).sortWithinPartitions(*piece, *ordering.order)
-    followed = stage(_follow(rows, piece, open_ends=True))
-    inside, gets_off = filled("from_stop", "to_stop"), F.col("from_stop").isNull()
-    crossings = followed.where(~inside).withColumns(
-        {
-            "stop_id": F.coalesce("from_stop", "to_stop"),
-            "share": F.when(gets_off, F.col("riders")).otherwise(0.0),
-            "boarding": F.when(gets_off, 0.0).otherwise(F.col("riders")),
-        }
+    balance, change, lowest = F.col("balance"), F.col("change"), F.col("lowest_before")
+    summed = ordering.running_min(ordering.running_sum(calls, "balance", change), "lowest_before", balance - change)
+    on_board = F.greatest(balance - lowest, F.lit(0))
+    return summed.withColumns(
+        {"on_board": on_board, "corrected": balance < lowest, "over_capacity": on_board > F.col("vehicle_capacity")}
     )
-    across = _follow(crossings.repartition(*TRIP).sortWithinPartitions(*piece, "from_stop", "to_stop"), TRIP)
-    return followed.where(inside).drop(PIECE).unionByName(across).select(*_FLOW, "riders")
-
-
-def _follow(rows: DataFrame, keys: list[str], open_ends: bool = False) -> DataFrame:
-    """Ride along each run of rows with equal keys, which must be sorted, and sum up its flows."""
-    schema = rows.select(*keys).schema.add("from_stop", "string").add("to_stop", "string").add("riders", "double")
-
-    def ride(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        current, key_row, bus = None, None, None
-        for batch in batches:
-            columns = [column.to_numpy(zero_copy_only=False).tolist() for column in batch.columns]
-            for index, (key, call) in enumerate(zip(zip(*columns[:-3]), zip(*columns[-3:]))):
-                if key != current:
-                    yield from _flow_batch(key_row, bus)
-                    current, key_row, bus = key, batch.select(keys).slice(index, 1), _Bus(open_ends)
-                bus.call(*call)
-        yield from _flow_batch(key_row, bus)
-
-    return rows.select(*keys, "stop_id", "share", "boarding").mapInArrow(ride, schema)
-
-
-def _flow_batch(key_row: pa.RecordBatch | None, bus: "_Bus | None") -> Iterator[pa.RecordBatch]:
-    flows = list(bus.flows()) if bus else []
-    if flows:
-        columns = map(pa.array, zip(*flows), (pa.string(), pa.string(), pa.float64()))
-        names = [*key_row.schema.names, "from_stop", "to_stop", "riders"]
-        yield pa.record_batch([*key_row.take([0] * len(flows)).columns, *columns], names=names)
-
-
-class _Bus:
-    """Riders on board by the stop where they got on. With open ends, None stands for earlier riders."""
-
-    def __init__(self, open_ends: bool):
-        self._on_board: dict[str | None, float] = {None: 1.0} if open_ends else {}
-        self._arrived: dict[str, dict[str | None, float]] = defaultdict(lambda: defaultdict(float))
-
-    def call(self, stop: str, share: float, boarding: float) -> None:
-        if share and self._on_board:
-            arrived = self._arrived[stop]
-            for origin, riders in self._on_board.items():
-                arrived[origin] += riders * share
-                self._on_board[origin] = riders * (1 - share)
-            if share == 1:
-                self._on_board.clear()
-        if boarding:
-            self._on_board[stop] = self._on_board.get(stop, 0.0) + boarding
-
-    def flows(self) -> Iterator[tuple[str | None, str | None, float]]:
-        """Finished journeys; riders still on board; and, by stop id, the share of earlier riders leaving."""
-        staying = self._on_board.pop(None, 0.0)
-        for stop in sorted(self._arrived, reverse=True):
-            for origin, riders in self._arrived[stop].items():
-                if origin is not None:
-                    yield origin, stop, riders
-                elif riders:
-                    staying += riders
-                    yield None, stop, riders / staying
-        yield from ((origin, None, riders) for origin, riders in self._on_board.items())

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from transitloom.functions.clock import seconds_between
-from transitloom.operators.cleaning import ROUTE_DAY, TRIP, along_trip, drop_overloads, filled
+from transitloom.operators.cleaning import ROUTE_DAY, TRIP, along_trip, drop_overloads, filled, plausible_boardings
 from transitloom.operators.ordering import BySize, Ordering, first_per_key
 
 # An arrival is on time from one minute early to five minutes late.
@@ -48,6 +48,38 @@ def delay_quantiles(cleaned: DataFrame, accuracy: int = 2_000) -> DataFrame:
     )
 
 
+def delay_by_weather(with_weather: DataFrame) -> DataFrame:
+    """Per agency, how late buses arrive when their latest reading is 'wet', 'dry' or 'unknown'."""
+    weather = F.when(F.col("precip") > 0, "wet").when(filled("precip"), "dry").otherwise("unknown")
+    return (
+        with_weather.where(filled("scheduled_time", "arrival_time"))
+        .withColumn("delay", arrival_delay())
+        .groupBy("agency", weather.alias("weather"))
+        .agg(
+            F.count("*").alias("arrivals"),
+            F.count_if(F.col("delay") > ON_TIME_SECONDS[1]).alias("late"),
+            F.median("delay").alias("median_delay_seconds"),
+        )
+    )
+
+
+def dwell_times(cleaned: DataFrame) -> DataFrame:
+    """Per stop: how long buses stand there, and the seconds that each boarding rider adds (least squares)."""
+    dwell = F.col("dwell")
+    quantiles = F.percentile(dwell, [0.5, 0.9])
+    return (
+        cleaned.withColumn("dwell", seconds_between(F.col("arrival_time"), F.col("departure_time")))
+        .where(filled("stop_id") & (dwell >= 0))
+        .groupBy("agency", "stop_id")
+        .agg(
+            F.count("*").alias("calls"),
+            quantiles[0].alias("median_seconds"),
+            quantiles[1].alias("p90_seconds"),
+            F.regr_slope(dwell, plausible_boardings()).alias("seconds_per_boarding"),
+        )
+    )
+
+
 def headways(records: DataFrame) -> DataFrame:
     """Time between regular buses per route, direction and stop. Under a quarter of plan is bunched."""
     place, times = ["direction_id", "stop_id"], ["scheduled_time", "arrival_time"]

@@ -13,7 +13,7 @@ from transitloom.operators.ordering import first_per_key
 from transitloom.operators.timetable import SCHEDULED_TRIP, SERVICE
 from transitloom.operators.timetable_reports import operable_trips
 from transitloom.operators.versions import POLICIES
-from transitloom.workspace import stage, stage_all
+from transitloom.workspace import as_lookup, stage, stage_all
 
 COUNTED_DAY = ["agency", "transit_date"]
 
@@ -27,7 +27,7 @@ class CountedSchedules:
 
     def __init__(self, records: DataFrame, archives: DataFrame, policies: tuple[str, ...] = ("forward",)):
         days = stage(records.select("agency", F.col("transit_date").alias("service_date")).distinct())
-        summaries = catalog.build_catalog(archives.join(days, "agency", "semi"))
+        summaries = catalog.build_catalog(archives.join(as_lookup(days.select("agency").distinct()), "agency", "semi"))
         windows = versions.policy_windows(stage(catalog.usable_versions(summaries)), policies)
         self._archives = archives
         self.daily = stage(versions.versions_on(days, windows).withColumnRenamed("service_date", "transit_date"))

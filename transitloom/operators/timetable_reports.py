@@ -8,7 +8,7 @@ from transitloom.operators import timetable
 from transitloom.operators.catalog import ARCHIVE
 from transitloom.operators.ordering import BySize, Ordering
 from transitloom.operators.timetable import CALENDARS, SCHEDULED_TRIP, SERVICE
-from transitloom.workspace import stage
+from transitloom.workspace import as_lookup, stage
 
 _ID_COLUMNS = ("stop_id", "trip_id", "route_id", "service_id")
 _PROBLEMS = [
@@ -103,9 +103,7 @@ def trip_changes(raw: DataFrame, archives: DataFrame) -> DataFrame:
 def stop_history(resolved: DataFrame, stops: DataFrame) -> DataFrame:
     """One row per stop and run of consecutive versions in which its name and place stay the same."""
     last = resolved.groupBy("agency").agg(F.max("position").alias("last_position"))
-    versions = resolved.join(last, "agency").select(
-        *ARCHIVE, "position", "last_position", "real_begin_date", "real_end_date"
-    )
+    versions = resolved.select(*ARCHIVE, "position", "real_begin_date", "real_end_date").join(as_lookup(last), "agency")
     values = ["stop_name", "stop_lat", "stop_lon"]
     ordering = Ordering(["agency", "stop_id", *values], ["position"])
     # A stop occurs once per version, so only an agency with very many versions has long groups.
@@ -168,6 +166,24 @@ def scheduled_service(trips: DataFrame, running: DataFrame) -> DataFrame:
     )
 
 
+def stop_frequencies(stop_times: DataFrame) -> DataFrame:
+    """Per stop, from one day's stop times: its departures, the first and last, and the longest wait."""
+    stop, second = ["agency", "stop_id"], F.col("departure_seconds")
+    # The window sees one row per second, however many trips call at a hub.
+    moments = stop_times.dropna(subset=["stop_id", "departure_seconds"]).groupBy(*stop, second).count()
+    wait = second - F.lag(second).over(Window.partitionBy(*stop).orderBy(second))
+    return (
+        moments.withColumn("wait", wait)
+        .groupBy(*stop)
+        .agg(
+            F.sum("count").alias("departures"),
+            F.min(second).alias("first_seconds"),
+            F.max(second).alias("last_seconds"),
+            F.max("wait").alias("longest_wait_seconds"),
+        )
+    )
+
+
 def _hashes(*values: Column) -> list[Column]:
     """Two independent 64-bit hashes. Spark's hash skips nulls, so each value brings a null flag."""
     flagged = [part for value in values for part in (value.isNull(), value)]

@@ -11,7 +11,7 @@ from transitloom.operators.ordering import latest_fetches
 from transitloom.operators.weather import FIELDS
 from transitloom.partitioning import fan_out
 from transitloom.sources.weather_payloads import with_elements
-from transitloom.workspace import stage
+from transitloom.workspace import as_lookup, stage
 
 # What a request means when it leaves these out, and the unit system (imperial) that is always asked for.
 DEFAULT_NUMBER = 2
@@ -79,8 +79,9 @@ class RequestedWeather:
         self._requests = requests
         self._payloads = payloads
         manifest = request_manifest(requests)
-        outcomes = weather.with_outcome(latest_fetches(payloads.join(manifest, MONTH, "semi"), MONTH))
-        months = manifest.join(outcomes.drop("body"), MONTH, "left")
+        wanted = payloads.join(as_lookup(manifest.select(*MONTH).distinct()), MONTH, "semi")
+        outcomes = weather.with_outcome(latest_fetches(wanted, MONTH))
+        months = manifest.join(as_lookup(outcomes.drop("body")), MONTH, "left")
         # Numbering goes month by month, so a request's readings never have to meet in one task.
         through = F.sum("observations").over(Window.partitionBy("request_id").orderBy("month_start"))
         self.months = stage(months.withColumn("readings_before", through - F.col("observations")))
@@ -131,7 +132,7 @@ class RequestedWeather:
 
         timed = F.filter(F.transform("elements", sortable), lambda entry: entry["valid_time_gmt"].isNotNull())
         needed = months.where(F.col("observations") > 0).select(owner, "fetch_id", "timezone", "readings_before")
-        bodies = with_elements(self._payloads.join(needed, "fetch_id", "semi"), as_text)
+        bodies = with_elements(self._payloads.join(needed.select("fetch_id").distinct(), "fetch_id", "semi"), as_text)
         arrays = bodies.select("fetch_id", "location_key", F.sort_array(timed).alias("entries")).join(needed, "fetch_id")
         readings = (
             fan_out(arrays, owner, "fetch_id")

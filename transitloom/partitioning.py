@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, DataFrameWriter
 
 # Below this many stored bytes per core, Spark's own splits and coalescing tend to leave cores idle.
 SMALL_BYTES_PER_CORE = 32 * 2**20
@@ -14,6 +14,8 @@ TINY_BYTES = 16 * 2**20
 _BYTES_PER_WAVE = 2 * 2**20
 _MAX_WAVES = 4
 
+_DOCUMENT_COLUMNS = frozenset({"content", "html", "body"})
+
 
 def input_bytes(rows: DataFrame) -> int:
     """The stored size of everything the rows are computed from; huge if Spark does not know it."""
@@ -21,6 +23,11 @@ def input_bytes(rows: DataFrame) -> int:
     return sum(int(inputs.apply(index).stats().sizeInBytes()) for index in range(inputs.size()))
 
 
+def is_tiny(rows: DataFrame) -> bool:
+    """Whether the rows come from so little data that a further job would cost more than it could save."""
+    return input_bytes(rows) < TINY_BYTES
+
+
 def spread(rows: DataFrame) -> DataFrame:
     """Deal a small input out to all cores before costly parsing. A large one is not shuffled."""
     per_core = input_bytes(rows) / _cores(rows)
@@ -32,7 +39,7 @@ def spread(rows: DataFrame) -> DataFrame:
 def parallel_tasks(rows: DataFrame) -> int:
     """The session's number of shuffle partitions, but at least one per core, and no more for a tiny input."""
     configured = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return _cores(rows) if _is_tiny(rows) else max(_cores(rows), configured)
+    return _cores(rows) if is_tiny(rows) else max(_cores(rows), configured)
 
 
 def fan_out(rows: DataFrame, *keys: str) -> DataFrame:
@@ -42,14 +49,18 @@ def fan_out(rows: DataFrame, *keys: str) -> DataFrame:
 
 def cluster_for_write(rows: DataFrame, folders: Sequence[str]) -> DataFrame:
     """Bring each folder's rows together so that it gets few files; an oversized folder is split."""
-    if _is_tiny(rows):
+    if is_tiny(rows):
         return rows.repartition(_cores(rows), *folders)
     return rows.hint("rebalance", *folders)
 
 
-def _cores(rows: DataFrame) -> int:
-    return rows.sparkSession.sparkContext.defaultParallelism
+def parquet_writer(rows: DataFrame) -> DataFrameWriter:
+    """A Parquet writer. Archives, pages and bodies get short row groups, as readers load thousands at once."""
+    writer = rows.write.format("parquet")
+    if _DOCUMENT_COLUMNS.isdisjoint(rows.columns):
+        return writer
+    return writer.options(**{"parquet.block.row.count.limit": 500, "parquet.page.size.row.check.min": 1})
 
 
-def _is_tiny(rows: DataFrame) -> bool:
-    return input_bytes(rows) < TINY_BYTES
+def _cores(rows: DataFrame) -> int:
+    return rows.sparkSession.sparkContext.defaultParallelism

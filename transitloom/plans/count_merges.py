@@ -3,14 +3,23 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from transitloom.operators import cleaning, ridership, schedule_match, timetable, trip_facts, weather_match
+from transitloom.operators import (
+    cleaning,
+    loads,
+    punctuality,
+    ridership,
+    schedule_match,
+    timetable,
+    trip_facts,
+    weather_match,
+)
 from transitloom.operators.cleaning import TRIP
 from transitloom.operators.schedule_match import COUNTED_DAY, CountedSchedules
 from transitloom.operators.versions import POLICIES
 from transitloom.operators.weather import observations, one_per_reading
 from transitloom.operators.weather_series import daily_weather
 from transitloom.plans.archives import load_archives
-from transitloom.plans.counts import load_cleaned
+from transitloom.plans.counts import load_clean_trips, load_cleaned
 from transitloom.sources.tables import read_table
 from transitloom.workspace import Output, concurrently, stage, stage_all
 
@@ -34,8 +43,14 @@ def load_reading_spans(spark: SparkSession, tables: str) -> DataFrame:
     return stage(weather_match.reading_spans(load_counted_readings(spark, tables), stations))
 
 
+def load_cleaned_with_weather(spark: SparkSession, tables: str) -> DataFrame:
+    """The cleaned records with their station and the reading that was the latest when the bus arrived."""
+    located = weather_match.with_station(load_cleaned(spark, tables), read_table(spark, tables, "agency_directory"))
+    return weather_match.with_latest_reading(located, "arrival_time", load_reading_spans(spark, tables))
+
+
 def load_daily_weather(spark: SparkSession, tables: str) -> DataFrame:
-    """The staged daily summaries of those readings."""
+    """The staged daily weather at the stations of counted agencies."""
     return stage(daily_weather(load_counted_readings(spark, tables), read_table(spark, tables, "weather_stations")))
 
 
@@ -76,12 +91,22 @@ def apc_version_ridership(spark: SparkSession, tables: str) -> DataFrame:
     return schedule_match.version_ridership(load_schedules(spark, tables).tag(days))
 
 
+def apc_passenger_distance(spark: SparkSession, tables: str) -> DataFrame:
+    """Report vehicle and passenger kilometres per route and day, from loads and the stops in force."""
+    schedules = load_schedules(spark, tables)
+    segments = schedules.tag(loads.segment_loads(load_clean_trips(spark, tables)))
+    return loads.passenger_distance(segments, stage(timetable.stops(schedules.archives)))
+
+
 def apc_weather_merge(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
     """Write ``counts_with_weather``: each cleaned record with the latest reading at its agency's station."""
-    located = weather_match.with_station(load_cleaned(spark, tables), read_table(spark, tables, "agency_directory"))
-    records = located.select("record_id", "agency", "arrival_time", "location_key")
-    merged = weather_match.with_latest_reading(records, "arrival_time", load_reading_spans(spark, tables))
-    return Output(spark, output).write("counts_with_weather", merged)
+    columns = ["record_id", "agency", "arrival_time", "location_key", *weather_match.ATTACHED]
+    return Output(spark, output).write("counts_with_weather", load_cleaned_with_weather(spark, tables).select(*columns))
+
+
+def apc_delay_by_weather(spark: SparkSession, tables: str) -> DataFrame:
+    """Compare each agency's arrival delays while it is raining and while it is dry."""
+    return punctuality.delay_by_weather(load_cleaned_with_weather(spark, tables))
 
 
 def apc_ridership_by_weather(spark: SparkSession, tables: str) -> DataFrame:

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from transitloom.operators import cleaning, count_quality, loads, punctuality, ridership
 from transitloom.operators.ordering import BySize
+from transitloom.operators.origin_destination import origin_destination
 from transitloom.sources.tables import read_table
 from transitloom.workspace import Output
 
@@ -74,9 +75,14 @@ def apc_trip_loads(spark: SparkSession, tables: str) -> DataFrame:
     return loads.trip_loads(load_clean_trips(spark, tables))
 
 
+def apc_peak_load_points(spark: SparkSession, tables: str) -> DataFrame:
+    """Find the busiest segment of every route and direction, with its mean load and crowded runs."""
+    return loads.peak_load_points(loads.segment_loads(load_clean_trips(spark, tables)))
+
+
 def apc_origin_destination(spark: SparkSession, tables: str) -> DataFrame:
     """Estimate where riders travel from and to, from boardings and alightings alone."""
-    return loads.origin_destination(load_clean_trips(spark, tables))
+    return origin_destination(load_clean_trips(spark, tables))
 
 
 def apc_on_time(spark: SparkSession, tables: str) -> DataFrame:
@@ -89,6 +95,11 @@ def approx_delay_quantiles(spark: SparkSession, tables: str) -> DataFrame:
     return punctuality.delay_quantiles(load_cleaned(spark, tables))
 
 
+def apc_dwell_times(spark: SparkSession, tables: str) -> DataFrame:
+    """Measure how long buses stand at each stop, and how much of that boarding riders cause."""
+    return punctuality.dwell_times(load_cleaned(spark, tables))
+
+
 def apc_headways(spark: SparkSession, tables: str) -> DataFrame:
     """Measure the spacing of buses at each stop and count bunching."""
     return punctuality.headways(read_table(spark, tables, "apc_records"))

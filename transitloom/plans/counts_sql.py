@@ -190,6 +190,16 @@ SELECT agency, route_id, from_stop, to_stop, count(*) AS runs,
        quantile_cont(taken, 0.5) AS median_seconds, quantile_cont(taken, 0.9) AS p90_seconds
 FROM pairs WHERE step = 1 AND from_stop IS NOT NULL AND to_stop IS NOT NULL AND taken >= 0 GROUP BY ALL"""
 
+DWELL_TIMES = f"""{_COUNTS}
+SELECT agency, stop_id, count(*) AS calls, quantile_cont(dwell, 0.5) AS median_seconds,
+       quantile_cont(dwell, 0.9) AS p90_seconds,
+       covar_pop(dwell, riders) / nullif(var_pop(riders), 0) AS seconds_per_boarding
+FROM (
+    SELECT *, date_diff('second', arrival_time, departure_time) AS dwell,
+           if(boardings BETWEEN 0 AND 254, boardings, NULL) AS riders
+    FROM clean
+) WHERE stop_id IS NOT NULL AND dwell >= 0 GROUP BY ALL"""
+
 HOURLY_BOARDINGS = f"""
 SELECT agency, route_id, date_trunc('hour', arrival_time) AS hour_start, count(*) AS records,
        sum(coalesce(boardings, 0))::BIGINT AS boardings, sum(coalesce(alightings, 0))::BIGINT AS alightings

@@ -5,6 +5,7 @@ import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from transitloom.operators import listings
+from transitloom.operators.crawl import crawl_report
 from transitloom.operators.free_text_dates import freely_dated_links
 from transitloom.sources.tables import read_table
 from transitloom.workspace import stage
@@ -30,7 +31,7 @@ def listing_free_text_dates(spark: SparkSession, tables: str) -> DataFrame:
 
 def listing_crawl_depth(spark: SparkSession, tables: str) -> DataFrame:
     """Follow page links to any depth, to show which pages the one-hop download never reads."""
-    return listings.crawl_report(
+    return crawl_report(
         read_table(spark, tables, "feed_registry"),
         read_table(spark, tables, "listing_pages"),
         stage(listing_links(spark, tables)),

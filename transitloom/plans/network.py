@@ -5,15 +5,14 @@ import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from transitloom.functions.clock import HOUR
-from transitloom.functions.dates import date_literal
-from transitloom.operators import catalog, journeys, proximity, timetable, versions
+from transitloom.operators import catalog, journeys, proximity, timetable
 from transitloom.operators.components import stop_networks
 from transitloom.operators.flow_rank import flow_rank
 from transitloom.operators.punctuality import segment_runs
 from transitloom.operators.timeline import newest_versions
-from transitloom.operators.timetable import SCHEDULED_TRIP, SERVICE
-from transitloom.plans.archives import load_archives, stage_versions
+from transitloom.plans.archives import load_archives
 from transitloom.plans.counts import load_clean_trips
+from transitloom.plans.timetables import DEFAULT_SERVICE_DATE, load_running_stop_times
 from transitloom.sources.tables import read_table
 from transitloom.workspace import stage
 
@@ -48,19 +47,10 @@ def stop_fewest_rides(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def journey_earliest_arrival(
-    spark: SparkSession,
-    tables: str,
-    date: datetime.date = datetime.date(2023, 9, 12),
-    start_seconds: int = 7 * HOUR,
+    spark: SparkSession, tables: str, date: datetime.date = DEFAULT_SERVICE_DATE, start_seconds: int = 7 * HOUR
 ) -> DataFrame:
     """Compute how early each stop can be reached from the hub on one morning, by the timetable in force."""
-    archives = load_archives(spark, tables)
-    windows = versions.policy_windows(stage_versions(archives), ("forward",))
-    that_day = versions.clip_windows(windows, date_literal(date), date_literal(date))
-    in_force = stage(versions.forward_versions(versions.daily_versions(that_day)))
-    chosen = catalog.select_archives(archives, in_force)
-    running = timetable.declared_trips(chosen).join(timetable.service_days(chosen, in_force), SERVICE, "semi")
-    return journeys.earliest_arrivals(timetable.stop_times(chosen).join(running, SCHEDULED_TRIP, "semi"), start_seconds)
+    return journeys.earliest_arrivals(load_running_stop_times(spark, tables, date), start_seconds)
 
 
 def stop_flow_rank(spark: SparkSession, tables: str) -> DataFrame:

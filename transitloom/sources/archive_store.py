@@ -31,8 +31,9 @@ class ArchiveStore:
         self.save(unknown.withColumns({"action": F.lit("kept"), **no_download}))
 
     def save(self, files: DataFrame) -> None:
-        """Store files with distinct names."""
-        self._table.append(with_checksum(files).withColumn("load", F.lit(self._loads + 1)))
+        """Store files with distinct names, sorted so that looking one up skips most row groups."""
+        load = with_checksum(files).withColumn("load", F.lit(self._loads + 1))
+        self._table.append(load.sortWithinPartitions(*ARCHIVE))
 
     def index(self) -> DataFrame:
         """One row per stored name, without reading any content."""

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from transitloom import storage
+from transitloom.operators.cleaning import unseen_records
 from transitloom.partitioning import cluster_for_write
 from transitloom.sources.tables import SCHEMAS, empty_table
 
@@ -49,7 +50,7 @@ class CountDataset:
         fresh = records.distinct()
         if storage.exists(self.spark, self.root):
             days = records.select(*FOLDERS[:3]).distinct().collect()
-            fresh = records.join(self._read_days(days), "record_id", "anti").distinct()
+            fresh = unseen_records(records, self._read_days(days))
         self._writer(fresh).save(mode="append")
 
     def read(self) -> DataFrame:

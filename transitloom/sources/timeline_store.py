@@ -7,9 +7,10 @@ from transitloom.operators.catalog import ARCHIVE
 from transitloom.operators.timeline import forward_timeline
 from transitloom.operators.versions import timeline_changes
 from transitloom.sources.versioned_table import VersionedTable, hash_bucket
-from transitloom.workspace import Output
+from transitloom.workspace import Output, as_lookup, concurrently
 
-_CATALOG = "agency STRING, gtfs_file STRING, gtfs_file_date DATE, begin_date DATE, end_date DATE, status STRING"
+_CATALOG = "agency STRING, gtfs_file STRING, gtfs_file_date DATE, begin_date DATE, end_date DATE"
+_REJECTED = "agency STRING, gtfs_file STRING, gtfs_file_date DATE, status STRING"
 _TIMELINE = """
     agency STRING, gtfs_file STRING, position INT, begin_date DATE, end_date DATE,
     real_begin_date DATE, real_end_date DATE, gap INT
@@ -17,31 +18,38 @@ _TIMELINE = """
 
 
 class TimelineStore:
-    """Keeps ``catalog`` and ``timeline`` in an output folder, both in buckets of agencies.
-
-    Unusable archives stay in the catalog with their reason, because they may replace a good one.
-    """
+    """Keeps ``catalog`` and ``timeline``, both in buckets of agencies, and ``rejected_archives``."""
 
     def __init__(self, output: Output):
+        self._spark = output.spark
         self.catalog = VersionedTable(output.spark, output.path("catalog"), _CATALOG, hash_bucket("agency"))
         self.timeline = VersionedTable(output.spark, output.path("timeline"), _TIMELINE, hash_bucket("agency"))
+        self.rejected = VersionedTable(output.spark, output.path("rejected_archives"), _REJECTED)
 
     def update(self, archives: DataFrame) -> DataFrame:
         """Take in added or replaced archives and return how the timeline changed.
 
         Only these archives are opened, and only their agencies are resolved again. Repeating an
-        update, also after a stop between the two tables, leads to the same tables.
+        update, also after a stop with only some of the tables written, leads to the same tables.
         """
         arrived, parts = self.catalog.stage_changes(catalog.build_catalog(archives))
-        untouched = self.catalog.read(parts).join(arrived, ARCHIVE, "anti")
-        self.catalog.replace(parts, untouched.unionByName(arrived))
 
-        versions = catalog.usable_versions(self.catalog.read(parts)).join(arrived, "agency", "semi")
-        resolved = forward_timeline(versions).resolved.drop("gtfs_file_date")
+        def with_arrivals(stored: DataFrame, new: DataFrame) -> DataFrame:
+            return stored.join(arrived, ARCHIVE, "anti").unionByName(new)
+
+        versions = with_arrivals(self.catalog.read(parts), catalog.usable_versions(arrived))
+        rejected = with_arrivals(self.rejected.read(), catalog.rejected_archives(arrived))
         before = self.timeline.read(parts)
-        self.timeline.replace(parts, before.join(arrived, "agency", "anti").unionByName(resolved))
+        concurrently(
+            self._spark,
+            lambda: self.catalog.replace(parts, versions),
+            lambda: self.rejected.replace(self.rejected.parts, rejected),
+            lambda: self.timeline.replace(parts, _resolve_again(before, versions, arrived)),
+        )
         return timeline_changes(before, self.timeline.read(parts))
 
-    def rejected(self) -> DataFrame:
-        """The archives that are set aside, each with its reason."""
-        return catalog.rejected_archives(self.catalog.read())
+
+def _resolve_again(stored: DataFrame, versions: DataFrame, arrived: DataFrame) -> DataFrame:
+    affected = as_lookup(arrived.select("agency").distinct())
+    resolved = forward_timeline(versions.join(affected, "agency", "semi")).resolved
+    return stored.join(affected, "agency", "anti").unionByName(resolved.drop("gtfs_file_date"))

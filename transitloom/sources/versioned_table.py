@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from transitloom import storage
-from transitloom.partitioning import cluster_for_write
+from transitloom.partitioning import cluster_for_write, parquet_writer
 from transitloom.sources.tables import empty_table
 from transitloom.workspace import stage_measured
 
@@ -122,10 +122,11 @@ class VersionedTable:
         return [folder for folder in written if folder not in current]
 
     def _write(self, rows: DataFrame, folder: str) -> list[str]:
-        shaped = rows.to(self._schema).withColumn(_PART, self._part)
+        shaped = rows.to(self._schema)
         if self._is_cut:
-            shaped = cluster_for_write(shaped, [_PART])
-        shaped.write.parquet(folder, partitionBy=_PART)
+            parquet_writer(cluster_for_write(shaped.withColumn(_PART, self._part), [_PART])).save(folder, partitionBy=_PART)
+        else:
+            parquet_writer(shaped).save(f"{folder}/{_PART}=0")
         return self._parts_in(folder)
 
     def _parts_in(self, folder: str) -> list[str]:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from transitloom.functions.dates import week_number
+from transitloom.operators.cleaning import unseen_records
 from transitloom.sources.tables import SCHEMAS
 from transitloom.sources.versioned_table import VersionedTable
 from transitloom.workspace import Output
@@ -29,5 +30,5 @@ class RecordLedger(VersionedTable):
         """Enter a batch and return its records that were new; the same ones if the batch is repeated."""
         if not self.has_applied(label):
             known = self.read(self.parts_of(batch) if self.parts else [])
-            self.append(batch.select(*self.columns).join(known, "record_id", "anti").distinct(), label)
+            self.append(unseen_records(batch.select(*self.columns), known), label)
         return self.read_latest_change()

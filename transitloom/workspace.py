@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from transitloom import storage
-from transitloom.partitioning import cluster_for_write
+from transitloom.partitioning import cluster_for_write, is_tiny, parquet_writer
 
 _staged_in_scope: contextvars.ContextVar[list[str]] = contextvars.ContextVar("staged_in_scope")
 
@@ -44,11 +44,20 @@ def stage(rows: DataFrame) -> DataFrame:
     """Compute the rows once into an intermediate table and return that table."""
     spark = rows.sparkSession
     folder = _new_folder(spark, "staged")
-    rows.write.parquet(folder)
+    parquet_writer(rows).save(folder)
     _staged_in_scope.get([]).append(folder)
     return spark.read.schema(rows.schema).parquet(folder)
 
 
+def as_lookup(rows: DataFrame) -> DataFrame:
+    """Prepare computed rows for being joined to a table that may have a hot key.
+
+    Spark splits a skewed join only between stored or freshly shuffled sides, not below an aggregate or
+    a window, and it shuffles the big side before it learns how small a computed one is.
+    """
+    return rows if is_tiny(rows) else stage(rows)
+
+
 def stage_measured(rows: DataFrame, measure: Column) -> tuple[DataFrame, Any]:
     """Like `stage`, and also return one aggregate of the rows, taken while they are written."""
     observation = Observation()
@@ -103,7 +112,7 @@ class Output:
     def write(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Save the rows as the named Parquet table and return them as read back."""
         laid_out = cluster_for_write(rows, partition_by) if partition_by else rows
-        laid_out.write.parquet(self.path(name), mode="overwrite", partitionBy=list(partition_by) or None)
+        parquet_writer(laid_out).save(self.path(name), mode="overwrite", partitionBy=list(partition_by) or None)
         return self.spark.read.schema(rows.schema).parquet(self.path(name)).select(*rows.columns)
 
     def write_values(self, name: str, **values: Any) -> DataFrame:
