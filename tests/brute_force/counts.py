@@ -226,7 +226,8 @@ def passenger_distance(tables):
     for runs in grouped(_runs(tables), *TRIP[:3]).values():
         row = runs[0].pick(*TRIP[:3], runs=len(runs), unmeasured_runs=0, vehicle_km=0, passenger_km=0)
         for run in runs:
-            one, other = (places.get((run.agency, version_of(tables, run), run[end])) for end in ("from_stop", "to_stop"))
+            version = run.agency, version_of(tables, run)
+            one, other = places.get((*version, run.from_stop)), places.get((*version, run.to_stop))
             km = metres(one.stop_lat, one.stop_lon, other.stop_lat, other.stop_lon) / 1_000 if one and other else 0
             row["unmeasured_runs"] += not (one and other)
             row["vehicle_km"] += km

@@ -82,7 +82,7 @@ def usable(tables):
 
 
 def oldest_first(versions):
-    return sorted(versions, key=lambda v: (v.gtfs_file_date or datetime.date.max, v.begin_date, v.end_date, v.gtfs_file))
+    return sorted(versions, key=lambda v: (v.gtfs_file_date or datetime.date.max, *v.key(*VERSION[3:], "gtfs_file")))
 
 
 def recency(version):
@@ -109,7 +109,8 @@ def uncontained(versions):
 def forward_rows(files):
     rows = []
     for group in grouped((file.pick(*VERSION) for file in files if file.status == "ok"), "agency").values():
-        begun = [v.plus(real_begin_date=max(v.begin_date, v.gtfs_file_date or v.begin_date)) for v in oldest_first(group)]
+        ordered = oldest_first(group)
+        begun = [v.plus(real_begin_date=max(v.begin_date, v.gtfs_file_date or v.begin_date)) for v in ordered]
         raw = [
             version.plus(real_end_date=after.real_begin_date - DAY if after else version.end_date)
             for version, after in itertools.zip_longest(begun, begun[1:])
@@ -129,7 +130,8 @@ def backward_rows(files):
         for output, timeline in (("raw", raw), ("resolved", uncontained(newest_of_each_span(raw)))):
             for position, row in enumerate(timeline):
                 end = timeline[position - 1].begin_date - DAY if position else row.end_date
-                rows.append(row.plus(output=output, position=position, real_end_date=end, gap=(end - row.end_date).days))
+                gap = (end - row.end_date).days
+                rows.append(row.plus(output=output, position=position, real_end_date=end, gap=gap))
     return rows
 
 

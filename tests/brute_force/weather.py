@@ -47,7 +47,8 @@ def answers(tables):
             for place, item in enumerate(items, 1)
         ]
         if lines:
-            result.append(requests[key].plus(location=str(bodies[-1][0].get("obs_name")).replace("/", "_"), lines=lines))
+            location = str(bodies[-1][0].get("obs_name")).replace("/", "_")
+            result.append(requests[key].plus(location=location, lines=lines))
     return result
 
 

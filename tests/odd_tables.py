@@ -168,7 +168,7 @@ def _content(rng, agency):
 
 def _archives(rng):
     dated = [f"{day('08-10') + DAY * offset:%Y%m%d}" for offset in (0, 10, 20, 33, 34, 50, 52, 70, 82, 130)]
-    names = [f"{stem}.zip" for stem in dated] + [f"{dated[6]}-1.zip", f"{dated[6]}-1-1-1.zip", f"_v2_{dated[2]}0430.zip"]
+    names = [f"{stem}.zip" for stem in [*dated, f"{dated[6]}-1", f"{dated[6]}-1-1-1", f"_v2_{dated[2]}0430"]]
     names += ["current.zip", "horaire été.zip", "a:b#%20?.zip", "20231341_20231001.zip", "autumn-1.zip"]
     names += ["20230901.ZIP", "20230901.zip.tmp", "._20230901.zip", "notes.txt"]
     files = {f"{agency}/{name}": _content(rng, agency) for agency in AGENCIES for name in rng.sample(names, 13)}
@@ -193,7 +193,7 @@ def _registry():
 def _download_requests(rng):
     companies = [*AGENCIES, *AGENCIES, "metro ltd", "metro ltd", "never fetched", "METRO", "metro ", None]
     bounds = [None, None, day("09-30"), day("10-01"), day("10-05"), day("10-31")]
-    requests = [{"company": name, "start_date": rng.choice(bounds), "end_date": rng.choice(bounds)} for name in companies]
+    requests = [dict(company=name, start_date=rng.choice(bounds), end_date=rng.choice(bounds)) for name in companies]
     return [row | {"request_id": number} for number, row in enumerate([*requests, requests[0], {"company": "Metro"}])]
 
 

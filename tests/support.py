@@ -127,11 +127,12 @@ def files_under(folder):
 
 
 def assert_rows(result, expected):
-    """The same columns and the same rows in any order. Floats may differ by rounding."""
-    actual, expected = collect(result), list(expected)
-    assert all(set(row) == set(result.columns) for row in expected[:1]), (result.columns, list(expected[0]))
-    floats = [name for name, kind in result.dtypes if kind == "double"]
-    exact = [name for name in result.columns if name not in floats]
+    """A DataFrame or Arrow table has the expected columns and rows, in any order and up to float rounding."""
+    table = result if isinstance(result, pa.Table) else result.toArrow()
+    actual, expected, columns = list(map(Record, table.to_pylist())), list(expected), table.column_names
+    assert all(set(row) == set(columns) for row in expected[:1]), (columns, list(expected[0]))
+    floats = [field.name for field in table.schema if field.type == pa.float64()]
+    exact = [name for name in columns if name not in floats]
     got, wanted = grouped(actual, *exact), grouped(map(Record, expected), *exact)
     surplus = [rows for key, rows in got.items() if len(rows) != len(wanted.get(key, []))]
     lacking = [rows for key, rows in wanted.items() if key not in got]

@@ -4,8 +4,8 @@ import random
 import zipfile
 
 import pytest
-from pyspark.errors import PySparkException
 from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 
 from tests.brute_force import feeds
 from tests.expected import expected_rows
@@ -26,11 +26,13 @@ def archives(spark, files):
 
 
 def test_spans_dates_and_reasons(spark):
+    with_extra_date = {"calendar.txt": CALENDAR, "calendar_dates.txt": "date\n20230402"}
+    with_mark = {"calendar.txt": "\ufeffstart_date,end_date\r\n20230301,TBD"}
     cases = {
         "20230101.zip": (zipped({"calendar.txt": CALENDAR}), "01-01 01-01 03-31 ok"),
-        "20230115.zip": (zipped({"calendar.txt": CALENDAR, "calendar_dates.txt": "date\n20230402"}), "01-15 01-01 04-02 ok"),
+        "20230115.zip": (zipped(with_extra_date), "01-15 01-01 04-02 ok"),
         "20230201-1.zip": (zipped({"calendar_dates.txt": "date\n20230209\n20230205"}), "02-01 02-05 02-09 ok"),
-        "feed_20230301.zip": (zipped({"calendar.txt": "﻿end_date,start_date\r\nTBD,20230301"}), "03-01 03-01 03-01 ok"),
+        "feed_20230301.zip": (zipped(with_mark), "03-01 03-01 03-01 ok"),
         "current.zip": (zipped({"calendar.txt": CALENDAR}), "- 01-01 03-31 ok"),
         "20230401.zip": (zipped({"Calendar.txt": CALENDAR, "x/calendar.txt": CALENDAR}), "04-01 - - no_dates"),
         "20230501.zip": (b"<html>Not found</html>", "05-01 - - unreadable"),
@@ -60,10 +62,12 @@ def test_large_members_read_the_same_wherever_an_irregular_line_is(spark, flaw):
     names = ["plain", '"a, ""b""\r\nc"', '""', " padded ", 'mid"quote', "é"]
     body = [f"{number:07},{rng.choice(names)},NULL{rng.choice(['', chr(13), chr(10)])}\n" for number in range(70_000)]
     head, tail = "".join(body[:-500]).encode(), "".join(body[-500:]).encode()
-    member = "﻿stop_id,stop_name,note\n".encode() + head + flaw + tail
-    content, columns = zipped({"calendar.txt": CALENDAR, "stops.txt": member}), ["note", "absent", "stop_name", "stop_id"]
+    member = "\ufeffstop_id,stop_name,note\n".encode() + head + flaw + tail
+    content = zipped({"calendar.txt": CALENDAR, "stops.txt": member})
+    columns = ["note", "absent", "stop_name", "stop_id"]
     lines = read_members(archives(spark, {"a.zip": content}), {"stops.txt": columns}).drop("member").toArrow()
-    assert lines.sort_by("row_no").to_pylist() == feeds.lines(feeds.archive("metro", "a.zip", content), "stops.txt", *columns)
+    expected = feeds.lines(feeds.archive("metro", "a.zip", content), "stops.txt", *columns)
+    assert lines.sort_by("row_no").to_pylist() == expected
 
 
 def test_a_folder_of_archives_gives_the_same_catalog_as_the_table(spark, built, tmp_path):

@@ -33,7 +33,7 @@ PAGES = {
 
 def pages(html_by_url):
     fetch = {"agency": "metro", "fetched_at": moment("2023-12-15 10:00")}
-    return [fetch | {"fetch_id": number, "url": url, "html": html} for number, (url, html) in enumerate(html_by_url.items())]
+    return [fetch | {"fetch_id": n, "url": url, "html": html} for n, (url, html) in enumerate(html_by_url.items())]
 
 
 def test_a_plan_follows_one_hop_and_reports_unknown_companies(spark, tmp_path):
@@ -45,11 +45,13 @@ def test_a_plan_follows_one_hop_and_reports_unknown_companies(spark, tmp_path):
         download_requests=[{"request_id": 1, "company": "Metro Ltd", **october}, {"request_id": 2, "company": "metro"}],
     )
     plan = feed_download_plan(spark, tables.folder, str(tmp_path))
-    assert sorted(row.gtfs_file for row in collect(plan)) == ["20231001.zip", "20231007.zip", "20231031.zip", "autumn.zip"]
+    names = sorted(row.gtfs_file for row in collect(plan))
+    assert names == ["20231001.zip", "20231007.zip", "20231031.zip", "autumn.zip"]
     assert [row.request_id for row in collect(spark.read.parquet(str(tmp_path / "rejected_download_requests")))] == [2]
 
     links = collect(listing_links(spark, tables.folder, day("10-05"), day("10-08")))
-    assert sorted(row.link_date for row in links if row.kind == "download") == list(map(day, ["10-05", "10-06", "10-08"]))
+    dates = sorted(row.link_date for row in links if row.kind == "download")
+    assert dates == [day("10-05"), day("10-06"), day("10-08")]
     assert sum(row.kind == "page" for row in links) == 3
 
 
@@ -57,7 +59,8 @@ def test_sloppy_markup_is_read_leniently(spark):
     # Deliberately broken HTML, made up for the test.
     html = "<div class=row></span><td><a href>one</td> outside <a href=2>two <a href=3>three</a></a><![x><a href=4>four"
     anchors = collect(read_anchors(frame(spark, "listing_pages", pages({LISTING: html}))))
-    assert [row.key("href", "text") for row in anchors] == [("", "one"), ("2", "two three"), ("3", "three"), ("4", "four")]
+    assert [row.href for row in anchors] == ["", "2", "3", "4"]
+    assert [row.text for row in anchors] == ["one", "two three", "three", "four"]
 
 
 def test_a_short_cut_through_another_listing_lowers_the_depth(spark):
@@ -114,7 +117,8 @@ def test_dates_in_many_wordings(spark):
     }
     html = "<div class=row>" + "".join(f'<a href="/file">{text}</a>' for text in cases)
     links = collect(freely_dated_links(read_anchors(frame(spark, "listing_pages", pages({LISTING: html})))))
-    assert {row.text: row.link_date for row in links} == {text.strip(): day(date) for text, date in cases.items() if date}
+    expected = {text.strip(): day(date) for text, date in cases.items() if date}
+    assert {row.text: row.link_date for row in links} == expected
     assert {row.text for row in links if row.ambiguous} == {"5.4.23", "4/5/2023"}
 
 

@@ -1,5 +1,7 @@
 """Every job with one right answer, against plain SQL or a brute-force version."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from tests.expected import BY_BRUTE_FORCE, BY_SQL, expected_rows
@@ -8,6 +10,7 @@ from transitloom.jobs import JOBS
 from transitloom.plans import steps
 
 SPLITTING_JOBS = [
+    "stop_flow_rank",
     "feed_timeline_forward",
     "feed_timeline_backward",
     "feed_stop_history",
@@ -24,24 +27,48 @@ SPLITTING_JOBS = [
     "apc_headways",
     "apc_segment_times",
     "apc_weather_merge",
-    "stop_flow_rank",
+    "apc_schedule_merge",
+    "journey_earliest_arrival",
 ]
 
 
+@pytest.fixture(scope="module")
+def finished():
+    return {}
+
+
+@pytest.fixture
+def run(request, spark, finished):
+    """Get a job's rows. Small jobs mostly wait, so all that a test is selected for run side by side."""
+
+    def rows_of(job, tables):
+        batch = request.function, tables
+        if batch not in finished:
+            selected = [item for item in request.session.items if item.function is request.function]
+            with ThreadPoolExecutor(5) as pool:
+                finished[batch] = {
+                    name: pool.submit(lambda name=name: JOBS[name](spark, tables.folder).toArrow())
+                    for name in dict.fromkeys(item.callspec.params["job"] for item in selected)
+                }
+        return finished[batch][job].result()
+
+    return rows_of
+
+
 @pytest.mark.parametrize("job", [*BY_SQL, *BY_BRUTE_FORCE])
-def test_job_returns_the_expected_rows(spark, tables, job):
-    assert_rows(JOBS[job](spark, tables.folder), expected_rows(job, tables))
+def test_job_returns_the_expected_rows(run, tables, job):
+    assert_rows(run(job, tables), expected_rows(job, tables))
 
 
 @pytest.mark.parametrize("job", SPLITTING_JOBS)
 @pytest.mark.usefixtures("tiny_tasks")
-def test_splitting_long_groups_changes_nothing(spark, built, job):
-    assert_rows(JOBS[job](spark, built.folder), expected_rows(job, built))
+def test_splitting_long_groups_changes_nothing(run, built, job):
+    assert_rows(run(job, built), expected_rows(job, built))
 
 
 @pytest.mark.parametrize("job", sorted(set(JOBS) - set(vars(steps)) - {"transit_refresh"}))
-def test_empty_tables_give_no_rows(spark, empty, job):
-    assert JOBS[job](spark, empty.folder).isEmpty()
+def test_empty_tables_give_no_rows(run, empty, job):
+    assert_rows(run(job, empty), [])
 
 
 def test_refreshing_from_empty_tables_counts_zeros(spark, empty):

@@ -88,7 +88,8 @@ def test_outcomes_of_the_test_days_do_not_leak(spark, built, tmp_path, job):
     records = [alter(row) if row.record_id in altered else row for row in built.rows("apc_records")]
     changed = write_tables(tmp_path, apc_records=records, **others)
     outcomes = ["actual", "actual_seconds", "disrupted", "boardings"]
-    assert_rows(JOBS[job](spark, changed.folder).drop(*outcomes), collect(JOBS[job](spark, built.folder).drop(*outcomes)))
+    original = collect(JOBS[job](spark, built.folder).drop(*outcomes))
+    assert_rows(JOBS[job](spark, changed.folder).drop(*outcomes), original)
 
 
 @pytest.mark.parametrize(("job", "ratio"), [("learn_trip_boardings", 0.8), ("learn_arrival_delay", 0.9)])
@@ -108,7 +109,8 @@ def test_risk_ranks_disrupted_trips_higher(spark, table_set, tmp_path):
 
 
 def test_the_area_under_the_curve_counts_ties_half(spark):
-    scored = spark.createDataFrame([(True, 0.9), (True, 0.5), (False, 0.5), (False, 0.1), (False, 1.0)], ["hit", "risk"])
+    rows = [(True, 0.9), (True, 0.5), (False, 0.5), (False, 0.1), (False, 1.0)]
+    scored = spark.createDataFrame(rows, ["hit", "risk"])
     assert_rows(roc_report(scored, "hit", "risk"), [{"positives": 2, "negatives": 3, "area_under_roc": 3.5 / 6}])
 
 
@@ -116,7 +118,8 @@ def test_estimated_boardings_beat_the_mean(spark, table_set, tmp_path):
     tables = table_set("sf0.01")
     rows = collect(JOBS["learn_missing_boardings"](spark, tables.folder, str(tmp_path)))
     checks = {row.record_id: row for row in rows if row.role == "check"}
-    mean = np.mean([row.boardings for row in cleaned(tables) if row.boardings is not None and row.record_id not in checks])
+    training = [row for row in cleaned(tables) if row.boardings is not None and row.record_id not in checks]
+    mean = boardings(training) / len(training)
     errors = np.abs([(row.boardings - row.estimate, row.boardings - mean) for row in checks.values()]).mean(axis=0)
     assert len(checks) >= 5_000
     assert errors[0] <= 0.85 * errors[1]
@@ -127,7 +130,9 @@ def test_filled_counts_keep_recorded_values_and_the_saved_model_scores_alike(spa
     JOBS["learn_missing_boardings"](spark, built.folder, output.folder)
     again = demand.estimate_stop_boardings(RateModel.load(output.within("model")), load_cleaned(spark, built.folder))
     expected = [
-        row.plus(estimated=row.boardings is None, filled_boardings=row.estimate if row.boardings is None else row.boardings)
+        row.plus(estimated=True, filled_boardings=row.estimate)
+        if row.boardings is None
+        else row.plus(estimated=False, filled_boardings=row.boardings)
         for row in collect(again)
     ]
     assert_rows(again.drop("estimate"), cleaned(built))
@@ -161,7 +166,8 @@ def test_hidden_trip_ids_are_recovered(spark, table_set, tmp_path, hidden):
     masked = write_tables(tmp_path, apc_records=records, feed_archives=tables.rows("feed_archives"))
     rows = collect(JOBS["learn_trip_recovery"](spark, masked.folder))
     assigned = [row for row in rows if row.recovered_trip_id]
-    right = sum(row.key("recovered_route_id", "recovered_trip_id") == truth[row.record_id].key(*TRIP[2:]) for row in assigned)
+    recovered = ("recovered_route_id", "recovered_trip_id")
+    right = sum(row.key(*recovered) == truth[row.record_id].key(*TRIP[2:]) for row in assigned)
     assert sorted(row.record_id for row in rows) == sorted(truth)
     assert len(assigned) >= 0.9 * len(rows)
     assert right >= 0.98 * len(assigned)

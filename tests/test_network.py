@@ -22,7 +22,7 @@ def scattered(rng, count, degrees):
 
 
 def stop_rows(points):
-    return [Record(agency="a", stop_id=str(number), stop_lat=lat, stop_lon=lon) for number, (lat, lon) in enumerate(points)]
+    return [Record(agency="a", stop_id=str(n), stop_lat=lat, stop_lon=lon) for n, (lat, lon) in enumerate(points)]
 
 
 def test_transfer_pairs_anywhere_on_the_globe(spark, monkeypatch):

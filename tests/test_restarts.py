@@ -86,7 +86,8 @@ def test_a_batch_that_was_applied_but_not_acknowledged_counts_once(spark, built,
 def test_each_link_is_announced_once(spark, built, tmp_path):
     run_with_a_stop(spark, built, "stream_listing_new_links", tmp_path, commit=4)
     announced = NewLinks(Output(spark, str(tmp_path))).announcements.read()
-    assert_rows(announced.drop("batch"), [row.pick("agency", "link_date", "link_url") for row in listings.sightings(built)])
+    links = [row.pick("agency", "link_date", "link_url") for row in listings.sightings(built)]
+    assert_rows(announced.drop("batch"), links)
     assert announced.select("batch").distinct().count() == 3
 
 
@@ -152,7 +153,8 @@ def test_rolling_expires_old_days_and_leaves_the_others_alone(spark, built, tmp_
     rolled = files_under(tmp_path)
     dataset.roll(records, day("11-06"))
     assert before.items() < rolled.items() == files_under(tmp_path).items()
-    assert_rows(dataset.read(), [row for row in built.sql(counts_sql.DISTINCT_RECORDS) if row.transit_date > day("10-06")])
+    month = [row for row in built.sql(counts_sql.DISTINCT_RECORDS) if row.transit_date > day("10-06")]
+    assert_rows(dataset.read(), month)
     expired = {folder.partition("year=2023/")[2] for folder in dataset.expired_folders()}
     assert expired == {"month=9/day=30", "month=10/day=1", "month=10/day=6"}
 

@@ -79,7 +79,7 @@ catalogs = st.lists(st.tuples(st.sampled_from("ab"), st.none() | dates, dates, d
 @settings(max_examples=8, deadline=None, derandomize=True, database=None)
 @given(catalogs)
 def test_random_catalogs_resolve_like_the_pairwise_rules(spark, entries):
-    rows = [(agency, f"{number}.zip", published, *sorted(span)) for number, (agency, published, *span) in enumerate(entries)]
+    rows = [(agency, f"{n}.zip", published, *sorted(span)) for n, (agency, published, *span) in enumerate(entries)]
     files = [Record(zip(feeds.VERSION, row), status="ok") for row in rows]
     for policy, brute_force in ((forward_timeline, feeds.forward_rows), (backward_timeline, feeds.backward_rows)):
         expected = [row.without("output") for row in brute_force(files) if row.output == "resolved"]

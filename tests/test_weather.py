@@ -23,7 +23,7 @@ def test_only_months_that_end_inside_the_range_count(spark):
         ("2019-02-01", "2019-02-27", []),
         ("2019-03-01", "2019-01-01", []),
     ]
-    rows = [dict(request_id=number, start_date=day(case[0]), end_date=day(case[1])) for number, case in enumerate(cases)]
+    rows = [dict(request_id=n, start_date=day(case[0]), end_date=day(case[1])) for n, case in enumerate(cases)]
     manifest = collect(weather_requests.request_manifest(frame(spark, "weather_requests", rows)))
     expected = [(number, *month) for number, case in enumerate(cases) for month in case[2]]
     assert sorted(row.key("request_id", "start_text", "end_text") for row in manifest) == expected

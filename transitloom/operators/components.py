@@ -66,13 +66,14 @@ def connected_components(edges: DataFrame, block_edges: int = BLOCK_EDGES) -> Da
         roots = stage(_merge_within_blocks(edges, seed, block_edges))
         merges.append(roots.groupBy("node").agg(F.min("root").alias("component")))
         shared = roots.join(merges[-1], "node").where(F.col("root") != F.col("component"))
-        edges, remaining = stage_measured(shared.select("root", "component").toDF("node", "other").distinct(), F.count("*"))
+        bridges = shared.select("root", "component").toDF("node", "other").distinct()
+        edges, remaining = stage_measured(bridges, F.count("*"))
         if not remaining:
             break
     labels = merges.pop()
     for finer in reversed(merges):
-        coarser = as_lookup(labels.toDF("component", "final"))
-        labels = finer.join(coarser, "component", "left").select("node", F.coalesce("final", "component").alias("component"))
+        linked = finer.join(as_lookup(labels.toDF("component", "final")), "component", "left")
+        labels = linked.select("node", F.coalesce("final", "component").alias("component"))
     return labels
 
 

@@ -24,7 +24,9 @@ def segment_loads(trips: BySize) -> DataFrame:
     return (
         loaded.where(filled("stop_id", "to_stop") & (F.col("next_sequence") > F.col("stop_sequence")))
         .groupBy(*ROUTE_DAY, "direction_id", F.col("stop_id").alias("from_stop"), "to_stop")
-        .agg(F.count("*").alias("runs"), F.sum("on_board").alias("riders"), F.count_if("over_capacity").alias("crowded"))
+        .agg(
+            F.count("*").alias("runs"), F.sum("on_board").alias("riders"), F.count_if("over_capacity").alias("crowded")
+        )
     )
 
 

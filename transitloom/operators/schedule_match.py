@@ -13,7 +13,8 @@ from transitloom.operators.ordering import first_per_key
 from transitloom.operators.timetable import SCHEDULED_TRIP, SERVICE
 from transitloom.operators.timetable_reports import operable_trips
 from transitloom.operators.versions import POLICIES
-from transitloom.workspace import as_lookup, stage, stage_all
+from transitloom.partitioning import is_tiny
+from transitloom.workspace import as_lookup, as_lookups, stage
 
 COUNTED_DAY = ["agency", "transit_date"]
 
@@ -38,8 +39,9 @@ class CountedSchedules:
 
     @cached_property
     def archives(self) -> DataFrame:
-        """The archives in force on a counted day, staged so that the others are read only once."""
-        return stage(catalog.select_archives(self._archives, self.in_force()))
+        """The archives in force on a counted day, staged if that saves reading many others again."""
+        chosen = catalog.select_archives(self._archives, self.in_force())
+        return chosen if is_tiny(chosen) else stage(chosen)
 
     def running_services(self) -> DataFrame:
         """The services that run on each counted day in the archives in force on that day."""
@@ -54,7 +56,7 @@ class CountedSchedules:
 def merge_with_timetable(tagged: DataFrame, archives: DataFrame) -> DataFrame:
     """Look up each tagged record's service, planned arrival and stop, and say how well it matches."""
     call = [*SCHEDULED_TRIP, "stop_sequence"]
-    trips, calls, stops = stage_all(
+    trips, calls, stops = as_lookups(
         timetable.declared_trips(archives).select(*SCHEDULED_TRIP, "service_id", F.lit(True).alias("declared")),
         first_per_key(timetable.stop_times(archives), call, ["row_no"]).select(
             *call, "row_no", "arrival_seconds", F.col("stop_id").alias("planned_stop")
@@ -69,11 +71,12 @@ def merge_with_timetable(tagged: DataFrame, archives: DataFrame) -> DataFrame:
         .otherwise("matched")
     )
     own = ["record_id", *COUNTED_DAY, "trip_id", "stop_sequence", "stop_id", "gtfs_file"]
+    looked_up = ["service_id", "arrival_seconds", "stop_name", "stop_lat", "stop_lon"]
     return (
         tagged.join(trips, SCHEDULED_TRIP, "left")
         .join(calls, call, "left")
         .join(stops, [*ARCHIVE, "stop_id"], "left")
-        .select(*own, "service_id", "arrival_seconds", "stop_name", "stop_lat", "stop_lon", status.alias("match_status"))
+        .select(*own, *looked_up, status.alias("match_status"))
     )
 
 

@@ -36,7 +36,7 @@ def weather_column(name: str) -> Column:
 def observations(payloads: DataFrame) -> DataFrame:
     """One row per array element with an integer epoch, with its fetch and its ``pos`` in the array."""
     fetch = ["location_key", "month_start", "fetched_at"]
-    elements = with_elements(payloads).select("fetch_id", *fetch, F.posexplode_outer("elements").alias("pos", "element"))
+    elements = with_elements(payloads).select("*", F.posexplode_outer("elements").alias("pos", "element"))
     return elements.where(F.col("element.valid_time_gmt").isNotNull()).select(
         "fetch_id", "pos", *fetch, "element.valid_time_gmt", "element.obs_name", *map(weather_column, FIELDS)
     )

@@ -133,9 +133,9 @@ class RequestedWeather:
         timed = F.filter(F.transform("elements", sortable), lambda entry: entry["valid_time_gmt"].isNotNull())
         needed = months.where(F.col("observations") > 0).select(owner, "fetch_id", "timezone", "readings_before")
         bodies = with_elements(self._payloads.join(needed.select("fetch_id").distinct(), "fetch_id", "semi"), as_text)
-        arrays = bodies.select("fetch_id", "location_key", F.sort_array(timed).alias("entries")).join(needed, "fetch_id")
+        arrays = bodies.select("fetch_id", "location_key", F.sort_array(timed).alias("entries"))
         readings = (
-            fan_out(arrays, owner, "fetch_id")
+            fan_out(arrays.join(needed, "fetch_id"), owner, "fetch_id")
             .select("*", F.posexplode_outer("entries").alias("rank", "entry"))
             .select("*", "entry.*")
         )

@@ -21,7 +21,7 @@ from transitloom.operators.weather_series import daily_weather
 from transitloom.plans.archives import load_archives
 from transitloom.plans.counts import load_clean_trips, load_cleaned
 from transitloom.sources.tables import read_table
-from transitloom.workspace import Output, concurrently, stage, stage_all
+from transitloom.workspace import Output, as_lookups, concurrently, stage
 
 
 def load_schedules(spark: SparkSession, tables: str, policies: tuple[str, ...] = ("forward",)) -> CountedSchedules:
@@ -71,18 +71,20 @@ def apc_schedule_merge(spark: SparkSession, tables: str, output: str | None = No
 def apc_timetable_agreement(spark: SparkSession, tables: str) -> DataFrame:
     """Measure which timeline policy picks the schedule that the buses really ran."""
     schedules = load_schedules(spark, tables, POLICIES)
-    trips, running = stage_all(timetable.declared_trips(schedules.archives), schedules.running_services())
+    trips, running = as_lookups(timetable.declared_trips(schedules.archives), schedules.running_services())
     counted = load_cleaned(spark, tables).select(*TRIP).distinct()
     return schedule_match.timetable_agreement(counted, schedules.daily, trips, running)
 
 
 def apc_service_delivered(spark: SparkSession, tables: str) -> DataFrame:
     """Reconcile scheduled trips with counted trips per route and day."""
-    schedules = load_schedules(spark, tables)
-    audit = cleaning.audit_trips(read_table(spark, tables, "apc_records"))
-    return schedule_match.service_delivered(
-        *stage_all(audit, timetable.trips(schedules.archives), schedules.running_services())
+    schedules, audit = concurrently(
+        spark,
+        lambda: load_schedules(spark, tables),
+        lambda: stage(cleaning.audit_trips(read_table(spark, tables, "apc_records"))),
     )
+    trips, running = as_lookups(timetable.trips(schedules.archives), schedules.running_services())
+    return schedule_match.service_delivered(audit, trips, running)
 
 
 def apc_version_ridership(spark: SparkSession, tables: str) -> DataFrame:

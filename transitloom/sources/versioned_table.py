@@ -124,7 +124,8 @@ class VersionedTable:
     def _write(self, rows: DataFrame, folder: str) -> list[str]:
         shaped = rows.to(self._schema)
         if self._is_cut:
-            parquet_writer(cluster_for_write(shaped.withColumn(_PART, self._part), [_PART])).save(folder, partitionBy=_PART)
+            clustered = cluster_for_write(shaped.withColumn(_PART, self._part), [_PART])
+            parquet_writer(clustered).save(folder, partitionBy=_PART)
         else:
             parquet_writer(shaped).save(f"{folder}/{_PART}=0")
         return self._parts_in(folder)

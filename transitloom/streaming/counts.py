@@ -8,7 +8,6 @@ from transitloom.functions.dates import week_number
 from transitloom.functions.numbers import total
 from transitloom.operators.cleaning import TRIP, complete_trips, drop_overloads, filled
 from transitloom.sources.count_dataset import CountDataset
-from transitloom.sources.versioned_table import VersionedTable
 from transitloom.streaming.job import StreamJob
 from transitloom.streaming.ledger import LEDGER_KEYS, RecordLedger
 from transitloom.workspace import Output
@@ -37,7 +36,9 @@ class PublishedCounts(StreamJob):
 class HourlyBoardings(StreamJob):
     """Keeps ``hourly_boardings``: records, boardings and alightings per route and wall-clock hour."""
 
-    inputs = {"apc_records": [*LEDGER_KEYS, "agency", "route_id", "arrival_time", "boardings", "alightings", "overload_id"]}
+    inputs = {
+        "apc_records": [*LEDGER_KEYS, "agency", "route_id", "arrival_time", "boardings", "alightings", "overload_id"]
+    }
 
     def __init__(self, output: Output):
         super().__init__(output)
@@ -46,7 +47,7 @@ class HourlyBoardings(StreamJob):
             agency STRING, route_id STRING, hour_start TIMESTAMP_NTZ,
             records BIGINT, boardings BIGINT, alightings BIGINT
         """
-        self.hours = VersionedTable(self.spark, output.path("hourly_boardings"), schema, week_number(F.col("hour_start")))
+        self.hours = self.table("hourly_boardings", schema, week_number(F.col("hour_start")))
 
     def source(self, landing: str) -> DataFrame:
         timed = drop_overloads(super().source(landing)).where(filled("route_id", "arrival_time"))
@@ -68,7 +69,9 @@ class HourlyBoardings(StreamJob):
 class CompleteTrips(StreamJob):
     """Keeps ``complete_trips``. A late record can fill a hole and admit a trip, or spoil and withdraw it."""
 
-    inputs = {"apc_records": ["record_id", *TRIP, "stop_sequence", "disrupted", "boardings", "received_at", "overload_id"]}
+    inputs = {
+        "apc_records": ["record_id", *TRIP, "stop_sequence", "disrupted", "boardings", "received_at", "overload_id"]
+    }
 
     def __init__(self, output: Output):
         super().__init__(output)
@@ -77,7 +80,7 @@ class CompleteTrips(StreamJob):
             agency STRING, transit_date DATE, route_id STRING, trip_id STRING, records BIGINT,
             first_sequence INT, last_sequence INT, boardings BIGINT, last_received_at TIMESTAMP_NTZ
         """
-        self.trips = VersionedTable(self.spark, output.path("complete_trips"), schema, week_number(F.col("transit_date")))
+        self.trips = self.table("complete_trips", schema, week_number(F.col("transit_date")))
 
     def source(self, landing: str) -> DataFrame:
         return drop_overloads(super().source(landing)).where(filled(*TRIP))
@@ -113,7 +116,7 @@ class VehicleSessions(StreamJob):
         """
         # A session is filed under the last week in which a record could still extend it.
         open_until = F.col("session_end") + F.expr(f"INTERVAL {SESSION_GAP_SECONDS} SECONDS")
-        self.sessions = VersionedTable(self.spark, output.path("vehicle_sessions"), schema, week_number(open_until))
+        self.sessions = self.table("vehicle_sessions", schema, week_number(open_until))
 
     def source(self, landing: str) -> DataFrame:
         return super().source(landing).where(filled("vehicle_id", "arrival_time"))

@@ -8,7 +8,7 @@ from transitloom.operators.downloads import DOWNLOAD
 from transitloom.operators.listings import classify_links, download_links
 from transitloom.sources.html_anchors import read_anchors
 from transitloom.sources.timeline_store import TimelineStore
-from transitloom.sources.versioned_table import VersionedTable, hash_bucket
+from transitloom.sources.versioned_table import hash_bucket
 from transitloom.streaming.job import StreamJob
 from transitloom.workspace import Output
 
@@ -40,13 +40,9 @@ class NewLinks(StreamJob):
     def __init__(self, output: Output):
         super().__init__(output)
         link = "agency STRING, link_date DATE, link_url STRING"
-        self.announcements = VersionedTable(self.spark, output.path("announcements"), f"{link}, batch STRING")
-        self.sightings = VersionedTable(
-            self.spark,
-            output.path("sightings"),
-            f"{link}, first_seen_at TIMESTAMP_NTZ, last_seen_at TIMESTAMP_NTZ, fetches BIGINT",
-            hash_bucket("agency"),
-        )
+        self.announcements = self.table("announcements", f"{link}, batch STRING")
+        seen = "first_seen_at TIMESTAMP_NTZ, last_seen_at TIMESTAMP_NTZ, fetches BIGINT"
+        self.sightings = self.table("sightings", f"{link}, {seen}", hash_bucket("agency"))
 
     def absorb(self, batch: DataFrame, label: str) -> None:
         shown = download_links(classify_links(read_anchors(batch))).groupBy(*DOWNLOAD)

@@ -3,10 +3,11 @@
 import abc
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from transitloom.sources.tables import read_arrivals
+from transitloom.sources.versioned_table import VersionedTable
 from transitloom.workspace import Output, staging_scope
 
 
@@ -25,6 +26,10 @@ class StreamJob(abc.ABC):
         self.spark = output.spark
         self.output = output
 
+    def table(self, name: str, schema: str, part: Column | None = None) -> VersionedTable:
+        """Open one of the job's stored tables."""
+        return VersionedTable(self.spark, self.output.path(name), schema, part)
+
     def arrivals(self, landing: str, table: str) -> DataFrame:
         """The stream of one input table's rows."""
         return read_arrivals(self.spark, f"{landing}/{table}", table).select(*self.inputs[table])

@@ -1,5 +1,7 @@
 """Streaming jobs over arriving weather responses."""
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -11,7 +13,6 @@ from transitloom.operators.weather import FIELDS, READING
 from transitloom.operators.weather_match import with_daily_weather
 from transitloom.operators.weather_series import daily_weather
 from transitloom.sources.tables import SCHEMAS
-from transitloom.sources.versioned_table import VersionedTable
 from transitloom.sources.weather_store import PERIOD_WEEKS, READING_SCHEMA, WeatherStore, reading_period
 from transitloom.streaming.job import StreamJob
 from transitloom.streaming.ledger import LEDGER_KEYS, RecordLedger
@@ -25,12 +26,8 @@ class WeatherUpsert(StreamJob):
 
     def __init__(self, output: Output):
         super().__init__(output)
-        self.readings = VersionedTable(
-            self.spark, output.path("weather"), f"{READING_SCHEMA}, fetches BIGINT", reading_period()
-        )
-        self.rejected = VersionedTable(
-            self.spark, output.path("rejected_payloads"), f"{SCHEMAS['weather_payloads']}, reason STRING"
-        )
+        self.readings = self.table("weather", f"{READING_SCHEMA}, fetches BIGINT", reading_period())
+        self.rejected = self.table("rejected_payloads", f"{SCHEMAS['weather_payloads']}, reason STRING")
 
     def absorb(self, batch: DataFrame, label: str) -> None:
         incoming = weather.one_per_fetch(weather.observations(batch)).withColumn("fetches", F.lit(1))
@@ -62,7 +59,7 @@ class DailyCountsWithWeather(StreamJob):
             agency STRING, transit_date DATE, records BIGINT, boardings BIGINT,
             readings BIGINT, mean_tempf DOUBLE, precip DOUBLE
         """
-        self.days = VersionedTable(self.spark, output.path("daily"), schema, week_number(F.col("transit_date")))
+        self.days = self.table("daily", schema, week_number(F.col("transit_date")))
 
     def source(self, landing: str) -> DataFrame:
         counts = drop_overloads(self.arrivals(landing, "apc_records"))
@@ -94,6 +91,6 @@ class DailyCountsWithWeather(StreamJob):
         return self.days.read()
 
 
-def _periods_of(weeks) -> set[int]:
+def _periods_of(weeks: Iterable[int]) -> set[int]:
     """The periods that can hold readings of these weeks' local days, which reach into the weeks around."""
     return {(week + step) // PERIOD_WEEKS for week in weeks for step in (-1, 0, 1)}

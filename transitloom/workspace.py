@@ -94,6 +94,11 @@ def stage_all(*tables: DataFrame) -> list[DataFrame]:
     return concurrently(tables[0].sparkSession, *(partial(stage, rows) for rows in tables))
 
 
+def as_lookups(*tables: DataFrame) -> list[DataFrame]:
+    """`as_lookup` for several independent tables at once."""
+    return concurrently(tables[0].sparkSession, *(partial(as_lookup, rows) for rows in tables))
+
+
 class Output:
     """The folder in which one job keeps its tables, each in a subfolder with a fixed name."""
 
