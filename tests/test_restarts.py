@@ -104,8 +104,9 @@ def test_the_archive_stream_quarantines_unusable_archives(spark, built, tmp_path
     assert_rows(TimelineStore(Output(spark, str(tmp_path))).rejected.read(), rejected)
 
 
-def test_a_refreshed_timeline_equals_a_rebuild_and_stays_so(spark, built, tmp_path):
-    run_with_a_stop(spark, built, "feed_timeline_refresh", tmp_path, commit=4)
+@pytest.mark.parametrize("commit", [4, 6])
+def test_a_refreshed_timeline_equals_a_rebuild_and_stays_so(spark, built, tmp_path, commit):
+    run_with_a_stop(spark, built, "feed_timeline_refresh", tmp_path, commit)
     assert JOBS["feed_timeline_refresh"](spark, built.folder, str(tmp_path)).isEmpty()
     rebuilt = [row.without("output", "gtfs_file_date") for row in listings.refreshed_timeline(built)]
     assert_rows(TimelineStore(Output(spark, str(tmp_path))).timeline.read(), rebuilt)

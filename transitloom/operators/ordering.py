@@ -62,8 +62,18 @@ class BySize:
         table as ``counted`` whose groups are at least as long.
         """
         counted = rows if counted is None else counted
-        if not _may_hold_long_group(counted):
+        return cls._separate(rows, keys, counted) if _may_hold_long_group(counted) else cls(rows)
+
+    @classmethod
+    def of_staged(cls, rows: DataFrame, keys: Sequence[str]) -> "BySize":
+        """Like `of`, for costly rows that no stored table stands in for: they are computed only once."""
+        if not _may_hold_long_group(rows):
             return cls(rows)
+        staged, number = stage_measured(rows, F.count("*"))
+        return cls._separate(staged, keys, staged) if number > max_group_rows(rows.sparkSession) else cls(staged)
+
+    @classmethod
+    def _separate(cls, rows: DataFrame, keys: Sequence[str], counted: DataFrame) -> "BySize":
         sizes = counted.groupBy(*(F.col(key).alias(f"_long_{key}") for key in keys)).count()
         found, number = stage_measured(sizes.where(F.col("count") > max_group_rows(rows.sparkSession)), F.count("*"))
         if not number:
@@ -96,13 +106,9 @@ class Ordering:
     order: Sequence[Column | str]
 
     def apply(self, rows: DataFrame | BySize, steps: Steps) -> DataFrame:
-        """Run steps that use this ordering, splitting the groups that are too long for one task.
-
-        Rows that are not yet separated by size are staged and counted, unless they are too few to matter.
-        """
-        if isinstance(rows, DataFrame):
-            rows = BySize.of(stage(rows), self.keys) if _may_hold_long_group(rows) else BySize(rows)
-        return self.split_long(rows).map(steps).together()
+        """Run steps that use this ordering, splitting the groups that are too long for one task."""
+        lots = rows if isinstance(rows, BySize) else BySize.of_staged(rows, self.keys)
+        return self.split_long(lots).map(steps).together()
 
     def split_long(self, rows: BySize) -> BySize:
         """`split` the long groups only."""

@@ -44,8 +44,9 @@ class TimelineStore:
             self._spark,
             lambda: self.catalog.replace(parts, versions),
             lambda: self.rejected.replace(self.rejected.parts, rejected),
-            lambda: self.timeline.replace(parts, _resolve_again(before, versions, arrived)),
         )
+        # The timeline is committed last, so that a stopped update still finds and reports its changes.
+        self.timeline.replace(parts, _resolve_again(before, self.catalog.read(parts), arrived))
         return timeline_changes(before, self.timeline.read(parts))
 
 
