@@ -6,8 +6,8 @@ import pytest
 
 from tests.odd_tables import odd_tables
 from tests.support import Tables, write_tables
-from transitloom import partitioning
 from transitloom.operators.ordering import MAX_GROUP_ROWS
+from transitloom.partitioning import TINY_INPUT_BYTES
 from transitloom.session import build_session
 
 
@@ -20,27 +20,23 @@ def pytest_addoption(parser):
     parser.addoption("--as-if-large", action="store_true", help="use the plans for large inputs in every test")
 
 
-def pytest_configure(config):
-    if config.getoption("as_if_large"):
-        partitioning.TINY_BYTES = partitioning.SMALL_BYTES_PER_CORE = 0
-
-
 def pytest_generate_tests(metafunc):
     if "tables" in metafunc.fixturenames:
         metafunc.parametrize("tables", metafunc.config.getoption("tables").split(","), indirect=True)
 
 
 @pytest.fixture(scope="session")
-def spark(tmp_path_factory):
+def spark(pytestconfig, tmp_path_factory):
     """A session in a zone with daylight saving, so that any dependence on the session's zone shows."""
     settings = {
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.session.timeZone": "Australia/Adelaide",
-        "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         "spark.driver.memory": "6g",
         "spark.log.level": "ERROR",
     }
+    if pytestconfig.getoption("as_if_large"):
+        settings[TINY_INPUT_BYTES] = "0"
     session = build_session("local[*]", settings)
     yield session
     session.stop()
@@ -95,7 +91,6 @@ def settings(spark):
 
 
 @pytest.fixture
-def tiny_tasks(settings, monkeypatch):
+def tiny_tasks(settings):
     """Make every input count as large, and every group of more than four rows as too long for one task."""
-    monkeypatch.setattr(partitioning, "TINY_BYTES", 0)
-    settings({MAX_GROUP_ROWS: "4"})
+    settings({TINY_INPUT_BYTES: "0", MAX_GROUP_ROWS: "4"})

@@ -77,4 +77,4 @@ def test_a_slice_reads_only_its_own_folders(spark, built, tmp_path):
     dataset.publish(read_table(spark, built.folder, "apc_records"))
     rows = dataset.read_slice(day("09-12"), day("09-13"), ["18"])
     assert rows.inputFiles() and all("/month=9/day=12/" in file for file in rows.inputFiles())
-    assert re.search(r"PartitionFilters: .*route_id#\d+ = 18", plan_of(rows))
+    assert re.search(r"PartitionFilters: .*route_id#\d+.* = 18", plan_of(rows))

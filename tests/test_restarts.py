@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tests.brute_force import feeds, listings
 from tests.expected import expected_rows
-from tests.support import assert_rows, collect, day, files_under
+from tests.support import assert_rows, collect, day, files_under, frame
 from transitloom import storage
 from transitloom.jobs import JOBS
 from transitloom.plans import counts_sql, weather_sql
@@ -146,6 +146,15 @@ def test_publishing_again_replaces_only_the_partitions_it_writes(spark, built, t
     assert_rows(dataset.read(), built.sql(counts_sql.DISTINCT_RECORDS))
 
 
+def test_any_route_id_survives_the_folders(spark, tmp_path):
+    routes = [None, "", " ", "__HIVE_DEFAULT_PARTITION__", "__encoded__+%41", "null", "1.0", "a=b:c%20", "..", "Süd*"]
+    rows = [dict(record_id=n, year=2023, month=9, day=12, route_id=route) for n, route in enumerate(routes)]
+    records, dataset = frame(spark, "apc_records", rows), CountDataset(spark, str(tmp_path))
+    dataset.publish(records)
+    assert_rows(dataset.read(), collect(records))
+    assert [row.route_id for row in collect(dataset.read_slice(day("09-12"), day("09-12"), [""]))] == [""]
+
+
 def test_rolling_expires_old_days_and_leaves_the_others_alone(spark, built, tmp_path):
     records, dataset = read_table(spark, built.folder, "apc_records"), RollingDataset(spark, str(tmp_path))
     dataset.roll(records, day("10-23"))
@@ -178,3 +187,12 @@ def test_a_versioned_table_changes_in_whole_steps(spark, tmp_path):
     assert sorted(row.id for row in collect(snapshot)) == list(range(6))
     assert sorted(row.id for row in collect(reopened().read())) == [2, 5, 7]
     assert (reopened().version, reopened().parts, len(reopened().superseded_folders())) == (2, [1, 2], 3)
+
+
+def test_compacting_keeps_the_rows(spark, tmp_path):
+    table = VersionedTable(spark, str(tmp_path), "id BIGINT", F.col("id") % 2)
+    for first in (0, 1, 2, 4):
+        table.append(spark.range(first, first + 1))
+    table.compact(max_folders=2)
+    assert sorted(row.id for row in collect(table.read())) == [0, 1, 2, 4]
+    assert len(table.read().inputFiles()) == 2

@@ -22,10 +22,25 @@ def test_a_scope_removes_only_what_was_staged_inside_it(spark):
     with staging_scope(spark):
         inside = list(map(folder_of, stage_all(spark.range(3), spark.range(4))))
         result = folder_of(Output(spark).write("numbers", spark.range(3)))
-    assert all(folder.is_relative_to(spark.conf.get("spark.checkpoint.dir")) for folder in [earlier, result, *inside])
+    assert all(folder.is_relative_to(urlsplit(shared_folder(spark)).path) for folder in [earlier, result, *inside])
     assert [folder.exists() for folder in [earlier, result, *inside]] == [True, True, False, False]
 
 
+def test_a_job_rewrites_its_own_table_but_no_other_folder(spark, tmp_path):
+    output = Output(spark, str(tmp_path))
+    output.write("numbers", spark.range(3))
+    assert output.write("numbers", spark.range(2)).count() == 2
+    (tmp_path / "notes").mkdir()
+    with pytest.raises(FileExistsError):
+        output.write("notes", spark.range(1))
+
+
+def test_a_local_session_without_a_shared_folder_gets_one():
+    chosen = []
+    context = types.SimpleNamespace(master="local[2]", getCheckpointDir=lambda: None, setCheckpointDir=chosen.append)
+    assert [shared_folder(types.SimpleNamespace(sparkContext=context, conf={}))] == chosen
+
+
 def test_a_cluster_must_name_a_shared_folder():
     context = types.SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):

@@ -40,12 +40,12 @@ def freely_dated_links(anchors: DataFrame) -> DataFrame:
     A numeric date that reads both ways is ``ambiguous``. It follows the unambiguous dates that the same
     site writes with the same separator; failing those, only slashes mean month first.
     """
-    links = plain_anchors(anchors).where(~F.col("is_page"))
+    links = plain_anchors(anchors).where(~F.col("is_page")).withColumn("fixed", written_date(F.col("text")))
     words = F.trim(F.regexp_replace(F.lower("text"), rf"(?U)\s*(?:{_TIME_OF_DAY}|\s)\s*", " "))
     text = F.col("words")
     first, separator, second, year = (F.regexp_extract(text, _YEAR_LAST, group) for group in range(1, 5))
     year = F.when(F.length(year) == 2, F.concat(F.lit("20"), year)).otherwise(year)
-    readings = links.withColumn("words", words).select(
+    readings = links.withColumn("words", F.when(F.col("fixed").isNull(), words)).select(
         "url",
         "pos",
         "agency",
@@ -53,7 +53,7 @@ def freely_dated_links(anchors: DataFrame) -> DataFrame:
         "link_url",
         site_of(F.col("url")).alias("site"),
         separator.alias("separator"),
-        written_date(F.col("text")).alias("fixed"),
+        "fixed",
         _year_first(text).alias("year_first"),
         _with_month_name(text, _month_numbers(anchors.sparkSession)).alias("month_name"),
         real_date(year, second, first).alias("day_first"),

@@ -13,15 +13,12 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from transitloom.partitioning import input_bytes
-from transitloom.workspace import stage, stage_measured
+from transitloom.partitioning import is_tiny, parallel_tasks
+from transitloom.workspace import stage_measured
 
 MAX_GROUP_ROWS = "spark.transitloom.maxGroupRows"
 DEFAULT_MAX_GROUP_ROWS = 250_000
 
-# An input with fewer stored bytes than this per allowed group row is too small to be worth counting.
-_STORED_BYTES_PER_ROW = 64
-
 PIECE = "_piece"
 
 Steps = Callable[[DataFrame], DataFrame]
@@ -32,10 +29,6 @@ def max_group_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(MAX_GROUP_ROWS, str(DEFAULT_MAX_GROUP_ROWS)))
 
 
-def _may_hold_long_group(rows: DataFrame) -> bool:
-    return input_bytes(rows) > max_group_rows(rows.sparkSession) * _STORED_BYTES_PER_ROW
-
-
 def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
     """Keep the first row of each key. Spark drops the losers before the shuffle, so hot keys are cheap."""
     rank = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
@@ -62,12 +55,12 @@ class BySize:
         table as ``counted`` whose groups are at least as long.
         """
         counted = rows if counted is None else counted
-        return cls._separate(rows, keys, counted) if _may_hold_long_group(counted) else cls(rows)
+        return cls(rows) if is_tiny(counted) else cls._separate(rows, keys, counted)
 
     @classmethod
     def of_staged(cls, rows: DataFrame, keys: Sequence[str]) -> "BySize":
         """Like `of`, for costly rows that no stored table stands in for: they are computed only once."""
-        if not _may_hold_long_group(rows):
+        if is_tiny(rows):
             return cls(rows)
         staged, number = stage_measured(rows, F.count("*"))
         return cls._separate(staged, keys, staged) if number > max_group_rows(rows.sparkSession) else cls(staged)
@@ -116,8 +109,7 @@ class Ordering:
 
     def split(self, rows: DataFrame) -> DataFrame:
         """Cut every group into consecutive pieces, numbered upwards in the column `PIECE`."""
-        pieces = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        ranged = rows.repartitionByRange(pieces, *self.keys, *self.order)
+        ranged = rows.repartitionByRange(parallel_tasks(rows), *self.keys, *self.order)
         return ranged.withColumn(PIECE, F.spark_partition_id())
 
     def previous(self, rows: DataFrame, **values: Column) -> DataFrame:

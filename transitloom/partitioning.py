@@ -1,14 +1,12 @@
-"""Partitioning choices that depend on how much data a DataFrame reads."""
+"""Partitioning choices that depend on how much data a DataFrame reads. None of them changes a result."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, DataFrameWriter
 
-# Below this many stored bytes per core, Spark's own splits and coalescing tend to leave cores idle.
-SMALL_BYTES_PER_CORE = 32 * 2**20
-
 # One task could handle this many stored bytes alone, so even the worst skew in them does no harm.
-TINY_BYTES = 16 * 2**20
+TINY_INPUT_BYTES = "spark.transitloom.tinyInputBytes"
+DEFAULT_TINY_INPUT_BYTES = 16 * 2**20
 
 # Several waves of tasks even out inputs of very unequal size, such as archives.
 _BYTES_PER_WAVE = 2 * 2**20
@@ -25,13 +23,13 @@ def input_bytes(rows: DataFrame) -> int:
 
 def is_tiny(rows: DataFrame) -> bool:
     """Whether the rows come from so little data that a further job would cost more than it could save."""
-    return input_bytes(rows) < TINY_BYTES
+    return input_bytes(rows) < _tiny_bytes(rows)
 
 
 def spread(rows: DataFrame) -> DataFrame:
-    """Deal a small input out to all cores before costly parsing. A large one is not shuffled."""
+    """Deal rows out to all cores before costly parsing, unless the input has enough splits of its own."""
     per_core = input_bytes(rows) / _cores(rows)
-    if per_core >= SMALL_BYTES_PER_CORE:
+    if per_core >= _tiny_bytes(rows):
         return rows
     return rows.repartition(_cores(rows) * min(1 + int(per_core / _BYTES_PER_WAVE), _MAX_WAVES))
 
@@ -49,9 +47,7 @@ def fan_out(rows: DataFrame, *keys: str) -> DataFrame:
 
 def cluster_for_write(rows: DataFrame, folders: Sequence[str]) -> DataFrame:
     """Bring each folder's rows together so that it gets few files; an oversized folder is split."""
-    if is_tiny(rows):
-        return rows.repartition(_cores(rows), *folders)
-    return rows.hint("rebalance", *folders)
+    return fan_out(rows, *folders) if is_tiny(rows) else rows.hint("rebalance", *folders)
 
 
 def parquet_writer(rows: DataFrame) -> DataFrameWriter:
@@ -62,5 +58,9 @@ def parquet_writer(rows: DataFrame) -> DataFrameWriter:
     return writer.options(**{"parquet.block.row.count.limit": 500, "parquet.page.size.row.check.min": 1})
 
 
+def _tiny_bytes(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get(TINY_INPUT_BYTES, str(DEFAULT_TINY_INPUT_BYTES)))
+
+
 def _cores(rows: DataFrame) -> int:
     return rows.sparkSession.sparkContext.defaultParallelism

@@ -59,7 +59,7 @@ def learn_arrival_delay(spark: SparkSession, tables: str, output: str | None = N
     is_test = in_test_days(read_table(spark, tables, "apc_records"))
     trips, baseline = stage_measured(
         delays.running_trips(load_clean_trips(spark, tables)),
-        F.percentile(F.when(~is_test, F.col("actual_seconds")), 0.5),
+        F.percentile_approx(F.when(~is_test, F.col("actual_seconds")), 0.5),
     )
     model = out.write("model", delays.fit_drifts(trips.where(~is_test)))
     forecast = delays.predict_delays(model, trips.where(is_test))

@@ -3,13 +3,14 @@
 import datetime
 from collections.abc import Collection
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from transitloom import storage
 from transitloom.operators.cleaning import unseen_records
 from transitloom.partitioning import cluster_for_write
+from transitloom.sources.folder_names import from_folder_value, to_folder_value
 from transitloom.sources.tables import SCHEMAS, empty_table
 
 FOLDERS = ["year", "month", "day", "route_id"]
@@ -74,10 +75,12 @@ class CountDataset:
         if not present:
             return empty_table(self.spark, self._schema)
         reader = self.spark.read.schema(self._schema).option("basePath", self.root)
-        return reader.parquet(*present).select(*self._schema.names)
+        stored = reader.parquet(*present).select(*self._schema.names)
+        return stored.withColumn("route_id", from_folder_value(F.col("route_id")))
 
-    def _writer(self, records: DataFrame):
-        laid_out = cluster_for_write(records.select(*self._schema.names), FOLDERS)
+    def _writer(self, records: DataFrame) -> DataFrameWriter:
+        route = to_folder_value(self.spark, self.root, F.col("route_id"))
+        laid_out = cluster_for_write(records.select(*self._schema.names).withColumn("route_id", route), FOLDERS)
         return laid_out.write.format("parquet").partitionBy(*FOLDERS).option("path", self.root)
 
 

@@ -66,7 +66,7 @@ class VersionedTable:
         return label is not None and label == self._state["label"]
 
     def read(self, parts: Collection[int] | None = None) -> DataFrame:
-        """The current rows, of the given parts only if there are any. Later changes do not affect them."""
+        """The current rows, of all parts or only of the given ones. Later changes do not affect them."""
         return self._read(self._folders(self.parts if parts is None else parts))
 
     def read_latest_change(self) -> DataFrame:
@@ -110,6 +110,12 @@ class VersionedTable:
         changes, parts = self.stage_changes(changes)
         self.replace(parts, combine(self.read(parts).unionByName(changes)), label)
 
+    def compact(self, max_folders: int = 32) -> None:
+        """Rewrite the parts that appends have scattered over too many folders. The rows stay the same."""
+        scattered = [part for part in self.parts if len(self._folders([part])) > max_folders]
+        if scattered:
+            self.replace(scattered, self.read(scattered))
+
     def superseded_folders(self) -> list[str]:
         """Folders that the current version does not use. Ask while no writer is running."""
         current = set(self._folders(self.parts))

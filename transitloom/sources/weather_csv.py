@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from transitloom.operators.ordering import BySize, Ordering, max_group_rows
 from transitloom.partitioning import parallel_tasks
+from transitloom.sources.folder_names import from_folder_value, to_folder_value
 
 _SCHEMA = """
     Time STRING, tempf DOUBLE, dewPt STRING, rh STRING, wdir_cardinal STRING, wspd DOUBLE,
@@ -29,7 +30,8 @@ def write_exports(lines: DataFrame, root: str, lines_per_file: int = 1_000_000)
     block = F.floor((F.col("position") - 1) / lines_per_file)
     first_task = F.pmod(F.hash("export_name"), F.lit(tasks))
     task = F.when(block == 0, first_task).otherwise(tasks - 1 + F.least(block, F.lit(tasks))).cast("int")
-    ordered = lines.repartitionById(2 * tasks, task).sortWithinPartitions("export_name", "position")
+    named = lines.withColumn("export_name", to_folder_value(lines.sparkSession, root, F.col("export_name")))
+    ordered = named.repartitionById(2 * tasks, task).sortWithinPartitions("export_name", "position")
     writer = ordered.drop("position").write.partitionBy("export_name")
     writer.options(**_DIALECT, emptyValue="", partitionOverwriteMode="dynamic").csv(root, mode="overwrite")
 
@@ -43,4 +45,5 @@ def read_exports(spark: SparkSession, root: str) -> DataFrame:
     large_files = lines.where(F.col("_metadata.file_size") > _LINE_BYTES * max_group_rows(spark))
     exports = BySize.of(located, ordering.keys, counted=large_files)
     numbered = ordering.apply(exports, lambda rows: ordering.number(rows, "position", start=1))
-    return numbered.select("export_name", F.col("position").cast("int"), *lines.drop("export_name").columns)
+    name = from_folder_value(F.col("export_name")).alias("export_name")
+    return numbered.select(name, F.col("position").cast("int"), *lines.drop("export_name").columns)

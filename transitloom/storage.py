@@ -1,5 +1,6 @@
 """Folder listings and small marker files, on whichever file system Spark itself reads the path from."""
 
+import re
 import uuid
 
 from pyspark.sql import SparkSession
@@ -12,9 +13,9 @@ def locate(spark: SparkSession, path: str):
 
 
 def qualified_uri(spark: SparkSession, path: str) -> str:
-    """The path as an absolute URI, so that other libraries resolve it as Spark does."""
+    """The path as an absolute URI that Arrow resolves to the same place as Spark."""
     files, location = locate(spark, path)
-    return files.makeQualified(location).toUri().toASCIIString()
+    return re.sub("^s3a:", "s3:", files.makeQualified(location).toUri().toASCIIString())
 
 
 def exists(spark: SparkSession, path: str) -> bool:

@@ -29,6 +29,7 @@ class RecordLedger(VersionedTable):
     def admit(self, batch: DataFrame, label: str) -> DataFrame:
         """Enter a batch and return its records that were new; the same ones if the batch is repeated."""
         if not self.has_applied(label):
+            self.compact()
             known = self.read(self.parts_of(batch) if self.parts else [])
             self.append(unseen_records(batch.select(*self.columns), known), label)
         return self.read_latest_change()

@@ -34,7 +34,7 @@ def replay(job: StreamJob, tables: str, arrival_order: Mapping[str, Column], del
 
 
 def _cut(job: StreamJob, tables: str, name: str, order: Column, deliveries: int) -> None:
-    folder = job.output.path(f"deliveries/{name}")
+    folder = job.output.claim(f"deliveries/{name}")
     if storage.exists(job.spark, f"{folder}/_cut"):
         return
     rows = read_table(job.spark, tables, name)

@@ -32,8 +32,9 @@ def shared_folder(spark: SparkSession) -> str:
         return folder.rstrip("/")
     if context.master.partition("[")[0] != "local":
         raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="transitloom-"))
-    return context.getCheckpointDir()
+    folder = tempfile.mkdtemp(prefix="transitloom-")
+    context.setCheckpointDir(folder)
+    return folder
 
 
 def _new_folder(spark: SparkSession, kind: str) -> str:
@@ -110,6 +111,15 @@ class Output:
         """Where the named table lies."""
         return f"{self.folder}/{name}"
 
+    def claim(self, name: str) -> str:
+        """The path of a table that each run writes anew. A folder that no job of this library made is refused."""
+        mark = self.path(f"_tables/{name}")
+        if not storage.exists(self.spark, mark):
+            if storage.exists(self.spark, self.path(name)):
+                raise FileExistsError(f"{self.path(name)} was not written by a job; choose another output folder")
+            storage.make_folder(self.spark, mark)
+        return self.path(name)
+
     def within(self, name: str) -> "Output":
         """A subfolder that holds several tables of its own."""
         return Output(self.spark, self.path(name))
@@ -117,7 +127,7 @@ class Output:
     def write(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Save the rows as the named Parquet table and return them as read back."""
         laid_out = cluster_for_write(rows, partition_by) if partition_by else rows
-        parquet_writer(laid_out).save(self.path(name), mode="overwrite", partitionBy=list(partition_by) or None)
+        parquet_writer(laid_out).save(self.claim(name), mode="overwrite", partitionBy=list(partition_by) or None)
         return self.spark.read.schema(rows.schema).parquet(self.path(name)).select(*rows.columns)
 
     def write_values(self, name: str, **values: Any) -> DataFrame:
