@@ -17,7 +17,7 @@ def pytest_addoption(parser):
         default="built-0,sf0.01",
         help="comma-separated table sets: built-<seed> for generated odd rows, or a folder in TEST_DATA_DIR",
     )
-    parser.addoption("--as-if-large", action="store_true", help="use the plans for large inputs in every test")
+    parser.addoption("--setting", action="append", default=[], help="a further session setting, as key=value")
 
 
 def pytest_generate_tests(metafunc):
@@ -35,8 +35,7 @@ def spark(pytestconfig, tmp_path_factory):
         "spark.driver.memory": "6g",
         "spark.log.level": "ERROR",
     }
-    if pytestconfig.getoption("as_if_large"):
-        settings[TINY_INPUT_BYTES] = "0"
+    settings.update(setting.split("=", 1) for setting in pytestconfig.getoption("setting"))
     session = build_session("local[*]", settings)
     yield session
     session.stop()

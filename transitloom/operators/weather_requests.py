@@ -79,9 +79,11 @@ class RequestedWeather:
         self._requests = requests
         self._payloads = payloads
         manifest = request_manifest(requests)
-        wanted = payloads.join(as_lookup(manifest.select(*MONTH).distinct()), MONTH, "semi")
-        outcomes = weather.with_outcome(latest_fetches(wanted, MONTH))
-        months = manifest.join(as_lookup(outcomes.drop("body")), MONTH, "left")
+        # A month that n requests share is served in sqrt(n) lanes, so that no task unrolls it for them all.
+        demand = manifest.groupBy(*MONTH).agg(F.floor(F.sqrt(F.count("*"))).alias("lanes"))
+        latest = latest_fetches(payloads.drop("body"), MONTH).join(demand, MONTH)
+        self._fetches = payloads.join(stage(latest.select("fetch_id", "lanes")), "fetch_id")
+        months = manifest.join(as_lookup(weather.with_outcome(self._fetches).drop("body")), MONTH, "left")
         # Numbering goes month by month, so a request's readings never have to meet in one task.
         through = F.sum("observations").over(Window.partitionBy("request_id").orderBy("month_start"))
         self.months = stage(months.withColumn("readings_before", through - F.col("observations")))
@@ -125,17 +127,21 @@ class RequestedWeather:
         return empty.join(tries, MONTH, "left").fillna({"fetches": 0, "earlier_usable": False})
 
     def _history(self, months: DataFrame, owner: str, as_text: bool) -> DataFrame:
-        """Months travel to their requests as sorted arrays, so a popular one is unrolled by many tasks."""
+        """Months travel to their requests as sorted arrays, so single readings are never shuffled."""
 
         def sortable(element: Column, pos: Column) -> Column:
             return F.struct(element["valid_time_gmt"].alias("valid_time_gmt"), pos, element.alias("element"))
 
         timed = F.filter(F.transform("elements", sortable), lambda entry: entry["valid_time_gmt"].isNotNull())
-        needed = months.where(F.col("observations") > 0).select(owner, "fetch_id", "timezone", "readings_before")
-        bodies = with_elements(self._payloads.join(needed.select("fetch_id").distinct(), "fetch_id", "semi"), as_text)
-        arrays = bodies.select("fetch_id", "location_key", F.sort_array(timed).alias("entries"))
+        arrays = (
+            with_elements(self._fetches, as_text)
+            .select("fetch_id", "lanes", F.sort_array(timed).alias("entries"))
+            .select("fetch_id", F.explode(F.sequence(F.lit(0), F.col("lanes") - 1)).alias("lane"), "entries")
+        )
+        waiting = months.where(F.col("observations") > 0).withColumn("lane", F.pmod(F.xxhash64(owner), "lanes"))
         readings = (
-            fan_out(arrays.join(needed, "fetch_id"), owner, "fetch_id")
+            fan_out(arrays, "fetch_id", "lane")
+            .join(waiting, ["fetch_id", "lane"])
             .select("*", F.posexplode_outer("entries").alias("rank", "entry"))
             .select("*", "entry.*")
         )
