@@ -97,6 +97,9 @@ def test_dates_in_many_wordings(spark):
         "7 de enero de 2023": "01-07",
         "12 октября 2023 г.": "10-12",
         "2023年10月5日": "10-05",
+        "2023. október 6.": "10-06",
+        "２０２３年１０月７日": "10-07",
+        "٨ أكتوبر ٢٠٢٣": "10-08",
         "2023/10/5": "10-05",
         "Feed 20231005": "10-05",
         "15.4.2023": "04-15",

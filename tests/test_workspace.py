@@ -10,7 +10,7 @@ from tests.support import assert_rows, day
 from transitloom import cli
 from transitloom.jobs import JOBS
 from transitloom.plans import counts_sql
-from transitloom.workspace import Output, shared_folder, stage, stage_all, staging_scope
+from transitloom.workspace import MAX_BROADCAST_ROWS, Output, shared_folder, stage, stage_lookups, staging_scope
 
 
 def folder_of(rows):
@@ -20,12 +20,19 @@ def folder_of(rows):
 def test_a_scope_removes_only_what_was_staged_inside_it(spark):
     earlier = folder_of(stage(spark.range(3)))
     with staging_scope(spark):
-        inside = list(map(folder_of, stage_all(spark.range(3), spark.range(4))))
+        inside = list(map(folder_of, stage_lookups(spark.range(3), spark.range(4))))
         result = folder_of(Output(spark).write("numbers", spark.range(3)))
     assert all(folder.is_relative_to(urlsplit(shared_folder(spark)).path) for folder in [earlier, result, *inside])
     assert [folder.exists() for folder in [earlier, result, *inside]] == [True, True, False, False]
 
 
+@pytest.mark.parametrize(("rows", "broadcast"), [(100, True), (MAX_BROADCAST_ROWS + 1, False)])
+def test_a_lookup_is_broadcast_by_its_rows_and_not_only_by_its_files(spark, capsys, rows, broadcast):
+    (lookup,) = stage_lookups(spark.range(rows).selectExpr("id * 0 AS id"))
+    spark.range(10**9).join(lookup, "id", "left").explain()
+    assert ("Broadcast" in capsys.readouterr().out) == broadcast
+
+
 def test_a_job_rewrites_its_own_table_but_no_other_folder(spark, tmp_path):
     output = Output(spark, str(tmp_path))
     output.write("numbers", spark.range(3))

@@ -42,7 +42,7 @@ def recover_trips(tagged: DataFrame, trips: DataFrame, stop_times: DataFrame, ru
         "*", F.coalesce(*places).alias("place"), F.explode(F.sequence(slot - 1, slot + 1)).alias("slot")
     )
     candidates = (
-        searching.join(offered.withColumn("slot", _slot(F.col("planned"))), [*ARCHIVE, "place", "slot"])
+        searching.join(offered.withColumn("slot", _slot(F.col("planned"))).hint("merge"), [*ARCHIVE, "place", "slot"])
         .withColumn("offset_seconds", F.col("second") - F.col("planned"))
         .where(F.abs("offset_seconds") <= MAX_OFFSET_SECONDS)
         .where(_agree("route_id", "recovered_route_id") & _agree("direction_id", "planned_direction"))

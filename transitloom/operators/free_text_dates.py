@@ -1,5 +1,7 @@
 """Dates in link texts that the four fixed formats miss: other languages, numeric orders, relative words."""
 
+import string
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,7 +11,10 @@ from transitloom.operators.listings import plain_anchors
 from transitloom.workspace import as_lookup, stage
 
 # Languages whose month names are taken from Java's locale data. On a clash the earlier one wins.
-LANGUAGES = ("en", "fr", "de", "es", "it", "pt", "nl", "sv", "da", "nb", "fi", "pl", "ro", "tr", "ru", "uk")
+LANGUAGES = "en fr de es it pt nl sv da nb fi pl cs sk hu ro tr el ru uk bg id ar he fa hi".split()
+
+# The zeros of the Arabic, Persian, Devanagari and full-width digits.
+OTHER_ZEROS = (0x0660, 0x06F0, 0x0966, 0xFF10)
 
 # Words for days counted back from the day of the fetch, in English, French, German and Spanish.
 DAYS_BACK = {
@@ -41,7 +46,9 @@ def freely_dated_links(anchors: DataFrame) -> DataFrame:
     site writes with the same separator; failing those, only slashes mean month first.
     """
     links = plain_anchors(anchors).where(~F.col("is_page")).withColumn("fixed", written_date(F.col("text")))
-    words = F.trim(F.regexp_replace(F.lower("text"), rf"(?U)\s*(?:{_TIME_OF_DAY}|\s)\s*", " "))
+    other_digits = "".join(chr(zero + digit) for zero in OTHER_ZEROS for digit in range(10))
+    plain = F.translate(F.lower("text"), other_digits, string.digits * len(OTHER_ZEROS))
+    words = F.trim(F.regexp_replace(plain, rf"(?U)\s*(?:{_TIME_OF_DAY}|\s)\s*", " "))
     text = F.col("words")
     first, separator, second, year = (F.regexp_extract(text, _YEAR_LAST, group) for group in range(1, 5))
     year = F.when(F.length(year) == 2, F.concat(F.lit("20"), year)).otherwise(year)
@@ -96,7 +103,7 @@ def _with_month_name(text: Column, month_numbers: Column) -> Column:
     """
     years = F.regexp_extract_all(text, F.lit("(?<![0-9])[0-9]{4}(?![0-9])"), 0)
     days = F.regexp_extract_all(text, F.lit("(?<![0-9])[0-9]{1,2}(?![0-9])"), 0)
-    words = F.regexp_extract_all(text, F.lit(r"\p{L}+"), 0)
+    words = F.regexp_extract_all(text, F.lit(r"[\p{L}\p{M}]+"), 0)
     month = F.try_element_at(F.array_compact(F.transform(words, lambda word: month_numbers[word])), F.lit(-1))
     return F.when((F.size(years) == 1) & (F.size(days) == 1), real_date(F.get(years, 0), month, F.get(days, 0)))
 

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from transitloom.operators.ordering import first_per_key
 from transitloom.partitioning import is_tiny
-from transitloom.workspace import stage, stage_measured
+from transitloom.workspace import stage, stage_lookup, stage_measured
 
 STOP = ["agency", "stop_id"]
 RUN = ["agency", "trip_id"]
@@ -52,7 +52,7 @@ def _search(calls: DataFrame, name: str, start: int, on_boarding: Column, on_lea
         frontier = reached.where("improved")
         boarded = calls.join(frontier, STOP).where(on_boarding.isNotNull()).select(*RUN).distinct()
         offers = (
-            (calls if is_tiny(calls) else calls.join(stage(boarded), RUN, "semi"))
+            (calls if is_tiny(calls) else calls.join(stage_lookup(boarded), RUN, "semi"))
             .join(frontier, STOP, "left")
             .withColumn("aboard", F.min(on_boarding).over(earlier_calls))
             .select(*STOP, on_leaving.alias("offer"))

@@ -14,7 +14,7 @@ from transitloom.operators.timetable import SCHEDULED_TRIP, SERVICE
 from transitloom.operators.timetable_reports import operable_trips
 from transitloom.operators.versions import POLICIES
 from transitloom.partitioning import is_tiny
-from transitloom.workspace import as_lookup, as_lookups, stage
+from transitloom.workspace import as_lookup, stage, stage_lookup, stage_lookups
 
 COUNTED_DAY = ["agency", "transit_date"]
 
@@ -31,7 +31,8 @@ class CountedSchedules:
         summaries = catalog.build_catalog(archives.join(as_lookup(days.select("agency").distinct()), "agency", "semi"))
         windows = versions.policy_windows(stage(catalog.usable_versions(summaries)), policies)
         self._archives = archives
-        self.daily = stage(versions.versions_on(days, windows).withColumnRenamed("service_date", "transit_date"))
+        daily = versions.versions_on(days, windows)
+        self.daily = stage_lookup(daily.withColumnRenamed("service_date", "transit_date"))
 
     def in_force(self) -> DataFrame:
         """One row per counted day and ``policy`` that has a version, which is ``gtfs_file``."""
@@ -40,8 +41,9 @@ class CountedSchedules:
     @cached_property
     def archives(self) -> DataFrame:
         """The archives in force on a counted day, staged if that saves reading many others again."""
-        chosen = catalog.select_archives(self._archives, self.in_force())
-        return chosen if is_tiny(chosen) else stage(chosen)
+        if is_tiny(self._archives):
+            return catalog.select_archives(self._archives, self.in_force())
+        return stage(catalog.select_archives(self._archives, stage_lookup(self.in_force().select(*ARCHIVE).distinct())))
 
     def running_services(self) -> DataFrame:
         """The services that run on each counted day in the archives in force on that day."""
@@ -56,7 +58,7 @@ class CountedSchedules:
 def merge_with_timetable(tagged: DataFrame, archives: DataFrame) -> DataFrame:
     """Look up each tagged record's service, planned arrival and stop, and say how well it matches."""
     call = [*SCHEDULED_TRIP, "stop_sequence"]
-    trips, calls, stops = as_lookups(
+    trips, calls, stops = stage_lookups(
         timetable.declared_trips(archives).select(*SCHEDULED_TRIP, "service_id", F.lit(True).alias("declared")),
         first_per_key(timetable.stop_times(archives), call, ["row_no"]).select(
             *call, "row_no", "arrival_seconds", F.col("stop_id").alias("planned_stop")

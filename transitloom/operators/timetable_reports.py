@@ -8,7 +8,7 @@ from transitloom.operators import timetable
 from transitloom.operators.catalog import ARCHIVE
 from transitloom.operators.ordering import BySize, Ordering
 from transitloom.operators.timetable import CALENDARS, SCHEDULED_TRIP, SERVICE
-from transitloom.workspace import as_lookup, stage
+from transitloom.workspace import as_lookup, stage_lookup
 
 _ID_COLUMNS = ("stop_id", "trip_id", "route_id", "service_id")
 _PROBLEMS = [
@@ -135,7 +135,7 @@ def scheduled_service(trips: DataFrame, running: DataFrame) -> DataFrame:
     day = [*ARCHIVE, "service_date"]
     sets = running.groupBy(*day).agg(*_set_fingerprint(F.col("service_id")))
     model_day = F.min("service_date").over(Window.partitionBy(*ARCHIVE, "print_0", "print_1"))
-    days = stage(sets.select(*day, model_day.alias("model_day")))
+    days = stage_lookup(sets.select(*day, model_day.alias("model_day")))
     models = running.join(days.where(F.col("service_date") == F.col("model_day")), day)
 
     def event(second: str, change: int) -> Column:

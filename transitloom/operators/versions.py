@@ -7,7 +7,7 @@ from transitloom.functions.dates import date_in_name, days_between
 from transitloom.operators.catalog import ARCHIVE
 from transitloom.operators.timeline import backward_timeline, forward_timeline
 from transitloom.partitioning import fan_out
-from transitloom.workspace import as_lookup, stage
+from transitloom.workspace import as_lookup, stage, stage_lookup
 
 POLICIES = ("forward", "backward")
 AGENCY_DAY = ["agency", "service_date"]
@@ -76,7 +76,7 @@ def tag_with_version(facts: DataFrame, resolved: DataFrame, date_column: str) ->
     days = stage(facts.select("agency", F.col(date_column).alias("service_date")).distinct())
     windows = validity_windows(resolved).withColumn("policy", F.lit("forward"))
     lookup = forward_versions(versions_on(days, windows)).withColumnRenamed("service_date", date_column)
-    return facts.join(stage(lookup), ["agency", date_column], "left").select(*facts.columns, "gtfs_file")
+    return facts.join(stage_lookup(lookup), ["agency", date_column], "left").select(*facts.columns, "gtfs_file")
 
 
 def forward_versions(daily: DataFrame) -> DataFrame:

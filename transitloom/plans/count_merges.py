@@ -21,7 +21,7 @@ from transitloom.operators.weather_series import daily_weather
 from transitloom.plans.archives import load_archives
 from transitloom.plans.counts import load_clean_trips, load_cleaned
 from transitloom.sources.tables import read_table
-from transitloom.workspace import Output, as_lookups, concurrently, stage
+from transitloom.workspace import Output, concurrently, stage, stage_lookup, stage_lookups
 
 
 def load_schedules(spark: SparkSession, tables: str, policies: tuple[str, ...] = ("forward",)) -> CountedSchedules:
@@ -40,7 +40,7 @@ def load_counted_readings(spark: SparkSession, tables: str) -> DataFrame:
 def load_reading_spans(spark: SparkSession, tables: str) -> DataFrame:
     """The staged stretches of time in which each of those readings is the latest."""
     stations = read_table(spark, tables, "weather_stations")
-    return stage(weather_match.reading_spans(load_counted_readings(spark, tables), stations))
+    return stage_lookup(weather_match.reading_spans(load_counted_readings(spark, tables), stations))
 
 
 def load_cleaned_with_weather(spark: SparkSession, tables: str) -> DataFrame:
@@ -51,7 +51,8 @@ def load_cleaned_with_weather(spark: SparkSession, tables: str) -> DataFrame:
 
 def load_daily_weather(spark: SparkSession, tables: str) -> DataFrame:
     """The staged daily weather at the stations of counted agencies."""
-    return stage(daily_weather(load_counted_readings(spark, tables), read_table(spark, tables, "weather_stations")))
+    stations = read_table(spark, tables, "weather_stations")
+    return stage_lookup(daily_weather(load_counted_readings(spark, tables), stations))
 
 
 def apc_feed_version(spark: SparkSession, tables: str) -> DataFrame:
@@ -71,7 +72,7 @@ def apc_schedule_merge(spark: SparkSession, tables: str, output: str | None = No
 def apc_timetable_agreement(spark: SparkSession, tables: str) -> DataFrame:
     """Measure which timeline policy picks the schedule that the buses really ran."""
     schedules = load_schedules(spark, tables, POLICIES)
-    trips, running = as_lookups(timetable.declared_trips(schedules.archives), schedules.running_services())
+    trips, running = stage_lookups(timetable.declared_trips(schedules.archives), schedules.running_services())
     counted = load_cleaned(spark, tables).select(*TRIP).distinct()
     return schedule_match.timetable_agreement(counted, schedules.daily, trips, running)
 
@@ -83,7 +84,7 @@ def apc_service_delivered(spark: SparkSession, tables: str) -> DataFrame:
         lambda: load_schedules(spark, tables),
         lambda: stage(cleaning.audit_trips(read_table(spark, tables, "apc_records"))),
     )
-    trips, running = as_lookups(timetable.trips(schedules.archives), schedules.running_services())
+    trips, running = stage_lookups(timetable.trips(schedules.archives), schedules.running_services())
     return schedule_match.service_delivered(audit, trips, running)
 
 
@@ -97,7 +98,7 @@ def apc_passenger_distance(spark: SparkSession, tables: str) -> DataFrame:
     """Report vehicle and passenger kilometres per route and day, from loads and the stops in force."""
     schedules = load_schedules(spark, tables)
     segments = schedules.tag(loads.segment_loads(load_clean_trips(spark, tables)))
-    return loads.passenger_distance(segments, stage(timetable.stops(schedules.archives)))
+    return loads.passenger_distance(segments, stage_lookup(timetable.stops(schedules.archives)))
 
 
 def apc_weather_merge(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
@@ -123,7 +124,7 @@ def apc_trip_facts(spark: SparkSession, tables: str, output: str | None = None)
 
     def plan() -> tuple[CountedSchedules, DataFrame]:
         schedules = load_schedules(spark, tables)
-        return schedules, stage(timetable.trips(schedules.archives))
+        return schedules, stage_lookup(timetable.trips(schedules.archives))
 
     (schedules, scheduled), spans = concurrently(spark, plan, lambda: load_reading_spans(spark, tables))
     observed = schedules.tag(trip_facts.observed_trips(load_cleaned(spark, tables)))

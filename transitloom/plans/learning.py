@@ -15,7 +15,7 @@ from transitloom.plans.archives import load_archives
 from transitloom.plans.count_merges import load_daily_weather
 from transitloom.plans.counts import load_clean_trips, load_cleaned
 from transitloom.sources.tables import read_table
-from transitloom.workspace import Output, concurrently, stage, stage_all, stage_measured
+from transitloom.workspace import Output, concurrently, stage, stage_lookups, stage_measured
 
 
 def learn_trip_boardings(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
@@ -103,7 +103,7 @@ def learn_trip_recovery(spark: SparkSession, tables: str) -> DataFrame:
     """Assign records that lack a trip or route id to the scheduled trip they most likely belong to."""
     unassigned = stage(trip_recovery.unassigned_records(read_table(spark, tables, "apc_records")))
     schedules = CountedSchedules(unassigned, load_archives(spark, tables))
-    tagged, trips, running = stage_all(
+    tagged, trips, running = stage_lookups(
         schedules.tag(unassigned), timetable.declared_trips(schedules.archives), schedules.running_services()
     )
     return trip_recovery.recover_trips(tagged, trips, timetable.stop_times(schedules.archives), running)

@@ -57,9 +57,9 @@ def list_archive_folder(spark: SparkSession, root: str) -> DataFrame:
         system, base = fs.FileSystem.from_uri(uri)
         for batch in batches:
             paths = [
-                f"{agency}/{entry.base_name}"
+                posixpath.relpath(entry.path, base)
                 for agency in batch["agency"].to_pylist()
-                for entry in system.get_file_info(fs.FileSelector(f"{base}/{agency}"))
+                for entry in system.get_file_info(fs.FileSelector(f"{base}/{agency}", recursive=True))
                 if entry.is_file
             ]
             yield pa.record_batch({"path": pa.array(paths, pa.string())})

@@ -40,7 +40,8 @@ class CountDataset:
 
     def publish(self, records: DataFrame) -> None:
         """Store the distinct records, replacing the partitions they fall into and leaving the others."""
-        self._writer(records.distinct()).option("partitionOverwriteMode", "dynamic").save(mode="overwrite")
+        mode = "overwrite" if storage.exists(self.spark, self.root) else "append"
+        self._writer(records.distinct()).option("partitionOverwriteMode", "dynamic").save(mode=mode)
 
     def merge(self, records: DataFrame) -> None:
         """Add the records that are not stored yet, in new files of their own partitions.
@@ -81,7 +82,7 @@ class CountDataset:
     def _writer(self, records: DataFrame) -> DataFrameWriter:
         route = to_folder_value(self.spark, self.root, F.col("route_id"))
         laid_out = cluster_for_write(records.select(*self._schema.names).withColumn("route_id", route), FOLDERS)
-        return laid_out.write.format("parquet").partitionBy(*FOLDERS).option("path", self.root)
+        return storage.writer(laid_out).partitionBy(*FOLDERS).option("path", self.root)
 
 
 class RollingDataset:

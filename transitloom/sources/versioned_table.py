@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from transitloom import storage
-from transitloom.partitioning import cluster_for_write, parquet_writer
+from transitloom.partitioning import cluster_for_write
 from transitloom.sources.tables import empty_table
 from transitloom.workspace import stage_measured
 
@@ -131,9 +131,9 @@ class VersionedTable:
         shaped = rows.to(self._schema)
         if self._is_cut:
             clustered = cluster_for_write(shaped.withColumn(_PART, self._part), [_PART])
-            parquet_writer(clustered).save(folder, partitionBy=_PART)
+            storage.writer(clustered).save(folder, partitionBy=_PART)
         else:
-            parquet_writer(shaped).save(f"{folder}/{_PART}=0")
+            storage.writer(shaped).save(f"{folder}/{_PART}=0")
         return self._parts_in(folder)
 
     def _parts_in(self, folder: str) -> list[str]:

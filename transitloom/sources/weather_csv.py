@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from transitloom import storage
 from transitloom.operators.ordering import BySize, Ordering, max_group_rows
 from transitloom.partitioning import parallel_tasks
 from transitloom.sources.folder_names import from_folder_value, to_folder_value
@@ -32,7 +33,7 @@ def write_exports(lines: DataFrame, root: str, lines_per_file: int = 1_000_000)
     task = F.when(block == 0, first_task).otherwise(tasks - 1 + F.least(block, F.lit(tasks))).cast("int")
     named = lines.withColumn("export_name", to_folder_value(lines.sparkSession, root, F.col("export_name")))
     ordered = named.repartitionById(2 * tasks, task).sortWithinPartitions("export_name", "position")
-    writer = ordered.drop("position").write.partitionBy("export_name")
+    writer = storage.writer(ordered.drop("position")).partitionBy("export_name")
     writer.options(**_DIALECT, emptyValue="", partitionOverwriteMode="dynamic").csv(root, mode="overwrite")
 
 

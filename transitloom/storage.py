@@ -1,9 +1,22 @@
-"""Folder listings and small marker files, on whichever file system Spark itself reads the path from."""
+"""Table writers, folder listings and small marker files, on whichever file system Spark reads a path from."""
 
 import re
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+
+# On local and mounted folders Hadoop would put a checksum file beside every file, doubling their number.
+_NO_SIDE_FILES = {"fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem", "fs.file.impl.disable.cache": True}
+
+# Readers load thousands of a row group's values at once, which is too much of archives, pages and bodies.
+_DOCUMENT_COLUMNS = frozenset({"content", "html", "body"})
+_SHORT_ROW_GROUPS = {"parquet.block.row.count.limit": 500, "parquet.page.size.row.check.min": 1}
+
+
+def writer(rows: DataFrame) -> DataFrameWriter:
+    """The writer for all of the library's tables. Its format is Parquet unless another is asked for."""
+    row_groups = {} if _DOCUMENT_COLUMNS.isdisjoint(rows.columns) else _SHORT_ROW_GROUPS
+    return rows.write.format("parquet").options(**_NO_SIDE_FILES, **row_groups)
 
 
 def locate(spark: SparkSession, path: str):

@@ -7,7 +7,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from transitloom import storage
-from transitloom.partitioning import parquet_writer
 from transitloom.sources.tables import read_table
 from transitloom.streaming.job import StreamJob
 from transitloom.workspace import concurrently
@@ -41,5 +40,5 @@ def _cut(job: StreamJob, tables: str, name: str, order: Column, deliveries: int)
     shares = [number / deliveries for number in range(1, deliveries + 1)]
     bounds = rows.agg(F.percentile_approx(order, shares, 100)).first()[0] or []
     delivery = sum(((order > bound).cast("int") for bound in bounds[:-1]), F.lit(0)).alias("delivery")
-    parquet_writer(rows.select(*job.inputs[name], delivery)).save(folder, mode="overwrite", partitionBy="delivery")
+    storage.writer(rows.select(*job.inputs[name], delivery)).save(folder, mode="overwrite", partitionBy="delivery")
     storage.make_folder(job.spark, f"{folder}/_cut")

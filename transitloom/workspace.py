@@ -19,7 +19,9 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from transitloom import storage
-from transitloom.partitioning import cluster_for_write, is_tiny, parquet_writer
+from transitloom.partitioning import cluster_for_write, is_tiny
+
+MAX_BROADCAST_ROWS = 1_000_000
 
 _staged_in_scope: contextvars.ContextVar[list[str]] = contextvars.ContextVar("staged_in_scope")
 
@@ -45,20 +47,11 @@ def stage(rows: DataFrame) -> DataFrame:
     """Compute the rows once into an intermediate table and return that table."""
     spark = rows.sparkSession
     folder = _new_folder(spark, "staged")
-    parquet_writer(rows).save(folder)
+    storage.writer(rows).save(folder)
     _staged_in_scope.get([]).append(folder)
     return spark.read.schema(rows.schema).parquet(folder)
 
 
-def as_lookup(rows: DataFrame) -> DataFrame:
-    """Prepare computed rows for being joined to a table that may have a hot key.
-
-    Spark splits a skewed join only between stored or freshly shuffled sides, not below an aggregate or
-    a window, and it shuffles the big side before it learns how small a computed one is.
-    """
-    return rows if is_tiny(rows) else stage(rows)
-
-
 def stage_measured(rows: DataFrame, measure: Column) -> tuple[DataFrame, Any]:
     """Like `stage`, and also return one aggregate of the rows, taken while they are written."""
     observation = Observation()
@@ -66,6 +59,22 @@ def stage_measured(rows: DataFrame, measure: Column) -> tuple[DataFrame, Any]:
     return staged, observation.get["measure"]
 
 
+def stage_lookup(rows: DataFrame) -> DataFrame:
+    """Stage computed rows that are about to be joined to a large table, which may have a hot key.
+
+    Spark splits a skewed join only between stored or freshly shuffled sides, not above an aggregate or
+    a window, and it shuffles the large side before it learns how small a computed one is. A lookup
+    with very many rows is never broadcast, however well its files compress.
+    """
+    staged, number = stage_measured(rows, F.count("*"))
+    return staged.hint("merge") if number > MAX_BROADCAST_ROWS else staged
+
+
+def as_lookup(rows: DataFrame) -> DataFrame:
+    """`stage_lookup`, unless the rows come from a tiny input. For rows that are fewer than their input."""
+    return rows if is_tiny(rows) else stage_lookup(rows)
+
+
 @contextlib.contextmanager
 def staging_scope(spark: SparkSession) -> Iterator[None]:
     """On leaving the block, remove the intermediate tables that `stage` made inside it."""
@@ -90,14 +99,9 @@ def concurrently(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
         return [step.result() for step in running]
 
 
-def stage_all(*tables: DataFrame) -> list[DataFrame]:
-    """`stage` several independent tables at once."""
-    return concurrently(tables[0].sparkSession, *(partial(stage, rows) for rows in tables))
-
-
-def as_lookups(*tables: DataFrame) -> list[DataFrame]:
-    """`as_lookup` for several independent tables at once."""
-    return concurrently(tables[0].sparkSession, *(partial(as_lookup, rows) for rows in tables))
+def stage_lookups(*tables: DataFrame) -> list[DataFrame]:
+    """`stage_lookup` for several independent tables at once."""
+    return concurrently(tables[0].sparkSession, *(partial(stage_lookup, rows) for rows in tables))
 
 
 class Output:
@@ -127,7 +131,7 @@ class Output:
     def write(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Save the rows as the named Parquet table and return them as read back."""
         laid_out = cluster_for_write(rows, partition_by) if partition_by else rows
-        parquet_writer(laid_out).save(self.claim(name), mode="overwrite", partitionBy=list(partition_by) or None)
+        storage.writer(laid_out).save(self.claim(name), mode="overwrite", partitionBy=list(partition_by) or None)
         return self.spark.read.schema(rows.schema).parquet(self.path(name)).select(*rows.columns)
 
     def write_values(self, name: str, **values: Any) -> DataFrame:
