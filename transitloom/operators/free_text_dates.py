@@ -88,7 +88,7 @@ def _settle_numeric_order(readings: DataFrame) -> DataFrame:
     votes = readings.groupBy(*habit).agg((F.count("day_first") - F.count("month_first")).alias("lead"))
     month_leads = (F.col("lead") < 0) | ((F.col("lead") == 0) & (F.col("separator") == "/"))
     numeric = F.coalesce(F.when(month_leads, F.col("month_first")), "day_first", "month_first")
-    return readings.join(as_lookup(votes), habit).withColumn("numeric", numeric)
+    return readings.join(as_lookup(votes), habit, "left").withColumn("numeric", numeric)
 
 
 def _year_first(text: Column) -> Column:
