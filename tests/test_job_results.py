@@ -7,6 +7,7 @@ import pytest
 from tests.expected import BY_BRUTE_FORCE, BY_SQL, expected_rows
 from tests.support import assert_rows
 from transitloom.jobs import JOBS
+from transitloom.partitioning import TINY_INPUT_BYTES
 from transitloom.plans import steps
 
 SPLITTING_JOBS = [
@@ -28,6 +29,7 @@ SPLITTING_JOBS = [
     "apc_segment_times",
     "apc_weather_merge",
     "apc_schedule_merge",
+    "stop_fewest_rides",
     "journey_earliest_arrival",
 ]
 
@@ -71,6 +73,11 @@ def test_empty_tables_give_no_rows(run, empty, job):
     assert_rows(run(job, empty), [])
 
 
+def test_flows_are_the_same_when_routes_are_gathered_for_many_tasks(spark, built, settings):
+    settings({TINY_INPUT_BYTES: "0", "spark.sql.shuffle.partitions": "300"})
+    assert_rows(JOBS["apc_origin_destination"](spark, built.folder), expected_rows("apc_origin_destination", built))
+
+
 def test_refreshing_from_empty_tables_counts_zeros(spark, empty):
     assert_rows(JOBS["transit_refresh"](spark, empty.folder), expected_rows("transit_refresh", empty))
 

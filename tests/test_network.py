@@ -55,7 +55,10 @@ def test_components_of_a_graph_far_larger_than_a_block(spark):
     assert sorted(found) == sorted(map(sorted, brute_force.connected_sets(nodes, edges)))
 
 
-def test_journeys_follow_the_timetable(spark):
+@pytest.mark.parametrize("large", [False, True])
+def test_journeys_follow_the_timetable(spark, request, large):
+    if large:
+        request.getfixturevalue("tiny_tasks")
     trips = {
         "missed": [("hub", 90), ("far", 95)],
         "slow": [("hub", 100), ("mid", 150), ("far", 900)],

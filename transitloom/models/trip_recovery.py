@@ -8,6 +8,7 @@ from transitloom.operators.catalog import ARCHIVE
 from transitloom.operators.cleaning import TRIP, distinct_records, filled
 from transitloom.operators.ordering import first_per_key
 from transitloom.operators.timetable import SCHEDULED_TRIP, SERVICE
+from transitloom.partitioning import never_broadcast
 
 MAX_OFFSET_SECONDS = 900
 
@@ -42,7 +43,8 @@ def recover_trips(tagged: DataFrame, trips: DataFrame, stop_times: DataFrame, ru
         "*", F.coalesce(*places).alias("place"), F.explode(F.sequence(slot - 1, slot + 1)).alias("slot")
     )
     candidates = (
-        searching.join(offered.withColumn("slot", _slot(F.col("planned"))).hint("merge"), [*ARCHIVE, "place", "slot"])
+        never_broadcast(offered.withColumn("slot", _slot(F.col("planned"))))
+        .join(searching, [*ARCHIVE, "place", "slot"])
         .withColumn("offset_seconds", F.col("second") - F.col("planned"))
         .where(F.abs("offset_seconds") <= MAX_OFFSET_SECONDS)
         .where(_agree("route_id", "recovered_route_id") & _agree("direction_id", "planned_direction"))

@@ -32,7 +32,8 @@ def stop_networks(stops: DataFrame, calls: DataFrame, metres: float = WALK_M) ->
     node = F.coalesce(tile(position), -1 - F.monotonically_increasing_id())
     nodes = stage(stops.select(*STOP, position.alias("position"), node.alias("node")))
 
-    visits = stage(calls.where(F.col("trip_id").isNotNull()).join(nodes, STOP).select("agency", "trip_id", "node"))
+    on_trips = calls.where(F.col("trip_id").isNotNull())
+    visits = stage(on_trips.join(nodes, STOP).select("agency", "trip_id", "node"))
     anchors = visits.groupBy("agency", "trip_id").agg(F.min("node").alias("other"))
     rides = visits.join(as_lookup(anchors), ["agency", "trip_id"]).select("node", "other")
     places = nodes.where(F.col("node") >= 0).select("node", "position").distinct()

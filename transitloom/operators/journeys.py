@@ -1,67 +1,105 @@
-"""Getting from each agency's hub to its other stops: how many rides it takes, and how early one arrives."""
+"""Getting from each agency's hub to its other stops: how many rides it takes, and how early one arrives.
 
-from pyspark.sql import Column, DataFrame, Window
+Both searches lower one value per stop, a ride at a time, until none improves. In a pass, what can be
+carried aboard at each call runs down the trip as a minimum and makes an offer at the later calls. So a
+trip costs its calls and not their pairs (RAPTOR, by Delling, Pajor and Werneck). An agency that fits
+one task takes its passes in memory; a larger one takes them as joins and windows.
+"""
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from transitloom.operators.ordering import first_per_key
-from transitloom.partitioning import is_tiny
-from transitloom.workspace import stage, stage_lookup, stage_measured
+from transitloom.operators.ordering import BySize, first_per_key
+from transitloom.workspace import as_lookup, stage, stage_lookup, stage_measured
 
 STOP = ["agency", "stop_id"]
 RUN = ["agency", "trip_id"]
+TIMES = ["arrival_seconds", "departure_seconds"]
+
+_REACHED = "agency STRING, stop_id STRING, hub_stop_id STRING, best INT"
+_NEVER = 2**31
 
 
 def hubs(calls: DataFrame) -> DataFrame:
-    """Each agency's stop with the most trips; ties go to the least id."""
+    """Each agency's ``hub_stop_id``: the stop with the most trips, and of several the least id."""
     served = calls.groupBy(*STOP).agg(F.count_distinct("trip_id").alias("trips"))
-    return first_per_key(served, ["agency"], [F.desc("trips"), "stop_id"]).select(*STOP)
+    busiest = first_per_key(served, ["agency"], [F.desc("trips"), "stop_id"])
+    return busiest.select("agency", F.col("stop_id").alias("hub_stop_id"))
 
 
 def fewest_rides(stop_times: DataFrame) -> DataFrame:
     """The fewest rides from the hub to every stop, ignoring times and calendars; null if there is no way."""
-    calls = stop_times.select(*RUN, "stop_id", "stop_sequence").dropna()
-    return _search(calls, "rides", start=0, on_boarding=F.col("best"), on_leaving=F.col("aboard") + 1)
+    return _search(stop_times, start=0, timed=False).withColumnRenamed("best", "rides")
 
 
 def earliest_arrivals(stop_times: DataFrame, start_seconds: int) -> DataFrame:
     """The earliest time at every stop for a rider who is at the hub at ``start_seconds``."""
-    departure, arrival = F.col("departure_seconds"), F.col("arrival_seconds")
-    return _search(
-        stop_times.select(*RUN, "stop_id", "stop_sequence", arrival, departure).dropna(),
-        "earliest_seconds",
-        start=start_seconds,
-        on_boarding=F.when(departure >= F.col("best"), departure),
-        on_leaving=F.when(arrival >= F.col("aboard"), arrival),
-    )
+    return _search(stop_times, start=start_seconds, timed=True).withColumnRenamed("best", "earliest_seconds")
 
 
-def _search(calls: DataFrame, name: str, start: int, on_boarding: Column, on_leaving: Column) -> DataFrame:
-    """Lower a value per stop, one ride per pass and for all agencies at once, until none improves.
+def _search(stop_times: DataFrame, start: int, timed: bool) -> DataFrame:
+    def solve(own_calls: pa.Table) -> pa.Table:
+        return _search_in_memory(own_calls, start, timed)
+
+    calls = stage(stop_times.select(*RUN, "stop_id", "stop_sequence", *(TIMES if timed else [])).dropna())
+    agencies = BySize.of(calls.join(as_lookup(hubs(calls)), "agency", "left"), ["agency"], counted=calls)
+    searched = agencies.map(
+        lambda small: small.groupBy("agency").applyInArrow(solve, _REACHED),
+        lambda large: _search_by_joins(stage(large), start, timed),
+    )
+    return searched.together()
+
 
-    A pass boards at the stops that just improved, where ``on_boarding`` turns the stop's ``best`` into
-    what is carried ``aboard``. A running minimum along each trip takes it to the later calls, where
-    ``on_leaving`` makes the offer for that stop. So a trip costs its calls and not their pairs (Delling,
-    Pajor and Werneck's RAPTOR).
-    """
-    calls = stage(calls)
-    origins = stage(hubs(calls))
-    reached = origins.withColumns({"best": F.lit(start), "improved": F.lit(True)})
+def _search_by_joins(calls: DataFrame, start: int, timed: bool) -> DataFrame:
+    best, aboard, (arrival, departure) = F.col("best"), F.col("aboard"), map(F.col, TIMES)
+    carried = F.when(departure >= best, departure) if timed else best
+    offer = F.when(arrival >= aboard, arrival) if timed else aboard + 1
     earlier_calls = Window.partitionBy(*RUN).orderBy("stop_sequence").rangeBetween(Window.unboundedPreceding, -1)
-    improved = True
+    lowest = F.least(F.min(best), F.min("offer"))
+
+    stops = stage(calls.select(*STOP, "hub_stop_id").distinct())
+    origins = stops.where(F.col("stop_id") == F.col("hub_stop_id")).select(*STOP)
+    reached, improved = origins.withColumns({"best": F.lit(start), "improved": F.lit(True)}), True
     while improved:
         frontier = reached.where("improved")
-        boarded = calls.join(frontier, STOP).where(on_boarding.isNotNull()).select(*RUN).distinct()
+        boarded = stage_lookup(calls.join(frontier, STOP).where(carried.isNotNull()).select(*RUN).distinct())
         offers = (
-            (calls if is_tiny(calls) else calls.join(stage_lookup(boarded), RUN, "semi"))
+            calls.join(boarded, RUN, "semi")
             .join(frontier, STOP, "left")
-            .withColumn("aboard", F.min(on_boarding).over(earlier_calls))
-            .select(*STOP, on_leaving.alias("offer"))
+            .withColumn("aboard", F.min(carried).over(earlier_calls))
+            .select(*STOP, offer.alias("offer"))
             .dropna()
         )
-        best = F.least(F.min("best"), F.min("offer"))
         merged = reached.unionByName(offers, allowMissingColumns=True).groupBy(*STOP)
-        reached, improved = stage_measured(
-            merged.agg(best.alias("best"), (~best.eqNullSafe(F.min("best"))).alias("improved")), F.bool_or("improved")
-        )
-    stops = calls.select(*STOP).distinct().join(origins.toDF("agency", "hub_stop_id"), "agency")
-    return stops.join(reached, STOP, "left").select(*STOP, "hub_stop_id", F.col("best").alias(name))
+        rated = merged.agg(lowest.alias("best"), (~lowest.eqNullSafe(F.min(best))).alias("improved"))
+        reached, improved = stage_measured(rated, F.bool_or("improved"))
+    return stops.join(reached, STOP, "left").drop("improved")
+
+
+def _search_in_memory(calls: pa.Table, start: int, timed: bool) -> pa.Table:
+    stops = calls["stop_id"].combine_chunks().dictionary_encode()
+    trip = calls["trip_id"].combine_chunks().dictionary_encode().indices.to_numpy().astype("int64")
+    place = trip * 2 * _NEVER + calls["stop_sequence"].to_numpy()
+    order = np.argsort(place)
+    trip, place, stop = trip[order], place[order], stops.indices.to_numpy()[order]
+    arrival, departure = (calls[time].to_numpy()[order].astype("int64") if timed else None for time in TIMES)
+    call_before = np.searchsorted(place, place) - 1
+    has_earlier = (call_before >= 0) & (trip[call_before] == trip)
+    # Each trip is shifted below all earlier ones, so that one running minimum starts afresh with it.
+    shift = trip * 2 * _NEVER
+
+    best = np.full(len(stops.dictionary), _NEVER)
+    best[stops.dictionary.index(calls["hub_stop_id"][0]).as_py()] = start
+    while True:
+        carried = np.where(departure >= best[stop], departure, _NEVER) if timed else best[stop]
+        aboard = np.where(has_earlier, (np.minimum.accumulate(carried - shift) + shift)[call_before], _NEVER)
+        offer = np.where(arrival >= aboard, arrival, _NEVER) if timed else aboard + 1
+        if not (offer < best[stop]).any():
+            break
+        np.minimum.at(best, stop, offer)
+
+    agency, hub = (pa.repeat(calls[name][0], len(best)) for name in ("agency", "hub_stop_id"))
+    values = pa.array(best.astype("int32"), mask=best == _NEVER)
+    return pa.table({"agency": agency, "stop_id": stops.dictionary, "hub_stop_id": hub, "best": values})

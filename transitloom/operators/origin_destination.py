@@ -1,19 +1,24 @@
 """Where riders travel from and to, estimated from boardings and alightings alone."""
 
+import itertools
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from transitloom.operators.cleaning import TRIP, along_trip, filled
 from transitloom.operators.ordering import PIECE, BySize
-from transitloom.partitioning import fan_out
+from transitloom.partitioning import fan_out, parallel_tasks
 from transitloom.workspace import stage
 
 _FLOW = ["agency", "route_id", "from_stop", "to_stop"]
 
+_BATCH_ROWS = 50_000
+_MAX_TASKS_PER_ROUTE = 256
+
 
 def origin_destination(trips: BySize) -> DataFrame:
     """Riders per route and pair of stops, if everyone on board is equally likely to get off.
@@ -47,10 +52,12 @@ def _exchanges(calls: DataFrame) -> DataFrame:
 
 def _whole_trip_flows(calls: DataFrame) -> DataFrame:
     """Every trip ends with an empty bus, so the trips of a route can be followed as one long ride."""
-    ordering = along_trip()
     route = ["agency", "route_id"]
-    rows = _exchanges(calls.repartition(*TRIP))
-    return _follow(rows.sortWithinPartitions(*route, "transit_date", "trip_id", *ordering.order), route)
+    by_route = [*route, "transit_date", "trip_id"]
+    # Among very many tasks each would see only a trip or two of a route, and could add up nothing.
+    many_tasks = parallel_tasks(calls) > _MAX_TASKS_PER_ROUTE
+    rows = _exchanges(calls.repartitionByRange(*by_route) if many_tasks else calls.repartition(*TRIP))
+    return _follow(rows.sortWithinPartitions(*by_route, *along_trip().order), route)
 
 
 def _split_trip_flows(calls: DataFrame) -> DataFrame:
@@ -78,55 +85,46 @@ def _split_trip_flows(calls: DataFrame) -> DataFrame:
 def _follow(rows: DataFrame, keys: list[str], open_ends: bool = False) -> DataFrame:
     """Ride along each run of rows with equal keys, which must be sorted, and sum up its flows."""
     schema = rows.select(*keys).schema.add("from_stop", "string").add("to_stop", "string").add("riders", "double")
+    arrow_schema = to_arrow_schema(schema)
 
-    def ride(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        current, key_row, bus = None, None, None
-        for batch in batches:
-            columns = [column.to_numpy(zero_copy_only=False).tolist() for column in batch.columns]
-            for index, (key, call) in enumerate(zip(zip(*columns[:-3]), zip(*columns[-3:]))):
-                if key != current:
-                    yield from _flow_batch(key_row, bus)
-                    current, key_row, bus = key, batch.select(keys).slice(index, 1), _Bus(open_ends)
-                bus.call(*call)
-        yield from _flow_batch(key_row, bus)
+    def follow(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        runs = itertools.groupby(_tuples(batches), lambda row: row[:-3])
+        flows = ((*key, *flow) for key, run in runs for flow in _ride((row[-3:] for row in run), open_ends))
+        while chunk := list(itertools.islice(flows, _BATCH_ROWS)):
+            yield pa.record_batch(list(map(list, zip(*chunk))), schema=arrow_schema)
 
-    return rows.select(*keys, "stop_id", "share", "boarding").mapInArrow(ride, schema)
+    return rows.select(*keys, "stop_id", "share", "boarding").mapInArrow(follow, schema)
 
 
-def _flow_batch(key_row: pa.RecordBatch | None, bus: "_Bus | None") -> Iterator[pa.RecordBatch]:
-    flows = list(bus.flows()) if bus else []
-    if flows:
-        columns = map(pa.array, zip(*flows), (pa.string(), pa.string(), pa.float64()))
-        names = [*key_row.schema.names, "from_stop", "to_stop", "riders"]
-        yield pa.record_batch([*key_row.take([0] * len(flows)).columns, *columns], names=names)
+def _tuples(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+    for batch in batches:
+        yield from zip(*(column.to_numpy(zero_copy_only=False).tolist() for column in batch.columns))
 
 
-class _Bus:
-    """Riders on board by the stop where they got on. With open ends, None stands for earlier riders."""
+def _ride(calls: Iterable[tuple[str, float, float]], open_ends: bool) -> Iterator[tuple[str | None, str | None, float]]:
+    """Yield ``(from, to, riders)`` for a run of ``(stop, share leaving, riders boarding)``.
 
-    def __init__(self, open_ends: bool):
-        self._on_board: dict[str | None, float] = {None: 1.0} if open_ends else {}
-        self._arrived: dict[str, dict[str | None, float]] = defaultdict(lambda: defaultdict(float))
-
-    def call(self, stop: str, share: float, boarding: float) -> None:
-        if share and self._on_board:
-            arrived = self._arrived[stop]
-            for origin, riders in self._on_board.items():
+    With open ends, riders who stay on board are yielded as going to None. Riders who were on board
+    before come from None, and in place of their number stands the share of them that leaves at each
+    stop if the stops are taken in order of id.
+    """
+    on_board: dict[str | None, float] = {None: 1.0} if open_ends else {}
+    arrivals: dict[str, dict[str | None, float]] = defaultdict(lambda: defaultdict(float))
+    for stop, share, boarding in calls:
+        if share and on_board:
+            arrived = arrivals[stop]
+            for origin, riders in on_board.items():
                 arrived[origin] += riders * share
-                self._on_board[origin] = riders * (1 - share)
+                on_board[origin] = riders * (1 - share)
             if share == 1:
-                self._on_board.clear()
+                on_board.clear()
         if boarding:
-            self._on_board[stop] = self._on_board.get(stop, 0.0) + boarding
-
-    def flows(self) -> Iterator[tuple[str | None, str | None, float]]:
-        """Finished journeys; riders still on board; and, by stop id, the share of earlier riders leaving."""
-        staying = self._on_board.pop(None, 0.0)
-        for stop in sorted(self._arrived, reverse=True):
-            for origin, riders in self._arrived[stop].items():
-                if origin is not None:
-                    yield origin, stop, riders
-                elif riders:
-                    staying += riders
-                    yield None, stop, riders / staying
-        yield from ((origin, None, riders) for origin, riders in self._on_board.items())
+            on_board[stop] = on_board.get(stop, 0.0) + boarding
+
+    earlier_still_on = on_board.pop(None, 0.0)
+    for stop in sorted(arrivals, reverse=True):
+        if leaving := arrivals[stop].pop(None, 0.0):
+            earlier_still_on += leaving
+            yield None, stop, leaving / earlier_still_on
+        yield from ((origin, stop, riders) for origin, riders in arrivals[stop].items())
+    yield from ((origin, None, riders) for origin, riders in on_board.items())

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from transitloom.functions.geo import cells_around, distance_m, grid_cell
 from transitloom.operators.ordering import first_per_key
-from transitloom.partitioning import fan_out
+from transitloom.partitioning import fan_out, never_broadcast
 from transitloom.workspace import as_lookup, stage
 
 WALK_M = 400
@@ -38,7 +38,7 @@ def join_nearby(probes: DataFrame, sites: DataFrame, metres: float) -> DataFrame
         .join(lanes, "cell")
         .withColumn("lane", F.explode(F.sequence(F.lit(0), F.col("lanes") - 1)))
     )
-    pairs = fan_out(searching, "cell", "lane").join(dealt.hint("merge"), ["cell", "lane"])
+    pairs = fan_out(searching, "cell", "lane").join(never_broadcast(dealt), ["cell", "lane"])
     measured = pairs.withColumn("distance_m", _between(probe, site))
     return measured.where(F.col("distance_m") <= metres).drop("cell", "lane", "lanes")
 

@@ -10,7 +10,7 @@ from transitloom.functions.dates import compact_date, days_between
 from transitloom.functions.numbers import decimal_number
 from transitloom.operators.catalog import ARCHIVE
 from transitloom.operators.ordering import first_per_key
-from transitloom.partitioning import fan_out
+from transitloom.partitioning import fan_out, never_broadcast
 from transitloom.sources.zip_members import read_members
 
 # The weekday columns of calendar.txt, from Monday on.
@@ -84,7 +84,7 @@ def trips(archives: DataFrame) -> DataFrame:
             F.max(F.greatest(*times)).alias("end_seconds"),
         )
     )
-    return declared_trips(archives).join(spans.hint("merge"), SCHEDULED_TRIP, "left").fillna(0, ["stop_times"])
+    return declared_trips(archives).join(never_broadcast(spans), SCHEDULED_TRIP, "left").fillna(0, ["stop_times"])
 
 
 def service_days(archives: DataFrame, within: DataFrame | None = None) -> DataFrame:
@@ -120,7 +120,7 @@ def service_days(archives: DataFrame, within: DataFrame | None = None) -> DataFr
         .where(~F.col("removed"))
     )
     if within is not None:
-        running = running.join(within.hint("merge"), [*ARCHIVE, "service_date"], "semi")
+        running = running.join(never_broadcast(within), [*ARCHIVE, "service_date"], "semi")
     return running.select(*SERVICE, "service_date")
 
 

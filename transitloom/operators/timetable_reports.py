@@ -8,6 +8,7 @@ from transitloom.operators import timetable
 from transitloom.operators.catalog import ARCHIVE
 from transitloom.operators.ordering import BySize, Ordering
 from transitloom.operators.timetable import CALENDARS, SCHEDULED_TRIP, SERVICE
+from transitloom.partitioning import never_broadcast
 from transitloom.workspace import as_lookup, stage_lookup
 
 _ID_COLUMNS = ("stop_id", "trip_id", "route_id", "service_id")
@@ -107,7 +108,7 @@ def stop_history(resolved: DataFrame, stops: DataFrame) -> DataFrame:
     values = ["stop_name", "stop_lat", "stop_lon"]
     ordering = Ordering(["agency", "stop_id", *values], ["position"])
     # A stop occurs once per version, so only an agency with very many versions has long groups.
-    placed = BySize.of(stops.hint("merge").join(versions, ARCHIVE), ["agency"], counted=resolved)
+    placed = BySize.of(never_broadcast(stops).join(versions, ARCHIVE), ["agency"], counted=resolved)
     ranked = ordering.apply(placed, lambda rows: ordering.number(rows, "rank"))
     runs = ranked.groupBy(*ordering.keys, F.col("position") - F.col("rank")).agg(
         F.min_by("gtfs_file", "position").alias("first_file"),
@@ -202,6 +203,6 @@ def _trip_fingerprints(archives: DataFrame) -> DataFrame:
     content = map(F.col, ["route_id", "service_id", "direction_id", "print_0", "print_1"])
     return (
         timetable.declared_trips(archives)
-        .join(patterns.hint("merge"), SCHEDULED_TRIP, "left")
+        .join(never_broadcast(patterns), SCHEDULED_TRIP, "left")
         .select(*SCHEDULED_TRIP, *(value.alias(f"print_{half}") for half, value in enumerate(_hashes(*content))))
     )

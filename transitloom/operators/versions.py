@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from transitloom.functions.dates import date_in_name, days_between
 from transitloom.operators.catalog import ARCHIVE
 from transitloom.operators.timeline import backward_timeline, forward_timeline
-from transitloom.partitioning import fan_out
+from transitloom.partitioning import fan_out, never_broadcast
 from transitloom.workspace import as_lookup, stage, stage_lookup
 
 POLICIES = ("forward", "backward")
@@ -123,7 +123,7 @@ def window_overlaps(windows: DataFrame) -> DataFrame:
     earlier = windows.select(*keys, covered.alias("bucket"), window.alias("earlier"))
     later = windows.select(*keys, bucket("first_date").alias("bucket"), window.alias("later"))
     one, other = F.col("earlier"), F.col("later")
-    pairs = earlier.join(later.hint("merge"), [*keys, "bucket"]).where(
+    pairs = earlier.join(never_broadcast(later), [*keys, "bucket"]).where(
         (one < other) & (other.first_date <= one.last_date)
     )
     in_order = one.position < other.position

@@ -43,6 +43,11 @@ def fan_out(rows: DataFrame, *keys: str) -> DataFrame:
     return rows.repartition(parallel_tasks(rows), *keys)
 
 
+def never_broadcast(rows: DataFrame) -> DataFrame:
+    """Mark a join side whose size Spark underrates, as it does for unzipped or exploded rows."""
+    return rows.hint("merge")
+
+
 def cluster_for_write(rows: DataFrame, folders: Sequence[str]) -> DataFrame:
     """Bring each folder's rows together so that it gets few files; an oversized folder is split."""
     return fan_out(rows, *folders) if is_tiny(rows) else rows.hint("rebalance", *folders)

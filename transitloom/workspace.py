@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from transitloom import storage
-from transitloom.partitioning import cluster_for_write, is_tiny
+from transitloom.partitioning import cluster_for_write, is_tiny, never_broadcast
 
 MAX_BROADCAST_ROWS = 1_000_000
 
@@ -67,7 +67,7 @@ def stage_lookup(rows: DataFrame) -> DataFrame:
     with very many rows is never broadcast, however well its files compress.
     """
     staged, number = stage_measured(rows, F.count("*"))
-    return staged.hint("merge") if number > MAX_BROADCAST_ROWS else staged
+    return never_broadcast(staged) if number > MAX_BROADCAST_ROWS else staged
 
 
 def as_lookup(rows: DataFrame) -> DataFrame:
