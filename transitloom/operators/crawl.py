@@ -34,8 +34,10 @@ def reachable_pages(listings: DataFrame, links: DataFrame) -> DataFrame:
     Then joins follow all links, for all listings at once, until no page is new or nearer.
     """
     starts = listings.select("listing_url", F.col("listing_url").alias("url"), F.lit(0).alias("depth")).distinct()
-    hops = stage(page_links(links).select("url", "link_url", F.substring_index("url", "?", 1).alias("path")).distinct())
-    local = BySize.of(hops, ["path"]).short.join(starts, "url", "left").groupBy("path").applyInArrow(_walk, _REACHED)
+    path = F.substring_index("url", "?", 1).alias("path")
+    paths = BySize.of_staged(page_links(links).select("url", "link_url", path).distinct(), ["path"])
+    hops = paths.together()
+    local = paths.short.join(starts, "url", "left").groupBy("path").applyInArrow(_walk, _REACHED)
     reached, improved = stage(starts.union(local).withColumn("improved", F.lit(True))), True
     nearest = F.least(F.min("depth"), F.min("offer"))
     while improved:

@@ -24,12 +24,12 @@ def flow_rank(runs: DataFrame, tolerance: float = 1e-12) -> DataFrame:
     The fixed point takes over a hundred steps. A network small enough for one task takes them in
     memory; a larger one takes them as joins.
     """
-    edges = stage(runs.groupBy("agency", "from_stop", "to_stop").agg(F.count("*").alias("runs")))
+    edges = runs.groupBy("agency", "from_stop", "to_stop").agg(F.count("*").alias("runs"))
 
     def solve(network: pa.Table) -> pa.Table:
         return _rank_in_memory(network, tolerance)
 
-    ranked = BySize.of(edges, ["agency"]).map(
+    ranked = BySize.of_staged(edges, ["agency"]).map(
         lambda small: small.groupBy("agency").applyInArrow(solve, "agency STRING, stop_id STRING, score DOUBLE"),
         lambda large: _rank_by_joins(large, tolerance),
     )

@@ -43,8 +43,8 @@ def _search(stop_times: DataFrame, start: int, timed: bool) -> DataFrame:
     def solve(own_calls: pa.Table) -> pa.Table:
         return _search_in_memory(own_calls, start, timed)
 
-    calls = stage(stop_times.select(*RUN, "stop_id", "stop_sequence", *(TIMES if timed else [])).dropna())
-    agencies = BySize.of(calls.join(as_lookup(hubs(calls)), "agency", "left"), ["agency"], counted=calls)
+    calls = stop_times.select(*RUN, "stop_id", "stop_sequence", *(TIMES if timed else [])).dropna()
+    agencies = BySize.of_staged(calls, ["agency"]).map(lambda lot: lot.join(as_lookup(hubs(lot)), "agency", "left"))
     searched = agencies.map(
         lambda small: small.groupBy("agency").applyInArrow(solve, _REACHED),
         lambda large: _search_by_joins(stage(large), start, timed),

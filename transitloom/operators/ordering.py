@@ -59,9 +59,7 @@ class BySize:
 
     @classmethod
     def of_staged(cls, rows: DataFrame, keys: Sequence[str]) -> "BySize":
-        """Like `of`, for costly rows that no stored table stands in for: they are computed only once."""
-        if is_tiny(rows):
-            return cls(rows)
+        """Stage the rows and separate them. No short group is then above the limit, however tiny the input."""
         staged, number = stage_measured(rows, F.count("*"))
         return cls._separate(staged, keys, staged) if number > max_group_rows(rows.sparkSession) else cls(staged)
 
@@ -100,8 +98,9 @@ class Ordering:
 
     def apply(self, rows: DataFrame | BySize, steps: Steps) -> DataFrame:
         """Run steps that use this ordering, splitting the groups that are too long for one task."""
-        lots = rows if isinstance(rows, BySize) else BySize.of_staged(rows, self.keys)
-        return self.split_long(lots).map(steps).together()
+        if isinstance(rows, DataFrame):
+            rows = BySize(rows) if is_tiny(rows) else BySize.of_staged(rows, self.keys)
+        return self.split_long(rows).map(steps).together()
 
     def split_long(self, rows: BySize) -> BySize:
         """`split` the long groups only."""
