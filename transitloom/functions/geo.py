@@ -30,6 +30,7 @@ def cells_around(lat: Column, lon: Column, size_m: float) -> Column:
     """The array of the eight cubes that hold everything within half of ``size_m`` of a point."""
     corner = _cell_id(*(F.floor(axis - 0.5) for axis in _grid_position(lat, lon, size_m)))
     steps = [_cell_id(*step) for step in itertools.product((0, 1), repeat=3)]
+    # Going through a lambda computes the corner once rather than for each of the eight.
     return F.transform(F.array(corner), lambda first: F.array(*(first + step for step in steps)))[0]
 
 
@@ -39,5 +40,5 @@ def _grid_position(lat: Column, lon: Column, size_m: float) -> list[Column]:
     return [(axis + 1) * (EARTH_RADIUS_M / size_m) + 1 for axis in unit]
 
 
-def _cell_id(x, y, z):
+def _cell_id(x: Column | int, y: Column | int, z: Column | int) -> Column | int:
     return (x * _CUBES_PER_AXIS + y) * _CUBES_PER_AXIS + z

@@ -1,6 +1,7 @@
 """How rain, temperature and weekends move boardings per trip: one least-squares fit per agency."""
 
 import itertools
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -54,7 +55,7 @@ def _covariance(one: str, other: str) -> Column:
     return F.col("_".join(sorted([one, other])))
 
 
-def _determinant(columns) -> Column:
+def _determinant(columns: Sequence[str]) -> Column:
     """Of the 3 x 3 matrix of covariances between the inputs and the named variables."""
     top, middle, bottom = ([_covariance(row, column) for column in columns] for row in INPUTS)
     return sum(top[i] * (middle[i - 2] * bottom[i - 1] - middle[i - 1] * bottom[i - 2]) for i in range(3))

@@ -6,7 +6,7 @@ from transitloom.operators import catalog
 from transitloom.operators.catalog import ARCHIVE
 from transitloom.operators.timeline import forward_timeline
 from transitloom.operators.versions import timeline_changes
-from transitloom.sources.versioned_table import VersionedTable, hash_bucket
+from transitloom.sources.versioned_table import DEFAULT_BUCKETS, VersionedTable, hash_bucket
 from transitloom.workspace import Output, as_lookup, concurrently
 
 _CATALOG = "agency STRING, gtfs_file STRING, gtfs_file_date DATE, begin_date DATE, end_date DATE"
@@ -20,10 +20,11 @@ _TIMELINE = """
 class TimelineStore:
     """Keeps ``catalog`` and ``timeline``, both in buckets of agencies, and ``rejected_archives``."""
 
-    def __init__(self, output: Output):
+    def __init__(self, output: Output, buckets: int = DEFAULT_BUCKETS):
+        bucket = hash_bucket("agency", buckets)
         self._spark = output.spark
-        self.catalog = VersionedTable(output.spark, output.path("catalog"), _CATALOG, hash_bucket("agency"))
-        self.timeline = VersionedTable(output.spark, output.path("timeline"), _TIMELINE, hash_bucket("agency"))
+        self.catalog = VersionedTable(output.spark, output.path("catalog"), _CATALOG, bucket)
+        self.timeline = VersionedTable(output.spark, output.path("timeline"), _TIMELINE, bucket)
         self.rejected = VersionedTable(output.spark, output.path("rejected_archives"), _REJECTED)
 
     def update(self, archives: DataFrame) -> DataFrame:

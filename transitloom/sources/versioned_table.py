@@ -20,12 +20,17 @@ from transitloom.partitioning import cluster_for_write
 from transitloom.sources.tables import empty_table
 from transitloom.workspace import stage_measured
 
+DEFAULT_BUCKETS = 16
+
 _PART = "part"
 
 
-def hash_bucket(*columns: str, buckets: int = 16) -> Column:
-    """A part expression for tables that have no date to be cut by."""
-    return F.pmod(F.xxhash64(*columns), F.lit(buckets))
+def hash_bucket(column: str, buckets: int) -> Column:
+    """A part expression for tables that have no date to be cut by.
+
+    More buckets make a change to few keys cheaper. The number must stay the same for a table's life.
+    """
+    return F.pmod(F.xxhash64(column), F.lit(buckets))
 
 
 class VersionedTable:

@@ -40,5 +40,6 @@ def _documents(kind: str) -> Column:
 
 
 def _document(kind: str) -> Column:
+    """The body's only document, or null."""
     only = F.filter(F.array(_documents(kind)), lambda documents: F.size(documents) == 1)
     return F.get(F.get(only, 0), 0)

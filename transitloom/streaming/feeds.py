@@ -8,7 +8,7 @@ from transitloom.operators.downloads import DOWNLOAD
 from transitloom.operators.listings import classify_links, download_links
 from transitloom.sources.html_anchors import read_anchors
 from transitloom.sources.timeline_store import TimelineStore
-from transitloom.sources.versioned_table import hash_bucket
+from transitloom.sources.versioned_table import DEFAULT_BUCKETS, hash_bucket
 from transitloom.streaming.job import StreamJob
 from transitloom.workspace import Output
 
@@ -18,9 +18,9 @@ class LiveTimeline(StreamJob):
 
     inputs = {"feed_archives": ["*"]}
 
-    def __init__(self, output: Output):
+    def __init__(self, output: Output, buckets: int = DEFAULT_BUCKETS):
         super().__init__(output)
-        self.store = TimelineStore(output)
+        self.store = TimelineStore(output, buckets)
 
     def source(self, landing: str) -> DataFrame:
         return identify_archives(super().source(landing))
@@ -37,12 +37,12 @@ class NewLinks(StreamJob):
 
     inputs = {"listing_pages": ["*"]}
 
-    def __init__(self, output: Output):
+    def __init__(self, output: Output, buckets: int = DEFAULT_BUCKETS):
         super().__init__(output)
         link = "agency STRING, link_date DATE, link_url STRING"
         self.announcements = self.table("announcements", f"{link}, batch STRING")
         seen = "first_seen_at TIMESTAMP_NTZ, last_seen_at TIMESTAMP_NTZ, fetches BIGINT"
-        self.sightings = self.table("sightings", f"{link}, {seen}", hash_bucket("agency"))
+        self.sightings = self.table("sightings", f"{link}, {seen}", hash_bucket("agency", buckets))
 
     def absorb(self, batch: DataFrame, label: str) -> None:
         shown = download_links(classify_links(read_anchors(batch))).groupBy(*DOWNLOAD)
