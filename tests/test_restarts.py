@@ -75,6 +75,16 @@ def test_a_merge_can_be_restarted_and_repeated_without_touching_stored_files(spa
     assert before.items() <= files_under(store).items()
 
 
+@pytest.mark.parametrize("job", ["apc_trip_loads", "weather_wet_spells"])
+@pytest.mark.usefixtures("tiny_tasks")
+def test_rows_are_recomputed_after_an_executor_loses_its_shuffle_output(spark, built, job):
+    rows = JOBS[job](spark, built.folder)
+    rows.toArrow()
+    executor = spark._jvm.org.apache.spark.SparkEnv.get()
+    executor.mapOutputTracker().removeOutputsOnExecutor(executor.executorId())
+    assert_rows(rows, expected_rows(job, built))
+
+
 def test_a_batch_that_was_applied_but_not_acknowledged_counts_once(spark, built, tmp_path):
     job = "stream_apc_hourly_boardings"
     JOBS[job](spark, built.folder, str(tmp_path), deliveries=2)
