@@ -7,7 +7,6 @@ import pytest
 from tests.expected import BY_BRUTE_FORCE, BY_SQL, expected_rows
 from tests.support import assert_rows
 from transitloom.jobs import JOBS
-from transitloom.partitioning import TINY_INPUT_BYTES
 from transitloom.plans import steps
 
 SPLITTING_JOBS = [
@@ -74,7 +73,7 @@ def test_empty_tables_give_no_rows(run, empty, job):
 
 
 def test_flows_are_the_same_when_routes_are_gathered_for_many_tasks(spark, built, settings):
-    settings({TINY_INPUT_BYTES: "0", "spark.sql.shuffle.partitions": "300"})
+    settings({"spark.sql.shuffle.partitions": "300"})
     assert_rows(JOBS["apc_origin_destination"](spark, built.folder), expected_rows("apc_origin_destination", built))
 
 

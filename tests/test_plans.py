@@ -10,8 +10,9 @@ from tests.support import day
 from transitloom.jobs import JOBS
 from transitloom.operators.timeline import backward_timeline, forward_timeline
 from transitloom.plans.archives import load_archives, stage_versions
-from transitloom.sources.count_dataset import CountDataset
+from transitloom.sources.count_dataset import DEFAULT_FILE_ROWS, CountDataset, distinct_by_file
 from transitloom.sources.tables import read_table
+from transitloom.workspace import stage
 
 
 def plan_of(rows):
@@ -50,12 +51,24 @@ def test_nothing_needs_one_task_a_cross_join_or_a_broadcast(spark, built, settin
     ("job", "shuffles"),
     [("apc_trip_audit", 1), ("apc_trip_loads", 1), ("apc_on_time", 2), ("apc_headways", 2), ("apc_segment_times", 2)],
 )
-def test_records_are_scanned_once_and_shuffled_once_before_any_totals(spark, built, job, shuffles):
+def test_once_trips_are_sized_records_take_one_scan_and_one_shuffle_before_any_totals(spark, built, job, shuffles):
     rows = JOBS[job](spark, built.folder)
     assert (count_nodes(rows, "Scan"), count_nodes(rows, "Exchange")) == (1, shuffles)
     assert "remark" not in plan_of(rows)
 
 
+@pytest.mark.parametrize("file_rows", [20, DEFAULT_FILE_ROWS])
+def test_publishing_shuffles_the_records_once(spark, built, file_rows):
+    records = stage(read_table(spark, built.folder, "apc_records").distinct())
+    assert count_nodes(distinct_by_file(records, records, file_rows), "Exchange") == 1
+
+
+def test_the_dates_of_a_slice_reach_the_scan(spark, built):
+    pushed = re.search("PushedFilters: .*", plan_of(JOBS["apc_partition_slice"](spark, built.folder)))[0]
+    assert "GreaterThanOrEqual(transit_date,2023-09-12)" in pushed
+    assert "LessThanOrEqual(transit_date,2023-09-12)" in pushed
+
+
 def test_the_overload_filter_reaches_the_scan(spark, built):
     assert "EqualTo(overload_id,0)" in plan_of(JOBS["apc_ridership_trend"](spark, built.folder))
 

@@ -42,10 +42,11 @@ def test_a_job_rewrites_its_own_table_but_no_other_folder(spark, tmp_path):
         output.write("notes", spark.range(1))
 
 
-def test_a_local_session_without_a_shared_folder_gets_one():
-    chosen = []
-    context = types.SimpleNamespace(master="local[2]", getCheckpointDir=lambda: None, setCheckpointDir=chosen.append)
-    assert [shared_folder(types.SimpleNamespace(sparkContext=context, conf={}))] == chosen
+def test_a_local_session_without_a_shared_folder_gets_one_and_keeps_its_settings():
+    context = types.SimpleNamespace(master="local[2]", getCheckpointDir=lambda: None)
+    session = types.SimpleNamespace(sparkContext=context, conf={})
+    assert pathlib.Path(shared_folder(session)).is_dir()
+    assert shared_folder(session) == shared_folder(session) and session.conf == {}
 
 
 def test_a_cluster_must_name_a_shared_folder():

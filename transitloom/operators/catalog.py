@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from transitloom.functions.dates import compact_date, date_in_name
 from transitloom.sources.zip_members import summarise_archives
-from transitloom.workspace import as_lookup
+from transitloom.workspace import stage_lookup
 
 ARCHIVE = ["agency", "gtfs_file"]
 VERSION_COLUMNS = [*ARCHIVE, "gtfs_file_date", "begin_date", "end_date"]
@@ -99,6 +99,6 @@ def republished_versions(fingerprints: DataFrame) -> DataFrame:
         .when(F.col("sha256") == F.col("original.sha256"), "byte_copy")
         .otherwise("repacked")
     )
-    return fingerprints.join(as_lookup(originals), content).select(
+    return fingerprints.join(stage_lookup(originals), content).select(
         *ARCHIVE, F.col("original.gtfs_file").alias("original_file"), "copies", kind.alias("kind")
     )

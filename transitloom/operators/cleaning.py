@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from transitloom.operators.ordering import BySize, Ordering, Steps, first_per_key
 from transitloom.partitioning import input_bytes
-from transitloom.workspace import as_lookup, stage
+from transitloom.workspace import stage, stage_lookup
 
 ROUTE_DAY = ["agency", "transit_date", "route_id"]
 TRIP = [*ROUTE_DAY, "trip_id"]
@@ -45,15 +45,15 @@ def distinct_records(records: DataFrame, *columns: Column | str) -> DataFrame:
     return records.select("record_id", *columns).distinct()
 
 
-def unseen_records(incoming: DataFrame, stored: DataFrame) -> DataFrame:
-    """Each incoming record once, unless its id is stored.
+def unseen_rows(incoming: DataFrame, stored: DataFrame) -> DataFrame:
+    """The incoming rows whose record id is not stored, copies included.
 
     Far more stored ids are first narrowed to the incoming ones, which a small batch does without a shuffle.
     """
     known = stored.select("record_id")
     if input_bytes(stored) > _FAR_MORE * input_bytes(incoming):
-        known = as_lookup(known.join(incoming.select("record_id").distinct(), "record_id", "semi"))
-    return incoming.join(known, "record_id", "anti").distinct()
+        known = stage_lookup(known.join(incoming.select("record_id").distinct(), "record_id", "semi"))
+    return incoming.join(known, "record_id", "anti")
 
 
 def drop_overloads(records: DataFrame) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from transitloom.functions.geo import grid_cell
 from transitloom.operators.proximity import WALK_M, join_nearby, point
-from transitloom.workspace import as_lookup, stage, stage_measured
+from transitloom.workspace import stage, stage_lookup, stage_measured
 
 STOP = ["agency", "stop_id"]
 
@@ -35,12 +35,12 @@ def stop_networks(stops: DataFrame, calls: DataFrame, metres: float = WALK_M) ->
     on_trips = calls.where(F.col("trip_id").isNotNull())
     visits = stage(on_trips.join(nodes, STOP).select("agency", "trip_id", "node"))
     anchors = visits.groupBy("agency", "trip_id").agg(F.min("node").alias("other"))
-    rides = visits.join(as_lookup(anchors), ["agency", "trip_id"]).select("node", "other")
+    rides = visits.join(stage_lookup(anchors), ["agency", "trip_id"]).select("node", "other")
     places = nodes.where(F.col("node") >= 0).select("node", "position").distinct()
     walks = join_nearby(places.toDF("node", "probe"), places.toDF("other", "site"), metres)
     edges = rides.unionByName(walks.select("node", "other")).where(F.col("node") > F.col("other"))
 
-    labelled = nodes.join(as_lookup(connected_components(edges)), "node", "left")
+    labelled = nodes.join(stage_lookup(connected_components(edges)), "node", "left")
     members = stage(labelled.select(*STOP, F.coalesce("component", "node").alias("component")))
     shares = members.groupBy("component", "agency").agg(F.min("stop_id").alias("stop_id"), F.count("*").alias("stops"))
     root = F.min(F.struct(*STOP))
@@ -50,7 +50,7 @@ def stop_networks(stops: DataFrame, calls: DataFrame, metres: float = WALK_M) ->
         F.sum("stops").alias("stops"),
         F.count("*").alias("agencies"),
     )
-    return members.join(as_lookup(networks), "component").drop("component")
+    return members.join(stage_lookup(networks), "component").drop("component")
 
 
 def connected_components(edges: DataFrame, block_edges: int = BLOCK_EDGES) -> DataFrame:
@@ -73,7 +73,7 @@ def connected_components(edges: DataFrame, block_edges: int = BLOCK_EDGES) -> Da
             break
     labels = merges.pop()
     for finer in reversed(merges):
-        linked = finer.join(as_lookup(labels.toDF("component", "final")), "component", "left")
+        linked = finer.join(stage_lookup(labels.toDF("component", "final")), "component", "left")
         labels = linked.select("node", F.coalesce("final", "component").alias("component"))
     return labels
 

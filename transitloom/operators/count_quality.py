@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from transitloom.functions.numbers import total
 from transitloom.operators.cleaning import TRIP, filled
 from transitloom.operators.ordering import BySize, Ordering
-from transitloom.workspace import as_lookup, stage
+from transitloom.workspace import stage, stage_lookup
 
 LATE_AFTER_DAYS = 2
 
@@ -71,7 +71,7 @@ def ride_check_sample(cleaned: DataFrame, one_in: int = 20, seed: int = 0) -> Da
     drawn = F.ceil(size / one_in)
     start = F.pmod(F.xxhash64(F.lit(seed), *route), size)
     return (
-        lined_up.join(as_lookup(trips.groupBy(*route).agg(F.count("*").alias("route_trips"))), route)
+        lined_up.join(stage_lookup(trips.groupBy(*route).agg(F.count("*").alias("route_trips"))), route)
         .where((F.col("place").cast("decimal(19, 0)") * drawn + start) % size < drawn)
         .select(*TRIP, size, (size / drawn).alias("weight"), "boardings")
     )

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from transitloom.operators.listings import LINK, download_links, page_links
 from transitloom.operators.ordering import BySize
-from transitloom.workspace import as_lookup, stage, stage_measured
+from transitloom.workspace import stage, stage_lookup, stage_measured
 
 _REACHED = "listing_url STRING, url STRING, depth INT"
 
@@ -19,7 +19,7 @@ def crawl_report(registry: DataFrame, pages: DataFrame, links: DataFrame) -> Dat
     offers = download_links(links).groupBy("url").agg(F.count_distinct(*LINK).alias("download_links"))
     return (
         reachable_pages(registry, links)
-        .join(as_lookup(fetched.join(offers, "url", "left")), "url", "left")
+        .join(stage_lookup(fetched.join(offers, "url", "left")), "url", "left")
         .join(registry, "listing_url")
         .select("company", "url", "depth", "fetched", "download_links")
         .fillna({"fetched": False, "download_links": 0})

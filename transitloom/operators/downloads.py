@@ -15,7 +15,7 @@ from transitloom.operators.listings import LINK, nearby_pages, offered_links
 from transitloom.operators.ordering import first_per_key, latest_fetches
 from transitloom.sources.archive_store import ArchiveStore
 from transitloom.sources.zip_members import summarise_archives
-from transitloom.workspace import as_lookup, stage
+from transitloom.workspace import stage, stage_lookup
 
 DOWNLOAD = ["agency", *LINK]
 
@@ -47,7 +47,7 @@ def rejected_requests(requests: DataFrame, registry: DataFrame) -> DataFrame:
 def requested_links(resolved: DataFrame, links: DataFrame) -> DataFrame:
     """The distinct links per agency that at least one of the resolved requests asks for."""
     accepted = resolved.where(F.col("listing_url").isNotNull())
-    offers = offered_links(accepted, links).join(as_lookup(_united_ranges(accepted)), "listing_url")
+    offers = offered_links(accepted, links).join(stage_lookup(_united_ranges(accepted)), "listing_url")
     in_range = F.col("link_date").between(F.col("first_date"), F.col("last_date"))
     return offers.where(in_range).select(*DOWNLOAD).distinct()
 
@@ -88,8 +88,8 @@ def request_report(resolved: DataFrame, anchors: DataFrame, links: DataFrame) ->
         .otherwise("ok")
     )
     return (
-        resolved.join(as_lookup(pages), "listing_url", "left")
-        .join(as_lookup(_links_per_range(accepted, links)), ["listing_url", "first_date", "last_date"], "left")
+        resolved.join(stage_lookup(pages), "listing_url", "left")
+        .join(stage_lookup(_links_per_range(accepted, links)), ["listing_url", "first_date", "last_date"], "left")
         .fillna(0, counts)
         .select("request_id", "agency", status.alias("status"), *counts)
     )

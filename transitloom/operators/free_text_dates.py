@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from transitloom.functions.dates import compact_date, real_date, written_date
 from transitloom.functions.urls import site_of
 from transitloom.operators.listings import plain_anchors
-from transitloom.workspace import as_lookup, stage
+from transitloom.workspace import stage, stage_lookup
 
 # Languages whose month names are taken from Java's locale data. On a clash the earlier one wins.
 LANGUAGES = "en fr de es it pt nl sv da nb fi pl cs sk hu ro tr el ru uk bg id ar he fa hi".split()
@@ -88,7 +88,7 @@ def _settle_numeric_order(readings: DataFrame) -> DataFrame:
     votes = readings.groupBy(*habit).agg((F.count("day_first") - F.count("month_first")).alias("lead"))
     month_leads = (F.col("lead") < 0) | ((F.col("lead") == 0) & (F.col("separator") == "/"))
     numeric = F.coalesce(F.when(month_leads, F.col("month_first")), "day_first", "month_first")
-    return readings.join(as_lookup(votes), habit, "left").withColumn("numeric", numeric)
+    return readings.join(stage_lookup(votes), habit, "left").withColumn("numeric", numeric)
 
 
 def _year_first(text: Column) -> Column:

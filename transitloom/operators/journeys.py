@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from transitloom.operators.ordering import BySize, first_per_key
-from transitloom.workspace import as_lookup, stage, stage_lookup, stage_measured
+from transitloom.workspace import stage, stage_lookup, stage_measured
 
 STOP = ["agency", "stop_id"]
 RUN = ["agency", "trip_id"]
@@ -44,7 +44,7 @@ def _search(stop_times: DataFrame, start: int, timed: bool) -> DataFrame:
         return _search_in_memory(own_calls, start, timed)
 
     calls = stop_times.select(*RUN, "stop_id", "stop_sequence", *(TIMES if timed else [])).dropna()
-    agencies = BySize.of_staged(calls, ["agency"]).map(lambda lot: lot.join(as_lookup(hubs(lot)), "agency", "left"))
+    agencies = BySize.of_staged(calls, ["agency"]).map(lambda lot: lot.join(stage_lookup(hubs(lot)), "agency", "left"))
     searched = agencies.map(
         lambda small: small.groupBy("agency").applyInArrow(solve, _REACHED),
         lambda large: _search_by_joins(stage(large), start, timed),

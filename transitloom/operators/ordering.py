@@ -13,7 +13,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from transitloom.partitioning import is_tiny, parallel_tasks
+from transitloom.partitioning import parallel_tasks
 from transitloom.workspace import stage_measured
 
 MAX_GROUP_ROWS = "spark.transitloom.maxGroupRows"
@@ -55,16 +55,6 @@ class BySize:
         table as ``counted`` whose groups are at least as long.
         """
         counted = rows if counted is None else counted
-        return cls(rows) if is_tiny(counted) else cls._separate(rows, keys, counted)
-
-    @classmethod
-    def of_staged(cls, rows: DataFrame, keys: Sequence[str]) -> "BySize":
-        """Stage the rows and separate them. No short group is then above the limit, however tiny the input."""
-        staged, number = stage_measured(rows, F.count("*"))
-        return cls._separate(staged, keys, staged) if number > max_group_rows(rows.sparkSession) else cls(staged)
-
-    @classmethod
-    def _separate(cls, rows: DataFrame, keys: Sequence[str], counted: DataFrame) -> "BySize":
         sizes = counted.groupBy(*(F.col(key).alias(f"_long_{key}") for key in keys)).count()
         found, number = stage_measured(sizes.where(F.col("count") > max_group_rows(rows.sparkSession)), F.count("*"))
         if not number:
@@ -72,6 +62,12 @@ class BySize:
         same = reduce(operator.and_, (F.col(key).eqNullSafe(F.col(f"_long_{key}")) for key in keys))
         return cls(rows.join(found, same, "anti"), rows.join(found, same, "semi"))
 
+    @classmethod
+    def of_staged(cls, rows: DataFrame, keys: Sequence[str]) -> "BySize":
+        """Stage the rows and separate them. Groups need no count if all rows together are within the limit."""
+        staged, number = stage_measured(rows, F.count("*"))
+        return cls.of(staged, keys) if number > max_group_rows(rows.sparkSession) else cls(staged)
+
     def map(self, steps: Steps, long_steps: Steps | None = None) -> "BySize":
         """Apply steps that never mix groups to both lots, or other ``long_steps`` to the long one."""
         return BySize(steps(self.short), None if self.long is None else (long_steps or steps)(self.long))
@@ -99,7 +95,7 @@ class Ordering:
     def apply(self, rows: DataFrame | BySize, steps: Steps) -> DataFrame:
         """Run steps that use this ordering, splitting the groups that are too long for one task."""
         if isinstance(rows, DataFrame):
-            rows = BySize(rows) if is_tiny(rows) else BySize.of_staged(rows, self.keys)
+            rows = BySize.of_staged(rows, self.keys)
         return self.split_long(rows).map(steps).together()
 
     def split_long(self, rows: BySize) -> BySize:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from transitloom.functions.geo import cells_around, distance_m, grid_cell
 from transitloom.operators.ordering import first_per_key
 from transitloom.partitioning import fan_out, never_broadcast
-from transitloom.workspace import as_lookup, stage
+from transitloom.workspace import stage, stage_lookup
 
 WALK_M = 400
 STATION_RANGE_M = 100_000
@@ -31,7 +31,7 @@ def join_nearby(probes: DataFrame, sites: DataFrame, metres: float) -> DataFrame
     probe, site = F.col("probe"), F.col("site")
     size = 2 * metres + 1
     placed = sites.withColumn("cell", grid_cell(site.lat, site.lon, size))
-    lanes = as_lookup(placed.groupBy("cell").agg(F.ceil(F.count("*") / _SITES_PER_LANE).alias("lanes")))
+    lanes = stage_lookup(placed.groupBy("cell").agg(F.ceil(F.count("*") / _SITES_PER_LANE).alias("lanes")))
     dealt = placed.join(lanes, "cell").withColumn("lane", F.pmod(F.xxhash64(*sites.columns), F.col("lanes")))
     searching = (
         probes.withColumn("cell", F.explode(cells_around(probe.lat, probe.lon, size)))
@@ -78,7 +78,8 @@ def nearest_stations(stops: DataFrame, stations: DataFrame, metres: float = STAT
         .select(F.col("tile").alias("served_tile"), "location_key", "site")
     )
     distance = _between(F.col("here"), F.col("site"))
-    offers = tiled.join(as_lookup(contenders), (F.col("tile") == F.col("served_tile")) & (distance <= metres), "left")
+    serves = (F.col("tile") == F.col("served_tile")) & (distance <= metres)
+    offers = tiled.join(stage_lookup(contenders), serves, "left")
     rated = offers.select("agency", "stop_id", "location_key", distance.alias("distance_m"))
     return first_per_key(rated, ["agency", "stop_id"], ["distance_m", "location_key"])
 

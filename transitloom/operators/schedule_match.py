@@ -13,8 +13,7 @@ from transitloom.operators.ordering import first_per_key
 from transitloom.operators.timetable import SCHEDULED_TRIP, SERVICE
 from transitloom.operators.timetable_reports import operable_trips
 from transitloom.operators.versions import POLICIES
-from transitloom.partitioning import is_tiny
-from transitloom.workspace import as_lookup, stage, stage_lookup, stage_lookups
+from transitloom.workspace import stage, stage_lookup, stage_lookups
 
 COUNTED_DAY = ["agency", "transit_date"]
 
@@ -28,7 +27,8 @@ class CountedSchedules:
 
     def __init__(self, records: DataFrame, archives: DataFrame, policies: tuple[str, ...] = ("forward",)):
         days = stage(records.select("agency", F.col("transit_date").alias("service_date")).distinct())
-        summaries = catalog.build_catalog(archives.join(as_lookup(days.select("agency").distinct()), "agency", "semi"))
+        agencies = stage_lookup(days.select("agency").distinct())
+        summaries = catalog.build_catalog(archives.join(agencies, "agency", "semi"))
         windows = versions.policy_windows(stage(catalog.usable_versions(summaries)), policies)
         self._archives = archives
         daily = versions.versions_on(days, windows)
@@ -40,9 +40,7 @@ class CountedSchedules:
 
     @cached_property
     def archives(self) -> DataFrame:
-        """The archives in force on a counted day, staged if that saves reading many others again."""
-        if is_tiny(self._archives):
-            return catalog.select_archives(self._archives, self.in_force())
+        """The archives in force on a counted day, staged so that the others are not read again for each member."""
         return stage(catalog.select_archives(self._archives, stage_lookup(self.in_force().select(*ARCHIVE).distinct())))
 
     def running_services(self) -> DataFrame:

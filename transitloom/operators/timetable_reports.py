@@ -9,7 +9,7 @@ from transitloom.operators.catalog import ARCHIVE
 from transitloom.operators.ordering import BySize, Ordering
 from transitloom.operators.timetable import CALENDARS, SCHEDULED_TRIP, SERVICE
 from transitloom.partitioning import never_broadcast
-from transitloom.workspace import as_lookup, stage_lookup
+from transitloom.workspace import stage_lookup
 
 _ID_COLUMNS = ("stop_id", "trip_id", "route_id", "service_id")
 _PROBLEMS = [
@@ -104,7 +104,8 @@ def trip_changes(raw: DataFrame, archives: DataFrame) -> DataFrame:
 def stop_history(resolved: DataFrame, stops: DataFrame) -> DataFrame:
     """One row per stop and run of consecutive versions in which its name and place stay the same."""
     last = resolved.groupBy("agency").agg(F.max("position").alias("last_position"))
-    versions = resolved.select(*ARCHIVE, "position", "real_begin_date", "real_end_date").join(as_lookup(last), "agency")
+    windows = resolved.select(*ARCHIVE, "position", "real_begin_date", "real_end_date")
+    versions = windows.join(stage_lookup(last), "agency")
     values = ["stop_name", "stop_lat", "stop_lon"]
     ordering = Ordering(["agency", "stop_id", *values], ["position"])
     # A stop occurs once per version, so only an agency with very many versions has long groups.

@@ -7,7 +7,7 @@ from transitloom.functions.dates import date_in_name, days_between
 from transitloom.operators.catalog import ARCHIVE
 from transitloom.operators.timeline import backward_timeline, forward_timeline
 from transitloom.partitioning import fan_out, never_broadcast
-from transitloom.workspace import as_lookup, stage, stage_lookup
+from transitloom.workspace import stage, stage_lookup
 
 POLICIES = ("forward", "backward")
 AGENCY_DAY = ["agency", "service_date"]
@@ -64,7 +64,7 @@ def versions_on(days: DataFrame, windows: DataFrame) -> DataFrame:
     ranges = days.groupBy("agency").agg(
         F.min("service_date").alias("wanted_from"), F.max("service_date").alias("wanted_to")
     )
-    clipped = clip_windows(windows.join(as_lookup(ranges), "agency"), F.col("wanted_from"), F.col("wanted_to"))
+    clipped = clip_windows(windows.join(stage_lookup(ranges), "agency"), F.col("wanted_from"), F.col("wanted_to"))
     return daily_versions(clipped).join(days, AGENCY_DAY, "semi")
 
 

@@ -11,7 +11,7 @@ from transitloom.operators.ordering import latest_fetches
 from transitloom.operators.weather import FIELDS
 from transitloom.partitioning import fan_out
 from transitloom.sources.weather_payloads import with_elements
-from transitloom.workspace import as_lookup, stage
+from transitloom.workspace import stage, stage_lookup
 
 # What a request means when it leaves these out, and the unit system (imperial) that is always asked for.
 DEFAULT_NUMBER = 2
@@ -83,7 +83,7 @@ class RequestedWeather:
         demand = manifest.groupBy(*MONTH).agg(F.floor(F.sqrt(F.count("*"))).alias("lanes"))
         latest = latest_fetches(payloads.drop("body"), MONTH).join(demand, MONTH)
         self._fetches = payloads.join(stage(latest.select("fetch_id", "lanes")), "fetch_id")
-        months = manifest.join(as_lookup(weather.with_outcome(self._fetches).drop("body")), MONTH, "left")
+        months = manifest.join(stage_lookup(weather.with_outcome(self._fetches).drop("body")), MONTH, "left")
         # Numbering goes month by month, so a request's readings never have to meet in one task.
         through = F.sum("observations").over(Window.partitionBy("request_id").orderBy("month_start"))
         self.months = stage(months.withColumn("readings_before", through - F.col("observations")))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from transitloom.functions.clock import DAY, HOUR, clock_time, local_time
 from transitloom.operators.ordering import Ordering
 from transitloom.partitioning import fan_out
-from transitloom.workspace import as_lookup, stage
+from transitloom.workspace import stage, stage_lookup
 
 STATION_DAY = ["location_key", "local_date"]
 
@@ -95,7 +95,7 @@ def outages(readings: DataFrame, factor: int = 3) -> DataFrame:
     # The aggregate keeps one counter per distinct gap, and n distinct gaps span at least n²/2 seconds.
     lower_median = F.expr("percentile_disc(0.5) WITHIN GROUP (ORDER BY gap_seconds)")
     rhythms = gaps.groupBy("location_key").agg(lower_median.cast("long").alias("usual_seconds"))
-    judged = gaps.join(as_lookup(rhythms), "location_key")
+    judged = gaps.join(stage_lookup(rhythms), "location_key")
     return judged.where(F.col("gap_seconds") > factor * F.col("usual_seconds"))
 
 

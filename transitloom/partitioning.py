@@ -1,17 +1,16 @@
-"""Partitioning choices that depend on how much data a DataFrame reads. None of them changes a result."""
+"""How rows are dealt out to tasks and files. None of this changes a result."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-# One task could handle this many stored bytes alone, so even the worst skew in them does no harm.
-TINY_INPUT_BYTES = "spark.transitloom.tinyInputBytes"
-DEFAULT_TINY_INPUT_BYTES = 16 * 2**20
-
 # Several waves of tasks even out inputs of very unequal size, such as archives.
 _BYTES_PER_WAVE = 2 * 2**20
 _MAX_WAVES = 4
 
+# With this many stored bytes per core, the splits of the scan keep all cores busy by themselves.
+_SPLIT_BYTES = 16 * 2**20
+
 
 def input_bytes(rows: DataFrame) -> int:
     """The stored size of everything the rows are computed from; huge if Spark does not know it."""
@@ -19,23 +18,17 @@ def input_bytes(rows: DataFrame) -> int:
     return sum(int(inputs.apply(index).stats().sizeInBytes()) for index in range(inputs.size()))
 
 
-def is_tiny(rows: DataFrame) -> bool:
-    """Whether the rows come from so little data that a further job would cost more than it could save."""
-    return input_bytes(rows) < _tiny_bytes(rows)
-
-
 def spread(rows: DataFrame) -> DataFrame:
     """Deal rows out to all cores before costly parsing, unless the input has enough splits of its own."""
     per_core = input_bytes(rows) / _cores(rows)
-    if per_core >= _tiny_bytes(rows):
+    if per_core >= _SPLIT_BYTES:
         return rows
     return rows.repartition(_cores(rows) * min(1 + int(per_core / _BYTES_PER_WAVE), _MAX_WAVES))
 
 
 def parallel_tasks(rows: DataFrame) -> int:
-    """The session's number of shuffle partitions, but at least one per core, and no more for a tiny input."""
-    configured = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return _cores(rows) if is_tiny(rows) else max(_cores(rows), configured)
+    """The session's number of shuffle partitions, but at least one per core."""
+    return max(_cores(rows), int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")))
 
 
 def fan_out(rows: DataFrame, *keys: str) -> DataFrame:
@@ -50,11 +43,7 @@ def never_broadcast(rows: DataFrame) -> DataFrame:
 
 def cluster_for_write(rows: DataFrame, folders: Sequence[str]) -> DataFrame:
     """Bring each folder's rows together so that it gets few files; an oversized folder is split."""
-    return fan_out(rows, *folders) if is_tiny(rows) else rows.hint("rebalance", *folders)
-
-
-def _tiny_bytes(rows: DataFrame) -> int:
-    return int(rows.sparkSession.conf.get(TINY_INPUT_BYTES, str(DEFAULT_TINY_INPUT_BYTES)))
+    return rows.hint("rebalance", *folders)
 
 
 def _cores(rows: DataFrame) -> int:

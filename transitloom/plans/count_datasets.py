@@ -3,6 +3,7 @@
 import datetime
 from collections.abc import Sequence
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -48,17 +49,22 @@ def apc_late_reload(
     """Merge new and late counts into ``counts``, and say which partitions were created or extended.
 
     The first load is what was received before ``loaded_before``. The reload is what was received from
-    ``reload_from`` on, and may overlap it.
+    ``reload_from`` on, and may overlap it. The sizes of the partitions before the reload are kept in
+    ``counts_before_reload``, so that a restarted or repeated job gives the same report.
     """
-    records = read_table(spark, tables, "apc_records")
-    in_first_load = F.col("received_at") < midnight(loaded_before)
-    dataset = CountDataset(spark, Output(spark, output).path("counts"))
-    dataset.merge(records.where(in_first_load))
+    out, records = Output(spark, output), read_table(spark, tables, "apc_records")
+    dataset = CountDataset(spark, out.path("counts"))
+
+    def load_and_count() -> DataFrame:
+        dataset.merge(records.where(F.col("received_at") < midnight(loaded_before)))
+        return dataset.read().groupBy(*FOLDERS).agg(F.count("*").alias("stored_records"))
+
+    stored = out.write_once(f"counts_before_reload/{loaded_before}_{reload_from}", load_and_count)
     dataset.merge(records.where(F.col("received_at") >= midnight(reload_from)))
-    before, after = F.count_if(in_first_load), F.count("*")
+    sizes = stored.unionByName(dataset.read().select(*FOLDERS, F.lit(1).alias("records")), allowMissingColumns=True)
+    before, after = total("stored_records"), total("records")
     action = F.when(before == 0, "created").when(after > before, "extended").otherwise("unchanged")
-    partitions = dataset.read().groupBy(*FOLDERS)
-    return partitions.agg(before.alias("stored_records"), after.alias("records"), action.alias("action"))
+    return sizes.groupBy(*FOLDERS).agg(before.alias("stored_records"), after.alias("records"), action.alias("action"))
 
 
 def apc_slice_copy(
@@ -72,13 +78,13 @@ def apc_slice_copy(
 ) -> DataFrame:
     """Copy some days and routes of the published counts to ``counts_slice`` and read the copy.
 
-    ``published`` is the folder of the dataset to copy from. Without it, the days asked for are first
-    published as ``counts``.
+    ``published`` is the folder of the dataset to copy from, by default ``counts``. A dataset that is there
+    is only read. If ``counts`` is not, all records are published first.
     """
     out = Output(spark, output)
     source = CountDataset(spark, published or out.path("counts"))
-    if not published:
-        source.publish(select_slice(read_table(spark, tables, "apc_records"), first, last))
+    if not (published or source.is_written):
+        publish_counts(out, tables)
     copy = CountDataset(spark, out.path("counts_slice"))
     copy.publish(source.read_slice(first, last, routes))
     return copy.read_slice(first, last, routes)
@@ -89,15 +95,19 @@ def apc_recent_month(
 ) -> DataFrame:
     """Roll ``recent_counts`` forward to the last counted day, and summarise it per agency and day.
 
-    A new dataset is first filled as it would have stood ``start_days_back`` days earlier.
+    A new dataset is first filled as it would have stood ``start_days_back`` days earlier. Expired days that
+    this run stored are deleted. Those of earlier runs are listed in ``expired_folders`` for housekeeping.
     """
-    records = read_table(spark, tables, "apc_records")
-    dataset = RollingDataset(spark, Output(spark, output).path("recent_counts"))
+    out, records = Output(spark, output), read_table(spark, tables, "apc_records")
+    dataset = RollingDataset(spark, out.path("recent_counts"))
     as_of = records.agg(F.max("transit_date")).first()[0]
     if as_of:
         if dataset.as_of is None:
             dataset.roll(records, as_of - datetime.timedelta(start_days_back))
         dataset.roll(records, as_of)
+    expired = dataset.expired_folders()
+    listed = {"transit_date": pa.array(expired.keys(), pa.date32()), "folder": pa.array(expired.values(), pa.string())}
+    out.write("expired_folders", spark.createDataFrame(pa.table(listed)))
     return (
         dataset.read()
         .groupBy("agency", "transit_date")

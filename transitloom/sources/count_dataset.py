@@ -1,47 +1,83 @@
 """The published passenger counts: Parquet in folders by year, month, day and route."""
 
 import datetime
-from collections.abc import Collection
+import operator
+from collections.abc import Callable, Collection
 
-from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from transitloom import storage
-from transitloom.operators.cleaning import unseen_records
-from transitloom.partitioning import cluster_for_write
+from transitloom.functions.dates import date_literal
+from transitloom.operators.cleaning import unseen_rows
+from transitloom.partitioning import fan_out
 from transitloom.sources.folder_names import from_folder_value, to_folder_value
 from transitloom.sources.tables import SCHEMAS, empty_table
+from transitloom.workspace import stage_measured
 
 FOLDERS = ["year", "month", "day", "route_id"]
 
-
-def in_date_folders(first: datetime.date, last: datetime.date) -> Column:
-    """An inclusive date range as a condition on the folder columns, so that Spark skips other folders."""
-    number = F.col("year") * 10_000 + F.col("month") * 100 + F.col("day")
-    return number.between(*(day.year * 10_000 + day.month * 100 + day.day for day in (first, last)))
+DEFAULT_FILE_ROWS = 4_000_000
 
 
 def select_slice(
     records: DataFrame, first: datetime.date, last: datetime.date, routes: Collection[str] | None = None
 ) -> DataFrame:
-    """The records of an inclusive date range and, if any are named, of these exact routes."""
-    dated = records.where(in_date_folders(first, last))
+    """The records of an inclusive date range and, if any are named, of these exact routes.
+
+    The range is stated on the date, which skips row groups, and on its fields, which skips folders.
+    """
+    in_folders = _on_or_beyond(first, operator.gt) & _on_or_beyond(last, operator.lt)
+    dated = records.where(F.col("transit_date").between(date_literal(first), date_literal(last)) & in_folders)
     return dated if routes is None else dated.where(F.col("route_id").isin(list(routes)))
 
 
+def _on_or_beyond(bound: datetime.date, beyond: Callable[[Column, int], Column]) -> Column:
+    year, month, day = map(F.col, FOLDERS[:3])
+    in_month = (month == bound.month) & (beyond(day, bound.day) | (day == bound.day))
+    return beyond(year, bound.year) | ((year == bound.year) & (beyond(month, bound.month) | in_month))
+
+
+def distinct_by_file(records: DataFrame, counted: DataFrame, file_rows: int = DEFAULT_FILE_ROWS) -> DataFrame:
+    """Each record once, with the rows of one file in one task. Copies share a folder, so one shuffle does both.
+
+    A folder with over ``file_rows`` rows in ``counted`` is cut into files by a hash of the id. Where copies
+    alone could fill a file, they are collapsed before that, so that they never meet in one task.
+    """
+    folder, rows = F.xxhash64(*FOLDERS).alias("_folder"), F.col("rows")
+    sizes = counted.groupBy(folder).agg(F.count("*").alias("rows"), F.approx_count_distinct("record_id").alias("ids"))
+    crowded, most_copies = stage_measured(sizes.where(rows > file_rows), F.max(rows - 1.25 * F.col("ids")))
+    if most_copies is None:
+        return fan_out(records, *FOLDERS).distinct()
+    if most_copies > file_rows:
+        records = records.distinct()
+    file = F.pmod(F.xxhash64("record_id"), F.ceil(F.col("ids") / file_rows)).alias("_file")
+    dealt = records.select("*", folder).join(crowded, "_folder", "left").select(*records.columns, file)
+    return fan_out(dealt, *FOLDERS, "_file").distinct().drop("_file")
+
+
 class CountDataset:
-    """A dataset that holds each ``record_id`` once. Any Parquet reader can use the folders."""
+    """A dataset that holds each ``record_id`` once. Any Parquet reader can use the folders.
 
-    def __init__(self, spark: SparkSession, root: str):
+    It has one writer at a time. A write that is killed leaves only whole files visible, and is simply repeated.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, file_rows: int = DEFAULT_FILE_ROWS):
         self.spark = spark
         self.root = root
+        self._file_rows = file_rows
         self._schema = StructType.fromDDL(SCHEMAS["apc_records"])
+        self._written_mark = f"{root}/_written"
+
+    @property
+    def is_written(self) -> bool:
+        """Whether any write has run to its end."""
+        return storage.exists(self.spark, self._written_mark) or storage.exists(self.spark, f"{self.root}/_SUCCESS")
 
     def publish(self, records: DataFrame) -> None:
         """Store the distinct records, replacing the partitions they fall into and leaving the others."""
-        mode = "overwrite" if storage.exists(self.spark, self.root) else "append"
-        self._writer(records.distinct()).option("partitionOverwriteMode", "dynamic").save(mode=mode)
+        self._write(records, records, "overwrite" if storage.exists(self.spark, self.root) else "append")
 
     def merge(self, records: DataFrame) -> None:
         """Add the records that are not stored yet, in new files of their own partitions.
@@ -49,11 +85,23 @@ class CountDataset:
         Copies of a record share its day, so only the ids of the incoming days are read. Nothing is
         rewritten, and whatever part of a stopped merge got stored is skipped when it is run again.
         """
-        fresh = records.distinct()
+        fresh = records
         if storage.exists(self.spark, self.root):
             days = records.select(*FOLDERS[:3]).distinct().collect()
-            fresh = unseen_records(records, self._read_days(days))
-        self._writer(fresh).save(mode="append")
+            fresh = unseen_rows(records, self._read_days(days))
+        self._write(fresh, records, "append")
+
+    def day_folders(self) -> dict[datetime.date, str]:
+        """The stored days, each with its folder."""
+        days = [(self.root, ())]
+        for level in FOLDERS[:3]:
+            days = [
+                (f"{folder}/{name}", (*fields, int(name.partition("=")[2])))
+                for folder, fields in days
+                for name in storage.child_names(self.spark, folder)
+                if name.startswith(f"{level}=")
+            ]
+        return {datetime.date(*fields): folder for folder, fields in days}
 
     def read(self) -> DataFrame:
         """All stored records. The fixed schema keeps route ``007`` from turning into the number 7."""
@@ -79,36 +127,43 @@ class CountDataset:
         stored = reader.parquet(*present).select(*self._schema.names)
         return stored.withColumn("route_id", from_folder_value(F.col("route_id")))
 
-    def _writer(self, records: DataFrame) -> DataFrameWriter:
+    def _write(self, records: DataFrame, counted: DataFrame, mode: str) -> None:
+        rows = distinct_by_file(records.select(*self._schema.names), counted, self._file_rows)
         route = to_folder_value(self.spark, self.root, F.col("route_id"))
-        laid_out = cluster_for_write(records.select(*self._schema.names).withColumn("route_id", route), FOLDERS)
-        return storage.writer(laid_out).partitionBy(*FOLDERS).option("path", self.root)
+        writer = storage.writer(rows.withColumn("route_id", route)).option("partitionOverwriteMode", "dynamic")
+        writer.save(self.root, mode=mode, partitionBy=FOLDERS)
+        storage.make_folder(self.spark, self._written_mark)
 
 
 class RollingDataset:
     """The last month of passenger counts, in the folders of a `CountDataset`.
 
     Rolling forward adds the new days and then records the new as-of date. Days that fall out of the
-    month are no longer read from that moment on. Their files are left for storage housekeeping, which
-    `expired_folders` informs.
+    month are no longer read from that moment on. Those whose folders this object created are deleted.
+    What an earlier run stored is left for storage housekeeping, which `expired_folders` informs.
     """
 
     def __init__(self, spark: SparkSession, root: str):
+        self._spark = spark
         self._dataset = CountDataset(spark, root)
         self._markers = f"{root}/_as_of"
+        self._own_folders: set[str] = set()
 
     @property
     def as_of(self) -> datetime.date | None:
         """The last day that the dataset holds, or None before the first roll."""
-        marked = storage.child_names(self._dataset.spark, self._markers)
+        marked = storage.child_names(self._spark, self._markers)
         return datetime.date.fromisoformat(marked[-1]) if marked else None
 
     def roll(self, records: DataFrame, as_of: datetime.date) -> None:
         """Move on to a later as-of date, taking in the records of that month that are still missing."""
         as_of = max(as_of, self.as_of or as_of)
-        first = month_start_before(as_of)
-        self._dataset.merge(records.where(F.col("transit_date").between(first, as_of)))
-        storage.make_folder(self._dataset.spark, f"{self._markers}/{as_of.isoformat()}")
+        found = set(self._dataset.day_folders().values())
+        self._dataset.merge(select_slice(records, month_start_before(as_of), as_of))
+        self._own_folders |= set(self._dataset.day_folders().values()) - found
+        storage.make_folder(self._spark, f"{self._markers}/{as_of.isoformat()}")
+        for folder in self._own_folders.intersection(self.expired_folders().values()):
+            storage.remove_own_folder(self._spark, folder)
 
     def read(self) -> DataFrame:
         """The records of the month that ends on the as-of date."""
@@ -117,18 +172,11 @@ class RollingDataset:
             return self._dataset.read().limit(0)
         return self._dataset.read_slice(month_start_before(as_of), as_of)
 
-    def expired_folders(self) -> list[str]:
-        """The day folders that have fallen out of the month."""
+    def expired_folders(self) -> dict[datetime.date, str]:
+        """The days that have fallen out of the month but are still stored, each with its folder."""
         as_of = self.as_of
-        days = [(self._dataset.root, ())] if as_of else []
-        for level in FOLDERS[:3]:
-            days = [
-                (f"{folder}/{name}", (*fields, int(name.partition("=")[2])))
-                for folder, fields in days
-                for name in storage.child_names(self._dataset.spark, folder)
-                if name.startswith(f"{level}=")
-            ]
-        return [folder for folder, fields in days if datetime.date(*fields) < month_start_before(as_of)]
+        stored = self._dataset.day_folders() if as_of else {}
+        return {day: folder for day, folder in stored.items() if day < month_start_before(as_of)}
 
 
 def month_start_before(as_of: datetime.date) -> datetime.date:

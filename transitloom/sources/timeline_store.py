@@ -7,7 +7,7 @@ from transitloom.operators.catalog import ARCHIVE
 from transitloom.operators.timeline import forward_timeline
 from transitloom.operators.versions import timeline_changes
 from transitloom.sources.versioned_table import DEFAULT_BUCKETS, VersionedTable, hash_bucket
-from transitloom.workspace import Output, as_lookup, concurrently
+from transitloom.workspace import Output, concurrently, stage_lookup
 
 _CATALOG = "agency STRING, gtfs_file STRING, gtfs_file_date DATE, begin_date DATE, end_date DATE"
 _REJECTED = "agency STRING, gtfs_file STRING, gtfs_file_date DATE, status STRING"
@@ -52,6 +52,6 @@ class TimelineStore:
 
 
 def _resolve_again(stored: DataFrame, versions: DataFrame, arrived: DataFrame) -> DataFrame:
-    affected = as_lookup(arrived.select("agency").distinct())
+    affected = stage_lookup(arrived.select("agency").distinct())
     resolved = forward_timeline(versions.join(affected, "agency", "semi")).resolved
     return stored.join(affected, "agency", "anti").unionByName(resolved.drop("gtfs_file_date"))

@@ -1,6 +1,7 @@
 """Table writers, folder listings and small marker files, on whichever file system Spark reads a path from."""
 
 import re
+import secrets
 import uuid
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
@@ -16,7 +17,18 @@ _SHORT_ROW_GROUPS = {"parquet.block.row.count.limit": 500, "parquet.page.size.ro
 def writer(rows: DataFrame) -> DataFrameWriter:
     """The writer for all of the library's tables. Its format is Parquet unless another is asked for."""
     row_groups = {} if _DOCUMENT_COLUMNS.isdisjoint(rows.columns) else _SHORT_ROW_GROUPS
-    return rows.write.format("parquet").options(**_NO_SIDE_FILES, **row_groups)
+    return rows.write.format("parquet").options(**_NO_SIDE_FILES, **_own_pending_folder(), **row_groups)
+
+
+def _own_pending_folder() -> dict[str, int]:
+    """Finished tasks wait for their job in ``_temporary/<attempt>``, and by default every job is attempt 0.
+
+    A write would then commit, with its own files, those that a killed job left in the same folder.
+    """
+    return {
+        "mapreduce.job.application.attempt.id": 1 + secrets.randbelow(2**31 - 1),
+        "mapreduce.fileoutputcommitter.algorithm.version": 1,
+    }
 
 
 def locate(spark: SparkSession, path: str):
@@ -51,6 +63,12 @@ def make_folder(spark: SparkSession, folder: str) -> None:
     files.mkdirs(location)
 
 
+def remove_own_folder(spark: SparkSession, folder: str) -> None:
+    """Delete a folder with all that it holds. Only for folders that the caller made itself in this run."""
+    files, location = locate(spark, folder)
+    files.delete(location, True)
+
+
 def publish(spark: SparkSession, draft: str, path: str) -> None:
     """Give a finished file or folder its final name, which must still be free."""
     files, target = locate(spark, path)

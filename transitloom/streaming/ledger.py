@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from transitloom.functions.dates import week_number
-from transitloom.operators.cleaning import unseen_records
+from transitloom.operators.cleaning import unseen_rows
 from transitloom.sources.tables import SCHEMAS
 from transitloom.sources.versioned_table import VersionedTable
 from transitloom.workspace import Output
@@ -31,5 +31,5 @@ class RecordLedger(VersionedTable):
         if not self.has_applied(label):
             self.compact()
             known = self.read(self.parts_of(batch) if self.parts else [])
-            self.append(unseen_records(batch.select(*self.columns), known), label)
+            self.append(unseen_rows(batch.select(*self.columns), known).distinct(), label)
         return self.read_latest_change()

@@ -7,11 +7,11 @@ falls back to a shuffle join that it can split on skew. The library gives no bro
 
 import contextlib
 import contextvars
+import functools
 import tempfile
 import uuid
 from collections.abc import Callable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
-from functools import partial
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from transitloom import storage
-from transitloom.partitioning import cluster_for_write, is_tiny, never_broadcast
+from transitloom.partitioning import cluster_for_write, never_broadcast
 
 MAX_BROADCAST_ROWS = 1_000_000
 
@@ -34,9 +34,12 @@ def shared_folder(spark: SparkSession) -> str:
         return folder.rstrip("/")
     if context.master.partition("[")[0] != "local":
         raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
-    folder = tempfile.mkdtemp(prefix="transitloom-")
-    context.setCheckpointDir(folder)
-    return folder
+    return _local_folder()
+
+
+@functools.cache
+def _local_folder() -> str:
+    return tempfile.mkdtemp(prefix="transitloom-")
 
 
 def _new_folder(spark: SparkSession, kind: str) -> str:
@@ -70,11 +73,6 @@ def stage_lookup(rows: DataFrame) -> DataFrame:
     return never_broadcast(staged) if number > MAX_BROADCAST_ROWS else staged
 
 
-def as_lookup(rows: DataFrame) -> DataFrame:
-    """`stage_lookup`, unless the rows come from a tiny input. For rows that are fewer than their input."""
-    return rows if is_tiny(rows) else stage_lookup(rows)
-
-
 @contextlib.contextmanager
 def staging_scope(spark: SparkSession) -> Iterator[None]:
     """On leaving the block, remove the intermediate tables that `stage` made inside it."""
@@ -85,8 +83,7 @@ def staging_scope(spark: SparkSession) -> Iterator[None]:
     finally:
         _staged_in_scope.reset(token)
         for folder in folders:
-            files, location = storage.locate(spark, folder)
-            files.delete(location, True)
+            storage.remove_own_folder(spark, folder)
 
 
 def concurrently(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
@@ -101,7 +98,7 @@ def concurrently(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
 
 def stage_lookups(*tables: DataFrame) -> list[DataFrame]:
     """`stage_lookup` for several independent tables at once."""
-    return concurrently(tables[0].sparkSession, *(partial(stage_lookup, rows) for rows in tables))
+    return concurrently(tables[0].sparkSession, *(functools.partial(stage_lookup, rows) for rows in tables))
 
 
 class Output:
@@ -134,6 +131,14 @@ class Output:
         storage.writer(laid_out).save(self.claim(name), mode="overwrite", partitionBy=list(partition_by) or None)
         return self.spark.read.schema(rows.schema).parquet(self.path(name)).select(*rows.columns)
 
+    def write_once(self, name: str, compute: Callable[[], DataFrame]) -> DataFrame:
+        """`write` the computed rows, unless an earlier run has finished doing so."""
+        finished = self.path(f"_tables/{name}/finished")
+        if not storage.exists(self.spark, finished):
+            self.write(name, compute())
+            storage.make_folder(self.spark, finished)
+        return self.read(name)
+
     def write_values(self, name: str, **values: Any) -> DataFrame:
         """`write` a table of one row."""
         row = (F.lit(value).alias(column) for column, value in values.items())
@@ -145,5 +150,5 @@ class Output:
 
     def write_all(self, **tables: DataFrame) -> dict[str, DataFrame]:
         """`write` several independent tables at once."""
-        steps = (partial(self.write, name, rows) for name, rows in tables.items())
+        steps = (functools.partial(self.write, name, rows) for name, rows in tables.items())
         return dict(zip(tables, concurrently(self.spark, *steps)))
