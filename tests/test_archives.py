@@ -1,18 +1,26 @@
 """Reading archives from tables and folders. The damaged archives are made up for the tests."""
 
+import io
 import random
 import zipfile
+from functools import partial
 
+import pyarrow as pa
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 
 from tests.brute_force import feeds
 from tests.expected import expected_rows
-from tests.support import assert_rows, collect, day, frame, zipped
+from tests.support import assert_rows, collect, day, frame, write_tables, zipped
+from transitloom.operators import timetable
 from transitloom.operators.catalog import build_catalog, identify_archives
 from transitloom.plans.archives import feed_catalog
 from transitloom.plans.timelines import feed_timeline_forward
+from transitloom.plans.timetables import feed_stop_times
+from transitloom.sources import zip_members
 from transitloom.sources.archive_folder import write_archive_folder
 from transitloom.sources.tables import read_table
 from transitloom.sources.zip_members import read_members
@@ -70,6 +78,43 @@ def test_large_members_read_the_same_wherever_an_irregular_line_is(spark, flaw):
     assert lines.sort_by("row_no").to_pylist() == expected
 
 
+@pytest.mark.parametrize("name", ["y\r\nz", "y\r\r\nz"])
+def test_a_quoted_line_break_survives_at_the_edge_of_a_read_block(spark, name):
+    def member(shift):
+        head, line = "stop_id,stop_name\n" + "".join(f"{n:07},{'x' * 91}\n" for n in range(10_000)), f'edge,"{name}"\n'
+        filler = 2**20 + shift - len(head) - line.index("\n") - len("fill,\n")
+        return f"{head}fill,{'x' * filler}\n{line}last,stop\n"
+
+    files = {f"{shift}.zip": zipped({"calendar.txt": CALENDAR, "stops.txt": member(shift)}) for shift in range(-2, 3)}
+    found = collect(timetable.stops(archives(spark, files)).where("stop_id = 'edge'"))
+    assert [row.stop_name for row in found] == [name] * len(files)
+
+
+@settings(max_examples=500, deadline=None)
+@given(st.lists(st.sampled_from(["a", "é", " ", ",", ",", '"', "\n", "\r", "\r\n", "\x00", "\ufeff"]), max_size=14))
+def test_the_fallback_for_irregular_members_reads_regular_lines_as_the_main_parser_does(pieces):
+    reopen = partial(io.BytesIO, ("one,two\n" + "".join(pieces)).encode())
+    try:
+        blocks = list(zip_members._csv_blocks(reopen, ["one", "two"]))
+    except pa.ArrowInvalid:
+        return
+    lines = [tuple(field or None for field in line[:2]) for line in zip_members._csv_lines(reopen, ["one", "two"])]
+    assert [tuple(row.values()) for block in blocks for row in block.to_pylist()] == lines
+
+
+def test_a_member_with_a_bad_checksum_is_reported(spark, tmp_path):
+    good = zipped({"calendar.txt": CALENDAR, "stop_times.txt": "trip_id,stop_id\nfirst,A\n"}, zipfile.ZIP_STORED)
+    files = {"good.zip": good, "damaged.zip": good.replace(b"first", b"worst"), "empty.zip": b""}
+    rows = [{"path": f"metro/{name}", "content": content} for name, content in files.items()]
+    calls = feed_stop_times(spark, write_tables(tmp_path / "in", feed_archives=rows).folder, str(tmp_path))
+    assert [row.gtfs_file for row in collect(calls)] == ["good.zip"]
+    report = collect(spark.read.parquet(str(tmp_path / "rejected_archives")))
+    assert {row.key("gtfs_file", "status", "member", "reason") for row in report} == {
+        ("damaged.zip", "damaged_member", "stop_times.txt", "Bad CRC-32 for file 'stop_times.txt'"),
+        ("empty.zip", "unreadable", None, None),
+    }
+
+
 def test_a_folder_of_archives_gives_the_same_catalog_as_the_table(spark, built, tmp_path):
     folder = tmp_path / "saved feeds é"
     write_archive_folder(read_table(spark, built.folder, "feed_archives"), str(folder))

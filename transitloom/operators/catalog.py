@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from transitloom.functions.dates import compact_date, date_in_name
-from transitloom.sources.zip_members import summarise_archives
+from transitloom.functions.dates import date_in_name
+from transitloom.sources.zip_members import find_damage, summarise_archives
 from transitloom.workspace import stage_lookup
 
 ARCHIVE = ["agency", "gtfs_file"]
@@ -51,13 +51,10 @@ def rejected_archives(catalog: DataFrame) -> DataFrame:
     return catalog.where(F.col("status") != "ok").select(*ARCHIVE, "gtfs_file_date", "status")
 
 
-def service_spans(calendar: DataFrame, calendar_dates: DataFrame) -> DataFrame:
-    """First and last service date per archive, for calendars that are already unpacked into tables."""
-    weekly = calendar.select(*ARCHIVE, F.explode(F.array("start_date", "end_date")).alias("date"))
-    texts = weekly.unionByName(calendar_dates.select(*ARCHIVE, "date"))
-    date = compact_date(F.col("date"))
-    spans = texts.groupBy(*ARCHIVE).agg(F.min(date).alias("begin_date"), F.max(date).alias("end_date"))
-    return spans.where(F.col("begin_date").isNotNull())
+def skipped_archives(archives: DataFrame, *members: str) -> DataFrame:
+    """`rejected_archives`, plus a row with ``member`` and ``reason`` for each named member that is damaged."""
+    published = date_in_name(F.col("gtfs_file")).alias("gtfs_file_date")
+    return find_damage(archives.select(*ARCHIVE, published, "content"), members)
 
 
 def publication_report(catalog: DataFrame) -> DataFrame:

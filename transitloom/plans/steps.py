@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from transitloom.operators import catalog, cleaning, downloads, listings, timeline, timetable, weather, weather_requests
+from transitloom.operators import catalog, cleaning, downloads, listings, timeline, weather, weather_requests
 from transitloom.operators.catalog import ARCHIVE
 from transitloom.operators.ordering import BySize, Ordering, Steps
 from transitloom.operators.versions import tag_with_version
@@ -18,6 +18,7 @@ from transitloom.plans.archives import load_archives, stage_versions
 from transitloom.plans.count_datasets import DEFAULT_SLICE_DAY, DEFAULT_SLICE_ROUTES, publish_counts
 from transitloom.plans.downloads import load_plan, load_resolved_requests
 from transitloom.plans.listings import listing_links
+from transitloom.plans.timetables import write_unpacked
 from transitloom.plans.weather import DEFAULT_RELOAD_FROM, load_in_two, load_requested_weather
 from transitloom.sources.archive_store import ArchiveStore
 from transitloom.sources.count_dataset import CountDataset, select_slice
@@ -36,15 +37,17 @@ def feed_table_read(
     tables: str,
     member: str = "routes.txt",
     columns: Sequence[str] = ("route_id", "route_short_name", "route_long_name", "route_type"),
+    output: str | None = None,
 ) -> DataFrame:
-    """Read any columns of any member out of every usable archive, as text."""
-    return read_members(load_archives(spark, tables), {member: columns}).drop("member")
+    """Read any columns of any member out of every usable archive, as text, into ``member_lines``."""
+    archives = load_archives(spark, tables)
+    lines = read_members(archives, {member: columns}).drop("member")
+    return write_unpacked(Output(spark, output), "member_lines", lines, archives, member)
 
 
 def feed_service_span(spark: SparkSession, tables: str) -> DataFrame:
-    """Find each archive's first and last service date in its unpacked calendars."""
-    archives = load_archives(spark, tables)
-    return catalog.service_spans(*(timetable.unpack(archives, member) for member in timetable.CALENDARS))
+    """Find each usable archive's first and last service date in its calendars."""
+    return catalog.usable_versions(catalog.build_catalog(load_archives(spark, tables))).drop("gtfs_file_date")
 
 
 def feed_catalog_order(spark: SparkSession, tables: str, newest_first: bool = False) -> DataFrame:

@@ -31,7 +31,6 @@ from transitloom.partitioning import spread
 SERVICE_DATE_COLUMNS = {"calendar.txt": ("start_date", "end_date"), "calendar_dates.txt": ("date",)}
 
 BATCH_ROWS = 50_000
-_TINY_MEMBER_BYTES = 2_500
 _IN_MEMORY_BYTES = 2**25
 
 Opener = Callable[[], IO[bytes]]
@@ -76,7 +75,7 @@ def read_members(archives: DataFrame, members: Mapping[str, Sequence[str]]) -> D
     """Read the named columns of the named CSV members out of every usable archive, in one pass.
 
     One row per data line: ``agency``, ``gtfs_file``, ``member``, ``row_no`` (from 1) and the columns
-    as text, null if empty or absent. An absent or damaged member gives no rows.
+    as text, null if empty or absent. An absent or damaged member gives no rows; see `find_damage`.
     """
     members = {member: tuple(columns) for member, columns in members.items()}
     fields = list(dict.fromkeys(itertools.chain(*members.values())))
@@ -96,6 +95,27 @@ def read_members(archives: DataFrame, members: Mapping[str, Sequence[str]]) -> D
     return spread(archives.select("agency", "gtfs_file", "content")).mapInArrow(unpack, schema)
 
 
+def find_damage(archives: DataFrame, members: Sequence[str]) -> DataFrame:
+    """What `read_members` skips. Replaces ``content`` by ``status``, ``member`` and ``reason``.
+
+    An unusable archive has one row, as 'unreadable' or 'no_dates'. A usable one has a row 'damaged_member' for
+    each of the named members that cannot be inflated or fails its checksum. No lines of those are parsed.
+    """
+    carried, members = archives.drop("content").schema, tuple(members)
+    schema = StructType(carried.fields + StructType.fromDDL("status STRING, member STRING, reason STRING").fields)
+    carried_names, names = carried.names, schema.names
+
+    def inspect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            contents = enumerate(content.as_py() for content in batch["content"])
+            if found := [(row, *fault) for row, content in contents for fault in _faults(content, members)]:
+                rows, *texts = zip(*found)
+                columns = batch.select(carried_names).take(list(rows)).columns
+                yield pa.record_batch([*columns, *(pa.array(one, pa.string()) for one in texts)], names=names)
+
+    return spread(archives).mapInArrow(inspect, schema)
+
+
 class _Run(NamedTuple):
     """Consecutive lines of one archive's member, after ``skipped`` earlier ones."""
 
@@ -108,8 +128,8 @@ class _Run(NamedTuple):
 class _MemberBuffer:
     """Gathers one member's lines from many archives into batches of about `BATCH_ROWS`.
 
-    Arrow's CSV reader is some twenty times faster per line than Python's, but takes longer to start and
-    refuses ragged lines and broken UTF-8. So Python reads tiny members, and goes on where Arrow gives up.
+    Arrow's CSV reader takes every member, whatever its size. It refuses ragged lines and broken UTF-8, so
+    Python's, which is some twenty times slower, goes on where Arrow gives up.
     """
 
     def __init__(self, member: str, columns: Sequence[str], fields: Sequence[str]):
@@ -126,7 +146,7 @@ class _MemberBuffer:
         except _DAMAGE:
             return
         done = 0
-        if reopen and archive.getinfo(self.member).file_size >= _TINY_MEMBER_BYTES:
+        if reopen:
             with contextlib.suppress(pa.ArrowInvalid):
                 for block in _csv_blocks(reopen, self.columns):
                     self.blocks.append(block)
@@ -176,6 +196,18 @@ def _summary(content: bytes, digest: bool) -> tuple:
     return min(dates), max(dates), "ok", _members_digest(archive, content) if digest else None
 
 
+def _faults(content: bytes, members: Sequence[str]) -> Iterator[tuple[str, str | None, str | None]]:
+    archive = _open_usable(content)
+    if archive is None:
+        yield _summary(content, digest=False)[2], None, None
+        return
+    for member in members:
+        try:
+            _checked_member(archive, member)
+        except _DAMAGE as error:
+            yield "damaged_member", member, str(error) or type(error).__name__
+
+
 def _open_usable(content: bytes) -> zipfile.ZipFile | None:
     try:
         archive = zipfile.ZipFile(io.BytesIO(content))
@@ -243,7 +275,7 @@ def _csv_blocks(reopen: Opener, columns: Sequence[str]) -> Iterator[pa.RecordBat
         raise pa.ArrowInvalid("with one column, blank lines look like values")
     chosen = [f"f{header.index(name)}" if name in header else f"no {name}" for name in columns]
     blocks = arrow_csv.open_csv(
-        reopen(),
+        _UnsplitLineBreaks(reopen()),
         arrow_csv.ReadOptions(use_threads=False, autogenerate_column_names=True),
         arrow_csv.ParseOptions(newlines_in_values=True),
         arrow_csv.ConvertOptions(
@@ -255,3 +287,19 @@ def _csv_blocks(reopen: Opener, columns: Sequence[str]) -> Iterator[pa.RecordBat
         ),
     )
     return (block.slice(0 if number else 1) for number, block in enumerate(blocks))
+
+
+class _UnsplitLineBreaks(io.BufferedIOBase):
+    """A stream whose reads never end between CR and LF. Arrow would drop that LF, even inside quotes."""
+
+    def __init__(self, stream: IO[bytes]):
+        self._stream, self._held_back = stream, b""
+
+    def readable(self) -> bool:
+        return True
+
+    def read(self, size: int) -> bytes:
+        data = self._held_back + self._stream.read(size - len(self._held_back))
+        block = data.rstrip(b"\r") or data
+        self._held_back = data[len(block) :]
+        return block
