@@ -7,6 +7,7 @@ import re
 import pytest
 
 from tests.support import day
+from transitloom import storage
 from transitloom.jobs import JOBS
 from transitloom.operators.timeline import backward_timeline, forward_timeline
 from transitloom.plans.archives import load_archives, stage_versions
@@ -25,6 +26,19 @@ def count_nodes(rows, name):
     return len(re.findall(rf"^\(\d+\) {name}\b", plan_of(rows), re.MULTILINE))
 
 
+@pytest.fixture
+def written_plans(monkeypatch):
+    """The plans of all tables that are staged or written during a test."""
+    plans, writer = [], storage.writer
+
+    def recording(rows):
+        plans.append(rows._jdf.queryExecution().executedPlan().toString())
+        return writer(rows)
+
+    monkeypatch.setattr(storage, "writer", recording)
+    return plans
+
+
 @pytest.mark.parametrize(
     "job",
     [
@@ -85,6 +99,12 @@ def test_weather_bodies_are_parsed_in_one_place(spark, built):
     assert sum("from_json" in node for node in nodes) == 1
 
 
+@pytest.mark.parametrize("job", ["weather_history", "weather_csv_export", "weather_observations"])
+def test_a_whole_weather_job_parses_each_body_once(spark, built, written_plans, job):
+    last = plan_of(JOBS[job](spark, built.folder))
+    assert sum("from_json" in plan for plan in [*written_plans, last]) == 1
+
+
 def test_a_slice_reads_only_its_own_folders(spark, built, tmp_path):
     dataset = CountDataset(spark, str(tmp_path))
     dataset.publish(read_table(spark, built.folder, "apc_records"))

@@ -2,6 +2,7 @@
 
 import csv
 import json
+from functools import partial
 
 import pytest
 from pyspark.sql import functions as F
@@ -57,9 +58,32 @@ def test_local_times_across_daylight_saving(spark, settings, session_zone):
 def test_a_body_cut_anywhere_gives_nothing(spark):
     body = json.dumps({"observations": [{"valid_time_gmt": 1, "temp": "hot", "rh": {"a": [1]}, "gust": 2}] * 2, "z": 1})
     payloads = frame(spark, "weather_payloads", [{"fetch_id": cut, "body": body[:cut]} for cut in range(len(body) + 1)])
-    rows = collect(weather.observations(payloads))
+    rows, unusable = map(collect, weather.sort_out(payloads))
     assert [row.key("fetch_id", "tempf", "rh", "gust") for row in rows] == [(len(body), None, None, 2.0)] * 2
-    assert [row.reason for row in collect(weather.unusable_payloads(payloads))] == ["unreadable"] * len(body)
+    assert [row.reason for row in unusable] == ["unreadable"] * len(body)
+
+
+def test_anything_but_blanks_after_a_body_sends_it_to_quarantine(spark):
+    body = json.dumps({"observations": [{"valid_time_gmt": 1}]})
+    tails = [" \r\n", "] <html>", "]", ", {}", ", {}] x", ",", f",{body}", ',{"end_of_body":1}]', " trailing", "}"]
+    fetches = [{"fetch_id": number, "body": body + tail} for number, tail in enumerate(tails)]
+    rows, unusable = map(collect, weather.sort_out(frame(spark, "weather_payloads", fetches)))
+    assert [row.fetch_id for row in rows] == [0]
+    assert [row.reason for row in unusable] == ["unreadable"] * (len(tails) - 1)
+
+
+def test_history_and_export_agree_on_what_is_a_number_and_exports_spell_it_shortest(spark):
+    values = ['"30"', '"0.0"', '"1.0E-4"', "30", "30.00", "0.0001", "0.00001", "-2.5e-7", "9.5e15", "1.5e16", "1e100"]
+    item = '{{"valid_time_gmt": {0}, "temp": {1}, "wspd": {1}, "rh": {1}, "gust" : {1}}}'
+    items = (item.format(epoch, value) for epoch, value in enumerate(values))
+    request = dict(request_id=1, station="QA", country_code="XA", start_date=day("02-01"), end_date=day("03-01"))
+    payload = dict(fetch_id=1, location_key="QA:2:XA", month_start=day("02-01"))
+    payloads = frame(spark, "weather_payloads", [payload | {"body": f'{{"observations": [{", ".join(items)}]}}'}])
+    requested = partial(weather_requests.RequestedWeather, frame(spark, "weather_requests", [request]), payloads)
+    history, spelled = (collect(requested(as_text).history().orderBy("position")) for as_text in (False, True))
+    assert [row.key("tempf", "wspd") for row in spelled] == [row.key("tempf", "wspd") for row in history]
+    assert [row.tempf for row in history[:4]] == [None, None, None, 30.0]
+    assert [row.key("rh", "gust") for row in spelled] == [(str(json.loads(value)),) * 2 for value in values]
 
 
 def test_an_export_is_a_conventional_csv_that_a_rerun_replaces(spark, tmp_path):
@@ -80,14 +104,14 @@ def test_an_export_is_a_conventional_csv_that_a_rerun_replaces(spark, tmp_path):
     lines = [
         "Time,tempf,dewPt,rh,wdir_cardinal,wspd,gust,pressure,precip,wx_phrase",
         "2023-01-31 18:00:00-06:00,,None,None,,,0,30,0.0,",
-        '2023-01-31 19:00:00-06:00,25.0,10000000.0,None, N,,23,30.1,0.00001,"Fog, ""thin"""',
+        '2023-01-31 19:00:00-06:00,25.0,10000000.0,None, N,,23,30.1,1e-05,"Fog, ""thin"""',
     ]
     assert export([later, earlier]) == lines
     assert export([earlier]) == lines[:2]
 
 
 def test_a_long_export_continues_over_several_files(spark, built, tmp_path):
-    lines = load_requested_weather(spark, built.folder).export_lines()
+    lines = load_requested_weather(spark, built.folder, as_text=True).export_lines()
     write_exports(lines, str(tmp_path), lines_per_file=20)
     identity = ["export_name", "position", "Time", "pressure"]
     assert_rows(read_exports(spark, str(tmp_path)).select(*identity), collect(lines.select(*identity)))

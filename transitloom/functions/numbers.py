@@ -5,7 +5,9 @@ from pyspark.sql import functions as F
 
 # A plain cast would also accept NaN, Infinity, hexadecimal and type suffixes such as 5d.
 _DECIMAL = r"\A\s*[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\s*\z"
-_SCIENTIFIC = r"\A-?[0-9]\.[0-9]+E-?[0-9]+\z"
+
+# Numbers from 0.0001 up to, but not including, 1e16 are written without an exponent.
+_PLAIN_EXPONENTS = (-4, 15)
 
 
 def decimal_number(text: Column) -> Column:
@@ -13,11 +15,16 @@ def decimal_number(text: Column) -> Column:
     return F.when(text.rlike(_DECIMAL), text.try_cast("double"))
 
 
-def plain_notation(text: Column) -> Column:
-    """Write out a number that Spark's JSON reader gave as ``1.0E-4``; all other text is unchanged."""
-    fixed = F.when(text.contains("E") & text.rlike(_SCIENTIFIC), text.try_cast("decimal(38, 22)"))
-    digits = F.regexp_replace(F.to_char(fixed, F.lit(f"MI{'9' * 15}0.{'0' * 22}")), r" |(?<!\.)0+\z", "")
-    return F.when(fixed != 0, digits).otherwise(text)
+def shortest_notation(number: Column) -> Column:
+    """Respell the text that Spark's JSON reader gives for a number: ``1.0E-4`` as 0.0001, ``1.0E-5`` as 1e-05."""
+    exponent = F.substring_index(number, "E", -1).try_cast("int")
+    padded = F.to_char(number.try_cast("decimal(38, 22)"), F.lit(f"MI{'9' * 15}0.{'0' * 22}"))
+    mantissa = F.regexp_replace(number, r"(\.0)?E.*", "")
+    return (
+        F.when(~number.contains("E") | exponent.isNull(), number)
+        .when(exponent.between(*_PLAIN_EXPONENTS), F.regexp_replace(padded, r" |(?<!\.)0+\z", ""))
+        .when(number.isNotNull(), F.format_string("%se%+03d", mantissa, exponent))
+    )
 
 
 def total(values: Column | str) -> Column:

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from transitloom.operators.ordering import first_per_key
 from transitloom.sources.weather_payloads import TEXT_FIELDS, is_complete_json, with_elements
+from transitloom.workspace import stage
 
 # The columns of a weather table, in order, and the response fields they come from.
 FIELDS = {
@@ -35,28 +36,33 @@ def weather_column(name: str) -> Column:
 
 def observations(payloads: DataFrame) -> DataFrame:
     """One row per array element with an integer epoch, with its fetch and its ``pos`` in the array."""
-    fetch = ["location_key", "month_start", "fetched_at"]
-    elements = with_elements(payloads).select("*", F.posexplode_outer("elements").alias("pos", "element"))
-    return elements.where(F.col("element.valid_time_gmt").isNotNull()).select(
-        "fetch_id", "pos", *fetch, "element.valid_time_gmt", "element.obs_name", *map(weather_column, FIELDS)
-    )
+    return _flatten(with_elements(payloads))
 
 
-def with_outcome(payloads: DataFrame) -> DataFrame:
-    """Add each body's number of ``observations``, the first one's name, and the ``reason`` if it has none."""
+def with_outcome(payloads: DataFrame, as_text: bool = False) -> DataFrame:
+    """`with_elements`, plus the number of ``observations``, the first one's name, and the ``reason`` for none."""
     timed = F.filter("elements", lambda element: element["valid_time_gmt"].isNotNull())
     reason = F.when(is_complete_json(), "no_observations").otherwise("unreadable")
     return (
-        with_elements(payloads)
+        with_elements(payloads, as_text)
         .withColumns({"observations": F.greatest(F.size(timed), F.lit(0)), "first_name": F.get(timed, 0)["obs_name"]})
         .withColumn("reason", F.when(F.col("observations") == 0, reason))
-        .drop("elements")
     )
 
 
-def unusable_payloads(payloads: DataFrame) -> DataFrame:
-    """The payloads that give no observation, bodies included, each with its reason."""
-    return with_outcome(payloads).where(F.col("observations") == 0).select(*payloads.columns, "reason")
+def sort_out(payloads: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Parse each body once. Returns the `observations`, and the payloads that give none with their ``reason``."""
+    unusable = F.col("observations") == 0
+    parsed = stage(with_outcome(payloads).withColumn("body", F.when(unusable, F.col("body"))))
+    return _flatten(parsed), parsed.where(unusable).select(*payloads.columns, "reason")
+
+
+def _flatten(parsed: DataFrame) -> DataFrame:
+    fetch = ["location_key", "month_start", "fetched_at"]
+    elements = parsed.select("*", F.posexplode_outer("elements").alias("pos", "element"))
+    return elements.where(F.col("element.valid_time_gmt").isNotNull()).select(
+        "fetch_id", "pos", *fetch, "element.valid_time_gmt", "element.obs_name", *map(weather_column, FIELDS)
+    )
 
 
 def one_per_reading(observed: DataFrame, overwrite: bool = True) -> DataFrame:
@@ -78,14 +84,6 @@ def latest_with_fetches(readings: DataFrame) -> DataFrame:
     return totals.select(*READING, "latest.*", "fetches")
 
 
-def upsert(stored: DataFrame, incoming: DataFrame, overwrite: bool) -> DataFrame:
-    """Merge a reload into stored readings. On a shared key the reload wins only with ``overwrite``."""
-    incoming = one_per_reading(incoming, overwrite)
-    winners, others = (incoming, stored) if overwrite else (stored, incoming)
-    both = winners.withColumn("_side", F.lit(0)).unionByName(others.withColumn("_side", F.lit(1)))
-    return first_per_key(both, _EPOCH_FIRST, ["_side"]).drop("_side")
-
-
 def revisions(observed: DataFrame) -> DataFrame:
     """One row per reading and measure whose last fetched value differs from the first fetched one."""
     values = F.struct(*MEASURES).alias("values")

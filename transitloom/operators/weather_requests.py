@@ -5,12 +5,12 @@ from pyspark.sql import functions as F
 
 from transitloom.functions.clock import clock_seconds, is_zone_name, local_time, zoned_text
 from transitloom.functions.dates import compact_text
-from transitloom.functions.numbers import decimal_number, plain_notation
+from transitloom.functions.numbers import shortest_notation
 from transitloom.operators import weather
 from transitloom.operators.ordering import latest_fetches
 from transitloom.operators.weather import FIELDS
-from transitloom.partitioning import fan_out
-from transitloom.sources.weather_payloads import with_elements
+from transitloom.partitioning import fan_out, never_broadcast
+from transitloom.sources.weather_payloads import SPELLED_FIELDS, STRING_MARK
 from transitloom.workspace import stage, stage_lookup
 
 # What a request means when it leaves these out, and the unit system (imperial) that is always asked for.
@@ -20,7 +20,6 @@ UNITS = "e"
 
 # How exports spell a missing value, and a missing or zero gust and precipitation.
 MISSING_TEXT = "None"
-MISSING_AS_TEXT = ("dewPt", "rh", "pressure")
 ZERO_TEXT = {"gust": "0", "precip": "0.0"}
 
 MONTH = ["location_key", "month_start"]
@@ -72,28 +71,29 @@ def with_local_time(readings: DataFrame) -> DataFrame:
 class RequestedWeather:
     """The months that a set of requests needs. Requests that share a month share its parsing.
 
-    ``months`` is the manifest with each month's latest fetch and its number of observations.
+    ``months`` is the manifest with each month's latest fetch and its number of observations. Each body is
+    parsed once. With ``as_text``, five of the measures are written as in the exports.
     """
 
-    def __init__(self, requests: DataFrame, payloads: DataFrame):
+    def __init__(self, requests: DataFrame, payloads: DataFrame, as_text: bool = False):
         self._requests = requests
         self._payloads = payloads
+        self._as_text = as_text
         manifest = request_manifest(requests)
         # A month that n requests share is served in sqrt(n) lanes, so that no task unrolls it for them all.
         demand = manifest.groupBy(*MONTH).agg(F.floor(F.sqrt(F.count("*"))).alias("lanes"))
         latest = latest_fetches(payloads.drop("body"), MONTH).join(demand, MONTH)
-        self._fetches = payloads.join(stage(latest.select("fetch_id", "lanes")), "fetch_id")
-        months = manifest.join(stage_lookup(weather.with_outcome(self._fetches).drop("body")), MONTH, "left")
+        fetches = payloads.join(stage_lookup(latest.select("fetch_id", "lanes")), "fetch_id")
+        parsed = weather.with_outcome(fetches, as_text).withColumn("entries", _in_time_order("elements"))
+        self._parsed = stage(parsed.drop("body", "elements"))
+        months = manifest.join(self._parsed.drop("entries"), MONTH, "left")
         # Numbering goes month by month, so a request's readings never have to meet in one task.
         through = F.sum("observations").over(Window.partitionBy("request_id").orderBy("month_start"))
         self.months = stage(months.withColumn("readings_before", through - F.col("observations")))
 
-    def history(self, as_text: bool = False) -> DataFrame:
-        """Each request's readings in order and in its own time zone, neither de-duplicated nor cut.
-
-        With ``as_text``, five of the measures are written as in the exports.
-        """
-        return self._history(self.months, "request_id", as_text)
+    def history(self) -> DataFrame:
+        """Each request's readings in order and in its own time zone, neither de-duplicated nor cut."""
+        return self._history(self.months, "request_id")
 
     def locations(self) -> DataFrame:
         """Per request, the station's name in its last month with observations, made safe for a file name."""
@@ -108,7 +108,7 @@ class RequestedWeather:
         named = self.locations().join(self._requests, "request_id").groupBy(name.alias("export_name"))
         exported = self.months.join(named.agg(F.max("request_id").alias("request_id")), "request_id")
         time = zoned_text(F.col("Time"), F.col("utc_offset_minutes"))
-        lines = self._history(stage(exported), "export_name", as_text=True)
+        lines = self._history(stage(exported), "export_name")
         return lines.select("export_name", "position", time.alias("Time"), *FIELDS)
 
     def empty_months(self) -> DataFrame:
@@ -126,21 +126,13 @@ class RequestedWeather:
         )
         return empty.join(tries, MONTH, "left").fillna({"fetches": 0, "earlier_usable": False})
 
-    def _history(self, months: DataFrame, owner: str, as_text: bool) -> DataFrame:
+    def _history(self, months: DataFrame, owner: str) -> DataFrame:
         """Months travel to their requests as sorted arrays, so single readings are never shuffled."""
-
-        def sortable(element: Column, pos: Column) -> Column:
-            return F.struct(element["valid_time_gmt"].alias("valid_time_gmt"), pos, element.alias("element"))
-
-        timed = F.filter(F.transform("elements", sortable), lambda entry: entry["valid_time_gmt"].isNotNull())
-        arrays = (
-            with_elements(self._fetches, as_text)
-            .select("fetch_id", "lanes", F.sort_array(timed).alias("entries"))
-            .select("fetch_id", F.explode(F.sequence(F.lit(0), F.col("lanes") - 1)).alias("lane"), "entries")
-        )
+        lane = F.explode(F.sequence(F.lit(0), F.col("lanes") - 1))
+        arrays = self._parsed.select("fetch_id", lane.alias("lane"), "entries")
         waiting = months.where(F.col("observations") > 0).withColumn("lane", F.pmod(F.xxhash64(owner), "lanes"))
         readings = (
-            fan_out(arrays, "fetch_id", "lane")
+            never_broadcast(fan_out(arrays, "fetch_id", "lane"))
             .join(waiting, ["fetch_id", "lane"])
             .select("*", F.posexplode_outer("entries").alias("rank", "entry"))
             .select("*", "entry.*")
@@ -152,7 +144,7 @@ class RequestedWeather:
             "valid_time_gmt",
             "Time",
             "utc_offset_minutes",
-            *map(_exported_column if as_text else weather.weather_column, FIELDS),
+            *map(_exported_column if self._as_text else weather.weather_column, FIELDS),
         )
 
 
@@ -164,11 +156,19 @@ def _has_valid_zone(requests: DataFrame) -> Column:
     return is_zone_name(requests.sparkSession, _zone())
 
 
+def _in_time_order(elements: str) -> Column:
+    def sortable(element: Column, pos: Column) -> Column:
+        return F.struct(element["valid_time_gmt"].alias("valid_time_gmt"), pos.alias("pos"), element.alias("element"))
+
+    return F.sort_array(F.filter(F.transform(elements, sortable), lambda entry: entry["valid_time_gmt"].isNotNull()))
+
+
 def _exported_column(name: str) -> Column:
     """One weather column as exports have it, from an array ``element`` that was read as text."""
+    if FIELDS[name] not in SPELLED_FIELDS:
+        return weather.weather_column(name)
     text = F.col("element")[FIELDS[name]]
+    spelled = F.when(text.startswith(STRING_MARK), F.substr(text, F.lit(2))).otherwise(shortest_notation(text))
     if name in ZERO_TEXT:
-        return F.when(~text.isin("0", "0.0", "-0.0"), plain_notation(text)).otherwise(ZERO_TEXT[name]).alias(name)
-    if name in MISSING_AS_TEXT:
-        return F.coalesce(plain_notation(text), F.lit(MISSING_TEXT)).alias(name)
-    return (decimal_number(text) if name in weather.MEASURES else text).alias(name)
+        return F.when(~text.isin("0", "0.0", "-0.0"), spelled).otherwise(ZERO_TEXT[name]).alias(name)
+    return F.coalesce(spelled, F.lit(MISSING_TEXT)).alias(name)

@@ -180,7 +180,7 @@ def weather_local_time(spark: SparkSession, tables: str) -> DataFrame:
 
 def weather_normalize(spark: SparkSession, tables: str, as_text: bool = True) -> DataFrame:
     """Give each requested reading its nine weather columns, by default with measures as exports spell them."""
-    return load_requested_weather(spark, tables).history(as_text).select("request_id", "position", *FIELDS)
+    return load_requested_weather(spark, tables, as_text).history().select("request_id", "position", *FIELDS)
 
 
 def weather_location_label(spark: SparkSession, tables: str) -> DataFrame:
@@ -193,7 +193,7 @@ def weather_upsert(
 ) -> DataFrame:
     """Merge the fetches from ``reload_from`` on into the earlier ones, without storing anything."""
     initial, reload = load_in_two(spark, tables, reload_from)
-    merged = weather.upsert(weather.one_per_reading(initial, overwrite), reload, overwrite)
+    merged = weather.one_per_reading(initial.unionByName(reload), overwrite)
     return merged.select(*READING, "fetch_id", *FIELDS)
 
 

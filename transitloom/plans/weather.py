@@ -22,10 +22,10 @@ def load_readings(spark: SparkSession, tables: str) -> DataFrame:
     return weather.one_per_reading(weather.observations(read_table(spark, tables, "weather_payloads")))
 
 
-def load_requested_weather(spark: SparkSession, tables: str) -> RequestedWeather:
+def load_requested_weather(spark: SparkSession, tables: str, as_text: bool = False) -> RequestedWeather:
     """The months that the weather requests need, parsed."""
     return RequestedWeather(
-        read_table(spark, tables, "weather_requests"), read_table(spark, tables, "weather_payloads")
+        read_table(spark, tables, "weather_requests"), read_table(spark, tables, "weather_payloads"), as_text
     )
 
 
@@ -51,9 +51,9 @@ def weather_request_manifest(spark: SparkSession, tables: str, output: str | Non
 
 def weather_observations(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
     """Flatten every response into typed observations. Bodies that give none go to ``rejected_payloads``."""
-    payloads = read_table(spark, tables, "weather_payloads")
-    Output(spark, output).write("rejected_payloads", weather.unusable_payloads(payloads))
-    return weather.observations(payloads).drop("fetched_at")
+    observed, unusable = weather.sort_out(read_table(spark, tables, "weather_payloads"))
+    Output(spark, output).write("rejected_payloads", unusable)
+    return observed.drop("fetched_at")
 
 
 def weather_history(
@@ -63,9 +63,9 @@ def weather_history(
 
     Writes ``weather_history``, ``rejected_weather_requests`` and ``empty_months``.
     """
-    requested = load_requested_weather(spark, tables)
+    requested = load_requested_weather(spark, tables, as_text)
     written = Output(spark, output).write_all(
-        weather_history=requested.history(as_text),
+        weather_history=requested.history(),
         rejected_weather_requests=weather_requests.rejected_requests(read_table(spark, tables, "weather_requests")),
         empty_months=requested.empty_months(),
     )
@@ -75,7 +75,7 @@ def weather_history(
 def weather_csv_export(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
     """Export each request's history under ``weather_csv``, with zoned times and measures as text."""
     root = Output(spark, output).path("weather_csv")
-    write_exports(load_requested_weather(spark, tables).export_lines(), root)
+    write_exports(load_requested_weather(spark, tables, as_text=True).export_lines(), root)
     return read_exports(spark, root)
 
 

@@ -1,5 +1,7 @@
 """Reading monthly weather responses, which are JSON bodies with an ``observations`` array."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -9,37 +11,54 @@ from transitloom.partitioning import spread
 TEXT_FIELDS = ("obs_name", "wdir_cardinal", "wx_phrase")
 MEASURE_FIELDS = ("temp", "dewPt", "rh", "wspd", "gust", "pressure", "precip_total")
 
+# The measures that exports spell as the response wrote them.
+SPELLED_FIELDS = ("dewPt", "rh", "gust", "pressure", "precip_total")
+
+# Read as text, a number and a string look alike, so strings get this mark in front.
+STRING_MARK = "'"
+
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
 def with_elements(payloads: DataFrame, as_text: bool = False) -> DataFrame:
     """Add ``elements``: the array in each body, read with a fixed schema, or null if there is none.
 
-    A value of the wrong type is null and spoils nothing else. With ``as_text`` measures are read as
-    text, which keeps 30 apart from 30.0 and lets words such as "T" through.
+    Only a JSON number is numeric. A value of the wrong type is null and spoils nothing else. With ``as_text``
+    the `SPELLED_FIELDS` are read as text, which keeps 30 apart from 30.0 and lets words such as "T" through.
     """
-    fields = [f"{name}: STRING" for name in TEXT_FIELDS]
-    fields += [f"{name}: {'STRING' if as_text else 'DOUBLE'}" for name in MEASURE_FIELDS]
+    texts = {*TEXT_FIELDS, *(SPELLED_FIELDS if as_text else ())}
+    fields = [f"{name}: {'STRING' if name in texts else 'DOUBLE'}" for name in (*TEXT_FIELDS, *MEASURE_FIELDS)]
     element = f"STRUCT<valid_time_gmt: BIGINT, {', '.join(fields)}>"
+    body = F.col("body")
+    if as_text:
+        body = F.regexp_replace(body, rf'"(?:{"|".join(SPELLED_FIELDS)})"\s*:\s*"', f"$0{STRING_MARK}")
     # One element that is no object fails the whole array. Only then is each element parsed by itself.
-    at_once = _document(f"STRUCT<observations: ARRAY<{element}>>")["observations"]
-    texts = _document("STRUCT<observations: ARRAY<STRING>>")["observations"]
-    elements = F.coalesce(at_once, F.transform(texts, lambda text: F.from_json(text, element, _STRICT)))
+    one_by_one = F.transform(_observations(body, "STRING"), lambda text: F.from_json(text, element, _STRICT))
+    elements = F.coalesce(_observations(body, element), one_by_one)
     # A generator keeps the parse in one place; Spark would copy a projection into every later filter.
     return spread(payloads).select("*", F.explode_outer(F.array(elements)).alias("elements"))
 
 
 def is_complete_json() -> Column:
     """Whether ``body`` is exactly one JSON document."""
-    return F.size(_documents("STRING")).eqNullSafe(1)
+    return _with_end_mark(F.col("body"), "STRING", lambda last: last == _end_mark()).isNotNull()
+
 
+def _observations(body: Column, kind: str) -> Column:
+    document = f"STRUCT<observations: ARRAY<{kind}>, end_of_body: BIGINT>"
+    documents = _with_end_mark(body, document, lambda last: last["end_of_body"] == F.octet_length("body"))
+    return F.get(documents, 0)["observations"]
 
-def _documents(kind: str) -> Column:
-    """Parse the body as the content of an array, because Spark ignores whatever trails a bare document."""
-    return F.from_json(F.concat(F.lit("["), F.col("body"), F.lit("]")), f"ARRAY<{kind}>", _STRICT)
 
+def _end_mark() -> Column:
+    return F.concat(F.lit('{"end_of_body":'), F.octet_length("body").cast("string"), F.lit("}"))
 
-def _document(kind: str) -> Column:
-    """The body's only document, or null."""
-    only = F.filter(F.array(_documents(kind)), lambda documents: F.size(documents) == 1)
-    return F.get(F.get(only, 0), 0)
+
+def _with_end_mark(body: Column, kind: str, is_end_mark: Callable[[Column], Column]) -> Column:
+    """The array of the body's only document and an end mark; null if the parser does not get as far as the mark.
+
+    Spark ignores whatever trails a document, so only reaching the mark shows that nothing does.
+    """
+    text = F.concat(F.lit("["), body, F.lit(","), _end_mark(), F.lit("]"))
+    parsed = F.array(F.from_json(text, f"ARRAY<{kind}>", _STRICT))
+    return F.get(F.filter(parsed, lambda documents: (F.size(documents) == 2) & is_end_mark(F.get(documents, 1))), 0)

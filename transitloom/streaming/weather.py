@@ -30,11 +30,12 @@ class WeatherUpsert(StreamJob):
         self.rejected = self.table("rejected_payloads", f"{SCHEMAS['weather_payloads']}, reason STRING")
 
     def absorb(self, batch: DataFrame, label: str) -> None:
-        incoming = weather.one_per_fetch(weather.observations(batch)).withColumn("fetches", F.lit(1))
+        observed, unusable = weather.sort_out(batch)
+        incoming = weather.one_per_fetch(observed).withColumn("fetches", F.lit(1))
         concurrently(
             self.spark,
             lambda: self.readings.merge(incoming, weather.latest_with_fetches, label),
-            lambda: self.rejected.append(weather.unusable_payloads(batch), label),
+            lambda: self.rejected.append(unusable, label),
         )
 
     def result(self) -> DataFrame:
