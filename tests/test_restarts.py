@@ -109,15 +109,15 @@ def test_the_weather_stream_quarantines_each_bad_body_once(spark, built, tmp_pat
 def test_the_archive_stream_quarantines_unusable_archives(spark, built, tmp_path):
     run_with_a_stop(spark, built, "stream_feed_timeline", tmp_path, commit=4)
     rejected = [row.pick(*feeds.VERSION[:3], "status") for row in feeds.catalog(built) if row.status != "ok"]
-    assert_rows(TimelineStore(Output(spark, str(tmp_path))).rejected.read(), rejected)
+    assert_rows(TimelineStore(Output(spark, str(tmp_path))).rejected(), rejected)
 
 
-@pytest.mark.parametrize("commit", [4, 6])
+@pytest.mark.parametrize("commit", [2, 4])
 def test_a_refreshed_timeline_equals_a_rebuild_and_stays_so(spark, built, tmp_path, commit):
     run_with_a_stop(spark, built, "feed_timeline_refresh", tmp_path, commit)
     assert JOBS["feed_timeline_refresh"](spark, built.folder, str(tmp_path)).isEmpty()
     rebuilt = [row.without("output", "gtfs_file_date") for row in listings.refreshed_timeline(built)]
-    assert_rows(TimelineStore(Output(spark, str(tmp_path))).timeline.read(), rebuilt)
+    assert_rows(TimelineStore(Output(spark, str(tmp_path))).timeline(), rebuilt)
 
 
 def test_the_store_returns_the_latest_bytes_of_each_name(spark, built, tmp_path):

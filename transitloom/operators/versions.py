@@ -136,15 +136,18 @@ def window_overlaps(windows: DataFrame) -> DataFrame:
     ).select("*", _length())
 
 
-def timeline_changes(old: DataFrame, new: DataFrame) -> DataFrame:
-    """The versions whose resolved forward window was 'inserted', 'deleted' or 'updated'."""
-    window = F.struct("begin_date", "end_date", "real_begin_date", "real_end_date", "gap")
+def side_by_side(old: DataFrame, new: DataFrame) -> DataFrame:
+    """The versions whose rows in two timelines differ, with those rows as ``old`` and ``new``; null where absent."""
+    row = F.struct(*old.drop(*ARCHIVE).columns)
+    sides = old.select(*ARCHIVE, row.alias("old")).join(new.select(*ARCHIVE, row.alias("new")), ARCHIVE, "full")
+    return sides.where(~F.col("old").eqNullSafe(F.col("new")))
+
+
+def timeline_changes(sides: DataFrame) -> DataFrame:
+    """Of `side_by_side` rows, the windows that were 'inserted', 'deleted' or 'updated'. A new position is no change."""
     before, after = F.col("old"), F.col("new")
-    sides = old.select(*ARCHIVE, window.alias("old")).join(
-        new.select(*ARCHIVE, window.alias("new")), ARCHIVE, "full"
-    )
     change = F.when(before.isNull(), "inserted").when(after.isNull(), "deleted").otherwise("updated")
-    return sides.where(~before.eqNullSafe(after)).select(
+    return sides.where(~before.dropFields("position").eqNullSafe(after.dropFields("position"))).select(
         *ARCHIVE,
         change.alias("change"),
         before.real_begin_date.alias("old_begin"),

@@ -1,6 +1,7 @@
 """Jobs that plan archive downloads and merge the fetched bodies into the archive store."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from transitloom.operators import downloads, listings
 from transitloom.operators.catalog import ARCHIVE
@@ -9,7 +10,7 @@ from transitloom.plans.listings import listing_anchors, listing_links
 from transitloom.sources.archive_store import ArchiveStore
 from transitloom.sources.tables import read_table
 from transitloom.sources.timeline_store import TimelineStore
-from transitloom.workspace import Output, concurrently, stage
+from transitloom.workspace import Output, concurrently, stage, stage_lookup
 
 _STORE_REPORT = [*ARCHIVE, "action", "link_url", "size_bytes", "sha256"]
 
@@ -89,18 +90,26 @@ def feed_download_failures(spark: SparkSession, tables: str) -> DataFrame:
 def feed_timeline_refresh(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
     """Update the stored timeline with overwriting downloads and report which windows changed.
 
-    The first run builds ``catalog`` and ``timeline`` from the saved archives. After that only
-    downloaded archives are opened.
+    The first run starts by building ``catalog`` and ``timeline`` from the saved archives. Every run then
+    compares the checksums of the saved archives and the fetch ids of the downloads with the stored catalog, and
+    opens only what was added or replaced. Afterwards the stored timeline equals a full rebuild.
     """
     store = TimelineStore(Output(spark, output))
     responses = read_table(spark, tables, "download_responses")
+    saved = load_archives(spark, tables).select(*ARCHIVE, "content", F.sha2("content", 256).alias("origin"))
 
     def build_once() -> None:
-        if not store.timeline.version:
-            store.update(load_archives(spark, tables))
+        if not store.is_built:
+            store.update(saved)
 
     def choose_downloads() -> DataFrame:
-        return stage(downloads.last_per_name(downloads.fetched_downloads(load_plan(spark, tables), responses)))
+        chosen = downloads.last_per_name(downloads.fetched_downloads(load_plan(spark, tables), responses))
+        return stage_lookup(chosen.select(*ARCHIVE, "fetch_id", F.concat(F.lit("fetch "), "fetch_id").alias("origin")))
 
     _, chosen = concurrently(spark, build_once, choose_downloads)
-    return store.update(downloads.with_bodies(chosen, responses))
+    wanted = saved.drop("content").join(chosen, ARCHIVE, "anti").unionByName(chosen, allowMissingColumns=True)
+    compared = wanted.join(store.origins().withColumnRenamed("origin", "stored_origin"), ARCHIVE, "full")
+    due = stage_lookup(compared.where(~F.col("origin").eqNullSafe(F.col("stored_origin"))))
+    removed = F.col("origin").isNull()
+    from_folder = saved.drop("origin").join(due.where(~removed & F.col("fetch_id").isNull()), ARCHIVE)
+    return store.update(from_folder.unionByName(downloads.with_bodies(due, responses)), due.where(removed))

@@ -1,57 +1,80 @@
 """A stored catalog and resolved forward timeline that follow the archives as they come in."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from transitloom.functions.dates import date_in_name
 from transitloom.operators import catalog
 from transitloom.operators.catalog import ARCHIVE
+from transitloom.operators.ordering import first_per_key
 from transitloom.operators.timeline import forward_timeline
-from transitloom.operators.versions import timeline_changes
-from transitloom.sources.versioned_table import DEFAULT_BUCKETS, VersionedTable, hash_bucket
-from transitloom.workspace import Output, concurrently, stage_lookup
+from transitloom.operators.versions import side_by_side, timeline_changes
+from transitloom.sources.versioned_table import DEFAULT_BUCKETS, FoldedTable, hash_bucket
+from transitloom.sources.zip_members import summarise_archives
+from transitloom.workspace import Output, stage, stage_lookup
 
-_CATALOG = "agency STRING, gtfs_file STRING, gtfs_file_date DATE, begin_date DATE, end_date DATE"
-_REJECTED = "agency STRING, gtfs_file STRING, gtfs_file_date DATE, status STRING"
-_TIMELINE = """
-    agency STRING, gtfs_file STRING, position INT, begin_date DATE, end_date DATE,
-    real_begin_date DATE, real_end_date DATE, gap INT
-"""
+# Of an archive's rows the one with the highest revision counts, and one marked as gone deletes it.
+_KEYED = "agency STRING, gtfs_file STRING, revision INT, gone BOOLEAN"
+_CATALOG = f"{_KEYED}, gtfs_file_date DATE, begin_date DATE, end_date DATE, status STRING, origin STRING"
+_TIMELINE = f"{_KEYED}, position INT, begin_date DATE, end_date DATE, real_begin_date DATE, real_end_date DATE, gap INT"
 
 
 class TimelineStore:
-    """Keeps ``catalog`` and ``timeline``, both in buckets of agencies, and ``rejected_archives``."""
+    """Keeps the ``catalog`` of all archives, usable or not, and the resolved ``timeline``.
+
+    An update appends the catalog rows of its own archives and the timeline rows that change. An archive's
+    ``origin`` is any text that changes with its content, such as a checksum or the id of a fetch.
+    """
 
     def __init__(self, output: Output, buckets: int = DEFAULT_BUCKETS):
         bucket = hash_bucket("agency", buckets)
-        self._spark = output.spark
-        self.catalog = VersionedTable(output.spark, output.path("catalog"), _CATALOG, bucket)
-        self.timeline = VersionedTable(output.spark, output.path("timeline"), _TIMELINE, bucket)
-        self.rejected = VersionedTable(output.spark, output.path("rejected_archives"), _REJECTED)
+        self._catalog = FoldedTable(output.spark, output.path("catalog"), _CATALOG, bucket, _latest)
+        self._timeline = FoldedTable(output.spark, output.path("timeline"), _TIMELINE, bucket, _latest)
+
+    @property
+    def is_built(self) -> bool:
+        """Whether a timeline has been stored."""
+        return self._timeline.version > 0
+
+    def timeline(self) -> DataFrame:
+        """The resolved windows."""
+        return _present(self._timeline.read())
+
+    def rejected(self) -> DataFrame:
+        """The unusable archives, each with its reason."""
+        return catalog.rejected_archives(_present(self._catalog.read()))
+
+    def origins(self) -> DataFrame:
+        """The name and ``origin`` of every archive that has been taken in."""
+        return _present(self._catalog.read()).select(*ARCHIVE, "origin")
 
-    def update(self, archives: DataFrame) -> DataFrame:
-        """Take in added or replaced archives and return how the timeline changed.
+    def update(self, archives: DataFrame, removed: DataFrame | None = None) -> DataFrame:
+        """Take in added or replaced archives, forget the ``removed`` ones, and return how the timeline changed.
 
-        Only these archives are opened, and only their agencies are resolved again. Repeating an
-        update, also after a stop with only some of the tables written, leads to the same tables.
+        Only these archives are opened, and only their agencies are resolved again. The timeline is labelled
+        with the revision of the catalog that it reflects, so the next update makes up for a stopped one.
         """
-        arrived, parts = self.catalog.stage_changes(catalog.build_catalog(archives))
-
-        def with_arrivals(stored: DataFrame, new: DataFrame) -> DataFrame:
-            return stored.join(arrived, ARCHIVE, "anti").unionByName(new)
-
-        versions = with_arrivals(self.catalog.read(parts), catalog.usable_versions(arrived))
-        rejected = with_arrivals(self.rejected.read(), catalog.rejected_archives(arrived))
-        before = self.timeline.read(parts)
-        concurrently(
-            self._spark,
-            lambda: self.catalog.replace(parts, versions),
-            lambda: self.rejected.replace(self.rejected.parts, rejected),
-        )
-        # The timeline is committed last, so that a stopped update still finds and reports its changes.
-        self.timeline.replace(parts, _resolve_again(before, self.catalog.read(parts), arrived))
-        return timeline_changes(before, self.timeline.read(parts))
-
-
-def _resolve_again(stored: DataFrame, versions: DataFrame, arrived: DataFrame) -> DataFrame:
-    affected = stage_lookup(arrived.select("agency").distinct())
-    resolved = forward_timeline(versions.join(affected, "agency", "semi")).resolved
-    return stored.join(affected, "agency", "anti").unionByName(resolved.drop("gtfs_file_date"))
+        published = date_in_name(F.col("gtfs_file")).alias("gtfs_file_date")
+        entries = summarise_archives(archives.select(*ARCHIVE, published, "origin", "content"))
+        if removed is not None:
+            entries = entries.unionByName(removed.select(*ARCHIVE), allowMissingColumns=True)
+        revision = self._catalog.version + 1
+        self._catalog.add(entries.withColumns({"revision": F.lit(revision), "gone": F.col("status").isNull()}))
+
+        unresolved = self._catalog.read_unfolded().where(F.col("revision") > int(self._timeline.label or 0))
+        agencies = stage_lookup(unresolved.select("agency").distinct())
+        parts = self._catalog.parts_of(agencies)
+        versions = stage(catalog.usable_versions(_present(self._catalog.read(parts, agencies))))
+        stored = _present(self._timeline.read(parts, agencies))
+        differences = stage(side_by_side(stored, forward_timeline(versions).resolved))
+        marks = (F.lit(revision).alias("revision"), F.col("new").isNull().alias("gone"))
+        self._timeline.add(differences.select(*ARCHIVE, *marks, "new.*"), str(revision))
+        return timeline_changes(differences)
+
+
+def _latest(rows: DataFrame) -> DataFrame:
+    return first_per_key(rows, ARCHIVE, [F.desc("revision")])
+
+
+def _present(rows: DataFrame) -> DataFrame:
+    return rows.where(~F.col("gone")).drop("revision", "gone")

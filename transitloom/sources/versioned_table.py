@@ -66,9 +66,14 @@ class VersionedTable:
         """The parts that the latest change wrote rows to."""
         return [part for part in self.parts if self._state["folder"] in self._state["parts"][str(part)]]
 
+    @property
+    def label(self) -> str | None:
+        """The label of the latest change."""
+        return self._state["label"]
+
     def has_applied(self, label: str | None) -> bool:
         """Whether the latest change carried this label."""
-        return label is not None and label == self._state["label"]
+        return label is not None and label == self.label
 
     def read(self, parts: Collection[int] | None = None) -> DataFrame:
         """The current rows, of all parts or only of the given ones. Later changes do not affect them."""
@@ -92,15 +97,8 @@ class VersionedTable:
 
     def replace(self, parts: Collection[int], rows: DataFrame, label: str | None = None) -> None:
         """In one step, drop the stored rows of ``parts`` and add ``rows``."""
-        if self.has_applied(label):
-            return
-        folder = f"change-{self.version + 1:08d}-{uuid.uuid4().hex[:12]}"
-        kept = {part: folders for part, folders in self._state["parts"].items() if int(part) not in parts}
-        for part in self._write(rows, f"{self.root}/{folder}"):
-            kept[part] = [*kept.get(part, []), folder]
-        state = {"label": label, "folder": folder, "parts": kept}
-        storage.create_text(self.spark, self._version_file(self.version + 1), json.dumps(state))
-        self.version, self._state = self.version + 1, state
+        if not self.has_applied(label):
+            self._commit(parts, rows, label)
 
     def merge(
         self, changes: DataFrame, combine: Callable[[DataFrame], DataFrame], label: str | None = None
@@ -119,7 +117,7 @@ class VersionedTable:
         """Rewrite the parts that appends have scattered over too many folders. The rows stay the same."""
         scattered = [part for part in self.parts if len(self._folders([part])) > max_folders]
         if scattered:
-            self.replace(scattered, self.read(scattered))
+            self._commit(scattered, self.read(scattered), self.label)
 
     def superseded_folders(self) -> list[str]:
         """Folders that the current version does not use. Ask while no writer is running."""
@@ -132,6 +130,15 @@ class VersionedTable:
         )
         return [folder for folder in written if folder not in current]
 
+    def _commit(self, parts: Collection[int], rows: DataFrame, label: str | None) -> None:
+        folder = f"change-{self.version + 1:08d}-{uuid.uuid4().hex[:12]}"
+        kept = {part: folders for part, folders in self._state["parts"].items() if int(part) not in parts}
+        for part in self._write(rows, f"{self.root}/{folder}"):
+            kept[part] = [*kept.get(part, []), folder]
+        state = {"label": label, "folder": folder, "parts": kept}
+        storage.create_text(self.spark, self._version_file(self.version + 1), json.dumps(state))
+        self.version, self._state = self.version + 1, state
+
     def _write(self, rows: DataFrame, folder: str) -> list[str]:
         shaped = rows.to(self._schema)
         if self._is_cut:
@@ -165,3 +172,32 @@ class VersionedTable:
         while not is_free(bound):
             bound *= 2
         return bisect.bisect_left(range(1, bound), True, key=is_free)
+
+
+class FoldedTable(VersionedTable):
+    """A table to which a change only appends, so that it writes as much as it holds and no more.
+
+    ``fold`` reduces appended rows to the table's rows, for instance by summing or by keeping the latest of a
+    key. It is applied on reading, and its result is stored whenever a part is compacted.
+    """
+
+    def __init__(
+        self, spark: SparkSession, root: str, schema: str, part: Column, fold: Callable[[DataFrame], DataFrame]
+    ):
+        super().__init__(spark, root, schema, part)
+        self._fold = fold
+
+    def add(self, rows: DataFrame, label: str | None = None) -> None:
+        """`append` rows, after compacting the parts that need it."""
+        if not self.has_applied(label):
+            self.compact()
+            self.append(rows, label)
+
+    def read(self, parts: Collection[int] | None = None, keys: DataFrame | None = None) -> DataFrame:
+        """The folded rows. Given ``keys``, only the rows that agree with one in all its columns are folded."""
+        rows = self.read_unfolded(parts)
+        return self._fold(rows if keys is None else rows.join(keys, keys.columns, "semi")).select(*self.columns)
+
+    def read_unfolded(self, parts: Collection[int] | None = None) -> DataFrame:
+        """The rows as they are stored, which takes no shuffle."""
+        return super().read(parts)

@@ -8,6 +8,7 @@ from transitloom.functions.dates import week_number
 from transitloom.functions.numbers import total
 from transitloom.operators.cleaning import TRIP, complete_trips, drop_overloads, filled
 from transitloom.sources.count_dataset import CountDataset
+from transitloom.sources.versioned_table import FoldedTable
 from transitloom.streaming.job import StreamJob
 from transitloom.streaming.ledger import LEDGER_KEYS, RecordLedger
 from transitloom.workspace import Output
@@ -47,20 +48,16 @@ class HourlyBoardings(StreamJob):
             agency STRING, route_id STRING, hour_start TIMESTAMP_NTZ,
             records BIGINT, boardings BIGINT, alightings BIGINT
         """
-        self.hours = self.table("hourly_boardings", schema, week_number(F.col("hour_start")))
+        week = week_number(F.col("hour_start"))
+        self.hours = FoldedTable(self.spark, output.path("hourly_boardings"), schema, week, _add_up_hours)
 
     def source(self, landing: str) -> DataFrame:
-        timed = drop_overloads(super().source(landing)).where(filled("route_id", "arrival_time"))
-        return timed
+        return drop_overloads(super().source(landing)).where(filled("route_id", "arrival_time"))
 
     def absorb(self, batch: DataFrame, label: str) -> None:
-        def add_up(rows: DataFrame) -> DataFrame:
-            sums = (total(column).alias(column) for column in ("records", "boardings", "alightings"))
-            return rows.groupBy("agency", "route_id", "hour_start").agg(*sums)
-
         new = self.ledger.admit(batch, label)
         hourly = new.withColumns({"hour_start": hour_start(F.col("arrival_time")), "records": F.lit(1)})
-        self.hours.merge(add_up(hourly), add_up, label)
+        self.hours.add(_add_up_hours(hourly), label)
 
     def result(self) -> DataFrame:
         return self.hours.read()
@@ -103,7 +100,11 @@ class CompleteTrips(StreamJob):
 
 
 class VehicleSessions(StreamJob):
-    """Keeps ``vehicle_sessions``: each vehicle's spells of service without a pause of over half an hour."""
+    """Keeps ``vehicle_sessions``: each vehicle's spells of service without a pause of over half an hour.
+
+    A batch stores the sessions of its own records, however late they are, and reads none of the stored ones.
+    Sessions of different batches that touch are joined on reading and when their week is compacted.
+    """
 
     inputs = {"apc_records": [*LEDGER_KEYS, *_VEHICLE, "arrival_time", "boardings"]}
 
@@ -114,20 +115,16 @@ class VehicleSessions(StreamJob):
             agency STRING, vehicle_id BIGINT, session_start TIMESTAMP_NTZ, session_end TIMESTAMP_NTZ,
             records BIGINT, boardings BIGINT
         """
-        # A session is filed under the last week in which a record could still extend it.
-        open_until = F.col("session_end") + F.expr(f"INTERVAL {SESSION_GAP_SECONDS} SECONDS")
-        self.sessions = self.table("vehicle_sessions", schema, week_number(open_until))
+        week = week_number(F.col("session_start"))
+        self.sessions = FoldedTable(self.spark, output.path("vehicle_sessions"), schema, week, join_sessions)
 
     def source(self, landing: str) -> DataFrame:
         return super().source(landing).where(filled("vehicle_id", "arrival_time"))
 
     def absorb(self, batch: DataFrame, label: str) -> None:
         new, time = self.ledger.admit(batch, label), F.col("arrival_time")
-        first_week = new.agg(week_number(F.min(time))).first()[0]
-        weeks = [week for week in self.sessions.parts if first_week is not None and week >= first_week]
         moments = new.withColumns({"session_start": time, "session_end": time, "records": F.lit(1)})
-        spells = self.sessions.read(weeks).unionByName(moments.select(*self.sessions.columns))
-        self.sessions.replace(weeks, join_sessions(spells), label)
+        self.sessions.add(join_sessions(moments), label)
 
     def result(self) -> DataFrame:
         return self.sessions.read()
@@ -152,3 +149,8 @@ def join_sessions(spells: DataFrame) -> DataFrame:
     opens = F.when(seconds_between(busy_until, start) <= SESSION_GAP_SECONDS, 0).otherwise(1)
     numbered = slots.withColumn("opens", opens).withColumn("session", F.sum("opens").over(in_order))
     return numbered.groupBy(*_VEHICLE, "session").agg(*united).drop("session")
+
+
+def _add_up_hours(rows: DataFrame) -> DataFrame:
+    sums = (total(column).alias(column) for column in ("records", "boardings", "alightings"))
+    return rows.groupBy("agency", "route_id", "hour_start").agg(*sums)

@@ -8,7 +8,7 @@ from transitloom.operators.downloads import DOWNLOAD
 from transitloom.operators.listings import classify_links, download_links
 from transitloom.sources.html_anchors import read_anchors
 from transitloom.sources.timeline_store import TimelineStore
-from transitloom.sources.versioned_table import DEFAULT_BUCKETS, hash_bucket
+from transitloom.sources.versioned_table import DEFAULT_BUCKETS, FoldedTable, hash_bucket
 from transitloom.streaming.job import StreamJob
 from transitloom.workspace import Output
 
@@ -26,10 +26,10 @@ class LiveTimeline(StreamJob):
         return identify_archives(super().source(landing))
 
     def absorb(self, batch: DataFrame, label: str) -> None:
-        self.store.update(batch)
+        self.store.update(batch.withColumn("origin", F.sha2("content", 256)))
 
     def result(self) -> DataFrame:
-        return self.store.timeline.read().drop("position")
+        return self.store.timeline().drop("position")
 
 
 class NewLinks(StreamJob):
@@ -42,7 +42,8 @@ class NewLinks(StreamJob):
         link = "agency STRING, link_date DATE, link_url STRING"
         self.announcements = self.table("announcements", f"{link}, batch STRING")
         seen = "first_seen_at TIMESTAMP_NTZ, last_seen_at TIMESTAMP_NTZ, fetches BIGINT"
-        self.sightings = self.table("sightings", f"{link}, {seen}", hash_bucket("agency", buckets))
+        bucket = hash_bucket("agency", buckets)
+        self.sightings = FoldedTable(self.spark, output.path("sightings"), f"{link}, {seen}", bucket, _add_up_sightings)
 
     def absorb(self, batch: DataFrame, label: str) -> None:
         shown = download_links(classify_links(read_anchors(batch))).groupBy(*DOWNLOAD)
@@ -53,16 +54,18 @@ class NewLinks(StreamJob):
                 F.count_distinct("fetch_id").alias("fetches"),
             )
         )
-        known = self.sightings.read(buckets)
+        known = self.sightings.read(buckets, seen.select(*DOWNLOAD))
         # Announcing comes first, as a link counts as new only until its sighting is stored.
         self.announcements.append(seen.join(known, DOWNLOAD, "anti").withColumn("batch", F.lit(label)), label)
-        merged = known.unionByName(seen).groupBy(*DOWNLOAD)
-        totals = merged.agg(
-            F.min("first_seen_at").alias("first_seen_at"),
-            F.max("last_seen_at").alias("last_seen_at"),
-            F.sum("fetches").alias("fetches"),
-        )
-        self.sightings.replace(buckets, totals, label)
+        self.sightings.add(seen, label)
 
     def result(self) -> DataFrame:
         return self.sightings.read()
+
+
+def _add_up_sightings(sightings: DataFrame) -> DataFrame:
+    return sightings.groupBy(*DOWNLOAD).agg(
+        F.min("first_seen_at").alias("first_seen_at"),
+        F.max("last_seen_at").alias("last_seen_at"),
+        F.sum("fetches").alias("fetches"),
+    )
