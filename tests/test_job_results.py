@@ -72,8 +72,8 @@ def test_empty_tables_give_no_rows(run, empty, job):
     assert_rows(run(job, empty), [])
 
 
-def test_flows_are_the_same_when_routes_are_gathered_for_many_tasks(spark, built, settings):
-    settings({"spark.sql.shuffle.partitions": "300"})
+def test_flows_are_the_same_with_many_tasks_and_with_rides_that_cross_batches(spark, built, settings):
+    settings({"spark.sql.shuffle.partitions": "300", "spark.sql.execution.arrow.maxRecordsPerBatch": "3"})
     assert_rows(JOBS["apc_origin_destination"](spark, built.folder), expected_rows("apc_origin_destination", built))
 
 

@@ -6,8 +6,8 @@ import pytest
 
 from tests.brute_force import network as brute_force
 from tests.support import Record, assert_rows, collect, grouped
-from transitloom.operators import journeys, proximity
-from transitloom.operators.components import connected_components
+from transitloom.operators import components, journeys, proximity
+from transitloom.operators.components import connected_components, stop_networks
 
 STOPS = "agency STRING, stop_id STRING, stop_lat DOUBLE, stop_lon DOUBLE"
 CALLS = "agency STRING, trip_id STRING, stop_id STRING, stop_sequence INT, arrival_seconds INT, departure_seconds INT"
@@ -44,6 +44,30 @@ def test_nearest_station_among_dense_and_sparse_ones(spark, degrees):
     assert_rows(nearest, brute_force.nearest_of(stops, stations))
 
 
+def test_networks_of_clumps_about_a_walk_apart_match_comparing_all_stops(spark):
+    rng = random.Random(7)
+    clumps = [(36 + rng.uniform(0, 0.06), 5 + rng.uniform(0, 0.06)) for _ in range(70)]
+    points = [(lat + rng.uniform(0, 0.001), lon + rng.uniform(0, 0.001)) for lat, lon in clumps for _ in range(12)]
+    # Only a stop that spans no side of its tile's box is within a walk of the last stop.
+    points += [(0.0002, 0.0002), (0.0002, 0.0012), (0.0012, 0.0002), (0.0012, 0.00125), (0.00025, 0.00115)]
+    points += [(0.0001, 0.0004), (0.0008, 0.0013), (-0.00232, 0.00372)]
+    stops = stop_rows(points)
+    network = {stop.stop_id: {stop.stop_id} for stop in stops}
+    for pair in brute_force.pairs_within(stops, 400):
+        merged = network[pair.stop_id_a] | network[pair.stop_id_b]
+        network.update(dict.fromkeys(merged, merged))
+    found = stop_networks(spark.createDataFrame(list(map(dict, stops)), STOPS), spark.createDataFrame([], CALLS))
+    assert len(network[stops[-1].stop_id]) == 8
+    assert {row.stop_id: row.root_stop_id for row in collect(found)} == {one: min(ids) for one, ids in network.items()}
+
+
+def test_a_dense_cluster_is_connected_without_comparing_its_stops(spark, monkeypatch):
+    monkeypatch.setattr(components, "linked_tiles", None)
+    crowd = ["'a' agency", "string(id) stop_id", "36 + rand(1) / 100 stop_lat", "5 + rand(2) / 100 stop_lon"]
+    found = stop_networks(spark.range(200_000).selectExpr(*crowd), spark.createDataFrame([], CALLS))
+    assert [row.stops for row in collect(found.select("root_stop_id", "stops").distinct())] == [200_000]
+
+
 def test_components_of_a_graph_far_larger_than_a_block(spark):
     rng = random.Random(6)
     chain = [(node, node + 1) for node in range(400)]

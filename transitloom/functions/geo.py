@@ -21,6 +21,11 @@ def distance_m(lat_a: Column, lon_a: Column, lat_b: Column, lon_b: Column) -> Co
     return 2 * EARTH_RADIUS_M * F.asin(F.sqrt(F.when(haversine > 1, 1.0).otherwise(haversine)))
 
 
+def space_position(lat: Column, lon: Column) -> list[Column]:
+    """A point's three coordinates in metres. No straight line between two points is longer than `distance_m`."""
+    return _grid_position(lat, lon, 1)
+
+
 def grid_cell(lat: Column, lon: Column, size_m: float) -> Column:
     """The non-negative id of the cube with edges of ``size_m`` that holds a point."""
     return _cell_id(*(F.floor(axis) for axis in _grid_position(lat, lon, size_m)))

@@ -37,7 +37,7 @@ def recover_trips(tagged: DataFrame, trips: DataFrame, stop_times: DataFrame, ru
     places = [F.concat(F.lit("stop "), "stop_id"), F.concat(F.lit("number "), "stop_sequence")]
     planned = F.coalesce("arrival_seconds", "departure_seconds")
     calls = stop_times.select(*SCHEDULED_TRIP, planned.alias("planned"), F.explode(F.array(*places)).alias("place"))
-    offered = calls.join(scheduled, SCHEDULED_TRIP).withColumnRenamed("trip_id", "recovered_trip_id")
+    offered = never_broadcast(calls).join(scheduled, SCHEDULED_TRIP).withColumnRenamed("trip_id", "recovered_trip_id")
     slot = _slot(F.col("second"))
     searching = tagged.where(F.col("trip_id").isNull()).select(
         "*", F.coalesce(*places).alias("place"), F.explode(F.sequence(slot - 1, slot + 1)).alias("slot")

@@ -1,19 +1,20 @@
 """Connected transit networks: stops joined by trips and short walks, across agencies."""
 
 import itertools
-import math
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from transitloom.functions.geo import grid_cell
-from transitloom.operators.proximity import WALK_M, join_nearby, point
-from transitloom.workspace import stage, stage_lookup, stage_measured
+from transitloom.operators.proximity import WALK_M, point
+from transitloom.operators.walk_tiles import linked_tiles, neighbouring_tiles, tile_of
+from transitloom.partitioning import never_broadcast
+from transitloom.workspace import concurrently, stage, stage_lookup, stage_measured
 
 STOP = ["agency", "stop_id"]
+_EDGE = ["node", "other"]
 
 BLOCK_EDGES = 1_000_000
 
@@ -22,26 +23,32 @@ def stop_networks(stops: DataFrame, calls: DataFrame, metres: float = WALK_M) ->
     """For every stop: the least stop of its network, and the network's number of stops and agencies.
 
     Stops in a tile narrower than a walk are connected anyway, so the tile stands for all of them. A
-    trip links each of its stops to one of them rather than to all the others.
+    trip links each of its stops to one of them rather than to all the others. Stops are compared one by one
+    only where the outlines of two tiles leave a walk in doubt and nothing else connects them.
     """
-
-    def tile(position: Column) -> Column:
-        return grid_cell(position.lat, position.lon, math.floor(metres / math.sqrt(3)))
-
     position = point("stop_lat", "stop_lon")
-    node = F.coalesce(tile(position), -1 - F.monotonically_increasing_id())
-    nodes = stage(stops.select(*STOP, position.alias("position"), node.alias("node")))
-
-    on_trips = calls.where(F.col("trip_id").isNotNull())
-    visits = stage(on_trips.join(nodes, STOP).select("agency", "trip_id", "node"))
-    anchors = visits.groupBy("agency", "trip_id").agg(F.min("node").alias("other"))
-    rides = visits.join(stage_lookup(anchors), ["agency", "trip_id"]).select("node", "other")
-    places = nodes.where(F.col("node") >= 0).select("node", "position").distinct()
-    walks = join_nearby(places.toDF("node", "probe"), places.toDF("other", "site"), metres)
-    edges = rides.unionByName(walks.select("node", "other")).where(F.col("node") > F.col("other"))
-
-    labelled = nodes.join(stage_lookup(connected_components(edges)), "node", "left")
-    members = stage(labelled.select(*STOP, F.coalesce("component", "node").alias("component")))
+    node = F.coalesce(tile_of(position, metres), -1 - F.monotonically_increasing_id())
+    nodes = stage_lookup(stops.select(*STOP, position.alias("position"), node.alias("node")))
+    places = nodes.where(F.col("node") >= 0).select("node", "position")
+
+    def ride_links() -> DataFrame:
+        on_trips = never_broadcast(calls.where(F.col("trip_id").isNotNull()))
+        visits = stage(on_trips.join(nodes, STOP).select("agency", "trip_id", "node"))
+        anchors = visits.groupBy("agency", "trip_id").agg(F.min("node").alias("other"))
+        return visits.join(stage_lookup(anchors), ["agency", "trip_id"]).where(F.col("node") > F.col("other"))
+
+    rides, walks = concurrently(stops.sparkSession, ride_links, lambda: stage(neighbouring_tiles(places, metres)))
+    labels = stage_lookup(connected_components(rides.select(*_EDGE).union(walks.where("linked").select(*_EDGE))))
+    labelled = _relabel(nodes.select(*STOP, "node"), labels, "node", "component")
+
+    apart = _relabel(_relabel(walks.where(~F.col("linked")), labels, "node", "one"), labels, "other", "two")
+    doubtful, n_doubtful = stage_measured(apart.where(F.col("one") != F.col("two")), F.count("*"))
+    if n_doubtful:
+        bridges = doubtful.join(linked_tiles(doubtful, places.distinct(), metres), _EDGE, "semi").select("one", "two")
+        merged = stage_lookup(connected_components(bridges.toDF(*_EDGE)))
+        labelled = _relabel(labelled, merged, "component", "component")
+
+    members = stage(labelled.select(*STOP, "component"))
     shares = members.groupBy("component", "agency").agg(F.min("stop_id").alias("stop_id"), F.count("*").alias("stops"))
     root = F.min(F.struct(*STOP))
     networks = shares.groupBy("component").agg(
@@ -73,11 +80,16 @@ def connected_components(edges: DataFrame, block_edges: int = BLOCK_EDGES) -> Da
             break
     labels = merges.pop()
     for finer in reversed(merges):
-        linked = finer.join(stage_lookup(labels.toDF("component", "final")), "component", "left")
-        labels = linked.select("node", F.coalesce("final", "component").alias("component"))
+        labels = _relabel(finer, stage_lookup(labels), "component", "component").select("node", "component")
     return labels
 
 
+def _relabel(rows: DataFrame, labels: DataFrame, node: str, name: str) -> DataFrame:
+    """Put the component of each row's ``node`` into the column ``name``. A node without a label is its own."""
+    joined = rows.join(labels.toDF(node, "label"), node, "left")
+    return joined.withColumn(name, F.coalesce("label", node)).drop("label")
+
+
 def _merge_within_blocks(edges: DataFrame, seed: int, block_edges: int) -> DataFrame:
     def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         block: list[pa.RecordBatch] = []

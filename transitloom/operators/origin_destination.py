@@ -1,22 +1,17 @@
 """Where riders travel from and to, estimated from boardings and alightings alone."""
 
-import itertools
-from collections import defaultdict
-from collections.abc import Iterable, Iterator
-
-import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
 
 from transitloom.operators.cleaning import TRIP, along_trip, filled
 from transitloom.operators.ordering import PIECE, BySize
+from transitloom.operators.rides import follow_riders
 from transitloom.partitioning import fan_out, parallel_tasks
 from transitloom.workspace import stage
 
 _FLOW = ["agency", "route_id", "from_stop", "to_stop"]
+_CALL = ["stop_id", "share", "boarding"]
 
-_BATCH_ROWS = 50_000
 _MAX_TASKS_PER_ROUTE = 256
 
 
@@ -63,68 +58,32 @@ def _whole_trip_flows(calls: DataFrame) -> DataFrame:
 def _split_trip_flows(calls: DataFrame) -> DataFrame:
     """Follow each piece of a long trip alone, then follow the riders who cross from piece to piece.
 
-    For those a piece acts like a short trip: first the stops where they get off, each with its share,
-    then the stops whose riders are still on board when it ends.
+    One rider from nowhere boards in front of each piece, and after it everyone leaves for nowhere. For those
+    who cross it, a piece then acts like a short trip: first the stops where they get off, each with its
+    share, then the stops whose riders are still on board when it ends.
     """
     ordering = along_trip()
     piece = [*TRIP, PIECE]
-    rows = fan_out(_exchanges(ordering.split(calls)), *piece).sortWithinPartitions(*piece, *ordering.order)
-    followed = stage(_follow(rows, piece, open_ends=True))
-    inside, gets_off = filled("from_stop", "to_stop"), F.col("from_stop").isNull()
+    rows = stage(_exchanges(ordering.split(calls)).select(*piece, *ordering.order, *_CALL, F.lit(0).alias("side")))
+    ends = F.expr("stack(2, -1, 0D, 1D, 1, 1D, 0D) AS (side, share, boarding)")
+    framed = rows.unionByName(rows.select(*piece).distinct().select("*", ends), allowMissingColumns=True)
+    followed = stage(_follow(fan_out(framed, *piece).sortWithinPartitions(*piece, "side", *ordering.order), piece))
+
+    inside, gets_off, riders = filled("from_stop", "to_stop"), F.col("from_stop").isNull(), F.col("riders")
+    still_on = F.sum(riders).over(Window.partitionBy(*piece, "from_stop").orderBy(F.desc_nulls_first("to_stop")))
     crossings = followed.where(~inside).withColumns(
         {
             "stop_id": F.coalesce("from_stop", "to_stop"),
-            "share": F.when(gets_off, F.col("riders")).otherwise(0.0),
-            "boarding": F.when(gets_off, 0.0).otherwise(F.col("riders")),
+            "share": F.when(gets_off, riders / still_on).otherwise(0.0),
+            "boarding": F.when(gets_off, 0.0).otherwise(riders),
         }
     )
-    across = _follow(crossings.repartition(*TRIP).sortWithinPartitions(*piece, "from_stop", "to_stop"), TRIP)
-    return followed.where(inside).drop(PIECE).unionByName(across).select(*_FLOW, "riders")
+    by_trip = crossings.where(filled("stop_id")).repartition(*TRIP)
+    in_order = by_trip.sortWithinPartitions(*piece, "from_stop", "to_stop")
+    return followed.where(inside).drop(PIECE).unionByName(_follow(in_order, TRIP)).select(*_FLOW, "riders")
 
 
-def _follow(rows: DataFrame, keys: list[str], open_ends: bool = False) -> DataFrame:
-    """Ride along each run of rows with equal keys, which must be sorted, and sum up its flows."""
+def _follow(rows: DataFrame, keys: list[str]) -> DataFrame:
+    """Ride along each run of rows with equal keys, which must be sorted, and return parts of its flows."""
     schema = rows.select(*keys).schema.add("from_stop", "string").add("to_stop", "string").add("riders", "double")
-    arrow_schema = to_arrow_schema(schema)
-
-    def follow(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        runs = itertools.groupby(_tuples(batches), lambda row: row[:-3])
-        flows = ((*key, *flow) for key, run in runs for flow in _ride((row[-3:] for row in run), open_ends))
-        while chunk := list(itertools.islice(flows, _BATCH_ROWS)):
-            yield pa.record_batch(list(map(list, zip(*chunk))), schema=arrow_schema)
-
-    return rows.select(*keys, "stop_id", "share", "boarding").mapInArrow(follow, schema)
-
-
-def _tuples(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
-    for batch in batches:
-        yield from zip(*(column.to_numpy(zero_copy_only=False).tolist() for column in batch.columns))
-
-
-def _ride(calls: Iterable[tuple[str, float, float]], open_ends: bool) -> Iterator[tuple[str | None, str | None, float]]:
-    """Yield ``(from, to, riders)`` for a run of ``(stop, share leaving, riders boarding)``.
-
-    With open ends, riders who stay on board are yielded as going to None. Riders who were on board
-    before come from None, and in place of their number stands the share of them that leaves at each
-    stop if the stops are taken in order of id.
-    """
-    on_board: dict[str | None, float] = {None: 1.0} if open_ends else {}
-    arrivals: dict[str, dict[str | None, float]] = defaultdict(lambda: defaultdict(float))
-    for stop, share, boarding in calls:
-        if share and on_board:
-            arrived = arrivals[stop]
-            for origin, riders in on_board.items():
-                arrived[origin] += riders * share
-                on_board[origin] = riders * (1 - share)
-            if share == 1:
-                on_board.clear()
-        if boarding:
-            on_board[stop] = on_board.get(stop, 0.0) + boarding
-
-    earlier_still_on = on_board.pop(None, 0.0)
-    for stop in sorted(arrivals, reverse=True):
-        if leaving := arrivals[stop].pop(None, 0.0):
-            earlier_still_on += leaving
-            yield None, stop, leaving / earlier_still_on
-        yield from ((origin, stop, riders) for origin, riders in arrivals[stop].items())
-    yield from ((origin, None, riders) for origin, riders in on_board.items())
+    return rows.select(*keys, *_CALL).mapInArrow(follow_riders, schema)

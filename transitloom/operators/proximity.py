@@ -22,6 +22,11 @@ def point(lat: str, lon: str) -> Column:
     return F.struct(F.col(lat).alias("lat"), F.col(lon).alias("lon"))
 
 
+def between(one: Column, other: Column) -> Column:
+    """The distance in metres from one `point` to another."""
+    return distance_m(one.lat, one.lon, other.lat, other.lon)
+
+
 def join_nearby(probes: DataFrame, sites: DataFrame, metres: float) -> DataFrame:
     """Pair each row's ``probe`` point with every ``site`` point within a distance, as ``distance_m``.
 
@@ -39,7 +44,7 @@ def join_nearby(probes: DataFrame, sites: DataFrame, metres: float) -> DataFrame
         .withColumn("lane", F.explode(F.sequence(F.lit(0), F.col("lanes") - 1)))
     )
     pairs = fan_out(searching, "cell", "lane").join(never_broadcast(dealt), ["cell", "lane"])
-    measured = pairs.withColumn("distance_m", _between(probe, site))
+    measured = pairs.withColumn("distance_m", between(probe, site))
     return measured.where(F.col("distance_m") <= metres).drop("cell", "lane", "lanes")
 
 
@@ -77,7 +82,7 @@ def nearest_stations(stops: DataFrame, stations: DataFrame, metres: float = STAT
         .where(F.col("distance_m") <= F.col("closest") + 2 * across)
         .select(F.col("tile").alias("served_tile"), "location_key", "site")
     )
-    distance = _between(F.col("here"), F.col("site"))
+    distance = between(F.col("here"), F.col("site"))
     serves = (F.col("tile") == F.col("served_tile")) & (distance <= metres)
     offers = tiled.join(stage_lookup(contenders), serves, "left")
     rated = offers.select("agency", "stop_id", "location_key", distance.alias("distance_m"))
@@ -86,7 +91,3 @@ def nearest_stations(stops: DataFrame, stations: DataFrame, metres: float = STAT
 
 def _located(stops: DataFrame) -> DataFrame:
     return stops.where(F.col("stop_lat").isNotNull())
-
-
-def _between(one: Column, other: Column) -> Column:
-    return distance_m(one.lat, one.lon, other.lat, other.lon)
