@@ -77,6 +77,15 @@ def test_publishing_shuffles_the_records_once(spark, built, file_rows):
     assert count_nodes(distinct_by_file(records, records, file_rows), "Exchange") == 1
 
 
+def test_merging_with_the_timetable_shuffles_the_records_three_times_without_broadcasts(
+    spark, built, settings, written_plans
+):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    JOBS["apc_schedule_merge"](spark, built.folder)
+    lookups = written_plans[-1].count("SortMergeJoin")
+    assert written_plans[-1].count("Exchange") - lookups == 3
+
+
 def test_the_dates_of_a_slice_reach_the_scan(spark, built):
     pushed = re.search("PushedFilters: .*", plan_of(JOBS["apc_partition_slice"](spark, built.folder)))[0]
     assert "GreaterThanOrEqual(transit_date,2023-09-12)" in pushed

@@ -5,11 +5,14 @@ import datetime
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from tests.brute_force import feeds
-from tests.support import Record, assert_rows, collect, day
+from tests.support import Record, assert_rows, collect, day, days_from
+from transitloom.operators import versions
+from transitloom.operators.day_ranges import with_each_day
 from transitloom.operators.timeline import backward_timeline, forward_timeline
-from transitloom.operators.versions import tag_with_version
+from transitloom.operators.versions import coverage_gaps, policy_windows, tag_with_version, window_overlaps
 
 SCHEMA = "agency STRING, gtfs_file STRING, gtfs_file_date DATE, begin_date DATE, end_date DATE"
 
@@ -84,3 +87,30 @@ def test_random_catalogs_resolve_like_the_pairwise_rules(spark, entries):
     for policy, brute_force in ((forward_timeline, feeds.forward_rows), (backward_timeline, feeds.backward_rows)):
         expected = [row.without("output") for row in brute_force(files) if row.output == "resolved"]
         assert_rows(policy(spark.createDataFrame(rows, SCHEMA)).resolved, expected)
+
+
+def test_gaps_around_versions_that_last_for_ever_are_found_without_expanding_days(spark, monkeypatch):
+    monkeypatch.setattr(versions, "with_each_day", None)
+    spans = [("20230110.zip", "01-10", "01-01", "01-31"), ("20230201.zip", "02-01", "5000-01-01", "9999-12-31")]
+    catalog = spark.createDataFrame([("a", name, *map(day, dates)) for name, *dates in spans], SCHEMA)
+    gaps = collect(coverage_gaps(catalog, policy_windows(catalog, ("forward",))))
+    assert sorted(row.key("first_date", "last_date", "kind") for row in gaps) == [
+        (day("01-01"), day("01-09"), "uncovered"),
+        (day("02-01"), day("4999-12-31"), "expired"),
+    ]
+
+
+def test_a_long_range_is_expanded_by_several_tasks(spark):
+    bounds = spark.createDataFrame([(day("1960-01-01"), day("2400-12-31"))], "first DATE, last DATE")
+    expanded = with_each_day(bounds, F.col("first"), F.col("last"), "date")
+    days = collect(expanded.select("date", F.spark_partition_id().alias("task")))
+    assert sorted(row.date for row in days) == days_from(day("1960-01-01"), day("2400-12-31"))
+    assert len({row.task for row in days}) > 4
+
+
+def test_lanes_lose_and_double_no_overlap(spark, monkeypatch):
+    monkeypatch.setattr(versions, "_WINDOWS_PER_LANE", 3)
+    rows = [("forward", "a", f"{n}.zip", n, day(f"01-{1 + n % 3:02}"), day("06-30")) for n in range(20)]
+    columns = ["policy", "agency", "gtfs_file", "position", "first_date", "last_date"]
+    pairs = [row.key("file_a", "file_b") for row in collect(window_overlaps(spark.createDataFrame(rows, columns)))]
+    assert sorted(pairs) == sorted((f"{one}.zip", f"{other}.zip") for other in range(20) for one in range(other))

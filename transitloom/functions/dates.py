@@ -59,11 +59,6 @@ def compact_text(date: Column) -> Column:
     return F.translate(date.cast("string"), "-", "")
 
 
-def days_between(first: Column, last: Column) -> Column:
-    """The array of dates from first to last inclusive; null for an inverted range."""
-    return F.when(first <= last, F.sequence(first, last))
-
-
 def is_weekend(date: Column) -> Column:
     """True on Saturdays and Sundays."""
     return F.weekday(date) >= 5

@@ -13,6 +13,7 @@ from transitloom.operators.ordering import first_per_key
 from transitloom.operators.timetable import SCHEDULED_TRIP, SERVICE
 from transitloom.operators.timetable_reports import operable_trips
 from transitloom.operators.versions import POLICIES
+from transitloom.partitioning import never_broadcast
 from transitloom.workspace import stage, stage_lookup, stage_lookups
 
 COUNTED_DAY = ["agency", "transit_date"]
@@ -53,11 +54,16 @@ class CountedSchedules:
         return rows.join(self.daily.select(*COUNTED_DAY, F.col("forward_file").alias("gtfs_file")), COUNTED_DAY, "left")
 
 
-def merge_with_timetable(tagged: DataFrame, archives: DataFrame) -> DataFrame:
-    """Look up each tagged record's service, planned arrival and stop, and say how well it matches."""
-    call = [*SCHEDULED_TRIP, "stop_sequence"]
+def merge_with_timetable(cleaned: DataFrame, records: DataFrame, schedules: CountedSchedules) -> DataFrame:
+    """Look up each cleaned record's version, service, planned arrival and stop, and say how well it matches.
+
+    Version and service are found once per trip of ``records``. Cleaning has partitioned its rows by trip, so
+    they pick those up without a shuffle.
+    """
+    archives, call = schedules.archives, [*SCHEDULED_TRIP, "stop_sequence"]
+    declared = timetable.declared_trips(archives).select(*SCHEDULED_TRIP, "service_id", F.lit(True).alias("declared"))
     trips, calls, stops = stage_lookups(
-        timetable.declared_trips(archives).select(*SCHEDULED_TRIP, "service_id", F.lit(True).alias("declared")),
+        schedules.tag(records.select(*TRIP).distinct()).join(never_broadcast(declared), SCHEDULED_TRIP, "left"),
         first_per_key(timetable.stop_times(archives), call, ["row_no"]).select(
             *call, "row_no", "arrival_seconds", F.col("stop_id").alias("planned_stop")
         ),
@@ -73,7 +79,7 @@ def merge_with_timetable(tagged: DataFrame, archives: DataFrame) -> DataFrame:
     own = ["record_id", *COUNTED_DAY, "trip_id", "stop_sequence", "stop_id", "gtfs_file"]
     looked_up = ["service_id", "arrival_seconds", "stop_name", "stop_lat", "stop_lon"]
     return (
-        tagged.join(trips, SCHEDULED_TRIP, "left")
+        cleaned.join(trips, TRIP, "left")
         .join(calls, call, "left")
         .join(stops, [*ARCHIVE, "stop_id"], "left")
         .select(*own, *looked_up, status.alias("match_status"))

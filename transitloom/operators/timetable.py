@@ -6,11 +6,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from transitloom.functions.clock import timetable_seconds
-from transitloom.functions.dates import compact_date, days_between
+from transitloom.functions.dates import compact_date
 from transitloom.functions.numbers import decimal_number
 from transitloom.operators.catalog import ARCHIVE
+from transitloom.operators.day_ranges import ERA, with_each_day
 from transitloom.operators.ordering import first_per_key
-from transitloom.partitioning import fan_out, never_broadcast
+from transitloom.partitioning import never_broadcast
 from transitloom.sources.zip_members import read_members
 
 # The weekday columns of calendar.txt, from Monday on.
@@ -104,18 +105,16 @@ def service_days(archives: DataFrame, within: DataFrame | None = None) -> DataFr
         exception.eqNullSafe("2").alias("removes"),
     )
     first, last = F.col("first_date"), F.col("last_date")
-    days = days_between(first, last)
     if within is not None:
         ranges = within.groupBy(*ARCHIVE).agg(
             F.min("service_date").alias("wanted_from"), F.max("service_date").alias("wanted_to")
         )
-        rules = rules.join(ranges, ARCHIVE)
-        days = F.when(first <= last, days_between(F.greatest(first, "wanted_from"), F.least(last, "wanted_to")))
+        rules = rules.where(first <= last).join(ranges, ARCHIVE)
+        first, last = F.greatest(first, "wanted_from"), F.least(last, "wanted_to")
     running = (
-        fan_out(rules, *SERVICE)
-        .withColumn("service_date", F.explode(days))
+        with_each_day(rules, first, last, "service_date", *SERVICE)
         .where(F.col("weekdays")[F.weekday("service_date")])
-        .groupBy(*SERVICE, "service_date")
+        .groupBy(*SERVICE, ERA, "service_date")
         .agg(F.bool_or("removes").alias("removed"))
         .where(~F.col("removed"))
     )

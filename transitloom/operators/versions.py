@@ -3,8 +3,9 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from transitloom.functions.dates import date_in_name, days_between
+from transitloom.functions.dates import date_in_name
 from transitloom.operators.catalog import ARCHIVE
+from transitloom.operators.day_ranges import with_each_day
 from transitloom.operators.timeline import backward_timeline, forward_timeline
 from transitloom.partitioning import fan_out, never_broadcast
 from transitloom.workspace import stage, stage_lookup
@@ -13,6 +14,7 @@ POLICIES = ("forward", "backward")
 AGENCY_DAY = ["agency", "service_date"]
 
 _OVERLAP_BUCKET_DAYS = 32
+_WINDOWS_PER_LANE = 500
 
 
 def validity_windows(resolved: DataFrame) -> DataFrame:
@@ -86,32 +88,49 @@ def forward_versions(daily: DataFrame) -> DataFrame:
 
 
 def coverage_gaps(versions: DataFrame, windows: DataFrame) -> DataFrame:
-    """Runs of dates within an agency's overall span that are 'uncovered' or have an 'expired' version."""
+    """Runs of dates within an agency's overall span that are 'uncovered' or have an 'expired' version.
+
+    Nothing changes between two days on which a window begins, ends or expires. So those stretches are judged
+    instead of single days, and a version that lasts for ever costs no more than any other.
+    """
     spans = versions.groupBy("agency").agg(
         F.min("begin_date").alias("first_date"), F.max("end_date").alias("last_date")
     )
-    is_span = F.col("gtfs_file").isNull()
+    ranges = windows.unionByName(spans, allowMissingColumns=True).withColumns(
+        {"opens": F.unix_date("first_date"), "closes": F.unix_date("last_date") + 1}
+    )
+    turning_days = F.array_compact(F.array("opens", "closes", F.unix_date("end_date") + 1))
+    # The windows below see at most one row per day, however many versions an agency has.
+    in_order = Window.partitionBy("agency").orderBy("day")
+    stretches = ranges.select("agency", F.explode(turning_days).alias("day")).distinct()
+    numbering = {"stretch": F.row_number().over(in_order), "next_day": F.lead("day").over(in_order)}
+    stretches = stage_lookup(stretches.withColumns(numbering))
+    for bound in ("opens", "closes"):
+        ranges = ranges.join(stretches.drop("next_day").toDF("agency", bound, f"{bound}_at"), ["agency", bound])
+
+    is_span, date = F.col("gtfs_file").isNull(), F.date_from_unix_date("day")
     claim = F.when(~is_span, F.struct("gtfs_file_date", "gtfs_file", "end_date"))
-    days = (
-        _window_days(windows.unionByName(spans, allowMissingColumns=True))
-        .groupBy(*AGENCY_DAY)
+    kind = F.when(F.col("expiry").isNull(), "uncovered").when(date > F.col("expiry"), "expired")
+    run = F.col("stretch") - F.row_number().over(Window.partitionBy("agency", "kind").orderBy("stretch"))
+    return (
+        ranges.withColumn("stretch", F.explode(F.sequence("opens_at", F.col("closes_at") - 1)))
+        .groupBy("agency", "stretch")
         .agg(F.bool_or(is_span).alias("in_span"), F.max(claim)["end_date"].alias("expiry"))
+        .join(stretches, ["agency", "stretch"])
+        .withColumn("kind", kind)
+        .where(F.col("in_span") & F.col("kind").isNotNull())
+        .withColumn("run", run)
+        .groupBy("agency", "kind", "run")
+        .agg(F.min(date).alias("first_date"), F.date_from_unix_date(F.max("next_day") - 1).alias("last_date"))
+        .select("agency", "first_date", "last_date", _length(), "kind")
     )
-    date = F.col("service_date")
-    kind = F.when(F.col("expiry").isNull(), "uncovered").when(date > F.col("expiry"), "expired")
-    flagged = days.withColumn("kind", kind).where(F.col("in_span") & F.col("kind").isNotNull())
-    # Consecutive dates keep a constant distance from their rank. The window holds one row per day.
-    run = F.unix_date(date) - F.row_number().over(Window.partitionBy("agency", "kind").orderBy(date))
-    runs = flagged.withColumn("run", run).groupBy("agency", "kind", "run")
-    bounds = runs.agg(F.min(date).alias("first_date"), F.max(date).alias("last_date"))
-    return bounds.select("agency", "first_date", "last_date", _length(), "kind")
 
 
 def window_overlaps(windows: DataFrame) -> DataFrame:
     """Pairs of one agency's windows that share dates, with the dates they share.
 
     Of two overlapping windows one starts inside the other, so each window meets only those that
-    start in the date buckets it covers.
+    start in the date buckets it covers. Those of a crowded bucket are dealt into lanes for several tasks.
     """
 
     def bucket(date: str) -> Column:
@@ -123,9 +142,12 @@ def window_overlaps(windows: DataFrame) -> DataFrame:
     earlier = windows.select(*keys, covered.alias("bucket"), window.alias("earlier"))
     later = windows.select(*keys, bucket("first_date").alias("bucket"), window.alias("later"))
     one, other = F.col("earlier"), F.col("later")
-    pairs = earlier.join(never_broadcast(later), [*keys, "bucket"]).where(
-        (one < other) & (other.first_date <= one.last_date)
-    )
+    place, lanes = [*keys, "bucket"], F.col("lanes")
+    crowding = stage_lookup(later.groupBy(*place).agg(F.ceil(F.count("*") / _WINDOWS_PER_LANE).alias("lanes")))
+    later = later.join(crowding, place).select(*place, F.pmod(F.xxhash64(other), lanes).alias("lane"), other)
+    earlier = earlier.join(crowding, place).withColumn("lane", F.explode(F.sequence(F.lit(0), lanes - 1)))
+    met = fan_out(earlier, *place, "lane").join(never_broadcast(later), [*place, "lane"])
+    pairs = met.where((one < other) & (other.first_date <= one.last_date))
     in_order = one.position < other.position
     return pairs.select(
         *keys,
@@ -158,8 +180,7 @@ def timeline_changes(sides: DataFrame) -> DataFrame:
 
 
 def _window_days(windows: DataFrame) -> DataFrame:
-    days = days_between(F.col("first_date"), F.col("last_date"))
-    return fan_out(windows, *ARCHIVE).withColumn("service_date", F.explode(days))
+    return with_each_day(windows, F.col("first_date"), F.col("last_date"), "service_date", *ARCHIVE)
 
 
 def _length() -> Column:

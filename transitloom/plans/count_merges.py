@@ -64,8 +64,8 @@ def apc_feed_version(spark: SparkSession, tables: str) -> DataFrame:
 
 def apc_schedule_merge(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
     """Write ``counts_with_schedule``: cleaned counts with service, planned arrival, stop name and position."""
-    schedules = load_schedules(spark, tables)
-    merged = schedule_match.merge_with_timetable(schedules.tag(load_cleaned(spark, tables)), schedules.archives)
+    schedules, cleaned = concurrently(spark, lambda: load_schedules(spark, tables), lambda: load_cleaned(spark, tables))
+    merged = schedule_match.merge_with_timetable(cleaned, read_table(spark, tables, "apc_records"), schedules)
     return Output(spark, output).write("counts_with_schedule", merged)
 
 

@@ -55,7 +55,7 @@ def feed_daily_version(spark: SparkSession, tables: str, output: str | None = No
 def feed_coverage_gaps(spark: SparkSession, tables: str) -> DataFrame:
     """Find the date ranges in which an agency has no schedule in force, or only an expired one."""
     usable = stage_versions(load_archives(spark, tables))
-    return versions.coverage_gaps(usable, versions.policy_windows(usable, ("forward",)))
+    return versions.coverage_gaps(usable, stage(versions.policy_windows(usable, ("forward",))))
 
 
 def feed_window_overlaps(spark: SparkSession, tables: str) -> DataFrame:
