@@ -11,6 +11,7 @@ from transitloom import storage
 from transitloom.jobs import JOBS
 from transitloom.operators.timeline import backward_timeline, forward_timeline
 from transitloom.plans.archives import load_archives, stage_versions
+from transitloom.plans.weather import load_readings
 from transitloom.sources.count_dataset import DEFAULT_FILE_ROWS, CountDataset, distinct_by_file
 from transitloom.sources.tables import read_table
 from transitloom.workspace import stage
@@ -104,11 +105,13 @@ def test_a_timeline_takes_one_shuffle_and_no_join(spark, built, policy):
 
 
 def test_weather_bodies_are_parsed_in_one_place(spark, built):
-    nodes = plan_of(JOBS["weather_hourly_grid"](spark, built.folder)).split("\n\n")
+    nodes = plan_of(load_readings(spark, built.folder).where("tempf > 0")).split("\n\n")
     assert sum("from_json" in node for node in nodes) == 1
 
 
-@pytest.mark.parametrize("job", ["weather_history", "weather_csv_export", "weather_observations"])
+@pytest.mark.parametrize(
+    "job", ["weather_history", "weather_csv_export", "weather_observations", "weather_hourly_grid"]
+)
 def test_a_whole_weather_job_parses_each_body_once(spark, built, written_plans, job):
     last = plan_of(JOBS[job](spark, built.folder))
     assert sum("from_json" in plan for plan in [*written_plans, last]) == 1

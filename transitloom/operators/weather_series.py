@@ -62,11 +62,12 @@ def hourly_grid(readings: DataFrame) -> DataFrame:
     steps = ordering.apply(
         _temperatures(readings), lambda rows: ordering.following(rows, next_epoch=epoch, next_tempf=tempf)
     )
-    # Each reading supplies the hours up to the next one, in blocks so that a long silence fits a row.
+    # Each reading supplies the hours up to the next one, in blocks so that tasks share a long silence.
     first, last = F.ceil(epoch / HOUR), F.floor(F.coalesce(F.col("next_epoch") - 1, epoch) / HOUR)
     block = F.col("block")
+    blocks = F.explode(F.when(first <= last, F.sequence(first, last, F.lit(_HOURS_PER_BLOCK))))
     hours = (
-        steps.withColumn("block", F.explode(F.when(first <= last, F.sequence(first, last, F.lit(_HOURS_PER_BLOCK)))))
+        fan_out(steps.withColumn("block", blocks), "location_key", "block")
         .withColumn("hour", F.explode(F.sequence(block, F.least(block + _HOURS_PER_BLOCK - 1, last))))
         .withColumn("hour_epoch", F.col("hour") * HOUR)
     )
