@@ -4,7 +4,7 @@ import itertools
 import random
 
 from tests.brute_force import listings as brute_force
-from tests.support import Record, assert_rows, collect, day, frame, moment, write_tables
+from tests.support import Record, assert_rows, collect, day, frame, grouped, moment, write_tables
 from transitloom.operators.crawl import reachable_pages
 from transitloom.operators.downloads import with_free_names
 from transitloom.operators.free_text_dates import freely_dated_links
@@ -112,6 +112,19 @@ def test_dates_in_many_wordings(spark):
         "3 weeks ago": "11-24",
         "il y a 2 mois": "10-15",
         "a year ago": "2022-12-15",
+        "5.4.99": "1999-04-05",
+        "5 Oct 23": "10-05",
+        "05-Oct-23": "10-05",
+        "Mar. 3, 2023": "03-03",
+        "Updated on 2023-10-05T14:30:00Z": "10-05",
+        "Data set 3 (2023)": None,
+        "Route 12 may change in 2024": None,
+        "Version 1.2.10": None,
+        "10.3.20.23": None,
+        "Ligne 2 mars 2023": None,
+        "Changes from 4 October 2023": None,
+        "Yesterday's news": None,
+        "8 stops ago": None,
         "31 September 2023": None,
         "October 2023": None,
         "version 1.2.3": None,
@@ -122,12 +135,18 @@ def test_dates_in_many_wordings(spark):
     links = collect(freely_dated_links(read_anchors(frame(spark, "listing_pages", pages({LISTING: html})))))
     expected = {text.strip(): day(date) for text, date in cases.items() if date}
     assert {row.text: row.link_date for row in links} == expected
-    assert {row.text for row in links if row.ambiguous} == {"5.4.23", "4/5/2023"}
+    assert {row.text for row in links if row.ambiguous} == {"5.4.23", "5.4.99", "4/5/2023"}
 
 
 def test_free_text_dates_agree_with_the_dates_in_the_links(spark, table_set):
     tables = table_set("sf0.01")
-    links = collect(listing_free_text_dates(spark, tables.folder))
+    by_source = grouped(collect(listing_free_text_dates(spark, tables.folder)), "source")
+    links, own_sites = by_source["listing_pages",], by_source["agency_pages",]
+    # The sample agencies keep their archives under /files and everything else under other paths.
+    own_pages = brute_force.latest(tables.rows("agency_pages"), "url").values()
+    plain = [anchor for page in own_pages for anchor in brute_force.page_anchors(page) if anchor.css_class is None]
+    files = {anchor.key("url", "pos") for anchor in plain if (anchor.href or "").startswith("/files/")}
+    assert {row.key("url", "pos") for row in own_sites} == files
     fixed = {link.key("url", "pos", "link_date") for link in brute_force.links(tables, "download")}
     assert {row.key("url", "pos", "link_date") for row in links if row.wording == "fixed"} == fixed
     checkable = [row for row in links if row.wording in ("numeric", "month_name") and row.link_url[-8:].isdigit()]

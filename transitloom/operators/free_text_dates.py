@@ -1,5 +1,6 @@
 """Dates in link texts that the four fixed formats miss: other languages, numeric orders, relative words."""
 
+import itertools
 import string
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -7,10 +8,10 @@ from pyspark.sql import functions as F
 
 from transitloom.functions.dates import compact_date, real_date, written_date
 from transitloom.functions.urls import site_of
-from transitloom.operators.listings import plain_anchors
+from transitloom.operators.listings import LINK, classify_links, page_links, plain_anchors
 from transitloom.workspace import stage, stage_lookup
 
-# Languages whose month names are taken from Java's locale data. On a clash the earlier one wins.
+# Languages whose month and weekday names are taken from Java's locale data. On a clash the earlier one wins.
 LANGUAGES = "en fr de es it pt nl sv da nb fi pl cs sk hu ro tr el ru uk bg id ar he fa hi".split()
 
 # The zeros of the Arabic, Persian, Devanagari and full-width digits.
@@ -33,26 +34,44 @@ UNITS = {
 AGO = r"\A(?:(?:il y a|vor|hace|last) .*|.* ago)\z"
 ONE = "an?|one|last|une?|una|eine[mr]"
 
-_YEAR_FIRST = r"(?<![0-9])([0-9]{4}) ?[-/.年년] ?([0-9]{1,2}) ?[-/.月월] ?([0-9]{1,2})(?![0-9])"
-_YEAR_LAST = r"(?<![\p{L}0-9.])([0-9]{1,2})([-/.]) ?([0-9]{1,2})\2 ?([0-9]{4}|[0-9]{2})(?!\.?[0-9])"
-_TIME_OF_DAY = r"[0-9]{1,2}:[0-9]{2}(:[0-9]{2})?"
+# Words that may stand in front of a date, as a weekday may. Any other word makes the text a name or a sentence.
+LEAD_WORDS = "the on le den am el feed gtfs date dated published updated released stand".split()
+
+_DAY = r"([0-9]{1,2})(?:st|nd|rd|th|er|º|\.)?"
+_MONTH = r"([\p{L}\p{M}]+)\.?"
+_YEAR = r"(?:del? )?'?([0-9]{4}|[0-9]{2})"
+
+# The patterns for a whole text with a month name, and the groups that hold its year, month and day.
+_NAMED_MONTH = {
+    rf"\A{_DAY}[-/ ]?(?:of |de )?{_MONTH},?[-/ ]?{_YEAR}\z": (3, 2, 1),
+    rf"\A{_MONTH}[-/ ]?(?:the )?{_DAY}(?:, ?|[-/ ]){_YEAR}\z": (3, 1, 2),
+    rf"\A([0-9]{{4}})\.?[-/ ]{_MONTH}[-/ ]{_DAY}\z": (1, 2, 3),
+}
+_YEAR_FIRST = r"\A([0-9]{4}) ?[-/.年년] ?([0-9]{1,2}) ?[-/.月월] ?([0-9]{1,2})[日일]?\z"
+_YEAR_LAST = r"\A([0-9]{1,2})([-/.]) ?([0-9]{1,2})\2 ?([0-9]{4}|[0-9]{2})\z"
+_COMPACT = r"\A(?:19|20)[0-9]{6}\z"
+_ANY_DATE = "|".join([_YEAR_LAST, _YEAR_FIRST, _COMPACT, *_NAMED_MONTH])
+_LEAD_WORD = r"\A([\p{L}\p{M}-]+)[.,:]* (?:(?:the|on|le|den) )?(.*)"
+_TIME_OF_DAY = r"(?:t|,? (?:(?:at|à|um|a las) )?)[0-9]{1,2}:[0-9]{2}(?::[0-9]{2})?(?: ?(?:[ap]m|uhr|utc|gmt|z))?"
+_TRAILER = rf"(?: [гrр])?\.?(?:{_TIME_OF_DAY})?\z"
+
+# A two-digit year is the latest that lies no more than this many years after the fetch.
+_YEARS_AHEAD = 10
 
 
 def freely_dated_links(anchors: DataFrame) -> DataFrame:
-    """The download links whose text names one day, with that day and the ``wording`` that gave it.
+    """The download links whose whole text is a date, with that day and the ``wording`` that gave it.
 
-    Wordings are 'fixed', 'year_first', 'month_name', 'numeric' and 'relative' (to ``fetched_at``).
-    A numeric date that reads both ways is ``ambiguous``. It follows the unambiguous dates that the same
-    site writes with the same separator; failing those, only slashes mean month first.
+    Wordings are 'fixed', 'year_first', 'month_name', 'numeric' and 'relative' (to ``fetched_at``). Version
+    numbers and sentences are no dates, even if they contain one. A numeric date that reads both ways is
+    ``ambiguous``. It follows the unambiguous dates that the same site writes with the same separator;
+    failing those, only slashes mean month first.
     """
+    spark, text = anchors.sparkSession, F.col("words")
     links = plain_anchors(anchors).where(~F.col("is_page")).withColumn("fixed", written_date(F.col("text")))
-    other_digits = "".join(chr(zero + digit) for zero in OTHER_ZEROS for digit in range(10))
-    plain = F.translate(F.lower("text"), other_digits, string.digits * len(OTHER_ZEROS))
-    words = F.trim(F.regexp_replace(plain, rf"(?U)\s*(?:{_TIME_OF_DAY}|\s)\s*", " "))
-    text = F.col("words")
     first, separator, second, year = (F.regexp_extract(text, _YEAR_LAST, group) for group in range(1, 5))
-    year = F.when(F.length(year) == 2, F.concat(F.lit("20"), year)).otherwise(year)
-    readings = links.withColumn("words", F.when(F.col("fixed").isNull(), words)).select(
+    normalised = links.withColumn("words", F.when(F.col("fixed").isNull(), _plain_words(F.col("text"))))
+    readings = normalised.withColumn("words", _without_lead_word(spark, text)).select(
         "url",
         "pos",
         "agency",
@@ -62,9 +81,9 @@ def freely_dated_links(anchors: DataFrame) -> DataFrame:
         separator.alias("separator"),
         "fixed",
         _year_first(text).alias("year_first"),
-        _with_month_name(text, _month_numbers(anchors.sparkSession)).alias("month_name"),
-        real_date(year, second, first).alias("day_first"),
-        real_date(year, first, second).alias("month_first"),
+        _with_month_name(text, _calendar_names(spark, "getMonths", "getShortMonths")).alias("month_name"),
+        real_date(_full_year(year), second, first).alias("day_first"),
+        real_date(_full_year(year), first, second).alias("month_first"),
         _relative(text, F.col("fetched_at").cast("date")).alias("relative"),
     )
     wordings = ["fixed", "year_first", "month_name", "numeric", "relative"]
@@ -83,6 +102,32 @@ def freely_dated_links(anchors: DataFrame) -> DataFrame:
     return dated.where(F.col("link_date").isNotNull())
 
 
+def classify_links_freely(anchors: DataFrame) -> DataFrame:
+    """`classify_links`, with all `freely_dated_links` as downloads."""
+    columns = ["url", "pos", "agency", "kind", *LINK]
+    downloads = freely_dated_links(anchors).withColumn("kind", F.lit("download"))
+    return page_links(classify_links(anchors)).select(*columns).union(downloads.select(*columns))
+
+
+def _plain_words(text: Column) -> Column:
+    other_digits = "".join(chr(zero + digit) for zero in OTHER_ZEROS for digit in range(10))
+    plain = F.translate(F.lower(text), other_digits, string.digits * len(OTHER_ZEROS))
+    return F.regexp_replace(F.trim(F.regexp_replace(plain, r"(?U)\s+", " ")), _TRAILER, "")
+
+
+def _without_lead_word(spark: SparkSession, text: Column) -> Column:
+    """A short weekday may look like a month, so the word goes only if a whole date follows it."""
+    word, rest = (F.regexp_extract(text, _LEAD_WORD, group) for group in (1, 2))
+    is_weekday = _calendar_names(spark, "getWeekdays", "getShortWeekdays")[word].isNotNull()
+    return F.when(rest.rlike(_ANY_DATE) & (word.isin(LEAD_WORDS) | is_weekday), rest).otherwise(text)
+
+
+def _full_year(digits: Column) -> Column:
+    latest = F.year("fetched_at") + _YEARS_AHEAD
+    nearest = latest - F.pmod(latest - digits.try_cast("int"), F.lit(100))
+    return F.when(F.length(digits) == 2, nearest.cast("string")).otherwise(digits)
+
+
 def _settle_numeric_order(readings: DataFrame) -> DataFrame:
     habit = ["site", "separator"]
     votes = readings.groupBy(*habit).agg((F.count("day_first") - F.count("month_first")).alias("lead"))
@@ -93,19 +138,15 @@ def _settle_numeric_order(readings: DataFrame) -> DataFrame:
 
 def _year_first(text: Column) -> Column:
     separated = real_date(*(F.regexp_extract(text, _YEAR_FIRST, group) for group in (1, 2, 3)))
-    return F.coalesce(separated, compact_date(F.regexp_extract(text, "(?<![0-9])(19|20)[0-9]{6}(?![0-9])", 0)))
+    return F.coalesce(separated, compact_date(F.regexp_extract(text, _COMPACT, 0)))
 
 
 def _with_month_name(text: Column, month_numbers: Column) -> Column:
-    """A text with one year, one day and a month name is a date, whatever their order and the other words.
+    def read(pattern: str, groups: tuple[int, ...]) -> Column:
+        year, month, day = (F.regexp_extract(text, pattern, group) for group in groups)
+        return F.when(text.rlike(pattern), real_date(_full_year(year), month_numbers[month], day))
 
-    The last month name counts, because an abbreviated weekday in front may look like a month.
-    """
-    years = F.regexp_extract_all(text, F.lit("(?<![0-9])[0-9]{4}(?![0-9])"), 0)
-    days = F.regexp_extract_all(text, F.lit("(?<![0-9])[0-9]{1,2}(?![0-9])"), 0)
-    words = F.regexp_extract_all(text, F.lit(r"[\p{L}\p{M}]+"), 0)
-    month = F.try_element_at(F.array_compact(F.transform(words, lambda word: month_numbers[word])), F.lit(-1))
-    return F.when((F.size(years) == 1) & (F.size(days) == 1), real_date(F.get(years, 0), month, F.get(days, 0)))
+    return F.coalesce(*itertools.starmap(read, _NAMED_MONTH.items()))
 
 
 def _relative(text: Column, today: Column) -> Column:
@@ -121,14 +162,12 @@ def _relative(text: Column, today: Column) -> Column:
     return F.coalesce(*named, *counted)
 
 
-def _month_numbers(spark: SparkSession) -> Column:
-    """A map from full and short month names, in lower case, to their numbers."""
+def _calendar_names(spark: SparkSession, *lists: str) -> Column:
+    """A map from the names in some of Java's lists of months or weekdays, in lower case, to their places from 1."""
     java = spark._jvm.java
-    locale, symbols_of = java.util.Locale, java.text.DateFormatSymbols
+    locale, symbols_of, join = java.util.Locale, java.text.DateFormatSymbols, java.lang.String.join
     numbers: dict[str, int] = {}
-    for language in LANGUAGES:
-        symbols = symbols_of(locale(language))
-        for names in (symbols.getMonths(), symbols.getShortMonths()):
-            for number, name in zip(range(1, 13), names):
-                numbers.setdefault(name.lower().rstrip("."), number)
+    for symbols in (symbols_of(locale(language)) for language in LANGUAGES):
+        for names in (join("|", getattr(symbols, one)()).lower().split("|") for one in lists):
+            numbers = {name.rstrip("."): number for number, name in enumerate(names, 1) if name} | numbers
     return F.str_to_map(F.lit(",".join(f"{name}:{number}" for name, number in numbers.items())))

@@ -3,11 +3,12 @@
 import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from transitloom.operators import listings
 from transitloom.operators.crawl import crawl_report
-from transitloom.operators.free_text_dates import freely_dated_links
-from transitloom.sources.tables import read_table
+from transitloom.operators.free_text_dates import classify_links_freely, freely_dated_links
+from transitloom.sources.tables import has_table, read_table
 from transitloom.workspace import stage
 
 
@@ -24,9 +25,23 @@ def listing_links(
     return listings.filter_link_dates(listings.classify_links(listing_anchors(spark, tables)), start, end)
 
 
+def load_freely_dated_links(spark: SparkSession, tables: str) -> DataFrame:
+    """`listing_links`, with a download for every link whose text is a date in any wording."""
+    return classify_links_freely(stage(listings.current_anchors(read_table(spark, tables, "listing_pages"))))
+
+
 def listing_free_text_dates(spark: SparkSession, tables: str) -> DataFrame:
-    """Recognise download links whose text is a date in any wording, language or numeric order."""
-    return freely_dated_links(listings.current_anchors(read_table(spark, tables, "listing_pages")))
+    """Recognise download links whose text is a date in any wording, language or numeric order.
+
+    ``source`` is 'listing_pages', or 'agency_pages' for the agencies' own sites if that table exists.
+    """
+
+    def dated_links(source: str) -> DataFrame:
+        anchors = listings.current_anchors(read_table(spark, tables, source))
+        return freely_dated_links(anchors).select(F.lit(source).alias("source"), "*")
+
+    links = dated_links("listing_pages")
+    return links.union(dated_links("agency_pages")) if has_table(spark, tables, "agency_pages") else links
 
 
 def listing_crawl_depth(spark: SparkSession, tables: str) -> DataFrame:

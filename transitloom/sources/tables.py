@@ -3,6 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from transitloom import storage
+
 SCHEMAS = {
     "apc_records": """
         record_id BIGINT, agency STRING, transit_date DATE, year INT, month INT, day INT,
@@ -15,6 +17,7 @@ SCHEMAS = {
     "feed_registry": "company STRING, base_url STRING, listing_url STRING",
     "download_requests": "request_id BIGINT, company STRING, start_date DATE, end_date DATE",
     "listing_pages": "fetch_id BIGINT, agency STRING, url STRING, fetched_at TIMESTAMP_NTZ, html STRING",
+    "agency_pages": "fetch_id BIGINT, agency STRING, url STRING, fetched_at TIMESTAMP_NTZ, html STRING",
     "download_responses": """
         fetch_id BIGINT, download_url STRING, fetched_at TIMESTAMP_NTZ, http_status INT, content BINARY
     """,
@@ -35,6 +38,11 @@ def read_table(spark: SparkSession, tables: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(f"{tables}/{name}.parquet")
 
 
+def has_table(spark: SparkSession, tables: str, name: str) -> bool:
+    """Whether the folder holds the named table."""
+    return storage.exists(spark, f"{tables}/{name}.parquet")
+
+
 def read_arrivals(spark: SparkSession, landing: str, name: str, batch_bytes: int = 2**38) -> DataFrame:
     """Stream the Parquet files that arrive anywhere under ``landing`` as rows of the named table.
 
