@@ -12,7 +12,7 @@ import numpy as np
 from tests.brute_force import feeds
 from tests.brute_force.feeds import ARCHIVE
 from tests.brute_force.network import metres
-from tests.support import Record, grouped, indexed
+from tests.support import Record, days_from, grouped, indexed
 from transitloom.plans import counts_sql, weather_sql
 
 TRIP = ("agency", "transit_date", "route_id", "trip_id")
@@ -264,3 +264,35 @@ def weather_effects(tables):
             values = solution if rank == 4 and len(inputs) >= 10 else [None] * 4
             names = ("intercept", "wet_effect", "temp_effect", "weekend_effect")
             yield Record(zip(names, values), agency=agency, days=len(inputs))
+
+
+def ridership_expansion(tables):
+    trips = grouped(cleaned(tables), *TRIP)
+    counted = {key: boardings(rows) for key, rows in trips.items() if all(row.boardings is not None for row in rows)}
+    scheduled = [
+        trip.pick(
+            "agency",
+            "route_id",
+            month_start=date.replace(day=1),
+            weekend=date.weekday() >= 5,
+            boardings=counted.get((agency, date, trip.route_id, trip.trip_id)),
+        )
+        for (agency,), rows in grouped(tables.rows("apc_records"), "agency").items()
+        for date in days_from(*(pick(row.transit_date for row in rows) for pick in (min, max)))
+        for trip in feeds.scheduled_trips(tables, agency, date)
+    ]
+    stratum = ("agency", "weekend", "route_id", "month_start")
+    seen = [trip for trip in scheduled if trip.boardings is not None]
+    bases = {"month": 4, "route": 3, "agency": 2}
+    samples = {size: grouped(seen, *stratum[:size]) for size in bases.values()}
+    for key, rows in grouped(scheduled, *stratum).items():
+        found = [(basis, sample) for basis, size in bases.items() if (sample := samples[size][key[:size]])]
+        basis, sample = found[0] if found else ("none", None)
+        yield rows[0].pick(
+            *stratum,
+            scheduled_trips=len(rows),
+            counted_trips=len(samples[4][key]),
+            counted_boardings=boardings(rows),
+            estimated_boardings=sample and len(rows) * boardings(sample) / len(sample),
+            basis=basis,
+        )

@@ -381,3 +381,22 @@ def stop_history(tables):
                 run.update(is_current=version is group[-1])
                 ongoing[tuple(state.values())] = run
     return runs
+
+
+def merged_trips(tables):
+    dates, known = {}, {stop.key(*ARCHIVE, "stop_id") for stop in stops(tables)}
+    for agency, name, service, date in running(tables):
+        if file_in_force(tables, agency, date) == name:
+            dates.setdefault((agency, name, service), []).append(date)
+    for trip in trips(tables):
+        if days := dates.get(trip.key(*ARCHIVE, "service_id")):
+            calls = calls_by_trip(tables)[trip.key(*ARCHIVE, "trip_id")]
+            yield trip.pick(
+                "agency",
+                **{one: trip[one] and f"{trip.gtfs_file}/{trip[one]}" for one in ("trip_id", "route_id", "service_id")},
+                service_days=len(days),
+                first_date=min(days),
+                last_date=max(days),
+                stop_times=len(calls),
+                stops=len({call.key(*ARCHIVE, "stop_id") for call in calls} & known),
+            )

@@ -158,18 +158,19 @@ def with_free_names(downloads, stored):
         yield row.plus(gtfs_file=name, action="added" if name == row.gtfs_file else "renamed")
 
 
-def store_after_downloads(tables, overwrite, start_empty=False):
-    files = [] if start_empty else [file.plus(action="kept", link_url=None) for file in feeds.archives(tables)]
+def store_after_downloads(tables, overwrite, start_empty=False, planned=None):
+    kept = dict(action="kept", link_date=None, link_url=None)
+    files = [] if start_empty else [file.plus(**kept) for file in feeds.archives(tables)]
     before, bodies = indexed(files, *feeds.ARCHIVE), _bodies(tables)
     downloads = [
         row.plus(action="replaced" if row.key(*feeds.ARCHIVE) in before else "added")
-        for row in plan(tables)
+        for row in planned or plan(tables)
         if row.key("download_url") in bodies
     ]
     store = dict(before)
     for row in downloads if overwrite else with_free_names(downloads, files):
         name, content = row.key(*feeds.ARCHIVE), bodies[row.key("download_url")].content
-        store[name] = feeds.archive(*name, content, action=row.action, link_url=row.link_url)
+        store[name] = feeds.archive(*name, content, **row.pick("action", "link_date", "link_url"))
     return list(store.values())
 
 
@@ -217,3 +218,49 @@ def sightings(tables):
         fetches = sorted({link.fetch for link in group})
         link = group[0].pick("agency", "link_date", "link_url")
         yield link.plus(first_seen_at=fetches[0][0], last_seen_at=fetches[-1][0], fetches=len(fetches))
+
+
+def _free_date(text, today):
+    """Only the wordings that the test tables' listings use."""
+    days_back = {"yesterday": 1, "3 weeks ago": 21}
+    if text in days_back:
+        return today - datetime.timedelta(days_back[text])
+    for pattern in ("%d.%m.%Y", "%b %d, %Y", "%d %bt %Y", "%Y-%m-%d"):
+        with contextlib.suppress(ValueError):
+            return datetime.datetime.strptime(text or "", pattern).date()
+    return None
+
+
+def free_text_plan(tables):
+    pages, by_page = latest(tables.rows("listing_pages"), "url"), grouped(anchors(tables), "url")
+    wanted = {row.key("agency", "link_date", "link_url") for row in plan(tables)}
+    for request in resolved_requests(tables):
+        for anchor in (anchor for url in nearby_pages(tables, request.listing_url) for anchor in by_page[url,]):
+            date = _free_date(anchor.text, pages[anchor.url,].fetched_at.date())
+            is_link = anchor.css_class is None and anchor.href is not None and "p=" not in anchor.href
+            if is_link and date and (request.start_date or date) <= date <= (request.end_date or date):
+                wanted.add((request.agency, date, "{}://{}".format(*urlsplit(anchor.url)) + anchor.href))
+    return list(named(Record(zip(("agency", "link_date", "link_url"), key)) for key in sorted(wanted)))
+
+
+def _with_any_name_date(file):
+    spelled = re.search(r"\d{4}-\d\d-\d\d|\d{4}_\d\d_\d\d|\d{4}\.\d\d\.\d\d", file.gtfs_file)
+    date = spelled and feeds.parse_date(re.sub(r"\D", "", spelled[0]))
+    return file.plus(gtfs_file_date=file.gtfs_file_date or date)
+
+
+def caught_up_store(tables):
+    stored = store_after_downloads(tables, overwrite=False, planned=free_text_plan(tables))
+    files = [feeds.summarise(_with_any_name_date(file)) for file in stored]
+    resolved = indexed((row for row in feeds.backward_rows(files) if row.output == "resolved"), *feeds.ARCHIVE)
+    ordinary = indexed(plan(tables), "agency", "link_date", "link_url")
+    for file in files:
+        placed = resolved.get(file.key(*feeds.ARCHIVE), {})
+        yield file.pick(
+            *feeds.VERSION[:3],
+            "action",
+            "link_url",
+            "status",
+            free_text=file.action != "kept" and file.key("agency", "link_date", "link_url") not in ordinary,
+            **{name: placed.get(name) for name in ("position", "real_end_date")},
+        )

@@ -128,6 +128,11 @@ BY_BRUTE_FORCE = {
     "feed_archive_store": lambda t: _pick(listings.store_after_downloads(t, True, start_empty=True), *_STORED),
     "feed_download_overwrite": lambda t: _pick(listings.store_after_downloads(t, True), *_STORED, "action"),
     "feed_download_keep_existing": lambda t: _pick(listings.store_after_downloads(t, False), *_STORED, "action"),
+    "feed_archive_export": lambda t: _pick(
+        map(feeds.summarise, listings.store_after_downloads(t, True)), *VERSION, "size_bytes", "sha256", "status"
+    ),
+    "feed_catch_up": listings.caught_up_store,
+    "feed_merged_timetable": feeds.merged_trips,
     "feed_timeline_refresh": listings.timeline_changes,
     "weather_order": lambda t: _pick(t.sql(weather_sql.HISTORY), "request_id", "position", "valid_time_gmt"),
     "weather_local_time": lambda t: _pick(
@@ -141,6 +146,7 @@ BY_BRUTE_FORCE = {
     "apc_schedule_merge": counts.schedule_merge,
     "apc_timetable_agreement": counts.timetable_agreement,
     "apc_service_delivered": counts.service_delivered,
+    "apc_ridership_expansion": counts.ridership_expansion,
     "apc_version_ridership": counts.version_ridership,
     "apc_weather_merge": counts.weather_merge,
     "apc_ridership_by_weather": counts.ridership_by_weather,

@@ -36,6 +36,12 @@ def date_in_name(name: Column) -> Column:
     return compact_date(F.regexp_extract(name, "[0-9]{8}", 0))
 
 
+def any_date_in_name(name: Column) -> Column:
+    """`date_in_name`, or else the name's first ``yyyy-MM-dd``, ``yyyy_MM_dd`` or ``yyyy.MM.dd`` if that is real."""
+    separated = F.regexp_extract(name, r"[0-9]{4}([-_.])[0-9]{2}\1[0-9]{2}", 0)
+    return F.coalesce(date_in_name(name), iso_date(F.translate(separated, "_.", "--")))
+
+
 def written_date(text: Column) -> Column:
     """Read ``5 October 2023``, ``5 Oct 2023``, ``October 5, 2023`` or ``2023-10-05``, in any case."""
 

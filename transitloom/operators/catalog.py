@@ -1,6 +1,8 @@
 """The catalog: which schedule archives there are, when they were published and which dates they cover."""
 
-from pyspark.sql import DataFrame, Window
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from transitloom.functions.dates import date_in_name
@@ -11,10 +13,13 @@ ARCHIVE = ["agency", "gtfs_file"]
 VERSION_COLUMNS = [*ARCHIVE, "gtfs_file_date", "begin_date", "end_date"]
 
 
-def identify_archives(files: DataFrame) -> DataFrame:
-    """Keep the visible ``*.zip`` files and add ``agency``, ``gtfs_file`` and the date in the name."""
+def identify_archives(files: DataFrame, hidden: bool = False) -> DataFrame:
+    """Keep the ``*.zip`` files and add ``agency``, ``gtfs_file`` and the date in the name.
+
+    Names that start with a dot count only with ``hidden``.
+    """
     name = F.substring_index("path", "/", -1)
-    return files.where(name.endswith(".zip") & ~name.startswith(".")).withColumns(
+    return files.where(name.endswith(".zip") & (F.lit(hidden) | ~name.startswith("."))).withColumns(
         {
             "agency": F.split_part("path", F.lit("/"), F.lit(-2)),
             "gtfs_file": name,
@@ -35,9 +40,9 @@ def with_checksum(archives: DataFrame) -> DataFrame:
     )
 
 
-def build_catalog(archives: DataFrame) -> DataFrame:
+def build_catalog(archives: DataFrame, name_date: Callable[[Column], Column] = date_in_name) -> DataFrame:
     """One row per archive with its service span and a status: 'ok', 'unreadable' or 'no_dates'."""
-    published = date_in_name(F.col("gtfs_file")).alias("gtfs_file_date")
+    published = name_date(F.col("gtfs_file")).alias("gtfs_file_date")
     return summarise_archives(archives.select(*ARCHIVE, published, "content"))
 
 

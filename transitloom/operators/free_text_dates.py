@@ -165,9 +165,9 @@ def _relative(text: Column, today: Column) -> Column:
 def _calendar_names(spark: SparkSession, *lists: str) -> Column:
     """A map from the names in some of Java's lists of months or weekdays, in lower case, to their places from 1."""
     java = spark._jvm.java
-    locale, symbols_of, join = java.util.Locale, java.text.DateFormatSymbols, java.lang.String.join
+    locale, symbols_of, as_text = java.util.Locale, java.text.DateFormatSymbols, java.util.Arrays.toString
     numbers: dict[str, int] = {}
     for symbols in (symbols_of(locale(language)) for language in LANGUAGES):
-        for names in (join("|", getattr(symbols, one)()).lower().split("|") for one in lists):
+        for names in (as_text(getattr(symbols, one)()).strip("[]").lower().split(", ") for one in lists):
             numbers = {name.rstrip("."): number for number, name in enumerate(names, 1) if name} | numbers
     return F.str_to_map(F.lit(",".join(f"{name}:{number}" for name, number in numbers.items())))

@@ -145,3 +145,6 @@ def backward_timeline(versions: DataFrame) -> Timeline:
         ordering.split_long(drop_contained(agencies.map(drop_repeated_spans))),
         lambda rows: backward_gaps(backward_windows(with_position(rows, ordering))),
     )
+
+
+TIMELINES = {"forward": forward_timeline, "backward": backward_timeline}

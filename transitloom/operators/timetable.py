@@ -19,7 +19,7 @@ WEEKDAYS = ("monday", "tuesday", "wednesday", "thursday", "friday", "saturday",
 
 # The GTFS members and columns that the jobs use.
 MEMBER_COLUMNS = {
-    "routes.txt": ("route_id",),
+    "routes.txt": ("route_id", "route_short_name", "route_long_name", "route_type"),
     "stops.txt": ("stop_id", "stop_name", "stop_lat", "stop_lon"),
     "trips.txt": ("trip_id", "route_id", "service_id", "direction_id"),
     "stop_times.txt": ("trip_id", "stop_id", "stop_sequence", "arrival_time", "departure_time"),
@@ -65,6 +65,11 @@ def stops(archives: DataFrame) -> DataFrame:
     )
 
 
+def routes(archives: DataFrame) -> DataFrame:
+    """One row per route id; the first line wins."""
+    return _first_lines(archives, "routes.txt", "route_id")
+
+
 def declared_trips(archives: DataFrame) -> DataFrame:
     """One row per trip id of trips.txt; the first line wins."""
     direction = F.col("direction_id")

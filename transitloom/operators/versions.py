@@ -6,11 +6,11 @@ from pyspark.sql import functions as F
 from transitloom.functions.dates import date_in_name
 from transitloom.operators.catalog import ARCHIVE
 from transitloom.operators.day_ranges import with_each_day
-from transitloom.operators.timeline import backward_timeline, forward_timeline
+from transitloom.operators.timeline import TIMELINES
 from transitloom.partitioning import fan_out, never_broadcast
 from transitloom.workspace import stage, stage_lookup
 
-POLICIES = ("forward", "backward")
+POLICIES = tuple(TIMELINES)
 AGENCY_DAY = ["agency", "service_date"]
 
 _OVERLAP_BUCKET_DAYS = 32
@@ -33,9 +33,8 @@ def validity_windows(resolved: DataFrame) -> DataFrame:
 
 def policy_windows(versions: DataFrame, policies: tuple[str, ...] = POLICIES) -> DataFrame:
     """The validity windows that the given policies make of the usable versions, tagged by ``policy``."""
-    timelines = {"forward": forward_timeline, "backward": backward_timeline}
     first, *others = (
-        validity_windows(timelines[policy](versions).resolved).withColumn("policy", F.lit(policy))
+        validity_windows(TIMELINES[policy](versions).resolved).withColumn("policy", F.lit(policy))
         for policy in policies
     )
     return first.unionByName(*others) if others else first

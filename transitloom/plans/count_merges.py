@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from transitloom.operators import (
     cleaning,
+    expansion,
     loads,
     punctuality,
     ridership,
@@ -88,6 +89,16 @@ def apc_service_delivered(spark: SparkSession, tables: str) -> DataFrame:
     return schedule_match.service_delivered(audit, trips, running)
 
 
+def apc_ridership_expansion(spark: SparkSession, tables: str) -> DataFrame:
+    """Estimate full monthly ridership per route by factoring cleanly counted trips up to all scheduled ones."""
+    period = expansion.counting_period(read_table(spark, tables, "apc_records"))
+    schedules = CountedSchedules(period, load_archives(spark, tables))
+    counted = schedules.tag(expansion.fully_counted_trips(load_cleaned(spark, tables)))
+    return expansion.expand_ridership(
+        *stage_lookups(counted, timetable.trips(schedules.archives), schedules.running_services())
+    )
+
+
 def apc_version_ridership(spark: SparkSession, tables: str) -> DataFrame:
     """Compare each route's ridership before and after schedule changes."""
     days = ridership.route_days(load_cleaned(spark, tables))

@@ -3,13 +3,16 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from transitloom.operators import downloads, listings
+from transitloom.operators import catalog, downloads, listings
 from transitloom.operators.catalog import ARCHIVE
 from transitloom.plans.archives import load_archives
-from transitloom.plans.listings import listing_anchors, listing_links
+from transitloom.plans.listings import listing_anchors, listing_links, load_freely_dated_links
+from transitloom.plans.timelines import write_timeline
+from transitloom.sources.archive_folder import list_archive_folder, read_listed_files, write_archive_folder
 from transitloom.sources.archive_store import ArchiveStore
 from transitloom.sources.tables import read_table
 from transitloom.sources.timeline_store import TimelineStore
+from transitloom.sources.zip_members import summarise_archives
 from transitloom.workspace import Output, concurrently, stage, stage_lookup
 
 _STORE_REPORT = [*ARCHIVE, "action", "link_url", "size_bytes", "sha256"]
@@ -22,19 +25,22 @@ def load_resolved_requests(spark: SparkSession, tables: str) -> DataFrame:
     )
 
 
-def load_plan(spark: SparkSession, tables: str) -> DataFrame:
+def load_plan(spark: SparkSession, tables: str, free_text_dates: bool = False) -> DataFrame:
     """The archives that the download requests ask for."""
     return downloads.plan_downloads(
         read_table(spark, tables, "download_requests"),
         read_table(spark, tables, "feed_registry"),
-        stage(listing_links(spark, tables)),
+        stage(load_freely_dated_links(spark, tables) if free_text_dates else listing_links(spark, tables)),
     )
 
 
-def feed_download_plan(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
+def feed_download_plan(
+    spark: SparkSession, tables: str, output: str | None = None, free_text_dates: bool = False
+) -> DataFrame:
     """Work out the distinct archives to fetch, each with its file name.
 
-    Writes ``download_plan``, and ``rejected_download_requests`` for unknown companies.
+    Writes ``download_plan``, and ``rejected_download_requests`` for unknown companies. With ``free_text_dates``
+    a link's text may be a date in any wording, not only in one of the four fixed formats.
     """
     rejected = downloads.rejected_requests(
         read_table(spark, tables, "download_requests"), read_table(spark, tables, "feed_registry")
@@ -42,13 +48,13 @@ def feed_download_plan(spark: SparkSession, tables: str, output: str | None = No
     out = Output(spark, output)
     plan, _ = concurrently(
         spark,
-        lambda: out.write("download_plan", load_plan(spark, tables)),
+        lambda: out.write("download_plan", load_plan(spark, tables, free_text_dates)),
         lambda: out.write("rejected_download_requests", rejected),
     )
     return plan
 
 
-def download_into_store(output: Output, tables: str, overwrite: bool) -> ArchiveStore:
+def download_into_store(output: Output, tables: str, overwrite: bool, free_text_dates: bool = False) -> ArchiveStore:
     """Bring ``archive_store`` up to date with the saved archives and the fetched downloads.
 
     A download that the store already holds is not saved again, so a stopped run can be restarted.
@@ -57,7 +63,7 @@ def download_into_store(output: Output, tables: str, overwrite: bool) -> Archive
     store = ArchiveStore(spark, output.path("archive_store"))
     plan, _ = concurrently(
         spark,
-        lambda: feed_download_plan(spark, tables, output.folder),
+        lambda: feed_download_plan(spark, tables, output.folder, free_text_dates),
         lambda: store.adopt(load_archives(spark, tables)),
     )
     downloads.save_downloads(plan, read_table(spark, tables, "download_responses"), store, overwrite)
@@ -74,6 +80,48 @@ def feed_download_keep_existing(spark: SparkSession, tables: str, output: str |
     return download_into_store(Output(spark, output), tables, overwrite=False).index().select(*_STORE_REPORT)
 
 
+def feed_archive_export(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
+    """Download with overwriting, then deliver the whole store as ``archive_export/<agency>/<name>.zip``.
+
+    Returns the checksum and catalog row of every file as read back, empty bodies and error pages included.
+    """
+    out = Output(spark, output)
+    stored = download_into_store(out, tables, overwrite=True).archives()
+    folder = out.claim("archive_export")
+    write_archive_folder(stored.select(F.concat_ws("/", *ARCHIVE).alias("path"), "content"), folder)
+    files = read_listed_files(catalog.identify_archives(list_archive_folder(spark, folder), hidden=True), folder)
+    described = catalog.with_checksum(files).select(*ARCHIVE, "size_bytes", "sha256", "gtfs_file_date", "content")
+    return summarise_archives(described)
+
+
+def feed_catch_up(
+    spark: SparkSession, tables: str, output: str | None = None, overwrite: bool = False, policy: str = "backward"
+) -> DataFrame:
+    """Download the versions that the fixed date formats miss too, and place all stored files on the timeline.
+
+    Link texts may be dates in any wording, and file names may spell theirs with dashes, underscores or dots.
+    ``free_text`` marks the downloads that the ordinary plan lacks. ``position`` and ``real_end_date`` are
+    null for a file that is not on the resolved timeline.
+    """
+    out = Output(spark, output)
+    store, ordinary = concurrently(
+        spark,
+        lambda: download_into_store(out, tables, overwrite, free_text_dates=True),
+        lambda: stage_lookup(load_plan(spark, tables).select(*downloads.DOWNLOAD, F.lit(True).alias("ordinary"))),
+    )
+    timelines = write_timeline(store.archives(), policy, out, more_name_dates=True)
+    resolved = timelines.where(F.col("output") == "resolved").select(*ARCHIVE, "position", "real_end_date")
+    usable = timelines.where(F.col("output") == "raw").select(*ARCHIVE, "gtfs_file_date", F.lit("ok").alias("status"))
+    free_text = (F.col("link_url").isNotNull() & F.col("ordinary").isNull()).alias("free_text")
+    return (
+        store.index()
+        .join(usable.unionByName(out.read("rejected_archives")), ARCHIVE)
+        .join(resolved, ARCHIVE, "left")
+        .join(ordinary, downloads.DOWNLOAD, "left")
+        .select(*ARCHIVE, "action", "link_url", free_text, "gtfs_file_date", "status", "position", "real_end_date")
+    )
+
+
 def download_request_report(spark: SparkSession, tables: str) -> DataFrame:
     """Give the outcome of every download request: its agency, pages read or missing, and archives found."""
     anchors = stage(listing_anchors(spark, tables))

@@ -1,13 +1,15 @@
 """The whole refresh in one run: weather, downloads, the schedule timeline and passenger counts."""
 
+import datetime
+from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from transitloom.operators import weather_requests
-from transitloom.operators.timeline import forward_timeline
-from transitloom.plans.count_datasets import apc_slice_copy
+from transitloom.operators.timeline import TIMELINES
+from transitloom.plans.count_datasets import DEFAULT_SLICE_DAY, DEFAULT_SLICE_ROUTES, apc_slice_copy
 from transitloom.plans.downloads import download_into_store
 from transitloom.plans.timelines import write_timeline
 from transitloom.plans.weather import weather_csv_export
@@ -16,14 +18,30 @@ from transitloom.workspace import Output, concurrently
 
 
 def transit_refresh(
-    spark: SparkSession, tables: str, output: str | None = None, published: str | None = None
+    spark: SparkSession,
+    tables: str,
+    output: str | None = None,
+    published: str | None = None,
+    overwrite: bool = True,
+    policy: str = "forward",
+    free_text_dates: bool = False,
+    more_name_dates: bool = False,
+    first: datetime.date = DEFAULT_SLICE_DAY,
+    last: datetime.date = DEFAULT_SLICE_DAY,
+    routes: Sequence[str] = DEFAULT_SLICE_ROUTES,
 ) -> DataFrame:
     """Export weather, download archives, rebuild the timeline and load the passenger-count slice.
 
     Returns one row per stage, counted from what it wrote. Only the timeline has to wait for another
     stage. Every stage can be repeated, so a stopped run is restarted with the same ``output``.
-    ``published`` names an existing dataset to take the slice from.
+
+    Without ``overwrite`` a download whose name is taken gets a free one. The timeline's ``policy`` is
+    'forward' or 'backward'. ``free_text_dates`` and ``more_name_dates`` accept dates in other wordings in link
+    texts and file names. ``first``, ``last`` and ``routes`` choose the slice, and ``published`` names an
+    existing dataset to take it from.
     """
+    if policy not in TIMELINES:
+        raise ValueError(f"policy must be one of {', '.join(TIMELINES)}")
     out = Output(spark, output)
 
     def weather() -> list[DataFrame]:
@@ -32,12 +50,12 @@ def transit_refresh(
         return [_tally("weather", weather_csv_export(spark, tables, out.folder), "export_name")]
 
     def schedules() -> list[DataFrame]:
-        store = download_into_store(out, tables, overwrite=True)
-        resolved = write_timeline(store.archives(), forward_timeline, out).where(F.col("output") == "resolved")
+        store = download_into_store(out, tables, overwrite, free_text_dates)
+        resolved = write_timeline(store.archives(), policy, out, more_name_dates).where(F.col("output") == "resolved")
         return [_tally("download", store.index(), "agency"), _tally("timeline", resolved, "agency")]
 
     def counts() -> list[DataFrame]:
-        return [_tally("counts", apc_slice_copy(spark, tables, out.folder, published=published), "agency")]
+        return [_tally("counts", apc_slice_copy(spark, tables, out.folder, first, last, routes, published), "agency")]
 
     stages = concurrently(spark, weather, schedules, counts)
     return reduce(lambda rows, more: rows.unionByName(more), (tally for tallies in stages for tally in tallies))

@@ -1,32 +1,32 @@
 """Jobs that work out which schedule version applies when."""
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from transitloom.functions.dates import date_in_name
+from transitloom.functions.dates import any_date_in_name, date_in_name
 from transitloom.operators import catalog, versions
-from transitloom.operators.timeline import Timeline, backward_timeline, forward_timeline
+from transitloom.operators.timeline import TIMELINES
 from transitloom.plans.archives import load_archives, stage_versions
 from transitloom.workspace import Output, stage
 
 
-def write_timeline(archives: DataFrame, policy: Callable[[DataFrame], Timeline], output: Output) -> DataFrame:
+def write_timeline(archives: DataFrame, policy: str, output: Output, more_name_dates: bool = False) -> DataFrame:
     """Write ``timeline_raw``, ``timeline_resolved`` and ``rejected_archives``.
 
     Returns both timelines as read back, told apart by the column ``output``. The resolved table is
-    stored without the publication date, which follows from the file name.
+    stored without the publication date, which follows from the file name. With ``more_name_dates`` a
+    name may also spell it with dashes, underscores or dots.
     """
-    summaries = stage(catalog.build_catalog(archives))
-    timeline = policy(catalog.usable_versions(summaries))
+    name_date = any_date_in_name if more_name_dates else date_in_name
+    summaries = stage(catalog.build_catalog(archives, name_date))
+    timeline = TIMELINES[policy](catalog.usable_versions(summaries))
     written = output.write_all(
         timeline_raw=timeline.raw,
         timeline_resolved=timeline.resolved.drop("gtfs_file_date"),
         rejected_archives=catalog.rejected_archives(summaries),
     )
     resolved = written["timeline_resolved"].withColumns(
-        {"output": F.lit("resolved"), "gtfs_file_date": date_in_name(F.col("gtfs_file"))}
+        {"output": F.lit("resolved"), "gtfs_file_date": name_date(F.col("gtfs_file"))}
     )
     return written["timeline_raw"].select(F.lit("raw").alias("output"), "*").unionByName(resolved)
 
@@ -35,14 +35,14 @@ def feed_timeline_forward(
     spark: SparkSession, tables: str, output: str | None = None, folder: str | None = None
 ) -> DataFrame:
     """Build each agency's timeline in which a version applies only once it is published."""
-    return write_timeline(load_archives(spark, tables, folder), forward_timeline, Output(spark, output))
+    return write_timeline(load_archives(spark, tables, folder), "forward", Output(spark, output))
 
 
 def feed_timeline_backward(
     spark: SparkSession, tables: str, output: str | None = None, folder: str | None = None
 ) -> DataFrame:
     """Build each agency's timeline in which the newest version wins, even for past dates."""
-    return write_timeline(load_archives(spark, tables, folder), backward_timeline, Output(spark, output))
+    return write_timeline(load_archives(spark, tables, folder), "backward", Output(spark, output))
 
 
 def feed_daily_version(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:

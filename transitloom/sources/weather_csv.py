@@ -7,15 +7,13 @@ from transitloom import storage
 from transitloom.operators.ordering import BySize, Ordering, max_group_rows
 from transitloom.partitioning import parallel_tasks
 from transitloom.sources.folder_names import from_folder_value, to_folder_value
+from transitloom.storage import CSV_DIALECT
 
 _SCHEMA = """
     Time STRING, tempf DOUBLE, dewPt STRING, rh STRING, wdir_cardinal STRING, wspd DOUBLE,
     gust STRING, pressure STRING, precip STRING, wx_phrase STRING, export_name STRING
 """
 
-# Conventional CSV: a header, quotes doubled, and padding left alone.
-_DIALECT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
-
 # No line is shorter, so only large files need to be read to find the long exports.
 _LINE_BYTES = 32
 
@@ -34,13 +32,13 @@ def write_exports(lines: DataFrame, root: str, lines_per_file: int = 1_000_000)
     named = lines.withColumn("export_name", to_folder_value(lines.sparkSession, root, F.col("export_name")))
     ordered = named.repartitionById(2 * tasks, task).sortWithinPartitions("export_name", "position")
     writer = storage.writer(ordered.drop("position")).partitionBy("export_name")
-    writer.options(**_DIALECT, emptyValue="", partitionOverwriteMode="dynamic").csv(root, mode="overwrite")
+    writer.options(**CSV_DIALECT, emptyValue="", partitionOverwriteMode="dynamic").csv(root, mode="overwrite")
 
 
 def read_exports(spark: SparkSession, root: str) -> DataFrame:
     """Read all exports back; ``position`` is the number of the data line within its export."""
     # Files with quoted line breaks are never split, so ids rise with the lines of each file.
-    lines = spark.read.schema(_SCHEMA).options(**_DIALECT, multiLine=True, lineSep="\n").csv(root)
+    lines = spark.read.schema(_SCHEMA).options(**CSV_DIALECT, multiLine=True, lineSep="\n").csv(root)
     located = lines.select("*", "_metadata.file_name", F.monotonically_increasing_id().alias("line"))
     ordering = Ordering(["export_name"], ["file_name", "line"])
     large_files = lines.where(F.col("_metadata.file_size") > _LINE_BYTES * max_group_rows(spark))

@@ -13,6 +13,9 @@ _NO_SIDE_FILES = {"fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem", "fs
 _DOCUMENT_COLUMNS = frozenset({"content", "html", "body"})
 _SHORT_ROW_GROUPS = {"parquet.block.row.count.limit": 500, "parquet.page.size.row.check.min": 1}
 
+# Conventional CSV: a header, quotes doubled, and padding left alone.
+CSV_DIALECT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+
 
 def writer(rows: DataFrame) -> DataFrameWriter:
     """The writer for all of the library's tables. Its format is Parquet unless another is asked for."""
