@@ -6,6 +6,8 @@ import random
 import numpy as np
 import pyarrow as pa
 import pytest
+from hypothesis import given
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from tests.llm.support import ODD_TEXTS, documents, edited, fresh_words, shingles_of, similar, words_of
@@ -13,8 +15,10 @@ from tests.support import assert_rows, collect
 from transitloom.llm import near_duplicates
 from transitloom.llm.arrays import bounds_of, mix
 from transitloom.llm.near_duplicates import drop_near_duplicates, near_duplicate_groups
+from transitloom.llm.similar_sets import merge_similar
 from transitloom.llm.superminhash import FRACTION_BITS, shingle_sets, superminhash
 from transitloom.llm.union_find import connected_components
+from transitloom.llm.words import Similarity
 
 
 def smallest_reachable(nodes, links):
@@ -69,17 +73,20 @@ def test_shingle_sets_of_short_and_repetitive_texts():
     assert len(set(hashes)) == len(set().union(*(shingles_of(words_of(text)) for text in texts)))
 
 
+@pytest.mark.parametrize("task_links", [50, 10_000])
 @pytest.mark.usefixtures("scattered")
-def test_union_find_joins_chains_and_stars_across_tasks(spark):
+def test_union_find_joins_chains_and_stars_across_tasks(spark, task_links):
     chain = random.Random(1).sample(range(-150, 150), 300)
     links = [*itertools.pairwise(chain), *((5000, leaf) for leaf in range(1000, 1400)), (7000, 7001), (7001, 7000)]
     roots = smallest_reachable(set(itertools.chain(*links)), links)
-    found = connected_components(spark.createDataFrame(links, "one BIGINT, other BIGINT"))
+    found = connected_components(spark.createDataFrame(links, "one BIGINT, other BIGINT"), task_links)
     assert_rows(found, [dict(node=node, root=root) for node, root in roots.items() if node != root])
 
 
+@pytest.mark.parametrize("block_documents", [4, 256])
 @pytest.mark.usefixtures("scattered")
-def test_groups_match_comparing_all_pairs(spark):
+def test_groups_match_comparing_all_pairs(spark, monkeypatch, block_documents):
+    monkeypatch.setattr(near_duplicates, "_BLOCK_DOCUMENTS", block_documents)
     chance, base, long = random.Random(2), fresh_words("base", 120), fresh_words("long", 30_000)
     texts = [*ODD_TEXTS, *ODD_TEXTS, "Two words", "two\nWORDS", "two words more", long, edited(long, 17)]
     texts += [fresh_words("edge", 104), fresh_words("edge", 79), fresh_words("short", 104), fresh_words("short", 78)]
@@ -90,21 +97,31 @@ def test_groups_match_comparing_all_pairs(spark):
     assert_rows(near_duplicate_groups(docs), expected_groups(docs))
 
 
-def test_hot_groups_cost_comparisons_in_proportion_to_their_size(spark, monkeypatch):
-    compared, confirm = [], near_duplicates._confirm
+@given(st.lists(st.tuples(st.sets(st.integers(0, 7), min_size=1), st.integers(0, 15)), min_size=1, max_size=12))
+def test_a_block_merges_exactly_the_groups_with_similar_sets(members):
+    sets, groups = zip(*members)
+    links = [(one[1], other[1]) for one, other in itertools.combinations(members, 2) if similar(one[0], other[0])]
+    roots = smallest_reachable(groups, links)
+    merged = merge_similar([np.array(sorted(one)) for one in sets], np.array(groups), Similarity())
+    assert merged.tolist() == [roots[group] for group in groups]
 
-    def counting(pairs, *rest):
-        compared.append(pairs.distinct().count())
-        return confirm(pairs, *rest)
 
-    monkeypatch.setattr(near_duplicates, "_confirm", counting)
+def test_hot_groups_are_split_and_cost_work_in_proportion_to_their_size(spark, monkeypatch):
+    blocks, verify = [], near_duplicates._verify_blocks
+
+    def counting(seats, *rest):
+        blocks.extend(row["count"] for row in seats.groupBy("room", "block").count().collect())
+        return verify(seats, *rest)
+
+    monkeypatch.setattr(near_duplicates, "_verify_blocks", counting)
+    monkeypatch.setattr(near_duplicates, "_BLOCK_DOCUMENTS", 64)
     copied, boilerplate = fresh_words("copied", 200), fresh_words("boilerplate", 80)
     near_misses = [copied[:165] + fresh_words(("miss", n), 35) for n in range(40)]
     near_copies = [copied + fresh_words(("copy", n), 2) for n in range(400)]
     templated = [boilerplate + fresh_words(("own", n // 2), 20) + [str(n)] for n in range(400)]
     docs = documents(spark, near_misses + near_copies + templated)
     assert_rows(near_duplicate_groups(docs), expected_groups(docs))
-    assert sum(compared) < 25 * docs.count()
+    assert max(blocks) < 3 * 64 and sum(blocks) < 25 * docs.count()
 
 
 def test_repeated_rows_stay_once_and_rows_without_an_id_all_stay(spark):

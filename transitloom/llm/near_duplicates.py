@@ -1,18 +1,22 @@
 """Groups of near-duplicate documents: SuperMinHash signatures, banding, exact verification and union-find.
 
-Documents that share a band are in one bucket. The groups are those that comparing every two documents of every
-bucket would give, but far fewer pairs are compared:
+Documents that share a band are in one bucket. No link between two documents of a bucket is lost, yet no table
+of pairs is ever built:
 
 1. Documents with equal shingle sets are represented by one of them.
-2. Each member of a bucket is compared with the bucket's pivot. That connects a group of near copies with a
-   number of comparisons in proportion to its size, and settles every bucket that lies within one group.
-3. In the other buckets, a document drops out if it shares too few shingles with all other groups together to
-   be similar to any one document. That empties the buckets that boilerplate fills.
-4. What is left is compared across groups, unless the numbers of shared shingles rule a pair out.
+2. All buckets with the same smallest id form one room, so that near copies meet a few times, not once per band.
+3. Rooms are cut into bounded blocks. A task verifies a block exactly and returns at most one link per document.
+   That settles every room of one block, and joins up a group of near copies of any size.
+4. In a crowded room that still holds several groups, a document drops out if it shares too few shingles with
+   all other groups together to be similar to any one document. That empties the rooms that boilerplate fills.
+5. The documents left outside such a room's largest group meet all others, block by block.
 """
 
+import itertools
+import math
 from collections.abc import Iterator
-from itertools import pairwise
+from functools import partial
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -20,19 +24,29 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from transitloom.llm.arrays import by_chunks, chunks, list_array, struct_array
+from transitloom.llm.arrays import by_chunks, changes, chunks, list_array, mix, owners, struct_array
+from transitloom.llm.similar_sets import merge_similar, tally_shingles
 from transitloom.llm.staging import keeps_only_result
 from transitloom.llm.superminhash import band_keys, shingle_sets, superminhash
 from transitloom.llm.union_find import connected_components
 from transitloom.llm.words import Similarity
-from transitloom.partitioning import never_broadcast
+from transitloom.partitioning import fan_out, never_broadcast
 from transitloom.workspace import stage, stage_lookup, stage_measured
 
-# New pivots are tried for as long as they find links and the open pairs per bucket member exceed this.
-_PAIRS_PER_MEMBER = 16
+# A block holds about this many documents, or fewer if they have more shingles than this.
+_BLOCK_DOCUMENTS = 256
+_BLOCK_SHINGLES = 2**20
 
-# A bucket's open pairs are spread over one join key per this many documents outside its largest group.
-_OUTSIDERS_PER_TILE = 64
+# One in this many documents also sits in the block of half its number, which ties a room's blocks into a tree.
+_BRIDGE_RATE = 16
+
+# A shingle that more documents of one chunk have counts as shared, and is sent on once for them all.
+_MAX_HOLDERS = 4
+
+_HOLDINGS = """
+    part BIGINT,
+    entries ARRAY<STRUCT<shingle: BIGINT, room: BIGINT, doc_id: BIGINT, component: BIGINT, shared: BOOLEAN>>
+"""
 
 
 @keeps_only_result
@@ -53,9 +67,10 @@ def near_duplicate_groups(
     signature = _signature(F.col("text"), similarity.shingle_words, bands, band_slots)
     signed = stage(texts.select("doc_id", signature.alias("signature")).select("doc_id", "signature.*"))
     linkable = (F.col("n_shingles") > 0) & F.col("doc_id").isNotNull()
-    sets = stage(signed.where(linkable).groupBy("fingerprint", "buckets").agg(F.min("doc_id").alias("doc_id")))
-    roots = _link_buckets(sets.select("doc_id", F.explode("buckets").alias("bucket")), texts, similarity)
-    groups = stage_lookup(_with_component(sets, roots).select("fingerprint", "component"))
+    equal_sets = signed.where(linkable).groupBy("fingerprint", "n_shingles", "buckets")
+    sets = stage(equal_sets.agg(F.min("doc_id").alias("doc_id")))
+    roots = _link_rooms(_rooms(sets), texts, similarity)
+    groups = stage_lookup(_with_root(sets, roots, "doc_id", "component").select("fingerprint", "component"))
     component = F.when(linkable, F.col("component")).otherwise(F.col("doc_id"))
     return signed.join(groups, "fingerprint", "left").select(
         "doc_id", "n_shingles", component.alias("component_id"), component.eqNullSafe(F.col("doc_id")).alias("kept")
@@ -73,7 +88,7 @@ def _signature(text: Column, width: int, bands: int, band_slots: int) -> Column:
     def sign(texts: pa.Array) -> pa.Array:
         shingles, bounds = shingle_sets(texts, width)
         keys = band_keys(superminhash(shingles, bounds, bands * band_slots), bands)
-        fingerprints = [xxhash.xxh3_128_digest(shingles[start:stop]) for start, stop in pairwise(bounds)]
+        fingerprints = [xxhash.xxh3_128_digest(shingles[start:stop]) for start, stop in itertools.pairwise(bounds)]
         return struct_array(
             n_shingles=np.diff(bounds),
             fingerprint=pa.array(fingerprints, pa.binary()),
@@ -87,118 +102,131 @@ def _signature(text: Column, width: int, bands: int, band_slots: int) -> Column:
     return signature(text)
 
 
-def _link_buckets(banded: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
-    """The `connected_components` of all links between documents that share a ``bucket``."""
-    sizes = banded.groupBy("bucket").agg(F.min("doc_id").alias("pivot"), F.count("*").alias("size"))
-    pivots = stage_lookup(sizes.where(F.col("size") > 1).drop("size"))
-    members = stage(never_broadcast(banded).join(pivots, "bucket"))
-    needed = texts.join(members.select("doc_id").distinct(), "doc_id", "left_semi")
-    texts = never_broadcast(stage(needed.dropDuplicates(["doc_id"])))
-
-    roots = connected_components(_confirm(_pivot_pairs(members), texts, similarity)[0])
-    pivots_help = True
-    while True:
-        others = members.where(F.col("doc_id") != F.col("pivot")).select("bucket", "doc_id")
-        members = _drop_unlinkable(stage(_with_component(others, roots)), texts, similarity)
-        open_pairs = F.sum(F.col("outsiders").cast("double") * F.col("size")) / F.sum("size")
-        buckets, pairs_per_member = stage_measured(_open_buckets(members), open_pairs)
-        if pairs_per_member is None:
-            return roots
-        members = stage(members.join(buckets, "bucket"))
-        last = not pivots_help or pairs_per_member <= _PAIRS_PER_MEMBER
-        links, found = _confirm(_open_pairs(members, similarity) if last else _pivot_pairs(members), texts, similarity)
-        if found:
-            roots = connected_components(roots.union(links))
-        if last:
-            return roots
-        pivots_help = found > 0
-
-
-def _with_component(rows: DataFrame, roots: DataFrame) -> DataFrame:
-    joined = rows.join(roots.toDF("doc_id", "root"), "doc_id", "left")
-    return joined.select(*rows.columns, F.coalesce("root", "doc_id").alias("component"))
-
-
-def _pivot_pairs(members: DataFrame) -> DataFrame:
-    return members.where(F.col("doc_id") != F.col("pivot")).select("doc_id", F.col("pivot").alias("other_id"))
-
-
-def _drop_unlinkable(members: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
-    """Keep the members that could still link two groups, with ``n_shingles`` and ``n_shared``.
-
-    ``n_shared`` counts a document's shingles that some other group in an unsettled bucket has too, so it
-    bounds the intersection with any document that is left to compare.
-    """
-
-    @F.arrow_udf("ARRAY<BIGINT>")
-    def shingle_set(batch: pa.Array) -> pa.Array:
-        def as_lists(chunk: pa.Array) -> pa.Array:
-            hashes, bounds = shingle_sets(chunk, similarity.shingle_words)
-            return list_array(hashes.view(np.int64), bounds)
-
-        return by_chunks(batch, as_lists)
+def _rooms(sets: DataFrame) -> DataFrame:
+    """One seat per document and ``room`` in which it has company. A room is named after its smallest id."""
+    banded = sets.select("doc_id", "n_shingles", F.explode("buckets").alias("bucket"))
+    buckets = banded.groupBy("bucket").agg(F.min("doc_id").alias("room"), F.count("*").alias("size"))
+    shared = stage_lookup(buckets.where(F.col("size") > 1).drop("size"))
+    return stage(never_broadcast(banded).join(shared, "bucket").select("room", "doc_id", "n_shingles").distinct())
 
-    unsettled = _across_groups(members, "bucket").select("doc_id", "component").distinct()
-    sets = stage(texts.join(unsettled, "doc_id").select("doc_id", "component", shingle_set("text").alias("set")))
-    shingles = sets.select("doc_id", "component", F.size("set").alias("n_shingles"), F.explode("set").alias("shingle"))
-    counted = _across_groups(shingles, "shingle").groupBy("doc_id", "n_shingles").agg(F.count("*").alias("n_shared"))
-    at_best = similarity.holds(F.col("n_shared"), F.col("n_shingles"), F.col("n_shared"))
-    return stage(members.join(stage_lookup(counted.where(at_best)), "doc_id"))
 
-
-def _across_groups(rows: DataFrame, key: str) -> DataFrame:
-    """The rows whose key occurs in more than one ``component``."""
-    keys = rows.groupBy(key).agg((F.min("component") < F.max("component")).alias("mixed"))
-    return rows.join(stage_lookup(keys.where("mixed").select(key)), key, "left_semi")
-
-
-def _open_buckets(members: DataFrame) -> DataFrame:
-    """The buckets with several groups. The next pivot is the member with the fewest shingles of its own."""
-    own = F.struct((F.col("n_shingles") - F.col("n_shared")).alias("n_own"), "doc_id")
-    groups = members.groupBy("bucket", "component").agg(F.count("*").alias("size"), F.min(own).alias("central"))
-    buckets = groups.groupBy("bucket").agg(
-        F.sum("size").alias("size"),
-        (F.sum("size") - F.max("size")).alias("outsiders"),
-        F.max(F.struct("size", "component"))["component"].alias("largest"),
-        F.min("central")["doc_id"].alias("pivot"),
-    )
-    return buckets.where(F.col("outsiders") > 0)
-
-
-def _open_pairs(members: DataFrame, similarity: Similarity) -> DataFrame:
-    """Pair the members outside each bucket's largest group with those of other groups that could be similar."""
-    tiles = F.ceil(F.col("outsiders") / _OUTSIDERS_PER_TILE)
-    inside = F.col("component") == F.col("largest")
-    member = F.struct("doc_id", "component", "n_shingles", "n_shared", inside.alias("inside"))
-    outsiders = members.where(~inside).select(
-        "bucket", F.pmod(F.xxhash64("doc_id"), tiles).alias("tile"), member.alias("one")
+def _link_rooms(seats: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
+    """The `connected_components` of all links between documents that share a ``room``."""
+    needed = texts.join(seats.select("doc_id").distinct(), "doc_id", "left_semi")
+    texts = never_broadcast(stage(needed.dropDuplicates(["doc_id"])))
+    rooms = seats.groupBy("room").agg(F.ceil(F.sum(_block_share())).alias("blocks"))
+    crowded, n_crowded = stage_measured(rooms.where(F.col("blocks") > 1), F.count("*"))
+
+    block = F.zeroifnull(F.pmod(F.xxhash64("room", "doc_id"), F.col("blocks")))
+    bridges = (block > 0) & (F.xxhash64("doc_id", "room") % _BRIDGE_RATE == 0)
+    blocks = F.when(bridges, F.array(block, F.shiftright(block, 1))).otherwise(F.array(block))
+    placed = seats.join(crowded, "room", "left").withColumns({"block": F.explode(blocks), "component": F.col("doc_id")})
+    roots = connected_components(_verify_blocks(placed, texts, similarity))
+    if not n_crowded:
+        return roots
+
+    # Rooms that are named after documents of one group hold much the same documents, and become one.
+    seats = _with_root(seats.join(crowded, "room", "left_semi"), roots, "room", "room").distinct()
+    seats = stage(_with_root(seats, roots, "doc_id", "component"))
+    rooms, n_shingles = stage_measured(_unsettled_rooms(seats), F.sum("room_shingles"))
+    if not n_shingles:
+        return roots
+    seats = stage(_drop_unlinkable(seats.join(rooms, "room", "left_semi"), texts, similarity, n_shingles))
+    rooms, n_rooms = stage_measured(_unsettled_rooms(seats), F.count("*"))
+    if not n_rooms:
+        return roots
+    return connected_components(roots.union(_verify_blocks(_pair_lots(seats.join(rooms, "room")), texts, similarity)))
+
+
+def _block_share() -> Column:
+    return F.greatest(F.col("n_shingles") / _BLOCK_SHINGLES, F.lit(1 / _BLOCK_DOCUMENTS))
+
+
+def _with_root(rows: DataFrame, roots: DataFrame, node: str, name: str) -> DataFrame:
+    joined = rows.join(roots.toDF(node, "root"), node, "left")
+    return joined.withColumn(name, F.coalesce("root", node)).drop("root")
+
+
+def _unsettled_rooms(seats: DataFrame) -> DataFrame:
+    """The rooms with several groups, and how many lots their ``largest`` group and all the others fill."""
+    groups = seats.groupBy("room", "component").agg(
+        F.sum(_block_share()).alias("size"), F.sum("n_shingles").alias("n_shingles")
     )
-    everyone = members.select("bucket", F.explode(F.sequence(F.lit(0), tiles - 1)).alias("tile"), member.alias("other"))
-    one, other = F.col("one"), F.col("other")
-    return (
-        outsiders.join(never_broadcast(everyone), ["bucket", "tile"])
-        .where(other.inside | (one.component < other.component))
-        .where(similarity.holds(F.least(one.n_shared, other.n_shared), one.n_shingles, other.n_shingles))
-        .select(F.greatest(one.doc_id, other.doc_id), F.least(one.doc_id, other.doc_id))
-        .toDF("doc_id", "other_id")
+    rooms = groups.groupBy("room").agg(
+        F.max(F.struct("size", "component"))["component"].alias("largest"),
+        F.ceil(F.max("size")).alias("inner_lots"),
+        F.ceil(F.sum("size") - F.max("size")).alias("outer_lots"),
+        F.sum("n_shingles").alias("room_shingles"),
     )
-
-
-def _confirm(pairs: DataFrame, texts: DataFrame, similarity: Similarity) -> tuple[DataFrame, int]:
-    """The distinct pairs of ``doc_id`` and ``other_id`` whose whole shingle sets are similar, and their number."""
-
-    def each_set(column: pa.Array) -> Iterator[np.ndarray]:
-        for rows in chunks(column):
-            shingles, bounds = shingle_sets(column[rows], similarity.shingle_words)
-            yield from (shingles[start:stop] for start, stop in pairwise(bounds))
-
-    def similar_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            similar = [
-                similarity.holds(len(np.intersect1d(one, other, assume_unique=True)), len(one), len(other))
-                for one, other in zip(each_set(batch["text"]), each_set(batch["other_text"]))
-            ]
-            yield batch.select(["doc_id", "other_id"]).filter(pa.array(similar, pa.bool_()))
-
-    with_texts = pairs.distinct().join(texts.toDF("other_id", "other_text"), "other_id").join(texts, "doc_id")
-    return stage_measured(with_texts.mapInArrow(similar_pairs, "doc_id BIGINT, other_id BIGINT"), F.count("*"))
+    return rooms.where(F.col("outer_lots") > 0)
+
+
+def _pair_lots(seats: DataFrame) -> DataFrame:
+    """Make a ``block`` of each two lots of a room, unless both lie within its largest group."""
+    inside, draw = F.col("component") == F.col("largest"), F.xxhash64("doc_id")
+    inner, outer = F.col("inner_lots"), F.col("outer_lots")
+    lot = F.when(inside, outer + F.pmod(draw, inner)).otherwise(F.pmod(draw, outer))
+    partners = F.sequence(F.lit(0), outer + F.when(inside, 0).otherwise(inner) - 1)
+    paired = seats.withColumn("partner", F.explode(F.array_remove(partners, lot)))
+    return paired.withColumn("block", F.least(lot, "partner") * (inner + outer) + F.greatest(lot, "partner"))
+
+
+def _verify_blocks(seats: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
+    """Links between the groups, named by ``component``, that have similar documents in one ``block`` of a room."""
+    placed = seats.join(texts, "doc_id").select("room", "block", "component", "text")
+    gathered = fan_out(placed, "room", "block").sortWithinPartitions("room", "block")
+    return gathered.mapInArrow(partial(_block_links, similarity), "node BIGINT, root BIGINT")
+
+
+def _block_links(similarity: Similarity, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def seats() -> Iterator[tuple]:
+        for chunk in (batch[rows] for batch in batches for rows in chunks(batch["text"])):
+            shingles, bounds = shingle_sets(chunk["text"], similarity.shingle_words)
+            labels = (chunk[name].to_pylist() for name in ("room", "block", "component"))
+            yield from zip(*labels, np.split(shingles, bounds[1:-1]))
+
+    def links() -> Iterator[tuple[int, int]]:
+        for _, block in itertools.groupby(seats(), itemgetter(0, 1)):
+            *_, groups, sets = zip(*block)
+            merged = merge_similar(sets, np.array(groups), similarity).tolist()
+            yield from {link for link in zip(groups, merged) if link[0] != link[1]}
+
+    found = links()
+    while some := list(itertools.islice(found, 10_000)):
+        yield pa.record_batch(list(np.array(some).T), ["node", "root"])
+
+
+def _drop_unlinkable(seats: DataFrame, texts: DataFrame, similarity: Similarity, n_shingles: int) -> DataFrame:
+    """Keep the documents that could be similar to one of another group even without their group's own shingles."""
+    parts = max(math.ceil(n_shingles / _BLOCK_SHINGLES), seats.sparkSession.sparkContext.defaultParallelism)
+    holdings = seats.join(texts, "doc_id").mapInArrow(partial(_holdings, similarity, parts), _HOLDINGS)
+    by_part = holdings.groupBy("part").applyInArrow(_count_own, "room BIGINT, doc_id BIGINT, n_own BIGINT")
+    own = by_part.groupBy("room", "doc_id").agg(F.sum("n_own").alias("n_own"))
+    at_most = F.col("n_shingles") - F.zeroifnull("n_own")
+    linkable = similarity.holds(at_most, F.col("n_shingles"), at_most)
+    return seats.join(own, ["room", "doc_id"], "left").where(linkable).drop("n_own")
+
+
+def _holdings(similarity: Similarity, parts: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Who holds which shingle in which room, packed into one row per chunk and part of the hash range."""
+    for chunk in (batch[rows] for batch in batches for rows in chunks(batch["text"])):
+        shingles, bounds = shingle_sets(chunk["text"], similarity.shingle_words)
+        holders = {name: chunk[name].to_numpy()[owners(np.diff(bounds))] for name in ("room", "doc_id", "component")}
+        shingles = (shingles + mix(holders["room"].view(np.uint64))).view(np.int64)
+        numbers, shared = tally_shingles(shingles, holders["component"])
+        shared |= np.bincount(numbers) > _MAX_HOLDERS
+        sent = np.union1d(np.flatnonzero(~shared[numbers]), np.unique(numbers, return_index=True)[1])
+        sent = sent[np.argsort(shingles[sent] % parts)]
+        part = shingles[sent] % parts
+        firsts = np.flatnonzero(changes(part))
+        entries = struct_array(shingle=shingles, **holders, shared=shared[numbers]).take(sent)
+        yield pa.record_batch({"part": part[firsts], "entries": list_array(entries, np.append(firsts, len(sent)))})
+
+
+def _count_own(part: pa.Table) -> pa.Table:
+    """How many of a part's shingles each document has that no other group of the room has."""
+    entries = pa.Table.from_struct_array(part["entries"].combine_chunks().flatten())
+    numbers, shared = tally_shingles(entries["shingle"].to_numpy(), entries["component"].to_numpy())
+    shared[numbers[entries["shared"].to_numpy()]] = True
+    counts = entries.filter(~shared[numbers]).group_by(["room", "doc_id"], use_threads=False)
+    return counts.aggregate([([], "count_all")]).rename_columns(["room", "doc_id", "n_own"])

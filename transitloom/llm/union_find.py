@@ -12,28 +12,27 @@ from transitloom.workspace import stage_measured
 _FOREST_NODES = 500_000
 
 
-def connected_components(links: DataFrame) -> DataFrame:
+def connected_components(links: DataFrame, task_links: int = _FOREST_NODES // 2) -> DataFrame:
     """For links given as two BIGINT columns: ``node`` and ``root``, the smallest node that it can reach.
 
-    Roots themselves have no row. In each pass every task reduces its links to a union-find forest. A node
-    that has different roots in different tasks then links those roots, and every link skips one parent, so
-    that chains halve. Nothing is grouped by root, which lets one component be of any size.
+    Roots themselves have no row. In each pass every task reduces about ``task_links`` links to a union-find
+    forest. A node that has different roots in different tasks then links those roots, and every link skips one
+    parent, so that chains halve. Nothing is grouped by root, which lets one component be of any size.
     """
-    digest = None
+    links, n_links = stage_measured(links.toDF("node", "root"), F.count("*"))
     while True:
-        forests = links.toDF("node", "root").mapInArrow(_local_forests, "node BIGINT, root BIGINT")
+        forests = links.coalesce(1 + n_links // task_links).mapInArrow(_local_forests, "node BIGINT, root BIGINT")
         per_node = forests.groupBy("node").agg(F.array_sort(F.collect_set("root")).alias("roots"))
-        roots, new_digest = stage_measured(per_node, F.bit_xor(F.xxhash64("node", "roots")))
-        least = F.col("roots")[0].alias("root")
-        parents = roots.select("node", least)
-        if new_digest == digest:
+        roots, n_disputed = stage_measured(per_node, F.count_if(F.size("roots") > 1))
+        least, is_child = F.col("roots")[0].alias("root"), F.col("node") != F.col("root")
+        parents = roots.select("node", least).where(is_child)
+        if not n_disputed:
             return parents
-        digest = new_digest
-        joined = roots.select(F.explode(F.array_append("roots", F.col("node"))).alias("node"), least)
         links = (
-            joined.where(F.col("node") != F.col("root"))
+            roots.select(F.explode(F.array_append("roots", F.col("node"))).alias("node"), least)
+            .where(is_child)
             .join(parents.toDF("root", "next_root"), "root", "left")
-            .select("node", F.coalesce("next_root", "root"))
+            .select("node", F.coalesce("next_root", "root").alias("root"))
         )
 
 
@@ -49,7 +48,7 @@ def _local_forests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
         return root
 
     def hand_on() -> pa.RecordBatch:
-        nodes = list(parents)
+        nodes = list({*parents, *parents.values()})
         roots = [find(node) for node in nodes]
         parents.clear()
         return pa.record_batch({"node": pa.array(nodes, pa.int64()), "root": pa.array(roots, pa.int64())})
