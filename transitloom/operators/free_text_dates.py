@@ -1,5 +1,6 @@
 """Dates in link texts that the four fixed formats miss: other languages, numeric orders, relative words."""
 
+import functools
 import itertools
 import string
 
@@ -162,12 +163,13 @@ def _relative(text: Column, today: Column) -> Column:
     return F.coalesce(*named, *counted)
 
 
+@functools.lru_cache(maxsize=2)
 def _calendar_names(spark: SparkSession, *lists: str) -> Column:
     """A map from the names in some of Java's lists of months or weekdays, in lower case, to their places from 1."""
     java = spark._jvm.java
-    locale, symbols_of, as_text = java.util.Locale, java.text.DateFormatSymbols, java.util.Arrays.toString
+    locale, symbols_of = java.util.Locale, java.text.DateFormatSymbols
     numbers: dict[str, int] = {}
     for symbols in (symbols_of(locale(language)) for language in LANGUAGES):
-        for names in (as_text(getattr(symbols, one)()).strip("[]").lower().split(", ") for one in lists):
-            numbers = {name.rstrip("."): number for number, name in enumerate(names, 1) if name} | numbers
+        for names in (getattr(symbols, one)() for one in lists):
+            numbers = {name.lower().rstrip("."): number for number, name in enumerate(names, 1) if name} | numbers
     return F.str_to_map(F.lit(",".join(f"{name}:{number}" for name, number in numbers.items())))
