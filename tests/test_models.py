@@ -171,3 +171,15 @@ def test_hidden_trip_ids_are_recovered(spark, table_set, tmp_path, hidden):
     assert sorted(row.record_id for row in rows) == sorted(truth)
     assert len(assigned) >= 0.9 * len(rows)
     assert right >= 0.98 * len(assigned)
+
+
+def test_trips_are_recovered_from_arrival_times_alone(spark, table_set, tmp_path):
+    tables = table_set("sf0.01")
+    truth = {row.record_id: row for row in cleaned(tables)}
+    scheduled = {row.record_id for row in schedule_merge(tables) if row.match_status not in ("no_version", "no_trip")}
+    records = [row.without("trip_id", "scheduled_time") for row in truth.values()]
+    masked = write_tables(tmp_path, apc_records=records, feed_archives=tables.rows("feed_archives"))
+    assigned = [row for row in collect(JOBS["learn_trip_recovery"](spark, masked.folder)) if row.recovered_trip_id]
+    right = sum(row.recovered_trip_id == truth[row.record_id].trip_id for row in assigned)
+    assert right >= 0.8 * len(scheduled)
+    assert right >= 0.8 * len(assigned)

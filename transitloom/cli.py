@@ -5,20 +5,21 @@ import collections.abc
 import datetime
 import inspect
 import typing
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from transitloom.jobs import JOBS
 from transitloom.session import build_session
 from transitloom.workspace import staging_scope
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(jobs: Mapping[str, Callable] = JOBS) -> argparse.ArgumentParser:
     """One subcommand per job, with an option for each of the job's parameters."""
     parser = argparse.ArgumentParser(prog="transitloom", description="Run one transit data job on Spark.")
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
-    for name, job in JOBS.items():
+    for name, job in jobs.items():
         description = inspect.getdoc(job).replace("``", "")
-        command = commands.add_parser(name, help=description.splitlines()[0], description=description)
+        summary = description.splitlines()[0].replace("%", "%%")
+        command = commands.add_parser(name, help=summary, description=description)
         command.add_argument("tables", help="folder of the input tables")
         for parameter in list(inspect.signature(job).parameters.values())[2:]:
             flag = f"--{parameter.name.replace('_', '-')}"
@@ -28,10 +29,10 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(argv: Sequence[str] | None = None) -> None:
+def main(argv: Sequence[str] | None = None, jobs: Mapping[str, Callable] = JOBS) -> None:
     """Run the job named on the command line and remove its intermediate tables afterwards."""
-    options = vars(build_parser().parse_args(argv))
-    job, save = JOBS[options.pop("job")], options.pop("save")
+    options = vars(build_parser(jobs).parse_args(argv))
+    job, save = jobs[options.pop("job")], options.pop("save")
     spark = build_session(options.pop("master"))
     with staging_scope(spark):
         rows = job(spark, **options)
