@@ -2,13 +2,14 @@
 
 Intermediate tables are Parquet under ``spark.checkpoint.dir``. They outlive any executor, and Spark
 knows their real size, so it broadcasts one only if it is below the broadcast threshold and otherwise
-falls back to a shuffle join that it can split on skew. The library gives no broadcast hints.
+falls back to a shuffle join that it can split on skew.
 """
 
 import contextlib
 import contextvars
 import functools
 import tempfile
+import threading
 import uuid
 from collections.abc import Callable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
@@ -24,6 +25,7 @@ from transitloom.partitioning import cluster_for_write, never_broadcast
 MAX_BROADCAST_ROWS = 1_000_000
 
 _staged_in_scope: contextvars.ContextVar[list[str]] = contextvars.ContextVar("staged_in_scope")
+_local_folder_lock = threading.Lock()
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -34,12 +36,14 @@ def shared_folder(spark: SparkSession) -> str:
         return folder.rstrip("/")
     if context.master.partition("[")[0] != "local":
         raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
-    return _local_folder()
+    with _local_folder_lock:
+        return _local_folder().name
 
 
 @functools.cache
-def _local_folder() -> str:
-    return tempfile.mkdtemp(prefix="transitloom-")
+def _local_folder() -> tempfile.TemporaryDirectory:
+    """The stand-in for a local session. It is removed when the process ends."""
+    return tempfile.TemporaryDirectory(prefix="transitloom-", ignore_cleanup_errors=True)
 
 
 def _new_folder(spark: SparkSession, kind: str) -> str:
