@@ -24,6 +24,7 @@ BY_SQL = {
     "apc_top_stops": counts_sql.TOP_STOPS,
     "apc_overload_usage": counts_sql.OVERLOAD_USAGE,
     "apc_trip_loads": counts_sql.TRIP_LOADS,
+    "apc_road_distance": counts_sql.ROAD_DISTANCE,
     "apc_on_time": counts_sql.ON_TIME_PERFORMANCE,
     "apc_dwell_times": counts_sql.DWELL_TIMES,
     "apc_headways": counts_sql.HEADWAYS,

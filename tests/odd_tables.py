@@ -46,6 +46,7 @@ def odd_tables(seed):
             {"agency": "_büs line", "location_key": "QC:2:XA"},
             {"agency": "polar", "location_key": None},
         ],
+        "route_shapes": list(_shapes(rng)),
     }
 
 
@@ -336,3 +337,17 @@ def _payloads(rng):
             "fetched_at": moment(rng.choice(["2023-10-31 23:59:59", "2023-11-01", "2023-12-01"])),
             "body": body,
         }
+
+
+def _shapes(rng):
+    for number in range(60):
+        points = [{"lat": rng.uniform(36, 36.1), "lon": rng.uniform(5, 5.1)} for _ in range(rng.randint(0, 6))]
+        flawed = [_sometimes(rng, point, None, point | {"lat": 91.0}, point | {"lon": None}) for point in points]
+        yield {
+            "shape_id": number,
+            "agency": rng.choice(AGENCIES),
+            "route_id": rng.choice(ROUTES),
+            "direction_id": rng.choice([0, 0, 1, 1, None]),
+            "valid_from": day(rng.choice(["08-01", "08-01", "09-12", "10-14"])),
+            "points": _sometimes(rng, flawed, None, points[:1] * 3, chance=0.1),
+        }

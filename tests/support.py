@@ -4,6 +4,7 @@ import datetime
 import functools
 import io
 import math
+import re
 import zipfile
 from collections import defaultdict
 
@@ -22,6 +23,7 @@ _ARROW_TYPES = {
     "BINARY": pa.binary(),
     "DATE": pa.date32(),
     "TIMESTAMP_NTZ": pa.timestamp("us"),
+    "ARRAY<STRUCT<lat: DOUBLE, lon: DOUBLE>>": pa.list_(pa.struct({"lat": pa.float64(), "lon": pa.float64()})),
 }
 
 DAY = datetime.timedelta(days=1)
@@ -67,7 +69,7 @@ class Tables:
 
 def arrow_table(name, rows):
     """Rows of an input table; columns that a row leaves out are null."""
-    fields = [column.split() for column in SCHEMAS[name].split(",")]
+    fields = re.findall(r"(\w+) (\w+(?:<.*>)?)", SCHEMAS[name])
     return pa.Table.from_pylist(list(rows), pa.schema([(field, _ARROW_TYPES[kind]) for field, kind in fields]))
 
 

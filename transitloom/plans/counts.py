@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from transitloom.operators import cleaning, count_quality, loads, punctuality, ridership
 from transitloom.operators.ordering import BySize
 from transitloom.operators.origin_destination import origin_destination
+from transitloom.operators.road_lengths import road_distance
 from transitloom.sources.tables import read_table
 from transitloom.workspace import Output
 
@@ -80,6 +81,11 @@ def apc_peak_load_points(spark: SparkSession, tables: str) -> DataFrame:
     return loads.peak_load_points(loads.segment_loads(load_clean_trips(spark, tables)))
 
 
+def apc_road_distance(spark: SparkSession, tables: str) -> DataFrame:
+    """Report vehicle kilometres per route and day along the road, by the route's drawing in force."""
+    return road_distance(load_cleaned(spark, tables), read_table(spark, tables, "route_shapes"))
+
+
 def apc_origin_destination(spark: SparkSession, tables: str) -> DataFrame:
     """Estimate where riders travel from and to, from boardings and alightings alone."""
     return origin_destination(load_clean_trips(spark, tables))

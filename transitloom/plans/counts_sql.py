@@ -200,6 +200,25 @@ FROM (
     FROM clean
 ) WHERE stop_id IS NOT NULL AND dwell >= 0 GROUP BY ALL"""
 
+ROAD_DISTANCE = f"""{_COUNTS},
+drawn AS (
+    SELECT *, list_filter(points, lambda one: one.lat BETWEEN -90 AND 90 AND one.lon BETWEEN -180 AND 180) AS p
+    FROM route_shapes
+),
+roads AS (
+    SELECT agency, route_id, direction_id, valid_from, max(list_sum(list_transform(range(1, len(p)), lambda n:
+               2 * 6371 * asin(sqrt(sin(radians(p[n + 1].lat - p[n].lat) / 2) ** 2 + cos(radians(p[n].lat))
+                   * cos(radians(p[n + 1].lat)) * sin(radians(p[n + 1].lon - p[n].lon) / 2) ** 2))))) AS km
+    FROM drawn GROUP BY ALL HAVING km > 0
+)
+SELECT agency, transit_date, route_id, count(*) AS trips, count(*) - count(km) AS unmeasured_trips,
+       coalesce(sum(km), 0) AS vehicle_km
+FROM (
+    SELECT {_TRIP}, arg_max(km, valid_from) FILTER (valid_from <= transit_date) AS km
+    FROM (SELECT {_TRIP}, min(direction_id) AS direction_id FROM clean GROUP BY ALL)
+    LEFT JOIN roads USING (agency, route_id, direction_id) GROUP BY ALL
+) GROUP BY ALL"""
+
 HOURLY_BOARDINGS = f"""
 SELECT agency, route_id, date_trunc('hour', arrival_time) AS hour_start, count(*) AS records,
        sum(coalesce(boardings, 0))::BIGINT AS boardings, sum(coalesce(alightings, 0))::BIGINT AS alightings

@@ -30,6 +30,10 @@ SCHEMAS = {
     """,
     "weather_stations": "location_key STRING, timezone STRING, latitude DOUBLE, longitude DOUBLE",
     "agency_directory": "agency STRING, agency_name STRING, location_key STRING",
+    "route_shapes": """
+        shape_id BIGINT, agency STRING, route_id STRING, direction_id INT, valid_from DATE,
+        points ARRAY<STRUCT<lat: DOUBLE, lon: DOUBLE>>
+    """,
 }
 
 
