@@ -8,7 +8,6 @@ leaves less work. The products of the remaining vectors are computed exactly.
 Neither side is broadcast or collected. Both are cut into blocks, and a task searches one block with another.
 """
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
