@@ -1,5 +1,6 @@
 """Sums over segmentations against listing them all, and language prediction on odd rows."""
 
+import itertools
 import math
 import random
 
@@ -11,6 +12,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from tests.support import collect
+from transitloom.llm import piece_lattice
 from transitloom.llm.language_id import fit_language_model, identify_languages
 from transitloom.llm.piece_lattice import Vocabulary
 
@@ -48,6 +50,23 @@ def test_expected_counts_weigh_every_segmentation_by_its_chance(words):
     assert np.allclose(VOCABULARY.expected_counts(pa.array(words), columns, counts, PROBABILITIES), expected)
 
 
+@pytest.mark.parametrize("sums_at_once", [20, 2**15])
+def test_pieces_across_the_parts_of_a_long_word_count(monkeypatch, sums_at_once):
+    def plain_forward(spelled):
+        sums = np.full((len(spelled) + 1, 2), -np.inf)
+        sums[0] = 0
+        for start, (number, piece) in itertools.product(range(len(spelled)), enumerate(VOCABULARY.pieces)):
+            if spelled.startswith(piece, start):
+                stop = start + len(piece)
+                sums[stop] = np.logaddexp(sums[stop], sums[start] + np.log(PROBABILITIES[number]))
+        return sums[-1]
+
+    monkeypatch.setattr(piece_lattice, "_SUMS_AT_ONCE", sums_at_once)
+    words = ["".join(random.Random(size).choices("aabbé", k=size)) for size in (*range(24, 70), 900)] + ["b" * 700]
+    expected = np.array([plain_forward(f" {word}".encode()) for word in words])
+    assert VOCABULARY.log_likelihoods(pa.array(words), PROBABILITIES) == pytest.approx(expected, rel=1e-12)
+
+
 def test_a_very_long_word_is_scored_whole():
     shorter, longer = VOCABULARY.log_likelihoods(pa.array(["字" * 5000, "字" * 5001]), PROBABILITIES)
     one_more = [VOCABULARY.pieces.index(bytes([byte])) for byte in "字".encode()]

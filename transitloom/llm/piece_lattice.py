@@ -5,18 +5,20 @@ words, and each distinct word of a batch is worked out once. Many words advance
 """
 
 from collections.abc import Iterable, Iterator
+from itertools import takewhile
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from transitloom.llm.arrays import owners, ranges, text_bytes
+from transitloom.llm.arrays import changes, owners, ranges, text_bytes
 
-# A longer word is scored in consecutive parts of about this size. No sum over a part then underflows.
-MAX_PART_BYTES = 32
+# A longer word is worked through in consecutive parts of this size. No sum over a part then underflows.
+PART_BYTES = 32
 
-_PARTS_AT_ONCE = 8192
+# A block of parts holds about this many sums per byte position, whatever the number of languages.
+_SUMS_AT_ONCE = 2**15
 _DEAD, _ROOT = 0, 1
 
 
@@ -41,22 +43,34 @@ class Vocabulary:
         self._piece_at[[nodes[piece] for piece in self.pieces]] = np.arange(len(self.pieces))
 
     def log_likelihoods(self, words: pa.Array, probabilities: np.ndarray) -> np.ndarray:
-        """For each word and each column of piece probabilities, the log of the sum over its segmentations."""
+        """For each word and each column of piece probabilities, the log of the sum over all its segmentations."""
+        steps, (data, starts, sizes) = self._trie(), _spelled(words)
         totals = np.zeros((len(words), probabilities.shape[1]))
-        for of_word, sizes, lattice in self._lattices(words):
-            forward = np.zeros((sizes[0] + 1, len(sizes), probabilities.shape[1]))
+        short, long = np.flatnonzero(sizes <= PART_BYTES), np.flatnonzero(sizes > PART_BYTES)
+        for block in _blocks(short[_longest_first(sizes[short])], probabilities.shape[1]):
+            forward = np.zeros((sizes[block[0]] + 1, len(block), probabilities.shape[1]))
             forward[0] = 1
-            for start, stop, rows, pieces in lattice:
-                forward[stop][rows] += forward[start].take(rows, axis=0) * probabilities.take(pieces, axis=0)
-            np.add.at(totals, of_word, np.log(forward[sizes, np.arange(len(sizes))]))
+            _sweep(forward, self._edges(steps, data, starts[block], sizes[block]), probabilities)
+            totals[block] = np.log(forward[sizes[block], np.arange(len(block))])
+        totals[long] = self._chained_parts(steps, data, starts[long], sizes[long], probabilities)
         return totals
 
     def expected_counts(
         self, words: pa.Array, columns: np.ndarray, counts: np.ndarray, probabilities: np.ndarray
     ) -> np.ndarray:
-        """How often each piece is used on average, if each word occurs ``counts`` times under its own column."""
-        expected = np.zeros(probabilities.size)
-        for of_word, sizes, lattice in self._lattices(words):
+        """How often each piece is used on average, if each word occurs ``counts`` times under its own column.
+
+        For learning, unlike for scoring, the parts of a long word count as words of their own.
+        """
+        steps, (data, starts, sizes) = self._trie(), _spelled(words)
+        word_of_part, offsets = _parts(sizes)
+        starts = starts[word_of_part] + offsets
+        for _ in range(3):
+            starts -= data[starts] >> 6 == 0b10
+        part_sizes, expected = np.diff(starts, append=len(data)), np.zeros(probabilities.size)
+        for block in _blocks(_longest_first(part_sizes), 4):
+            of_word, sizes = word_of_part[block], part_sizes[block]
+            lattice = self._edges(steps, data, starts[block], sizes)
             ends, column = (sizes, np.arange(len(sizes))), columns[of_word]
             lattice = [(*edges[:3], edges.pieces * probabilities.shape[1] + column[edges.rows]) for edges in lattice]
             forward, backward = np.zeros((2, sizes[0] + 1, len(sizes)))
@@ -70,24 +84,50 @@ class Vocabulary:
                 np.add.at(expected, cells, forward[start][rows] * onward)
         return expected.reshape(probabilities.shape)
 
-    def _lattices(self, words: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray, Iterator[Edges]]]:
-        """Blocks of word parts, longest first: the word and the size of each part, and the edges by start."""
+    def _chained_parts(
+        self, steps: np.ndarray, data: np.ndarray, starts: np.ndarray, sizes: np.ndarray, probabilities: np.ndarray
+    ) -> np.ndarray:
+        """`log_likelihoods` of long words. A piece that starts in one part may end a few bytes into the next.
+
+        So each part gives a matrix, from the byte at which a segmentation enters it to that at which it enters
+        the next part. All parts are swept side by side, and only the matrices are multiplied in turn.
+        """
+        languages, (word_of_part, offsets) = probabilities.shape[1], _parts(sizes)
+        totals, longest_piece = np.zeros((len(sizes), languages)), max(map(len, self.pieces))
+        entries, carried = 1, None
+        for block in _blocks(np.arange(len(offsets)), 4 * languages):
+            spans = np.minimum(sizes[word_of_part[block]] - offsets[block], PART_BYTES + longest_piece - 1)
+            first_word, continues = word_of_part[block[0]], offsets[block[0]] > 0
+            block, spans = block[_longest_first(spans)], spans[_longest_first(spans)]
+            of_word, offset = word_of_part[block], offsets[block]
+            found = self._edges(steps, data, starts[of_word] + offset, spans)
+            lattice = [edges for edges in takewhile(lambda edges: edges.start < PART_BYTES, found) if len(edges.rows)]
+            entries = max(entries, *(edges.stop - PART_BYTES + 1 for edges in lattice))
+            forward = np.zeros((PART_BYTES + entries, len(block), entries, languages))
+            forward[np.arange(entries), :, np.arange(entries)] = 1
+            _sweep(forward, lattice, probabilities[:, None])
+            matrices = forward[np.minimum(spans, PART_BYTES) + np.arange(entries)[:, None], np.arange(len(block))]
+
+            shares = np.zeros((of_word.max() - first_word + 1, longest_piece, languages))
+            shares[:, 0] = 1
+            if continues:
+                shares[0] = carried
+            in_turn = np.argsort(offset)
+            for rows in np.split(in_turn, np.flatnonzero(changes(offset[in_turn]))[1:]):
+                onward = np.einsum("wil,owil->wol", shares[of_word[rows] - first_word, :entries], matrices[:, rows])
+                totals[of_word[rows]] += np.log(onward.sum(axis=1))
+                shares[of_word[rows] - first_word, :entries] = onward / onward.sum(axis=1, keepdims=True)
+            carried = shares[-1]
+        return totals
+
+    def _trie(self) -> np.ndarray:
+        """The node that each byte leads to from each node. It is too large to be sent along with a task."""
         steps = np.zeros(len(self._piece_at) * 256, np.min_scalar_type(len(self._piece_at)))
         steps[self._arrivals] = np.arange(len(self._arrivals)) + _ROOT + 1
-        data, bounds = text_bytes(pc.utf8_replace_slice(pc.utf8_lower(words), 0, 0, " "))
-        n_parts = -(-np.diff(bounds) // MAX_PART_BYTES)
-        of_word = owners(n_parts)
-        starts = bounds[of_word] + ranges(np.zeros_like(n_parts), n_parts) * MAX_PART_BYTES
-        for _ in range(3):
-            starts -= data[starts] >> 6 == 0b10
-        sizes = np.diff(starts, append=len(data))
-        order = np.argsort(-sizes.astype(np.int8), kind="stable")
-        for done in range(0, len(order), _PARTS_AT_ONCE):
-            block = order[done : done + _PARTS_AT_ONCE]
-            yield of_word[block], sizes[block], self._edges(steps, data, starts[block], sizes[block])
+        return steps
 
     def _edges(self, steps: np.ndarray, data: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> Iterator[Edges]:
-        """Walk the trie of pieces from every byte of every part."""
+        """Walk the trie of pieces from every byte of every part. The longest parts must come first."""
         letters = [data[starts[sizes > place] + place] for place in range(sizes[0])]
         for start in range(len(letters)):
             rows = np.arange(len(letters[start]))
@@ -102,3 +142,30 @@ class Vocabulary:
                 pieces = self._piece_at[nodes]
                 whole = np.flatnonzero(pieces >= 0)
                 yield Edges(start, place + 1, rows[whole], pieces[whole])
+
+
+def _spelled(words: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The bytes of the words in lower case, each behind a space, with their starts and sizes."""
+    data, bounds = text_bytes(pc.utf8_replace_slice(pc.utf8_lower(words), 0, 0, " "))
+    return data, bounds[:-1], np.diff(bounds)
+
+
+def _parts(sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For each part of words of these sizes, its word and its offset in it."""
+    n_parts = -(-sizes // PART_BYTES)
+    return owners(n_parts), ranges(np.zeros_like(n_parts), n_parts) * PART_BYTES
+
+
+def _longest_first(sizes: np.ndarray) -> np.ndarray:
+    return np.argsort(-sizes.astype(np.int16), kind="stable")
+
+
+def _blocks(parts: np.ndarray, sums_per_part: int) -> Iterator[np.ndarray]:
+    size = 1 + _SUMS_AT_ONCE // sums_per_part
+    return (parts[done : done + size] for done in range(0, len(parts), size))
+
+
+def _sweep(forward: np.ndarray, lattice: Iterable[Edges], probabilities: np.ndarray) -> None:
+    """The forward algorithm: carry the sum at the start of each edge on to its end."""
+    for start, stop, rows, pieces in lattice:
+        forward[stop][rows] += forward[start].take(rows, axis=0) * probabilities.take(pieces, axis=0)
