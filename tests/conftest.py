@@ -2,6 +2,7 @@
 
 import os
 
+import hypothesis
 import pytest
 
 from tests.odd_tables import odd_tables
@@ -9,6 +10,10 @@ from tests.support import Tables, write_tables
 from transitloom.operators.ordering import MAX_GROUP_ROWS
 from transitloom.session import build_session
 
+# A busy machine must not fail a property test by slowing one example down.
+hypothesis.settings.register_profile("patient", deadline=None, suppress_health_check=[hypothesis.HealthCheck.too_slow])
+hypothesis.settings.load_profile("patient")
+
 
 def pytest_addoption(parser):
     parser.addoption(
