@@ -28,11 +28,11 @@ class CountedSchedules:
 
     def __init__(self, records: DataFrame, archives: DataFrame, policies: tuple[str, ...] = ("forward",)):
         days = stage(records.select("agency", F.col("transit_date").alias("service_date")).distinct())
-        agencies = stage_lookup(days.select("agency").distinct())
-        summaries = catalog.build_catalog(archives.join(agencies, "agency", "semi"))
+        ranges = versions.wanted_ranges(days)
+        summaries = catalog.build_catalog(archives.join(ranges, "agency", "semi"))
         windows = versions.policy_windows(stage(catalog.usable_versions(summaries)), policies)
         self._archives = archives
-        daily = versions.versions_on(days, windows)
+        daily = versions.versions_on(days, ranges, windows)
         self.daily = stage_lookup(daily.withColumnRenamed("service_date", "transit_date"))
 
     def in_force(self) -> DataFrame:

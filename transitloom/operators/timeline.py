@@ -49,6 +49,11 @@ def newest_first() -> Ordering:
     return Ordering(["agency"], [F.desc_nulls_last("gtfs_file_date"), F.desc("gtfs_file")])
 
 
+def by_agency(versions: DataFrame | BySize) -> BySize:
+    """Set apart the agencies with too many versions for one task, unless that has been done."""
+    return versions if isinstance(versions, BySize) else BySize.of(versions, ["agency"])
+
+
 def with_position(versions: DataFrame, ordering: Ordering) -> DataFrame:
     """Number each agency's versions from 0."""
     return ordering.number(versions, "position").withColumn("position", F.col("position").cast("int"))
@@ -86,13 +91,13 @@ def forward_gaps(windows: DataFrame) -> DataFrame:
     return followed.withColumn("gap", F.datediff("gap", "end_date"))
 
 
-def forward_timeline(versions: DataFrame) -> Timeline:
+def forward_timeline(versions: DataFrame | BySize) -> Timeline:
     """Apply each version from its publication on.
 
     Windows are fixed before versions are dropped, so resolved ones may overlap or leave holes.
     """
     ordering = oldest_first()
-    windows = ordering.split_long(BySize.of(versions, ordering.keys)).map(forward_windows)
+    windows = ordering.split_long(by_agency(versions)).map(forward_windows)
     survivors = windows.map(drop_preempted).map(drop_repeated_windows)
     return Timeline(windows, survivors, lambda rows: forward_gaps(with_position(rows, ordering)))
 
@@ -136,10 +141,10 @@ def backward_gaps(windows: DataFrame) -> DataFrame:
     return windows.withColumn("gap", F.datediff("real_end_date", "end_date"))
 
 
-def backward_timeline(versions: DataFrame) -> Timeline:
+def backward_timeline(versions: DataFrame | BySize) -> Timeline:
     """Let the newest version win. Windows are worked out after superseded versions are dropped."""
     ordering = newest_first()
-    agencies = BySize.of(versions, ordering.keys).gather(ordering.keys)
+    agencies = by_agency(versions).gather(ordering.keys)
     return Timeline(
         ordering.split_long(agencies),
         ordering.split_long(drop_contained(agencies.map(drop_repeated_spans))),

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from transitloom.functions.dates import date_in_name
 from transitloom.operators.catalog import ARCHIVE
 from transitloom.operators.day_ranges import with_each_day
-from transitloom.operators.timeline import TIMELINES
+from transitloom.operators.timeline import TIMELINES, by_agency
 from transitloom.partitioning import fan_out, never_broadcast
 from transitloom.workspace import stage, stage_lookup
 
@@ -33,8 +33,9 @@ def validity_windows(resolved: DataFrame) -> DataFrame:
 
 def policy_windows(versions: DataFrame, policies: tuple[str, ...] = POLICIES) -> DataFrame:
     """The validity windows that the given policies make of the usable versions, tagged by ``policy``."""
+    agencies = by_agency(versions)
     first, *others = (
-        validity_windows(TIMELINES[policy](versions).resolved).withColumn("policy", F.lit(policy))
+        validity_windows(TIMELINES[policy](agencies).resolved).withColumn("policy", F.lit(policy))
         for policy in policies
     )
     return first.unionByName(*others) if others else first
@@ -60,12 +61,15 @@ def daily_versions(windows: DataFrame) -> DataFrame:
     return _window_days(windows).groupBy(*AGENCY_DAY).agg(*winners)
 
 
-def versions_on(days: DataFrame, windows: DataFrame) -> DataFrame:
-    """`daily_versions` for the given ``agency`` and ``service_date`` pairs only."""
-    ranges = days.groupBy("agency").agg(
-        F.min("service_date").alias("wanted_from"), F.max("service_date").alias("wanted_to")
-    )
-    clipped = clip_windows(windows.join(stage_lookup(ranges), "agency"), F.col("wanted_from"), F.col("wanted_to"))
+def wanted_ranges(days: DataFrame) -> DataFrame:
+    """The staged first and last ``service_date`` of each agency."""
+    date = F.col("service_date")
+    return stage_lookup(days.groupBy("agency").agg(F.min(date).alias("wanted_from"), F.max(date).alias("wanted_to")))
+
+
+def versions_on(days: DataFrame, ranges: DataFrame, windows: DataFrame) -> DataFrame:
+    """`daily_versions` for the given ``agency`` and ``service_date`` pairs only, which have these `wanted_ranges`."""
+    clipped = clip_windows(windows.join(ranges, "agency"), F.col("wanted_from"), F.col("wanted_to"))
     return daily_versions(clipped).join(days, AGENCY_DAY, "semi")
 
 
@@ -76,7 +80,8 @@ def tag_with_version(facts: DataFrame, resolved: DataFrame, date_column: str) ->
     """
     days = stage(facts.select("agency", F.col(date_column).alias("service_date")).distinct())
     windows = validity_windows(resolved).withColumn("policy", F.lit("forward"))
-    lookup = forward_versions(versions_on(days, windows)).withColumnRenamed("service_date", date_column)
+    lookup = forward_versions(versions_on(days, wanted_ranges(days), windows))
+    lookup = lookup.withColumnRenamed("service_date", date_column)
     return facts.join(stage_lookup(lookup), ["agency", date_column], "left").select(*facts.columns, "gtfs_file")
 
 

@@ -46,8 +46,9 @@ def load_reading_spans(spark: SparkSession, tables: str) -> DataFrame:
 
 def load_cleaned_with_weather(spark: SparkSession, tables: str) -> DataFrame:
     """The cleaned records with their station and the reading that was the latest when the bus arrived."""
-    located = weather_match.with_station(load_cleaned(spark, tables), read_table(spark, tables, "agency_directory"))
-    return weather_match.with_latest_reading(located, "arrival_time", load_reading_spans(spark, tables))
+    cleaned, spans = concurrently(spark, lambda: load_cleaned(spark, tables), lambda: load_reading_spans(spark, tables))
+    located = weather_match.with_station(cleaned, read_table(spark, tables, "agency_directory"))
+    return weather_match.with_latest_reading(located, "arrival_time", spans)
 
 
 def load_daily_weather(spark: SparkSession, tables: str) -> DataFrame:
