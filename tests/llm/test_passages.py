@@ -4,7 +4,7 @@ import random
 
 import numpy as np
 import pytest
-from hypothesis import given
+from hypothesis import example, given
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
@@ -32,6 +32,7 @@ def assert_no_stretch_stands_twice(texts, rows):
 
 
 @given(st.lists(st.lists(st.integers(0, 12), max_size=40), min_size=1, max_size=3), st.integers(1, 7))
+@example([random.Random(size).choices(range(500), k=size) for size in (45, 46, 20_000)], 46)
 def test_compact_windows_hold_every_run_once_with_its_minimum(texts, width):
     bounds = np.cumsum([0, *map(len, texts)])
     hashes = np.array(sum(texts, []), np.uint64)

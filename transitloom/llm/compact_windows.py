@@ -5,16 +5,18 @@ stretches as words, but neighbouring ones mostly have the same least token hash.
 of them, so that a text of ``n`` words has about ``2 n / words`` windows per hash function.
 """
 
-from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from numpy.lib.stride_tricks import sliding_window_view
 
-from transitloom.llm.arrays import bounds_of, coverage, ranges, run_hashes
+from transitloom.llm.arrays import bounds_of, changes, coverage, owners, ranges, run_hashes
 from transitloom.llm.words import Similarity
 
 _STRETCHES_AT_ONCE = 4096
+_SMALL_HASHES_PER_RUN = 6
 
 
 @dataclass(frozen=True)
@@ -40,38 +42,58 @@ def compact_windows(hashes: np.ndarray, starts: np.ndarray, stops: np.ndarray, w
     """Group the runs of ``width`` hashes by their minimum, within each of the ascending ranges.
 
     Returns each group's minimum and the first and last position at which one of its runs starts, by position.
-    """
-    levels = [(hashes[:0], starts[:0], starts[:0]), *_tree_levels(hashes, starts, stops, width)]
-    minima, firsts, lasts = map(np.concatenate, zip(*levels))
-    order = np.argsort(firsts, kind="stable")
-    return minima[order], firsts[order], lasts[order]
-
 
-def _tree_levels(hashes: np.ndarray, starts: np.ndarray, stops: np.ndarray, width: int) -> Iterator[tuple]:
-    """Build the Cartesian trees of all ranges from the roots down, and yield the windows of each level.
-
-    A node is a range. Its minimum, wherever it occurs, splits it into the node's children; those narrower than
-    a run are not built. The runs that lie in the node but in none of its children hold that minimum.
+    In the Cartesian tree of the hashes, the subtree of a node reaches to the nearest smaller hash on either
+    side. The node is the minimum of just those runs that hold it and lie within that subtree. Of equal hashes
+    the first is the ancestor, and their groups are joined where they touch.
+    """
+    nodes = _upper_nodes(hashes, width)
+    minima, owner = hashes[nodes], np.searchsorted(starts, nodes, "right") - 1
+    reach_back = _subtree_reach(minima, nodes, width, np.greater)
+    reach_on = _subtree_reach(minima[::-1], -nodes[::-1], width, np.greater_equal)[::-1]
+    firsts = np.maximum(nodes - reach_back, starts[owner])
+    lasts = np.minimum(nodes + reach_on + 1, stops[owner]) - width
+    filled = np.flatnonzero(firsts <= lasts)
+    minima, firsts, lasts = minima[filled], firsts[filled], lasts[filled]
+    opens = changes(minima) | changes(owner[filled])
+    return minima[opens], firsts[opens], lasts[np.roll(opens, -1)]
+
+
+def _upper_nodes(hashes: np.ndarray, width: int) -> np.ndarray:
+    """The positions that can be a run's minimum: the small hashes, and all in a gap between those that holds a run."""
+    small = np.flatnonzero(hashes <= hashes.max(initial=0) // (1 + width // _SMALL_HASHES_PER_RUN))
+    edges = np.concatenate([[-1], small, [len(hashes)]])
+    gaps = np.flatnonzero(np.diff(edges) > width)
+    return np.sort(np.concatenate([small, ranges(edges[gaps] + 1, edges[gaps + 1] - edges[gaps] - 1)]), kind="stable")
+
+
+def _subtree_reach(values: np.ndarray, positions: np.ndarray, width: int, is_below: np.ufunc) -> np.ndarray:
+    """How many positions before each node are in its subtree, up to ``width - 1``.
+
+    All nodes search at once. Having passed a descendant, a node jumps to where that one's search has got.
     """
-    wide = stops - starts >= width
-    starts, stops = starts[wide], stops[wide]
-    while len(starts):
-        sizes = stops - starts
-        positions = ranges(starts, sizes)
-        values = hashes[positions]
-        minima = np.minimum.reduceat(values, bounds_of(sizes)[:-1])
-        splits = positions[values == np.repeat(minima, sizes)]
-        child_starts, child_stops = _merged(starts, splits + 1), _merged(splits, stops)
-        wide = child_stops - child_starts >= width
-        child_starts, child_stops = child_starts[wide], child_stops[wide]
-        firsts, lasts = _merged(starts, child_stops - width + 1), _merged(child_starts - 1, stops - width)
-        filled = firsts <= lasts
-        yield minima[np.searchsorted(starts, firsts[filled], "right") - 1], firsts[filled], lasts[filled]
-        starts, stops = child_starts, child_stops
-
-
-def _merged(ascending: np.ndarray, other: np.ndarray) -> np.ndarray:
-    return np.sort(np.concatenate([ascending, other]), kind="stable")
+    values, positions = np.concatenate([values[:1], values]), np.concatenate([positions[:1] - width, positions])
+    bound, searching = np.arange(-1, len(values) - 1), np.arange(1, len(values))
+    while len(searching):
+        at = bound[searching]
+        near = positions[searching] - positions[at] < width
+        passes = np.flatnonzero(near & is_below(values[at], values[searching]))
+        searching = searching[passes]
+        bound[searching] = bound[at[passes]]
+    return np.minimum(positions - positions[bound], width)[1:] - 1
+
+
+def may_repeat(
+    tokens: np.ndarray, sizes: np.ndarray, sources: np.ndarray, source_sizes: np.ndarray, rule: PassageRule
+) -> np.ndarray:
+    """Of many excerpts and their sources, each laid end to end: those with a stretch that the source has enough of."""
+    excerpts = owners(sizes)
+    ours, theirs = tokens + excerpts.view(np.uint64), sources + owners(source_sizes).view(np.uint64)
+    shared_before = bounds_of(pc.is_in(ours, pa.array(theirs)).to_numpy(zero_copy_only=False))
+    starts = ranges(bounds_of(sizes)[:-1], np.maximum(sizes - rule.tokens + 1, 0))
+    shared = shared_before[starts + rule.tokens] - shared_before[starts]
+    hopeful = excerpts[starts[rule.similarity.holds(shared, rule.tokens, rule.tokens)]]
+    return hopeful[changes(hopeful) & (source_sizes[hopeful] >= rule.tokens)]
 
 
 def repeated_words(tokens: np.ndarray, source: np.ndarray, rule: PassageRule) -> np.ndarray:
@@ -83,6 +105,8 @@ def repeated_words(tokens: np.ndarray, source: np.ndarray, rule: PassageRule) ->
     """
     width = rule.tokens
     size = len(tokens) + rule.words - width
+    if np.array_equal(tokens, source):
+        return np.ones(size, bool)
     places, shared = _look_up(tokens, source)
     shared_before = bounds_of(shared)
     starts = np.flatnonzero(rule.similarity.holds(shared_before[width:] - shared_before[:-width], width, width))

@@ -21,8 +21,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from transitloom.llm.arrays import chunks, coverage, mix, run_hashes
-from transitloom.llm.compact_windows import PassageRule, compact_windows, repeated_words
+from transitloom.llm.arrays import chunks, coverage, mix, ranges, run_hashes
+from transitloom.llm.compact_windows import PassageRule, compact_windows, may_repeat, repeated_words
 from transitloom.llm.staging import keeps_only_result
 from transitloom.llm.words import Words, equal_runs
 from transitloom.partitioning import never_broadcast
@@ -207,11 +207,13 @@ def _repeated_in(candidates: pa.ListArray, words: Words, tokens: np.ndarray, rul
     sources = Words(candidates.flatten().field("excerpt"))
     source_tokens = run_hashes(sources.hashes(), rule.similarity.shingle_words)
     firsts, stops = _word_numbers(candidates, words, "start", "stop")
+    source_firsts = sources.bounds[:-1]
+    sizes, source_sizes = np.maximum(stops - firsts - overhang, 0), np.maximum(sources.counts - overhang, 0)
+    ours, theirs = tokens[ranges(firsts, sizes)], source_tokens[ranges(source_firsts, source_sizes)]
     repeated = np.zeros(len(words.starts), bool)
-    for first, stop, source_first, source_stop in zip(firsts, stops, sources.bounds, sources.bounds[1:]):
-        if min(stop - first, source_stop - source_first) >= rule.words:
-            source = source_tokens[source_first : source_stop - overhang]
-            repeated[first:stop] |= repeated_words(tokens[first : stop - overhang], source, rule)
+    for one in may_repeat(ours, sizes, theirs, source_sizes, rule):
+        source = source_tokens[source_firsts[one] :][: source_sizes[one]]
+        repeated[firsts[one] : stops[one]] |= repeated_words(tokens[firsts[one] :][: sizes[one]], source, rule)
     return repeated
 
 
