@@ -162,12 +162,16 @@ def _candidates(matches: DataFrame, rule: PassageRule) -> DataFrame:
 
 
 def _cases(matches: DataFrame, texts: DataFrame, rule: PassageRule) -> DataFrame:
-    """Each document to verify, with its matched ``windows`` and its ``candidates`` with their source excerpts."""
+    """Each document to verify, with its matched ``windows`` and its ``candidates`` with their source excerpts.
+
+    Both joins take the texts under the same column names, so that they share one shuffle of them.
+    """
     excerpt = F.col("text").substr(F.col("source_start") + 1, F.col("source_stop") - F.col("source_start"))
     candidates = (
         stage(_candidates(matches, rule))
-        .join(never_broadcast(texts.toDF("source_id", "text")), "source_id")
-        .groupBy("doc_id")
+        .withColumns({"repeating_id": F.col("doc_id"), "doc_id": F.col("source_id")})
+        .join(never_broadcast(texts), "doc_id")
+        .groupBy(F.col("repeating_id").alias("doc_id"))
         .agg(F.collect_list(F.struct("start", "stop", excerpt.alias("excerpt"))).alias("candidates"))
     )
     windows = matches.groupBy("doc_id").agg(F.collect_set(F.struct("function", "start", "last_start")).alias("windows"))
