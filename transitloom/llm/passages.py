@@ -77,7 +77,7 @@ def remove_repeated_passages(docs: DataFrame, rule: PassageRule = PassageRule())
         lambda start, stop: text.substr(start + 1, stop - start).cast("string"),
     )
     removed = F.aggregate(spans, F.lit(0).cast("long"), lambda words, span: words + span.stop_word - span.first_word)
-    return as_bytes.join(repeated_spans(docs, rule), "doc_id", "left").withColumns(
+    return as_bytes.join(never_broadcast(repeated_spans(docs, rule)), "doc_id", "left").withColumns(
         {"text": F.when(text.isNotNull(), F.array_join(remains, "")), "spans": spans, "removed_words": removed}
     )
 
