@@ -112,7 +112,7 @@ def _rooms(sets: DataFrame) -> DataFrame:
 
 def _link_rooms(seats: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
     """The `connected_components` of all links between documents that share a ``room``."""
-    needed = texts.join(seats.select("doc_id").distinct(), "doc_id", "left_semi")
+    needed = texts.join(never_broadcast(seats.select("doc_id").distinct()), "doc_id", "left_semi")
     texts = never_broadcast(stage(needed.dropDuplicates(["doc_id"])))
     rooms = seats.groupBy("room").agg(F.ceil(F.sum(_block_share())).alias("blocks"))
     crowded, n_crowded = stage_measured(rooms.where(F.col("blocks") > 1), F.count("*"))
@@ -121,7 +121,7 @@ def _link_rooms(seats: DataFrame, texts: DataFrame, similarity: Similarity) -> D
     bridges = (block > 0) & (F.xxhash64("doc_id", "room") % _BRIDGE_RATE == 0)
     blocks = F.when(bridges, F.array(block, F.shiftright(block, 1))).otherwise(F.array(block))
     placed = seats.join(crowded, "room", "left").withColumns({"block": F.explode(blocks), "component": F.col("doc_id")})
-    roots = connected_components(_verify_blocks(placed, texts, similarity))
+    roots = connected_components(_verify_blocks(placed.join(texts, "doc_id"), similarity))
     if not n_crowded:
         return roots
 
@@ -131,11 +131,12 @@ def _link_rooms(seats: DataFrame, texts: DataFrame, similarity: Similarity) -> D
     rooms, n_shingles = stage_measured(_unsettled_rooms(seats), F.sum("room_shingles"))
     if not n_shingles:
         return roots
-    seats = stage(_drop_unlinkable(seats.join(rooms, "room", "left_semi"), texts, similarity, n_shingles))
+    seats = never_broadcast(stage(seats.join(rooms, "room", "left_semi").join(texts, "doc_id")))
+    seats = stage(_drop_unlinkable(seats, similarity, n_shingles))
     rooms, n_rooms = stage_measured(_unsettled_rooms(seats), F.count("*"))
     if not n_rooms:
         return roots
-    return connected_components(roots.union(_verify_blocks(_pair_lots(seats.join(rooms, "room")), texts, similarity)))
+    return connected_components(roots.union(_verify_blocks(_pair_lots(seats.join(rooms, "room")), similarity)))
 
 
 def _block_share() -> Column:
@@ -171,9 +172,9 @@ def _pair_lots(seats: DataFrame) -> DataFrame:
     return paired.withColumn("block", F.least(lot, "partner") * (inner + outer) + F.greatest(lot, "partner"))
 
 
-def _verify_blocks(seats: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
-    """Links between the groups, named by ``component``, that have similar documents in one ``block`` of a room."""
-    placed = seats.join(texts, "doc_id").select("room", "block", "component", "text")
+def _verify_blocks(seats: DataFrame, similarity: Similarity) -> DataFrame:
+    """Links between the groups, named by ``component``, that have a similar ``text`` in one ``block`` of a room."""
+    placed = seats.select("room", "block", "component", "text")
     gathered = fan_out(placed, "room", "block").sortWithinPartitions("room", "block")
     return gathered.mapInArrow(partial(_block_links, similarity), "node BIGINT, root BIGINT")
 
@@ -196,10 +197,10 @@ def _block_links(similarity: Similarity, batches: Iterator[pa.RecordBatch]) -> I
         yield pa.record_batch(list(np.array(some).T), ["node", "root"])
 
 
-def _drop_unlinkable(seats: DataFrame, texts: DataFrame, similarity: Similarity, n_shingles: int) -> DataFrame:
+def _drop_unlinkable(seats: DataFrame, similarity: Similarity, n_shingles: int) -> DataFrame:
     """Keep the documents that could be similar to one of another group even without their group's own shingles."""
     parts = max(math.ceil(n_shingles / _BLOCK_SHINGLES), seats.sparkSession.sparkContext.defaultParallelism)
-    holdings = seats.join(texts, "doc_id").mapInArrow(partial(_holdings, similarity, parts), _HOLDINGS)
+    holdings = seats.mapInArrow(partial(_holdings, similarity, parts), _HOLDINGS)
     by_part = holdings.groupBy("part").applyInArrow(_count_own, "room BIGINT, doc_id BIGINT, n_own BIGINT")
     own = by_part.groupBy("room", "doc_id").agg(F.sum("n_own").alias("n_own"))
     at_most = F.col("n_shingles") - F.zeroifnull("n_own")
