@@ -21,6 +21,9 @@ from transitloom.workspace import stage, staging_scope
 _FEATURE_BITS = 18
 _STEM_BYTES = (4, 5, 6)
 
+# The training sample is fetched and held in blocks of about this many features.
+_BLOCK_ENTRIES = 2**20
+
 # Shares are taken as if each text had this many more tokens, so that no chance word dominates a very short one.
 _PADDING_TOKENS = 40
 
@@ -84,8 +87,10 @@ def fit_grade_model(
         sample = stage(sample.select("draw", "label", features("text").alias("features")))
         sample = sample.where(F.size("features") > 0)
         sizes = sample.select("draw", F.size("features").alias("size")).toArrow().sort_by("draw")
-        fitting = sizes["draw"].to_numpy()[np.cumsum(sizes["size"].to_numpy()) <= max_entries]
-        training = sample.where(F.col("draw") <= int(fitting[-1]) if len(fitting) else F.lit(False)).toArrow()
+        so_far = np.cumsum(sizes["size"].to_numpy())
+        draws, so_far = sizes["draw"].to_numpy()[so_far <= max_entries], so_far[so_far <= max_entries]
+        blocks = np.split(draws, np.flatnonzero(changes(so_far // _BLOCK_ENTRIES)))[1:]
+        training = [_fetch(sample.where(F.col("draw").between(int(block[0]), int(block[-1])))) for block in blocks]
     return _fit(training, iterations)
 
 
@@ -134,16 +139,20 @@ def hashed_features(texts: pa.Array) -> SparseRows:
     return SparseRows(columns.astype(np.int32), np.sqrt(shares, dtype=np.float32), bounds)
 
 
-def _fit(training: pa.Table, iterations: int) -> GradeModel:
-    """Fit on the rows in the order of their draws, so that the result does not depend on partitioning."""
-    grades, levels = np.unique(training["label"].to_numpy().astype(float), return_inverse=True)
+def _fetch(sample: DataFrame) -> tuple[SparseRows, np.ndarray]:
+    """Features and grades in the order of their draws, so that the fit does not depend on partitioning."""
+    rows = sample.toArrow().sort_by("draw")
+    lists = rows["features"].combine_chunks()
+    columns, values = (field.to_numpy().copy() for field in lists.flatten().flatten())
+    bounds = bounds_of(lists.value_lengths().to_numpy())
+    return SparseRows(columns, values, bounds), rows["label"].to_numpy().astype(float)
+
+
+def _fit(training: list[tuple[SparseRows, np.ndarray]], iterations: int) -> GradeModel:
+    grades = np.unique(np.concatenate([[], *(given for _, given in training)]))
     if len(grades) < 2:
         return GradeModel(grades, np.zeros(0), np.zeros(2**_FEATURE_BITS, np.float32))
-    blocks = []
-    for block in np.array_split(np.argsort(training["draw"].to_numpy()), 1 + len(training) // 1000):
-        lists = training["features"].take(block).combine_chunks()
-        columns, values = (field.to_numpy() for field in lists.flatten().flatten())
-        blocks.append((SparseRows(columns, values, bounds_of(lists.value_lengths().to_numpy())), levels[block]))
+    blocks = [(rows, np.searchsorted(grades, given)) for rows, given in training]
     weights, thresholds = fit_cumulative_link(blocks, len(grades), _prior_spread(blocks, len(grades)), iterations)
     return GradeModel(grades, thresholds, weights.astype(np.float32))
 
