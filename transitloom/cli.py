@@ -14,7 +14,7 @@ from transitloom.workspace import staging_scope
 
 def build_parser(jobs: Mapping[str, Callable] = JOBS) -> argparse.ArgumentParser:
     """One subcommand per job, with an option for each of the job's parameters."""
-    parser = argparse.ArgumentParser(prog="transitloom", description="Run one transit data job on Spark.")
+    parser = argparse.ArgumentParser(prog="transitloom", description="Run one job on Spark.")
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
     for name, job in jobs.items():
         description = inspect.getdoc(job).replace("``", "")
