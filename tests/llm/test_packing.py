@@ -58,3 +58,9 @@ def test_odd_rows_are_packed_tightly_in_many_shards(spark):
     assert_valid_packing(rows, lengths, COSTS)
     assert sorted(map(str, rows)) == sorted(map(str, again))
     assert sum(row.length for row in rows) > 0.99 * sum(row.capacity for row in rows if row.offset == 0)
+
+
+def test_a_row_that_is_repeated_very_often_is_packed_once_per_copy(spark):
+    docs = spark.range(1000).selectExpr("if(id < 700, 7, id) AS doc_id")
+    rows = collect(pack_documents(docs, F.lit(5), COSTS, shard_pieces=64))
+    assert_valid_packing(rows, [(row.doc_id, 5) for row in docs.collect()], COSTS)

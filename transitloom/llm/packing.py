@@ -8,6 +8,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from transitloom.partitioning import fan_out
 from transitloom.workspace import stage_measured
 
 _PLACED = """
@@ -38,9 +39,12 @@ def pack_documents(docs: DataFrame, length: Column, costs: Mapping[int, float],
     sized = docs.groupBy(F.col("doc_id").cast("long").alias("doc_id"), length.cast("long").alias("size")).count()
     sized, n_pieces = stage_measured(sized, F.sum(F.when(size > 0, F.ceil(size / longest) * F.col("count"))))
     shards = 1 + (n_pieces or 0) // shard_pieces
+    # The copies of a row are numbered in lots, so that several tasks share one that is repeated very often.
+    lot, copies = F.col("lot"), F.col("count")
+    lots = sized.where(size > 0).withColumn("lot", F.explode(F.sequence(F.lit(0), copies - 1, F.lit(shard_pieces))))
     pieces = (
-        sized.where(size > 0)
-        .withColumn("copy", F.explode(F.sequence(F.lit(0), F.col("count") - 1)))
+        fan_out(lots, "doc_id", "size", "lot")
+        .withColumn("copy", F.explode(F.sequence(lot, F.least(lot + shard_pieces, copies) - 1)))
         .withColumn("start", F.explode(F.sequence(F.lit(0), size - 1, F.lit(longest))))
         .select("doc_id", "copy", "start", F.least(size - F.col("start"), F.lit(longest)).alias("length"))
     )
