@@ -97,6 +97,16 @@ def test_groups_match_comparing_all_pairs(spark, monkeypatch, block_documents):
     assert_rows(near_duplicate_groups(docs), expected_groups(docs))
 
 
+def test_no_link_at_the_threshold_is_lost_between_tiny_blocks(spark, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "_BLOCK_DOCUMENTS", 2)
+    chance, texts = random.Random(9), []
+    for family in range(30):
+        base, tails = fresh_words(family, 64), [fresh_words((family, n), 24) for n in range(15)]
+        texts += [base[chance.randrange(9) :] + chance.choice(tails)[: chance.randrange(4, 24)] for _ in range(25)]
+    docs = documents(spark, chance.sample(texts, len(texts)))
+    assert_rows(near_duplicate_groups(docs), expected_groups(docs))
+
+
 @given(st.lists(st.tuples(st.sets(st.integers(0, 7), min_size=1), st.integers(0, 15)), min_size=1, max_size=12))
 def test_a_block_merges_exactly_the_groups_with_similar_sets(members):
     sets, groups = zip(*members)
@@ -106,15 +116,28 @@ def test_a_block_merges_exactly_the_groups_with_similar_sets(members):
     assert merged.tolist() == [roots[group] for group in groups]
 
 
-def test_hot_groups_are_split_and_cost_work_in_proportion_to_their_size(spark, monkeypatch):
-    blocks, verify = [], near_duplicates._verify_blocks
+@pytest.fixture
+def blocks(monkeypatch):
+    """The sizes of all blocks that are verified during a test, with 64 documents to a block."""
+    sizes, verify = [], near_duplicates._verify_blocks
 
     def counting(seats, *rest):
-        blocks.extend(row["count"] for row in seats.groupBy("room", "block").count().collect())
+        sizes.extend(row["count"] for row in seats.groupBy("room", "block").count().collect())
         return verify(seats, *rest)
 
     monkeypatch.setattr(near_duplicates, "_verify_blocks", counting)
     monkeypatch.setattr(near_duplicates, "_BLOCK_DOCUMENTS", 64)
+    return sizes
+
+
+def test_variants_that_are_near_their_template_but_not_each_other_never_meet(spark, blocks):
+    template = fresh_words("template", 84)
+    docs = documents(spark, [template + fresh_words(("own", n), 20) for n in range(6000)] + [template])
+    assert {row.component_id for row in collect(near_duplicate_groups(docs))} == {0}
+    assert max(blocks) < 3 * 64 and sum(blocks) < 15 * 6000
+
+
+def test_hot_groups_are_split_and_cost_work_in_proportion_to_their_size(spark, blocks):
     copied, boilerplate = fresh_words("copied", 200), fresh_words("boilerplate", 80)
     near_misses = [copied[:165] + fresh_words(("miss", n), 35) for n in range(40)]
     near_copies = [copied + fresh_words(("copy", n), 2) for n in range(400)]

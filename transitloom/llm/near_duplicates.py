@@ -9,7 +9,8 @@ of pairs is ever built:
    That settles every room of one block, and joins up a group of near copies of any size.
 4. In a crowded room that still holds several groups, a document drops out if it shares too few shingles with
    all other groups together to be similar to any one document. That empties the rooms that boilerplate fills.
-5. The documents left outside such a room's largest group meet all others, block by block.
+5. The rest meet block by block, except where both are in the room's largest group or both are on its fringe,
+   with so many shingles of their own that only a document with fewer could be similar.
 """
 
 import itertools
@@ -40,6 +41,10 @@ _BLOCK_SHINGLES = 2**20
 # One in this many documents also sits in the block of half its number, which ties a room's blocks into a tree.
 _BRIDGE_RATE = 16
 
+# The kind of a document is the sum of these marks. Two documents that have a mark in common need not meet.
+_IN_LARGEST, _ON_FRINGE = 1, 2
+_KINDS = 4
+
 # A shingle that more documents of one chunk have counts as shared, and is sent on once for them all.
 _MAX_HOLDERS = 4
 
@@ -128,12 +133,12 @@ def _link_rooms(seats: DataFrame, texts: DataFrame, similarity: Similarity) -> D
     # Rooms that are named after documents of one group hold much the same documents, and become one.
     seats = _with_root(seats.join(crowded, "room", "left_semi"), roots, "room", "room").distinct()
     seats = stage(_with_root(seats, roots, "doc_id", "component"))
-    rooms, n_shingles = stage_measured(_unsettled_rooms(seats), F.sum("room_shingles"))
+    rooms, n_shingles = stage_measured(_unsettled_rooms(seats, F.lit(False)), F.sum("room_shingles"))
     if not n_shingles:
         return roots
     seats = never_broadcast(stage(seats.join(rooms, "room", "left_semi").join(texts, "doc_id")))
     seats = stage(_drop_unlinkable(seats, similarity, n_shingles))
-    rooms, n_rooms = stage_measured(_unsettled_rooms(seats), F.count("*"))
+    rooms, n_rooms = stage_measured(_unsettled_rooms(seats, F.col("fringe")), F.count("*"))
     if not n_rooms:
         return roots
     return connected_components(roots.union(_verify_blocks(_pair_lots(seats.join(rooms, "room")), similarity)))
@@ -148,28 +153,37 @@ def _with_root(rows: DataFrame, roots: DataFrame, node: str, name: str) -> DataF
     return joined.withColumn(name, F.coalesce("root", node)).drop("root")
 
 
-def _unsettled_rooms(seats: DataFrame) -> DataFrame:
-    """The rooms with several groups, and how many lots their ``largest`` group and all the others fill."""
+def _unsettled_rooms(seats: DataFrame, fringe: Column) -> DataFrame:
+    """The rooms that may hold a further link, with their ``largest`` group and the ``lots`` that each kind fills."""
     groups = seats.groupBy("room", "component").agg(
-        F.sum(_block_share()).alias("size"), F.sum("n_shingles").alias("n_shingles")
+        F.sum(F.when(fringe, 0).otherwise(_block_share())).alias("core"),
+        F.sum(F.when(fringe, _block_share()).otherwise(0)).alias("fringe"),
+        F.sum("n_shingles").alias("n_shingles"),
     )
+    largest = F.max(F.struct("core", "fringe", "component"))
+    sizes = (F.sum("core") - largest.core, largest.core, F.sum("fringe") - largest.fringe, largest.fringe)
     rooms = groups.groupBy("room").agg(
-        F.max(F.struct("size", "component"))["component"].alias("largest"),
-        F.ceil(F.max("size")).alias("inner_lots"),
-        F.ceil(F.sum("size") - F.max("size")).alias("outer_lots"),
+        largest.component.alias("largest"),
+        F.array(*map(F.ceil, sizes)).alias("lots"),
         F.sum("n_shingles").alias("room_shingles"),
     )
-    return rooms.where(F.col("outer_lots") > 0)
+    lots = F.col("lots")
+    return rooms.where((lots[0] > 0) | ((lots[_IN_LARGEST] > 0) & (lots[_ON_FRINGE] > 0)))
 
 
 def _pair_lots(seats: DataFrame) -> DataFrame:
-    """Make a ``block`` of each two lots of a room, unless both lie within its largest group."""
-    inside, draw = F.col("component") == F.col("largest"), F.xxhash64("doc_id")
-    inner, outer = F.col("inner_lots"), F.col("outer_lots")
-    lot = F.when(inside, outer + F.pmod(draw, inner)).otherwise(F.pmod(draw, outer))
-    partners = F.sequence(F.lit(0), outer + F.when(inside, 0).otherwise(inner) - 1)
-    paired = seats.withColumn("partner", F.explode(F.array_remove(partners, lot)))
-    return paired.withColumn("block", F.least(lot, "partner") * (inner + outer) + F.greatest(lot, "partner"))
+    """Deal each kind of a room's documents into its lots, and make a ``block`` of every two lots that must meet."""
+    lots, in_largest = F.col("lots"), F.col("component") == F.col("largest")
+    kind = in_largest.cast("int") * _IN_LARGEST + F.col("fringe").cast("int") * _ON_FRINGE
+    lot = F.pmod(F.xxhash64("doc_id"), lots[kind]) * _KINDS + kind
+
+    def lots_to_meet(other: int) -> Column:
+        numbers = F.sequence(F.lit(other), lots[other] * _KINDS - 1, F.lit(_KINDS))
+        return F.when((kind.bitwiseAND(other) == 0) & (lots[other] > 0), numbers).otherwise(F.array())
+
+    partners = F.array_remove(F.concat(*map(lots_to_meet, range(_KINDS))), lot)
+    paired = seats.withColumn("partner", F.explode(partners))
+    return paired.withColumn("block", F.shiftleft(F.least(lot, "partner"), 32) + F.greatest(lot, "partner"))
 
 
 def _verify_blocks(seats: DataFrame, similarity: Similarity) -> DataFrame:
@@ -198,14 +212,19 @@ def _block_links(similarity: Similarity, batches: Iterator[pa.RecordBatch]) -> I
 
 
 def _drop_unlinkable(seats: DataFrame, similarity: Similarity, n_shingles: int) -> DataFrame:
-    """Keep the documents that could be similar to one of another group even without their group's own shingles."""
+    """Keep the documents that could be similar to one of another group even without their group's own shingles.
+
+    A document is on the ``fringe`` if a partner with as many shingles of its own would be too far from it. Of
+    two such documents one has at least as many as the other, so they are never similar.
+    """
     parts = max(math.ceil(n_shingles / _BLOCK_SHINGLES), seats.sparkSession.sparkContext.defaultParallelism)
     holdings = seats.mapInArrow(partial(_holdings, similarity, parts), _HOLDINGS)
     by_part = holdings.groupBy("part").applyInArrow(_count_own, "room BIGINT, doc_id BIGINT, n_own BIGINT")
     own = by_part.groupBy("room", "doc_id").agg(F.sum("n_own").alias("n_own"))
     at_most = F.col("n_shingles") - F.zeroifnull("n_own")
     linkable = similarity.holds(at_most, F.col("n_shingles"), at_most)
-    return seats.join(own, ["room", "doc_id"], "left").where(linkable).drop("n_own")
+    fringe = ~similarity.holds(at_most, F.col("n_shingles"), F.col("n_shingles"))
+    return seats.join(own, ["room", "doc_id"], "left").where(linkable).withColumn("fringe", fringe).drop("n_own")
 
 
 def _holdings(similarity: Similarity, parts: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
