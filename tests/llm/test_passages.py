@@ -87,6 +87,44 @@ def test_texts_pieced_together_from_common_sentences(spark):
         assert removed <= {place for start in repeats for place in range(start, start + 50)}
 
 
+def repeated_by_brute_force(texts):
+    """For each list of words, the places in runs of 50 or more that similar stretches of earlier lists cover."""
+    earlier = set()
+    for words in texts:
+        sets, covered = [frozenset(shingles_of(stretch)) for stretch in stretches(words)], set()
+        shingles = [shingles_of(words[start : start + 5]) for start in range(len(words) - 4)]
+        for start, one in enumerate(sets):
+            for other in (other for other in earlier if 4 * len(one & other) >= 3 * len(one) and similar(one, other)):
+                shared = [place for place in range(start, start + 46) if shingles[place] <= other]
+                covered.update(range(shared[0], shared[-1] + 5))
+        earlier.update(sets)
+        runs = (set(range(start, start + 50)) for start in covered)
+        yield set().union(*(run for run in runs if run <= covered))
+
+
+def test_a_near_copy_is_cut_though_many_earlier_documents_hold_each_of_its_shingles(spark):
+    passage = fresh_words("passage", 60)
+    parts = [passage[at : at + 20] for at in range(0, 41, 10)] * 40
+    decoys = [fresh_words(n, 30) + part + fresh_words(-n - 1, 30) for n, part in enumerate(parts)]
+    copy = fresh_words("before", 20) + edited(passage, 30) + fresh_words("after", 20)
+    rows = collect(remove_repeated_passages(documents(spark, [*decoys, passage, copy])))
+    assert {row.doc_id: word_spans(row) for row in rows if row.spans} == {len(decoys) + 1: [(20, 80)]}
+
+
+def test_near_repeats_among_common_sentences_are_all_found(spark):
+    chance = random.Random(5)
+    sentences = [fresh_words(("sentence", n), chance.randint(6, 24)) for n in range(9)]
+    texts = [sum(chance.choices(sentences, k=6), []) for _ in range(30)] + [sum(chance.choices(sentences, k=25), [])]
+    for n, source in enumerate(chance.choices([text for text in texts if len(text) >= 60], k=20)):
+        at = chance.randint(0, len(source) - 60)
+        texts.append(fresh_words(n, 7) + edited(source[at : at + 60], 30) + fresh_words(-n - 1, 7))
+    expected = list(repeated_by_brute_force(texts))
+    assert all(expected[-20:])
+    for row in collect(remove_repeated_passages(documents(spark, texts))):
+        removed = {place for first, stop in word_spans(row) for place in range(first, stop)}
+        assert removed >= expected[row.doc_id]
+
+
 def test_repeated_rows_missing_ids_and_clashing_columns(spark):
     text = " ".join(fresh_words("text", 60))
     docs = spark.createDataFrame([(doc_id, text) for doc_id in (-5, -5, 7, 7, None)], "doc_id BIGINT, text STRING")

@@ -7,8 +7,8 @@
    place of one earlier document.
 4. Those stretches are verified against the text at that place.
 5. The first holders of a stretch's min-hashes can lie in unrelated documents, as when it is pieced together
-   from common sentences. Such stretches are compared by a hash of all their words, so that no stretch is
-   left standing verbatim in two documents.
+   from common sentences. So all stretches that share enough min-hashes with other documents are cut out as
+   excerpts, and `complete_spans` searches those of all earlier documents for whatever is still unsettled.
 
 Places in a text are offsets into its UTF-8 bytes, which lets Spark cut excerpts without splitting words again.
 """
@@ -18,21 +18,25 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from transitloom.llm.arrays import chunks, coverage, mix, ranges, run_hashes
+from transitloom.llm.arrays import bounds_of, chunks, coverage, mix, ranges, run_hashes
 from transitloom.llm.compact_windows import PassageRule, compact_windows, may_repeat, repeated_words
+from transitloom.llm.excerpt_search import SPANS, complete_spans, overlap_run, span_columns
 from transitloom.llm.staging import keeps_only_result
 from transitloom.llm.words import Words, equal_runs
 from transitloom.partitioning import never_broadcast
-from transitloom.workspace import stage, stage_lookup
+from transitloom.workspace import stage
 
 # A window's stretches begin from `start` to `last_start`, and the last of them ends at `stop`.
 _WINDOWS = "doc_id BIGINT, function TINYINT, min_hash BIGINT, start INT, last_start INT, stop INT, leading BOOLEAN"
 
-# A verified span has no `stretch_hash`. A stretch that is left to compare verbatim has one.
-_FINDINGS = "doc_id BIGINT, start INT, stop INT, first_word INT, stop_word INT, stretch_hash BIGINT"
+# A verified span has no `text`. An excerpt has one, and `repeated` too if it is unsettled.
+_FINDINGS = f"{SPANS}, text BINARY, repeated BINARY"
+
+# Longer runs of stretches are dealt over several excerpts, which bounds the work of comparing two.
+_EXCERPT_STRETCHES = 192
 
 
 @keeps_only_result
@@ -47,19 +51,12 @@ def repeated_spans(docs: DataFrame, rule: PassageRule = PassageRule()) -> DataFr
     texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("binary")).dropna()
     matches = stage(_match_first_holders(texts.mapInArrow(partial(_windows, rule), _WINDOWS)))
     findings = stage(_cases(matches, texts, rule).mapInArrow(partial(_verify, rule), _FINDINGS))
-    found = findings.where(F.col("stretch_hash").isNull()).unionByName(_verbatim_repeats(findings))
-    span = F.struct(
-        F.min("start").alias("start"),
-        F.max("stop").alias("stop"),
-        F.min("first_word").alias("first_word"),
-        F.max("stop_word").alias("stop_word"),
-    )
+    verified = findings.where(F.col("text").isNull()).drop("text", "repeated")
     return (
-        found.withColumn("run", _overlap_run(["doc_id"], "first_word", "stop_word"))
-        .groupBy("doc_id", "run")
-        .agg(span.alias("span"))
+        complete_spans(verified, findings.where(F.col("text").isNotNull()), rule)
+        .where(F.col("stop_word") - F.col("first_word") >= rule.words)
         .groupBy("doc_id")
-        .agg(F.array_sort(F.collect_list("span")).alias("spans"))
+        .agg(F.array_sort(F.collect_list(F.struct("start", "stop", "first_word", "stop_word"))).alias("spans"))
     )
 
 
@@ -109,7 +106,7 @@ def _windows(rule: PassageRule, batches: Iterator[pa.RecordBatch]) -> Iterator[p
 
 
 def _match_first_holders(windows: DataFrame) -> DataFrame:
-    """Match each window whose min-hash several documents have with the first such window, unless it is that one.
+    """Match each window whose min-hash several documents have with the first such window, which may be itself.
 
     The windows are computed twice, which costs less than storing them.
     """
@@ -123,19 +120,7 @@ def _match_first_holders(windows: DataFrame) -> DataFrame:
         F.shiftright("place", 32).cast("int").alias("source_start"),
         (F.col("place") % 2**32).cast("int").alias("source_stop"),
     )
-    return (
-        never_broadcast(windows.drop("leading"))
-        .join(stage(firsts), "min_hash")
-        .where((F.col("doc_id") != F.col("source_id")) | (F.col("start") != F.col("source_start")))
-        .drop("min_hash")
-    )
-
-
-def _overlap_run(keys: list[str], start: str, stop: str) -> Column:
-    """Number the runs of intervals that overlap or touch, among the rows with equal keys."""
-    order = Window.partitionBy(*keys).orderBy(start)
-    reach = F.max(stop).over(order.rowsBetween(Window.unboundedPreceding, -1))
-    return F.count_if(F.col(start) > reach).over(order)
+    return never_broadcast(windows.drop("leading")).join(stage(firsts), "min_hash").drop("min_hash")
 
 
 def _candidates(matches: DataFrame, rule: PassageRule) -> DataFrame:
@@ -149,8 +134,8 @@ def _candidates(matches: DataFrame, rule: PassageRule) -> DataFrame:
     )
     return (
         matches.where(F.col("source_id") < F.col("doc_id"))
-        .withColumn("run", _overlap_run(pair, "start", "stop"))
-        .withColumn("source_run", _overlap_run([*pair, "run"], "source_start", "source_stop"))
+        .withColumn("run", overlap_run(pair, "start", "stop"))
+        .withColumn("source_run", overlap_run([*pair, "run"], "source_start", "source_stop"))
         .withColumn("agreeing", sum((reach >= F.col("start")).cast("int") for reach in reaches))
         .groupBy(*passage)
         .agg(
@@ -174,35 +159,52 @@ def _cases(matches: DataFrame, texts: DataFrame, rule: PassageRule) -> DataFrame
         .groupBy(F.col("repeating_id").alias("doc_id"))
         .agg(F.collect_list(F.struct("start", "stop", excerpt.alias("excerpt"))).alias("candidates"))
     )
-    windows = matches.groupBy("doc_id").agg(F.collect_set(F.struct("function", "start", "last_start")).alias("windows"))
+    window = F.struct("function", "start", "last_start", (F.col("source_id") < F.col("doc_id")).alias("follows"))
+    windows = matches.groupBy("doc_id").agg(F.collect_set(window).alias("windows"))
     return (
-        windows.join(candidates, "doc_id", "left")
-        .where(F.col("candidates").isNotNull() | (F.size("windows") > rule.hashes - rule.agreeing))
+        windows.where(F.size("windows") >= rule.agreeing)
+        .join(candidates, "doc_id", "left")
         .join(never_broadcast(texts), "doc_id")
+        .withColumns({"start": F.lit(0), "first_word": F.lit(0)})
     )
 
 
 def _verify(rule: PassageRule, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Each document's verified spans, and the stretches outside them that could still have a verbatim copy.
+    """Each document's verified spans, however short, and the excerpts that could repeat or be repeated.
 
-    A copy of a stretch that is first holder for ``rule.agreeing`` functions is found as a candidate. So only
-    stretches with matches for more than the other functions are left to compare.
+    An excerpt is unsettled if it has an unverified word in a stretch for which earlier documents hold
+    ``rule.agreeing`` min-hashes.
     """
     for chunk in (batch[rows] for batch in batches for rows in chunks(batch["text"])):
         words = Words(chunk["text"])
         tokens = run_hashes(words.hashes(), rule.similarity.shingle_words)
-        size = len(words.starts)
-        firsts, stops = equal_runs(_repeated_in(chunk["candidates"], words, tokens, rule), words.bounds)
-        long_enough = stops - firsts >= rule.words
-        firsts, stops = firsts[long_enough], stops[long_enough]
-        yield _findings(chunk, words, firsts, stops, pa.nulls(len(firsts), pa.int64()))
-
-        window_firsts, window_lasts = _word_numbers(chunk["windows"], words, "start", "last_start")
-        matched = coverage(window_firsts, np.minimum(window_lasts + 1, size), size) > rule.hashes - rule.agreeing
-        removed = coverage(firsts, stops - rule.words + 1, size) > 0
-        left = words.window_starts(rule.words)
-        left = left[(matched & ~removed)[left]]
-        yield _findings(chunk, words, left, left + rule.words, run_hashes(tokens, rule.tokens)[left].view(np.int64))
+        repeated = _repeated_in(chunk["candidates"], words, tokens, rule)
+        firsts, stops = equal_runs(repeated, words.bounds)
+        nothing = pa.nulls(len(firsts), pa.binary())
+        yield pa.record_batch({**span_columns(chunk, words, firsts, stops), "text": nothing, "repeated": nothing})
+        yield _excerpts(chunk, words, repeated, rule)
+
+
+def _excerpts(chunk: pa.RecordBatch, words: Words, repeated: np.ndarray, rule: PassageRule) -> pa.RecordBatch:
+    size, starts = len(repeated), words.window_starts(rule.words)
+    firsts, lasts = _word_numbers(chunk["windows"], words, "start", "last_start")
+    stops, standing = np.minimum(lasts + 1, size), bounds_of(~repeated)
+    follows = chunk["windows"].flatten().field("follows").to_numpy(zero_copy_only=False)
+    matched, unsettled = np.zeros((2, size), bool)
+    matched[starts] = coverage(firsts, stops, size)[starts] >= rule.agreeing
+    starts = starts[standing[starts + rule.words] > standing[starts]]
+    unsettled[starts] = coverage(firsts[follows], stops[follows], size)[starts] >= rule.agreeing
+
+    places, texts, marks = [], [], []
+    for run_first, run_stop in zip(*equal_runs(matched, words.bounds)):
+        for first in range(run_first, run_stop, _EXCERPT_STRETCHES):
+            last = min(first + _EXCERPT_STRETCHES, run_stop) - 1
+            stop = last + rule.words
+            places.append((first, stop))
+            texts.append(words.data[words.starts[first] : words.stops[stop - 1]].tobytes())
+            marks.append(repeated[first:stop].tobytes() if unsettled[first : last + 1].any() else None)
+    spans = span_columns(chunk, words, *np.array(places, np.int64).reshape(-1, 2).T)
+    return pa.record_batch({**spans, "text": pa.array(texts, pa.binary()), "repeated": pa.array(marks, pa.binary())})
 
 
 def _repeated_in(candidates: pa.ListArray, words: Words, tokens: np.ndarray, rule: PassageRule) -> np.ndarray:
@@ -227,25 +229,3 @@ def _word_numbers(lists: pa.ListArray, words: Words, *fields: str) -> Iterator[n
     for field in fields:
         offsets = words.offsets[rows] + lists.flatten().field(field).to_numpy()
         yield np.searchsorted(words.starts, np.minimum(offsets, words.offsets[rows + 1]))
-
-
-def _findings(
-    chunk: pa.RecordBatch, words: Words, firsts: np.ndarray, stops: np.ndarray, hashes: np.ndarray | pa.Array
-) -> pa.RecordBatch:
-    rows = np.searchsorted(words.bounds, firsts, "right") - 1
-    places = {
-        "start": words.starts[firsts] - words.offsets[rows],
-        "stop": words.stops[stops - 1] - words.offsets[rows],
-        "first_word": firsts - words.bounds[rows],
-        "stop_word": stops - words.bounds[rows],
-    }
-    columns = {name: values.astype(np.int32) for name, values in places.items()}
-    return pa.record_batch({"doc_id": chunk["doc_id"].take(rows), **columns, "stretch_hash": hashes})
-
-
-def _verbatim_repeats(findings: DataFrame) -> DataFrame:
-    """The stretches left to compare that an earlier document has too."""
-    stretches = findings.where(F.col("stretch_hash").isNotNull())
-    holders = stretches.groupBy("stretch_hash").agg(F.min("doc_id").alias("first_id"), F.max("doc_id").alias("last_id"))
-    shared = stage_lookup(holders.where(F.col("first_id") < F.col("last_id")))
-    return stretches.join(shared, "stretch_hash").where(F.col("doc_id") > F.col("first_id")).select(*findings.columns)
