@@ -59,11 +59,22 @@ def test_pruning_by_coordinate_and_by_length_skips_most_products_but_no_result(m
 @pytest.mark.usefixtures("scattered")
 def test_many_blocks_give_the_same_as_brute_force(spark):
     vectors = dict(enumerate(varied_vectors(2000, 6, 0.5) + [[90, -90, 90, 0, 0, 1]] * 1000 + [[], [0] * 6, [500]]))
-    unusable = [(4000, None), (4020, [1, None]), (4040, [2**40]), (None, [900] * 6)]
+    vectors[4040] = [2**40]
+    unusable = [(4000, None), (4020, [1, None]), (None, [900] * 6)]
     rows = [*vectors.items(), *unusable, (20, vectors[20])]
     table = spark.createDataFrame(rows, "vec_id BIGINT, vector ARRAY<BIGINT>").withColumn("norm", F.lit("other"))
     found = top_inner_products(table.where("vec_id % 20 = 0"), table, 4, block_rows=100)
-    assert_rows(found, best_by_brute_force(vectors, range(0, len(vectors), 20), 4))
+    assert_rows(found, best_by_brute_force(vectors, [vec_id for vec_id in vectors if vec_id % 20 == 0], 4))
+
+
+@pytest.mark.parametrize("k", [2, 40])
+def test_very_long_vectors_take_part_and_scores_beyond_64_bits_keep_their_rank(spark, k):
+    long = [[256 * 2 * 10**7], [2**62, 1 - 2**62], [2**62, 2**62], [2**62, 2**62, 1], [-(2**63)], [2**63 - 1]]
+    vectors = dict(enumerate([*varied_vectors(20, 3, 0.5), [1], [], *long]))
+    table = spark.createDataFrame(list(vectors.items()), "vec_id BIGINT, vector ARRAY<BIGINT>")
+    exact = best_by_brute_force(vectors, vectors, k)
+    expected = [row if -(2**63) <= row["score"] < 2**63 else row | {"score": None} for row in exact]
+    assert_rows(top_inner_products(table, table, k), expected)
 
 
 def test_fewer_vectors_than_asked_for_and_components_that_are_not_finite(spark):

@@ -1,5 +1,6 @@
 """The search of one block of vectors with one block of queries, as done inside a task."""
 
+from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -10,6 +11,9 @@ from transitloom.llm.arrays import ranges
 NO_FLOOR = np.iinfo(np.int64).min
 _NO_ID = np.iinfo(np.int64).max
 
+# No product of two vectors shorter than this overflows 64 bits. Longer ones need `search_unbounded`.
+LONG_NORM = 3e9
+
 _BUCKET_VECTORS = 256
 
 # A product taken on its own costs about as much as this many within a matrix product.
@@ -67,6 +71,25 @@ def search_block(
     return scores, ids
 
 
+def search_unbounded(queries: Block, vectors: Block, k: int) -> Iterator[tuple[int, int, int]]:
+    """Query id, vector id and score of each query's ``k`` best vectors, however large the scores are.
+
+    Floating-point products rule out most vectors. The rest are scored with Python's integers.
+    """
+    if not len(vectors.ids):
+        return
+    queries, vectors = queries.widened(vectors), vectors.widened(queries)
+    rounded = vectors.matrix.astype(float)
+    for query_id, query, norm in zip(*queries):
+        others = np.flatnonzero(vectors.ids != query_id)
+        if len(others) > k:
+            rough, error = (rounded @ query)[others], norm * vectors.norms[others] * _SLACK
+            others = others[rough + error >= np.partition(rough - error, -k)[-k]]
+        scores = vectors.matrix[others].astype(object) @ query.astype(object)
+        for negated, vec_id in sorted(zip(-scores, vectors.ids[others]))[:k]:
+            yield query_id, vec_id, -negated
+
+
 def _search_bucket(queries: Block, bucket: Block, floors: np.ndarray) -> tuple[np.ndarray, ...]:
     """Query row, bucket row and product of all pairs that reach the query's floor."""
     needed_norms = np.maximum(floors, 0) / np.maximum(queries.norms, 1) * (1 - _SLACK)

@@ -8,17 +8,19 @@ leaves less work. The products of the remaining vectors are computed exactly.
 Neither side is broadcast or collected. Both are cut into blocks, and a task searches one block with another.
 """
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
-from transitloom.llm.bucket_search import NO_FLOOR, Block, search_block
+from transitloom.llm.bucket_search import LONG_NORM, NO_FLOOR, Block, search_block, search_unbounded
 from transitloom.workspace import stage, stage_measured
 
-# No product of two vectors shorter than this overflows 64 bits.
-_MAX_NORM = 3e9
+# An inner product is `carry` times 2**64 plus `score`.
+_FOUND = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.int64(), "carry": pa.decimal128(38)})
 
-# Lengths within a band differ by less than this factor, so there are under a hundred bands.
+# Lengths within a band differ by less than this factor, so there are a few hundred bands at most.
 _BAND_FACTOR = 1.25
 
 # Every query is first searched among this many of the longest vectors, which gives its first threshold.
@@ -26,8 +28,9 @@ _SEED_VECTORS = 1024
 
 
 def quantize(vector: Column | str, scale: int) -> Column:
-    """Each component times ``scale``, rounded down; null for a component that is null or not finite."""
-    return F.transform(vector, lambda x: F.when(F.abs(x) < float("inf"), F.floor(x.cast("double") * scale)))
+    """Each component times ``scale``, rounded down; null where that is no 64-bit integer."""
+    scaled = F.transform(vector, lambda x: x.cast("double") * scale)
+    return F.transform(scaled, lambda x: F.when((x >= -(2.0**63)) & (x < 2.0**63), F.floor(x)))
 
 
 def top_inner_products(queries: DataFrame, vectors: DataFrame, k: int, block_rows: int = 8192) -> DataFrame:
@@ -35,19 +38,22 @@ def top_inner_products(queries: DataFrame, vectors: DataFrame, k: int, block_row
 
     Both inputs have ``vec_id`` and an integer array ``vector``. A query is never matched with its own id, and
     ties go to the smaller id. A shorter vector counts as padded with zeros. A row takes no part if its id, its
-    vector or a component is null, or if it is so long that a score could overflow 64 bits. Rows with one id
-    count once.
+    vector or a component is null. Rows with one id count once. A score that does not fit 64 bits is ranked by its
+    exact value and given as null.
     """
     vectors = stage(_usable(vectors))
     band = F.floor(F.log(_BAND_FACTOR, F.greatest("norm", F.lit(0.5)))).alias("band")
     bands = vectors.groupBy(band).agg(F.max("norm").alias("longest"), F.ceil(F.count("*") / block_rows).alias("parts"))
     bands = bands.collect()
-    seeds = vectors.orderBy(F.desc("norm"), "vec_id").limit(_SEED_VECTORS + k).toArrow()
+    seeds = vectors.where(F.col("norm") < LONG_NORM)
+    seeds = seeds.orderBy(F.desc("norm"), "vec_id").limit(_SEED_VECTORS + k).toArrow()
 
     @F.arrow_udf("BIGINT")
     def seed_floor(ids: pa.Array, components: pa.Array) -> pa.Array:
-        scores, _ = search_block(Block.of(pa.table({"vec_id": ids, "vector": components})), Block.of(seeds), k)
-        return pa.array(scores[:, -1])
+        block = Block.of(pa.table({"vec_id": ids, "vector": components}))
+        floors, short = np.full(len(ids), NO_FLOOR), block.norms < LONG_NORM
+        floors[short] = search_block(block.take(short), Block.of(seeds), k)[0][:, -1]
+        return pa.array(floors)
 
     seeded = _usable(queries).withColumn("floor", seed_floor("vec_id", "vector"))
     needed_norm = F.when(F.col("floor") > 0, F.col("floor") / F.col("norm") * (1 - 1e-9)).otherwise(0)
@@ -70,25 +76,36 @@ def top_inner_products(queries: DataFrame, vectors: DataFrame, k: int, block_row
     )
 
     def search(asked: pa.Table, offered: pa.Table) -> pa.Table:
-        block = Block.of(asked)
-        scores, ids = search_block(block, Block.of(offered), k, asked["floor"].to_numpy())
-        found = scores > NO_FLOOR
-        return pa.table({"query_id": block.ids[found.nonzero()[0]], "vec_id": ids[found], "score": scores[found]})
+        return _search_tile(Block.of(asked), Block.of(offered), k, asked["floor"].to_numpy())
 
     tile = ("band", "part", "query_block")
     found = query_side.groupBy(*tile).cogroup(vector_side.groupBy(*tile))
-    rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
+    rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("carry"), F.desc("score"), "vec_id"))
     return (
-        found.applyInArrow(search, "query_id BIGINT, vec_id BIGINT, score BIGINT")
-        .select("query_id", rank.alias("rank"), "vec_id", "score")
+        found.applyInArrow(search, from_arrow_schema(_FOUND))
+        .select("query_id", rank.alias("rank"), "vec_id", F.when(F.col("carry") == 0, F.col("score")).alias("score"))
         .where(F.col("rank") <= k)
     )
 
 
+def _search_tile(queries: Block, vectors: Block, k: int, floors: np.ndarray) -> pa.Table:
+    """Each query's best vectors: by buckets where both are short, and without a bound on scores otherwise."""
+    short, short_vectors = queries.norms < LONG_NORM, vectors.norms < LONG_NORM
+    scores, ids = search_block(queries.take(short), vectors.take(short_vectors), k, floors[short])
+    found = scores > NO_FLOOR
+    columns = [queries.ids[short][found.nonzero()[0]], ids[found], scores[found], np.zeros(found.sum(), np.int64)]
+    rows = []
+    for asked, offered in ((queries.take(short), vectors.take(~short_vectors)), (queries.take(~short), vectors)):
+        for query_id, vec_id, score in search_unbounded(asked, offered, k):
+            carry = (score + 2**63) >> 64
+            rows.append({"query_id": query_id, "vec_id": vec_id, "score": score - (carry << 64), "carry": carry})
+    return pa.concat_tables([pa.table(columns, _FOUND.names).cast(_FOUND), pa.Table.from_pylist(rows, _FOUND)])
+
+
 def _usable(rows: DataFrame) -> DataFrame:
     norm = F.sqrt(F.aggregate("vector", F.lit(0.0), lambda total, x: total + x.cast("double") * x))
     typed = rows.select(F.col("vec_id").cast("long"), F.col("vector").cast("array<long>"))
-    usable = typed.where(F.col("vec_id").isNotNull() & (norm < _MAX_NORM))
+    usable = typed.where(F.col("vec_id").isNotNull() & norm.isNotNull())
     return usable.groupBy("vec_id").agg(F.max("vector").alias("vector")).withColumn("norm", norm)
 
 
