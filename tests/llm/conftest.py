@@ -5,6 +5,7 @@ import os
 import pytest
 
 from tests.llm.support import Corpus
+from transitloom.llm.signature_forest import SignatureForest
 
 
 @pytest.fixture(scope="session")
@@ -22,3 +23,16 @@ def scattered(settings):
             "spark.sql.execution.arrow.maxRecordsPerBatch": "17",
         }
     )
+
+
+@pytest.fixture
+def tree_blocks(monkeypatch):
+    """The sizes of all blocks of sets that are shuffled to signature trees during a test."""
+    sizes, traverse = [], SignatureForest._traverse
+
+    def counting(forest, blocks, spanning):
+        sizes.extend(row["count"] for row in blocks.groupBy("room", "block").count().collect())
+        return traverse(forest, blocks, spanning)
+
+    monkeypatch.setattr(SignatureForest, "_traverse", counting)
+    return sizes

@@ -41,8 +41,8 @@ def shingles_of(words):
     return {tuple(folded[start : start + 5]) for start in range(max(len(words) - 4, 1))} - {()}
 
 
-def similar(one, other):
-    return bool(one) and 100 * len(one & other) >= 75 * len(one | other)
+def similar(one, other, percent=75):
+    return bool(one) and 100 * len(one & other) >= percent * len(one | other)
 
 
 def fresh_words(seed, count):
@@ -55,6 +55,13 @@ def edited(words, *places):
     return [f"{word}-edited" if place in places else word for place, word in enumerate(words)]
 
 
+def form_letters(count, runs, run_words, fillers=40):
+    """Made-up texts of fixed runs of words, each followed by one of a few fillers."""
+    chance, fixed = random.Random(11), [fresh_words(("run", n), run_words) for n in range(runs)]
+    choices = fresh_words("fillers", fillers)
+    return [[word for run in fixed for word in (*run, chance.choice(choices))] for _ in range(count)]
+
+
 def documents(spark, texts):
     """Texts, or lists of words, as documents with ids from 0."""
     rows = [(doc_id, " ".join(text) if isinstance(text, list) else text) for doc_id, text in enumerate(texts)]

@@ -3,7 +3,7 @@
 _WORDS = r"regexp_extract_all(coalesce({}, ''), '[^\x20\x09-\x0D]+')"
 _LOWER_TEXT = "translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz')"
 
-NEAR_DUPLICATE_GROUPS = f"""
+_REACHED = f"""
 WITH RECURSIVE
 words AS (SELECT doc_id, {_WORDS.format(_LOWER_TEXT)} AS words FROM documents),
 shingles AS (
@@ -18,20 +18,32 @@ shared AS (
     GROUP BY ALL
 ),
 links AS MATERIALIZED (
-    SELECT shared.doc_id, other_id
+    SELECT shared.doc_id, other_id, shared.size = greatest(one.size, other.size) AS is_copy
     FROM shared JOIN sizes one ON one.doc_id = shared.doc_id JOIN sizes other ON other.doc_id = other_id
-    WHERE 100 * shared.size >= 75 * (one.size + other.size - shared.size)
+    WHERE 100 * shared.size >= {{percent}} * (one.size + other.size - shared.size)
 ),
 reached(doc_id, other_id) AS (
     SELECT doc_id, doc_id FROM sizes
     UNION
     SELECT reached.doc_id, links.other_id FROM reached JOIN links ON links.doc_id = reached.other_id
 )
+"""
+
+NEAR_DUPLICATE_GROUPS = f"""
+{_REACHED.format(percent=75)}
 SELECT doc_id, size AS n_shingles, min(other_id) AS component_id, doc_id = min(other_id) AS kept
 FROM sizes JOIN reached USING (doc_id)
 GROUP BY doc_id, size
 """
 
+JACCARD_GROUPS = f"""
+{_REACHED.format(percent=80)},
+copies AS (SELECT doc_id, min(other_id) AS copy_id FROM links WHERE is_copy GROUP BY doc_id)
+SELECT doc_id, size AS n_shingles, min(other_id) AS component_id, least(doc_id, copy_id) AS class_id
+FROM sizes JOIN reached USING (doc_id) LEFT JOIN copies USING (doc_id)
+GROUP BY doc_id, size, copy_id
+"""
+
 TEXT_COUNTS = rf"""
 WITH words AS (SELECT doc_id, coalesce(text, '') AS text, {_WORDS.format("text")} AS words FROM documents),
 phrases AS (

@@ -36,6 +36,12 @@ def connected_components(links: DataFrame, task_links: int = _FOREST_NODES // 2)
         )
 
 
+def with_root(rows: DataFrame, roots: DataFrame, node: str, name: str) -> DataFrame:
+    """Set the column ``name`` to the root of the column ``node`` in some `connected_components`."""
+    joined = rows.join(roots.toDF(node, "root"), node, "left")
+    return joined.withColumn(name, F.coalesce("root", node)).drop("root")
+
+
 def _local_forests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     parents: dict[int, int] = {}
 
