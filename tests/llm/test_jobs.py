@@ -1,5 +1,6 @@
 """Every corpus job and the pipeline, on sample tables, on odd rows and on empty tables."""
 
+import hashlib
 import zlib
 from collections import Counter
 from concurrent.futures import ThreadPoolExecutor
@@ -10,9 +11,11 @@ import pytest
 
 import corpus_pipeline
 from tests.llm.support import ODD_TEXTS, fresh_words, words_of, write_corpus
+from tests.llm.test_alignment import aligned_by_brute_force
 from tests.llm.test_mixing import assert_targets_are_met
 from tests.llm.test_packing import assert_valid_packing
 from tests.llm.test_passages import assert_no_stretch_stands_twice
+from tests.llm.test_whitening import assert_whitened
 from tests.support import Record, assert_rows, collect
 from transitloom.llm import jobs, jobs_sql
 from transitloom.llm.recipe import SEQUENCE_COSTS
@@ -30,6 +33,9 @@ JOBS = (
     jobs.web_archive,
     jobs.token_counts,
     jobs.languages,
+    jobs.token_alignment,
+    jobs.jaccard_groups,
+    jobs.whitened_embeddings,
 )
 
 
@@ -76,6 +82,7 @@ def kept_share(rows, doc_ids):
         pytest.param(jobs.near_duplicates, jobs_sql.NEAR_DUPLICATE_GROUPS, id="near_duplicates"),
         pytest.param(jobs.nearest_vectors, jobs_sql.TOP_INNER_PRODUCTS, id="nearest_vectors"),
         pytest.param(jobs.web_archive, jobs_sql.CAPTURE_HISTORIES, id="web_archive"),
+        pytest.param(jobs.jaccard_groups, jobs_sql.JACCARD_GROUPS, id="jaccard_groups"),
     ],
 )
 def test_job_equals_its_sql(case, job, query):
@@ -119,6 +126,20 @@ def test_scanned_counts_equal_the_tokenizers(case):
     assert sorted(row.key("doc_id", "n_tokens") for row in results[jobs.token_counts].result()) == sorted(expected)
 
 
+def test_alignments_equal_those_of_whole_texts_token_by_token(case):
+    tables, results = case
+    expected = [
+        row.without("groups").plus(groups_sha256=row.groups and hashlib.sha256(row.groups.encode()).hexdigest())
+        for row in aligned_by_brute_force(texts_of(tables).items())
+    ]
+    assert sorted(results[jobs.token_alignment].result(), key=lambda row: row.doc_id) == expected
+
+
+def test_whitened_embeddings_equal_those_of_one_dense_matrix(case):
+    tables, results = case
+    assert_whitened(results[jobs.whitened_embeddings].result(), [row.values() for row in tables.rows("embeddings")])
+
+
 @pytest.mark.parametrize("job, chance", [(jobs.quality_grades, "tail_probability"), (jobs.languages, "score")])
 def test_every_document_gets_a_probability(case, job, chance):
     tables, results = case

@@ -3,7 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from transitloom.llm import vectors
+from transitloom.llm.alignment import AlignedCorpus
 from transitloom.llm.capture_index import capture_histories, capture_index
+from transitloom.llm.jaccard_join import jaccard_components
 from transitloom.llm.language_id import fit_language_model, identify_languages, read_vocabulary
 from transitloom.llm.near_duplicates import near_duplicate_groups
 from transitloom.llm.packing import pack_documents
@@ -14,8 +17,10 @@ from transitloom.llm.tables import read_table
 from transitloom.llm.token_files import scan_token_files, write_token_files
 from transitloom.llm.tokenizer import Tokenizer, vocabulary_path
 from transitloom.llm.top_products import quantize, top_inner_products
+from transitloom.llm.vocabularies import ByteLevelVocabulary, SentencePieceVocabulary
 from transitloom.llm.warc import read_archives, write_archives
-from transitloom.llm.words import word_count
+from transitloom.llm.whitening import Whitening
+from transitloom.llm.words import Similarity, word_count
 from transitloom.workspace import Output, stage
 
 
@@ -63,8 +68,8 @@ def nearest_vectors(spark: SparkSession, tables: str, k: int = 5, query_step: in
 
     Components are rounded down to 256ths first, which makes every score an exact integer.
     """
-    vectors = read_table(spark, tables, "embeddings").select("vec_id", quantize("embedding", 256).alias("vector"))
-    return top_inner_products(vectors.where(F.col("vec_id") % query_step == 0), vectors, k)
+    rows = read_table(spark, tables, "embeddings").select("vec_id", quantize("embedding", 256).alias("vector"))
+    return top_inner_products(rows.where(F.col("vec_id") % query_step == 0), rows, k)
 
 
 def web_archive(
@@ -100,3 +105,39 @@ def languages(spark: SparkSession, tables: str, vocabulary: str = "piece_bpe_32k
     docs = docs.withColumn("held_out", (F.crc32(F.col("doc_id").cast("string")) % 4).eqNullSafe(2))
     model = fit_language_model(docs.where(~F.col("held_out")), read_vocabulary(vocabulary_path(vocabulary)))
     return identify_languages(docs, model).select("doc_id", "held_out", "lang_pred", "score")
+
+
+def token_alignment(
+    spark: SparkSession, tables: str, byte_level: str = "byte_bpe_50k.json", pieces: str = "piece_bpe_32k.model"
+) -> DataFrame:
+    """Align each document's byte-level tokens with its SentencePiece tokens, and score the links by the corpus."""
+    a, b = ByteLevelVocabulary(vocabulary_path(byte_level)), SentencePieceVocabulary(vocabulary_path(pieces))
+    corpus = AlignedCorpus(read_table(spark, tables, "documents"), a, b)
+    digest = F.when(F.col("n_groups") > 0, F.sha2("groups", 256)).otherwise("")
+    scored = corpus.groups().withColumn("groups_sha256", digest).drop("groups").join(corpus.link_scores(), "row")
+    return scored.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
+
+
+def jaccard_groups(spark: SparkSession, tables: str, percent: int = 80) -> DataFrame:
+    """Group the documents whose five-word shingles agree by ``percent`` or more, by a join that misses no link."""
+    return jaccard_components(read_table(spark, tables, "documents"), Similarity(percent=percent))
+
+
+def whitened_embeddings(spark: SparkSession, tables: str, components: int = 4) -> DataFrame:
+    """Each embedding's first principal components, scaled to variance 1: one row per embedding and component.
+
+    Embeddings are rounded down to 256ths first. ``deviation`` is their exact squared distance from the mean times
+    ``n`` squared, and ``identity_error`` says how far the whitened covariance is from the identity.
+    """
+    rows = read_table(spark, tables, "embeddings").select("vec_id", vectors.quantize("embedding", 256).alias("vector"))
+    model = Whitening(rows, components)
+    whitened = model.apply(rows.withColumn("deviation", model.deviation(F.col("vector"))))
+    return whitened.select("vec_id", "deviation", F.posexplode("whitened").alias("place", "whitened")).select(
+        "vec_id",
+        (F.col("place") + 1).alias("component"),
+        F.lit(model.n).cast("long").alias("n"),
+        "deviation",
+        "whitened",
+        F.lit(model.explained).cast("array<double>")[F.col("place")].alias("explained"),
+        F.lit(model.identity_error()).alias("identity_error"),
+    )
