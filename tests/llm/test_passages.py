@@ -8,10 +8,11 @@ from hypothesis import example, given
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from tests.llm.support import ODD_TEXTS, documents, edited, fresh_words, shingles_of, similar, words_of
+from tests.llm.support import ODD_TEXTS, documents, edited, form_letters, fresh_words, shingles_of, similar, words_of
 from tests.support import collect
+from transitloom.llm import excerpt_search
 from transitloom.llm.compact_windows import compact_windows
-from transitloom.llm.passages import remove_repeated_passages
+from transitloom.llm.passages import remove_repeated_passages, repeated_spans
 
 
 def stretches(words):
@@ -122,7 +123,41 @@ def test_near_repeats_among_common_sentences_are_all_found(spark):
     assert all(expected[-20:])
     for row in collect(remove_repeated_passages(documents(spark, texts))):
         removed = {place for first, stop in word_spans(row) for place in range(first, stop)}
-        assert removed >= expected[row.doc_id]
+        assert removed == expected[row.doc_id]
+
+
+@pytest.fixture
+def shuffled_excerpts(monkeypatch):
+    """The sizes of all blocks in which the search of excerpts gathers texts during a test."""
+    sizes, blocks = [], excerpt_search._blocks
+
+    def counting(*turn):
+        gathered = blocks(*turn)
+        sizes.extend(row["count"] for row in gathered.groupBy("block").count().collect())
+        return gathered
+
+    monkeypatch.setattr(excerpt_search, "_blocks", counting)
+    return sizes
+
+
+def test_form_letters_and_near_copies_lose_no_word_between_small_blocks(spark, monkeypatch):
+    monkeypatch.setattr(excerpt_search, "_TURN_GROWTH", 4)
+    monkeypatch.setattr(excerpt_search, "_BLOCK_EXCERPTS", 3)
+    chance, base = random.Random(8), fresh_words("base", 80)
+    texts = form_letters(40, runs=6, run_words=12, fillers=5)
+    texts += [edited(base, *chance.sample(range(80), 3)) for _ in range(25)]
+    expected = list(repeated_by_brute_force(texts))
+    for row in collect(remove_repeated_passages(documents(spark, texts))):
+        assert {place for first, stop in word_spans(row) for place in range(first, stop)} == expected[row.doc_id]
+
+
+def test_the_shuffled_excerpts_grow_like_the_corpus_and_not_like_its_pairs(spark, shuffled_excerpts):
+    chance, base, work = random.Random(9), fresh_words("base", 150), []
+    for count in (400, 1600):
+        near_copies = [[f"own{n}" if chance.random() < 0.03 else word for word in base] for n in range(count)]
+        repeated_spans(documents(spark, form_letters(count, runs=10, run_words=14) + near_copies))
+        work.append(sum(shuffled_excerpts) - sum(work))
+    assert work[1] < 1.5 * 4 * work[0] and max(shuffled_excerpts) < 600, work
 
 
 def test_repeated_rows_missing_ids_and_clashing_columns(spark):

@@ -101,7 +101,7 @@ def repeated_words(tokens: np.ndarray, source: np.ndarray, rule: PassageRule) ->
 
     A stretch repeats if the source holds it verbatim, or if its shingle set is similar to that of the source
     stretch it lines up with. It then counts from its first to its last shingle that the source has too, so
-    that the words around a copied passage stay.
+    that the words around a copied passage stay. If the lined-up stretch lacks one of those two, it stays undecided.
     """
     width = rule.tokens
     size = len(tokens) + rule.words - width
@@ -114,7 +114,8 @@ def repeated_words(tokens: np.ndarray, source: np.ndarray, rule: PassageRule) ->
         return np.zeros(size, bool)
 
     repeats = _look_up(run_hashes(tokens, width)[starts], run_hashes(source, width))[1]
-    shifts = places - np.arange(len(tokens))
+    shifts, shared_at = places - np.arange(len(tokens)), np.flatnonzero(shared)
+    firsts, lasts = shared_at[shared_before[starts]], shared_at[shared_before[starts + width] - 1]
     edited = np.flatnonzero(~repeats)
     for done in range(0, len(edited), _STRETCHES_AT_ONCE):
         block = edited[done : done + _STRETCHES_AT_ONCE]
@@ -122,11 +123,9 @@ def repeated_words(tokens: np.ndarray, source: np.ndarray, rule: PassageRule) ->
         ours = sliding_window_view(tokens, width)[starts[block]]
         theirs = sliding_window_view(source, width)[np.clip(starts[block] + usual_shift, 0, len(source) - width)]
         one, other, union = (_distinct_per_row(sets) for sets in (ours, theirs, np.hstack([ours, theirs])))
-        repeats[block] = rule.similarity.holds(one + other - union, one, other)
-
-    starts, shared_at = starts[repeats], np.flatnonzero(shared)
-    firsts, lasts = shared_at[shared_before[starts]], shared_at[shared_before[starts + width] - 1]
-    return coverage(firsts, lasts + rule.similarity.shingle_words, size) > 0
+        has_first, has_last = ((theirs == tokens[ends[block], None]).any(axis=1) for ends in (firsts, lasts))
+        repeats[block] = rule.similarity.holds(one + other - union, one, other) & has_first & has_last
+    return coverage(firsts[repeats], lasts[repeats] + rule.similarity.shingle_words, size) > 0
 
 
 def _look_up(values: np.ndarray, among: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

@@ -2,8 +2,10 @@
 
 1. Identical excerpts count once as a source, under their smallest document id.
 2. The shingles of the sources are counted, and each unsettled excerpt picks its rarest ones: `choose_probes`.
-3. A probe meets all earlier holders of its shingle, in ever larger turns, until it has no word left to gain. Many
-   near copies of a passage so settle each other in the first turns, without their pairs being formed.
+3. Probed shingles with the same holders make one room. Its excerpts and sources meet in bounded blocks, which
+   return only spans. No pair of them is ever a row.
+4. A crowded room offers its sources in ever larger turns, and a probe leaves once it has no word left to gain. A
+   probe of a common shingle answers only for words that common shingles could gain, so it leaves early.
 """
 
 from collections.abc import Iterator
@@ -11,13 +13,12 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from transitloom.llm.arrays import changes, chunks, coverage, mix, owners, run_hashes, text_bytes
 from transitloom.llm.compact_windows import PassageRule
-from transitloom.llm.stretch_sets import choose_probes, distinct_counts, least_before, similar_words
+from transitloom.llm.stretch_sets import SourceLot, choose_probes, distinct_counts, least_before
 from transitloom.llm.words import Words, equal_runs
 from transitloom.partitioning import fan_out, never_broadcast
 from transitloom.workspace import stage, stage_lookup, stage_measured
@@ -31,6 +32,9 @@ _PROBES = "shingle BIGINT, holders BIGINT, max_size BIGINT, low BIGINT, high BIG
 # A turn takes about this many times as many holders of a shingle as all turns before it.
 _TURN_GROWTH = 16
 
+# A block holds up to about this many sources, and as many excerpts that are compared with them.
+_BLOCK_EXCERPTS = 256
+
 
 def complete_spans(spans: DataFrame, excerpts: DataFrame, rule: PassageRule) -> DataFrame:
     """The known `SPANS`, united with everything else that the excerpts repeat of earlier documents' excerpts.
@@ -48,26 +52,15 @@ def complete_spans(spans: DataFrame, excerpts: DataFrame, rule: PassageRule) ->
     if not waiting:
         return _united(spans)
 
-    lot = F.pmod("source", F.lit(2**32)) / 2**32 * F.col("holders")
-    probed = holdings.join(stage_lookup(probes.select("shingle", "holders").distinct()), "shingle")
-    probed = stage(probed.select("shingle", "size", "source", "source_id", lot.alias("lot")))
+    probes, seats = _rooms(probes, holdings, rule)
     done, limit = 0, _TURN_GROWTH
     while waiting:
-        pairs = (
-            probes.join(probed.where((F.col("lot") >= done) & (F.col("lot") < limit)), "shingle")
-            .where((F.col("source_id") < F.col("doc_id")) & (F.col("size") <= F.col("max_size")))
-            .select("excerpt", "source")
-        )
-        cases = (
-            stage_lookup(pairs.distinct())
-            .join(sources.select("source", F.col("text").alias("source_text")), "source")
-            .join(unsettled, "excerpt")
-        )
-        found = fan_out(cases, "excerpt", "source").mapInArrow(partial(_compare, rule), SPANS)
-        spans = stage(_united(spans.unionByName(found.distinct())))
-        gained = (F.col("span_id") == F.col("doc_id")) & F.expr("first_word <= low AND high <= stop_word")
-        probes = probes.where(F.col("holders") > limit).join(spans.withColumnRenamed("doc_id", "span_id"), gained, "anti")
-        probes, waiting = stage_measured(probes, F.count("*"))
+        blocks = _blocks(probes, seats, range(done, limit), unsettled, sources)
+        gathered = fan_out(blocks, "block").sortWithinPartitions("block", F.col("repeated").isNotNull(), "doc_id")
+        spans = stage(_united(spans.unionByName(gathered.mapInArrow(partial(_compare, rule), SPANS).distinct())))
+        gained = F.expr("span_id = doc_id AND first_word <= low AND high <= stop_word")
+        left = probes.where(F.col("holders") > limit).join(spans.withColumnRenamed("doc_id", "span_id"), gained, "anti")
+        probes, waiting = stage_measured(left, F.count("*"))
         done, limit = limit, limit * _TURN_GROWTH
     return spans
 
@@ -117,6 +110,46 @@ def _with_counts(unsettled: DataFrame, holdings: DataFrame, rule: PassageRule) -
     )
 
 
+def _rooms(probes: DataFrame, holdings: DataFrame, rule: PassageRule) -> tuple[DataFrame, DataFrame]:
+    """The probes with their ``room``, and each source's seats, at a random ``place`` below the room's ``holders``.
+
+    A probe that only a stretch with repeated shingles could match has a room of its own, with just such sources.
+    """
+    key = ["shingle", "narrow"]
+    probes = probes.drop("holders").withColumn("narrow", F.col("max_size") < rule.tokens)
+    wanted = probes.groupBy(*key).agg(F.max("max_size").alias("max_size"), F.max("doc_id").alias("last_id"))
+    probed = holdings.join(stage_lookup(wanted), "shingle").where("size <= max_size AND source_id < last_id")
+    probed = stage(probed.select(*key, "size", "source"))
+    rooms = stage_lookup(probed.groupBy(*key).agg(F.bit_xor("source").alias("room"), F.count("*").alias("holders")))
+    place = (F.pmod("source", F.lit(2**32)) / 2**32 * F.col("holders")).alias("place")
+    seats = probed.join(rooms, key).groupBy("room", "source", place).agg(F.min("size").alias("size"))
+    return stage(probes.join(rooms, key).select("room", "holders", "low", "high", "excerpt", "doc_id")), stage(seats)
+
+
+def _blocks(probes: DataFrame, seats: DataFrame, places: range, unsettled: DataFrame, sources: DataFrame) -> DataFrame:
+    """One turn: a ``block`` has one lot of the sources at these places, and one shift of the excerpts that ask."""
+    askers = probes.select("room", "holders", "excerpt").distinct()
+    shifts = stage_lookup(askers.groupBy("room").agg(F.ceil(F.count("*") / _BLOCK_EXCERPTS).alias("shifts")))
+    last_lot = F.floor((F.least("holders", F.lit(places.stop)) - 1) / _BLOCK_EXCERPTS)
+    block = F.xxhash64("room", "lot", "shift").alias("block")
+    asking = (
+        askers.join(shifts, "room")
+        .withColumn("lot", F.explode(F.sequence(F.lit(places.start // _BLOCK_EXCERPTS).cast("long"), last_lot)))
+        .withColumn("shift", F.pmod("excerpt", "shifts"))
+        .join(never_broadcast(unsettled), "excerpt")
+        .select(block, "doc_id", "start", "first_word", "text", "repeated")
+    )
+    offered = (
+        seats.where((F.col("place") >= places.start) & (F.col("place") < places.stop))
+        .join(shifts, "room")
+        .withColumn("lot", F.floor(F.col("place") / _BLOCK_EXCERPTS))
+        .withColumn("shift", F.explode(F.sequence(F.lit(0).cast("long"), F.col("shifts") - 1)))
+        .join(never_broadcast(sources), "source")
+        .select(block, F.col("source_id").alias("doc_id"), "size", "text")
+    )
+    return asking.unionByName(offered, allowMissingColumns=True).fillna(0, ["start", "first_word"])
+
+
 def _shingled(texts: pa.Array, rule: PassageRule) -> tuple[Words, np.ndarray, np.ndarray]:
     """The words of the texts, and for each word the shingle that it begins and the number of its text."""
     words = Words(texts)
@@ -176,7 +209,8 @@ def _probes(rule: PassageRule, batches: Iterator[pa.RecordBatch]) -> Iterator[pa
         for row in np.unique(rows[hopeful]):
             first, stop = words.bounds[row : row + 2]
             own, shift = slice(first, stop - rule.similarity.shingle_words + 1), chunk["first_word"][row].as_py()
-            at, max_sizes, lows, highs = choose_probes(tokens[own], repeated[first:stop], holders[own], sizes[own], rule)
+            known = repeated[first:stop]
+            at, max_sizes, lows, highs = choose_probes(tokens[own], known, holders[own], sizes[own], rule)
             probes.append([first + at, max_sizes, shift + lows, shift + highs])
         if probes:
             at, max_sizes, lows, highs = np.concatenate(probes, axis=1)
@@ -186,16 +220,17 @@ def _probes(rule: PassageRule, batches: Iterator[pa.RecordBatch]) -> Iterator[pa
 
 
 def _compare(rule: PassageRule, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The spans in which each ``text`` repeats its ``source_text``."""
-    overhang = rule.similarity.shingle_words - 1
+    """The further spans that excerpts repeat of their block's sources, which come before them, in order of id."""
+    overhang, lot_block, lot = rule.similarity.shingle_words - 1, None, None
     for chunk in (batch[rows] for batch in batches for rows in chunks(batch["text"])):
-        words, tokens, rows = _shingled(chunk["text"], rule)
-        sources, source_tokens, source_rows = _shingled(chunk["source_text"], rule)
-        shared = pc.is_in(tokens + rows.view(np.uint64), pa.array(source_tokens + source_rows.view(np.uint64)))
-        held = np.flatnonzero(shared.to_numpy(zero_copy_only=False))
-        repeated = np.zeros(len(words.starts), bool)
-        for row in np.unique(rows[_hopeful(_unsettled_starts(chunk, words, rule), tokens, held, rule)]):
-            first, stop = words.bounds[row : row + 2]
-            source = source_tokens[sources.bounds[row] : sources.bounds[row + 1] - overhang]
-            repeated[first:stop] = similar_words(tokens[first : stop - overhang], source, rule)
-        yield pa.record_batch(span_columns(chunk, words, *equal_runs(repeated, words.bounds)))
+        words, tokens, _ = _shingled(chunk["text"], rule)
+        gained = np.zeros(len(words.starts), bool)
+        columns = (chunk[name].to_pylist() for name in ("block", "doc_id", "size", "repeated"))
+        for first, stop, block, doc_id, size, repeated in zip(words.bounds, words.bounds[1:], *columns):
+            if block != lot_block:
+                lot_block, lot = block, SourceLot(rule)
+            if repeated is None:
+                lot.add(doc_id, tokens[first : stop - overhang], size)
+            else:
+                gained[first:stop] = lot.gains(doc_id, tokens[first : stop - overhang], np.frombuffer(repeated, bool))
+        yield pa.record_batch(span_columns(chunk, words, *equal_runs(gained, words.bounds)))

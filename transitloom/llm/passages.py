@@ -64,7 +64,9 @@ def remove_repeated_passages(docs: DataFrame, rule: PassageRule = PassageRule())
     """Every row of ``docs`` with its `repeated_spans` cut out of ``text``, plus ``spans`` and ``removed_words``.
 
     The document with the smallest id keeps a passage. All other bytes of a text stay as they are, so a null
-    text stays null, and a copy of a whole document is left blank.
+    text stays null, and a copy of a whole document is left blank. Repeated rows get equal results, and a row without
+    an id is left as it is. Other columns are kept, except those with the name of a result column. An empty table
+    gives an empty result.
     """
     as_bytes = docs.drop("spans").withColumn("text", F.col("text").cast("binary"))
     spans, text = F.coalesce("spans", F.array()), F.col("text")

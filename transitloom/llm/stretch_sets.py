@@ -1,9 +1,11 @@
 """The shingle sets of an excerpt's stretches: exact bounds and exact comparison, as done inside a task."""
 
+import bisect
+
 import numpy as np
 from numpy.lib.stride_tricks import sliding_window_view
 
-from transitloom.llm.arrays import bounds_of, changes, coverage
+from transitloom.llm.arrays import bounds_of, changes, coverage, owners
 from transitloom.llm.compact_windows import PassageRule
 
 
@@ -34,7 +36,8 @@ def choose_probes(
     stretch that must be found by it, and the first and stop word of all that such stretches could repeat.
 
     A stretch that lacks the ``r`` rarest of a set's ``n`` shingles shares ``n - r`` at most, so the rarest few
-    will do. Around a passage that is known to repeat, so will the shingles that reach out of it.
+    will do. Around a passage that is known to repeat, so will the shingles that reach out of it. A stretch that has
+    several probes is found by the rarest, so each probe answers only for what can be gained without the rarer ones.
     """
     width, shingle_words, percent = rule.tokens, rule.similarity.shingle_words, rule.similarity.percent
     standing = bounds_of(~repeated)
@@ -59,9 +62,58 @@ def choose_probes(
     max_sizes[by_fringe] = fringes[by_fringe] * max_sizes[by_fringe].max(1, keepdims=True)
 
     chosen = np.flatnonzero(max_sizes.any(0))
-    users = max_sizes[:, chosen] > 0
-    first_words = np.where(users, firsts[starts, None], len(repeated)).min(0)
-    return places[chosen], max_sizes[:, chosen].max(0), first_words, (users * stops[starts, None]).max(0)
+    probes, users = np.nonzero(max_sizes[:, chosen].T)
+    max_sizes, not_rarer = max_sizes[users, chosen[probes]], held & (ranks >= chosen[:, None])
+    usable = np.concatenate([not_rarer, not_rarer | (held & ~reaches_out)])
+    firsts, stops = _extents_in(usable, probes + by_fringe[users] * len(chosen), starts[users], rule)
+
+    gaining, kinds = np.flatnonzero(standing[stops] > standing[firsts]), 2 * probes + (max_sizes < width)
+    gaining = gaining[np.argsort(kinds[gaining])]
+    opens = np.flatnonzero(changes(kinds[gaining]))
+    ends = ((np.maximum, max_sizes), (np.minimum, firsts), (np.maximum, stops))
+    return places[chosen[probes[gaining[opens]]]], *(end.reduceat(values[gaining], opens) for end, values in ends)
+
+
+class SourceLot:
+    """A bounded number of source excerpts, added in order of their documents, that excerpts are compared with."""
+
+    def __init__(self, rule: PassageRule):
+        self._rule, self._ids, self._tokens, self._least_sizes = rule, [], [], []
+
+    def add(self, doc_id: int, tokens: np.ndarray, least_size: int) -> None:
+        """Add a source whose stretches of interest have ``least_size`` distinct shingles or more."""
+        self._ids.append(doc_id)
+        self._tokens.append(tokens)
+        self._least_sizes.append(least_size)
+
+    def gains(self, doc_id: int, tokens: np.ndarray, repeated: np.ndarray) -> np.ndarray:
+        """Which words of an excerpt, besides the ``repeated`` ones, repeat a source of an earlier document.
+
+        One matrix product tells how much of each stretch each source has. A source is compared stretch by stretch
+        only as long as that leaves it a word to gain.
+        """
+        earlier, known = self._tokens[: bisect.bisect_left(self._ids, doc_id)], repeated.copy()
+        if not earlier:
+            return np.zeros_like(repeated)
+        distinct, numbers = np.unique(tokens, return_inverse=True)
+        offered = np.concatenate(earlier)
+        places = np.searchsorted(distinct[:-1], offered)
+        has, found = np.zeros((len(earlier), len(distinct)), bool), distinct[places] == offered
+        has[owners(list(map(len, earlier)))[found], places[found]] = True
+
+        sets = _sets(numbers, len(distinct), self._rule.tokens).astype(np.float32)
+        shared = has.astype(np.float32) @ sets.T
+        source_sizes = np.maximum(np.array(self._least_sizes[: len(earlier)], np.float32)[:, None], shared)
+        sources, starts = np.nonzero(self._rule.similarity.holds(shared, sets.sum(1), source_sizes))
+        firsts, stops = _extents_in(has[:, numbers], sources, starts, self._rule)
+        compared = -1
+        while True:
+            standing = bounds_of(~known)
+            hopeful = np.flatnonzero((standing[stops] > standing[firsts]) & (sources > compared))
+            if not len(hopeful):
+                return known & ~repeated
+            sources, firsts, stops, compared = sources[hopeful], firsts[hopeful], stops[hopeful], sources[hopeful[0]]
+            known |= similar_words(tokens, earlier[compared], self._rule)
 
 
 def similar_words(tokens: np.ndarray, source: np.ndarray, rule: PassageRule) -> np.ndarray:
@@ -90,3 +142,10 @@ def _extents(marked: np.ndarray, shingle_words: int) -> tuple[np.ndarray, np.nda
     starts = np.arange(len(marked))
     reach = marked.shape[1] - marked[:, ::-1].argmax(1) + shingle_words - 1
     return starts + marked.argmax(1), starts + reach * marked.any(1)
+
+
+def _extents_in(marked: np.ndarray, rows: np.ndarray, starts: np.ndarray, rule: PassageRule) -> tuple[np.ndarray, ...]:
+    """`_extents` of chosen stretches, each by one row of marks for the excerpt's shingles. Each must have a mark."""
+    marked_at, marked_before, shifts = np.flatnonzero(marked), bounds_of(marked.reshape(-1)), rows * marked.shape[1]
+    firsts, stops = marked_before[shifts + starts], marked_before[shifts + starts + rule.tokens]
+    return marked_at[firsts] - shifts, marked_at[stops - 1] - shifts + rule.similarity.shingle_words
