@@ -3,18 +3,24 @@
 import functools
 import itertools
 import string
+import unicodedata
+from collections import defaultdict
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from transitloom.functions.dates import compact_date, real_date, written_date
-from transitloom.functions.urls import site_of
-from transitloom.operators.listings import LINK, classify_links, page_links, plain_anchors
-from transitloom.workspace import stage, stage_lookup
+from transitloom.operators.listings import LINK, classify_links, plain_anchors
 
 # Languages whose month and weekday names are taken from Java's locale data. On a clash the earlier one wins.
 LANGUAGES = "en fr de es it pt nl sv da nb fi pl cs sk hu ro tr el ru uk bg id ar he fa hi".split()
 
+# In these, a month may also lack its accents or be cut to any three or more letters that fit no other.
+ABBREVIATING_LANGUAGES = LANGUAGES[:4]
+
+# The German short form of March and a Spanish spelling of September, which that rule does not give.
+OTHER_MONTHS = {"mrz": 3, "setiembre": 9}
+
 # The zeros of the Arabic, Persian, Devanagari and full-width digits.
 OTHER_ZEROS = (0x0660, 0x06F0, 0x0966, 0xFF10)
 
@@ -32,82 +38,62 @@ UNITS = {
     (1, 0): "months?|mois|monat(?:en)?|mes(?:es)?",
     (12, 0): "years?|ans?|jahr(?:en)?|años?",
 }
-AGO = r"\A(?:(?:il y a|vor|hace|last) .*|.* ago)\z"
-ONE = "an?|one|last|une?|una|eine[mr]"
+BEFORE_AMOUNT = "il y a|vor|hace"
+ONE = "an?|one|une?|una|eine[mr]"
 
-# Words that may stand in front of a date, as a weekday may. Any other word makes the text a name or a sentence.
-LEAD_WORDS = "the on le den am el feed gtfs date dated published updated released stand".split()
+# Articles that may stand in front of a date, as a weekday may. Any other word makes the text a name or a sentence.
+LEAD_WORDS = "the on le den am el".split()
 
-_DAY = r"([0-9]{1,2})(?:st|nd|rd|th|er|º|\.)?"
-_MONTH = r"([\p{L}\p{M}]+)\.?"
+# A two-digit year is one of the hundred from this one on.
+FIRST_SHORT_YEAR = 1969
+
+_DAY = r"([0-9]{1,2})(?:st|nd|rd|th|er|re|ème|e|\.?[º°o])?"
+_MONTH = r"([\p{L}\p{M}]+)"
 _YEAR = r"(?:del? )?'?([0-9]{4}|[0-9]{2})"
+_GAP = "[-/., ]"
 
 # The patterns for a whole text with a month name, and the groups that hold its year, month and day.
 _NAMED_MONTH = {
-    rf"\A{_DAY}[-/ ]?(?:of |de )?{_MONTH},?[-/ ]?{_YEAR}\z": (3, 2, 1),
-    rf"\A{_MONTH}[-/ ]?(?:the )?{_DAY}(?:, ?|[-/ ]){_YEAR}\z": (3, 1, 2),
-    rf"\A([0-9]{{4}})\.?[-/ ]{_MONTH}[-/ ]{_DAY}\z": (1, 2, 3),
+    rf"\A{_DAY}{_GAP}+(?:of |de )?{_MONTH}{_GAP}*{_YEAR}\z": (3, 2, 1),
+    rf"\A([0-9]{{1,2}}){_MONTH}{_GAP}*{_YEAR}\z": (3, 2, 1),
+    rf"\A{_MONTH}{_GAP}*(?:the )?{_DAY}{_GAP}+{_YEAR}\z": (3, 1, 2),
+    rf"\A([0-9]{{4}}){_GAP}+{_MONTH}{_GAP}+{_DAY}\z": (1, 2, 3),
 }
 _YEAR_FIRST = r"\A([0-9]{4}) ?[-/.年년] ?([0-9]{1,2}) ?[-/.月월] ?([0-9]{1,2})[日일]?\z"
-_YEAR_LAST = r"\A([0-9]{1,2})([-/.]) ?([0-9]{1,2})\2 ?([0-9]{4}|[0-9]{2})\z"
+_YEAR_LAST = r"\A([0-9]{1,2}) ?[-/.] ?([0-9]{1,2}) ?[-/.] ?([0-9]{4}|[0-9]{2})\z"
 _COMPACT = r"\A(?:19|20)[0-9]{6}\z"
 _ANY_DATE = "|".join([_YEAR_LAST, _YEAR_FIRST, _COMPACT, *_NAMED_MONTH])
 _LEAD_WORD = r"\A([\p{L}\p{M}-]+)[.,:]* (?:(?:the|on|le|den) )?(.*)"
 _TIME_OF_DAY = r"(?:t|,? (?:(?:at|à|um|a las) )?)[0-9]{1,2}:[0-9]{2}(?::[0-9]{2})?(?: ?(?:[ap]m|uhr|utc|gmt|z))?"
 _TRAILER = rf"(?: [гrр])?\.?(?:{_TIME_OF_DAY})?\z"
 
-# A two-digit year is the latest that lies no more than this many years after the fetch.
-_YEARS_AHEAD = 10
-
 
 def freely_dated_links(anchors: DataFrame) -> DataFrame:
-    """The download links whose whole text is a date, with that day and the ``wording`` that gave it.
+    """The download links whose whole text is a date, but not in one of the four fixed formats.
 
-    Wordings are 'fixed', 'year_first', 'month_name', 'numeric' and 'relative' (to ``fetched_at``). Version
-    numbers and sentences are no dates, even if they contain one. A numeric date that reads both ways is
-    ``ambiguous``. It follows the unambiguous dates that the same site writes with the same separator;
-    failing those, only slashes mean month first.
+    Three numbers are read year first if the first has four digits, else month first, and failing that day first.
+    Relative wordings count back from the day of ``fetched_at``. A text that merely contains a date, or that names a
+    span of time such as "last 30 days", is none.
     """
     spark, text = anchors.sparkSession, F.col("words")
-    links = plain_anchors(anchors).where(~F.col("is_page")).withColumn("fixed", written_date(F.col("text")))
-    first, separator, second, year = (F.regexp_extract(text, _YEAR_LAST, group) for group in range(1, 5))
-    normalised = links.withColumn("words", F.when(F.col("fixed").isNull(), _plain_words(F.col("text"))))
-    readings = normalised.withColumn("words", _without_lead_word(spark, text)).select(
-        "url",
-        "pos",
-        "agency",
-        "text",
-        "link_url",
-        site_of(F.col("url")).alias("site"),
-        separator.alias("separator"),
-        "fixed",
-        _year_first(text).alias("year_first"),
-        _with_month_name(text, _calendar_names(spark, "getMonths", "getShortMonths")).alias("month_name"),
-        real_date(_full_year(year), second, first).alias("day_first"),
-        real_date(_full_year(year), first, second).alias("month_first"),
-        _relative(text, F.col("fetched_at").cast("date")).alias("relative"),
+    links = plain_anchors(anchors).where(~F.col("is_page") & written_date(F.col("text")).isNull())
+    date = F.coalesce(
+        _year_first(text),
+        _year_last(text),
+        _with_month_name(text, _month_numbers(spark)),
+        _relative(text, F.col("fetched_at").cast("date")),
     )
-    wordings = ["fixed", "year_first", "month_name", "numeric", "relative"]
-    wording = F.coalesce(*(F.when(F.col(name).isNotNull(), name) for name in wordings))
-    reads_both_ways = F.coalesce(F.col("day_first") != F.col("month_first"), F.lit(False))
-    dated = _settle_numeric_order(stage(readings)).select(
-        "url",
-        "pos",
-        "agency",
-        "text",
-        F.coalesce(*wordings).alias("link_date"),
-        "link_url",
-        wording.alias("wording"),
-        ((wording == "numeric") & reads_both_ways).alias("ambiguous"),
-    )
-    return dated.where(F.col("link_date").isNotNull())
+    plain = links.withColumn("words", _plain_words(F.col("text"))).withColumn("words", _without_lead_word(spark, text))
+    # A generator keeps the reading in one place; Spark would copy all these expressions into the filter.
+    found = F.explode_outer(F.array(date)).alias("link_date")
+    return plain.select("url", "pos", "agency", "text", found, "link_url").where(F.col("link_date").isNotNull())
 
 
 def classify_links_freely(anchors: DataFrame) -> DataFrame:
-    """`classify_links`, with all `freely_dated_links` as downloads."""
+    """`classify_links`, with all `freely_dated_links` as further downloads."""
     columns = ["url", "pos", "agency", "kind", *LINK]
     downloads = freely_dated_links(anchors).withColumn("kind", F.lit("download"))
-    return page_links(classify_links(anchors)).select(*columns).union(downloads.select(*columns))
+    return classify_links(anchors).select(*columns).union(downloads.select(*columns))
 
 
 def _plain_words(text: Column) -> Column:
@@ -119,22 +105,18 @@ def _plain_words(text: Column) -> Column:
 def _without_lead_word(spark: SparkSession, text: Column) -> Column:
     """A short weekday may look like a month, so the word goes only if a whole date follows it."""
     word, rest = (F.regexp_extract(text, _LEAD_WORD, group) for group in (1, 2))
-    is_weekday = _calendar_names(spark, "getWeekdays", "getShortWeekdays")[word].isNotNull()
+    is_weekday = _weekday_numbers(spark)[word].isNotNull()
     return F.when(rest.rlike(_ANY_DATE) & (word.isin(LEAD_WORDS) | is_weekday), rest).otherwise(text)
 
 
 def _full_year(digits: Column) -> Column:
-    latest = F.year("fetched_at") + _YEARS_AHEAD
-    nearest = latest - F.pmod(latest - digits.try_cast("int"), F.lit(100))
-    return F.when(F.length(digits) == 2, nearest.cast("string")).otherwise(digits)
+    year = FIRST_SHORT_YEAR + F.pmod(digits.try_cast("int") - FIRST_SHORT_YEAR, F.lit(100))
+    return F.when(F.length(digits) == 2, year.cast("string")).otherwise(digits)
 
 
-def _settle_numeric_order(readings: DataFrame) -> DataFrame:
-    habit = ["site", "separator"]
-    votes = readings.groupBy(*habit).agg((F.count("day_first") - F.count("month_first")).alias("lead"))
-    month_leads = (F.col("lead") < 0) | ((F.col("lead") == 0) & (F.col("separator") == "/"))
-    numeric = F.coalesce(F.when(month_leads, F.col("month_first")), "day_first", "month_first")
-    return readings.join(stage_lookup(votes), habit, "left").withColumn("numeric", numeric)
+def _year_last(text: Column) -> Column:
+    first, second, digits = (F.regexp_extract(text, _YEAR_LAST, group) for group in (1, 2, 3))
+    return F.coalesce(real_date(_full_year(digits), first, second), real_date(_full_year(digits), second, first))
 
 
 def _year_first(text: Column) -> Column:
@@ -151,25 +133,43 @@ def _with_month_name(text: Column, month_numbers: Column) -> Column:
 
 
 def _relative(text: Column, today: Column) -> Column:
+    def counted_back(unit: tuple[int, int], words: str) -> Column:
+        span = rf"([0-9]{{1,6}}|{ONE}) (?:{words})"
+        pattern = rf"\A(?:(?:{BEFORE_AMOUNT}) {span}|{span} ago)\z"
+        amount = F.coalesce(F.regexp_replace(text, pattern, "$1$2").try_cast("int"), F.lit(1))
+        date = F.date_sub(F.add_months(today, -amount * unit[0]), amount * unit[1])
+        return F.when(text.rlike(pattern), F.when(F.year(date) > 0, date))
+
     named = (F.when(text.rlike(rf"\A(?:{words})\z"), F.date_sub(today, days)) for days, words in DAYS_BACK.items())
-    amount = F.coalesce(F.regexp_extract(text, "[0-9]{1,3}", 0).try_cast("int"), F.lit(1))
-    counted = (
-        F.when(
-            text.rlike(AGO) & text.rlike(rf"(?:\A| )(?:[0-9]{{1,3}}|{ONE}) (?:{words})(?: ago)?\z"),
-            F.date_sub(F.add_months(today, -amount * months), amount * days),
-        )
-        for (months, days), words in UNITS.items()
-    )
-    return F.coalesce(*named, *counted)
+    return F.coalesce(*named, *itertools.starmap(counted_back, UNITS.items()))
 
 
-@functools.lru_cache(maxsize=2)
-def _calendar_names(spark: SparkSession, *lists: str) -> Column:
-    """A map from the names in some of Java's lists of months or weekdays, in lower case, to their places from 1."""
+@functools.lru_cache(maxsize=1)
+def _month_numbers(spark: SparkSession) -> Column:
+    fitting = defaultdict(set)
+    for name, number in _calendar_names(spark, ABBREVIATING_LANGUAGES, "getMonths").items():
+        for spelled in (name, unicodedata.normalize("NFD", name).encode("ascii", "ignore").decode()):
+            for letters in range(3, len(spelled) + 1):
+                fitting[spelled[:letters]].add(number)
+    abbreviations = {name: min(numbers) for name, numbers in fitting.items() if len(numbers) == 1}
+    return _as_map(abbreviations | _calendar_names(spark, LANGUAGES, "getMonths", "getShortMonths") | OTHER_MONTHS)
+
+
+@functools.lru_cache(maxsize=1)
+def _weekday_numbers(spark: SparkSession) -> Column:
+    return _as_map(_calendar_names(spark, LANGUAGES, "getWeekdays", "getShortWeekdays"))
+
+
+def _calendar_names(spark: SparkSession, languages: list[str], *lists: str) -> dict[str, int]:
+    """The names in some of Java's lists of months or weekdays, in lower case, with their places from 1."""
     java = spark._jvm.java
     locale, symbols_of = java.util.Locale, java.text.DateFormatSymbols
     numbers: dict[str, int] = {}
-    for symbols in (symbols_of(locale(language)) for language in LANGUAGES):
+    for symbols in (symbols_of(locale(language)) for language in languages):
         for names in (getattr(symbols, one)() for one in lists):
             numbers = {name.lower().rstrip("."): number for number, name in enumerate(names, 1) if name} | numbers
+    return numbers
+
+
+def _as_map(numbers: dict[str, int]) -> Column:
     return F.str_to_map(F.lit(",".join(f"{name}:{number}" for name, number in numbers.items())))

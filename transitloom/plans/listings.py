@@ -8,9 +8,17 @@ from pyspark.sql import functions as F
 from transitloom.operators import listings
 from transitloom.operators.crawl import crawl_report
 from transitloom.operators.free_text_dates import classify_links_freely, freely_dated_links
+from transitloom.operators.ordering import latest_fetches
+from transitloom.partitioning import spread
+from transitloom.sources.html_anchors import register_anchor_function
 from transitloom.sources.tables import has_table, read_table
 from transitloom.workspace import stage
 
+PAGE_ANCHORS = """
+SELECT page.url, anchor.pos, page.agency, anchor.href, anchor.css_class, anchor.text
+FROM {pages} AS page, LATERAL page_anchors(page.html, block_class => {block_class}) AS anchor
+"""
+
 
 def listing_anchors(spark: SparkSession, tables: str) -> DataFrame:
     """Extract the anchors from the main block of each listing page's latest fetch."""
@@ -18,6 +26,13 @@ def listing_anchors(spark: SparkSession, tables: str) -> DataFrame:
     return anchors.select("url", "pos", "agency", "href", "css_class", "text")
 
 
+def listing_block_anchors(spark: SparkSession, tables: str, block_class: str = "row") -> DataFrame:
+    """Extract the anchors of any block of each page's latest fetch, by the SQL table function ``page_anchors``."""
+    register_anchor_function(spark)
+    pages = spread(latest_fetches(read_table(spark, tables, "listing_pages"), ["url"]))
+    return spark.sql(PAGE_ANCHORS, pages=pages, block_class=block_class)
+
+
 def listing_links(
     spark: SparkSession, tables: str, start: datetime.date | None = None, end: datetime.date | None = None
 ) -> DataFrame:
@@ -33,6 +48,7 @@ def load_freely_dated_links(spark: SparkSession, tables: str) -> DataFrame:
 def listing_free_text_dates(spark: SparkSession, tables: str) -> DataFrame:
     """Recognise download links whose text is a date in any wording, language or numeric order.
 
+    Links in the four fixed formats are left out, as `listing_links` has them.
     ``source`` is 'listing_pages', or 'agency_pages' for the agencies' own sites if that table exists.
     """
 

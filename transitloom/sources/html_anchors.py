@@ -6,7 +6,8 @@ from collections.abc import Iterator
 from html.parser import HTMLParser
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from transitloom.partitioning import spread
@@ -14,6 +15,8 @@ from transitloom.partitioning import spread
 # Elements whose content is code rather than text.
 _CODE_ELEMENTS = ("script", "style")
 
+_ANCHOR = "pos INT, href STRING, css_class STRING, text STRING"
+
 
 def read_anchors(pages: DataFrame, block_class: str = "row") -> DataFrame:
     """One row per ``a`` element in the first ``div`` of each page that has the class ``block_class``.
@@ -22,7 +25,7 @@ def read_anchors(pages: DataFrame, block_class: str = "row") -> DataFrame:
     through. A page without such a block gives no rows.
     """
     carried = pages.drop("html").schema
-    added = StructType.fromDDL("pos INT, href STRING, css_class STRING, text STRING")
+    added = StructType.fromDDL(_ANCHOR)
     schema = StructType(carried.fields + added.fields)
     carried_names, names = carried.names, schema.names
 
@@ -42,6 +45,18 @@ def read_anchors(pages: DataFrame, block_class: str = "row") -> DataFrame:
     return spread(pages).mapInArrow(extract, schema)
 
 
+def register_anchor_function(spark: SparkSession, name: str = "page_anchors") -> None:
+    """Offer `read_anchors` to SQL, as in ``SELECT * FROM pages, LATERAL page_anchors(html, block_class => 'row')``."""
+
+    @F.udtf(returnType=_ANCHOR, useArrow=True)
+    class PageAnchors:
+        def eval(self, html: str | None, block_class: str = "row") -> Iterator[tuple]:
+            for pos, anchor in enumerate(_BlockAnchors(block_class).read(html or "")):
+                yield pos, *anchor
+
+    spark.udtf.register(name, PageAnchors.asDeterministic())
+
+
 class _BlockClosed(Exception):
     """Nothing after the block's end tag can matter."""
 
