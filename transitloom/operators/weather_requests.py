@@ -1,5 +1,7 @@
 """Answering requests for a station's weather history: months to fetch, the history, and its export."""
 
+from functools import cached_property
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -101,14 +103,18 @@ class RequestedWeather:
         location = F.coalesce(F.translate(name, "/", "_"), F.lit(MISSING_TEXT))
         return self.months.where(F.col("observations") > 0).groupBy("request_id").agg(location.alias("location"))
 
-    def export_lines(self) -> DataFrame:
-        """The lines of each export. Of requests that share an ``export_name``, the last one is written."""
+    @cached_property
+    def exported_months(self) -> DataFrame:
+        """The months of each export. Of requests that share an ``export_name``, the last one is written."""
         dates = (compact_text(F.col(bound)) for bound in ("start_date", "end_date"))
         name = F.concat_ws("_", "location", "station", "country_code", *dates)
         named = self.locations().join(self._requests, "request_id").groupBy(name.alias("export_name"))
-        exported = self.months.join(named.agg(F.max("request_id").alias("request_id")), "request_id")
+        return stage(self.months.join(named.agg(F.max("request_id").alias("request_id")), "request_id"))
+
+    def export_lines(self) -> DataFrame:
+        """The lines of the `exported_months`."""
         time = zoned_text(F.col("Time"), F.col("utc_offset_minutes"))
-        lines = self._history(stage(exported), "export_name")
+        lines = self._history(self.exported_months, "export_name")
         return lines.select("export_name", "position", time.alias("Time"), *FIELDS)
 
     def empty_months(self) -> DataFrame:

@@ -73,10 +73,13 @@ def weather_history(
 
 
 def weather_csv_export(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
-    """Export each request's history under ``weather_csv``, with zoned times and measures as text."""
-    root = Output(spark, output).path("weather_csv")
-    write_exports(load_requested_weather(spark, tables, as_text=True).export_lines(), root)
-    return read_exports(spark, root)
+    """Export each request's history under ``weather_csv``, with zoned times and measures as text.
+
+    Exports of the same name are replaced. Other exports of earlier runs stay in the folder, but are not returned.
+    """
+    root, requested = Output(spark, output).path("weather_csv"), load_requested_weather(spark, tables, as_text=True)
+    write_exports(requested.export_lines(), root)
+    return read_exports(spark, root, requested.exported_months)
 
 
 def weather_missing_months(spark: SparkSession, tables: str) -> DataFrame:

@@ -35,11 +35,14 @@ def write_exports(lines: DataFrame, root: str, lines_per_file: int = 1_000_000)
     writer.options(**CSV_DIALECT, emptyValue="", partitionOverwriteMode="dynamic").csv(root, mode="overwrite")
 
 
-def read_exports(spark: SparkSession, root: str) -> DataFrame:
-    """Read all exports back; ``position`` is the number of the data line within its export."""
+def read_exports(spark: SparkSession, root: str, wanted: DataFrame | None = None) -> DataFrame:
+    """Read back all exports, or those with an ``export_name`` in ``wanted``. ``position`` numbers each one's lines."""
     # Files with quoted line breaks are never split, so ids rise with the lines of each file.
     lines = spark.read.schema(_SCHEMA).options(**CSV_DIALECT, multiLine=True, lineSep="\n").csv(root)
     located = lines.select("*", "_metadata.file_name", F.monotonically_increasing_id().alias("line"))
+    if wanted is not None:
+        folders = wanted.select(to_folder_value(spark, root, F.col("export_name")).alias("export_name"))
+        located = located.join(folders, "export_name", "semi")
     ordering = Ordering(["export_name"], ["file_name", "line"])
     large_files = lines.where(F.col("_metadata.file_size") > _LINE_BYTES * max_group_rows(spark))
     exports = BySize.of(located, ordering.keys, counted=large_files)
