@@ -1,15 +1,15 @@
 """Cleaning automatic passenger counts: regular buses only, and of those only complete trips."""
 
 import operator
-from collections.abc import Iterable, Sequence
+from collections.abc import Collection, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from transitloom.operators.ordering import BySize, Ordering, Steps, first_per_key
+from transitloom.operators.ordering import BySize, Ordering, Steps, first_per_key, max_group_rows
 from transitloom.partitioning import input_bytes
-from transitloom.workspace import stage, stage_lookup
+from transitloom.workspace import stage, stage_lookup, stage_measured
 
 ROUTE_DAY = ["agency", "transit_date", "route_id"]
 TRIP = [*ROUTE_DAY, "trip_id"]
@@ -19,6 +19,9 @@ SATURATED_COUNT = 255
 
 _FAR_MORE = 10
 
+# Up to this many incoming ids are handed to the scan of the stored ones.
+_FEW_IDS = 256
+
 
 def along_trip() -> Ordering:
     """The records of a trip in the order in which the bus made them."""
@@ -48,11 +51,15 @@ def distinct_records(records: DataFrame, *columns: Column | str) -> DataFrame:
 def unseen_rows(incoming: DataFrame, stored: DataFrame) -> DataFrame:
     """The incoming rows whose record id is not stored, copies included.
 
-    Far more stored ids are first narrowed to the incoming ones, which a small batch does without a shuffle.
+    Far more stored ids are first narrowed to the incoming ones, which a small batch does without a shuffle. The
+    ids of a very small one go into the scan, where Parquet's Bloom filters skip the row groups that hold none.
     """
     known = stored.select("record_id")
     if input_bytes(stored) > _FAR_MORE * input_bytes(incoming):
-        known = stage_lookup(known.join(incoming.select("record_id").distinct(), "record_id", "semi"))
+        ids = incoming.select("record_id").distinct()
+        if len(few := ids.take(_FEW_IDS + 1)) <= _FEW_IDS:
+            known = known.where(F.col("record_id").isin([record_id for (record_id,) in few]))
+        known = stage_lookup(known.join(ids, "record_id", "semi"))
     return incoming.join(known, "record_id", "anti")
 
 
@@ -62,7 +69,7 @@ def drop_overloads(records: DataFrame) -> DataFrame:
 
 
 def complete_trips(
-    records: DataFrame,
+    records: DataFrame | BySize,
     trip_keys: Sequence[str] = tuple(TRIP),
     sequence: str = "stop_sequence",
     disrupted: str = "disrupted",
@@ -73,7 +80,6 @@ def complete_trips(
     Long trips, such as a placeholder id or a record sent in a loop, are judged by aggregation instead,
     so their rows never meet in one task.
     """
-    keyed = records.where(filled(*trip_keys))
 
     def by_sorting(rows: DataFrame) -> DataFrame:
         along = Window.partitionBy(*trip_keys).orderBy(sequence, "record_id")
@@ -91,30 +97,48 @@ def complete_trips(
         complete = stage(judged.where(F.col("status") == "complete").select(*trip_keys))
         return first_per_key(rows.join(complete, list(trip_keys), "semi"), ["record_id"], [sequence])
 
-    return BySize.of(keyed, trip_keys).map(by_sorting, by_aggregation)
+    return _by_trip_size(records, trip_keys).map(by_sorting, by_aggregation)
 
 
-def clean_trips(records: DataFrame) -> BySize:
+def clean_trips(records: DataFrame | BySize) -> BySize:
     """Drop extra buses, then incomplete trips. Long trips stay apart for steps that go along the stops.
 
     The order matters: a disrupted extra bus does not spoil its trip, but a middle stop that only an
     extra bus served leaves a hole.
     """
-    return complete_trips(drop_overloads(records))
+    return complete_trips(records.map(drop_overloads) if isinstance(records, BySize) else drop_overloads(records))
 
 
-def clean_counts(records: DataFrame) -> DataFrame:
+def clean_counts(records: DataFrame | BySize) -> DataFrame:
     """The records that `clean_trips` keeps."""
     return clean_trips(records).together()
 
 
-def per_trip(records: DataFrame, columns: Iterable[str], summarise: Steps) -> DataFrame:
+class CountedTrips:
+    """The ``trips`` of regular buses with their ``count`` of rows, staged by one scan of the trip columns.
+
+    Days, agencies and oversized trips all follow from them, so a job scans the records only once more.
+    """
+
+    def __init__(self, records: DataFrame):
+        regular = drop_overloads(records).where(filled(*TRIP))
+        is_long = F.col("count") > max_group_rows(records.sparkSession)
+        self.trips, n_long = stage_measured(regular.groupBy(*TRIP).count(), F.count_if(is_long))
+        self._records = BySize.apart(regular, TRIP, self.trips.where(is_long)) if n_long else BySize(regular)
+
+    def cleaned(self) -> DataFrame:
+        """The records that `clean_trips` keeps."""
+        return clean_counts(self._records)
+
+
+def per_trip(records: DataFrame | BySize, columns: Collection[str], summarise: Steps) -> DataFrame:
     """Aggregate some columns of each trip's distinct records; for ordinary trips both take one shuffle."""
-    keyed = records.where(filled(*TRIP)).select("record_id", *TRIP, *columns)
-    return BySize.of(keyed, TRIP).gather(TRIP).map(lambda rows: summarise(rows.distinct())).together()
+    trips = _by_trip_size(records, TRIP).map(lambda rows: rows.select("record_id", *TRIP, *columns))
+    gathered = trips if isinstance(records, BySize) else trips.gather(TRIP)
+    return gathered.map(lambda rows: summarise(rows.distinct())).together()
 
 
-def audit_trips(records: DataFrame, **measures: tuple) -> DataFrame:
+def audit_trips(records: DataFrame | BySize, **measures: tuple) -> DataFrame:
     """One row per trip with the ``status`` that says whether cleaning keeps it, and why not.
 
     Each of ``measures`` is a pair of ``F.sum``, ``F.min`` or ``F.max`` and a column name, and adds that
@@ -125,6 +149,13 @@ def audit_trips(records: DataFrame, **measures: tuple) -> DataFrame:
     return per_trip(records, needed, lambda rows: _judge_trips(rows, TRIP, *rule, measures))
 
 
+def _by_trip_size(records: DataFrame | BySize, trip_keys: Sequence[str]) -> BySize:
+    """The records that belong to a trip, with those of oversized trips apart, unless they already are."""
+    if isinstance(records, BySize):
+        return records.map(lambda rows: rows.where(filled(*trip_keys)))
+    return BySize.of(records.where(filled(*trip_keys)), trip_keys)
+
+
 def _judge_trips(
     rows: DataFrame, trip_keys: Sequence[str], regular: Column, sequence: Column, disrupted: Column, measures: dict
 ) -> DataFrame:

@@ -55,10 +55,14 @@ class BySize:
         table as ``counted`` whose groups are at least as long.
         """
         counted = rows if counted is None else counted
-        sizes = counted.groupBy(*(F.col(key).alias(f"_long_{key}") for key in keys)).count()
+        sizes = counted.groupBy(*keys).count()
         found, number = stage_measured(sizes.where(F.col("count") > max_group_rows(rows.sparkSession)), F.count("*"))
-        if not number:
-            return cls(rows)
+        return cls.apart(rows, keys, found) if number else cls(rows)
+
+    @classmethod
+    def apart(cls, rows: DataFrame, keys: Sequence[str], long_groups: DataFrame) -> "BySize":
+        """Separate the rows of groups that are known to be long."""
+        found = long_groups.select(*(F.col(key).alias(f"_long_{key}") for key in keys))
         same = reduce(operator.and_, (F.col(key).eqNullSafe(F.col(f"_long_{key}")) for key in keys))
         return cls(rows.join(found, same, "anti"), rows.join(found, same, "semi"))
 

@@ -1,5 +1,6 @@
 """Passenger counts beside the timetable that was in force when they were taken."""
 
+import copy
 from functools import cached_property
 
 from pyspark.sql import DataFrame, Window
@@ -8,7 +9,7 @@ from pyspark.sql import functions as F
 from transitloom.functions.numbers import total
 from transitloom.operators import catalog, timetable, versions
 from transitloom.operators.catalog import ARCHIVE
-from transitloom.operators.cleaning import ROUTE_DAY, TRIP
+from transitloom.operators.cleaning import ROUTE_DAY, TRIP, CountedTrips
 from transitloom.operators.ordering import first_per_key
 from transitloom.operators.timetable import SCHEDULED_TRIP, SERVICE
 from transitloom.operators.timetable_reports import operable_trips
@@ -35,6 +36,13 @@ class CountedSchedules:
         daily = versions.versions_on(days, ranges, windows)
         self.daily = stage_lookup(daily.withColumnRenamed("service_date", "transit_date"))
 
+    def on(self, days: DataFrame) -> "CountedSchedules":
+        """The same versions for only some of the counted days, so that fewer archives are unpacked."""
+        some = copy.copy(self)
+        some.daily = self.daily.join(days, COUNTED_DAY, "semi")
+        vars(some).pop("archives", None)
+        return some
+
     def in_force(self) -> DataFrame:
         """One row per counted day and ``policy`` that has a version, which is ``gtfs_file``."""
         return _per_policy(self.daily).where(F.col("gtfs_file").isNotNull())
@@ -54,16 +62,16 @@ class CountedSchedules:
         return rows.join(self.daily.select(*COUNTED_DAY, F.col("forward_file").alias("gtfs_file")), COUNTED_DAY, "left")
 
 
-def merge_with_timetable(cleaned: DataFrame, records: DataFrame, schedules: CountedSchedules) -> DataFrame:
+def merge_with_timetable(counted: CountedTrips, schedules: CountedSchedules) -> DataFrame:
     """Look up each cleaned record's version, service, planned arrival and stop, and say how well it matches.
 
-    Version and service are found once per trip of ``records``. Cleaning has partitioned its rows by trip, so
+    Version and service are found once per trip. Cleaning has partitioned its rows by trip, so
     they pick those up without a shuffle.
     """
     archives, call = schedules.archives, [*SCHEDULED_TRIP, "stop_sequence"]
     declared = timetable.declared_trips(archives).select(*SCHEDULED_TRIP, "service_id", F.lit(True).alias("declared"))
     trips, calls, stops = stage_lookups(
-        schedules.tag(records.select(*TRIP).distinct()).join(never_broadcast(declared), SCHEDULED_TRIP, "left"),
+        schedules.tag(counted.trips.select(*TRIP)).join(never_broadcast(declared), SCHEDULED_TRIP, "left"),
         first_per_key(timetable.stop_times(archives), call, ["row_no"]).select(
             *call, "row_no", "arrival_seconds", F.col("stop_id").alias("planned_stop")
         ),
@@ -79,7 +87,8 @@ def merge_with_timetable(cleaned: DataFrame, records: DataFrame, schedules: Coun
     own = ["record_id", *COUNTED_DAY, "trip_id", "stop_sequence", "stop_id", "gtfs_file"]
     looked_up = ["service_id", "arrival_seconds", "stop_name", "stop_lat", "stop_lon"]
     return (
-        cleaned.join(trips, TRIP, "left")
+        counted.cleaned()
+        .join(trips, TRIP, "left")
         .join(calls, call, "left")
         .join(stops, [*ARCHIVE, "stop_id"], "left")
         .select(*own, *looked_up, status.alias("match_status"))

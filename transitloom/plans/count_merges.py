@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from transitloom.operators import (
     cleaning,
+    disruptions,
     expansion,
     loads,
     punctuality,
@@ -14,7 +15,8 @@ from transitloom.operators import (
     trip_facts,
     weather_match,
 )
-from transitloom.operators.cleaning import TRIP
+from transitloom.operators.catalog import ARCHIVE
+from transitloom.operators.cleaning import TRIP, CountedTrips
 from transitloom.operators.schedule_match import COUNTED_DAY, CountedSchedules
 from transitloom.operators.versions import POLICIES
 from transitloom.operators.weather import observations, one_per_reading
@@ -30,25 +32,25 @@ def load_schedules(spark: SparkSession, tables: str, policies: tuple[str, ...] =
     return CountedSchedules(read_table(spark, tables, "apc_records"), load_archives(spark, tables), policies)
 
 
-def load_counted_readings(spark: SparkSession, tables: str) -> DataFrame:
-    """The weather readings at the stations of counted agencies. Other bodies are never parsed."""
-    agencies = read_table(spark, tables, "apc_records").select("agency").distinct()
-    stations = stage(read_table(spark, tables, "agency_directory").join(agencies, "agency").select("location_key"))
+def load_counted_readings(spark: SparkSession, tables: str, counted: DataFrame | None = None) -> DataFrame:
+    """The readings at the stations of counted agencies, or of those in ``counted``. Other bodies are never parsed."""
+    agencies = (read_table(spark, tables, "apc_records") if counted is None else counted).select("agency").distinct()
+    stations = read_table(spark, tables, "agency_directory").join(agencies, "agency", "semi")
     payloads = read_table(spark, tables, "weather_payloads").join(stations, "location_key", "semi")
     return one_per_reading(observations(payloads))
 
 
-def load_reading_spans(spark: SparkSession, tables: str) -> DataFrame:
+def load_reading_spans(spark: SparkSession, tables: str, counted: DataFrame | None = None) -> DataFrame:
     """The staged stretches of time in which each of those readings is the latest."""
     stations = read_table(spark, tables, "weather_stations")
-    return stage_lookup(weather_match.reading_spans(load_counted_readings(spark, tables), stations))
+    return stage_lookup(weather_match.reading_spans(load_counted_readings(spark, tables, counted), stations))
 
 
 def load_cleaned_with_weather(spark: SparkSession, tables: str) -> DataFrame:
     """The cleaned records with their station and the reading that was the latest when the bus arrived."""
-    cleaned, spans = concurrently(spark, lambda: load_cleaned(spark, tables), lambda: load_reading_spans(spark, tables))
-    located = weather_match.with_station(cleaned, read_table(spark, tables, "agency_directory"))
-    return weather_match.with_latest_reading(located, "arrival_time", spans)
+    counted = CountedTrips(read_table(spark, tables, "apc_records"))
+    located = weather_match.with_station(counted.cleaned(), read_table(spark, tables, "agency_directory"))
+    return weather_match.with_latest_reading(located, "arrival_time", load_reading_spans(spark, tables, counted.trips))
 
 
 def load_daily_weather(spark: SparkSession, tables: str) -> DataFrame:
@@ -66,11 +68,33 @@ def apc_feed_version(spark: SparkSession, tables: str) -> DataFrame:
 
 def apc_schedule_merge(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
     """Write ``counts_with_schedule``: cleaned counts with service, planned arrival, stop name and position."""
-    schedules, cleaned = concurrently(spark, lambda: load_schedules(spark, tables), lambda: load_cleaned(spark, tables))
-    merged = schedule_match.merge_with_timetable(cleaned, read_table(spark, tables, "apc_records"), schedules)
+    counted = CountedTrips(read_table(spark, tables, "apc_records"))
+    merged = schedule_match.merge_with_timetable(counted, CountedSchedules(counted.trips, load_archives(spark, tables)))
     return Output(spark, output).write("counts_with_schedule", merged)
 
 
+def apc_disruption_log(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
+    """Write ``disruptions``: where, why and in what weather each disrupted trip broke down, and the wait for relief."""
+    records = read_table(spark, tables, "apc_records")
+    onsets = stage_lookup(disruptions.disruption_onsets(records))
+
+    def stops_in_force() -> tuple[CountedSchedules, DataFrame]:
+        schedules = CountedSchedules(onsets, load_archives(spark, tables))
+        return schedules, stage_lookup(timetable.stops(schedules.archives))
+
+    (schedules, stops), spans, outcomes = concurrently(
+        spark,
+        stops_in_force,
+        lambda: load_reading_spans(spark, tables, onsets),
+        lambda: disruptions.with_riders_and_relief(onsets, records),
+    )
+    placed = schedules.tag(outcomes).join(stops, [*ARCHIVE, "stop_id"], "left")
+    located = weather_match.with_station(placed, read_table(spark, tables, "agency_directory"))
+    onset = ["stop_id", "remark", "started_at", "stop_lat", "stop_lon", "tempf", "precip"]
+    log = weather_match.with_latest_reading(located, "started_at", spans)
+    return Output(spark, output).write("disruptions", log.select(*TRIP, *onset, "riders", "relieved", "relief_seconds"))
+
+
 def apc_timetable_agreement(spark: SparkSession, tables: str) -> DataFrame:
     """Measure which timeline policy picks the schedule that the buses really ran."""
     schedules = load_schedules(spark, tables, POLICIES)

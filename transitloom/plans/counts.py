@@ -7,27 +7,48 @@ from transitloom.operators.ordering import BySize
 from transitloom.operators.origin_destination import origin_destination
 from transitloom.operators.road_lengths import road_distance
 from transitloom.sources.tables import read_table
+from transitloom.sources.trip_buckets import read_trip_buckets, write_trip_buckets
 from transitloom.workspace import Output
 
 
-def load_cleaned(spark: SparkSession, tables: str) -> DataFrame:
+def load_records(spark: SparkSession, tables: str, bucketed: str | None = None) -> DataFrame | BySize:
+    """The delivered records, or those of the copy by trip in the folder ``bucketed``."""
+    return read_trip_buckets(spark, bucketed) if bucketed else read_table(spark, tables, "apc_records")
+
+
+def load_cleaned(spark: SparkSession, tables: str, bucketed: str | None = None) -> DataFrame:
     """The records of the complete trips of regular buses."""
-    return cleaning.clean_counts(read_table(spark, tables, "apc_records"))
+    return cleaning.clean_counts(load_records(spark, tables, bucketed))
 
 
-def load_clean_trips(spark: SparkSession, tables: str) -> BySize:
+def load_clean_trips(spark: SparkSession, tables: str, bucketed: str | None = None) -> BySize:
     """The same records, for steps that go along each trip's stops."""
-    return cleaning.clean_trips(read_table(spark, tables, "apc_records"))
+    return cleaning.clean_trips(load_records(spark, tables, bucketed))
+
+
+def apc_clean(spark: SparkSession, tables: str, output: str | None = None, bucketed: str | None = None) -> DataFrame:
+    """Write ``clean_counts``: regular buses only, without trips that are disrupted or incomplete.
+
+    From the copy by trip in the folder ``bucketed``, this takes one scan and no shuffle.
+    """
+    return Output(spark, output).write("clean_counts", load_cleaned(spark, tables, bucketed))
+
 
+def apc_bucketed_clean(
+    spark: SparkSession, tables: str, output: str | None = None, buckets: int | None = None
+) -> DataFrame:
+    """Write ``counts_by_trip``, a copy of the distinct records bucketed and sorted by trip, and clean it.
 
-def apc_clean(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
-    """Write ``clean_counts``: regular buses only, without trips that are disrupted or incomplete."""
-    return Output(spark, output).write("clean_counts", load_cleaned(spark, tables))
+    Later jobs that go along trips take that folder as ``bucketed``, and then need no shuffle.
+    """
+    out = Output(spark, output)
+    write_trip_buckets(read_table(spark, tables, "apc_records"), out.claim("counts_by_trip"), buckets)
+    return apc_clean(spark, tables, out.folder, out.path("counts_by_trip"))
 
 
-def apc_trip_audit(spark: SparkSession, tables: str) -> DataFrame:
+def apc_trip_audit(spark: SparkSession, tables: str, bucketed: str | None = None) -> DataFrame:
     """Explain for every counted trip whether cleaning keeps it, and why not."""
-    return cleaning.audit_trips(read_table(spark, tables, "apc_records"))
+    return cleaning.audit_trips(load_records(spark, tables, bucketed))
 
 
 def apc_delivery_report(spark: SparkSession, tables: str) -> DataFrame:
@@ -71,9 +92,9 @@ def approx_service_counts(spark: SparkSession, tables: str, output: str | None =
     return ridership.service_estimates(Output(spark, output).write("service_sketches", sketches))
 
 
-def apc_trip_loads(spark: SparkSession, tables: str) -> DataFrame:
+def apc_trip_loads(spark: SparkSession, tables: str, bucketed: str | None = None) -> DataFrame:
     """Work out how many riders are on board after each stop, and where buses are over capacity."""
-    return loads.trip_loads(load_clean_trips(spark, tables))
+    return loads.trip_loads(load_clean_trips(spark, tables, bucketed))
 
 
 def apc_peak_load_points(spark: SparkSession, tables: str) -> DataFrame:

@@ -14,12 +14,15 @@ from transitloom.operators.cleaning import unseen_rows
 from transitloom.partitioning import fan_out
 from transitloom.sources.folder_names import from_folder_value, to_folder_value
 from transitloom.sources.tables import SCHEMAS, empty_table
-from transitloom.workspace import stage_measured
+from transitloom.workspace import stage, stage_measured
 
 FOLDERS = ["year", "month", "day", "route_id"]
 
 DEFAULT_FILE_ROWS = 4_000_000
 
+# With this much of a Bloom filter per record, about one absent id in a thousand passes it.
+_FILTER_BYTES_PER_ID = 2
+
 
 def select_slice(
     records: DataFrame, first: datetime.date, last: datetime.date, routes: Collection[str] | None = None
@@ -39,22 +42,37 @@ def _on_or_beyond(bound: datetime.date, beyond: Callable[[Column, int], Column])
     return beyond(year, bound.year) | ((year == bound.year) & (beyond(month, bound.month) | in_month))
 
 
-def distinct_by_file(records: DataFrame, counted: DataFrame, file_rows: int = DEFAULT_FILE_ROWS) -> DataFrame:
-    """Each record once, with the rows of one file in one task. Copies share a folder, so one shuffle does both.
+def distinct_by_file(
+    records: DataFrame, counted: DataFrame, file_rows: int = DEFAULT_FILE_ROWS
+) -> tuple[DataFrame, int]:
+    """Each record once, with the rows of one file in one task, and about the most rows that a file gets.
 
-    A folder with over ``file_rows`` rows in ``counted`` is cut into files by a hash of the id. Where copies
-    alone could fill a file, they are collapsed before that, so that they never meet in one task.
+    Copies share a folder, so one shuffle does both. A folder with over ``file_rows`` rows in ``counted`` is cut into
+    files by a hash of the id. Where copies alone could fill a file, they are collapsed before that, so that they
+    never meet in one task.
     """
     folder, rows = F.xxhash64(*FOLDERS).alias("_folder"), F.col("rows")
     sizes = counted.groupBy(folder).agg(F.count("*").alias("rows"), F.approx_count_distinct("record_id").alias("ids"))
-    crowded, most_copies = stage_measured(sizes.where(rows > file_rows), F.max(rows - 1.25 * F.col("ids")))
-    if most_copies is None:
-        return fan_out(records, *FOLDERS).distinct()
+    sizes, (most_rows, most_copies) = stage_measured(sizes, F.struct(F.max(rows), F.max(rows - 1.25 * F.col("ids"))))
+    if (most_rows or 0) <= file_rows:
+        return fan_out(records, *FOLDERS).distinct(), most_rows or 0
+    crowded = stage(sizes.where(rows > file_rows))
     if most_copies > file_rows:
         records = records.distinct()
     file = F.pmod(F.xxhash64("record_id"), F.ceil(F.col("ids") / file_rows)).alias("_file")
     dealt = records.select("*", folder).join(crowded, "_folder", "left").select(*records.columns, file)
-    return fan_out(dealt, *FOLDERS, "_file").distinct().drop("_file")
+    return fan_out(dealt, *FOLDERS, "_file").distinct().drop("_file"), file_rows
+
+
+def _id_filters(file_rows: int) -> dict[str, object]:
+    """Writer options for a Bloom filter of each row group's ids. Parquet keeps the least of several sizes that fits."""
+    return {
+        "parquet.bloom.filter.enabled#record_id": True,
+        "parquet.bloom.filter.fpp#record_id": 0.001,
+        "parquet.bloom.filter.adaptive.enabled": True,
+        "parquet.bloom.filter.candidates.number#record_id": 14,
+        "parquet.bloom.filter.max.bytes": 1 << (_FILTER_BYTES_PER_ID * max(file_rows, 1000)).bit_length(),
+    }
 
 
 class CountDataset:
@@ -91,16 +109,19 @@ class CountDataset:
             fresh = unseen_rows(records, self._read_days(days))
         self._write(fresh, records, "append")
 
-    def day_folders(self) -> dict[datetime.date, str]:
-        """The stored days, each with its folder."""
+    def day_folders(
+        self, first: datetime.date = datetime.date.min, last: datetime.date = datetime.date.max
+    ) -> dict[datetime.date, str]:
+        """The stored days of an inclusive range, each with its folder. Other years and months are not listed."""
         days = [(self.root, ())]
-        for level in FOLDERS[:3]:
-            days = [
+        for depth, level in enumerate(FOLDERS[:3], 1):
+            stored = (
                 (f"{folder}/{name}", (*fields, int(name.partition("=")[2])))
                 for folder, fields in days
                 for name in storage.child_names(self.spark, folder)
                 if name.startswith(f"{level}=")
-            ]
+            )
+            days = [day for day in stored if first.timetuple()[:depth] <= day[1] <= last.timetuple()[:depth]]
         return {datetime.date(*fields): folder for folder, fields in days}
 
     def read(self) -> DataFrame:
@@ -111,8 +132,7 @@ class CountDataset:
         self, first: datetime.date, last: datetime.date, routes: Collection[str] | None = None
     ) -> DataFrame:
         """`select_slice` of the stored records, without even listing the folders of other days."""
-        days = (first + datetime.timedelta(offset) for offset in range((last - first).days + 1))
-        return select_slice(self._read_days([day.timetuple()[:3] for day in days]), first, last, routes)
+        return select_slice(self._read(list(self.day_folders(first, last).values())), first, last, routes)
 
     def _read_days(self, days: Collection[tuple[int, int, int]]) -> DataFrame:
         years = set(storage.child_names(self.spark, self.root))
@@ -128,10 +148,10 @@ class CountDataset:
         return stored.withColumn("route_id", from_folder_value(F.col("route_id")))
 
     def _write(self, records: DataFrame, counted: DataFrame, mode: str) -> None:
-        rows = distinct_by_file(records.select(*self._schema.names), counted, self._file_rows)
+        rows, file_rows = distinct_by_file(records.select(*self._schema.names), counted, self._file_rows)
         route = to_folder_value(self.spark, self.root, F.col("route_id"))
         writer = storage.writer(rows.withColumn("route_id", route)).option("partitionOverwriteMode", "dynamic")
-        writer.save(self.root, mode=mode, partitionBy=FOLDERS)
+        writer.save(self.root, mode=mode, partitionBy=FOLDERS, **_id_filters(file_rows))
         storage.make_folder(self.spark, self._written_mark)
 
 
