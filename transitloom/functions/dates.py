@@ -1,6 +1,7 @@
 """Calendar dates: reading them from text, writing them, and expanding ranges."""
 
 import datetime
+from collections.abc import Iterable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -14,6 +15,11 @@ def date_literal(date: datetime.date) -> Column:
     return F.lit(date.isoformat()).cast("date")
 
 
+def is_one_of(date: Column, dates: Iterable[str]) -> Column:
+    """Whether a date is among some given as text, in a form that prunes partitions and row groups."""
+    return date.isin([F.lit(one).cast("date") for one in dates])
+
+
 def real_date(year: Column, month: Column, day: Column) -> Column:
     """The date with a four-digit year and these fields, or null if the calendar has no such day."""
     text = F.concat(year.cast("string"), F.lit("-"), month.cast("string"), F.lit("-"), day.cast("string"))
@@ -42,6 +48,21 @@ def any_date_in_name(name: Column) -> Column:
     return F.coalesce(date_in_name(name), iso_date(F.translate(separated, "_.", "--")))
 
 
+def worded_date(text: Column) -> Column:
+    """Read text such as ``5-Oct-2023`` or ``october_5 2023``: day and English month in either order, then a year."""
+    pattern = r"\A(?:([0-9]{1,2})[-_ ]([A-Za-z]+)|([A-Za-z]+)[-_ ]([0-9]{1,2}))[-_ ]([0-9]{4})\z"
+    day, month, year = (F.regexp_replace(text, pattern, groups) for groups in ("$1$4", "$2$3", "$5"))
+    numbers = {spelled: number for number, name in enumerate(MONTHS, 1) for spelled in (name, name[:3])}
+    known = F.str_to_map(F.lit(",".join(f"{name}:{number}" for name, number in numbers.items())))
+    return F.when(text.rlike(pattern), real_date(year, known[F.lower(month)], day))
+
+
+def publication_date(name: Column, separated: bool = False, worded: bool = False) -> Column:
+    """`date_in_name`; failing that, if allowed, `any_date_in_name`, and then a whole name that is a `worded_date`."""
+    date = any_date_in_name(name) if separated else date_in_name(name)
+    return F.coalesce(date, worded_date(F.regexp_replace(name, r"\.zip\z", ""))) if worded else date
+
+
 def written_date(text: Column) -> Column:
     """Read ``5 October 2023``, ``5 Oct 2023``, ``October 5, 2023`` or ``2023-10-05``, in any case."""
 

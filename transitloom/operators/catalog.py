@@ -6,7 +6,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from transitloom.functions.dates import date_in_name
-from transitloom.sources.zip_members import find_damage, summarise_archives
+from transitloom.sources.archive_folder import file_checksum
+from transitloom.sources.zip_members import body_of, find_damage, spread_archives, summarise_archives
 from transitloom.workspace import stage_lookup
 
 ARCHIVE = ["agency", "gtfs_file"]
@@ -29,12 +30,14 @@ def identify_archives(files: DataFrame, hidden: bool = False) -> DataFrame:
 
 
 def select_archives(archives: DataFrame, wanted: DataFrame) -> DataFrame:
-    """Name and content of the archives that ``wanted`` names, so that no others are opened."""
-    return archives.select(*ARCHIVE, "content").join(wanted.select(*ARCHIVE), ARCHIVE, "semi")
+    """Name and body of the archives that ``wanted`` names, so that no others are opened."""
+    return archives.select(*ARCHIVE, body_of(archives)).join(wanted.select(*ARCHIVE), ARCHIVE, "semi")
 
 
 def with_checksum(archives: DataFrame) -> DataFrame:
-    """Add the size and SHA-256 of ``content``."""
+    """Add the size and SHA-256 of each archive's bytes."""
+    if body_of(archives) == "uri":
+        return spread_archives(archives).withColumn("sha256", file_checksum("uri"))
     return archives.withColumns(
         {"size_bytes": F.octet_length("content").cast("long"), "sha256": F.sha2("content", 256)}
     )
@@ -43,7 +46,7 @@ def with_checksum(archives: DataFrame) -> DataFrame:
 def build_catalog(archives: DataFrame, name_date: Callable[[Column], Column] = date_in_name) -> DataFrame:
     """One row per archive with its service span and a status: 'ok', 'unreadable' or 'no_dates'."""
     published = name_date(F.col("gtfs_file")).alias("gtfs_file_date")
-    return summarise_archives(archives.select(*ARCHIVE, published, "content"))
+    return summarise_archives(archives.select(*ARCHIVE, published, body_of(archives)))
 
 
 def usable_versions(catalog: DataFrame) -> DataFrame:
@@ -59,7 +62,7 @@ def rejected_archives(catalog: DataFrame) -> DataFrame:
 def skipped_archives(archives: DataFrame, *members: str) -> DataFrame:
     """`rejected_archives`, plus a row with ``member`` and ``reason`` for each named member that is damaged."""
     published = date_in_name(F.col("gtfs_file")).alias("gtfs_file_date")
-    return find_damage(archives.select(*ARCHIVE, published, "content"), members)
+    return find_damage(archives.select(*ARCHIVE, published, body_of(archives)), members)
 
 
 def publication_report(catalog: DataFrame) -> DataFrame:
@@ -86,7 +89,7 @@ def publication_report(catalog: DataFrame) -> DataFrame:
 
 def content_fingerprints(archives: DataFrame) -> DataFrame:
     """The usable versions with a digest of the whole file and one of the members inside it."""
-    files = with_checksum(archives).select(*ARCHIVE, "gtfs_file_date", "sha256", "content")
+    files = with_checksum(archives).select(*ARCHIVE, "gtfs_file_date", "sha256", body_of(archives))
     return summarise_archives(files, digest=True).where(F.col("status") == "ok").drop("status")
 
 

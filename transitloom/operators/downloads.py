@@ -7,17 +7,21 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from transitloom.functions.dates import compact_text, date_literal, iso_date
+from transitloom import storage
+from transitloom.functions.dates import compact_text, date_literal, iso_date, worded_date
 from transitloom.functions.numbers import total
 from transitloom.functions.urls import host_of, segment_from_end
-from transitloom.operators.catalog import ARCHIVE
+from transitloom.operators.catalog import ARCHIVE, identify_archives
 from transitloom.operators.listings import LINK, nearby_pages, offered_links
 from transitloom.operators.ordering import first_per_key, latest_fetches
+from transitloom.sources.archive_folder import list_archive_folder, write_archive_folder
 from transitloom.sources.archive_store import ArchiveStore
+from transitloom.sources.stored_tables import BatchTable
 from transitloom.sources.zip_members import summarise_archives
 from transitloom.workspace import stage, stage_lookup
 
 DOWNLOAD = ["agency", *LINK]
+SAVED_DOWNLOADS = "agency STRING, link_date DATE, link_url STRING, fetch_id BIGINT, gtfs_file STRING, action STRING"
 
 # Added to a link to fetch its archive, and to a file name for as long as that name is taken.
 DOWNLOAD_SUFFIX = "/download"
@@ -52,11 +56,15 @@ def requested_links(resolved: DataFrame, links: DataFrame) -> DataFrame:
     return offers.where(in_range).select(*DOWNLOAD).distinct()
 
 
-def name_archives(links: DataFrame) -> DataFrame:
-    """Add ``download_url`` and the planned ``gtfs_file``. Links to the bare site are dropped."""
+def name_archives(links: DataFrame, worded_links: bool = False) -> DataFrame:
+    """Add ``download_url`` and the planned ``gtfs_file``. Links to the bare site are dropped.
+
+    With ``worded_links``, one that ends in a date such as 5-Oct-2023 is named by that date as well.
+    """
     url = F.col("link_url")
     ending = segment_from_end(url, 1)
-    date = F.when(ending == "latest", F.col("link_date")).otherwise(iso_date(ending))
+    spelled = F.coalesce(iso_date(ending), worded_date(ending)) if worded_links else iso_date(ending)
+    date = F.when(ending == "latest", F.col("link_date")).otherwise(spelled)
     return links.where(~F.coalesce(ending.contains(host_of(url)), F.lit(False))).withColumns(
         {
             "download_url": F.concat(url, F.lit(DOWNLOAD_SUFFIX)),
@@ -65,9 +73,9 @@ def name_archives(links: DataFrame) -> DataFrame:
     )
 
 
-def plan_downloads(requests: DataFrame, registry: DataFrame, links: DataFrame) -> DataFrame:
+def plan_downloads(requests: DataFrame, registry: DataFrame, links: DataFrame, worded_links: bool = False) -> DataFrame:
     """The distinct archives to fetch for all requests, each with its address and file name."""
-    return name_archives(requested_links(resolve_requests(requests, registry), links))
+    return name_archives(requested_links(resolve_requests(requests, registry), links), worded_links)
 
 
 def request_report(resolved: DataFrame, anchors: DataFrame, links: DataFrame) -> DataFrame:
@@ -151,15 +159,25 @@ def save_downloads(plan: DataFrame, responses: DataFrame, store: ArchiveStore, o
     With ``overwrite`` a download replaces the stored file of its name; without, it gets a free name.
     All names are settled before a body is moved.
     """
-    fetched, stored = fetched_downloads(plan, responses), store.index()
-    same_response = [*DOWNLOAD, "fetch_id"]
-    if overwrite:
-        taken = stored.select(*ARCHIVE, F.lit("replaced").alias("action"))
-        winners = last_per_name(fetched).join(stored, same_response, "anti")
-        named = winners.join(taken, ARCHIVE, "left").fillna({"action": "added"})
-    else:
-        named = with_free_names(stage(fetched.join(stored, same_response, "anti")), stored)
-    store.save(with_bodies(stage(named), responses))
+    wanted, stored = _wanted(plan, responses, overwrite), store.index()
+    store.save(with_bodies(stage(_name_unsaved(wanted, stored, stored, overwrite)), responses))
+
+
+def save_downloads_as_files(
+    plan: DataFrame, responses: DataFrame, folder: str, notes: BatchTable, overwrite: bool = True
+) -> DataFrame:
+    """`save_downloads` for a plain folder of zips. Returns the plan's `SAVED_DOWNLOADS`.
+
+    A download is entered in ``notes`` when it first gets its name, and is saved under that name from then on.
+    """
+    storage.make_folder(plan.sparkSession, folder)
+    wanted, noted = stage(_wanted(plan, responses, overwrite)), notes.read()
+    present = identify_archives(list_archive_folder(plan.sparkSession, folder), hidden=True).select(*ARCHIVE)
+    taken = present if overwrite else present.union(noted.select(*ARCHIVE)).distinct()
+    notes.append(_name_unsaved(wanted, noted, taken, overwrite))
+    saved = stage_lookup(notes.read().drop("batch_id").join(wanted, _same_download(overwrite), "semi"))
+    write_archive_folder(with_bodies(saved, responses).withColumn("path", F.concat_ws("/", *ARCHIVE)), folder)
+    return saved
 
 
 def failed_downloads(plan: DataFrame, responses: DataFrame) -> DataFrame:
@@ -175,6 +193,25 @@ def failed_downloads(plan: DataFrame, responses: DataFrame) -> DataFrame:
     )
 
 
+def _wanted(plan: DataFrame, responses: DataFrame, overwrite: bool) -> DataFrame:
+    fetched = fetched_downloads(plan, responses)
+    return last_per_name(fetched) if overwrite else fetched
+
+
+def _same_download(overwrite: bool) -> list[str]:
+    """The columns by which a download is known to be saved. Without overwriting it may have got another name."""
+    return [*DOWNLOAD, "fetch_id", *(["gtfs_file"] if overwrite else [])]
+
+
+def _name_unsaved(wanted: DataFrame, saved: DataFrame, taken: DataFrame, overwrite: bool) -> DataFrame:
+    """The wanted downloads that are not saved yet, with their final name and ``action`` given the ``taken`` names."""
+    unsaved = wanted.join(saved, _same_download(overwrite), "anti")
+    if not overwrite:
+        return with_free_names(stage(unsaved), taken)
+    replacing = taken.select(*ARCHIVE, F.lit("replaced").alias("action"))
+    return unsaved.join(replacing, ARCHIVE, "left").fillna({"action": "added"})
+
+
 def _united_ranges(requests: DataFrame) -> DataFrame:
     """Each listing's requested dates as disjoint ranges, so a link meets few rows however many ask."""
     listing = ["listing_url", "agency"]

@@ -1,10 +1,13 @@
 """Jobs that take stock of the schedule archives."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
+from transitloom import storage
 from transitloom.operators import catalog
 from transitloom.operators.catalog import ARCHIVE
-from transitloom.sources.archive_folder import list_archive_folder, read_listed_files, write_archive_folder
+from transitloom.sources.archive_folder import list_archive_folder, write_archive_folder
 from transitloom.sources.tables import read_table
 from transitloom.workspace import Output, stage
 
@@ -13,7 +16,16 @@ def load_archives(spark: SparkSession, tables: str, folder: str | None = None) -
     """The archives in ``<folder>/<agency>/*.zip``, or without a folder those in the archive table."""
     if folder is None:
         return catalog.identify_archives(read_table(spark, tables, "feed_archives"))
-    return read_listed_files(catalog.identify_archives(list_archive_folder(spark, folder)), folder)
+    return catalog.identify_archives(list_archive_folder(spark, folder))
+
+
+def own_folder(output: Output, tables: str) -> str:
+    """``<output>/archives``, which starts as the files of the archive table and is then left to its users."""
+    folder, laid_out = output.claim("archives"), output.path("_tables/archives/finished")
+    if not storage.exists(output.spark, laid_out):
+        write_archive_folder(read_table(output.spark, tables, "feed_archives"), folder)
+        storage.make_folder(output.spark, laid_out)
+    return folder
 
 
 def stage_versions(archives: DataFrame) -> DataFrame:
@@ -22,16 +34,17 @@ def stage_versions(archives: DataFrame) -> DataFrame:
 
 
 def feed_archive_scan(
-    spark: SparkSession, tables: str, output: str | None = None, folder: str | None = None
+    spark: SparkSession, tables: str, output: str | None = None, folder: str | None = None, agencies: Sequence[str] = ()
 ) -> DataFrame:
     """List the archives in every agency folder with their publication date, size and checksum.
 
-    Without a ``folder``, the archive table is first laid out as files under ``<output>/archives``.
+    Without a ``folder``, the archive table is first laid out as files under ``<output>/archives``. If
+    ``agencies`` are named, no other folder is listed.
     """
     if folder is None:
         folder = Output(spark, output).path("archives")
         write_archive_folder(read_table(spark, tables, "feed_archives"), folder)
-    archives = catalog.with_checksum(load_archives(spark, tables, folder))
+    archives = catalog.with_checksum(catalog.identify_archives(list_archive_folder(spark, folder, agencies)))
     return archives.select(*ARCHIVE, "gtfs_file_date", "size_bytes", "sha256")
 
 

@@ -7,8 +7,8 @@ from transitloom.operators import catalog, downloads, listings
 from transitloom.operators.catalog import ARCHIVE
 from transitloom.plans.archives import load_archives
 from transitloom.plans.listings import listing_anchors, listing_links, load_freely_dated_links
-from transitloom.plans.timelines import write_timeline
-from transitloom.sources.archive_folder import list_archive_folder, read_listed_files, write_archive_folder
+from transitloom.plans.timelines import placed_files, write_timeline
+from transitloom.sources.archive_folder import list_archive_folder, write_archive_folder
 from transitloom.sources.archive_store import ArchiveStore
 from transitloom.sources.tables import read_table
 from transitloom.sources.timeline_store import TimelineStore
@@ -25,22 +25,28 @@ def load_resolved_requests(spark: SparkSession, tables: str) -> DataFrame:
     )
 
 
-def load_plan(spark: SparkSession, tables: str, free_text_dates: bool = False) -> DataFrame:
+def load_plan(spark: SparkSession, tables: str, free_text_dates: bool = False, worded_links: bool = False) -> DataFrame:
     """The archives that the download requests ask for."""
     return downloads.plan_downloads(
         read_table(spark, tables, "download_requests"),
         read_table(spark, tables, "feed_registry"),
         stage(load_freely_dated_links(spark, tables) if free_text_dates else listing_links(spark, tables)),
+        worded_links,
     )
 
 
 def feed_download_plan(
-    spark: SparkSession, tables: str, output: str | None = None, free_text_dates: bool = False
+    spark: SparkSession,
+    tables: str,
+    output: str | None = None,
+    free_text_dates: bool = False,
+    worded_links: bool = False,
 ) -> DataFrame:
     """Work out the distinct archives to fetch, each with its file name.
 
     Writes ``download_plan``, and ``rejected_download_requests`` for unknown companies. With ``free_text_dates``
-    a link's text may be a date in any wording, not only in one of the four fixed formats.
+    a link's text may be a date in any wording, not only in one of the four fixed formats. With ``worded_links``
+    a link that ends in a date such as 5-Oct-2023 is saved as 20231005.zip.
     """
     rejected = downloads.rejected_requests(
         read_table(spark, tables, "download_requests"), read_table(spark, tables, "feed_registry")
@@ -48,13 +54,15 @@ def feed_download_plan(
     out = Output(spark, output)
     plan, _ = concurrently(
         spark,
-        lambda: out.write("download_plan", load_plan(spark, tables, free_text_dates)),
+        lambda: out.write("download_plan", load_plan(spark, tables, free_text_dates, worded_links)),
         lambda: out.write("rejected_download_requests", rejected),
     )
     return plan
 
 
-def download_into_store(output: Output, tables: str, overwrite: bool, free_text_dates: bool = False) -> ArchiveStore:
+def download_into_store(
+    output: Output, tables: str, overwrite: bool, free_text_dates: bool = False, worded_links: bool = False
+) -> ArchiveStore:
     """Bring ``archive_store`` up to date with the saved archives and the fetched downloads.
 
     A download that the store already holds is not saved again, so a stopped run can be restarted.
@@ -63,7 +71,7 @@ def download_into_store(output: Output, tables: str, overwrite: bool, free_text_
     store = ArchiveStore(spark, output.path("archive_store"))
     plan, _ = concurrently(
         spark,
-        lambda: feed_download_plan(spark, tables, output.folder, free_text_dates),
+        lambda: feed_download_plan(spark, tables, output.folder, free_text_dates, worded_links),
         lambda: store.adopt(load_archives(spark, tables)),
     )
     downloads.save_downloads(plan, read_table(spark, tables, "download_responses"), store, overwrite)
@@ -89,8 +97,8 @@ def feed_archive_export(spark: SparkSession, tables: str, output: str | None = N
     stored = download_into_store(out, tables, overwrite=True).archives()
     folder = out.claim("archive_export")
     write_archive_folder(stored.select(F.concat_ws("/", *ARCHIVE).alias("path"), "content"), folder)
-    files = read_listed_files(catalog.identify_archives(list_archive_folder(spark, folder), hidden=True), folder)
-    described = catalog.with_checksum(files).select(*ARCHIVE, "size_bytes", "sha256", "gtfs_file_date", "content")
+    files = catalog.identify_archives(list_archive_folder(spark, folder), hidden=True)
+    described = catalog.with_checksum(files).select(*ARCHIVE, "size_bytes", "sha256", "gtfs_file_date", "uri")
     return summarise_archives(described)
 
 
@@ -110,13 +118,10 @@ def feed_catch_up(
         lambda: stage_lookup(load_plan(spark, tables).select(*downloads.DOWNLOAD, F.lit(True).alias("ordinary"))),
     )
     timelines = write_timeline(store.archives(), policy, out, more_name_dates=True)
-    resolved = timelines.where(F.col("output") == "resolved").select(*ARCHIVE, "position", "real_end_date")
-    usable = timelines.where(F.col("output") == "raw").select(*ARCHIVE, "gtfs_file_date", F.lit("ok").alias("status"))
     free_text = (F.col("link_url").isNotNull() & F.col("ordinary").isNull()).alias("free_text")
     return (
         store.index()
-        .join(usable.unionByName(out.read("rejected_archives")), ARCHIVE)
-        .join(resolved, ARCHIVE, "left")
+        .join(placed_files(timelines, out, "position", "real_end_date"), ARCHIVE)
         .join(ordinary, downloads.DOWNLOAD, "left")
         .select(*ARCHIVE, "action", "link_url", free_text, "gtfs_file_date", "status", "position", "real_end_date")
     )
@@ -148,16 +153,14 @@ def feed_timeline_refresh(spark: SparkSession, tables: str, output: str | None =
 
     def build_once() -> None:
         if not store.is_built:
-            store.update(saved)
+            store.add(saved)
 
     def choose_downloads() -> DataFrame:
         chosen = downloads.last_per_name(downloads.fetched_downloads(load_plan(spark, tables), responses))
         return stage_lookup(chosen.select(*ARCHIVE, "fetch_id", F.concat(F.lit("fetch "), "fetch_id").alias("origin")))
 
     _, chosen = concurrently(spark, build_once, choose_downloads)
-    wanted = saved.drop("content").join(chosen, ARCHIVE, "anti").unionByName(chosen, allowMissingColumns=True)
-    compared = wanted.join(store.origins().withColumnRenamed("origin", "stored_origin"), ARCHIVE, "full")
-    due = stage_lookup(compared.where(~F.col("origin").eqNullSafe(F.col("stored_origin"))))
-    removed = F.col("origin").isNull()
-    from_folder = saved.drop("origin").join(due.where(~removed & F.col("fetch_id").isNull()), ARCHIVE)
-    return store.update(from_folder.unionByName(downloads.with_bodies(due, responses)), due.where(removed))
+    present = saved.drop("content").join(chosen, ARCHIVE, "anti").unionByName(chosen, allowMissingColumns=True)
+    due = stage_lookup(present.join(store.catalog(), [*ARCHIVE, "origin"], "anti"))
+    from_table = saved.drop("origin").join(due.where(F.col("fetch_id").isNull()), ARCHIVE)
+    return store.synchronise(from_table.unionByName(downloads.with_bodies(due, responses)), present.select(*ARCHIVE))

@@ -38,9 +38,10 @@ def feed_table_read(
     member: str = "routes.txt",
     columns: Sequence[str] = ("route_id", "route_short_name", "route_long_name", "route_type"),
     output: str | None = None,
+    folder: str | None = None,
 ) -> DataFrame:
     """Read any columns of any member out of every usable archive, as text, into ``member_lines``."""
-    archives = load_archives(spark, tables)
+    archives = load_archives(spark, tables, folder)
     lines = read_members(archives, {member: columns}).drop("member")
     return write_unpacked(Output(spark, output), "member_lines", lines, archives, member)
 
@@ -197,9 +198,15 @@ def weather_upsert(
     return merged.select(*READING, "fetch_id", *FIELDS)
 
 
-def apc_scan(spark: SparkSession, tables: str, published: str | None = None) -> DataFrame:
-    """Read the passenger counts with their fixed schema, from the table or from a ``published`` dataset."""
-    return CountDataset(spark, published).read() if published else read_table(spark, tables, "apc_records")
+def apc_scan(
+    spark: SparkSession, tables: str, published: str | None = None, record_ids: Sequence[int] = ()
+) -> DataFrame:
+    """Read the passenger counts with their fixed schema, from the table or from a ``published`` dataset.
+
+    Given ``record_ids``, only those records are returned, and a dataset's Bloom filters skip the files without them.
+    """
+    records = CountDataset(spark, published).read() if published else read_table(spark, tables, "apc_records")
+    return records.where(F.col("record_id").isin(*map(int, record_ids))) if record_ids else records
 
 
 def apc_partition_slice(

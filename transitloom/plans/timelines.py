@@ -1,23 +1,28 @@
 """Jobs that work out which schedule version applies when."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from transitloom.functions.dates import any_date_in_name, date_in_name
+from transitloom.functions.dates import publication_date
 from transitloom.operators import catalog, versions
+from transitloom.operators.catalog import ARCHIVE
 from transitloom.operators.timeline import TIMELINES
 from transitloom.plans.archives import load_archives, stage_versions
 from transitloom.workspace import Output, stage
 
 
-def write_timeline(archives: DataFrame, policy: str, output: Output, more_name_dates: bool = False) -> DataFrame:
+def write_timeline(
+    archives: DataFrame, policy: str, output: Output, more_name_dates: bool = False, worded_names: bool = False
+) -> DataFrame:
     """Write ``timeline_raw``, ``timeline_resolved`` and ``rejected_archives``.
 
     Returns both timelines as read back, told apart by the column ``output``. The resolved table is
     stored without the publication date, which follows from the file name. With ``more_name_dates`` a
-    name may also spell it with dashes, underscores or dots.
+    name may also spell it with dashes, underscores or dots, and with ``worded_names`` it may be like 5-Oct-2023.
     """
-    name_date = any_date_in_name if more_name_dates else date_in_name
+    name_date = partial(publication_date, separated=more_name_dates, worded=worded_names)
     summaries = stage(catalog.build_catalog(archives, name_date))
     timeline = TIMELINES[policy](catalog.usable_versions(summaries))
     written = output.write_all(
@@ -31,6 +36,13 @@ def write_timeline(archives: DataFrame, policy: str, output: Output, more_name_d
     return written["timeline_raw"].select(F.lit("raw").alias("output"), "*").unionByName(resolved)
 
 
+def placed_files(timelines: DataFrame, output: Output, *columns: str) -> DataFrame:
+    """After `write_timeline`: every file's date and status, and some columns of its resolved row, or nulls."""
+    resolved = timelines.where(F.col("output") == "resolved").select(*ARCHIVE, *columns)
+    usable = timelines.where(F.col("output") == "raw").select(*ARCHIVE, "gtfs_file_date", F.lit("ok").alias("status"))
+    return usable.unionByName(output.read("rejected_archives")).join(resolved, ARCHIVE, "left")
+
+
 def feed_timeline_forward(
     spark: SparkSession, tables: str, output: str | None = None, folder: str | None = None
 ) -> DataFrame:

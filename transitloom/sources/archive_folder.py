@@ -1,27 +1,52 @@
-"""Schedule archives as loose files, ``<root>/<agency>/<name>.zip``.
+"""Schedule archives as loose files, ``<root>/<agency>/<name>.zip``: listing, watching and writing them.
 
-Spark's ``binaryFile`` source skips empty files, which is what a failed download leaves behind, and
-names that start with an underscore. It also has no writer. So tasks list, read and write the files
-through Arrow's file systems (local or mounted folders, HDFS, S3, GCS, Azure).
+Spark has no writer for plain files, so tasks write them through Arrow's file systems.
 """
 
+import hashlib
 import posixpath
 import uuid
-from collections.abc import Iterator
+from collections.abc import Collection, Iterator
 
 import pyarrow as pa
 from pyarrow import fs
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from transitloom import storage
-from transitloom.partitioning import fan_out, spread
+from transitloom.partitioning import parallel_tasks, spread
+from transitloom.sources.archive_source import register_archive_source
+from transitloom.sources.ranged_file import open_ranged
+from transitloom.workspace import stage
 
-_BATCH_BYTES = 2**26
+
+def list_archive_folder(spark: SparkSession, root: str, agencies: Collection[str] = ()) -> DataFrame:
+    """The zips that the folders of all agencies, or of the given ones, hold at this moment. None is opened."""
+    listing = _load(spark, spark.read.option("pushdown", True), root)
+    return stage(listing.where(F.col("agency").isin(*agencies)) if agencies else listing)
+
+
+def watch_archive_folder(spark: SparkSession, root: str) -> DataFrame:
+    """A stream of the same rows, for zips that appear or change."""
+    return _load(spark, spark.readStream, root)
+
+
+def file_checksum(uri: Column | str) -> Column:
+    """The SHA-256 of a listed file, which is read piece by piece."""
+
+    @F.arrow_udf("STRING")
+    def sha256(uris: pa.Array) -> pa.Array:
+        digests = (hashlib.file_digest(open_ranged(one), "sha256").hexdigest() for one in uris.to_pylist())
+        return pa.array(digests, pa.string())
+
+    return sha256(uri)
 
 
 def write_archive_folder(files: DataFrame, root: str) -> None:
-    """Save each row's ``content`` at ``<root>/<path>``. A file appears whole or not at all."""
+    """Save each row's ``content`` at ``<root>/<path>``. A file appears whole or not at all.
+
+    A file that already has those bytes is left as it is.
+    """
     storage.make_folder(files.sparkSession, root)
     uri = storage.qualified_uri(files.sparkSession, root)
 
@@ -29,6 +54,8 @@ def write_archive_folder(files: DataFrame, root: str) -> None:
         system, base = fs.FileSystem.from_uri(uri)
         for batch in batches:
             for path, content in zip(batch["path"].to_pylist(), batch["content"]):
+                if _holds(system, f"{base}/{path}", content.as_buffer()):
+                    continue
                 folder = posixpath.dirname(f"{base}/{path}")
                 draft = f"{folder}/.{uuid.uuid4().hex}.draft"
                 system.create_dir(folder)
@@ -44,46 +71,13 @@ def write_archive_folder(files: DataFrame, root: str) -> None:
     rows.mapInArrow(save, "path STRING").write.format("noop").mode("append").save()
 
 
-def list_archive_folder(spark: SparkSession, root: str) -> DataFrame:
-    """The ``path`` of every file in every agency folder, listed in parallel."""
-    uri = storage.qualified_uri(spark, root)
+def _holds(system: fs.FileSystem, path: str, content: pa.Buffer) -> bool:
+    if system.get_file_info(path).size != len(content):
+        return False
+    with system.open_input_file(path) as stream:
+        return stream.read_buffer() == content
 
-    def agency_folders(_: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        system, base = fs.FileSystem.from_uri(uri)
-        names = [entry.base_name for entry in system.get_file_info(fs.FileSelector(base)) if not entry.is_file]
-        yield pa.record_batch({"agency": pa.array(names, pa.string())})
 
-    def files_inside(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        system, base = fs.FileSystem.from_uri(uri)
-        for batch in batches:
-            paths = [
-                posixpath.relpath(entry.path, base)
-                for agency in batch["agency"].to_pylist()
-                for entry in system.get_file_info(fs.FileSelector(f"{base}/{agency}", recursive=True))
-                if entry.is_file
-            ]
-            yield pa.record_batch({"path": pa.array(paths, pa.string())})
-
-    agencies = spark.range(1, numPartitions=1).mapInArrow(agency_folders, "agency STRING")
-    return fan_out(agencies, "agency").mapInArrow(files_inside, "path STRING")
-
-
-def read_listed_files(listing: DataFrame, root: str) -> DataFrame:
-    """Add the ``content`` of each listed ``path``. A crowded agency folder is shared among all tasks."""
-    uri = storage.qualified_uri(listing.sparkSession, root)
-
-    def load(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        system, base = fs.FileSystem.from_uri(uri)
-        for batch in batches:
-            contents, size = [], 0
-            for done, path in enumerate(batch["path"].to_pylist(), 1):
-                with system.open_input_file(f"{base}/{path}") as stream:
-                    contents.append(stream.read())
-                size += len(contents[-1])
-                if size >= _BATCH_BYTES or done == len(batch):
-                    rows = batch.slice(done - len(contents), len(contents))
-                    yield rows.append_column("content", pa.array(contents, pa.binary()))
-                    contents, size = [], 0
-
-    schema = listing.withColumn("content", F.lit(None).cast("binary")).schema
-    return fan_out(listing, "path").mapInArrow(load, schema)
+def _load(spark: SparkSession, reader, root: str) -> DataFrame:
+    tasks = parallel_tasks(spark.range(0))
+    return reader.format(register_archive_source(spark)).load(storage.qualified_uri(spark, root), tasks=tasks)

@@ -1,52 +1,56 @@
-"""The archive store: every saved schedule archive, by agency and file name."""
+"""The archive store: every saved schedule archive, by agency and file name, with equal bodies stored once."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from transitloom.operators.catalog import ARCHIVE, with_checksum
 from transitloom.operators.ordering import first_per_key
-from transitloom.sources.versioned_table import VersionedTable
-from transitloom.workspace import stage
+from transitloom.sources.stored_tables import BatchTable
 
-_SCHEMA = """
+_NAMES = """
     agency STRING, gtfs_file STRING, action STRING, link_date DATE, link_url STRING, fetch_id BIGINT,
-    size_bytes BIGINT, sha256 STRING, load INT, content BINARY
+    size_bytes BIGINT, sha256 STRING
 """
 
 
 class ArchiveStore:
     """Archives packed into Parquet, which spares the file system millions of small files.
 
-    Each `save` adds one load, whole or not at all, and never rewrites stored bytes. A name that occurs
-    in several loads means the file of the latest. ``action`` records how a file came to be stored.
+    Agencies republish the same bytes under new names, and failed downloads all look alike. So ``bodies`` holds each
+    content once, under its SHA-256, and ``names`` says which content every file has. A change writes the whole list
+    of names and then the bodies that are new, and counts once those are stored. No body is ever rewritten.
+    ``action`` records how a file came to be stored.
     """
 
     def __init__(self, spark: SparkSession, root: str):
-        self._table = VersionedTable(spark, root, _SCHEMA)
+        self._names = BatchTable(spark, f"{root}/names", _NAMES)
+        self._bodies = BatchTable(spark, f"{root}/bodies", "sha256 STRING, content BINARY")
 
     def adopt(self, archives: DataFrame) -> None:
-        """Take in archives saved elsewhere, as 'kept', except under names that the store has."""
-        unknown = archives.join(stage(self.index().select(*ARCHIVE)), ARCHIVE, "anti") if self._loads else archives
+        """Make the archives saved elsewhere the store's 'kept' files, except where a download has their name.
+
+        Kept files that have since been changed or removed there follow suit. Downloads stay.
+        """
+        downloads = self.index().where(F.col("action") != "kept")
         no_download = dict.fromkeys(("link_date", "link_url", "fetch_id"), F.lit(None))
-        self.save(unknown.withColumns({"action": F.lit("kept"), **no_download}))
+        kept = archives.join(downloads, ARCHIVE, "anti").withColumns({"action": F.lit("kept"), **no_download})
+        self._change(kept, downloads)
 
     def save(self, files: DataFrame) -> None:
-        """Store files with distinct names, sorted so that looking one up skips most row groups."""
-        load = with_checksum(files).withColumn("load", F.lit(self._loads + 1))
-        self._table.append(load.sortWithinPartitions(*ARCHIVE))
+        """Store files with distinct names, each in the place of any stored file of its name."""
+        self._change(files, self.index().join(files.select(*ARCHIVE), ARCHIVE, "anti"))
 
     def index(self) -> DataFrame:
         """One row per stored name, without reading any content."""
-        return first_per_key(self._table.read().drop("content"), ARCHIVE, [F.desc("load")])
+        return self._names.read_batch(self._bodies.next_batch - 1)
 
     def archives(self) -> DataFrame:
         """One row per stored name, with its content."""
-        copy = [*ARCHIVE, "load"]
-        everything = self._table.read()
-        latest = everything.groupBy(*ARCHIVE).agg(F.max("load").alias("load"))
-        replaced = stage(everything.select(*copy).join(latest, copy, "anti"))
-        return everything.join(replaced, copy, "anti")
-
-    @property
-    def _loads(self) -> int:
-        return self._table.version
+        return self._bodies.read().drop("batch_id").join(self.index(), "sha256")
+
+    def _change(self, files: DataFrame, staying: DataFrame) -> None:
+        batch_id = self._names.next_batch
+        names = self._names.append(with_checksum(files).select(*staying.columns).unionByName(staying), batch_id)
+        bearers = first_per_key(names.join(self._bodies.read().select("sha256"), "sha256", "anti"), ["sha256"], ARCHIVE)
+        bodies = files.select(*ARCHIVE, "content").join(bearers.select(*ARCHIVE, "sha256"), ARCHIVE)
+        self._bodies.append(bodies.sortWithinPartitions("sha256"), batch_id)

@@ -9,72 +9,66 @@ from transitloom.operators.catalog import ARCHIVE
 from transitloom.operators.ordering import first_per_key
 from transitloom.operators.timeline import forward_timeline
 from transitloom.operators.versions import side_by_side, timeline_changes
-from transitloom.sources.versioned_table import DEFAULT_BUCKETS, FoldedTable, hash_bucket
-from transitloom.sources.zip_members import summarise_archives
-from transitloom.workspace import Output, stage, stage_lookup
+from transitloom.sources.stored_tables import BatchTable, PartitionedTable
+from transitloom.sources.zip_members import body_of, summarise_archives
+from transitloom.workspace import Output, stage, stage_measured
 
-# Of an archive's rows the one with the highest revision counts, and one marked as gone deletes it.
-_KEYED = "agency STRING, gtfs_file STRING, revision INT, gone BOOLEAN"
-_CATALOG = f"{_KEYED}, gtfs_file_date DATE, begin_date DATE, end_date DATE, status STRING, origin STRING"
-_TIMELINE = f"{_KEYED}, position INT, begin_date DATE, end_date DATE, real_begin_date DATE, real_end_date DATE, gap INT"
+# More buckets make a change to few agencies cheaper. The number must stay the same for a timeline's life.
+DEFAULT_BUCKETS = 256
+
+_NAME = "agency STRING, gtfs_file STRING"
+_CATALOG = f"{_NAME}, gtfs_file_date DATE, begin_date DATE, end_date DATE, status STRING, origin STRING"
+_TIMELINE = f"{_NAME}, position INT, begin_date DATE, end_date DATE, real_begin_date DATE, real_end_date DATE, gap INT"
 
 
 class TimelineStore:
-    """Keeps the ``catalog`` of all archives, usable or not, and the resolved ``timeline``.
+    """Keeps ``catalog``, to which every archive that is opened adds a row, and the resolved ``timeline``.
 
-    An update appends the catalog rows of its own archives and the timeline rows that change. An archive's
-    ``origin`` is any text that changes with its content, such as a checksum or the id of a fetch.
+    The timeline lies in folders by a hash of the agency, and is derived from the catalog. An archive's ``origin`` is
+    any text that changes with its content, such as a checksum or the id of a fetch.
     """
 
     def __init__(self, output: Output, buckets: int = DEFAULT_BUCKETS):
-        bucket = hash_bucket("agency", buckets)
-        self._catalog = FoldedTable(output.spark, output.path("catalog"), _CATALOG, bucket, _latest)
-        self._timeline = FoldedTable(output.spark, output.path("timeline"), _TIMELINE, bucket, _latest)
+        self._bucket = F.pmod(F.xxhash64("agency"), F.lit(buckets))
+        self._catalog = BatchTable(output.spark, output.claim("catalog"), _CATALOG)
+        self._timeline = PartitionedTable(output.spark, output.claim("timeline"), f"{_TIMELINE}, bucket INT", "bucket")
 
     @property
     def is_built(self) -> bool:
         """Whether a timeline has been stored."""
-        return self._timeline.version > 0
+        return self._timeline.is_written
 
     def timeline(self) -> DataFrame:
         """The resolved windows."""
-        return _present(self._timeline.read())
+        return self._timeline.read().drop("bucket")
+
+    def catalog(self) -> DataFrame:
+        """The latest row of every archive that has been taken in."""
+        return first_per_key(self._catalog.read(), ARCHIVE, [F.desc("batch_id")]).drop("batch_id")
 
     def rejected(self) -> DataFrame:
-        """The unusable archives, each with its reason."""
-        return catalog.rejected_archives(_present(self._catalog.read()))
+        """The unusable ones among those archives, each with its reason."""
+        return catalog.rejected_archives(self.catalog())
 
-    def origins(self) -> DataFrame:
-        """The name and ``origin`` of every archive that has been taken in."""
-        return _present(self._catalog.read()).select(*ARCHIVE, "origin")
+    def add(self, archives: DataFrame, batch_id: int | None = None) -> None:
+        """Take in added or replaced archives. Only these are opened, and only their buckets are resolved again."""
+        buckets = [bucket for (bucket,) in self._take_in(archives, batch_id).select(self._bucket).distinct().collect()]
+        versions = catalog.usable_versions(self.catalog().where(self._bucket.isin(buckets)))
+        self._timeline.replace(forward_timeline(versions).resolved.withColumn("bucket", self._bucket), buckets)
 
-    def update(self, archives: DataFrame, removed: DataFrame | None = None) -> DataFrame:
-        """Take in added or replaced archives, forget the ``removed`` ones, and return how the timeline changed.
+    def synchronise(self, changed: DataFrame, present: DataFrame) -> DataFrame:
+        """Take in the ``changed`` archives, and make the timeline that of the archives named in ``present``.
 
-        Only these archives are opened, and only their agencies are resolved again. The timeline is labelled
-        with the revision of the catalog that it reflects, so the next update makes up for a stopped one.
+        Returns how it changed. Only buckets that differ are written.
         """
-        published = date_in_name(F.col("gtfs_file")).alias("gtfs_file_date")
-        entries = summarise_archives(archives.select(*ARCHIVE, published, "origin", "content"))
-        if removed is not None:
-            entries = entries.unionByName(removed.select(*ARCHIVE), allowMissingColumns=True)
-        revision = self._catalog.version + 1
-        self._catalog.add(entries.withColumns({"revision": F.lit(revision), "gone": F.col("status").isNull()}))
-
-        unresolved = self._catalog.read_unfolded().where(F.col("revision") > int(self._timeline.label or 0))
-        agencies = stage_lookup(unresolved.select("agency").distinct())
-        parts = self._catalog.parts_of(agencies)
-        versions = stage(catalog.usable_versions(_present(self._catalog.read(parts, agencies))))
-        stored = _present(self._timeline.read(parts, agencies))
-        differences = stage(side_by_side(stored, forward_timeline(versions).resolved))
-        marks = (F.lit(revision).alias("revision"), F.col("new").isNull().alias("gone"))
-        self._timeline.add(differences.select(*ARCHIVE, *marks, "new.*"), str(revision))
+        self._take_in(changed)
+        versions = stage(catalog.usable_versions(self.catalog().join(present, ARCHIVE, "semi")))
+        rebuilt = forward_timeline(versions).resolved
+        differences, buckets = stage_measured(side_by_side(self.timeline(), rebuilt), F.collect_set(self._bucket))
+        self._timeline.replace(rebuilt.withColumn("bucket", self._bucket).where(F.col("bucket").isin(buckets)), buckets)
         return timeline_changes(differences)
 
-
-def _latest(rows: DataFrame) -> DataFrame:
-    return first_per_key(rows, ARCHIVE, [F.desc("revision")])
-
-
-def _present(rows: DataFrame) -> DataFrame:
-    return rows.where(~F.col("gone")).drop("revision", "gone")
+    def _take_in(self, archives: DataFrame, batch_id: int | None = None) -> DataFrame:
+        published = date_in_name(F.col("gtfs_file")).alias("gtfs_file_date")
+        entries = summarise_archives(archives.select(*ARCHIVE, published, "origin", body_of(archives)))
+        return self._catalog.append(entries, batch_id)

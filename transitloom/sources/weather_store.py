@@ -1,11 +1,11 @@
 """The stored weather table: one reading per station and epoch, merged from any number of loads."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from transitloom.functions.clock import DAY
 from transitloom.operators.weather import READING, one_per_reading
-from transitloom.sources.versioned_table import VersionedTable
+from transitloom.sources.stored_tables import BatchTable
+from transitloom.workspace import stage_measured
 
 READING_SCHEMA = """
     location_key STRING, valid_time_gmt BIGINT, fetch_id BIGINT, fetched_at TIMESTAMP_NTZ, pos INT,
@@ -13,32 +13,37 @@ READING_SCHEMA = """
     pressure DOUBLE, precip DOUBLE, wx_phrase STRING
 """
 
-PERIOD_WEEKS = 4
 
-# Epochs before 1893 or after 2200 are faults, and share the outermost parts.
-_PERIODS = (-1_000, 3_000)
-
-
-def reading_period() -> Column:
-    """The four-week period of a reading, by which the table is cut into parts."""
-    period = F.floor(F.col("valid_time_gmt") / (PERIOD_WEEKS * 7 * DAY))
-    return F.least(F.greatest(period, F.lit(_PERIODS[0])), F.lit(_PERIODS[1]))
-
-
-class WeatherStore(VersionedTable):
-    """A merge touches only the periods of its readings, and repeating it changes nothing."""
+class WeatherStore:
+    """A load stores just the readings that it inserts or updates, so repeating it stores none."""
 
     def __init__(self, spark: SparkSession, root: str):
-        super().__init__(spark, root, READING_SCHEMA, reading_period())
-
-    def overwrite(self, observations: DataFrame, label: str | None = None) -> None:
-        """Insert new readings and update known ones. An older fetch never replaces a newer one."""
-        self.merge(observations, one_per_reading, label)
+        self._loads = BatchTable(spark, root, READING_SCHEMA)
+
+    def read(self) -> DataFrame:
+        """The current readings. A filter on station or epoch reaches the files."""
+        return one_per_reading(self._loads.read()).drop("batch_id")
+
+    def overwrite(self, observations: DataFrame, batch_id: int | None = None) -> DataFrame:
+        """Insert new readings and update known ones, and return both. An older fetch never replaces a newer one."""
+        incoming = one_per_reading(observations)
+        if not self._loads.next_batch:
+            return self._loads.append(incoming, batch_id)
+        incoming, stored = self._beside_stored(incoming)
+        same = [incoming[name] == stored[name] for name in READING]
+        no_newer = F.struct(incoming.fetched_at, incoming.fetch_id) <= F.struct(stored.fetched_at, stored.fetch_id)
+        return self._loads.append(incoming.join(stored, [*same, no_newer], "anti"), batch_id)
 
     def insert_new(self, observations: DataFrame) -> DataFrame:
         """Insert only unknown readings. Returns one row with the numbers offered, inserted and skipped."""
-        offered, parts = self.stage_changes(observations.select(*self.columns))
-        self.append(one_per_reading(offered, overwrite=False).join(self.read(parts), READING, "anti"))
-        tally = offered.select(F.lit(False).alias("inserted")).union(self.read_latest_change().select(F.lit(True)))
+        offered, stored = self._beside_stored(observations)
+        inserted = self._loads.append(one_per_reading(offered, overwrite=False).join(stored, READING, "anti"))
+        tally = offered.select(F.lit(False).alias("inserted")).union(inserted.select(F.lit(True)))
         counts = tally.agg(F.count_if(~F.col("inserted")).alias("offered"), F.count_if("inserted").alias("inserted"))
         return counts.withColumn("skipped", F.col("offered") - F.col("inserted"))
+
+    def _beside_stored(self, incoming: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """The incoming rows, computed once, and the stored ones of their span of time."""
+        epoch = F.col("valid_time_gmt")
+        staged, (first, last) = stage_measured(incoming, F.struct(F.min(epoch), F.max(epoch)))
+        return staged, self._loads.read().where(epoch.between(F.lit(first), F.lit(last)))

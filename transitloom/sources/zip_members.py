@@ -2,6 +2,9 @@
 
 Python only inflates members and splits them into text fields, which leave in bounded Arrow batches.
 Typing, de-duplication and every join happen in Spark. A bad archive never affects another.
+
+An archive is given by its bytes in ``content``, or as a loose file by its ``uri``. Of a loose file only the central
+directory and the wanted members are fetched, so it may be of any size, and its members are read by different tasks.
 """
 
 import contextlib
@@ -23,9 +26,12 @@ import numpy as np
 import pyarrow as pa
 from pyarrow import csv as arrow_csv
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from transitloom.partitioning import spread
+from transitloom.partitioning import fan_out, spread
+from transitloom.sources.ranged_file import open_ranged
+from transitloom.workspace import stage
 
 # The members and columns whose dates make up an archive's service span.
 SERVICE_DATE_COLUMNS = {"calendar.txt": ("start_date", "end_date"), "calendar_dates.txt": ("date",)}
@@ -33,6 +39,9 @@ SERVICE_DATE_COLUMNS = {"calendar.txt": ("start_date", "end_date"), "calendar_da
 BATCH_ROWS = 50_000
 _IN_MEMORY_BYTES = 2**25
 
+# A task inflates about this much of loose archives, or one larger member.
+_TASK_BYTES = 2**27
+
 Opener = Callable[[], IO[bytes]]
 
 # What the zip and decompression modules raise on damaged, encrypted or exotic archives.
@@ -49,13 +58,24 @@ _DAMAGE = (
 )
 
 
+def body_of(archives: DataFrame) -> str:
+    """The column through which these archives are opened."""
+    return "content" if "content" in archives.columns else "uri"
+
+
+def spread_archives(archives: DataFrame) -> DataFrame:
+    """Deal archives out to all cores. The size of a listing says nothing about the work behind it."""
+    return spread(archives) if body_of(archives) == "content" else fan_out(archives)
+
+
 def summarise_archives(archives: DataFrame, digest: bool = False) -> DataFrame:
-    """Replace ``content`` by ``begin_date``, ``end_date`` and ``status``; other columns pass through.
+    """Replace the body by ``begin_date``, ``end_date`` and ``status``; other columns pass through.
 
     The status is 'unreadable', 'no_dates' or 'ok'. With ``digest``, usable archives also get a
     ``members_digest`` that is equal exactly when they hold the same members with the same bytes.
     """
-    carried = archives.drop("content").schema
+    body = body_of(archives)
+    carried = archives.drop(body).schema
     added = "begin_date DATE, end_date DATE, status STRING, members_digest STRING"
     types = (pa.date32(), pa.date32(), pa.string(), pa.string())
     schema = StructType(carried.fields + StructType.fromDDL(added).fields)
@@ -63,11 +83,11 @@ def summarise_archives(archives: DataFrame, digest: bool = False) -> DataFrame:
 
     def summarise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in filter(len, batches):
-            summaries = [_summary(content.as_py(), digest) for content in batch["content"]]
+            summaries = [_summary(one.as_py(), digest) for one in batch[body]]
             columns = [pa.array(values, kind) for values, kind in zip(zip(*summaries), types)]
             yield pa.record_batch([*batch.select(carried_names).columns, *columns], names=names)
 
-    summaries = spread(archives).mapInArrow(summarise, schema)
+    summaries = spread_archives(archives).mapInArrow(summarise, schema)
     return summaries if digest else summaries.drop("members_digest")
 
 
@@ -77,43 +97,89 @@ def read_members(archives: DataFrame, members: Mapping[str, Sequence[str]]) -> D
     One row per data line: ``agency``, ``gtfs_file``, ``member``, ``row_no`` (from 1) and the columns
     as text, null if empty or absent. An absent or damaged member gives no rows; see `find_damage`.
     """
-    members = {member: tuple(columns) for member, columns in members.items()}
-    fields = list(dict.fromkeys(itertools.chain(*members.values())))
-    schema = "agency STRING, gtfs_file STRING, member STRING, row_no BIGINT"
-    schema += "".join(f", `{field}` STRING" for field in fields)
+    named = archives.select("agency", "gtfs_file", body_of(archives))
+    if body_of(archives) == "uri":
+        return read_listed_members(stage(list_members(named).where(F.col("member").isin(*members))), members)
+    return _read_lines(spread(named).withColumn("member", F.lit(None).cast("string")), members)
 
-    def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        buffers = [_MemberBuffer(member, columns, fields) for member, columns in members.items()]
-        for batch in batches:
-            for agency, name, content in zip(*batch.columns):
-                archive = _open_usable(content.as_py())
-                for buffer in buffers if archive else ():
-                    yield from buffer.add(agency.as_py(), name.as_py(), archive)
-        for buffer in buffers:
-            yield from buffer.flush()
 
-    return spread(archives.select("agency", "gtfs_file", "content")).mapInArrow(unpack, schema)
+def list_members(archives: DataFrame) -> DataFrame:
+    """The central directories of the usable ones of some loose archives, beside their names and ``uri``.
+
+    One row per ``member``, with its ``offset`` in the file, its ``compressed_bytes`` and its ``size_bytes``.
+    """
+    named = archives.select("agency", "gtfs_file", "uri")
+    added = StructType.fromDDL("member STRING, offset BIGINT, compressed_bytes BIGINT, size_bytes BIGINT")
+    names = [*named.columns, *added.names]
+
+    def directories(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            opened = enumerate(map(_open_usable, batch["uri"].to_pylist()))
+            entries = (
+                (row, name, entry.header_offset, entry.compress_size, entry.file_size)
+                for row, archive in opened
+                for name, entry in (archive.NameToInfo.items() if archive else ())
+            )
+            for some in itertools.batched(entries, BATCH_ROWS):
+                rows, *columns = map(list, zip(*some))
+                yield pa.record_batch([*batch.take(rows).columns, *columns], names=names)
+
+    return spread_archives(named).mapInArrow(directories, StructType(named.schema.fields + added.fields))
+
+
+def read_listed_members(directory: DataFrame, members: Mapping[str, Sequence[str]]) -> DataFrame:
+    """`read_members` by a stored `list_members`. Each large member gets a task, and small ones share tasks by size."""
+    wanted, large = directory.where(F.col("member").isin(*members)), F.col("size_bytes") >= _TASK_BYTES
+    n_large, small_bytes = wanted.agg(F.count_if(large), F.sum(F.when(~large, F.col("size_bytes")))).first()
+    small_tasks = max((small_bytes or 0) // _TASK_BYTES, directory.sparkSession.sparkContext.defaultParallelism)
+    dealt = wanted.where(~large).repartition(small_tasks)
+    if n_large:
+        dealt = wanted.where(large).repartitionByRange(n_large, F.desc("size_bytes"), "uri", "member").union(dealt)
+    return _read_lines(dealt.select("agency", "gtfs_file", "uri", "member"), members)
 
 
 def find_damage(archives: DataFrame, members: Sequence[str]) -> DataFrame:
-    """What `read_members` skips. Replaces ``content`` by ``status``, ``member`` and ``reason``.
+    """What `read_members` skips. Replaces the body by ``status``, ``member`` and ``reason``.
 
     An unusable archive has one row, as 'unreadable' or 'no_dates'. A usable one has a row 'damaged_member' for
     each of the named members that cannot be inflated or fails its checksum. No lines of those are parsed.
     """
-    carried, members = archives.drop("content").schema, tuple(members)
+    body, members = body_of(archives), tuple(members)
+    carried = archives.drop(body).schema
     schema = StructType(carried.fields + StructType.fromDDL("status STRING, member STRING, reason STRING").fields)
     carried_names, names = carried.names, schema.names
 
     def inspect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            contents = enumerate(content.as_py() for content in batch["content"])
-            if found := [(row, *fault) for row, content in contents for fault in _faults(content, members)]:
+            bodies = enumerate(one.as_py() for one in batch[body])
+            if found := [(row, *fault) for row, one in bodies for fault in _faults(one, members)]:
                 rows, *texts = zip(*found)
                 columns = batch.select(carried_names).take(list(rows)).columns
                 yield pa.record_batch([*columns, *(pa.array(one, pa.string()) for one in texts)], names=names)
 
-    return spread(archives).mapInArrow(inspect, schema)
+    return spread_archives(archives).mapInArrow(inspect, schema)
+
+
+def _read_lines(work: DataFrame, members: Mapping[str, Sequence[str]]) -> DataFrame:
+    """Each row of ``work`` has an agency, a name, a body, and a member of a usable archive or null for all of any."""
+    members = {member: tuple(columns) for member, columns in members.items()}
+    fields = list(dict.fromkeys(itertools.chain(*members.values())))
+    schema = "agency STRING, gtfs_file STRING, member STRING, row_no BIGINT"
+    schema += "".join(f", `{field}` STRING" for field in fields)
+
+    def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        buffers = {member: _MemberBuffer(member, columns, fields) for member, columns in members.items()}
+        for row in (row for batch in batches for row in zip(*batch.columns)):
+            agency, name, body, member = (value.as_py() for value in row)
+            if member:
+                yield from buffers[member].add(agency, name, zipfile.ZipFile(_stream(body)))
+            elif archive := _open_usable(body):
+                for buffer in buffers.values():
+                    yield from buffer.add(agency, name, archive)
+        for buffer in buffers.values():
+            yield from buffer.flush()
+
+    return work.mapInArrow(unpack, schema)
 
 
 class _Run(NamedTuple):
@@ -185,21 +251,25 @@ class _MemberBuffer:
             yield from self.flush()
 
 
-def _summary(content: bytes, digest: bool) -> tuple:
+def _stream(body: bytes | str) -> IO[bytes]:
+    return open_ranged(body) if isinstance(body, str) else io.BytesIO(body)
+
+
+def _summary(body: bytes | str, digest: bool) -> tuple:
     try:
-        archive = zipfile.ZipFile(io.BytesIO(content))
+        archive = zipfile.ZipFile(_stream(body))
         dates = set(_service_dates(archive))
     except _DAMAGE:
         return None, None, "unreadable", None
     if not dates:
         return None, None, "no_dates", None
-    return min(dates), max(dates), "ok", _members_digest(archive, content) if digest else None
+    return min(dates), max(dates), "ok", _members_digest(archive, body) if digest else None
 
 
-def _faults(content: bytes, members: Sequence[str]) -> Iterator[tuple[str, str | None, str | None]]:
-    archive = _open_usable(content)
+def _faults(body: bytes | str, members: Sequence[str]) -> Iterator[tuple[str, str | None, str | None]]:
+    archive = _open_usable(body)
     if archive is None:
-        yield _summary(content, digest=False)[2], None, None
+        yield _summary(body, digest=False)[2], None, None
         return
     for member in members:
         try:
@@ -208,9 +278,9 @@ def _faults(content: bytes, members: Sequence[str]) -> Iterator[tuple[str, str |
             yield "damaged_member", member, str(error) or type(error).__name__
 
 
-def _open_usable(content: bytes) -> zipfile.ZipFile | None:
+def _open_usable(body: bytes | str) -> zipfile.ZipFile | None:
     try:
-        archive = zipfile.ZipFile(io.BytesIO(content))
+        archive = zipfile.ZipFile(_stream(body))
         return archive if any(_service_dates(archive)) else None
     except _DAMAGE:
         return None
@@ -226,14 +296,14 @@ def _service_dates(archive: zipfile.ZipFile) -> Iterator[datetime.date]:
                 continue
 
 
-def _members_digest(archive: zipfile.ZipFile, content: bytes) -> str:
+def _members_digest(archive: zipfile.ZipFile, body: bytes | str) -> str:
     try:
         members = [
             (entry.filename, hashlib.file_digest(archive.open(entry), "sha256").hexdigest())
             for entry in archive.infolist()
         ]
     except _DAMAGE:
-        return hashlib.sha256(content).hexdigest()
+        return hashlib.file_digest(_stream(body), "sha256").hexdigest()
     return hashlib.sha256(ascii(sorted(members)).encode()).hexdigest()
 
 

@@ -1,8 +1,7 @@
-"""Table writers, folder listings and small marker files, on whichever file system Spark reads a path from."""
+"""Table writers, folder listings and marks, on whichever file system Spark reads a path from."""
 
 import re
 import secrets
-import uuid
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
@@ -79,25 +78,3 @@ def publish(spark: SparkSession, draft: str, path: str) -> None:
         raise FileExistsError(path)
     if not files.rename(locate(spark, draft)[1], target):
         raise OSError(f"could not publish {draft} as {path}")
-
-
-def read_text(spark: SparkSession, path: str) -> str:
-    """The content of a small UTF-8 file."""
-    files, location = locate(spark, path)
-    stream = files.open(location)
-    try:
-        return bytes(stream.readAllBytes()).decode()
-    finally:
-        stream.close()
-
-
-def create_text(spark: SparkSession, path: str, text: str) -> None:
-    """Create a small UTF-8 file that readers see whole or not at all."""
-    draft = f"{path}.{uuid.uuid4().hex}.draft"
-    files, location = locate(spark, draft)
-    stream = files.create(location, False)
-    try:
-        stream.write(text.encode())
-    finally:
-        stream.close()
-    publish(spark, draft, path)

@@ -4,13 +4,13 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from transitloom.functions.clock import clock_seconds, hour_start, seconds_between
-from transitloom.functions.dates import week_number
+from transitloom.functions.dates import is_one_of
 from transitloom.functions.numbers import total
-from transitloom.operators.cleaning import TRIP, complete_trips, drop_overloads, filled
+from transitloom.operators.cleaning import TRIP, drop_overloads, filled
+from transitloom.operators.ordering import first_per_key
 from transitloom.sources.count_dataset import CountDataset
-from transitloom.sources.versioned_table import FoldedTable
 from transitloom.streaming.job import StreamJob
-from transitloom.streaming.ledger import LEDGER_KEYS, RecordLedger
+from transitloom.streaming.trip_state import TRIP_CHANGES, TRIP_TOTALS, trip_changes
 from transitloom.workspace import Output
 
 SESSION_GAP_SECONDS = 30 * 60
@@ -27,7 +27,7 @@ class PublishedCounts(StreamJob):
         super().__init__(output)
         self.dataset = CountDataset(self.spark, output.path("counts"))
 
-    def absorb(self, batch: DataFrame, label: str) -> None:
+    def absorb(self, batch: DataFrame, batch_id: int) -> None:
         self.dataset.merge(batch)
 
     def result(self) -> DataFrame:
@@ -35,36 +35,37 @@ class PublishedCounts(StreamJob):
 
 
 class HourlyBoardings(StreamJob):
-    """Keeps ``hourly_boardings``: records, boardings and alightings per route and wall-clock hour."""
+    """Keeps ``hourly_boardings``: the records, boardings and alightings that each batch adds per route and hour."""
 
     inputs = {
-        "apc_records": [*LEDGER_KEYS, "agency", "route_id", "arrival_time", "boardings", "alightings", "overload_id"]
+        "apc_records": ["record_id", "agency", "route_id", "arrival_time", "boardings", "alightings", "overload_id"]
     }
 
     def __init__(self, output: Output):
         super().__init__(output)
-        self.ledger = RecordLedger(output, self.inputs["apc_records"])
         schema = """
             agency STRING, route_id STRING, hour_start TIMESTAMP_NTZ,
             records BIGINT, boardings BIGINT, alightings BIGINT
         """
-        week = week_number(F.col("hour_start"))
-        self.hours = FoldedTable(self.spark, output.path("hourly_boardings"), schema, week, _add_up_hours)
+        self.hours = self.batch_table("hourly_boardings", schema)
 
     def source(self, landing: str) -> DataFrame:
-        return drop_overloads(super().source(landing)).where(filled("route_id", "arrival_time"))
+        return first_copies(drop_overloads(super().source(landing)).where(filled("route_id", "arrival_time")))
 
-    def absorb(self, batch: DataFrame, label: str) -> None:
-        new = self.ledger.admit(batch, label)
-        hourly = new.withColumns({"hour_start": hour_start(F.col("arrival_time")), "records": F.lit(1)})
-        self.hours.add(_add_up_hours(hourly), label)
+    def absorb(self, batch: DataFrame, batch_id: int) -> None:
+        hourly = batch.withColumns({"hour_start": hour_start(F.col("arrival_time")), "records": F.lit(1)})
+        self.hours.append(_add_up_hours(hourly), batch_id)
 
     def result(self) -> DataFrame:
-        return self.hours.read()
+        return _add_up_hours(self.hours.read())
 
 
 class CompleteTrips(StreamJob):
-    """Keeps ``complete_trips``. A late record can fill a hole and admit a trip, or spoil and withdraw it."""
+    """Keeps ``complete_trips``. A late record can fill a hole and admit a trip, or spoil and withdraw it.
+
+    Trips are judged from their state, so no record is ever read twice. ``trip_changes`` tells what each batch changed
+    and why, and the days on which it changed anything are written anew from there.
+    """
 
     inputs = {
         "apc_records": ["record_id", *TRIP, "stop_sequence", "disrupted", "boardings", "received_at", "overload_id"]
@@ -72,28 +73,18 @@ class CompleteTrips(StreamJob):
 
     def __init__(self, output: Output):
         super().__init__(output)
-        self.ledger = RecordLedger(output, self.inputs["apc_records"])
-        schema = """
-            agency STRING, transit_date DATE, route_id STRING, trip_id STRING, records BIGINT,
-            first_sequence INT, last_sequence INT, boardings BIGINT, last_received_at TIMESTAMP_NTZ
-        """
-        self.trips = self.table("complete_trips", schema, week_number(F.col("transit_date")))
+        self.changes = self.batch_table("trip_changes", TRIP_CHANGES)
+        self.trips = self.partitioned_table("complete_trips", TRIP_TOTALS, "transit_date")
 
     def source(self, landing: str) -> DataFrame:
-        return drop_overloads(super().source(landing)).where(filled(*TRIP))
-
-    def absorb(self, batch: DataFrame, label: str) -> None:
-        touched = self.ledger.admit(batch, label).select(*TRIP).distinct()
-        weeks = self.ledger.latest_parts
-        judged_again = complete_trips(self.ledger.read(weeks).join(touched, TRIP, "semi")).together()
-        admitted = judged_again.groupBy(*TRIP).agg(
-            F.count("*").alias("records"),
-            F.min("stop_sequence").alias("first_sequence"),
-            F.max("stop_sequence").alias("last_sequence"),
-            total("boardings").alias("boardings"),
-            F.max("received_at").alias("last_received_at"),
-        )
-        self.trips.replace(weeks, self.trips.read(weeks).join(touched, TRIP, "anti").unionByName(admitted), label)
+        return trip_changes(first_copies(drop_overloads(super().source(landing)).where(filled(*TRIP))))
+
+    def absorb(self, batch: DataFrame, batch_id: int) -> None:
+        date = F.col("transit_date")
+        changed = self.changes.append(batch.sortWithinPartitions(date), batch_id)
+        days = changed.agg(F.collect_set(date.cast("string"))).first()[0]
+        latest = first_per_key(self.changes.read().where(is_one_of(date, days)), TRIP, [F.desc("batch_id")])
+        self.trips.replace(latest.where(F.col("status") == "complete"), days)
 
     def result(self) -> DataFrame:
         return self.trips.read()
@@ -103,31 +94,34 @@ class VehicleSessions(StreamJob):
     """Keeps ``vehicle_sessions``: each vehicle's spells of service without a pause of over half an hour.
 
     A batch stores the sessions of its own records, however late they are, and reads none of the stored ones.
-    Sessions of different batches that touch are joined on reading and when their week is compacted.
+    Sessions of different batches that touch are joined on reading.
     """
 
-    inputs = {"apc_records": [*LEDGER_KEYS, *_VEHICLE, "arrival_time", "boardings"]}
+    inputs = {"apc_records": ["record_id", *_VEHICLE, "arrival_time", "boardings"]}
 
     def __init__(self, output: Output):
         super().__init__(output)
-        self.ledger = RecordLedger(output, self.inputs["apc_records"])
         schema = """
             agency STRING, vehicle_id BIGINT, session_start TIMESTAMP_NTZ, session_end TIMESTAMP_NTZ,
             records BIGINT, boardings BIGINT
         """
-        week = week_number(F.col("session_start"))
-        self.sessions = FoldedTable(self.spark, output.path("vehicle_sessions"), schema, week, join_sessions)
+        self.sessions = self.batch_table("vehicle_sessions", schema)
 
     def source(self, landing: str) -> DataFrame:
-        return super().source(landing).where(filled("vehicle_id", "arrival_time"))
+        return first_copies(super().source(landing).where(filled("vehicle_id", "arrival_time")))
 
-    def absorb(self, batch: DataFrame, label: str) -> None:
-        new, time = self.ledger.admit(batch, label), F.col("arrival_time")
-        moments = new.withColumns({"session_start": time, "session_end": time, "records": F.lit(1)})
-        self.sessions.add(join_sessions(moments), label)
+    def absorb(self, batch: DataFrame, batch_id: int) -> None:
+        time = F.col("arrival_time")
+        moments = batch.withColumns({"session_start": time, "session_end": time, "records": F.lit(1)})
+        self.sessions.append(join_sessions(moments), batch_id)
 
     def result(self) -> DataFrame:
-        return self.sessions.read()
+        return join_sessions(self.sessions.read())
+
+
+def first_copies(records: DataFrame) -> DataFrame:
+    """Each record of a stream once, however far apart its copies arrive. The state store keeps the ids."""
+    return records.dropDuplicates(["record_id"])
 
 
 def join_sessions(spells: DataFrame) -> DataFrame:

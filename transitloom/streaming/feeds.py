@@ -3,12 +3,12 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from transitloom.operators.catalog import identify_archives
+from transitloom.operators.catalog import ARCHIVE, identify_archives
 from transitloom.operators.downloads import DOWNLOAD
 from transitloom.operators.listings import classify_links, download_links
+from transitloom.sources.archive_folder import watch_archive_folder
 from transitloom.sources.html_anchors import read_anchors
-from transitloom.sources.timeline_store import TimelineStore
-from transitloom.sources.versioned_table import DEFAULT_BUCKETS, FoldedTable, hash_bucket
+from transitloom.sources.timeline_store import DEFAULT_BUCKETS, TimelineStore
 from transitloom.streaming.job import StreamJob
 from transitloom.workspace import Output
 
@@ -25,42 +25,56 @@ class LiveTimeline(StreamJob):
     def source(self, landing: str) -> DataFrame:
         return identify_archives(super().source(landing))
 
-    def absorb(self, batch: DataFrame, label: str) -> None:
-        self.store.update(batch.withColumn("origin", F.sha2("content", 256)))
+    def absorb(self, batch: DataFrame, batch_id: int) -> None:
+        self.store.add(batch.withColumn("origin", F.sha2("content", 256)), batch_id)
 
     def result(self) -> DataFrame:
         return self.store.timeline().drop("position")
 
 
+class FolderTimeline(LiveTimeline):
+    """The same for a plain folder of zips, whose files may also be replaced. A removed file stays on the timeline."""
+
+    def source(self, landing: str) -> DataFrame:
+        return identify_archives(watch_archive_folder(self.spark, landing))
+
+    def absorb(self, batch: DataFrame, batch_id: int) -> None:
+        listed = batch.withColumn("origin", F.concat_ws(" bytes at ", "size_bytes", "modified_at"))
+        self.store.add(listed.join(self.store.catalog(), [*ARCHIVE, "origin"], "anti"), batch_id)
+
+    def catch_up(self, landing: str) -> None:
+        """For a Python source, ``availableNow`` would run one batch only, which may be a replayed one."""
+        query = self.start(landing, processingTime="0 seconds")
+        try:
+            query.processAllAvailable()
+        finally:
+            query.stop()
+
+
 class NewLinks(StreamJob):
     """Appends each dated link once to ``announcements``, and tracks in ``sightings`` when it was seen."""
 
     inputs = {"listing_pages": ["*"]}
 
-    def __init__(self, output: Output, buckets: int = DEFAULT_BUCKETS):
+    def __init__(self, output: Output):
         super().__init__(output)
         link = "agency STRING, link_date DATE, link_url STRING"
-        self.announcements = self.table("announcements", f"{link}, batch STRING")
         seen = "first_seen_at TIMESTAMP_NTZ, last_seen_at TIMESTAMP_NTZ, fetches BIGINT"
-        bucket = hash_bucket("agency", buckets)
-        self.sightings = FoldedTable(self.spark, output.path("sightings"), f"{link}, {seen}", bucket, _add_up_sightings)
+        self.announcements = self.batch_table("announcements", link)
+        self.sightings = self.batch_table("sightings", f"{link}, {seen}")
 
-    def absorb(self, batch: DataFrame, label: str) -> None:
+    def absorb(self, batch: DataFrame, batch_id: int) -> None:
         shown = download_links(classify_links(read_anchors(batch))).groupBy(*DOWNLOAD)
-        seen, buckets = self.sightings.stage_changes(
-            shown.agg(
-                F.min("fetched_at").alias("first_seen_at"),
-                F.max("fetched_at").alias("last_seen_at"),
-                F.count_distinct("fetch_id").alias("fetches"),
-            )
+        sightings = shown.agg(
+            F.min("fetched_at").alias("first_seen_at"),
+            F.max("fetched_at").alias("last_seen_at"),
+            F.count_distinct("fetch_id").alias("fetches"),
         )
-        known = self.sightings.read(buckets, seen.select(*DOWNLOAD))
-        # Announcing comes first, as a link counts as new only until its sighting is stored.
-        self.announcements.append(seen.join(known, DOWNLOAD, "anti").withColumn("batch", F.lit(label)), label)
-        self.sightings.add(seen, label)
+        seen = self.sightings.append(sightings, batch_id)
+        self.announcements.append(seen.join(self.announcements.read(), DOWNLOAD, "anti"), batch_id)
 
     def result(self) -> DataFrame:
-        return self.sightings.read()
+        return _add_up_sightings(self.sightings.read())
 
 
 def _add_up_sightings(sightings: DataFrame) -> DataFrame:

@@ -1,22 +1,32 @@
 """What all streaming jobs share: reading arriving files, saving progress and applying each batch once."""
 
 import abc
+import threading
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from transitloom.sources.stored_tables import BatchTable, PartitionedTable
 from transitloom.sources.tables import read_arrivals
-from transitloom.sources.versioned_table import VersionedTable
 from transitloom.workspace import Output, staging_scope
 
+# Unless the session says otherwise, state lies on the executors' disks, and a batch saves only its changes to it.
+_STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+_starting = threading.Lock()
+
 
 class StreamJob(abc.ABC):
     """Keeps tables in an output folder current with the files that land in ``<landing>/<table name>``.
 
-    No record is ever too late, so there is no watermark that could bound Spark's state store. The state
-    lies in the stored tables instead, of which a batch reads only the parts it touches. Spark repeats a
-    batch that was interrupted, and `absorb` must make that harmless.
+    What a job must remember from batch to batch lies in Spark's state store, under ``progress``. No record is ever
+    too late, so no watermark expires it. Spark repeats a batch that was interrupted, and `absorb` must make that
+    harmless.
     """
 
     # The tables that the job reads, each with the columns it needs.
@@ -26,9 +36,13 @@ class StreamJob(abc.ABC):
         self.spark = output.spark
         self.output = output
 
-    def table(self, name: str, schema: str, part: Column | None = None) -> VersionedTable:
-        """Open one of the job's stored tables."""
-        return VersionedTable(self.spark, self.output.path(name), schema, part)
+    def batch_table(self, name: str, schema: str) -> BatchTable:
+        """Open a table of the job to which each batch adds a partition."""
+        return BatchTable(self.spark, self.output.claim(name), schema)
+
+    def partitioned_table(self, name: str, schema: str, column: str) -> PartitionedTable:
+        """Open a table of the job in which a batch replaces the partitions that it changes."""
+        return PartitionedTable(self.spark, self.output.claim(name), schema, column)
 
     def arrivals(self, landing: str, table: str) -> DataFrame:
         """The stream of one input table's rows."""
@@ -39,8 +53,8 @@ class StreamJob(abc.ABC):
         return self.arrivals(landing, next(iter(self.inputs)))
 
     @abc.abstractmethod
-    def absorb(self, batch: DataFrame, label: str) -> None:
-        """Apply one batch to the stored tables. A repeated batch comes with the same label."""
+    def absorb(self, batch: DataFrame, batch_id: int) -> None:
+        """Apply one batch to the stored tables. A batch that comes out of the state store must be computed once."""
 
     @abc.abstractmethod
     def result(self) -> DataFrame:
@@ -49,12 +63,21 @@ class StreamJob(abc.ABC):
     def start(self, landing: str, **trigger) -> StreamingQuery:
         """Start or resume the stream with a trigger such as ``processingTime="5 minutes"``."""
         writer = self.source(landing).writeStream.option("checkpointLocation", self.output.path("progress"))
-        return writer.foreachBatch(self._run_batch).trigger(**trigger).start()
+        # A query copies the session's settings as it starts, so they can be taken back at once.
+        with _starting:
+            unset = _STATE_SETTINGS.keys() - self.spark.conf.getAll.keys()
+            try:
+                for key in unset:
+                    self.spark.conf.set(key, _STATE_SETTINGS[key])
+                return writer.foreachBatch(self._run_batch).trigger(**trigger).start()
+            finally:
+                for key in unset:
+                    self.spark.conf.unset(key)
 
     def catch_up(self, landing: str) -> None:
         """Resume from the saved progress, absorb everything that has landed, and stop."""
         self.start(landing, availableNow=True).awaitTermination()
 
-    def _run_batch(self, batch: DataFrame, number: int) -> None:
+    def _run_batch(self, batch: DataFrame, batch_id: int) -> None:
         with staging_scope(self.spark):
-            self.absorb(batch, f"batch-{number}")
+            self.absorb(batch, batch_id)

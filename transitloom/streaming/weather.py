@@ -1,10 +1,9 @@
 """Streaming jobs over arriving weather responses."""
 
-from collections.abc import Iterable
-
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from transitloom.functions.clock import DAY
 from transitloom.functions.dates import week_number
 from transitloom.functions.numbers import total
 from transitloom.operators import weather
@@ -13,10 +12,10 @@ from transitloom.operators.weather import FIELDS, READING
 from transitloom.operators.weather_match import with_daily_weather
 from transitloom.operators.weather_series import daily_weather
 from transitloom.sources.tables import SCHEMAS
-from transitloom.sources.weather_store import PERIOD_WEEKS, READING_SCHEMA, WeatherStore, reading_period
+from transitloom.sources.weather_store import READING_SCHEMA, WeatherStore
+from transitloom.streaming.counts import first_copies
 from transitloom.streaming.job import StreamJob
-from transitloom.streaming.ledger import LEDGER_KEYS, RecordLedger
-from transitloom.workspace import Output, concurrently
+from transitloom.workspace import Output, concurrently, stage, stage_measured
 
 
 class WeatherUpsert(StreamJob):
@@ -26,20 +25,20 @@ class WeatherUpsert(StreamJob):
 
     def __init__(self, output: Output):
         super().__init__(output)
-        self.readings = self.table("weather", f"{READING_SCHEMA}, fetches BIGINT", reading_period())
-        self.rejected = self.table("rejected_payloads", f"{SCHEMAS['weather_payloads']}, reason STRING")
+        self.readings = self.batch_table("weather", f"{READING_SCHEMA}, fetches BIGINT")
+        self.rejected = self.batch_table("rejected_payloads", f"{SCHEMAS['weather_payloads']}, reason STRING")
 
-    def absorb(self, batch: DataFrame, label: str) -> None:
+    def absorb(self, batch: DataFrame, batch_id: int) -> None:
         observed, unusable = weather.sort_out(batch)
         incoming = weather.one_per_fetch(observed).withColumn("fetches", F.lit(1))
         concurrently(
             self.spark,
-            lambda: self.readings.merge(incoming, weather.latest_with_fetches, label),
-            lambda: self.rejected.append(unusable, label),
+            lambda: self.readings.append(weather.latest_with_fetches(incoming), batch_id),
+            lambda: self.rejected.append(unusable, batch_id),
         )
 
     def result(self) -> DataFrame:
-        return self.readings.read().select(*READING, "fetch_id", "fetches", *FIELDS)
+        return weather.latest_with_fetches(self.readings.read()).select(*READING, "fetch_id", "fetches", *FIELDS)
 
 
 class DailyCountsWithWeather(StreamJob):
@@ -49,49 +48,49 @@ class DailyCountsWithWeather(StreamJob):
     table has a single writer, and a change on either side rebuilds the weeks it falls into.
     """
 
-    inputs = {"apc_records": [*LEDGER_KEYS, "agency", "boardings", "overload_id"], "weather_payloads": ["*"]}
+    inputs = {
+        "apc_records": ["record_id", "transit_date", "agency", "boardings", "overload_id"],
+        "weather_payloads": ["*"],
+    }
 
     def __init__(self, output: Output, directory: DataFrame, stations: DataFrame):
         super().__init__(output)
         self.directory, self.stations = directory, stations
-        self.ledger = RecordLedger(output, self.inputs["apc_records"])
-        self.readings = WeatherStore(self.spark, output.path("weather"))
-        schema = """
-            agency STRING, transit_date DATE, records BIGINT, boardings BIGINT,
-            readings BIGINT, mean_tempf DOUBLE, precip DOUBLE
-        """
-        self.days = self.table("daily", schema, week_number(F.col("transit_date")))
+        counts = "agency STRING, transit_date DATE, week INT, records BIGINT, boardings BIGINT"
+        self.counts = self.batch_table("daily_counts", counts)
+        self.readings = WeatherStore(self.spark, output.claim("weather"))
+        daily = f"{counts}, readings BIGINT, mean_tempf DOUBLE, precip DOUBLE"
+        self.days = self.partitioned_table("daily", daily, "week")
 
     def source(self, landing: str) -> DataFrame:
-        counts = drop_overloads(self.arrivals(landing, "apc_records"))
+        counts = first_copies(drop_overloads(self.arrivals(landing, "apc_records")))
         payloads = self.arrivals(landing, "weather_payloads")
         return counts.unionByName(payloads, allowMissingColumns=True)
 
-    def absorb(self, batch: DataFrame, label: str) -> None:
-        is_count = F.col("record_id").isNotNull()
-        payloads = batch.where(~is_count).drop(*self.ledger.columns)
-        new, _ = concurrently(
+    def absorb(self, batch: DataFrame, batch_id: int) -> None:
+        batch, is_count, epoch = stage(batch), F.col("record_id").isNotNull(), F.col("valid_time_gmt")
+        records = batch.where(is_count).withColumns({"records": F.lit(1), "week": week_number(F.col("transit_date"))})
+        counted, revised = concurrently(
             self.spark,
-            lambda: self.ledger.admit(batch.where(is_count), label),
-            lambda: self.readings.overwrite(weather.observations(payloads), label),
-        )
-        revised = set(self.readings.latest_parts)
-        weeks = {*self.ledger.latest_parts, *(week for week in self.days.parts if _periods_of([week]) & revised)}
-        counted = ["agency", "transit_date", "records", "boardings"]
-        counts = (
-            self.days.read(weeks)
-            .select(*counted)
-            .union(new.withColumn("records", F.lit(1)).select(*counted))
-            .groupBy("agency", "transit_date")
-            .agg(F.sum("records").alias("records"), total("boardings").alias("boardings"))
+            lambda: self.counts.append(_add_up_days(records), batch_id),
+            lambda: self.readings.overwrite(weather.observations(batch.where(~is_count)), batch_id),
         )
-        daily = daily_weather(self.readings.read(_periods_of(weeks)), self.stations)
-        self.days.replace(weeks, with_daily_weather(counts, self.directory, daily), label)
+        touched = stage(counted.select("week").union(revised.select(F.explode(_local_weeks(epoch)))).distinct())
+        counts = _add_up_days(self.counts.read().join(touched, "week", "semi"))
+        counts, (first, last) = stage_measured(counts, F.struct(F.min("week"), F.max("week")))
+        if first is not None:
+            readings = self.readings.read().where(epoch.between((7 * first - 1) * DAY, (7 * last + 8) * DAY))
+            self.days.replace(with_daily_weather(counts, self.directory, daily_weather(readings, self.stations)))
 
     def result(self) -> DataFrame:
-        return self.days.read()
+        return self.days.read().drop("week")
+
+
+def _add_up_days(rows: DataFrame) -> DataFrame:
+    days = rows.groupBy("agency", "transit_date", "week")
+    return days.agg(F.sum("records").alias("records"), total("boardings").alias("boardings"))
 
 
-def _periods_of(weeks: Iterable[int]) -> set[int]:
-    """The periods that can hold readings of these weeks' local days, which reach into the weeks around."""
-    return {(week + step) // PERIOD_WEEKS for week in weeks for step in (-1, 0, 1)}
+def _local_weeks(epoch: Column) -> Column:
+    """The weeks in which a reading's local day can lie, whatever its zone."""
+    return F.array(*(F.floor((epoch / DAY + days) / 7) for days in (-1, 1)))
