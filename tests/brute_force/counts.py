@@ -41,11 +41,11 @@ def feed_versions(tables):
         yield row.pick("record_id", "agency", "transit_date", **files)
 
 
-def schedule_merge(tables):
+def schedule_merge(tables, records=None):
     trips, stops = indexed(feeds.trips(tables), *ARCHIVE, "trip_id"), indexed(feeds.stops(tables), *ARCHIVE, "stop_id")
     numbered = (call for call in feeds.stop_times(tables) if call.stop_sequence is not None)
     calls = indexed(numbered, *ARCHIVE, "trip_id", "stop_sequence")
-    for record in cleaned(tables):
+    for record in cleaned(tables) if records is None else records:
         own = ("record_id", "agency", "transit_date", "trip_id", "stop_sequence", "stop_id")
         row = record.pick(*own, gtfs_file=version_of(tables, record))
         trip, stop = trips.get(row.key(*ARCHIVE, "trip_id"), {}), stops.get(row.key(*ARCHIVE, "stop_id"), {})
@@ -124,6 +124,10 @@ def weather_on(tables, agency, date):
 
 @cache
 def weather_merge(tables):
+    return with_weather(tables, cleaned(tables))
+
+
+def with_weather(tables, records):
     readings, series = grouped(tables.sql(weather_sql.LAST_FETCHED_READINGS), "location_key"), {}
     for station in tables.rows("weather_stations"):
         zone = zoneinfo.ZoneInfo(station.timezone)
@@ -133,7 +137,7 @@ def weather_merge(tables):
         )
         series[station.location_key] = sorted(local, key=lambda row: row.key("time", "valid_time_gmt"))
     merged = []
-    for row in cleaned(tables):
+    for row in records:
         key, chosen = _stations_of_agencies(tables).get(row.agency), {}
         before = row.arrival_time and bisect.bisect(series.get(key, []), row.arrival_time, key=lambda one: one.time)
         if before and row.arrival_time - series[key][before - 1].time <= datetime.timedelta(hours=6):

@@ -400,3 +400,17 @@ def merged_trips(tables):
                 stop_times=len(calls),
                 stops=len({call.key(*ARCHIVE, "stop_id") for call in calls} & known),
             )
+
+
+def member_directories(tables):
+    timetable = {f"{name}.txt" for name in ("routes", "stops", "trips", "stop_times", "calendar", "calendar_dates")}
+    for file in usable(tables):
+        for entry in zipfile.ZipFile(io.BytesIO(file.content)).infolist():
+            yield file.pick(
+                *ARCHIVE,
+                member=entry.filename,
+                offset=entry.header_offset,
+                compressed_bytes=entry.compress_size,
+                size_bytes=entry.file_size,
+                lines=len(lines(file, entry.filename)) if entry.filename in timetable else None,
+            )

@@ -225,7 +225,7 @@ def _free_date(text, today):
     days_back = {"yesterday": 1, "3 weeks ago": 21}
     if text in days_back:
         return today - datetime.timedelta(days_back[text])
-    for pattern in ("%d.%m.%Y", "%b %d, %Y", "%d %bt %Y", "%Y-%m-%d"):
+    for pattern in ("%m.%d.%Y", "%d.%m.%Y", "%b %d, %Y", "%d %bt %Y", "%Y-%m-%d"):
         with contextlib.suppress(ValueError):
             return datetime.datetime.strptime(text or "", pattern).date()
     return None
@@ -264,3 +264,25 @@ def caught_up_store(tables):
             free_text=file.action != "kept" and file.key("agency", "link_date", "link_url") not in ordinary,
             **{name: placed.get(name) for name in ("position", "real_end_date")},
         )
+
+
+def _worded_date(text):
+    for form in ("%d-%b-%Y", "%d-%B-%Y", "%b-%d-%Y", "%B-%d-%Y"):
+        with contextlib.suppress(ValueError):
+            return datetime.datetime.strptime(re.sub("[_ ]", "-", text), form).date()
+    return None
+
+
+def refreshed_folder(tables):
+    dated = ((row, _worded_date(row.gtfs_file.removesuffix(".zip"))) for row in plan(tables))
+    planned = [row.plus(gtfs_file=f"{date:%Y%m%d}.zip") if date else row for row, date in dated]
+    files = [
+        feeds.summarise(file.plus(gtfs_file_date=file.gtfs_file_date or _worded_date(file.gtfs_file[:-4])))
+        for file in store_after_downloads(tables, overwrite=True, planned=planned)
+        if not file.gtfs_file.startswith(".")
+    ]
+    resolved = indexed((row for row in feeds.forward_rows(files) if row.output == "resolved"), *feeds.ARCHIVE)
+    for file in files:
+        placed = resolved.get(file.key(*feeds.ARCHIVE), {})
+        window = {name: placed.get(name) for name in ("position", "real_begin_date", "real_end_date", "gap")}
+        yield file.pick(*feeds.VERSION[:3], "action", "sha256", "status", **window)

@@ -1,6 +1,6 @@
 """For every job with one right answer, how to get that answer without Spark."""
 
-from tests.brute_force import counts, feeds, listings, network, weather
+from tests.brute_force import counts, feeds, listings, network, repairs, weather
 from tests.brute_force.feeds import ARCHIVE, VERSION
 from tests.support import Record, day
 from transitloom.plans import counts_sql, weather_sql
@@ -16,6 +16,7 @@ BY_SQL = {
     "apc_slice_copy": counts_sql.PUBLISHED_SLICE,
     "apc_recent_month": counts_sql.RECENT_MONTH,
     "apc_clean": counts_sql.CLEAN_RECORDS,
+    "apc_bucketed_clean": counts_sql.CLEAN_RECORDS,
     "apc_trip_audit": counts_sql.TRIP_AUDIT,
     "apc_delivery_report": counts_sql.DELIVERY_REPORT,
     "apc_counter_health": counts_sql.COUNTER_HEALTH,
@@ -64,6 +65,11 @@ def _forward_windows(tables):
     return _raw(tables, "forward", "real_begin_date", "real_end_date")
 
 
+def _live_timeline(tables):
+    resolved = feeds.timeline(tables, "forward", "resolved")
+    return [row.without("output", "position", "gtfs_file_date") for row in resolved]
+
+
 def _downloads(tables):
     return [link.without("kind") for link in listings.links(tables, "download")]
 
@@ -104,6 +110,8 @@ BY_BRUTE_FORCE = {
     "feed_coverage_gaps": feeds.coverage_gaps,
     "feed_window_overlaps": feeds.window_overlaps,
     "feed_stop_times": feeds.stop_times,
+    "feed_interpolated_times": repairs.interpolated_times,
+    "feed_folder_unpack": feeds.member_directories,
     "feed_stops": feeds.stops,
     "feed_trips": feeds.trips,
     "feed_service_days": feeds.service_days,
@@ -113,6 +121,7 @@ BY_BRUTE_FORCE = {
     "feed_scheduled_service": feeds.scheduled_service,
     "feed_stop_frequencies": lambda t: feeds.stop_frequencies(t, day("09-12")),
     "listing_anchors": listings.anchors,
+    "listing_block_anchors": listings.anchors,
     "listing_links": listings.links,
     "listing_page_links": lambda t: [link.without("kind", "link_date") for link in listings.links(t, "page")],
     "listing_dated_links": _downloads,
@@ -132,6 +141,7 @@ BY_BRUTE_FORCE = {
     "feed_archive_export": lambda t: _pick(
         map(feeds.summarise, listings.store_after_downloads(t, True)), *VERSION, "size_bytes", "sha256", "status"
     ),
+    "feed_folder_refresh": listings.refreshed_folder,
     "feed_catch_up": listings.caught_up_store,
     "feed_merged_timetable": feeds.merged_trips,
     "feed_timeline_refresh": listings.timeline_changes,
@@ -145,6 +155,8 @@ BY_BRUTE_FORCE = {
     "feed_version_join": counts.delivered_versions,
     "apc_feed_version": counts.feed_versions,
     "apc_schedule_merge": counts.schedule_merge,
+    "apc_schedule_backfill": repairs.backfilled_merge,
+    "apc_disruption_log": repairs.disruption_log,
     "apc_timetable_agreement": counts.timetable_agreement,
     "apc_service_delivered": counts.service_delivered,
     "apc_ridership_expansion": counts.ridership_expansion,
@@ -163,9 +175,8 @@ BY_BRUTE_FORCE = {
     "stop_fewest_rides": network.fewest_rides,
     "journey_earliest_arrival": network.earliest_arrivals,
     "stop_flow_rank": network.flow_rank,
-    "stream_feed_timeline": lambda t: [
-        row.without("output", "position", "gtfs_file_date") for row in feeds.timeline(t, "forward", "resolved")
-    ],
+    "stream_feed_timeline": _live_timeline,
+    "stream_folder_timeline": _live_timeline,
     "stream_listing_new_links": listings.sightings,
     "stream_apc_daily_weather": counts.daily_counts_with_weather,
     "transit_refresh": _refresh_stages,

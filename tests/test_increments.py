@@ -2,17 +2,18 @@
 
 import pyarrow.parquet as pq
 import pytest
-from pyspark.sql import functions as F
 
 from tests.brute_force import listings
+from tests.expected import expected_rows
 from tests.support import DAY, assert_rows, collect, day, files_under, frame, moment, write_tables, zipped
+from transitloom.jobs import JOBS
 from transitloom.plans.downloads import feed_timeline_refresh
 from transitloom.sources import timeline_store
 from transitloom.sources.tables import SCHEMAS
 from transitloom.sources.timeline_store import TimelineStore
-from transitloom.sources.versioned_table import FoldedTable
-from transitloom.streaming.counts import HourlyBoardings, VehicleSessions
+from transitloom.streaming.counts import CompleteTrips, HourlyBoardings, VehicleSessions
 from transitloom.streaming.feeds import LiveTimeline, NewLinks
+from transitloom.streaming.weather import WeatherUpsert
 from transitloom.workspace import Output
 
 
@@ -27,6 +28,11 @@ def page(number):
     return dict(fetch, agency=str(number), html=html)
 
 
+def response(number):
+    body = '{"observations": [{"valid_time_gmt": 1700000000}]}'
+    return dict(fetch_id=number, location_key=str(number), fetched_at=moment("2023-12-01"), body=body)
+
+
 def record(number):
     later = DAY * (number % 50)
     times = {"transit_date": day("09-01") + later, "arrival_time": moment("2023-09-01") + later}
@@ -34,9 +40,16 @@ def record(number):
 
 
 @pytest.mark.parametrize(
-    ("job", "row"), [(LiveTimeline, archive), (NewLinks, page), (VehicleSessions, record), (HourlyBoardings, record)]
+    ("job", "row", "written"),
+    [
+        (LiveTimeline, archive, 2),
+        (NewLinks, page, 2),
+        (VehicleSessions, record, 1),
+        (HourlyBoardings, record, 1),
+        (WeatherUpsert, response, 1),
+    ],
 )
-def test_a_batch_of_one_writes_two_rows_however_much_is_stored(spark, tmp_path, job, row):
+def test_a_batch_of_one_writes_a_row_or_two_however_much_is_stored(spark, tmp_path, job, row, written):
     stream, (table,) = job(Output(spark, str(tmp_path / "out"))), job.inputs
 
     def deliver(numbers):
@@ -45,7 +58,7 @@ def test_a_batch_of_one_writes_two_rows_however_much_is_stored(spark, tmp_path,
         return files_under(tmp_path / "out").keys()
 
     stored = deliver(range(1, 200))
-    assert sum(pq.read_metadata(file).num_rows for file in deliver([0]) - stored) == 2
+    assert sum(pq.read_metadata(file).num_rows for file in deliver([0]) - stored) == written
     assert stream.result().count() == 200
 
 
@@ -73,10 +86,43 @@ def test_a_refresh_opens_only_what_changed_and_equals_a_rebuild(spark, built, tm
     assert_rows(TimelineStore(Output(spark, output)).timeline(), rebuilt)
 
 
-def test_compacting_a_folded_table_stores_its_folded_rows_and_keeps_the_label(spark, tmp_path):
-    table = FoldedTable(spark, str(tmp_path), "id BIGINT", F.col("id") % 2, lambda rows: rows.distinct())
-    for size in (1, 2, 3):
-        table.add(spark.range(size), f"batch-{size}")
-    table.compact(max_folders=1)
-    assert table.has_applied("batch-3")
-    assert sorted(row.id for row in collect(table.read_unfolded())) == [0, 1, 2]
+def test_a_trip_is_admitted_withdrawn_and_admitted_again_from_its_state(spark, tmp_path):
+    job, trip = CompleteTrips(Output(spark, str(tmp_path / "out"))), record(0) | {"trip_id": "t", "boardings": 2}
+
+    def deliver(*stops, disrupted=None):
+        sent = {"disrupted": disrupted, "received_at": moment("2023-09-02")}
+        rows = [trip | sent | {"record_id": stop, "stop_sequence": stop} for stop in stops]
+        frame(spark, "apc_records", rows).write.parquet(str(tmp_path / "apc_records"), mode="append")
+        job.catch_up(str(tmp_path))
+        stored = collect(spark.read.parquet(str(tmp_path / "out" / "complete_trips")))
+        return [row.key("records", "last_sequence", "boardings") for row in stored]
+
+    assert deliver(1, 2, 2) == [(2, 2, 4)]
+    assert deliver(4, 1) == []
+    assert deliver(3, *range(5, 5000)) == [(4999, 4999, 9998)]
+    assert deliver(0, disrupted=True) == []
+    changes = [row.key("change", "status") for row in collect(job.changes.read().orderBy("batch_id"))]
+    admitted = ("admitted", "complete")
+    assert changes == [admitted, ("withdrawn", "hole"), admitted, ("withdrawn", "disrupted")]
+    state = spark.read.format("statestore").load(job.output.path("progress"), stateVarName="trip")
+    assert [row.value.runs for row in state.collect()] == [[0, 4999]]
+    assert "spark.sql.streaming.stateStore.providerClass" not in spark.conf.getAll
+
+
+def test_equal_bodies_are_stored_once(spark, built, tmp_path):
+    names = collect(JOBS["feed_download_keep_existing"](spark, built.folder, str(tmp_path)))
+    bodies = pq.read_table(tmp_path / "archive_store" / "bodies")["sha256"].to_pylist()
+    assert sorted(bodies) == sorted({row.sha256 for row in names}) and len(bodies) < len(names)
+
+
+def test_a_rerun_on_changed_input_leaves_nothing_stale(spark, built, tmp_path):
+    files = {row.path: row for row in built.rows("feed_archives") if row.path != "metro/again.zip"}
+    files["Metro/20230905.zip"] = archive(0) | {"path": "Metro/20230905.zip"}
+    first_request = min(row.request_id for row in expected_rows("weather_history", built))
+    requests = [row for row in built.rows("weather_requests") if row.request_id == first_request]
+    rows = {name: built.rows(name) for name in SCHEMAS}
+    later = write_tables(tmp_path / "later", **rows | {"feed_archives": files.values(), "weather_requests": requests})
+    JOBS["transit_refresh"](spark, built.folder, str(tmp_path))
+    for job in ("transit_refresh", "weather_csv_export", "feed_download_overwrite"):
+        assert expected_rows(job, later) != expected_rows(job, built)
+        assert_rows(JOBS[job](spark, later.folder, str(tmp_path)), expected_rows(job, later))

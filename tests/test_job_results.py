@@ -19,7 +19,10 @@ SPLITTING_JOBS = [
     "weather_hourly_grid",
     "weather_outages",
     "weather_wet_spells",
+    "feed_interpolated_times",
     "apc_clean",
+    "apc_bucketed_clean",
+    "apc_disruption_log",
     "apc_trip_audit",
     "apc_trip_loads",
     "apc_peak_load_points",

@@ -3,12 +3,15 @@
 import contextlib
 import io
 import re
+from datetime import date
 
 import pytest
 
-from tests.support import day
+from tests.expected import expected_rows
+from tests.support import assert_rows, day, frame
 from transitloom import storage
 from transitloom.jobs import JOBS
+from transitloom.operators import cleaning
 from transitloom.operators.timeline import backward_timeline, forward_timeline
 from transitloom.plans.archives import load_archives, stage_versions
 from transitloom.plans.weather import load_readings
@@ -75,7 +78,7 @@ def test_once_trips_are_sized_records_take_one_scan_and_one_shuffle_before_any_t
 @pytest.mark.parametrize("file_rows", [20, DEFAULT_FILE_ROWS])
 def test_publishing_shuffles_the_records_once(spark, built, file_rows):
     records = stage(read_table(spark, built.folder, "apc_records").distinct())
-    assert count_nodes(distinct_by_file(records, records, file_rows), "Exchange") == 1
+    assert count_nodes(distinct_by_file(records, records, file_rows)[0], "Exchange") == 1
 
 
 def test_merging_with_the_timetable_shuffles_the_records_three_times_without_broadcasts(
@@ -87,6 +90,44 @@ def test_merging_with_the_timetable_shuffles_the_records_three_times_without_bro
     assert written_plans[-1].count("Exchange") - lookups == 3
 
 
+@pytest.mark.parametrize("job", ["apc_schedule_merge", "apc_weather_merge"])
+def test_a_merge_scans_the_counts_twice(spark, built, settings, written_plans, job):
+    settings({"spark.sql.maxMetadataStringLength": "1000"})
+    JOBS[job](spark, built.folder)
+    assert sum(plan.count("apc_records.parquet") for plan in written_plans) == 2
+
+
+def test_jobs_on_the_copy_by_trip_take_one_scan_and_no_shuffle(spark, built, tmp_path, written_plans):
+    for buckets in (3, 5):
+        JOBS["apc_bucketed_clean"](spark, built.folder, str(tmp_path / "it's here"), buckets)
+    assert "SelectedBucketsCount: 5 out of 5" in written_plans[-1] and "Exchange" not in written_plans[-1]
+    for job in ("apc_trip_audit", "apc_trip_loads"):
+        rows = JOBS[job](spark.newSession(), "no tables", bucketed=str(tmp_path / "it's here" / "counts_by_trip"))
+        assert (count_nodes(rows, "Scan"), count_nodes(rows, "Exchange")) == (1, 0)
+        assert_rows(rows, expected_rows(job, built))
+    assert not spark.catalog.listTables()
+
+
+def test_a_small_merge_reads_only_the_row_groups_that_hold_its_ids(spark, tmp_path, monkeypatch):
+    def records(ids):
+        dated = dict(transit_date=day("09-12"), year=2023, month=9, day=12)
+        return stage(frame(spark, "apc_records", [dict(dated, record_id=n, route_id=str(n % 41)) for n in ids]))
+
+    def measuring(rows):
+        rows.collect()
+        scans = rows._jdf.queryExecution().executedPlan().executedPlan().plan().collectLeaves()
+        scanned.append(scans.head().metrics().apply("numOutputRows").value())
+        return stage(rows)
+
+    # Every route's ids span the whole range, so that least and greatest values could skip nothing.
+    dataset, scanned = CountDataset(spark, str(tmp_path)), []
+    dataset.publish(records(range(0, 82_000, 2)))
+    monkeypatch.setattr(cleaning, "stage_lookup", measuring)
+    dataset.merge(records([40_000, *range(40_001, 40_041, 2)]))
+    assert 1000 <= scanned[0] <= 3000 and dataset.read().count() == 41_020
+    assert JOBS["apc_scan"](spark, "no tables", str(tmp_path), [40_000, 40_001, 7]).count() == 2
+
+
 def test_the_dates_of_a_slice_reach_the_scan(spark, built):
     pushed = re.search("PushedFilters: .*", plan_of(JOBS["apc_partition_slice"](spark, built.folder)))[0]
     assert "GreaterThanOrEqual(transit_date,2023-09-12)" in pushed
@@ -123,3 +164,12 @@ def test_a_slice_reads_only_its_own_folders(spark, built, tmp_path):
     rows = dataset.read_slice(day("09-12"), day("09-13"), ["18"])
     assert rows.inputFiles() and all("/month=9/day=12/" in file for file in rows.inputFiles())
     assert re.search(r"PartitionFilters: .*route_id#\d+.* = 18", plan_of(rows))
+
+
+def test_an_open_ended_slice_looks_only_at_stored_days(spark, built, tmp_path, monkeypatch):
+    dataset, located, locate = CountDataset(spark, str(tmp_path)), [], storage.locate
+    dataset.publish(read_table(spark, built.folder, "apc_records"))
+    days = len(dataset.day_folders())
+    monkeypatch.setattr(storage, "locate", lambda *place: located.append(place) or locate(*place))
+    assert dataset.read_slice(date.min, date.max).count() == dataset.read().count()
+    assert len(located) <= 3 * days + 2

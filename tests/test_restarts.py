@@ -2,8 +2,10 @@
 
 import contextlib
 import itertools
+import shutil
 from collections import Counter
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
@@ -15,8 +17,8 @@ from transitloom import storage
 from transitloom.jobs import JOBS
 from transitloom.plans import weather_sql
 from transitloom.sources.archive_store import ArchiveStore
+from transitloom.sources.stored_tables import BatchTable, PartitionedTable
 from transitloom.sources.timeline_store import TimelineStore
-from transitloom.sources.versioned_table import VersionedTable
 from transitloom.streaming.feeds import NewLinks
 from transitloom.streaming.weather import WeatherUpsert
 from transitloom.workspace import Output
@@ -28,16 +30,25 @@ class Stopped(Exception):
 
 @contextlib.contextmanager
 def stopped_at_commit(number):
-    """Let the code in the block write the data of its n-th table change, and stop it before the commit."""
-    commits, commit = itertools.count(1), storage.create_text
+    """Stop the code in the block just before its n-th table change would become visible."""
+    commits, publish, replace = itertools.count(1), storage.publish, PartitionedTable.replace
 
-    def commit_or_stop(*arguments):
+    def stop_in_turn():
         if next(commits) == number:
             raise Stopped("stopped on purpose")
-        commit(*arguments)
+
+    def publish_or_stop(spark, draft, path):
+        if "batch_id=" in path:
+            stop_in_turn()
+        publish(spark, draft, path)
+
+    def replace_or_stop(*arguments):
+        stop_in_turn()
+        replace(*arguments)
 
     with pytest.MonkeyPatch.context() as patch:
-        patch.setattr(storage, "create_text", commit_or_stop)
+        patch.setattr(storage, "publish", publish_or_stop)
+        patch.setattr(PartitionedTable, "replace", replace_or_stop)
         with pytest.raises((Stopped, StreamingQueryException), match="stopped on purpose"):
             yield
 
@@ -51,11 +62,11 @@ def run_with_a_stop(spark, tables, job, output, commit):
 @pytest.mark.parametrize(
     ("job", "commit"),
     [
-        ("stream_apc_hourly_boardings", 4),
+        ("stream_apc_hourly_boardings", 2),
         ("stream_apc_complete_trips", 4),
-        ("stream_vehicle_sessions", 4),
+        ("stream_vehicle_sessions", 2),
         ("stream_apc_daily_weather", 6),
-        ("transit_refresh", 2),
+        ("transit_refresh", 4),
     ],
 )
 def test_a_restart_after_a_stop_loses_and_doubles_nothing(spark, built, tmp_path, job, commit):
@@ -66,11 +77,13 @@ def test_a_restart_after_a_stop_loses_and_doubles_nothing(spark, built, tmp_path
     "job", ["feed_download_overwrite", "feed_download_keep_existing", "weather_upsert_overwrite", "weather_upsert_skip"]
 )
 def test_a_merge_can_be_restarted_and_repeated_without_touching_stored_files(spark, built, tmp_path, job):
-    run_with_a_stop(spark, built, job, tmp_path, commit=2)
+    run_with_a_stop(spark, built, job, tmp_path, commit=2 if job.startswith("weather") else 4)
     store = tmp_path / ("weather" if job.startswith("weather") else "archive_store")
     before = files_under(store)
     assert_rows(JOBS[job](spark, built.folder, str(tmp_path)), expected_rows(job, built))
     assert before.items() <= files_under(store).items()
+    added = (file for file in files_under(store).keys() - before.keys() if "names" not in file.parts)
+    assert not sum(pq.read_metadata(file).num_rows for file in added)
 
 
 @pytest.mark.parametrize("job", ["apc_trip_loads", "weather_wet_spells"])
@@ -95,8 +108,8 @@ def test_each_link_is_announced_once(spark, built, tmp_path):
     run_with_a_stop(spark, built, "stream_listing_new_links", tmp_path, commit=4)
     announced = NewLinks(Output(spark, str(tmp_path))).announcements.read()
     links = [row.pick("agency", "link_date", "link_url") for row in listings.sightings(built)]
-    assert_rows(announced.drop("batch"), links)
-    assert announced.select("batch").distinct().count() == 3
+    assert_rows(announced.drop("batch_id"), links)
+    assert announced.select("batch_id").distinct().count() == 3
 
 
 def test_the_weather_stream_quarantines_each_bad_body_once(spark, built, tmp_path):
@@ -135,25 +148,41 @@ def test_skipped_duplicates_are_counted(spark, built, tmp_path):
     assert_rows(report, [{"offered": offered, "inserted": inserted, "skipped": offered - inserted}])
 
 
-def test_a_versioned_table_changes_in_whole_steps(spark, tmp_path):
-    def reopened():
-        return VersionedTable(spark, str(tmp_path), "id BIGINT", F.col("id") % 3)
+def test_a_stopped_backfill_is_finished_and_a_repeated_one_writes_nothing(spark, table_set, tmp_path):
+    job, tables, merged = "apc_schedule_backfill", table_set("sf0.01"), tmp_path / "counts_with_schedule"
+    # The last of the seven commits comes after the stale days have been replaced.
+    run_with_a_stop(spark, tables, job, tmp_path, commit=7)
+    expected, before = expected_rows(job, tables), files_under(merged)
+    assert {row.redone for row in expected} == {True, False}
+    again = [row.plus(previous_file=row.gtfs_file, previous_status=row.match_status, redone=False) for row in expected]
+    assert_rows(JOBS[job](spark, tables.folder, str(tmp_path)), again)
+    assert files_under(merged) == before
+
+
+def test_a_backfill_restores_a_partition_that_a_kill_left_missing(spark, built, tmp_path):
+    rows = collect(JOBS["apc_schedule_backfill"](spark, built.folder, str(tmp_path)))
+    lost = rows[0].transit_date
+    shutil.rmtree(tmp_path / "counts_with_schedule" / f"transit_date={lost}")
+    again = JOBS["apc_schedule_backfill"](spark, built.folder, str(tmp_path)).drop("previous_file", "previous_status")
+    assert_rows(again, [row.pick(*again.columns[:-1], redone=row.transit_date == lost) for row in rows])
+
 
-    reopened().append(spark.range(6), "first")
-    reopened().append(spark.range(6), "first")
-    snapshot = reopened().read()
+def test_a_batch_is_stored_whole_and_once(spark, tmp_path):
+    table = BatchTable(spark, str(tmp_path), "id BIGINT")
+    assert table.read().isEmpty()
+    table.append(spark.range(2), 0)
+    assert table.append(spark.range(5), 0).count() == 2
+    snapshot = table.read()
     with stopped_at_commit(1):
-        reopened().replace([0], spark.range(9, 10))
-    reopened().replace([0, 1], spark.range(7, 8))
-    assert sorted(row.id for row in collect(snapshot)) == list(range(6))
-    assert sorted(row.id for row in collect(reopened().read())) == [2, 5, 7]
-    assert (reopened().version, reopened().parts, len(reopened().superseded_folders())) == (2, [1, 2], 3)
-
-
-def test_compacting_keeps_the_rows(spark, tmp_path):
-    table = VersionedTable(spark, str(tmp_path), "id BIGINT", F.col("id") % 2)
-    for first in (0, 1, 2, 4):
-        table.append(spark.range(first, first + 1))
-    table.compact(max_folders=2)
-    assert sorted(row.id for row in collect(table.read())) == [0, 1, 2, 4]
-    assert len(table.read().inputFiles()) == 2
+        table.append(spark.range(9, 10))
+    table.append(spark.range(7, 8))
+    assert snapshot.count() == 2 and sorted(map(tuple, table.read().collect())) == [(0, 0), (1, 0), (7, 1)]
+
+
+def test_replacing_partitions_updates_and_empties_just_those(spark, tmp_path):
+    table = PartitionedTable(spark, str(tmp_path), "id BIGINT, part INT", "part")
+    table.replace(spark.range(6).withColumn("part", F.col("id") % 3))
+    untouched = files_under(tmp_path / "part=2")
+    table.replace(spark.range(7, 8).withColumn("part", F.lit(1)), [0, 1, 9])
+    assert sorted(row.id for row in collect(spark.read.parquet(str(tmp_path)))) == [2, 5, 7]
+    assert files_under(tmp_path / "part=2") == untouched

@@ -9,10 +9,12 @@ from pyspark.sql import DataFrame
 from transitloom.plans import (
     archives,
     backfills,
+    corrections,
     count_datasets,
     count_merges,
     counts,
     downloads,
+    folders,
     learning,
     listings,
     network,
@@ -30,10 +32,12 @@ _MODULES = (
     timetables,
     listings,
     downloads,
+    folders,
     weather,
     count_datasets,
     counts,
     count_merges,
+    corrections,
     network,
     learning,
     backfills,

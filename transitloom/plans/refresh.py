@@ -9,8 +9,10 @@ from pyspark.sql import functions as F
 
 from transitloom.operators import weather_requests
 from transitloom.operators.timeline import TIMELINES
+from transitloom.plans.archives import load_archives
 from transitloom.plans.count_datasets import DEFAULT_SLICE_DAY, DEFAULT_SLICE_ROUTES, apc_slice_copy
 from transitloom.plans.downloads import download_into_store
+from transitloom.plans.folders import download_into_folder
 from transitloom.plans.timelines import write_timeline
 from transitloom.plans.weather import weather_csv_export
 from transitloom.sources.tables import read_table
@@ -29,6 +31,9 @@ def transit_refresh(
     first: datetime.date = DEFAULT_SLICE_DAY,
     last: datetime.date = DEFAULT_SLICE_DAY,
     routes: Sequence[str] = DEFAULT_SLICE_ROUTES,
+    folder: str | None = None,
+    worded_links: bool = False,
+    worded_names: bool = False,
 ) -> DataFrame:
     """Export weather, download archives, rebuild the timeline and load the passenger-count slice.
 
@@ -39,6 +44,10 @@ def transit_refresh(
     'forward' or 'backward'. ``free_text_dates`` and ``more_name_dates`` accept dates in other wordings in link
     texts and file names. ``first``, ``last`` and ``routes`` choose the slice, and ``published`` names an
     existing dataset to take it from.
+
+    A ``folder`` of zips takes the place of both the archive table and the archive store: downloads are saved in
+    it, and the timeline is built from it. ``worded_links`` and ``worded_names`` accept dates such as 5-Oct-2023 at
+    the end of links and as file names.
     """
     if policy not in TIMELINES:
         raise ValueError(f"policy must be one of {', '.join(TIMELINES)}")
@@ -50,9 +59,14 @@ def transit_refresh(
         return [_tally("weather", weather_csv_export(spark, tables, out.folder), "export_name")]
 
     def schedules() -> list[DataFrame]:
-        store = download_into_store(out, tables, overwrite, free_text_dates)
-        resolved = write_timeline(store.archives(), policy, out, more_name_dates).where(F.col("output") == "resolved")
-        return [_tally("download", store.index(), "agency"), _tally("timeline", resolved, "agency")]
+        if folder is None:
+            archives = download_into_store(out, tables, overwrite, free_text_dates, worded_links).archives()
+        else:
+            download_into_folder(out, tables, folder, overwrite, free_text_dates, worded_links)
+            archives = load_archives(spark, tables, folder)
+        timelines = write_timeline(archives, policy, out, more_name_dates, worded_names)
+        resolved = timelines.where(F.col("output") == "resolved")
+        return [_tally("download", archives, "agency"), _tally("timeline", resolved, "agency")]
 
     def counts() -> list[DataFrame]:
         return [_tally("counts", apc_slice_copy(spark, tables, out.folder, first, last, routes, published), "agency")]
