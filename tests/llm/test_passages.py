@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tests.llm.support import ODD_TEXTS, documents, edited, form_letters, fresh_words, shingles_of, similar, words_of
 from tests.support import collect
-from transitloom.llm import excerpt_search
+from transitloom.llm import excerpt_search, shared_keys
 from transitloom.llm.compact_windows import compact_windows
 from transitloom.llm.passages import remove_repeated_passages, repeated_spans
 
@@ -143,6 +143,7 @@ def shuffled_excerpts(monkeypatch):
 def test_form_letters_and_near_copies_lose_no_word_between_small_blocks(spark, monkeypatch):
     monkeypatch.setattr(excerpt_search, "_TURN_GROWTH", 4)
     monkeypatch.setattr(excerpt_search, "_BLOCK_EXCERPTS", 3)
+    monkeypatch.setattr(shared_keys, "_PART_ENTRIES", 50)
     chance, base = random.Random(8), fresh_words("base", 80)
     texts = form_letters(40, runs=6, run_words=12, fillers=5)
     texts += [edited(base, *chance.sample(range(80), 3)) for _ in range(25)]

@@ -10,12 +10,10 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from numpy.lib.stride_tricks import sliding_window_view
 
-from transitloom.llm.arrays import bounds_of, changes, coverage, owners, ranges, run_hashes
+from transitloom.llm.arrays import bounds_of, changes, owners, ranges, run_hashes
 from transitloom.llm.words import Similarity
 
-_STRETCHES_AT_ONCE = 4096
 _SMALL_HASHES_PER_RUN = 6
 
 
@@ -83,57 +81,42 @@ def _subtree_reach(values: np.ndarray, positions: np.ndarray, width: int, is_bel
     return np.minimum(positions - positions[bound], width)[1:] - 1
 
 
-def may_repeat(
+def verified_extents(
     tokens: np.ndarray, sizes: np.ndarray, sources: np.ndarray, source_sizes: np.ndarray, rule: PassageRule
-) -> np.ndarray:
-    """Of many excerpts and their sources, each laid end to end: those with a stretch that the source has enough of."""
-    excerpts = owners(sizes)
-    ours, theirs = tokens + excerpts.view(np.uint64), sources + owners(source_sizes).view(np.uint64)
-    shared_before = bounds_of(pc.is_in(ours, pa.array(theirs)).to_numpy(zero_copy_only=False))
-    starts = ranges(bounds_of(sizes)[:-1], np.maximum(sizes - rule.tokens + 1, 0))
-    shared = shared_before[starts + rule.tokens] - shared_before[starts]
-    hopeful = excerpts[starts[rule.similarity.holds(shared, rule.tokens, rule.tokens)]]
-    return hopeful[changes(hopeful) & (source_sizes[hopeful] >= rule.tokens)]
-
+) -> tuple[np.ndarray, np.ndarray]:
+    """Verify many excerpts, each against its own source. Both are given as shingle hashes, laid end to end.
 
-def repeated_words(tokens: np.ndarray, source: np.ndarray, rule: PassageRule) -> np.ndarray:
-    """Which words of an excerpt repeat the source excerpt. Both are given as shingle hashes.
-
-    A stretch repeats if the source holds it verbatim, or if its shingle set is similar to that of the source
-    stretch it lines up with. It then counts from its first to its last shingle that the source has too, so
-    that the words around a copied passage stay. If the lined-up stretch lacks one of those two, it stays undecided.
+    A stretch repeats if the source holds it verbatim, or holds enough of its shingles in their order within the
+    length of a stretch. Returns the first and the last of those shingles for each such stretch, so that the words
+    around a copied passage stay. Stretches that are similar in other ways are left undecided.
     """
-    width = rule.tokens
-    size = len(tokens) + rule.words - width
-    if np.array_equal(tokens, source):
-        return np.ones(size, bool)
-    places, shared = _look_up(tokens, source)
-    shared_before = bounds_of(shared)
-    starts = np.flatnonzero(rule.similarity.holds(shared_before[width:] - shared_before[:-width], width, width))
-    if not len(starts):
-        return np.zeros(size, bool)
-
-    repeats = _look_up(run_hashes(tokens, width)[starts], run_hashes(source, width))[1]
-    shifts, shared_at = places - np.arange(len(tokens)), np.flatnonzero(shared)
-    firsts, lasts = shared_at[shared_before[starts]], shared_at[shared_before[starts + width] - 1]
-    edited = np.flatnonzero(~repeats)
-    for done in range(0, len(edited), _STRETCHES_AT_ONCE):
-        block = edited[done : done + _STRETCHES_AT_ONCE]
-        usual_shift = np.sort(sliding_window_view(shifts, width)[starts[block]])[:, width // 2]
-        ours = sliding_window_view(tokens, width)[starts[block]]
-        theirs = sliding_window_view(source, width)[np.clip(starts[block] + usual_shift, 0, len(source) - width)]
-        one, other, union = (_distinct_per_row(sets) for sets in (ours, theirs, np.hstack([ours, theirs])))
-        has_first, has_last = ((theirs == tokens[ends[block], None]).any(axis=1) for ends in (firsts, lasts))
-        repeats[block] = rule.similarity.holds(one + other - union, one, other) & has_first & has_last
-    return coverage(firsts[repeats], lasts[repeats] + rule.similarity.shingle_words, size) > 0
-
-
-def _look_up(values: np.ndarray, among: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Where each value first occurs among the others, and whether it does."""
-    order = np.argsort(among, kind="stable")
-    places = order[np.minimum(np.searchsorted(among[order], values), len(among) - 1)]
-    return places, among[places] == values
-
-
-def _distinct_per_row(values: np.ndarray) -> np.ndarray:
-    return 1 + np.count_nonzero(np.diff(np.sort(values)), axis=1)
+    width, excerpts = rule.tokens, owners(sizes)
+    ours, theirs = tokens + excerpts.view(np.uint64), sources + owners(source_sizes).view(np.uint64)
+    places = pc.fill_null(pc.index_in(ours, pa.array(theirs)), -1).to_numpy()
+    shared_at, shared_before = np.flatnonzero(places >= 0), bounds_of(places >= 0)
+    starts = ranges(bounds_of(sizes)[:-1], np.maximum(sizes - width + 1, 0) * (source_sizes >= width))
+    starts = starts[rule.similarity.holds(shared_before[starts + width] - shared_before[starts], width, width)]
+    firsts, lasts, places = shared_before[starts], shared_before[starts + width] - 1, places[shared_at]
+    steps_back = bounds_of(np.diff(places) <= 0)
+    repeats = (steps_back[firsts] == steps_back[lasts]) & (places[lasts] - places[firsts] < width)
+
+    doubtful = np.flatnonzero(~repeats & (lasts - firsts == width - 1))
+    their_runs = run_hashes(theirs[np.isin(owners(source_sizes), excerpts[starts[doubtful]])], width)
+    verbatim = pc.is_in(run_hashes(ours, width)[starts[doubtful]], pa.array(their_runs))
+    repeats[doubtful] = verbatim.to_numpy(zero_copy_only=False)
+    return shared_at[firsts[repeats]], shared_at[lasts[repeats]]
+
+
+def overlap_runs(groups: np.ndarray, starts: np.ndarray, stops: np.ndarray) -> np.ndarray:
+    """Number from 0 the runs of intervals that overlap or touch within their group."""
+    starts, stops = (groups << 32) + starts, (groups << 32) + stops
+    order, runs = np.argsort(starts), np.zeros(len(starts), np.int64)
+    runs[order[1:]] = np.cumsum(starts[order[1:]] > np.maximum.accumulate(stops[order[:-1]]))
+    return runs
+
+
+def deepest_overlaps(groups: np.ndarray, firsts: np.ndarray, lasts: np.ndarray) -> np.ndarray:
+    """For each group in rising order, the greatest number of its closed intervals that have a point in common."""
+    firsts, lasts = np.sort((groups << 32) + firsts), np.sort((groups << 32) + lasts)
+    depths = np.arange(1, len(firsts) + 1) - np.searchsorted(lasts, firsts)
+    return np.maximum.reduceat(depths, np.flatnonzero(changes(firsts >> 32)))

@@ -16,18 +16,20 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from transitloom.llm.arrays import changes, chunks, coverage, mix, owners, run_hashes, text_bytes
+from transitloom.llm.arrays import bounds_of, chunks, owners, run_hashes, text_bytes
 from transitloom.llm.compact_windows import PassageRule
+from transitloom.llm.shared_keys import ENTRY_FIELDS, shared_entries
 from transitloom.llm.stretch_sets import SourceLot, choose_probes, distinct_counts, least_before
-from transitloom.llm.words import Words, equal_runs
+from transitloom.llm.words import USUAL_WORD_BYTES, Words, equal_runs
 from transitloom.partitioning import fan_out, never_broadcast
 from transitloom.workspace import stage, stage_lookup, stage_measured
 
 SPANS = "doc_id BIGINT, start INT, stop INT, first_word INT, stop_word INT"
 
-_HOLDINGS = "shingle BIGINT, size INT, source BIGINT, source_id BIGINT, last_unsettled_id BIGINT"
-_ASKED = "shingle BIGINT, place INT, excerpt BIGINT, doc_id BIGINT"
-_PROBES = "shingle BIGINT, holders BIGINT, max_size BIGINT, low BIGINT, high BIGINT, excerpt BIGINT, doc_id BIGINT"
+# A holding's key is a shingle of a source, and its value the least set size of a stretch that has it there.
+_HOLDING = np.dtype([*ENTRY_FIELDS, ("source", "i8"), ("place", "i2")])
+
+_PROBES = "shingle BIGINT, max_size BIGINT, low BIGINT, high BIGINT, excerpt BIGINT, doc_id BIGINT"
 
 # A turn takes about this many times as many holders of a shingle as all turns before it.
 _TURN_GROWTH = 16
@@ -42,12 +44,13 @@ def complete_spans(spans: DataFrame, excerpts: DataFrame, rule: PassageRule) ->
     An excerpt is a span with its ``text``. An unsettled one has ``repeated`` too: a byte for each word, which is 1
     if the word lies in a known span.
     """
-    last_unsettled = F.max(F.when(F.col("repeated").isNotNull(), F.col("doc_id"))).alias("last_unsettled_id")
-    sources = excerpts.groupBy("text").agg(F.min("doc_id").alias("source_id"), last_unsettled)
-    sources = stage(sources.withColumn("source", F.xxhash64("text")))
-    unsettled = excerpts.dropna(subset="repeated").withColumn("excerpt", F.xxhash64("doc_id", "start", "text"))
-    holdings = sources.mapInArrow(partial(_holdings, rule), _HOLDINGS)
-    probes = _with_counts(unsettled, holdings, rule).mapInArrow(partial(_probes, rule), _PROBES)
+    excerpts = excerpts.withColumn("source", F.xxhash64("text"))
+    last_unsettled = F.max(F.when(F.col("repeated").isNotNull(), F.col("doc_id")).otherwise(-(2**63)))
+    sources = excerpts.groupBy("source", "text").agg(F.min("doc_id").alias("source_id"), last_unsettled.alias("last"))
+    sources, n_bytes = stage_measured(sources, F.zeroifnull(F.sum(F.length("text"))))
+    unsettled = excerpts.dropna(subset="repeated").withColumn("excerpt", F.xxhash64("doc_id", "start", "source"))
+    holdings = shared_entries(sources, partial(_holdings, rule), _HOLDING, n_bytes // USUAL_WORD_BYTES)
+    probes = _with_counts(unsettled, holdings).mapInArrow(partial(_probes, rule), _PROBES)
     probes, waiting = stage_measured(probes, F.count("*"))
     if not waiting:
         return _united(spans)
@@ -65,7 +68,7 @@ def complete_spans(spans: DataFrame, excerpts: DataFrame, rule: PassageRule) ->
     return spans
 
 
-def overlap_run(keys: list[str], start: str, stop: str) -> Column:
+def _overlap_run(keys: list[str], start: str, stop: str) -> Column:
     """Number the runs of intervals that overlap or touch, among the rows with equal keys."""
     order = Window.partitionBy(*keys).orderBy(start)
     reach = F.max(stop).over(order.rowsBetween(Window.unboundedPreceding, -1))
@@ -88,26 +91,15 @@ def span_columns(chunk: pa.RecordBatch, words: Words, firsts: np.ndarray, stops:
 
 def _united(spans: DataFrame) -> DataFrame:
     ends = (("start", F.min), ("stop", F.max), ("first_word", F.min), ("stop_word", F.max))
-    runs = spans.withColumn("run", overlap_run(["doc_id"], "first_word", "stop_word")).groupBy("doc_id", "run")
+    runs = spans.withColumn("run", _overlap_run(["doc_id"], "first_word", "stop_word")).groupBy("doc_id", "run")
     return runs.agg(*(end(name).alias(name) for name, end in ends)).drop("run")
 
 
-def _with_counts(unsettled: DataFrame, holdings: DataFrame, rule: PassageRule) -> DataFrame:
-    """The unsettled excerpts with ``held``: the places and counts of their shingles that earlier documents have."""
-    counts = holdings.groupBy("shingle").agg(
-        F.count("*").alias("holders"),
-        F.min("size").alias("size"),
-        F.min("source_id").alias("first_id"),
-        F.max("last_unsettled_id").alias("last_id"),
-    )
-    return (
-        never_broadcast(unsettled.mapInArrow(partial(_asked, rule), _ASKED))
-        .join(stage(counts.where(F.col("first_id") < F.col("last_id")).drop("last_id")), "shingle")
-        .where(F.col("first_id") < F.col("doc_id"))
-        .groupBy("excerpt")
-        .agg(F.collect_list(F.struct("place", "holders", "size")).alias("held"))
-        .join(never_broadcast(unsettled), "excerpt")
-    )
+def _with_counts(unsettled: DataFrame, holdings: DataFrame) -> DataFrame:
+    """The unsettled excerpts with ``held``: the places and totals of the shingles that earlier documents may have."""
+    asked = fan_out(holdings.where(F.col("first_id") < F.col("last_id")), "source").groupBy("source")
+    held = asked.agg(F.collect_list(F.struct("place", "holders", "least_value", "first_id")).alias("held"))
+    return held.join(never_broadcast(unsettled), "source")
 
 
 def _rooms(probes: DataFrame, holdings: DataFrame, rule: PassageRule) -> tuple[DataFrame, DataFrame]:
@@ -116,10 +108,11 @@ def _rooms(probes: DataFrame, holdings: DataFrame, rule: PassageRule) -> tuple[D
     A probe that only a stretch with repeated shingles could match has a room of its own, with just such sources.
     """
     key = ["shingle", "narrow"]
-    probes = probes.drop("holders").withColumn("narrow", F.col("max_size") < rule.tokens)
+    probes = probes.withColumn("narrow", F.col("max_size") < rule.tokens)
     wanted = probes.groupBy(*key).agg(F.max("max_size").alias("max_size"), F.max("doc_id").alias("last_id"))
-    probed = holdings.join(stage_lookup(wanted), "shingle").where("size <= max_size AND source_id < last_id")
-    probed = stage(probed.select(*key, "size", "source"))
+    held = holdings.select(F.col("key").alias("shingle"), "value", "doc_id", "source")
+    probed = held.join(stage_lookup(wanted), "shingle").where("value <= max_size AND doc_id < last_id")
+    probed = stage(probed.groupBy(*key, "source").agg(F.min("value").alias("size")))
     rooms = stage_lookup(probed.groupBy(*key).agg(F.bit_xor("source").alias("room"), F.count("*").alias("holders")))
     place = (F.pmod("source", F.lit(2**32)) / 2**32 * F.col("holders")).alias("place")
     seats = probed.join(rooms, key).groupBy("room", "source", place).agg(F.min("size").alias("size"))
@@ -157,54 +150,40 @@ def _shingled(texts: pa.Array, rule: PassageRule) -> tuple[Words, np.ndarray, np
     return words, tokens, owners(words.counts)[: len(tokens)]
 
 
-def _unsettled_starts(chunk: pa.RecordBatch, words: Words, rule: PassageRule) -> np.ndarray:
-    """The stretches with a word that is not known to repeat."""
-    starts = words.window_starts(rule.words)
-    return starts[least_before(text_bytes(chunk["repeated"])[0], rule.words)[starts + rule.words - 1] == 0]
-
-
-def _hopeful(starts: np.ndarray, tokens: np.ndarray, held: np.ndarray, rule: PassageRule) -> np.ndarray:
-    """The stretches that would be similar to a set of just their shingles at the ``held`` positions."""
-    sizes, shared = (distinct_counts(tokens, places, rule.tokens)[starts] for places in (np.arange(len(tokens)), held))
-    return starts[rule.similarity.holds(shared, sizes, shared)]
+def _holdings(rule: PassageRule, chunk: pa.RecordBatch) -> np.ndarray:
+    words, tokens, rows = _shingled(chunk["text"], rule)
+    starts, places = words.window_starts(rule.words), words.window_starts(rule.similarity.shingle_words)
+    sizes = np.full(len(tokens), rule.tokens, np.int32)
+    sizes[starts] = distinct_counts(tokens, np.arange(len(tokens)), rule.tokens)[starts]
+    holdings, rows = np.zeros(len(places), _HOLDING), rows[places]
+    holdings["key"], holdings["value"] = tokens[places].view(np.int64), least_before(sizes, rule.tokens)[places]
+    holdings["place"] = places - words.bounds[rows]
+    for field, column in (("doc_id", "source_id"), ("last_id", "last"), ("source", "source")):
+        holdings[field] = chunk[column].to_numpy()[rows]
+    return holdings
 
 
-def _holdings(rule: PassageRule, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Each source's distinct shingles, with the least set size among the stretches that have them."""
-    for chunk in (batch[rows] for batch in batches for rows in chunks(batch["text"])):
-        words, tokens, rows = _shingled(chunk["text"], rule)
-        starts, places = words.window_starts(rule.words), words.window_starts(rule.similarity.shingle_words)
-        sizes = np.full(len(tokens), rule.tokens, np.int32)
-        sizes[starts] = distinct_counts(tokens, places, rule.tokens)[starts]
-        keys = tokens + mix(rows.astype(np.uint64))
-        places = places[np.argsort(keys[places])]
-        firsts = np.flatnonzero(changes(keys[places]))
-        sizes[places[firsts]] = np.minimum.reduceat(least_before(sizes, rule.tokens)[places], firsts)
-        places = np.sort(places[firsts])
-        ids = {name: chunk[name].take(rows[places]) for name in ("source", "source_id", "last_unsettled_id")}
-        yield pa.record_batch({"shingle": tokens[places].view(np.int64), "size": sizes[places], **ids})
-
-
-def _asked(rule: PassageRule, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The shingles of the unsettled stretches, with their places in the excerpt."""
-    for chunk in (batch[rows] for batch in batches for rows in chunks(batch["text"])):
-        words, tokens, rows = _shingled(chunk["text"], rule)
-        starts = _unsettled_starts(chunk, words, rule)
-        places = np.flatnonzero(coverage(starts, starts + rule.tokens, len(tokens)))
-        within = (places - words.bounds[rows[places]]).astype(np.int32)
-        ids = {name: chunk[name].take(rows[places]) for name in ("excerpt", "doc_id")}
-        yield pa.record_batch({"shingle": tokens[places].view(np.int64), "place": within, **ids})
+def _hopeful(words: Words, tokens: np.ndarray, known: np.ndarray, sizes: np.ndarray, rule: PassageRule) -> np.ndarray:
+    """The stretches that would gain a word from one with all their held shingles, whose least ``sizes`` are not 0."""
+    held_at, held_before, standing = np.flatnonzero(sizes), bounds_of(sizes > 0), bounds_of(~known)
+    starts = words.window_starts(rule.words)
+    own, shared = (distinct_counts(tokens, places, rule.tokens)[starts] for places in (np.arange(len(tokens)), held_at))
+    least = least_before(np.where(sizes > 0, sizes, rule.tokens), rule.tokens)[starts + rule.tokens - 1]
+    starts = starts[rule.similarity.holds(shared, own, np.maximum(shared, least))]
+    firsts, lasts = held_at[held_before[starts]], held_at[held_before[starts + rule.tokens] - 1]
+    return starts[standing[lasts + rule.similarity.shingle_words] > standing[firsts]]
 
 
 def _probes(rule: PassageRule, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The probes of each excerpt. One can gain only the words of its document from ``low`` to before ``high``."""
     for chunk in (batch[rows] for batch in batches for rows in chunks(batch["text"])):
         words, tokens, rows = _shingled(chunk["text"], rule)
-        held, repeated = chunk["held"].flatten(), text_bytes(chunk["repeated"])[0].view(bool)
-        places = words.bounds[chunk["held"].value_parent_indices().to_numpy()] + held.field("place").to_numpy()
+        repeated, askers = text_bytes(chunk["repeated"])[0].view(bool), chunk["held"].value_parent_indices().to_numpy()
+        places, counts, least_sizes, first_ids = (field.to_numpy() for field in chunk["held"].flatten().flatten())
+        earlier, places = first_ids < chunk["doc_id"].to_numpy()[askers], words.bounds[askers] + places
         holders, sizes = np.zeros((2, len(tokens)), np.int64)
-        holders[places], sizes[places] = held.field("holders").to_numpy(), held.field("size").to_numpy()
-        hopeful = _hopeful(_unsettled_starts(chunk, words, rule), tokens, np.flatnonzero(holders), rule)
+        holders[places], sizes[places] = counts * earlier, least_sizes * earlier
+        hopeful = _hopeful(words, tokens, repeated, sizes, rule)
         probes = []
         for row in np.unique(rows[hopeful]):
             first, stop = words.bounds[row : row + 2]
@@ -216,7 +195,7 @@ def _probes(rule: PassageRule, batches: Iterator[pa.RecordBatch]) -> Iterator[pa
             at, max_sizes, lows, highs = np.concatenate(probes, axis=1)
             bounds = {"max_size": max_sizes, "low": lows, "high": highs}
             ids = {name: chunk[name].take(rows[at]) for name in ("excerpt", "doc_id")}
-            yield pa.record_batch({"shingle": tokens[at].view(np.int64), "holders": holders[at], **bounds, **ids})
+            yield pa.record_batch({"shingle": tokens[at].view(np.int64), **bounds, **ids})
 
 
 def _compare(rule: PassageRule, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -18,19 +18,29 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from transitloom.llm.arrays import bounds_of, chunks, coverage, mix, ranges, run_hashes
-from transitloom.llm.compact_windows import PassageRule, compact_windows, may_repeat, repeated_words
-from transitloom.llm.excerpt_search import SPANS, complete_spans, overlap_run, span_columns
+from transitloom.llm.arrays import bounds_of, changes, chunks, coverage, mix, owners, ranges, run_hashes
+from transitloom.llm.compact_windows import (
+    PassageRule,
+    compact_windows,
+    deepest_overlaps,
+    overlap_runs,
+    verified_extents,
+)
+from transitloom.llm.excerpt_search import SPANS, complete_spans, span_columns
+from transitloom.llm.shared_keys import ENTRY_FIELDS, shared_entries
 from transitloom.llm.staging import keeps_only_result
-from transitloom.llm.words import Words, equal_runs
-from transitloom.partitioning import never_broadcast
+from transitloom.llm.words import USUAL_WORD_BYTES, Words, equal_runs
+from transitloom.partitioning import fan_out, never_broadcast
 from transitloom.workspace import stage
 
-# A window's stretches begin from `start` to `last_start`, and the last of them ends at `stop`.
-_WINDOWS = "doc_id BIGINT, function TINYINT, min_hash BIGINT, start INT, last_start INT, stop INT, leading BOOLEAN"
+# A window's key is its min-hash. Its value is the start of its first stretch times 2**32, plus the stop of its last.
+_WINDOW = np.dtype([*ENTRY_FIELDS, ("function", "i1"), ("last_start", "i4")])
+
+_CANDIDATES = "doc_id BIGINT, source_id BIGINT, start INT, source_start INT, stop INT, source_stop INT"
 
 # A verified span has no `text`. An excerpt has one, and `repeated` too if it is unsettled.
 _FINDINGS = f"{SPANS}, text BINARY, repeated BINARY"
@@ -49,7 +59,7 @@ def repeated_spans(docs: DataFrame, rule: PassageRule = PassageRule()) -> DataFr
     repeated rows of it, is none. Rows without an id and texts shorter than a stretch take no part.
     """
     texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("binary")).dropna()
-    matches = stage(_match_first_holders(texts.mapInArrow(partial(_windows, rule), _WINDOWS)))
+    matches = _match_first_holders(texts, rule)
     findings = stage(_cases(matches, texts, rule).mapInArrow(partial(_verify, rule), _FINDINGS))
     verified = findings.where(F.col("text").isNull()).drop("text", "repeated")
     return (
@@ -81,71 +91,51 @@ def remove_repeated_passages(docs: DataFrame, rule: PassageRule = PassageRule())
     )
 
 
-def _windows(rule: PassageRule, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The compact windows of each document. Its first window with a min-hash is the ``leading`` one."""
-    for chunk in (batch[rows] for batch in batches for rows in chunks(batch["text"])):
-        words = Words(chunk["text"])
-        tokens = run_hashes(words.hashes(), rule.similarity.shingle_words)
-        token_stops = words.bounds[1:] - rule.similarity.shingle_words + 1
-        for function in range(rule.hashes):
-            minima, firsts, lasts = compact_windows(mix(tokens, function), words.bounds[:-1], token_stops, rule.tokens)
-            rows = np.searchsorted(words.bounds, firsts, "right") - 1
-            leading = np.zeros(len(rows), bool)
-            leading[np.unique(minima + mix(rows.astype(np.uint64)), return_index=True)[1]] = True
-            places = [words.starts[firsts], words.starts[lasts], words.stops[lasts + rule.words - 1]]
-            start, last_start, stop = (np.array(places) - words.offsets[rows]).astype(np.int32)
-            yield pa.record_batch(
-                {
-                    "doc_id": chunk["doc_id"].take(rows),
-                    "function": np.full(len(rows), function, np.int8),
-                    "min_hash": minima.view(np.int64),
-                    "start": start,
-                    "last_start": last_start,
-                    "stop": stop,
-                    "leading": leading,
-                }
-            )
-
-
-def _match_first_holders(windows: DataFrame) -> DataFrame:
-    """Match each window whose min-hash several documents have with the first such window, which may be itself.
-
-    The windows are computed twice, which costs less than storing them.
-    """
-    place = F.shiftleft(F.col("start").cast("long"), 32) + F.col("stop")
-    holders = windows.where("leading").groupBy("min_hash").agg(
-        F.min("doc_id").alias("source_id"), F.max("doc_id").alias("last_id"), F.min_by(place, "doc_id").alias("place")
-    )
-    firsts = holders.where(F.col("source_id") < F.col("last_id")).select(
-        "min_hash",
-        "source_id",
-        F.shiftright("place", 32).cast("int").alias("source_start"),
-        (F.col("place") % 2**32).cast("int").alias("source_stop"),
+def _windows(rule: PassageRule, chunk: pa.RecordBatch) -> np.ndarray:
+    """The compact windows of some documents, under every hash function."""
+    words = Words(chunk["text"])
+    tokens = run_hashes(words.hashes(), rule.similarity.shingle_words)
+    bounds = words.bounds[:-1], words.bounds[1:] - rule.similarity.shingle_words + 1
+    found = [compact_windows(mix(tokens, function), *bounds, rule.tokens) for function in range(rule.hashes)]
+    minima, firsts, lasts = map(np.concatenate, zip(*found))
+    rows = owners(words.counts)[firsts]
+    windows, offsets = np.zeros(len(rows), _WINDOW), words.offsets[rows]
+    windows["key"], windows["function"] = minima.view(np.int64), owners([len(one[0]) for one in found])
+    windows["doc_id"] = windows["last_id"] = chunk["doc_id"].to_numpy()[rows]
+    windows["value"] = ((words.starts[firsts] - offsets) << 32) + words.stops[lasts + rule.words - 1] - offsets
+    windows["last_start"] = words.starts[lasts] - offsets
+    return windows
+
+
+def _match_first_holders(texts: DataFrame, rule: PassageRule) -> DataFrame:
+    """Match each window whose min-hash several documents have with the first such window, which may be itself."""
+    n_words = (texts.agg(F.sum(F.length("text"))).first()[0] or 0) // USUAL_WORD_BYTES
+    windows = shared_entries(texts, partial(_windows, rule), _WINDOW, 2 * rule.hashes * n_words // rule.tokens)
+    places = (
+        half.cast("int").alias(f"{side}{end}")
+        for side, value in (("", F.col("value")), ("source_", F.col("first_value")))
+        for end, half in (("start", F.shiftright(value, 32)), ("stop", value % 2**32))
     )
-    return never_broadcast(windows.drop("leading")).join(stage(firsts), "min_hash").drop("min_hash")
+    return windows.select("doc_id", "function", "last_start", F.col("first_id").alias("source_id"), *places)
 
 
-def _candidates(matches: DataFrame, rule: PassageRule) -> DataFrame:
-    """Join matches that overlap in both documents, where enough hash functions agree on one of their stretches."""
-    pair = ["doc_id", "source_id"]
-    passage = [*pair, "run", "source_run"]
-    sweep = Window.partitionBy(*passage).orderBy("start").rowsBetween(Window.unboundedPreceding, 0)
-    reaches = (
-        F.max(F.when(F.col("function") == function, F.col("last_start")).otherwise(-1)).over(sweep)
-        for function in range(rule.hashes)
-    )
-    return (
-        matches.where(F.col("source_id") < F.col("doc_id"))
-        .withColumn("run", overlap_run(pair, "start", "stop"))
-        .withColumn("source_run", overlap_run([*pair, "run"], "source_start", "source_stop"))
-        .withColumn("agreeing", sum((reach >= F.col("start")).cast("int") for reach in reaches))
-        .groupBy(*passage)
-        .agg(
-            *(F.min(name).alias(name) for name in ("start", "source_start")),
-            *(F.max(name).alias(name) for name in ("stop", "source_stop", "agreeing")),
-        )
-        .where(F.col("agreeing") >= rule.agreeing)
-    )
+def _candidates(rule: PassageRule, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Join matches that overlap in both documents, where enough hash functions agree on one of their stretches.
+
+    The windows of one function share no stretch, so as many functions agree on a stretch as windows hold it.
+    """
+    for batch in batches:
+        matches = pa.RecordBatch.from_struct_array(batch["windows"].flatten())
+        matches = matches.append_column("doc_id", batch["doc_id"].take(batch["windows"].value_parent_indices()))
+        matches = matches.filter(pc.less(matches["source_id"], matches["doc_id"]))
+        of = {name: matches[name].to_numpy() for name in matches.column_names}
+        pairs = np.unique(mix(of["doc_id"].view(np.uint64)) + of["source_id"].view(np.uint64), return_inverse=True)[1]
+        passages = overlap_runs(overlap_runs(pairs, of["start"], of["stop"]), of["source_start"], of["source_stop"])
+        agreed, order = deepest_overlaps(passages, of["start"], of["last_start"]) >= rule.agreeing, np.argsort(passages)
+        opens = np.flatnonzero(changes(passages[order]))
+        ends = dict.fromkeys(("doc_id", "source_id", "start", "source_start"), np.minimum)
+        ends |= dict.fromkeys(("stop", "source_stop"), np.maximum)
+        yield pa.record_batch({name: end.reduceat(of[name][order], opens)[agreed] for name, end in ends.items()})
 
 
 def _cases(matches: DataFrame, texts: DataFrame, rule: PassageRule) -> DataFrame:
@@ -153,22 +143,19 @@ def _cases(matches: DataFrame, texts: DataFrame, rule: PassageRule) -> DataFrame
 
     Both joins take the texts under the same column names, so that they share one shuffle of them.
     """
+    window = F.struct(*matches.drop("doc_id").columns)
+    windows = fan_out(matches, "doc_id").groupBy("doc_id").agg(F.collect_set(window).alias("windows"))
+    windows = stage(windows.where(F.size("windows") >= rule.agreeing))
     excerpt = F.col("text").substr(F.col("source_start") + 1, F.col("source_stop") - F.col("source_start"))
     candidates = (
-        stage(_candidates(matches, rule))
+        stage(windows.mapInArrow(partial(_candidates, rule), _CANDIDATES))
         .withColumns({"repeating_id": F.col("doc_id"), "doc_id": F.col("source_id")})
         .join(never_broadcast(texts), "doc_id")
         .groupBy(F.col("repeating_id").alias("doc_id"))
         .agg(F.collect_list(F.struct("start", "stop", excerpt.alias("excerpt"))).alias("candidates"))
     )
-    window = F.struct("function", "start", "last_start", (F.col("source_id") < F.col("doc_id")).alias("follows"))
-    windows = matches.groupBy("doc_id").agg(F.collect_set(window).alias("windows"))
-    return (
-        windows.where(F.size("windows") >= rule.agreeing)
-        .join(candidates, "doc_id", "left")
-        .join(never_broadcast(texts), "doc_id")
-        .withColumns({"start": F.lit(0), "first_word": F.lit(0)})
-    )
+    cases = windows.join(never_broadcast(candidates), "doc_id", "left").join(never_broadcast(texts), "doc_id")
+    return cases.withColumns({"start": F.lit(0), "first_word": F.lit(0)})
 
 
 def _verify(rule: PassageRule, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -191,7 +178,8 @@ def _excerpts(chunk: pa.RecordBatch, words: Words, repeated: np.ndarray, rule: P
     size, starts = len(repeated), words.window_starts(rule.words)
     firsts, lasts = _word_numbers(chunk["windows"], words, "start", "last_start")
     stops, standing = np.minimum(lasts + 1, size), bounds_of(~repeated)
-    follows = chunk["windows"].flatten().field("follows").to_numpy(zero_copy_only=False)
+    own_ids = chunk["doc_id"].take(chunk["windows"].value_parent_indices()).to_numpy()
+    follows = chunk["windows"].flatten().field("source_id").to_numpy() < own_ids
     matched, unsettled = np.zeros((2, size), bool)
     matched[starts] = coverage(firsts, stops, size)[starts] >= rule.agreeing
     starts = starts[standing[starts + rule.words] > standing[starts]]
@@ -215,14 +203,10 @@ def _repeated_in(candidates: pa.ListArray, words: Words, tokens: np.ndarray, rul
     sources = Words(candidates.flatten().field("excerpt"))
     source_tokens = run_hashes(sources.hashes(), rule.similarity.shingle_words)
     firsts, stops = _word_numbers(candidates, words, "start", "stop")
-    source_firsts = sources.bounds[:-1]
     sizes, source_sizes = np.maximum(stops - firsts - overhang, 0), np.maximum(sources.counts - overhang, 0)
-    ours, theirs = tokens[ranges(firsts, sizes)], source_tokens[ranges(source_firsts, source_sizes)]
-    repeated = np.zeros(len(words.starts), bool)
-    for one in may_repeat(ours, sizes, theirs, source_sizes, rule):
-        source = source_tokens[source_firsts[one] :][: source_sizes[one]]
-        repeated[firsts[one] : stops[one]] |= repeated_words(tokens[firsts[one] :][: sizes[one]], source, rule)
-    return repeated
+    ours, theirs = ranges(firsts, sizes), ranges(sources.bounds[:-1], source_sizes)
+    firsts, lasts = verified_extents(tokens[ours], sizes, source_tokens[theirs], source_sizes, rule)
+    return coverage(ours[firsts], ours[lasts] + rule.similarity.shingle_words, len(words.starts)) > 0
 
 
 def _word_numbers(lists: pa.ListArray, words: Words, *fields: str) -> Iterator[np.ndarray]:

@@ -11,7 +11,10 @@ from transitloom.llm.compact_windows import PassageRule
 
 def distinct_counts(tokens: np.ndarray, counted: np.ndarray, width: int) -> np.ndarray:
     """For the run of ``width`` tokens from each position, how many distinct ones stand at the ``counted`` positions."""
-    places = counted[np.argsort(tokens[counted], kind="stable")]
+    # Sorting the upper bits of each token with its position below them is many times faster than a stable argsort.
+    low_bits = np.uint64((1 << len(tokens).bit_length()) - 1)
+    places = (np.sort(tokens[counted] & ~low_bits | counted.view(np.uint64)) & low_bits).view(np.int64)
+    places = places[np.argsort(tokens[places], kind="stable")]
     previous = np.where(changes(tokens[places]), -1, np.roll(places, 1))
     return coverage(np.maximum(previous, places - width) + 1, places + 1, len(tokens))
 
@@ -50,12 +53,12 @@ def choose_probes(
     order = np.lexsort((tokens, holders))
     new = changes(tokens[order])
     places, ranks = order[new], (np.cumsum(new) - 1)[np.argsort(order)]
-    sets = _sets(ranks, len(places), width)[starts]
+    sets = _sets(ranks, len(places), width, starts)
     sizes, rarer = sets.sum(1, keepdims=True), sets.cumsum(1) - 1
     max_sizes = 100 * (sizes - rarer) // percent - rarer
     max_sizes *= sets & held[places] & (max_sizes >= np.maximum(sizes - rarer, least_sizes[places]))
 
-    fringes = _sets(np.where(held & reaches_out, ranks, len(places)), len(places), width)[starts]
+    fringes = _sets(np.where(held & reaches_out, ranks, len(places)), len(places), width, starts)
     inner_firsts, inner_stops = _extents(sliding_window_view(held & ~reaches_out, width), shingle_words)
     unbroken = (standing[inner_stops] == standing[inner_firsts])[starts]
     by_fringe = unbroken & (fringes @ holders[places] < (max_sizes > 0) @ holders[places])
@@ -90,50 +93,46 @@ class SourceLot:
         """Which words of an excerpt, besides the ``repeated`` ones, repeat a source of an earlier document.
 
         One matrix product tells how much of each stretch each source has. A source is compared stretch by stretch
-        only as long as that leaves it a word to gain.
+        only where that leaves it a word to gain. A stretch counts from its first to its last shingle that a similar
+        stretch has too.
         """
         earlier, known = self._tokens[: bisect.bisect_left(self._ids, doc_id)], repeated.copy()
         if not earlier:
             return np.zeros_like(repeated)
         distinct, numbers = np.unique(tokens, return_inverse=True)
-        offered = np.concatenate(earlier)
-        places = np.searchsorted(distinct[:-1], offered)
-        has, found = np.zeros((len(earlier), len(distinct)), bool), distinct[places] == offered
-        has[owners(list(map(len, earlier)))[found], places[found]] = True
-
-        sets = _sets(numbers, len(distinct), self._rule.tokens).astype(np.float32)
-        shared = has.astype(np.float32) @ sets.T
-        source_sizes = np.maximum(np.array(self._least_sizes[: len(earlier)], np.float32)[:, None], shared)
-        sources, starts = np.nonzero(self._rule.similarity.holds(shared, sets.sum(1), source_sizes))
-        firsts, stops = _extents_in(has[:, numbers], sources, starts, self._rule)
-        compared = -1
-        while True:
+        offered, lengths = np.concatenate(earlier), list(map(len, earlier))
+        places, bounds = np.searchsorted(distinct[:-1], offered), bounds_of(lengths)
+        places[distinct[places] != offered] = len(distinct)
+        has = np.zeros((len(earlier), len(distinct) + 1), bool)
+        has[owners(lengths), places] = True
+
+        rule, standing = self._rule, bounds_of(~known)
+        starts = np.flatnonzero(standing[rule.words :] > standing[: -rule.words])
+        sets = _sets(numbers, len(distinct), rule.tokens, starts).astype(np.float32)
+        shared = has[:, :-1].astype(np.float32) @ sets.T
+        least_sizes = np.maximum(np.array(self._least_sizes[: len(earlier)], np.float32)[:, None], shared)
+        sources, stretches = np.nonzero(rule.similarity.holds(shared, sets.sum(1), least_sizes))
+        firsts, stops = _extents_in(has[:, numbers], sources, starts[stretches], rule)
+        hopeful = np.flatnonzero(standing[stops] > standing[firsts])
+        while len(hopeful):
+            source = sources[hopeful[0]]
+            ours, hopeful = stretches[hopeful[sources[hopeful] == source]], hopeful[sources[hopeful] > source]
+            theirs = _sets(places[bounds[source] : bounds[source + 1]], len(distinct), rule.tokens).astype(np.float32)
+            sizes = distinct_counts(earlier[source], np.arange(lengths[source]), rule.tokens)[: len(theirs)]
+            similar = rule.similarity.holds(sets[ours] @ theirs.T, sets[ours].sum(1, keepdims=True), sizes)
+            matched = np.flatnonzero(similar.any(1))
+            extents = _extents_in((similar @ theirs > 0)[:, numbers], matched, starts[ours[matched]], rule)
+            known |= coverage(*extents, len(known)) > 0
             standing = bounds_of(~known)
-            hopeful = np.flatnonzero((standing[stops] > standing[firsts]) & (sources > compared))
-            if not len(hopeful):
-                return known & ~repeated
-            sources, firsts, stops, compared = sources[hopeful], firsts[hopeful], stops[hopeful], sources[hopeful[0]]
-            known |= similar_words(tokens, earlier[compared], self._rule)
+            hopeful = hopeful[standing[stops[hopeful]] > standing[firsts[hopeful]]]
+        return known & ~repeated
 
 
-def similar_words(tokens: np.ndarray, source: np.ndarray, rule: PassageRule) -> np.ndarray:
-    """Which words of a short excerpt repeat a short source, comparing every stretch with every other.
-
-    A stretch counts from its first to its last shingle that a similar stretch has too.
-    """
-    width, shingle_words = rule.tokens, rule.similarity.shingle_words
-    distinct, numbers = np.unique(np.concatenate([tokens, source]), return_inverse=True)
-    ours, theirs = (_sets(part, len(distinct), width).astype(np.float32) for part in np.split(numbers, [len(tokens)]))
-    similar = rule.similarity.holds(ours @ theirs.T, ours.sum(1, keepdims=True), theirs.sum(1))
-    shared = np.take_along_axis(similar @ theirs > 0, sliding_window_view(numbers[: len(tokens)], width), 1)
-    return coverage(*_extents(shared, shingle_words), len(tokens) + shingle_words - 1) > 0
-
-
-def _sets(numbers: np.ndarray, count: int, width: int) -> np.ndarray:
+def _sets(numbers: np.ndarray, count: int, width: int, starts: np.ndarray | slice = slice(None)) -> np.ndarray:
     """For each run of ``width`` numbers, which of those below ``count`` it has. ``count`` itself is ignored."""
-    runs = sliding_window_view(numbers, width)
+    runs = sliding_window_view(numbers, width)[starts]
     sets = np.zeros((len(runs), count + 1), bool)
-    sets[np.arange(len(runs))[:, None], runs] = True
+    sets.reshape(-1)[np.arange(len(runs))[:, None] * (count + 1) + runs] = True
     return sets[:, :count]
 
 

@@ -12,6 +12,9 @@ from transitloom.llm.arrays import mix, ranges, text_bytes
 
 WORD = r"[^\x20\x09-\x0D]+"
 
+# With its space, for sizing work by the length of texts.
+USUAL_WORD_BYTES = 6
+
 # Longer words are rare enough to be hashed one by one.
 _VECTOR_HASH_BYTES = 32
 
