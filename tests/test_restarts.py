@@ -115,7 +115,7 @@ def test_each_link_is_announced_once(spark, built, tmp_path):
 def test_the_weather_stream_quarantines_each_bad_body_once(spark, built, tmp_path):
     run_with_a_stop(spark, built, "stream_weather_upsert", tmp_path, commit=4)
     usable = {row.fetch_id for row in built.sql(weather_sql.OBSERVATIONS)}
-    rejected = WeatherUpsert(Output(spark, str(tmp_path))).rejected.read().drop("reason")
+    rejected = WeatherUpsert(Output(spark, str(tmp_path))).rejected.read().drop("reason", "batch_id")
     assert_rows(rejected, [row for row in built.rows("weather_payloads") if row.fetch_id not in usable])
 
 

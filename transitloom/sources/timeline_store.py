@@ -13,8 +13,8 @@ from transitloom.sources.stored_tables import BatchTable, PartitionedTable
 from transitloom.sources.zip_members import body_of, summarise_archives
 from transitloom.workspace import Output, stage, stage_measured
 
-# More buckets make a change to few agencies cheaper. The number must stay the same for a timeline's life.
-DEFAULT_BUCKETS = 256
+# A change rewrites its agencies' buckets, so there should be about one per agency. The number must never change.
+DEFAULT_BUCKETS = 4096
 
 _NAME = "agency STRING, gtfs_file STRING"
 _CATALOG = f"{_NAME}, gtfs_file_date DATE, begin_date DATE, end_date DATE, status STRING, origin STRING"
