@@ -49,7 +49,8 @@ def complete_spans(spans: DataFrame, excerpts: DataFrame, rule: PassageRule) ->
     sources = excerpts.groupBy("source", "text").agg(F.min("doc_id").alias("source_id"), last_unsettled.alias("last"))
     sources, n_bytes = stage_measured(sources, F.zeroifnull(F.sum(F.length("text"))))
     unsettled = excerpts.dropna(subset="repeated").withColumn("excerpt", F.xxhash64("doc_id", "start", "source"))
-    holdings = shared_entries(sources, partial(_holdings, rule), _HOLDING, n_bytes // USUAL_WORD_BYTES)
+    columns = ("key", "doc_id", "last_id", "value", "source", "place", "holders", "first_id", "least_value")
+    holdings = shared_entries(sources, partial(_holdings, rule), _HOLDING, n_bytes // USUAL_WORD_BYTES, columns)
     probes = _with_counts(unsettled, holdings).mapInArrow(partial(_probes, rule), _PROBES)
     probes, waiting = stage_measured(probes, F.count("*"))
     if not waiting:
@@ -203,13 +204,13 @@ def _compare(rule: PassageRule, batches: Iterator[pa.RecordBatch]) -> Iterator[p
     overhang, lot_block, lot = rule.similarity.shingle_words - 1, None, None
     for chunk in (batch[rows] for batch in batches for rows in chunks(batch["text"])):
         words, tokens, _ = _shingled(chunk["text"], rule)
-        gained = np.zeros(len(words.starts), bool)
+        gained, sizes = np.zeros(len(words.starts), bool), distinct_counts(tokens, np.arange(len(tokens)), rule.tokens)
         columns = (chunk[name].to_pylist() for name in ("block", "doc_id", "size", "repeated"))
         for first, stop, block, doc_id, size, repeated in zip(words.bounds, words.bounds[1:], *columns):
             if block != lot_block:
                 lot_block, lot = block, SourceLot(rule)
             if repeated is None:
-                lot.add(doc_id, tokens[first : stop - overhang], size)
+                lot.add(doc_id, tokens[first : stop - overhang], sizes[first : stop - rule.words + 1], size)
             else:
                 gained[first:stop] = lot.gains(doc_id, tokens[first : stop - overhang], np.frombuffer(repeated, bool))
         yield pa.record_batch(span_columns(chunk, words, *equal_runs(gained, words.bounds)))

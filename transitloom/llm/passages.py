@@ -59,8 +59,7 @@ def repeated_spans(docs: DataFrame, rule: PassageRule = PassageRule()) -> DataFr
     repeated rows of it, is none. Rows without an id and texts shorter than a stretch take no part.
     """
     texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("binary")).dropna()
-    matches = _match_first_holders(texts, rule)
-    findings = stage(_cases(matches, texts, rule).mapInArrow(partial(_verify, rule), _FINDINGS))
+    findings = _findings(texts, rule)
     verified = findings.where(F.col("text").isNull()).drop("text", "repeated")
     return (
         complete_spans(verified, findings.where(F.col("text").isNotNull()), rule)
@@ -91,6 +90,11 @@ def remove_repeated_passages(docs: DataFrame, rule: PassageRule = PassageRule())
     )
 
 
+@keeps_only_result
+def _findings(texts: DataFrame, rule: PassageRule) -> DataFrame:
+    return _cases(_match_first_holders(texts, rule), texts, rule).mapInArrow(partial(_verify, rule), _FINDINGS)
+
+
 def _windows(rule: PassageRule, chunk: pa.RecordBatch) -> np.ndarray:
     """The compact windows of some documents, under every hash function."""
     words = Words(chunk["text"])
@@ -110,7 +114,8 @@ def _windows(rule: PassageRule, chunk: pa.RecordBatch) -> np.ndarray:
 def _match_first_holders(texts: DataFrame, rule: PassageRule) -> DataFrame:
     """Match each window whose min-hash several documents have with the first such window, which may be itself."""
     n_words = (texts.agg(F.sum(F.length("text"))).first()[0] or 0) // USUAL_WORD_BYTES
-    windows = shared_entries(texts, partial(_windows, rule), _WINDOW, 2 * rule.hashes * n_words // rule.tokens)
+    columns = ("doc_id", "function", "last_start", "value", "first_id", "first_value")
+    windows = shared_entries(texts, partial(_windows, rule), _WINDOW, 2 * rule.hashes * n_words // rule.tokens, columns)
     places = (
         half.cast("int").alias(f"{side}{end}")
         for side, value in (("", F.col("value")), ("source_", F.col("first_value")))

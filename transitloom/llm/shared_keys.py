@@ -6,7 +6,7 @@ time. A key is frequent if it would overfill its part at the rate at which one b
 over all parts and come out as plain rows, for Spark to total before the shuffle and to join with its skew handling.
 """
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from functools import partial
 
 import numpy as np
@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from transitloom.llm.arrays import changes, chunks, owners
-from transitloom.partitioning import never_broadcast
+from transitloom.partitioning import never_broadcast, parallel_tasks
 from transitloom.workspace import stage, stage_lookup, stage_measured
 
 # An entry belongs to `doc_id`, and is of interest if a document before `last_id` holds its key.
@@ -28,46 +28,55 @@ _TOTALS = ("holders", "first_id", "first_value", "least_value")
 
 
 def shared_entries(
-    texts: DataFrame, entries_of: Callable[[pa.RecordBatch], np.ndarray], layout: np.dtype, n_entries: int
+    texts: DataFrame, entries_of: Callable, layout: np.dtype, n_entries: int, columns: Sequence[str]
 ) -> DataFrame:
-    """The entries of all keys that are of interest to one of them, each with the totals of its key.
+    """Some ``columns`` of the entries of all keys that are of interest to one of them, and of those keys' totals.
 
-    ``entries_of`` turns some rows with a ``text`` into records of the ``layout``, which begins with `ENTRY_FIELDS`.
-    ``n_entries`` is a rough count of them all. The totals are the number of ``holders``, the smallest document
-    ``first_id``, its least value ``first_value``, and the ``least_value`` of all.
+    ``entries_of`` turns a batch of rows with a ``text`` into records of the ``layout``, which begins with
+    `ENTRY_FIELDS`. ``n_entries`` is a rough count of them all. The totals are the number of ``holders``, the smallest
+    document ``first_id``, its least value ``first_value``, and the ``least_value`` of all.
     """
-    parts = max(n_entries // _PART_ENTRIES, texts.sparkSession.sparkContext.defaultParallelism)
+    parts = max(n_entries // _PART_ENTRIES, parallel_tasks(texts))
     fields = [name for name in layout.names if name != "frequent"]
-    types = {name: pa.from_numpy_dtype(layout[name]) for name in fields}
-    schema = pa.schema(types | dict.fromkeys(_TOTALS, pa.int64()))
+    types = {name: pa.from_numpy_dtype(layout[name]) for name in layout.names} | dict.fromkeys(_TOTALS, pa.int64())
     packed = texts.mapInArrow(partial(_pack, entries_of, parts), "part BIGINT, entries BINARY")
-    totalled = packed.groupBy("part").applyInArrow(lambda part: _total(part, layout), from_arrow_schema(schema))
-    entries, n_frequent = stage_measured(totalled, F.count_if(F.col("holders").isNull()))
+    totalled = packed.groupBy("part").applyInArrow(
+        lambda part: _total(part, layout, columns), from_arrow_schema(pa.schema(types))
+    )
+    entries, n_frequent = stage_measured(totalled, F.count_if("frequent"))
     if not n_frequent:
-        return entries
+        return entries.select(*columns)
 
-    frequent, first = entries.where(F.col("holders").isNull()).select(*fields), F.min(F.struct("doc_id", "value"))
+    frequent, first = entries.where("frequent").select(*fields), F.min(F.struct("doc_id", "value"))
     totals = frequent.groupBy("key").agg(F.count("*"), first.doc_id, first.value, F.min("value"), F.max("last_id"))
     wanted = totals.toDF("key", *_TOTALS, "last").where(F.col("first_id") < F.col("last")).drop("last")
-    completed = stage(never_broadcast(frequent).join(stage_lookup(wanted), "key"))
-    return entries.where(F.col("holders").isNotNull()).unionByName(completed)
+    completed = stage(never_broadcast(frequent).join(stage_lookup(wanted), "key").select(*columns))
+    return entries.where(~F.col("frequent")).select(*columns).union(completed)
 
 
 def _pack(entries_of: Callable, parts: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """One entry of a frequent key still goes to the key's own part, which so learns not to total it."""
+    """One entry of a frequent key still goes to the key's own part, which so learns not to total it.
+
+    A row has the first bytes of all its entries, then the second bytes and so on, which compresses well.
+    """
+    limit = max(1, _PART_ENTRIES // parts)
     for batch in (whole[rows] for whole in batches for rows in chunks(whole["text"], _BATCH_BYTES)):
         entries = np.concatenate([entries_of(batch[rows]) for rows in chunks(batch["text"])])
-        order, opens, sizes = _by_key(entries)
-        entries["frequent"][order] = frequent = np.repeat(sizes > max(1, _PART_ENTRIES // parts), sizes)
-        part = (entries["key"][order] + frequent * (np.arange(len(order)) - np.repeat(opens, sizes))) % parts
+        part, keys = entries["key"] % parts, np.sort(entries["key"])
+        hot = np.flatnonzero(np.isin(entries["key"], np.unique(keys[limit:][keys[limit:] == keys[:-limit]])))
+        order, opens, sizes = _by_key(entries[hot])
+        part[hot[order]] = (part[hot[order]] + np.arange(len(hot)) - np.repeat(opens, sizes)) % parts
+        entries["frequent"][hot] = True
         dealt = np.argsort(part.astype(np.min_scalar_type(parts)), kind="stable")
-        firsts = np.flatnonzero(changes(part[dealt]))
-        lots = [entries.take(lot).tobytes() for lot in np.split(order[dealt], firsts)[1:]]
+        firsts, raw = np.flatnonzero(changes(part[dealt])), entries.view(np.uint8).reshape(-1, entries.itemsize)
+        lots = [raw.take(lot, axis=0).T.copy().tobytes() for lot in np.split(dealt, firsts)[1:]]
         yield pa.record_batch({"part": part[dealt[firsts]], "entries": pa.array(lots, pa.binary())})
 
 
-def _total(part: pa.Table, layout: np.dtype) -> pa.Table:
-    entries = np.frombuffer(b"".join(part["entries"].to_pylist()), layout)
+def _total(part: pa.Table, layout: np.dtype, columns: Sequence[str]) -> pa.Table:
+    """Columns that are not asked for stay null, except in the entries of frequent keys."""
+    lots = [np.frombuffer(lot, np.uint8).reshape(layout.itemsize, -1).T.copy() for lot in part["entries"].to_pylist()]
+    entries = np.concatenate(lots).reshape(-1).view(layout)
     order, opens, sizes = _by_key(entries)
     entries, keys = entries.take(order), owners(sizes)
     first_id = np.minimum.reduceat(entries["doc_id"], opens)
@@ -76,8 +85,10 @@ def _total(part: pa.Table, layout: np.dtype) -> pa.Table:
     frequent = np.logical_or.reduceat(entries["frequent"], opens)
     kept = np.flatnonzero((frequent | (first_id < np.maximum.reduceat(entries["last_id"], opens)))[keys])
     entries, keys = entries.take(kept), keys[kept]
-    own = {name: entries[name].copy() for name in layout.names if name != "frequent"}
-    return pa.table(own | {name: pa.array(total[keys], mask=frequent[keys]) for name, total in zip(_TOTALS, totals)})
+    entries["frequent"] = frequent[keys]
+    values = {name: entries[name].copy() for name in layout.names} | dict(zip(_TOTALS, (one[keys] for one in totals)))
+    masks = dict.fromkeys(values.keys() - {"frequent", *columns}, ~values["frequent"])
+    return pa.table({name: pa.array(column, mask=masks.get(name)) for name, column in values.items()})
 
 
 def _by_key(entries: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

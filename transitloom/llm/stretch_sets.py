@@ -81,12 +81,13 @@ class SourceLot:
     """A bounded number of source excerpts, added in order of their documents, that excerpts are compared with."""
 
     def __init__(self, rule: PassageRule):
-        self._rule, self._ids, self._tokens, self._least_sizes = rule, [], [], []
+        self._rule, self._ids, self._tokens, self._sizes, self._least_sizes = rule, [], [], [], []
 
-    def add(self, doc_id: int, tokens: np.ndarray, least_size: int) -> None:
-        """Add a source whose stretches of interest have ``least_size`` distinct shingles or more."""
+    def add(self, doc_id: int, tokens: np.ndarray, sizes: np.ndarray, least_size: int) -> None:
+        """Add a source with the set ``sizes`` of its stretches. Those of interest have ``least_size`` or more."""
         self._ids.append(doc_id)
         self._tokens.append(tokens)
+        self._sizes.append(sizes)
         self._least_sizes.append(least_size)
 
     def gains(self, doc_id: int, tokens: np.ndarray, repeated: np.ndarray) -> np.ndarray:
@@ -109,17 +110,16 @@ class SourceLot:
         rule, standing = self._rule, bounds_of(~known)
         starts = np.flatnonzero(standing[rule.words :] > standing[: -rule.words])
         sets = _sets(numbers, len(distinct), rule.tokens, starts).astype(np.float32)
-        shared = has[:, :-1].astype(np.float32) @ sets.T
+        shared, sizes = has[:, :-1].astype(np.float32) @ sets.T, sets.sum(1)
         least_sizes = np.maximum(np.array(self._least_sizes[: len(earlier)], np.float32)[:, None], shared)
-        sources, stretches = np.nonzero(rule.similarity.holds(shared, sets.sum(1), least_sizes))
+        sources, stretches = np.nonzero(rule.similarity.holds(shared, sizes, least_sizes))
         firsts, stops = _extents_in(has[:, numbers], sources, starts[stretches], rule)
         hopeful = np.flatnonzero(standing[stops] > standing[firsts])
         while len(hopeful):
             source = sources[hopeful[0]]
             ours, hopeful = stretches[hopeful[sources[hopeful] == source]], hopeful[sources[hopeful] > source]
             theirs = _sets(places[bounds[source] : bounds[source + 1]], len(distinct), rule.tokens).astype(np.float32)
-            sizes = distinct_counts(earlier[source], np.arange(lengths[source]), rule.tokens)[: len(theirs)]
-            similar = rule.similarity.holds(sets[ours] @ theirs.T, sets[ours].sum(1, keepdims=True), sizes)
+            similar = rule.similarity.holds(sets[ours] @ theirs.T, sizes[ours, None], self._sizes[source])
             matched = np.flatnonzero(similar.any(1))
             extents = _extents_in((similar @ theirs > 0)[:, numbers], matched, starts[ours[matched]], rule)
             known |= coverage(*extents, len(known)) > 0
