@@ -20,7 +20,7 @@ from transitloom.llm import alignment
 from transitloom.llm.alignment import AlignedCorpus
 from transitloom.llm.perfect_hash import PerfectHash
 from transitloom.llm.tokenizer import Tokenizer, vocabulary_path
-from transitloom.llm.vocabularies import ByteLevelVocabulary, SentencePieceVocabulary
+from transitloom.llm.vocabularies import ByteLevelVocabulary, SentencePieceVocabulary, encode_texts
 
 BYTE_LEVEL, PIECES = vocabulary_path("byte_bpe_50k.json"), vocabulary_path("piece_bpe_32k.model")
 
@@ -49,8 +49,8 @@ def vocabularies():
 
 
 @pytest.fixture(scope="module")
-def encode_by_words(vocabularies):
-    return vocabularies[0].encoder()
+def encoders(vocabularies):
+    return [vocabulary.word_encoder() for vocabulary in vocabularies]
 
 
 def piece_bytes(piece):
@@ -115,9 +115,10 @@ def test_the_hash_refuses_every_stranger(size):
 
 
 @given(texts=st.lists(st.text(" \n\t\x1f\x85   　'sa1.é日") | st.text(), min_size=1, max_size=4))
-def test_encoding_each_distinct_word_once_gives_the_ids_of_the_whole_text(encode_by_words, texts):
-    expected = [libraries()[0].encode(f" {text}", add_special_tokens=False).ids for text in texts]
-    assert encode_by_words(pa.array(texts).cast(pa.binary())).to_pylist() == expected
+def test_encoding_each_distinct_word_once_gives_the_ids_of_the_whole_text(encoders, texts):
+    texts, (a, _, b) = [text.replace("▁", "") or "x" for text in texts], libraries()
+    expected = [[a.encode(f" {text}", add_special_tokens=False).ids for text in texts], b.encode(texts)]
+    assert [ids.to_pylist() for ids in encode_texts(pa.array(texts).cast(pa.binary()), encoders)] == expected
 
 
 def test_a_tokenizer_that_is_not_byte_level_is_refused():

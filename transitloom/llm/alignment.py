@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from transitloom.llm.arrays import chunks
 from transitloom.llm.perfect_hash import PerfectHash
 from transitloom.llm.token_links import Aligner
-from transitloom.llm.vocabularies import SubwordVocabulary, with_space
+from transitloom.llm.vocabularies import SubwordVocabulary, encode_texts, with_space
 from transitloom.partitioning import spread
 from transitloom.workspace import stage, stage_lookup
 
@@ -121,10 +121,10 @@ def _add_segments(children: pa.Table) -> pa.Table:
 def _tokenize(
     aligner: Aligner, a: SubwordVocabulary, b: SubwordVocabulary, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    encoders = a.encoder(), b.encoder()
+    encoders = a.word_encoder(), b.word_encoder()
     for chunk in (batch[rows] for batch in batches for rows in chunks(batch["text"], _TOKENIZED_BYTES)):
         texts = pc.fill_null(chunk["text"], b"")
-        sides = [encode(texts) for encode in encoders]
+        sides = list(encode_texts(texts, encoders))
         faithful = pc.not_equal(texts, b"")
         for vocabulary, ids in zip((a, b), sides):
             spelled = pc.binary_join(pa.ListArray.from_arrays(ids.offsets, vocabulary.entries.take(ids.values)), b"")

@@ -7,7 +7,7 @@ read where the job starts and travels with the tasks, so executors need no acces
 import abc
 import itertools
 import json
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from pathlib import Path
 
 import numpy as np
@@ -18,7 +18,9 @@ import tokenizers
 
 from transitloom.llm.arrays import bounds_of, list_array, text_bytes
 
-Encoder = Callable[[pa.BinaryArray], pa.ListArray]
+WordEncoder = Callable[[list[str]], pa.ListArray]
+
+_WORDS_PER_CALL = 256
 
 # The bytes that byte-level vocabularies write as the Latin-1 character of the same number.
 _PRINTED_BYTES = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
@@ -28,13 +30,13 @@ _WIDE_BLANK_LEADS = [0xC2, 0xE1, 0xE2, 0xE3]
 
 
 class SubwordVocabulary(abc.ABC):
-    """A tokenizer whose token ``i`` stands for the bytes ``entries[i]``."""
+    """A tokenizer whose token ``i`` stands for the bytes ``entries[i]``, and whose tokens never join two words."""
 
     entries: pa.BinaryArray
 
     @abc.abstractmethod
-    def encoder(self) -> Encoder:
-        """A function from texts in UTF-8, none of them null, to their lists of ids. Make it inside the task."""
+    def word_encoder(self) -> WordEncoder:
+        """A function from words, each with the space before it, to their lists of ids. Make it inside the task."""
 
 
 class ByteLevelVocabulary(SubwordVocabulary):
@@ -52,17 +54,17 @@ class ByteLevelVocabulary(SubwordVocabulary):
         spelled = {number: entry.translate(to_latin).encode("latin-1", "replace") for entry, number in ids.items()}
         self.entries = pa.array([spelled.get(number, b"") for number in range(max(spelled) + 1)], pa.binary())
 
-    def encoder(self) -> Encoder:
-        """The library is slow, so it is given each distinct word of a batch only once."""
-        tokenizer = tokenizers.Tokenizer.from_str(self._definition)
+    def word_encoder(self) -> WordEncoder:
+        tokenizer, lengths = tokenizers.Tokenizer.from_str(self._definition), pc.binary_length(self.entries).to_numpy()
         tokenizer.encode_special_tokens = True
 
-        def encode(texts: pa.BinaryArray) -> pa.ListArray:
-            words, bounds = _spaced_words(with_space(texts))
-            distinct = words.dictionary_encode()
-            known = [tokenizer.encode(word, add_special_tokens=False).ids for word in _decoded(distinct.dictionary)]
-            ids = _id_lists(known).take(distinct.indices)
-            return list_array(ids.values, ids.offsets.to_numpy()[bounds])
+        def encode(words: list[str]) -> pa.ListArray:
+            runs = (
+                tokenizer.encode_batch_fast([some], is_pretokenized=True, add_special_tokens=False)[0].ids
+                for some in itertools.batched(words, _WORDS_PER_CALL)
+            )
+            ids = np.fromiter(itertools.chain.from_iterable(runs), np.int32)
+            return list_array(ids, np.searchsorted(bounds_of(lengths[ids]), text_bytes(pa.array(words))[1]))
 
         return encode
 
@@ -78,11 +80,27 @@ class SentencePieceVocabulary(SubwordVocabulary):
             bytes.fromhex(piece[3:-1]) if model.is_byte(number) else piece.replace("▁", " ").encode()
             for number, piece in pieces
         ]
+        if any(b" " in piece.lstrip(b" ") for piece in spelled):
+            raise ValueError(f"{path} has pieces that join words")
         self.entries = pa.array(spelled, pa.binary())
 
-    def encoder(self) -> Encoder:
+    def word_encoder(self) -> WordEncoder:
         model = sentencepiece.SentencePieceProcessor(model_proto=self._model)
-        return lambda texts: _id_lists([model.encode(text) for text in _decoded(texts)])
+
+        def encode(words: Sequence[str]) -> pa.ListArray:
+            return pa.array(model.encode([word[1:] for word in words], num_threads=1), pa.list_(pa.int32()))
+
+        return lambda words: pa.concat_arrays([encode(some) for some in itertools.batched(words, 16 * _WORDS_PER_CALL)])
+
+
+def encode_texts(texts: pa.BinaryArray, encoders: Sequence[WordEncoder]) -> Iterator[pa.ListArray]:
+    """Each encoder's ids for texts in UTF-8, none of them null. Tokenizers are slow, so they get each word once."""
+    words, bounds = _spaced_words(with_space(texts))
+    numbered = words.dictionary_encode()
+    distinct = [word.decode(errors="replace") for word in numbered.dictionary.to_numpy(zero_copy_only=False)]
+    for encode in encoders:
+        ids = encode(distinct).take(numbered.indices)
+        yield list_array(ids.values, ids.offsets.to_numpy()[bounds])
 
 
 def with_space(texts: pa.BinaryArray) -> pa.BinaryArray:
@@ -91,20 +109,12 @@ def with_space(texts: pa.BinaryArray) -> pa.BinaryArray:
 
 
 def _spaced_words(texts: pa.BinaryArray) -> tuple[pa.Array, np.ndarray]:
-    """Cut the texts before every space that no white space can follow. The word pattern always cuts there too."""
+    """Cut the texts before every single space that no white space follows. No token of either family crosses one."""
     data, offsets = text_bytes(texts)
     opens = np.zeros(len(data) + 1, bool)
-    spaces = np.flatnonzero(data[:-1] == ord(" "))
+    spaces = np.flatnonzero((data[1:-1] == ord(" ")) & (data[:-2] != ord(" "))) + 1
     opens[spaces] = (data[spaces + 1] > ord(" ")) & ~np.isin(data[spaces + 1], _WIDE_BLANK_LEADS)
     opens[offsets] = True
     cuts = np.flatnonzero(opens)
     words = pa.Array.from_buffers(pa.large_binary(), len(cuts) - 1, [None, pa.py_buffer(cuts), pa.py_buffer(data)])
     return words, np.searchsorted(cuts, offsets)
-
-
-def _decoded(texts: pa.Array) -> list[str]:
-    return [text.decode(errors="replace") for text in texts.to_pylist()]
-
-
-def _id_lists(lists: Sequence[Sequence[int]]) -> pa.ListArray:
-    return list_array(np.fromiter(itertools.chain.from_iterable(lists), np.int32), bounds_of(list(map(len, lists))))
