@@ -10,7 +10,7 @@ from hypothesis import given
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from tests.llm.support import ODD_TEXTS, documents, edited, fresh_words, shingles_of, similar, words_of
+from tests.llm.support import ODD_TEXTS, documents, edited, form_letters, fresh_words, shingles_of, similar, words_of
 from tests.support import assert_rows, collect
 from transitloom.llm import near_duplicates
 from transitloom.llm.arrays import bounds_of, mix
@@ -130,21 +130,37 @@ def blocks(monkeypatch):
     return sizes
 
 
-def test_variants_that_are_near_their_template_but_not_each_other_never_meet(spark, blocks):
+def test_variants_that_are_near_their_template_but_not_each_other_never_meet(spark, blocks, tree_blocks):
     template = fresh_words("template", 84)
     docs = documents(spark, [template + fresh_words(("own", n), 20) for n in range(6000)] + [template])
     assert {row.component_id for row in collect(near_duplicate_groups(docs))} == {0}
-    assert max(blocks) < 3 * 64 and sum(blocks) < 15 * 6000
+    assert max(blocks) < 3 * 64 and sum(blocks + tree_blocks) < 15 * 6000
 
 
-def test_hot_groups_are_split_and_cost_work_in_proportion_to_their_size(spark, blocks):
+def test_hot_groups_are_split_and_cost_work_in_proportion_to_their_size(spark, blocks, tree_blocks):
     copied, boilerplate = fresh_words("copied", 200), fresh_words("boilerplate", 80)
     near_misses = [copied[:165] + fresh_words(("miss", n), 35) for n in range(40)]
     near_copies = [copied + fresh_words(("copy", n), 2) for n in range(400)]
     templated = [boilerplate + fresh_words(("own", n // 2), 20) + [str(n)] for n in range(400)]
     docs = documents(spark, near_misses + near_copies + templated)
     assert_rows(near_duplicate_groups(docs), expected_groups(docs))
-    assert max(blocks) < 3 * 64 and sum(blocks) < 25 * docs.count()
+    assert max(blocks) < 3 * 64 and sum(blocks + tree_blocks) < 25 * docs.count()
+
+
+def test_twice_the_form_letters_put_about_twice_the_sets_into_the_last_pass(spark, tree_blocks):
+    work = []
+    for count in (2000, 4000, 8000):
+        near_duplicate_groups(documents(spark, form_letters(count, runs=20, run_words=9)))
+        work.append(sum(tree_blocks) - sum(work))
+    assert work[1] < 2.3 * work[0] and work[2] < 2.3 * work[1], work
+
+
+def test_form_letters_with_few_fillers_match_comparing_all_pairs(spark, monkeypatch, tree_blocks):
+    monkeypatch.setattr(near_duplicates, "_BLOCK_DOCUMENTS", 4)
+    docs = documents(spark, form_letters(500, runs=10, run_words=9, fillers=4))
+    expected = expected_groups(docs)
+    assert_rows(near_duplicate_groups(docs), expected)
+    assert tree_blocks and 20 < sum(not row["kept"] for row in expected) < 480
 
 
 def test_repeated_rows_stay_once_and_rows_without_an_id_all_stay(spark):

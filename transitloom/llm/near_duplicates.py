@@ -7,14 +7,11 @@ of pairs is ever built:
 2. All buckets with the same smallest id form one room, so that near copies meet a few times, not once per band.
 3. Rooms are cut into bounded blocks. A task verifies a block exactly and returns at most one link per document.
    That settles every room of one block, and joins up a group of near copies of any size.
-4. In a crowded room that still holds several groups, a document drops out if it shares too few shingles with
-   all other groups together to be similar to any one document. That empties the rooms that boilerplate fills.
-5. The rest meet block by block, except where both are in the room's largest group or both are on its fringe,
-   with so many shingles of their own that only a document with fewer could be similar.
+4. The documents of crowded rooms that still hold several groups are verified exactly by a `SignatureForest`. There
+   they meet only over their rarest shingles, so that boilerplate and form letters bring no two of them together.
 """
 
 import itertools
-import math
 from collections.abc import Iterator
 from functools import partial
 from operator import itemgetter
@@ -25,11 +22,12 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from transitloom.llm.arrays import by_chunks, changes, chunks, list_array, mix, owners, struct_array
-from transitloom.llm.similar_sets import merge_similar, tally_shingles
+from transitloom.llm.arrays import by_chunks, chunks, list_array, struct_array
+from transitloom.llm.signature_forest import SignatureForest
+from transitloom.llm.similar_sets import merge_similar
 from transitloom.llm.staging import keeps_only_result
 from transitloom.llm.superminhash import band_keys, shingle_sets, superminhash
-from transitloom.llm.union_find import connected_components
+from transitloom.llm.union_find import connected_components, with_root
 from transitloom.llm.words import Similarity
 from transitloom.partitioning import fan_out, never_broadcast
 from transitloom.workspace import stage, stage_lookup, stage_measured
@@ -41,17 +39,8 @@ _BLOCK_SHINGLES = 2**20
 # One in this many documents also sits in the block of half its number, which ties a room's blocks into a tree.
 _BRIDGE_RATE = 16
 
-# The kind of a document is the sum of these marks. Two documents that have a mark in common need not meet.
-_IN_LARGEST, _ON_FRINGE = 1, 2
-_KINDS = 4
-
-# A shingle that more documents of one chunk have counts as shared, and is sent on once for them all.
-_MAX_HOLDERS = 4
-
-_HOLDINGS = """
-    part BIGINT,
-    entries ARRAY<STRUCT<shingle: BIGINT, room: BIGINT, doc_id: BIGINT, component: BIGINT, shared: BOOLEAN>>
-"""
+# Signature trees compare many more sets in the same time, so their lots are this many blocks large.
+_BLOCKS_PER_LOT = 4
 
 
 @keeps_only_result
@@ -66,7 +55,8 @@ def near_duplicate_groups(
     of about 3 in 10 million, and one at 80% with less than 1 in a billion.
 
     A text without words has no shingles and is linked with nothing. Neither is a row without an id, which is
-    kept with a null component. Repeated rows get equal results.
+    kept with a null component. Repeated rows get equal results. Other columns are ignored, whatever their names, and
+    an empty table gives an empty result.
     """
     texts = docs.select(F.col("doc_id").cast("long"), "text")
     signature = _signature(F.col("text"), similarity.shingle_words, bands, band_slots)
@@ -75,7 +65,7 @@ def near_duplicate_groups(
     equal_sets = signed.where(linkable).groupBy("fingerprint", "n_shingles", "buckets")
     sets = stage(equal_sets.agg(F.min("doc_id").alias("doc_id")))
     roots = _link_rooms(_rooms(sets), texts, similarity)
-    groups = stage_lookup(_with_root(sets, roots, "doc_id", "component").select("fingerprint", "component"))
+    groups = stage_lookup(with_root(sets, roots, "doc_id", "component").select("fingerprint", "component"))
     component = F.when(linkable, F.col("component")).otherwise(F.col("doc_id"))
     return signed.join(groups, "fingerprint", "left").select(
         "doc_id", "n_shingles", component.alias("component_id"), component.eqNullSafe(F.col("doc_id")).alias("kept")
@@ -130,62 +120,20 @@ def _link_rooms(seats: DataFrame, texts: DataFrame, similarity: Similarity) -> D
     if not n_crowded:
         return roots
 
-    # Rooms that are named after documents of one group hold much the same documents, and become one.
-    seats = _with_root(seats.join(crowded, "room", "left_semi"), roots, "room", "room").distinct()
-    seats = stage(_with_root(seats, roots, "doc_id", "component"))
-    rooms, n_shingles = stage_measured(_unsettled_rooms(seats, F.lit(False)), F.sum("room_shingles"))
-    if not n_shingles:
+    seats = stage(with_root(seats.join(crowded, "room", "left_semi"), roots, "doc_id", "group"))
+    mixed = seats.groupBy("room").agg((F.min("group") < F.max("group")).alias("mixed")).where("mixed")
+    unsettled = seats.join(stage_lookup(mixed), "room").select("doc_id", "group").distinct()
+    unsettled, n_unsettled = stage_measured(unsettled, F.count("*"))
+    if not n_unsettled:
         return roots
-    seats = never_broadcast(stage(seats.join(rooms, "room", "left_semi").join(texts, "doc_id")))
-    seats = stage(_drop_unlinkable(seats, similarity, n_shingles))
-    rooms, n_rooms = stage_measured(_unsettled_rooms(seats, F.col("fringe")), F.count("*"))
-    if not n_rooms:
-        return roots
-    return connected_components(roots.union(_verify_blocks(_pair_lots(seats.join(rooms, "room")), similarity)))
+    forest = SignatureForest(unsettled.join(texts, "doc_id"), similarity, _BLOCKS_PER_LOT * _BLOCK_DOCUMENTS)
+    return connected_components(roots.union(forest.components()))
 
 
 def _block_share() -> Column:
     return F.greatest(F.col("n_shingles") / _BLOCK_SHINGLES, F.lit(1 / _BLOCK_DOCUMENTS))
 
 
-def _with_root(rows: DataFrame, roots: DataFrame, node: str, name: str) -> DataFrame:
-    joined = rows.join(roots.toDF(node, "root"), node, "left")
-    return joined.withColumn(name, F.coalesce("root", node)).drop("root")
-
-
-def _unsettled_rooms(seats: DataFrame, fringe: Column) -> DataFrame:
-    """The rooms that may hold a further link, with their ``largest`` group and the ``lots`` that each kind fills."""
-    groups = seats.groupBy("room", "component").agg(
-        F.sum(F.when(fringe, 0).otherwise(_block_share())).alias("core"),
-        F.sum(F.when(fringe, _block_share()).otherwise(0)).alias("fringe"),
-        F.sum("n_shingles").alias("n_shingles"),
-    )
-    largest = F.max(F.struct("core", "fringe", "component"))
-    sizes = (F.sum("core") - largest.core, largest.core, F.sum("fringe") - largest.fringe, largest.fringe)
-    rooms = groups.groupBy("room").agg(
-        largest.component.alias("largest"),
-        F.array(*map(F.ceil, sizes)).alias("lots"),
-        F.sum("n_shingles").alias("room_shingles"),
-    )
-    lots = F.col("lots")
-    return rooms.where((lots[0] > 0) | ((lots[_IN_LARGEST] > 0) & (lots[_ON_FRINGE] > 0)))
-
-
-def _pair_lots(seats: DataFrame) -> DataFrame:
-    """Deal each kind of a room's documents into its lots, and make a ``block`` of every two lots that must meet."""
-    lots, in_largest = F.col("lots"), F.col("component") == F.col("largest")
-    kind = in_largest.cast("int") * _IN_LARGEST + F.col("fringe").cast("int") * _ON_FRINGE
-    lot = F.pmod(F.xxhash64("doc_id"), lots[kind]) * _KINDS + kind
-
-    def lots_to_meet(other: int) -> Column:
-        numbers = F.sequence(F.lit(other), lots[other] * _KINDS - 1, F.lit(_KINDS))
-        return F.when((kind.bitwiseAND(other) == 0) & (lots[other] > 0), numbers).otherwise(F.array())
-
-    partners = F.array_remove(F.concat(*map(lots_to_meet, range(_KINDS))), lot)
-    paired = seats.withColumn("partner", F.explode(partners))
-    return paired.withColumn("block", F.shiftleft(F.least(lot, "partner"), 32) + F.greatest(lot, "partner"))
-
-
 def _verify_blocks(seats: DataFrame, similarity: Similarity) -> DataFrame:
     """Links between the groups, named by ``component``, that have a similar ``text`` in one ``block`` of a room."""
     placed = seats.select("room", "block", "component", "text")
@@ -209,44 +157,3 @@ def _block_links(similarity: Similarity, batches: Iterator[pa.RecordBatch]) -> I
     found = links()
     while some := list(itertools.islice(found, 10_000)):
         yield pa.record_batch(list(np.array(some).T), ["node", "root"])
-
-
-def _drop_unlinkable(seats: DataFrame, similarity: Similarity, n_shingles: int) -> DataFrame:
-    """Keep the documents that could be similar to one of another group even without their group's own shingles.
-
-    A document is on the ``fringe`` if a partner with as many shingles of its own would be too far from it. Of
-    two such documents one has at least as many as the other, so they are never similar.
-    """
-    parts = max(math.ceil(n_shingles / _BLOCK_SHINGLES), seats.sparkSession.sparkContext.defaultParallelism)
-    holdings = seats.mapInArrow(partial(_holdings, similarity, parts), _HOLDINGS)
-    by_part = holdings.groupBy("part").applyInArrow(_count_own, "room BIGINT, doc_id BIGINT, n_own BIGINT")
-    own = by_part.groupBy("room", "doc_id").agg(F.sum("n_own").alias("n_own"))
-    at_most = F.col("n_shingles") - F.zeroifnull("n_own")
-    linkable = similarity.holds(at_most, F.col("n_shingles"), at_most)
-    fringe = ~similarity.holds(at_most, F.col("n_shingles"), F.col("n_shingles"))
-    return seats.join(own, ["room", "doc_id"], "left").where(linkable).withColumn("fringe", fringe).drop("n_own")
-
-
-def _holdings(similarity: Similarity, parts: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Who holds which shingle in which room, packed into one row per chunk and part of the hash range."""
-    for chunk in (batch[rows] for batch in batches for rows in chunks(batch["text"])):
-        shingles, bounds = shingle_sets(chunk["text"], similarity.shingle_words)
-        holders = {name: chunk[name].to_numpy()[owners(np.diff(bounds))] for name in ("room", "doc_id", "component")}
-        shingles = (shingles + mix(holders["room"].view(np.uint64))).view(np.int64)
-        numbers, shared = tally_shingles(shingles, holders["component"])
-        shared |= np.bincount(numbers) > _MAX_HOLDERS
-        sent = np.union1d(np.flatnonzero(~shared[numbers]), np.unique(numbers, return_index=True)[1])
-        sent = sent[np.argsort(shingles[sent] % parts)]
-        part = shingles[sent] % parts
-        firsts = np.flatnonzero(changes(part))
-        entries = struct_array(shingle=shingles, **holders, shared=shared[numbers]).take(sent)
-        yield pa.record_batch({"part": part[firsts], "entries": list_array(entries, np.append(firsts, len(sent)))})
-
-
-def _count_own(part: pa.Table) -> pa.Table:
-    """How many of a part's shingles each document has that no other group of the room has."""
-    entries = pa.Table.from_struct_array(part["entries"].combine_chunks().flatten())
-    numbers, shared = tally_shingles(entries["shingle"].to_numpy(), entries["component"].to_numpy())
-    shared[numbers[entries["shared"].to_numpy()]] = True
-    counts = entries.filter(~shared[numbers]).group_by(["room", "doc_id"], use_threads=False)
-    return counts.aggregate([([], "count_all")]).rename_columns(["room", "doc_id", "n_own"])
