@@ -5,7 +5,9 @@ import random
 import re
 
 import duckdb
+import pyarrow as pa
 import pyarrow.parquet as pq
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from tests.support import Record, Tables
 from transitloom.llm.tables import SCHEMAS
@@ -27,8 +29,11 @@ class Corpus(Tables):
 
 def write_corpus(spark, folder, **rows):
     """Write all corpus tables from tuples; those that are not given are empty."""
-    for name, schema in SCHEMAS.items():
-        spark.createDataFrame(rows.get(name, []), schema).write.parquet(f"{folder}/{name}.parquet")
+    folder.mkdir(exist_ok=True)
+    for name, columns in SCHEMAS.items():
+        schema = to_arrow_schema(spark.createDataFrame([], columns).schema)
+        records = [dict(zip(schema.names, row)) for row in rows.get(name, [])]
+        pq.write_table(pa.Table.from_pylist(records, schema), folder / f"{name}.parquet")
     return Corpus(folder)
 
 

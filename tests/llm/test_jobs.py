@@ -193,6 +193,17 @@ def test_each_stage_of_the_pipeline_takes_effect(spark, corpus, tmp_path):
     assert_valid_packing(packed, lengths, SEQUENCE_COSTS)
 
 
+@pytest.mark.parametrize("job, files", [(jobs.token_counts, "tokens/{}/*.bin"), (jobs.web_archive, "warc/{}/*.gz")])
+def test_a_rerun_exports_its_own_documents_once(spark, tmp_path, job, files):
+    sizes = []
+    for run, count in enumerate((6, 6, 2), 1):
+        docs, pages = zip(*(((n, "one text", None, None, None), (n, None, "<p>")) for n in range(count)))
+        tables = write_corpus(spark, tmp_path / f"tables-{run}", documents=docs, pages=pages)
+        assert job(spark, tables.folder, str(tmp_path)).count() == count
+        sizes.append(sum(path.stat().st_size for path in tmp_path.glob(files.format(f"run-{run:05d}"))))
+    assert sizes[0] == sizes[1] == pytest.approx(3 * sizes[2], rel=0.02) and sizes[2]
+
+
 def test_empty_tables_give_no_rows(spark, tmp_path):
     results = run_all(spark, write_corpus(spark, tmp_path))
     assert [result.result() for result in results.values()] == [[]] * len(JOBS)

@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from transitloom.llm import vectors
 from transitloom.llm.alignment import AlignedCorpus
 from transitloom.llm.capture_index import capture_histories, capture_index
 from transitloom.llm.jaccard_join import jaccard_components
@@ -14,9 +13,11 @@ from transitloom.llm.passages import remove_repeated_passages
 from transitloom.llm.quality_rules import apply_quality_rules, learn_quality_rules
 from transitloom.llm.recipe import SEQUENCE_COSTS, graded, mixed
 from transitloom.llm.tables import read_table
+from transitloom.llm.task_files import new_run_folder
 from transitloom.llm.token_files import scan_token_files, write_token_files
 from transitloom.llm.tokenizer import Tokenizer, vocabulary_path
-from transitloom.llm.top_products import quantize, top_inner_products
+from transitloom.llm.top_products import top_inner_products
+from transitloom.llm.vectors import quantize
 from transitloom.llm.vocabularies import ByteLevelVocabulary, SentencePieceVocabulary
 from transitloom.llm.warc import read_archives, write_archives
 from transitloom.llm.whitening import Whitening
@@ -75,12 +76,14 @@ def nearest_vectors(spark: SparkSession, tables: str, k: int = 5, query_step: in
 def web_archive(
     spark: SparkSession, tables: str, output: str | None = None, crawled_at: str = "2024-01-01T00:00:00Z"
 ) -> DataFrame:
-    """Archive the pages of one crawl in ``<output>/warc``, read the archives back and index their captures.
+    """Archive the pages of one crawl as WARC files, read the archives back and index their captures.
 
-    The table ``archives`` lists the files, and ``capture_index`` says where in them each record lies.
+    Each run writes a new folder ``<output>/warc/run-<number>``. The table ``archives`` lists the files of the latest
+    finished run, and ``capture_index`` says where in them each record lies.
     """
     out = Output(spark, output)
-    written = write_archives(read_table(spark, tables, "pages"), out.path("warc"), F.lit(crawled_at))
+    folder = new_run_folder(spark, out.path("warc"))
+    written = write_archives(read_table(spark, tables, "pages"), folder, F.lit(crawled_at))
     index = out.write("capture_index", capture_index(read_archives(out.write("archives", written))))
     record = ("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
     return capture_histories(index).select(*record, "url_key", "index_position", "capture_number", "n_captures")
@@ -89,12 +92,14 @@ def web_archive(
 def token_counts(
     spark: SparkSession, tables: str, output: str | None = None, vocabulary: str = "byte_bpe_multi_50k.tiktoken"
 ) -> DataFrame:
-    """Export the documents as flat token files in ``<output>/tokens``, and count each one's tokens in those files.
+    """Export the documents as flat token files, and count each one's tokens in those files.
 
-    The table ``token_documents`` says which document is which in the files.
+    Each run writes a new folder ``<output>/tokens/run-<number>``. The table ``token_documents`` says which document
+    is which in the files of the latest finished run.
     """
     out, tokenizer = Output(spark, output), Tokenizer(vocabulary_path(vocabulary))
-    written = write_token_files(read_table(spark, tables, "documents"), out.path("tokens"), tokenizer)
+    folder = new_run_folder(spark, out.path("tokens"))
+    written = write_token_files(read_table(spark, tables, "documents"), folder, tokenizer)
     found = scan_token_files(written, tokenizer.separator, tokenizer.id_type)
     return out.write("token_documents", written.join(found, ["file", "ordinal"])).select("doc_id", "n_tokens")
 
@@ -129,7 +134,7 @@ def whitened_embeddings(spark: SparkSession, tables: str, components: int = 4) -
     Embeddings are rounded down to 256ths first. ``deviation`` is their exact squared distance from the mean times
     ``n`` squared, and ``identity_error`` says how far the whitened covariance is from the identity.
     """
-    rows = read_table(spark, tables, "embeddings").select("vec_id", vectors.quantize("embedding", 256).alias("vector"))
+    rows = read_table(spark, tables, "embeddings").select("vec_id", quantize("embedding", 256).alias("vector"))
     model = Whitening(rows, components)
     whitened = model.apply(rows.withColumn("deviation", model.deviation(F.col("vector"))))
     return whitened.select("vec_id", "deviation", F.posexplode("whitened").alias("place", "whitened")).select(

@@ -1,29 +1,69 @@
-"""Files that tasks write and read themselves, on any file system that Arrow can reach."""
+"""Files that tasks write and read themselves, on any file system that Arrow can reach.
+
+Spark may run a task several times, and accepts the rows of one attempt. So a task writes its file under a hidden name
+and returns the final one, and only the files in the accepted rows are then given theirs. Whoever reads every visible
+file of the folder sees each document once.
+"""
 
 import contextlib
+import posixpath
+import re
 import uuid
 from collections.abc import Iterator
 
 import pyarrow as pa
 from pyarrow.fs import FileSystem
+from pyspark.sql import DataFrame, SparkSession
+
+from transitloom import storage
+from transitloom.workspace import stage
+
+
+def new_run_folder(spark: SparkSession, parent: str) -> str:
+    """The next free ``<parent>/run-<number>``. The files of earlier runs stay as they are."""
+    runs = (re.fullmatch("run-([0-9]+)", name) for name in storage.child_names(spark, parent))
+    return f"{parent}/run-{1 + max((int(run[1]) for run in runs if run), default=0):05d}"
+
+
+def unused_folder_uri(spark: SparkSession, folder: str) -> str:
+    """The URI of a folder to export to. One with visible files is refused: they would pass for part of the export."""
+    if any(not name.startswith(".") for name in storage.child_names(spark, folder)):
+        raise FileExistsError(f"{folder} already holds files; export to a new folder")
+    return storage.qualified_uri(spark, folder)
 
 
 @contextlib.contextmanager
 def new_file(folder_uri: str, suffix: str) -> Iterator[tuple[str, pa.NativeFile]]:
-    """Write a file under a name of its own. Yields its URI and a stream; the name appears only when it is whole.
+    """Write a hidden file that no other attempt shares. Yields the URI that `publish_files` gives it, and a stream."""
+    uri = f"{folder_uri}/{uuid.uuid4().hex}{suffix}"
+    files, path = FileSystem.from_uri(uri)
+    files.create_dir(posixpath.dirname(path))
+    with files.open_output_stream(_hidden(path), compression=None, buffer_size=2**20) as stream:
+        yield uri, stream
+
 
-    Attempts of one task never share a file. A lost attempt can leave one behind, so readers must go by the
-    list of files that the job returns, which Spark takes from one attempt of each task, and not by the folder.
-    """
-    files, folder = FileSystem.from_uri(folder_uri)
-    name = f"{uuid.uuid4().hex}{suffix}"
-    files.create_dir(folder)
-    with files.open_output_stream(f"{folder}/.{name}.open", compression=None, buffer_size=2**20) as stream:
-        yield f"{folder_uri}/{name}", stream
-    files.move(f"{folder}/.{name}.open", f"{folder}/{name}")
+def publish_files(written: DataFrame, column: str) -> DataFrame:
+    """Run the tasks that write files, reveal those that their accepted rows name in ``column``, and return the rows."""
+    accepted = stage(written)
+    revealed = accepted.select(column).distinct().mapInArrow(_reveal, f"{column} STRING")
+    revealed.write.format("noop").mode("append").save()
+    return accepted
 
 
 def open_file(uri: str) -> pa.NativeFile:
     """Open a file for reading at any offset."""
     files, path = FileSystem.from_uri(uri)
     return files.open_input_file(path)
+
+
+def _hidden(path: str) -> str:
+    folder, name = posixpath.split(path)
+    return f"{folder}/.{name}.open"
+
+
+def _reveal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for files, path in map(FileSystem.from_uri, batch[0].to_pylist()):
+            if not files.get_file_info(path).is_file:
+                files.move(_hidden(path), path)
+        yield batch

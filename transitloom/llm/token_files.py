@@ -13,9 +13,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from transitloom import storage
 from transitloom.llm.arrays import list_array
-from transitloom.llm.task_files import new_file, open_file
+from transitloom.llm.task_files import new_file, open_file, publish_files, unused_folder_uri
 from transitloom.llm.tokenizer import Tokenizer
 from transitloom.partitioning import fan_out, never_broadcast
 from transitloom.workspace import stage
@@ -25,9 +24,10 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer: Tokenizer) -> Dat
     """Write the ``text`` of every row to flat files, one per task. Returns ``doc_id``, ``file`` and ``ordinal``.
 
     ``ordinal`` counts the documents of a file from 0. A null or empty text is a lone separator. Repeated rows
-    and rows without an id are all written.
+    and rows without an id are all written, and a text of any length is encoded whole. Other columns are ignored, and
+    an empty table gives no file. The folder must hold no files yet.
     """
-    folder_uri = storage.qualified_uri(docs.sparkSession, folder)
+    folder_uri = unused_folder_uri(docs.sparkSession, folder)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         if (first := next(batches, None)) is None:
@@ -42,7 +42,8 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer: Tokenizer) -> Dat
                 yield pa.record_batch({"doc_id": batch["doc_id"], "file": [uri] * len(batch), "ordinal": ordinals})
 
     texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("binary"))
-    return never_broadcast(stage(texts.mapInArrow(write, "doc_id BIGINT, file STRING, ordinal BIGINT")))
+    written = texts.mapInArrow(write, "doc_id BIGINT, file STRING, ordinal BIGINT")
+    return never_broadcast(publish_files(written, "file"))
 
 
 def scan_token_files(files: DataFrame, separator: int, id_type: str, block_tokens: int = 2**22) -> DataFrame:

@@ -1,7 +1,10 @@
 """A public byte-level BPE tokenizer that tasks can use without access to its file."""
 
 import base64
+import functools
+import itertools
 import os
+import re
 from collections.abc import Callable, Iterator
 from pathlib import Path
 
@@ -14,8 +17,10 @@ from pyspark.sql import functions as F
 # How the byte-level vocabularies split a text before merging.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-# The splitter gives up on a run of about a million blanks. A text with one is encoded in pieces of this size.
-_SAFE_CHARACTERS = 100_000
+# The splitter gives up on a run of about a million blanks. This finds the piece that it should make of a long run:
+# all of it, but for a last blank that goes with the next word. Only Python takes the separators 1C to 1F for blanks.
+_BLANK, _NO_BLANK = r"[^\S\x1c-\x1f]", r"[\S\x1c-\x1f]"
+_LONG_BLANKS = re.compile(rf"(?<!{_BLANK})({_BLANK}{{10000,}})(?!{_NO_BLANK})")
 
 
 def vocabulary_path(name: str) -> Path:
@@ -34,15 +39,18 @@ class Tokenizer:
 
     def encoder(self) -> Callable[[bytes | None], np.ndarray]:
         """A function from a text in UTF-8 to its ids. Null has none, and no text yields the separator."""
-        encoding = tiktoken.Encoding("corpus", pat_str=SPLIT_PATTERN, mergeable_ranks=self.ranks, special_tokens={})
+
+        @functools.cache
+        def encoding(pattern: str) -> tiktoken.Encoding:
+            return tiktoken.Encoding("corpus", pat_str=pattern, mergeable_ranks=self.ranks, special_tokens={})
 
         def encode(utf8: bytes | None) -> np.ndarray:
             text = (utf8 or b"").decode(errors="replace")
             try:
-                return encoding.encode_to_numpy(text)
+                return encoding(SPLIT_PATTERN).encode_to_numpy(text)
             except ValueError:
-                starts = range(0, len(text), _SAFE_CHARACTERS)
-                return np.concatenate([encoding.encode_to_numpy(text[at : at + _SAFE_CHARACTERS]) for at in starts])
+                parts = zip(_LONG_BLANKS.split(text), itertools.cycle([SPLIT_PATTERN, r"\s+"]))
+                return np.concatenate([encoding(pattern).encode_to_numpy(part) for part, pattern in parts])
 
         return encode
 

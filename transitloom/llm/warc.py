@@ -9,10 +9,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from transitloom import storage
-from transitloom.llm.task_files import new_file, open_file
+from transitloom.llm.task_files import new_file, open_file, publish_files, unused_folder_uri
 from transitloom.partitioning import fan_out
-from transitloom.workspace import stage, stage_lookup
+from transitloom.workspace import stage_lookup
 
 _GZIP_FRAMING = 31
 _GZIP_LEVEL = 3
@@ -34,6 +33,7 @@ def write_archives(
     ``min_revisit_bytes``, that with the largest id is stored as a response, and the others as revisits of it
     without the payload. Repeated rows each get a record of the same type, and a page without an id is always
     a response. Blanks and control characters in a URL are percent-encoded. A null time is 1970-01-01 UTC.
+    Other columns are ignored, and an empty table gives no file. The folder must hold no files yet.
     """
     payload = F.coalesce(F.col("html").cast("binary"), F.lit(b""))
     capture = F.struct(
@@ -49,8 +49,8 @@ def write_archives(
         .where(F.col("first_id") < F.col("original.page_id"))
     )
     records = captures.join(stage_lookup(originals), "digest", "left").select(_record().alias("record"))
-    write = partial(_write_records, storage.qualified_uri(pages.sparkSession, folder), archive_bytes)
-    return stage(records.mapInArrow(write, "archive STRING, records BIGINT"))
+    write = partial(_write_records, unused_folder_uri(pages.sparkSession, folder), archive_bytes)
+    return publish_files(records.mapInArrow(write, "archive STRING, records BIGINT"), "archive")
 
 
 def read_archives(archives: DataFrame) -> DataFrame:
