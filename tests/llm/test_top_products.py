@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from tests.support import assert_rows
 from transitloom.llm import bucket_search
 from transitloom.llm.bucket_search import NO_FLOOR, Block, search_block
-from transitloom.llm.top_products import quantize, top_inner_products
+from transitloom.llm.top_products import top_inner_products
+from transitloom.llm.vectors import quantize
 
 
 def best_by_brute_force(vectors, query_ids, k):
@@ -78,6 +79,17 @@ def test_very_long_vectors_take_part_and_scores_beyond_64_bits_keep_their_rank(s
 
 
 def test_fewer_vectors_than_asked_for_and_components_that_are_not_finite(spark):
-    rows = [(0, [0.5, -0.001]), (1, [-1.0, 1.0]), (2, [float("nan"), 1.0]), (3, [float("-inf"), 1.0]), (4, [1e300])]
+    rows = [(0, [0.5, -0.001]), (1, [-1.0, 1.0]), (2, [float("nan"), 1.0]), (3, [float("-inf"), 1.0])]
     table = spark.createDataFrame(rows, "vec_id BIGINT, raw ARRAY<DOUBLE>").withColumn("vector", quantize("raw", 256))
     assert_rows(top_inner_products(table, table, 5), best_by_brute_force({0: [128, -1], 1: [-256, 256]}, (0, 1), 5))
+
+
+@pytest.mark.parametrize("k", [1, 3, 20])
+def test_finite_components_of_any_size_take_part(spark, k):
+    raw = [[1.0, 0.0], [9.0, 1e17], [2.0, 1.0], [0.0, 1e300], [-1.0, -1e300], [3.0, -1e17], [0.5, 3e38], [0.0, -1e299]]
+    table = spark.createDataFrame(list(enumerate(raw)), "vec_id BIGINT, raw ARRAY<DOUBLE>")
+    table = table.withColumn("vector", quantize("raw", 256))
+    exact = best_by_brute_force({n: [int(256 * x) for x in one] for n, one in enumerate(raw)}, range(len(raw)), k)
+    expected = [row if abs(row["score"]) < 2**63 else row | {"score": None} for row in exact]
+    assert expected[0] == dict(query_id=0, rank=1, vec_id=1, score=589_824)
+    assert_rows(top_inner_products(table, table, k), expected)

@@ -27,7 +27,7 @@ _SLACK = 1e-7
 
 
 class Block(NamedTuple):
-    """Integer vectors as the rows of a matrix, with their ids and lengths."""
+    """Vectors of whole numbers as the rows of a matrix, with their ids and lengths."""
 
     ids: np.ndarray
     matrix: np.ndarray
@@ -37,15 +37,19 @@ class Block(NamedTuple):
     def of(cls, rows: pa.Table) -> "Block":
         """From the columns ``vec_id`` and ``vector``, padding shorter vectors with zeros."""
         lists = rows["vector"].combine_chunks()
-        sizes = lists.value_lengths().to_numpy()
-        matrix = np.zeros((len(rows), sizes.max(initial=1)), np.int64)
-        matrix[np.arange(matrix.shape[1]) < sizes[:, None]] = lists.flatten().to_numpy()
+        sizes, components = lists.value_lengths().to_numpy(), lists.flatten().to_numpy()
+        matrix = np.zeros((len(rows), sizes.max(initial=1)), components.dtype)
+        matrix[np.arange(matrix.shape[1]) < sizes[:, None]] = components
         return cls(rows["vec_id"].to_numpy(), matrix, np.linalg.norm(matrix, axis=1))
 
     def take(self, rows: np.ndarray | slice) -> "Block":
         """The chosen vectors."""
         return Block(*(column[rows] for column in self))
 
+    def as_integers(self) -> "Block":
+        """With 64-bit components, which vectors shorter than `LONG_NORM` always fit."""
+        return self._replace(matrix=self.matrix.astype(np.int64, copy=False))
+
     def widened(self, other: "Block") -> "Block":
         """With at least as many components as the other block."""
         missing = max(0, other.matrix.shape[1] - self.matrix.shape[1])
@@ -59,7 +63,7 @@ def search_block(
 
     Buckets are taken longest first, so that the thresholds have risen by the time the short ones come.
     """
-    queries, vectors = queries.widened(vectors), vectors.widened(queries)
+    queries, vectors = queries.widened(vectors).as_integers(), vectors.widened(queries).as_integers()
     vectors = vectors.take(np.lexsort((vectors.ids, -vectors.norms)))
     scores, ids = np.full((len(queries.ids), k), NO_FLOOR), np.full((len(queries.ids), k), _NO_ID)
     for start in range(0, len(vectors.ids), _BUCKET_VECTORS):
@@ -79,13 +83,15 @@ def search_unbounded(queries: Block, vectors: Block, k: int) -> Iterator[tuple[i
     if not len(vectors.ids):
         return
     queries, vectors = queries.widened(vectors), vectors.widened(queries)
-    rounded = vectors.matrix.astype(float)
+    rounded, exact = vectors.matrix.astype(float), np.frompyfunc(int, 1, 1)
     for query_id, query, norm in zip(*queries):
         others = np.flatnonzero(vectors.ids != query_id)
         if len(others) > k:
             rough, error = (rounded @ query)[others], norm * vectors.norms[others] * _SLACK
-            others = others[rough + error >= np.partition(rough - error, -k)[-k]]
-        scores = vectors.matrix[others].astype(object) @ query.astype(object)
+            bounded = np.isfinite(rough) & np.isfinite(error)
+            floor = np.partition(np.where(bounded, rough - error, -np.inf), -k)[-k]
+            others = others[~bounded | (rough + error >= floor)]
+        scores = exact(vectors.matrix[others]) @ exact(query)
         for negated, vec_id in sorted(zip(-scores, vectors.ids[others]))[:k]:
             yield query_id, vec_id, -negated
 

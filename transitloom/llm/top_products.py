@@ -13,12 +13,14 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
+from pyspark.sql.types import IntegralType
 
 from transitloom.llm.bucket_search import LONG_NORM, NO_FLOOR, Block, search_block, search_unbounded
+from transitloom.llm.vectors import is_finite
 from transitloom.workspace import stage, stage_measured
 
-# An inner product is `carry` times 2**64 plus `score`.
-_FOUND = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.int64(), "carry": pa.decimal128(38)})
+# An inner product is `carry` times 2**64 plus `score`. A carry can be of any size, so it is sent as sortable bytes.
+_FOUND = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.int64(), "carry": pa.binary()})
 
 # Lengths within a band differ by less than this factor, so there are a few hundred bands at most.
 _BAND_FACTOR = 1.25
@@ -27,19 +29,14 @@ _BAND_FACTOR = 1.25
 _SEED_VECTORS = 1024
 
 
-def quantize(vector: Column | str, scale: int) -> Column:
-    """Each component times ``scale``, rounded down; null where that is no 64-bit integer."""
-    scaled = F.transform(vector, lambda x: x.cast("double") * scale)
-    return F.transform(scaled, lambda x: F.when((x >= -(2.0**63)) & (x < 2.0**63), F.floor(x)))
-
-
 def top_inner_products(queries: DataFrame, vectors: DataFrame, k: int, block_rows: int = 8192) -> DataFrame:
     """The ``k`` best vectors of each query: ``query_id``, ``rank`` from 1, ``vec_id`` and ``score``.
 
-    Both inputs have ``vec_id`` and an integer array ``vector``. A query is never matched with its own id, and
-    ties go to the smaller id. A shorter vector counts as padded with zeros. A row takes no part if its id, its
-    vector or a component is null. Rows with one id count once. A score that does not fit 64 bits is ranked by its
-    exact value and given as null.
+    Both inputs have ``vec_id`` and an array ``vector`` of whole numbers: integers, or doubles of any size. Other
+    columns are ignored. A query is never matched with its own id, and ties go to the smaller id. A shorter vector
+    counts as padded with zeros. A row takes no part if its id, its vector or a component is null or not finite. Rows
+    with one id count once. A score that does not fit 64 bits is ranked by its exact value and given as null. If
+    either table is empty, so is the result.
     """
     vectors = stage(_usable(vectors))
     band = F.floor(F.log(_BAND_FACTOR, F.greatest("norm", F.lit(0.5)))).alias("band")
@@ -81,9 +78,10 @@ def top_inner_products(queries: DataFrame, vectors: DataFrame, k: int, block_row
     tile = ("band", "part", "query_block")
     found = query_side.groupBy(*tile).cogroup(vector_side.groupBy(*tile))
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("carry"), F.desc("score"), "vec_id"))
+    fits = F.col("carry") == F.lit(_sortable(0))
     return (
         found.applyInArrow(search, from_arrow_schema(_FOUND))
-        .select("query_id", rank.alias("rank"), "vec_id", F.when(F.col("carry") == 0, F.col("score")).alias("score"))
+        .select("query_id", rank.alias("rank"), "vec_id", F.when(fits, F.col("score")).alias("score"))
         .where(F.col("rank") <= k)
     )
 
@@ -93,19 +91,26 @@ def _search_tile(queries: Block, vectors: Block, k: int, floors: np.ndarray) ->
     short, short_vectors = queries.norms < LONG_NORM, vectors.norms < LONG_NORM
     scores, ids = search_block(queries.take(short), vectors.take(short_vectors), k, floors[short])
     found = scores > NO_FLOOR
-    columns = [queries.ids[short][found.nonzero()[0]], ids[found], scores[found], np.zeros(found.sum(), np.int64)]
+    columns = [queries.ids[short][found.nonzero()[0]], ids[found], scores[found], [_sortable(0)] * found.sum()]
     rows = []
     for asked, offered in ((queries.take(short), vectors.take(~short_vectors)), (queries.take(~short), vectors)):
         for query_id, vec_id, score in search_unbounded(asked, offered, k):
             carry = (score + 2**63) >> 64
-            rows.append({"query_id": query_id, "vec_id": vec_id, "score": score - (carry << 64), "carry": carry})
+            rows.append(dict(zip(_FOUND.names, (query_id, vec_id, score - (carry << 64), _sortable(carry)))))
     return pa.concat_tables([pa.table(columns, _FOUND.names).cast(_FOUND), pa.Table.from_pylist(rows, _FOUND)])
 
 
+def _sortable(number: int) -> bytes:
+    """Bytes that sort like the integer: first its signed length, then its digits in two's complement."""
+    length = (abs(number).bit_length() + 7) // 8
+    return (2**15 + (length if number > 0 else -length)).to_bytes(2) + (number % 256**length).to_bytes(length)
+
+
 def _usable(rows: DataFrame) -> DataFrame:
     norm = F.sqrt(F.aggregate("vector", F.lit(0.0), lambda total, x: total + x.cast("double") * x))
-    typed = rows.select(F.col("vec_id").cast("long"), F.col("vector").cast("array<long>"))
-    usable = typed.where(F.col("vec_id").isNotNull() & norm.isNotNull())
+    kind = "long" if isinstance(rows.schema["vector"].dataType.elementType, IntegralType) else "double"
+    typed = rows.select(F.col("vec_id").cast("long"), F.col("vector").cast(f"array<{kind}>"))
+    usable = typed.where(F.col("vec_id").isNotNull() & is_finite(F.col("vector")))
     return usable.groupBy("vec_id").agg(F.max("vector").alias("vector")).withColumn("norm", norm)
 
 
