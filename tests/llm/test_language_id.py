@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tests.support import collect
 from transitloom.llm import piece_lattice
-from transitloom.llm.language_id import fit_language_model, identify_languages
+from transitloom.llm.language_id import LanguageModel, fit_language_model, identify_languages
 from transitloom.llm.piece_lattice import Vocabulary
 
 VOCABULARY = Vocabulary(piece.encode() for piece in (" a", "ab", "ba", "aba", " abab", "é", "éb", "bbbb"))
@@ -50,22 +50,47 @@ def test_expected_counts_weigh_every_segmentation_by_its_chance(words):
     assert np.allclose(VOCABULARY.expected_counts(pa.array(words), columns, counts, PROBABILITIES), expected)
 
 
+def plain_sums(word):
+    """Every edge of a word, and the logs of its forward and backward sums, one byte after the other."""
+    spelled = f" {word.lower()}".encode()
+    places = itertools.product(range(len(spelled)), enumerate(VOCABULARY.pieces))
+    edges = [(start, start + len(piece), n) for start, (n, piece) in places if spelled.startswith(piece, start)]
+    forward, backward = np.full((2, len(spelled) + 1, 2), -np.inf)
+    forward[0] = backward[-1] = 0
+    for start, stop, number in edges:
+        forward[stop] = np.logaddexp(forward[stop], forward[start] + np.log(PROBABILITIES[number]))
+    for start, stop, number in reversed(edges):
+        backward[start] = np.logaddexp(backward[start], backward[stop] + np.log(PROBABILITIES[number]))
+    return edges, forward, backward
+
+
 @pytest.mark.parametrize("sums_at_once", [20, 2**15])
 def test_pieces_across_the_parts_of_a_long_word_count(monkeypatch, sums_at_once):
-    def plain_forward(spelled):
-        sums = np.full((len(spelled) + 1, 2), -np.inf)
-        sums[0] = 0
-        for start, (number, piece) in itertools.product(range(len(spelled)), enumerate(VOCABULARY.pieces)):
-            if spelled.startswith(piece, start):
-                stop = start + len(piece)
-                sums[stop] = np.logaddexp(sums[stop], sums[start] + np.log(PROBABILITIES[number]))
-        return sums[-1]
-
     monkeypatch.setattr(piece_lattice, "_SUMS_AT_ONCE", sums_at_once)
     words = ["".join(random.Random(size).choices("aabbé", k=size)) for size in (*range(24, 70), 900)] + ["b" * 700]
-    expected = np.array([plain_forward(f" {word}".encode()) for word in words])
+    sums = list(map(plain_sums, words))
+    expected = np.array([forward[-1] for _, forward, _ in sums])
     assert VOCABULARY.log_likelihoods(pa.array(words), PROBABILITIES) == pytest.approx(expected, rel=1e-12)
 
+    columns, counts, uses = np.arange(len(words)) % 2, np.arange(len(words)) + 1, np.zeros(PROBABILITIES.shape)
+    for (edges, forward, backward), column, count in zip(sums, columns, counts):
+        for start, stop, number in edges:
+            share = PROBABILITIES[number] * np.exp(forward[start] + backward[stop] - forward[-1])
+            uses[number, column] += count * share[column]
+    assert VOCABULARY.expected_counts(pa.array(words), columns, counts, PROBABILITIES) == pytest.approx(uses, rel=1e-9)
+
+
+def test_the_score_is_the_posterior_over_all_segmentations_and_ties_go_by_name(spark):
+    texts = ["ab", "ba aBa", "bbbb é\n字", "a b a b", "ab"]
+    docs = spark.createDataFrame([(text,) for text in texts], "text STRING")
+    model = LanguageModel(VOCABULARY, ["one", "two"], np.array([0.3, 0.7]), PROBABILITIES)
+    for row in collect(identify_languages(docs, model)):
+        likelihoods = [math.prod(sum(p for _, p in chances(word, n)) for word in row.text.split()) for n in (0, 1)]
+        joint = model.priors * likelihoods
+        assert (row.lang_pred, row.score) == (model.languages[joint.argmax()], pytest.approx(joint.max() / joint.sum()))
+    twins = LanguageModel(VOCABULARY, ["one", "two"], np.array([0.5, 0.5]), PROBABILITIES[:, [0, 0]].copy())
+    assert [row.key("lang_pred", "score") for row in collect(identify_languages(docs, twins))] == [("one", 0.5)] * 5
+
 
 def test_a_very_long_word_is_scored_whole():
     shorter, longer = VOCABULARY.log_likelihoods(pa.array(["字" * 5000, "字" * 5001]), PROBABILITIES)

@@ -111,7 +111,11 @@ def fit_language_model(
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
-    """Every row of ``docs`` with the two fields of `LanguageModel.predict`. Only its ``text`` is looked at."""
+    """Every row of ``docs`` with the two fields of `LanguageModel.predict`. Only its ``text`` is looked at.
+
+    A text of any length is scored whole, and repeated rows get equal results. Other columns are kept, except those
+    with the name of a result column. An empty table gives an empty result.
+    """
     predicted = model.predict(F.col("text"))
     return docs.withColumns({"lang_pred": predicted["lang_pred"], "score": predicted["score"]})
 

@@ -60,24 +60,44 @@ class Vocabulary:
     ) -> np.ndarray:
         """How often each piece is used on average, if each word occurs ``counts`` times under its own column.
 
-        For learning, unlike for scoring, the parts of a long word count as words of their own.
+        Forward and backward sums are carried from each part of a long word into the next, so no segmentation is lost.
         """
         steps, (data, starts, sizes) = self._trie(), _spelled(words)
-        word_of_part, offsets = _parts(sizes)
-        starts = starts[word_of_part] + offsets
-        for _ in range(3):
-            starts -= data[starts] >> 6 == 0b10
-        part_sizes, expected = np.diff(starts, append=len(data)), np.zeros(probabilities.size)
-        for block in _blocks(_longest_first(part_sizes), 4):
-            of_word, sizes = word_of_part[block], part_sizes[block]
-            lattice = self._edges(steps, data, starts[block], sizes)
-            ends, column = (sizes, np.arange(len(sizes))), columns[of_word]
-            lattice = [(*edges[:3], edges.pieces * probabilities.shape[1] + column[edges.rows]) for edges in lattice]
-            forward, backward = np.zeros((2, sizes[0] + 1, len(sizes)))
-            forward[0] = 1
-            for start, stop, rows, cells in lattice:
-                forward[stop][rows] += forward[start][rows] * probabilities.take(cells)
-            backward[ends] = counts[of_word] / forward[ends]
+        (word_of_part, offsets), reach = _parts(sizes), max(map(len, self.pieces))
+        left = sizes[word_of_part] - offsets
+        spans, expected = np.minimum(left, PART_BYTES + reach - 1), np.zeros(probabilities.size)
+
+        def lattice_of(block: np.ndarray) -> tuple[list[Edges], tuple[np.ndarray, np.ndarray]]:
+            """The edges that start in some parts, with cells of the probabilities as pieces, and where they leave."""
+            found = self._edges(steps, data, starts[word_of_part[block]] + offsets[block], spans[block])
+            column, own = columns[word_of_part[block]], takewhile(lambda edges: edges.start < PART_BYTES, found)
+            cells = [edges._replace(pieces=edges.pieces * probabilities.shape[1] + column[edges.rows]) for edges in own]
+            return cells, (np.minimum(spans[block], PART_BYTES) + np.arange(reach)[:, None], np.arange(len(block)))
+
+        def matrices(parts: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+            """Each part with the sums from every byte at which it is entered, a column each, to where it is left."""
+            for block in _blocks(parts, reach):
+                order = _longest_first(spans[block])
+                (lattice, exits), forward = lattice_of(block[order]), np.zeros((PART_BYTES + reach, len(block), reach))
+                forward[np.arange(reach), :, np.arange(reach)] = 1
+                _sweep(forward, lattice, probabilities.reshape(-1, 1))
+                yield from zip(block, forward[exits].swapaxes(0, 1)[np.argsort(order)])
+
+        entering, leaving = np.zeros((2, len(offsets), reach))
+        entering[:, 0] = leaving[:, 0] = 1
+        for part, matrix in matrices(np.flatnonzero(left > PART_BYTES)):
+            onward = matrix @ entering[part]
+            entering[part + 1] = onward / onward.sum()
+        for part, matrix in matrices(np.flatnonzero(offsets)[::-1]):
+            back = leaving[part] @ matrix * (entering[part] > 0)
+            leaving[part - 1] = back / (back @ entering[part])
+
+        for block in _blocks(_longest_first(spans), 4):
+            (lattice, exits), (forward, backward) = lattice_of(block), np.zeros((2, PART_BYTES + reach, len(block)))
+            forward[:reach] = entering[block].T
+            _sweep(forward, lattice, probabilities.reshape(-1))
+            totals = (forward[exits] * leaving[block].T).sum(axis=0)
+            backward[exits] = leaving[block].T * counts[word_of_part[block]] / totals
             for start, stop, rows, cells in reversed(lattice):
                 onward = probabilities.take(cells) * backward[stop][rows]
                 backward[start][rows] += onward
