@@ -1,7 +1,8 @@
 """From raw documents to packed training sequences: filter, de-duplicate twice, mix and pack.
 
 Each stage takes a session, the documents that the stage before it kept, and the folder of the input tables. All
-but the last return the columns of ``documents``.
+but the last return the columns of ``documents``. Every stage drops any other column, whatever its name, reads texts
+of any length whole, and gives an empty result for an empty table.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,18 +21,27 @@ DOCUMENT_COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
 
 
 def keep_clean(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that the quality classifier takes for junk or toxic, and those without words."""
+    """Drop the documents that the quality classifier takes for junk or toxic, and those without words.
+
+    A null text has no words. Nulls in other columns make no difference, and repeated rows stay or go together.
+    """
     judged = graded(docs, read_table(spark, sf_dir, "labels"), read_table(spark, sf_dir, "documents"))
     return judged.where("kept").select(*DOCUMENT_COLUMNS)
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of each group of copies and near copies, keep the document with the smallest id."""
+    """Of each group of copies and near copies, keep the document with the smallest id.
+
+    Repeated rows stay once. Rows without an id all stay, and a null or blank text is a copy of nothing.
+    """
     return drop_near_duplicates(docs.select(*DOCUMENT_COLUMNS))
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut the passages that an earlier document has. A document with no word left goes; ``n_chars`` follows a cut."""
+    """Cut the passages that an earlier document has. A document with no word left goes; ``n_chars`` follows a cut.
+
+    Null and blank texts and rows without an id stay as they are. Repeated rows are no repeat, and are cut alike.
+    """
     untouched = F.col("removed_words") == 0
     cleaned = remove_repeated_passages(docs).where(untouched | F.col("text").rlike(WORD))
     n_chars = F.when(untouched, F.col("n_chars")).otherwise(F.length("text"))
@@ -39,12 +49,18 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Each document as often as the mix of sources takes it: not at all, once or twice."""
+    """Each document as often as the mix of sources takes it: not at all, once or twice.
+
+    Null is a source like any other, and a null text has size 0. Repeated rows each count, and are taken equally often.
+    """
     return repeat_rows(mixed(docs, word_count("text")), "copies").select(*DOCUMENT_COLUMNS)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The place of every copy of every document in the training sequences, measured in words."""
+    """The place of every copy of every document in the training sequences, measured in words.
+
+    A null or blank text takes no place. Repeated rows and rows without an id are all packed, told apart by ``copy``.
+    """
     return pack_documents(docs, word_count("text"), SEQUENCE_COSTS)
 
 

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType, StructType
 
 from transitloom.llm.arrays import changes, list_array
+from transitloom.llm.columns import spare_name
 from transitloom.llm.numbering import number_rows
 from transitloom.partitioning import parallel_tasks
 from transitloom.workspace import stage_lookup, stage_measured
@@ -44,32 +45,36 @@ def capture_index(captures: DataFrame, range_captures: int = 250_000) -> DataFra
     """The rows of `read_archives` without the payload, with ``url_key`` and their ``index_position`` from 0.
 
     The order is by URL key, ``captured_at`` and ``page_id``, with nulls first. Captures equal in these follow
-    one another. No task holds more than about ``range_captures`` rows.
+    one another. No task holds more than about ``range_captures`` rows. Other columns are kept, except those with the
+    name of a result column. An empty table gives an empty index.
     """
     entries = captures.drop("payload").withColumn("url_key", url_key(F.col("url")))
     entries, total = stage_measured(entries, F.count("*"))
     place = F.xxhash64("archive", "offset")
     parts = (_sortable(F.unix_micros("captured_at")), _sortable(F.col("page_id")), _sortable(place))
-    keyed = entries.withColumn("sort_key", F.concat_ws("\0", "url_key", *parts).cast("binary"))
+    sort_key = spare_name(entries, "sort_key")
+    keyed = entries.withColumn(sort_key, F.concat_ws("\0", "url_key", *parts).cast("binary"))
 
     wanted_ranges = min(max(total // range_captures + 1, parallel_tasks(entries)), _MAX_RANGES)
     sampled = F.pmod(place, F.lit(max(1, total // (wanted_ranges * _SAMPLES_PER_RANGE)))) == 0
-    sample = keyed.where(sampled).select("sort_key").distinct().orderBy("sort_key")
+    sample = keyed.where(sampled).select(sort_key).distinct().orderBy(sort_key)
     spaced = sample.where(F.monotonically_increasing_id() % _SAMPLES_PER_RANGE == 0)
-    splitters = sorted(spaced.toArrow()["sort_key"].to_pylist())
+    splitters = sorted(spaced.toArrow()[sort_key].to_pylist())
 
-    cut = partial(_cut_runs, captures.sparkSession.sparkContext.broadcast(splitters))
+    cut = partial(_cut_runs, sort_key, captures.sparkSession.sparkContext.broadcast(splitters))
     slice_schema = StructType().add("range", IntegerType()).add("slice", ArrayType(keyed.schema.toNullable()))
-    slices = keyed.sortWithinPartitions("sort_key").mapInArrow(cut, slice_schema)
-    merged = slices.repartitionById(len(splitters) + 1, "range").mapInArrow(_merge_range, keyed.schema.toNullable())
-    return number_rows(merged.drop("sort_key"), "index_position")
+    slices = keyed.sortWithinPartitions(sort_key).mapInArrow(cut, slice_schema)
+    by_range = slices.repartitionById(len(splitters) + 1, "range")
+    merged = by_range.mapInArrow(partial(_merge_range, sort_key), keyed.schema.toNullable())
+    return number_rows(merged.drop(sort_key), "index_position")
 
 
 def capture_histories(index: DataFrame) -> DataFrame:
     """A `capture_index` with each capture's ``capture_number`` from 1, among the ``n_captures`` of its URL key."""
-    urls = index.groupBy("url_key").agg(F.min("index_position").alias("_first"), F.count("*").alias("n_captures"))
+    first = spare_name(index, "first")
+    urls = index.groupBy("url_key").agg(F.min("index_position").alias(first), F.count("*").alias("n_captures"))
     joined = index.drop("n_captures").join(stage_lookup(urls), "url_key")
-    return joined.withColumn("capture_number", F.col("index_position") - F.col("_first") + 1).drop("_first")
+    return joined.withColumn("capture_number", F.col("index_position") - F.col(first) + 1).drop(first)
 
 
 def loser_tree_merge(runs: Sequence[Iterable[bytes]]) -> Iterator[int]:
@@ -108,19 +113,19 @@ def _sortable(number: Column) -> Column:
     return F.coalesce(F.lpad(F.hex(number.bitwiseXOR(F.lit(-(2**63)))), 16, "0"), F.lit(""))
 
 
-def _cut_runs(splitters: Broadcast, runs: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _cut_runs(sort_key: str, splitters: Broadcast, runs: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for run in runs:
-        key_ranges = np.array([bisect_right(splitters.value, key) for key in run["sort_key"].to_pylist()], np.int32)
+        key_ranges = np.array([bisect_right(splitters.value, key) for key in run[sort_key].to_pylist()], np.int32)
         firsts = np.flatnonzero(changes(key_ranges))
         slices = list_array(pa.StructArray.from_arrays(run.columns, run.column_names), np.append(firsts, len(run)))
         yield pa.record_batch({"range": key_ranges[firsts], "slice": slices})
 
 
-def _merge_range(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _merge_range(sort_key: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     slices = [entries.values for batch in batches for entries in batch["slice"]]
     if not slices:
         return
-    origins = np.fromiter(loser_tree_merge([entries.field("sort_key").to_pylist() for entries in slices]), np.int64)
+    origins = np.fromiter(loser_tree_merge([entries.field(sort_key).to_pylist() for entries in slices]), np.int64)
     order = np.empty_like(origins)
     order[np.argsort(origins, kind="stable")] = np.arange(len(origins))
     yield pa.RecordBatch.from_struct_array(pa.concat_arrays(slices).take(order))

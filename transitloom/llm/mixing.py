@@ -11,6 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from transitloom.llm.columns import spare_name
 from transitloom.llm.numbering import number_rows
 from transitloom.llm.staging import keeps_only_result
 from transitloom.workspace import stage, stage_lookup
@@ -41,7 +42,8 @@ def mix_sources(
 
     Null is a source like any other, and one without a positive weight gives nothing. A null or negative size
     is 0. A document without a positive preference ranks last. Rows with equal ids, null included, each count,
-    but share one draw.
+    but share one draw. Other columns are kept, except those with the name of a result column. An empty table gives
+    an empty result.
     """
     facts = F.struct(
         F.greatest(size.cast("long"), F.lit(0)).alias("size"),
@@ -49,13 +51,14 @@ def mix_sources(
         random_odds(F.col("doc_id"), seed).alias("random_odds"),
     )
     plans = _plan_sources(docs.select("source", facts.alias("_doc")), weights, budget, max_copies)
-    doc, plan = F.col("_doc"), F.col("_plan")
+    doc_name, plan_name = spare_name(docs, "doc"), spare_name(docs, "plan")
+    doc, plan = F.col(doc_name), F.col(plan_name)
     rank = _pareto_rank(doc, plan)
     drawn = (_rank_bin(rank, plan) < plan.edge_bin) | (rank <= plan.last_rank)
     copies = plan.whole_copies + F.when(drawn, 1).otherwise(0)
-    mixed = _with_source(docs.withColumn("_doc", facts), plans, "_plan")
+    mixed = _with_source(docs.withColumn(doc_name, facts), plans, plan_name)
     added = {"source_size": plan.source_size, "target": plan.target, "copies": copies}
-    return mixed.withColumns(added).drop("_doc", "_plan")
+    return mixed.withColumns(added).drop(doc_name, plan_name)
 
 
 def repeat_rows(rows: DataFrame, times: str) -> DataFrame:

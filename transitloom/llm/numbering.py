@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from transitloom.llm.columns import spare_name
 from transitloom.workspace import stage
 
 # Spark's increasing ids hold the partition above this many bits, and the row within it below them.
@@ -12,8 +13,9 @@ _ROW_BITS = 33
 def number_rows(ordered: DataFrame, name: str) -> DataFrame:
     """Number the rows from 0 as they lie, partition after partition; for instance after ``orderBy``."""
     rows = stage(ordered.withColumn(name, F.monotonically_increasing_id()))
-    rows = rows.withColumn("_part", F.shiftright(name, _ROW_BITS))
-    before = F.sum("count").over(Window.orderBy("_part")) - F.col("count")
-    per_partition = rows.groupBy("_part").count().select("_part", before.alias("_before"))
-    numbered = rows.join(F.broadcast(per_partition), "_part")
-    return numbered.withColumn(name, F.col("_before") + F.col(name) % 2**_ROW_BITS).drop("_part", "_before")
+    part, before = spare_name(rows, "part"), spare_name(rows, "before")
+    rows = rows.withColumn(part, F.shiftright(name, _ROW_BITS))
+    earlier = F.sum("count").over(Window.orderBy(part)) - F.col("count")
+    per_partition = rows.groupBy(part).count().select(part, earlier.alias(before))
+    numbered = rows.join(F.broadcast(per_partition), part)
+    return numbered.withColumn(name, F.col(before) + F.col(name) % 2**_ROW_BITS).drop(part, before)

@@ -33,7 +33,8 @@ def pack_documents(docs: DataFrame, length: Column, costs: Mapping[int, float],
 
     Pieces are dealt by hash into shards of about ``shard_pieces``, each packed on its own by `best_fit`. A
     shard is a fair sample of all lengths, so little is lost. Repeated rows are all packed and are told apart
-    by ``copy``, as are rows of one length without an id. A null length, or one below 1, gives no piece.
+    by ``copy``, as are rows of one length without an id. A null length, or one below 1, gives no piece. Other
+    columns are ignored, whatever their names, and an empty table gives an empty result.
     """
     longest, size = max(costs), F.col("size")
     sized = docs.groupBy(F.col("doc_id").cast("long").alias("doc_id"), length.cast("long").alias("size")).count()

@@ -97,7 +97,9 @@ def fit_grade_model(
 def grade_documents(docs: DataFrame, model: GradeModel, wanted_grade: float, min_probability: float = 0.5) -> DataFrame:
     """Every row of ``docs`` with the two fields of `GradeModel.predict` for its ``text``, and ``kept``.
 
-    A document is kept if it reaches ``wanted_grade`` with at least ``min_probability``.
+    A document is kept if it reaches ``wanted_grade`` with at least ``min_probability``, so a tie is kept and a null
+    or blank text is not. A text of any length is scored whole, and repeated rows get equal results. Other columns are
+    kept, except those with the name of a result column. An empty table gives an empty result.
     """
     predicted = model.predict("text", wanted_grade)
     return docs.withColumns(

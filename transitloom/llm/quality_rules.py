@@ -77,7 +77,9 @@ def learn_quality_rules(docs: DataFrame, labels: DataFrame, max_rows: int = 20_0
 def apply_quality_rules(docs: DataFrame, rules: DecisionList) -> DataFrame:
     """Every row of ``docs`` with the `text_counts` of its ``text``, ``base_failed``, ``kept`` and ``rule``.
 
-    ``rule`` is the learned rule that rejected a document. A null or blank text fails the base test.
+    ``rule`` is the learned rule that rejected a document. A null or blank text fails the base test, and a statistic
+    equal to a threshold is not above it. A text of any length is counted whole, and repeated rows get equal results.
+    Other columns are kept, except those with the name of a result column. An empty table gives an empty result.
     """
     measured = text_counts("text")
     counted = docs.withColumns({name: measured[name] for name in COUNTS})

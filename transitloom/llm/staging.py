@@ -1,15 +1,21 @@
 """Keeping the disk use of operators with many steps down to what one step needs."""
 
+import contextlib
 import contextvars
 import functools
-from collections.abc import Callable
+import threading
+from collections.abc import Callable, Iterator
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from transitloom.workspace import stage_lookup, staging_scope
 
 _DROP_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
+# Per session, the value that each running operator found. The first is the user's own.
+_found_values: dict[SparkSession, list[str]] = {}
+_lock = threading.Lock()
+
 
 def keeps_only_result(steps: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
     """Decorate a function of a DataFrame that stages tables on the way to its result.
@@ -22,12 +28,22 @@ def keeps_only_result(steps: Callable[..., DataFrame]) -> Callable[..., DataFram
     def run(rows: DataFrame, *args, **options) -> DataFrame:
         spark = rows.sparkSession
         outside = contextvars.copy_context()
-        before = spark.conf.get(_DROP_SHUFFLE_FILES)
-        spark.conf.set(_DROP_SHUFFLE_FILES, "true")
-        try:
-            with staging_scope(spark):
-                return outside.run(stage_lookup, steps(rows, *args, **options))
-        finally:
-            spark.conf.set(_DROP_SHUFFLE_FILES, before)
+        with _dropping_shuffle_files(spark), staging_scope(spark):
+            return outside.run(stage_lookup, steps(rows, *args, **options))
 
     return run
+
+
+@contextlib.contextmanager
+def _dropping_shuffle_files(spark: SparkSession) -> Iterator[None]:
+    """The setting is the whole session's. It stays on until the last of any concurrent operators is done."""
+    with _lock:
+        _found_values.setdefault(spark, []).append(spark.conf.get(_DROP_SHUFFLE_FILES))
+        spark.conf.set(_DROP_SHUFFLE_FILES, "true")
+    try:
+        yield
+    finally:
+        with _lock:
+            spark.conf.set(_DROP_SHUFFLE_FILES, _found_values[spark].pop())
+            if not _found_values[spark]:
+                del _found_values[spark]
