@@ -33,8 +33,8 @@ from transitloom.workspace import stage, stage_lookup
 # A pair takes about 18 bytes with its key and its count, so a task is sent 75 MB at most.
 PAIRS_AT_ONCE = 2**22
 
-# The more text is tokenized at a time, the more of its words repeat.
-_TOKENIZED_BYTES = 2**23
+# The more text is tokenized at a time, the more of its words repeat. It takes 25 times its size in memory.
+_TOKENIZED_BYTES = 2**22
 
 # A node of the tree sums one segment of this many vectors.
 _SEGMENT_COUNTS = 2**16
