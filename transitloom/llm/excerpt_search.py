@@ -113,8 +113,9 @@ def _rooms(probes: DataFrame, holdings: DataFrame, rule: PassageRule) -> tuple[D
     wanted = probes.groupBy(*key).agg(F.max("max_size").alias("max_size"), F.max("doc_id").alias("last_id"))
     held = holdings.select(F.col("key").alias("shingle"), "value", "doc_id", "source")
     probed = held.join(stage_lookup(wanted), "shingle").where("value <= max_size AND doc_id < last_id")
-    probed = stage(probed.groupBy(*key, "source").agg(F.min("value").alias("size")))
-    rooms = stage_lookup(probed.groupBy(*key).agg(F.bit_xor("source").alias("room"), F.count("*").alias("holders")))
+    probed = stage(probed.select(*key, "source", F.col("value").alias("size")))
+    membership = F.xxhash64(F.count("*"), F.min("source"), F.sum(F.shiftright("source", 32)))
+    rooms = stage_lookup(probed.groupBy(*key).agg(membership.alias("room"), F.count("*").alias("holders")))
     place = (F.pmod("source", F.lit(2**32)) / 2**32 * F.col("holders")).alias("place")
     seats = probed.join(rooms, key).groupBy("room", "source", place).agg(F.min("size").alias("size"))
     return stage(probes.join(rooms, key).select("room", "holders", "low", "high", "excerpt", "doc_id")), stage(seats)
