@@ -90,9 +90,13 @@ def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 def chunks(texts: pa.Array, chunk_bytes: int = CHUNK_BYTES) -> Iterator[slice]:
     """Cut the rows into slices of about ``chunk_bytes`` of text. No text is cut."""
-    sizes = pc.fill_null(pc.binary_length(texts), 0).to_numpy()
-    firsts = np.flatnonzero(changes(bounds_of(sizes)[:-1] // chunk_bytes)).tolist()
-    return (slice(first, stop) for first, stop in pairwise([0, *firsts[1:], len(texts)]))
+    return slices_of(pc.fill_null(pc.binary_length(texts), 0).to_numpy(), chunk_bytes)
+
+
+def slices_of(sizes: np.ndarray, total: int) -> Iterator[slice]:
+    """Cut rows of these sizes into slices that add up to about ``total``."""
+    firsts = np.flatnonzero(changes(bounds_of(sizes)[:-1] // total)).tolist()
+    return (slice(first, stop) for first, stop in pairwise([0, *firsts[1:], len(sizes)]))
 
 
 def by_chunks(texts: pa.Array, compute: Callable[[pa.Array], pa.Array], chunk_bytes: int = CHUNK_BYTES) -> pa.Array:

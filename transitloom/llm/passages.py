@@ -22,7 +22,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from transitloom.llm.arrays import bounds_of, changes, chunks, coverage, mix, owners, ranges, run_hashes
+from transitloom.llm.arrays import bounds_of, changes, chunks, coverage, mix, owners, ranges, run_hashes, slices_of
 from transitloom.llm.compact_windows import (
     PassageRule,
     compact_windows,
@@ -48,6 +48,8 @@ _FINDINGS = f"{SPANS}, text BINARY, repeated BINARY"
 # Longer runs of stretches are dealt over several excerpts, which bounds the work of comparing two.
 _EXCERPT_STRETCHES = 192
 
+_MATCHES_AT_ONCE = 2**16
+
 
 @keeps_only_result
 def repeated_spans(docs: DataFrame, rule: PassageRule = PassageRule()) -> DataFrame:
@@ -129,7 +131,8 @@ def _candidates(rule: PassageRule, batches: Iterator[pa.RecordBatch]) -> Iterato
 
     The windows of one function share no stretch, so as many functions agree on a stretch as windows hold it.
     """
-    for batch in batches:
+    sized = ((whole, whole["windows"].value_lengths().to_numpy()) for whole in batches)
+    for batch in (whole[rows] for whole, sizes in sized for rows in slices_of(sizes, _MATCHES_AT_ONCE)):
         matches = pa.RecordBatch.from_struct_array(batch["windows"].flatten())
         matches = matches.append_column("doc_id", batch["doc_id"].take(batch["windows"].value_parent_indices()))
         matches = matches.filter(pc.less(matches["source_id"], matches["doc_id"]))

@@ -22,7 +22,7 @@ from transitloom.workspace import stage, stage_lookup, stage_measured
 # An entry belongs to `doc_id`, and is of interest if a document before `last_id` holds its key.
 ENTRY_FIELDS = [("key", "i8"), ("doc_id", "i8"), ("last_id", "i8"), ("value", "i8"), ("frequent", "?")]
 
-_BATCH_BYTES = 2**23
+# A part holds about this many entries, and so does a batch.
 _PART_ENTRIES = 2**18
 _TOTALS = ("holders", "first_id", "first_value", "least_value")
 
@@ -60,8 +60,7 @@ def _pack(entries_of: Callable, parts: int, batches: Iterator[pa.RecordBatch]) -
     A row has the first bytes of all its entries, then the second bytes and so on, which compresses well.
     """
     limit = max(1, _PART_ENTRIES // parts)
-    for batch in (whole[rows] for whole in batches for rows in chunks(whole["text"], _BATCH_BYTES)):
-        entries = np.concatenate([entries_of(batch[rows]) for rows in chunks(batch["text"])])
+    for entries in _gathered(entries_of(batch[rows]) for batch in batches for rows in chunks(batch["text"])):
         part, keys = entries["key"] % parts, np.sort(entries["key"])
         hot = np.flatnonzero(np.isin(entries["key"], np.unique(keys[limit:][keys[limit:] == keys[:-limit]])))
         order, opens, sizes = _by_key(entries[hot])
@@ -73,6 +72,17 @@ def _pack(entries_of: Callable, parts: int, batches: Iterator[pa.RecordBatch]) -
         yield pa.record_batch({"part": part[dealt[firsts]], "entries": pa.array(lots, pa.binary())})
 
 
+def _gathered(pieces: Iterator[np.ndarray]) -> Iterator[np.ndarray]:
+    waiting = []
+    for piece in pieces:
+        waiting.append(piece)
+        if sum(map(len, waiting)) >= _PART_ENTRIES:
+            yield np.concatenate(waiting)
+            waiting = []
+    if waiting:
+        yield np.concatenate(waiting)
+
+
 def _total(part: pa.Table, layout: np.dtype, columns: Sequence[str]) -> pa.Table:
     """Columns that are not asked for stay null, except in the entries of frequent keys."""
     lots = [np.frombuffer(lot, np.uint8).reshape(layout.itemsize, -1).T.copy() for lot in part["entries"].to_pylist()]
