@@ -14,7 +14,7 @@ MEASURE_FIELDS = ("temp", "dewPt", "rh", "wspd", "gust", "pressure", "precip_tot
 # The measures that exports spell as the response wrote them.
 SPELLED_FIELDS = ("dewPt", "rh", "gust", "pressure", "precip_total")
 
-# Read as text, a number and a string look alike, so strings get this mark in front.
+# Read as text, a number and a string look alike. Where that matters, strings get this mark in front.
 STRING_MARK = "'"
 
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
@@ -28,15 +28,26 @@ def with_elements(payloads: DataFrame, as_text: bool = False) -> DataFrame:
     """
     texts = {*TEXT_FIELDS, *(SPELLED_FIELDS if as_text else ())}
     fields = [f"{name}: {'STRING' if name in texts else 'DOUBLE'}" for name in (*TEXT_FIELDS, *MEASURE_FIELDS)]
-    element = f"STRUCT<valid_time_gmt: BIGINT, {', '.join(fields)}>"
-    body = F.col("body")
-    if as_text:
-        body = F.regexp_replace(body, rf'"(?:{"|".join(SPELLED_FIELDS)})"\s*:\s*"', f"$0{STRING_MARK}")
-    # One element that is no object fails the whole array. Only then is each element parsed by itself.
-    one_by_one = F.transform(_observations(body, "STRING"), lambda text: F.from_json(text, element, _STRICT))
-    elements = F.coalesce(_observations(body, element), one_by_one)
-    # A generator keeps the parse in one place; Spark would copy a projection into every later filter.
-    return spread(payloads).select("*", F.explode_outer(F.array(elements)).alias("elements"))
+    elements = _elements(f"STRUCT<valid_time_gmt: BIGINT, {', '.join(fields)}>")
+    parsed = spread(payloads).select("*", _once(elements).alias("elements"))
+    if not as_text:
+        return parsed
+    marked = F.when(_may_be_mistaken(), _with_marked_strings()).otherwise(F.col("elements"))
+    return parsed.select(*payloads.columns, _once(marked).alias("elements"))
+
+
+def with_open_elements(payloads: DataFrame) -> DataFrame:
+    """Like `with_elements`, but without a schema: each element maps all its field names to VARIANT values.
+
+    A VARIANT cannot hold an object that repeats a name. Such a value is kept as text, and the other values of
+    its element get the type that their text spells.
+    """
+
+    def by_text(element: Column) -> Column:
+        texts = F.from_json(element, "MAP<STRING, STRING>", _STRICT)
+        return F.transform_values(texts, lambda _, text: F.coalesce(F.try_parse_json(text), text.cast("variant")))
+
+    return spread(payloads).select("*", _once(_elements("MAP<STRING, VARIANT>", by_text)).alias("elements"))
 
 
 def is_complete_json() -> Column:
@@ -44,9 +55,49 @@ def is_complete_json() -> Column:
     return _with_end_mark(F.col("body"), "STRING", lambda last: last == _end_mark()).isNotNull()
 
 
-def _observations(body: Column, kind: str) -> Column:
+def _elements(kind: str, *fallbacks: Callable[[Column], Column]) -> Column:
+    """The array in ``body``. One element that is no object fails it whole, and only then is each parsed by itself."""
+
+    def parse(element: Column) -> Column:
+        return F.coalesce(F.from_json(element, kind, _STRICT), *(fallback(element) for fallback in fallbacks))
+
+    return F.coalesce(_observations(kind), F.transform(_observations("STRING"), parse))
+
+
+def _once(value: Column) -> Column:
+    """A generator keeps a costly value in one place; Spark would copy a projection into every later filter."""
+    return F.explode_outer(F.array(value))
+
+
+def _may_be_mistaken() -> Column:
+    """Whether a string in ``elements`` could be taken for a zero, a number with an exponent or a marked string.
+
+    Exports write any other text as it is. A quoted zero ends in ``0"``, even if its digit is escaped.
+    """
+    texts = F.concat_ws("", *(F.col("elements")[name] for name in SPELLED_FIELDS))
+    return F.col("body").contains('0"') | texts.rlike(f"[E{STRING_MARK}]")
+
+
+def _with_marked_strings() -> Column:
+    """``elements``, marked by a second reading as VARIANT. That knows each value's type, but would lose a -0.0."""
+
+    def field(name: str, element: Column, variants: Column) -> Column:
+        if name not in SPELLED_FIELDS:
+            return element[name]
+        is_string = F.schema_of_variant(variants[name]) == "STRING"
+        return F.when(is_string, F.concat(F.lit(STRING_MARK), element[name])).otherwise(element[name])
+
+    def mark(element: Column, variants: Column) -> Column:
+        names = ("valid_time_gmt", *TEXT_FIELDS, *MEASURE_FIELDS)
+        return F.struct(*(field(name, element, variants).alias(name) for name in names))
+
+    fields = ", ".join(f"{name}: VARIANT" for name in SPELLED_FIELDS)
+    return F.zip_with("elements", _elements(f"STRUCT<{fields}>"), mark)
+
+
+def _observations(kind: str) -> Column:
     document = f"STRUCT<observations: ARRAY<{kind}>, end_of_body: BIGINT>"
-    documents = _with_end_mark(body, document, lambda last: last["end_of_body"] == F.octet_length("body"))
+    documents = _with_end_mark(F.col("body"), document, lambda last: last["end_of_body"] == F.octet_length("body"))
     return F.get(documents, 0)["observations"]
 
 
