@@ -37,6 +37,8 @@ BY_SQL = {
     "weather_month_windows": weather_sql.MONTH_WINDOWS,
     "weather_request_manifest": weather_sql.REQUEST_MANIFEST,
     "weather_observations": weather_sql.OBSERVATIONS,
+    "weather_extra_fields": weather_sql.OBSERVED_STATION_IDS,
+    "weather_field_profile": weather_sql.FIELD_PROFILE,
     "weather_collect_months": weather_sql.REQUESTED_MONTH_SIZES,
     "weather_history": weather_sql.HISTORY,
     "weather_missing_months": weather_sql.MISSING_MONTHS,

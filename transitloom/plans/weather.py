@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from transitloom.functions.clock import midnight
-from transitloom.operators import weather, weather_requests, weather_series
+from transitloom.operators import weather, weather_fields, weather_requests, weather_series
 from transitloom.operators.weather import FIELDS, READING
 from transitloom.operators.weather_requests import RequestedWeather
 from transitloom.sources.tables import read_table
@@ -56,6 +56,22 @@ def weather_observations(spark: SparkSession, tables: str, output: str | None =
     return observed.drop("fetched_at")
 
 
+def weather_extra_fields(
+    spark: SparkSession, tables: str, output: str | None = None, fields: str = "obs_id STRING"
+) -> DataFrame:
+    """Read fields that the weather tables leave out, given with their types as in "obs_id STRING, vis DOUBLE".
+
+    Writes ``open_observations``, which keeps every field of every observation as a VARIANT for later queries.
+    """
+    observed = weather_fields.open_observations(read_table(spark, tables, "weather_payloads"))
+    return weather_fields.typed_fields(Output(spark, output).write("open_observations", observed), fields)
+
+
+def weather_field_profile(spark: SparkSession, tables: str) -> DataFrame:
+    """Show which fields each station sends, in which JSON types and months, and which of them are ignored or lost."""
+    return weather_fields.field_profile(weather_fields.open_observations(read_table(spark, tables, "weather_payloads")))
+
+
 def weather_history(
     spark: SparkSession, tables: str, output: str | None = None, as_text: bool = False
 ) -> DataFrame:

@@ -54,6 +54,27 @@ months AS (
 
 OBSERVATIONS = f"{_WEATHER} SELECT * EXCLUDE (fetched_at) FROM observations"
 
+OBSERVED_STATION_IDS = f"""{_WEATHER}
+SELECT fetch_id, pos, observations.location_key, observations.month_start, valid_time_gmt, item ->> 'obs_id' AS obs_id
+FROM observations JOIN elements USING (fetch_id, pos)"""
+
+FIELD_PROFILE = f"""{_WEATHER},
+fields AS (
+    SELECT location_key, month_start, unnest(json_keys(item)) AS field, unnest(json_type(item, '$.*')) AS kind
+    FROM elements SEMI JOIN observations USING (fetch_id, pos)
+),
+profile AS (
+    SELECT location_key, field,
+           CASE WHEN kind IN ('BIGINT', 'UBIGINT', 'DOUBLE') THEN 'number'
+                WHEN kind = 'VARCHAR' THEN 'string' ELSE lower(kind) END AS json_type,
+           count(*) AS occurrences, min(month_start) AS first_month, max(month_start) AS last_month
+    FROM fields GROUP BY ALL
+)
+SELECT *, CASE WHEN field IN ('valid_time_gmt', 'obs_name', 'wdir_cardinal', 'wx_phrase') THEN 'read'
+               WHEN field NOT IN ('temp', 'dewPt', 'rh', 'wspd', 'gust', 'pressure', 'precip_total') THEN 'ignored'
+               WHEN json_type IN ('number', 'null') THEN 'read' ELSE 'lost' END AS status
+FROM profile"""
+
 LAST_FETCHED_READINGS = f"{_WEATHER} SELECT location_key, valid_time_gmt, fetch_id, {_FIELDS} FROM readings"
 
 FIRST_FETCHED_READINGS = f"""{_WEATHER}
