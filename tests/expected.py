@@ -17,6 +17,7 @@ BY_SQL = {
     "apc_recent_month": counts_sql.RECENT_MONTH,
     "apc_clean": counts_sql.CLEAN_RECORDS,
     "apc_bucketed_clean": counts_sql.CLEAN_RECORDS,
+    "apc_bucketed_reload": counts_sql.RELOADED_TRIPS,
     "apc_trip_audit": counts_sql.TRIP_AUDIT,
     "apc_delivery_report": counts_sql.DELIVERY_REPORT,
     "apc_counter_health": counts_sql.COUNTER_HEALTH,
@@ -33,6 +34,7 @@ BY_SQL = {
     "stream_apc_publish": counts_sql.DISTINCT_RECORDS,
     "stream_apc_hourly_boardings": counts_sql.HOURLY_BOARDINGS,
     "stream_apc_complete_trips": counts_sql.COMPLETE_TRIP_TOTALS,
+    "stream_apc_missing_stops": counts_sql.MISSING_STOPS,
     "stream_vehicle_sessions": counts_sql.VEHICLE_SESSIONS,
     "weather_month_windows": weather_sql.MONTH_WINDOWS,
     "weather_request_manifest": weather_sql.REQUEST_MANIFEST,

@@ -13,6 +13,7 @@ from transitloom.sources.tables import SCHEMAS
 from transitloom.sources.timeline_store import TimelineStore
 from transitloom.streaming.counts import CompleteTrips, HourlyBoardings, VehicleSessions
 from transitloom.streaming.feeds import LiveTimeline, NewLinks
+from transitloom.streaming.trip_state import missing_stops
 from transitloom.streaming.weather import WeatherUpsert
 from transitloom.workspace import Output
 
@@ -97,9 +98,13 @@ def test_a_trip_is_admitted_withdrawn_and_admitted_again_from_its_state(spark, t
         stored = collect(spark.read.parquet(str(tmp_path / "out" / "complete_trips")))
         return [row.key("records", "last_sequence", "boardings") for row in stored]
 
+    def awaited():
+        return [row.key("first_missing", "last_missing", "boardings") for row in collect(missing_stops(job.states()))]
+
+    assert awaited() == []
     assert deliver(1, 2, 2) == [(2, 2, 4)]
-    assert deliver(4, 1) == []
-    assert deliver(3, *range(5, 5000)) == [(4999, 4999, 9998)]
+    assert deliver(4, 1) == [] and awaited() == [(3, 3, 6)]
+    assert deliver(3, *range(5, 5000)) == [(4999, 4999, 9998)] and awaited() == []
     assert deliver(0, disrupted=True) == []
     changes = [row.key("change", "status") for row in collect(job.changes.read().orderBy("batch_id"))]
     admitted = ("admitted", "complete")

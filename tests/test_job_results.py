@@ -22,6 +22,7 @@ SPLITTING_JOBS = [
     "feed_interpolated_times",
     "apc_clean",
     "apc_bucketed_clean",
+    "apc_bucketed_reload",
     "apc_disruption_log",
     "apc_trip_audit",
     "apc_trip_loads",

@@ -8,6 +8,7 @@ from transitloom.sources.tables import read_table
 from transitloom.streaming.counts import CompleteTrips, HourlyBoardings, PublishedCounts, VehicleSessions
 from transitloom.streaming.feeds import LiveTimeline, NewLinks
 from transitloom.streaming.replay import replay
+from transitloom.streaming.trip_state import missing_stops
 from transitloom.streaming.weather import DailyCountsWithWeather, WeatherUpsert
 from transitloom.workspace import Output
 
@@ -35,6 +36,18 @@ def stream_apc_complete_trips(
     return replay(CompleteTrips(Output(spark, output)), tables, _counts_as_received(), deliveries)
 
 
+def stream_apc_missing_stops(
+    spark: SparkSession, tables: str, output: str | None = None, deliveries: int = DELIVERIES
+) -> DataFrame:
+    """Write ``missing_stops``: the stop numbers to ask for again, because their absence alone holds a trip back.
+
+    They come from the state of the stream of complete trips, whose output folder this job can share.
+    """
+    job = CompleteTrips(Output(spark, output))
+    replay(job, tables, _counts_as_received(), deliveries)
+    return job.output.write("missing_stops", missing_stops(job.states()))
+
+
 def stream_vehicle_sessions(
     spark: SparkSession, tables: str, output: str | None = None, deliveries: int = DELIVERIES
 ) -> DataFrame:

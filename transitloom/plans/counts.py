@@ -1,13 +1,20 @@
-"""Jobs that clean passenger counts and report on them."""
+"""Jobs that clean passenger counts and report on them.
+
+A job that takes ``bucketed`` can read the copy by trip in that folder instead of the delivered records.
+"""
+
+import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from transitloom.functions.clock import midnight
 from transitloom.operators import cleaning, count_quality, loads, punctuality, ridership
 from transitloom.operators.ordering import BySize
 from transitloom.operators.origin_destination import origin_destination
 from transitloom.operators.road_lengths import road_distance
 from transitloom.sources.tables import read_table
-from transitloom.sources.trip_buckets import read_trip_buckets, write_trip_buckets
+from transitloom.sources.trip_buckets import merge_trip_buckets, read_trip_buckets, write_trip_buckets
 from transitloom.workspace import Output
 
 
@@ -46,6 +53,35 @@ def apc_bucketed_clean(
     return apc_clean(spark, tables, out.folder, out.path("counts_by_trip"))
 
 
+def apc_bucketed_reload(
+    spark: SparkSession,
+    tables: str,
+    output: str | None = None,
+    loaded_before: datetime.date = datetime.date(2023, 10, 15),
+    reload_from: datetime.date = datetime.date(2023, 10, 12),
+    buckets: int | None = None,
+) -> DataFrame:
+    """Merge new and late counts into ``counts_by_trip``, and give each trip's records and status before and after.
+
+    The first load is what was received before ``loaded_before``. The reload is what was received from
+    ``reload_from`` on, and may overlap it. ``stored_status`` is null for a trip that only the reload brings. The first
+    load's audit is kept in ``trips_before_reload``, so that a restarted or repeated job gives the same report.
+    """
+    out, records = Output(spark, output), read_table(spark, tables, "apc_records")
+    root = out.claim("counts_by_trip")
+
+    def audit() -> DataFrame:
+        return cleaning.audit_trips(read_trip_buckets(spark, root)).select(*cleaning.TRIP, "records", "status")
+
+    def load_and_audit() -> DataFrame:
+        write_trip_buckets(records.where(F.col("received_at") < midnight(loaded_before)), root, buckets)
+        return audit().withColumnsRenamed({"records": "stored_records", "status": "stored_status"})
+
+    before = out.write_once("trips_before_reload", load_and_audit)
+    merge_trip_buckets(records.where(F.col("received_at") >= midnight(reload_from)), root)
+    return audit().join(before, cleaning.TRIP, "left").fillna({"stored_records": 0})
+
+
 def apc_trip_audit(spark: SparkSession, tables: str, bucketed: str | None = None) -> DataFrame:
     """Explain for every counted trip whether cleaning keeps it, and why not."""
     return cleaning.audit_trips(load_records(spark, tables, bucketed))
@@ -56,29 +92,29 @@ def apc_delivery_report(spark: SparkSession, tables: str) -> DataFrame:
     return count_quality.delivery_report(read_table(spark, tables, "apc_records"))
 
 
-def apc_counter_health(spark: SparkSession, tables: str) -> DataFrame:
+def apc_counter_health(spark: SparkSession, tables: str, bucketed: str | None = None) -> DataFrame:
     """Find vehicles whose door counters are silent or out of balance."""
-    return count_quality.counter_health(load_cleaned(spark, tables))
+    return count_quality.counter_health(load_cleaned(spark, tables, bucketed))
 
 
-def apc_ride_check_sample(spark: SparkSession, tables: str, seed: int = 0) -> DataFrame:
+def apc_ride_check_sample(spark: SparkSession, tables: str, seed: int = 0, bucketed: str | None = None) -> DataFrame:
     """Draw a twentieth of each route's trips for checking the counters by hand."""
-    return count_quality.ride_check_sample(load_cleaned(spark, tables), seed=seed)
+    return count_quality.ride_check_sample(load_cleaned(spark, tables, bucketed), seed=seed)
 
 
-def apc_ridership_rollup(spark: SparkSession, tables: str) -> DataFrame:
+def apc_ridership_rollup(spark: SparkSession, tables: str, bucketed: str | None = None) -> DataFrame:
     """Report ridership by route and day, with subtotals per route and agency and a grand total."""
-    return ridership.ridership_rollup(load_cleaned(spark, tables))
+    return ridership.ridership_rollup(load_cleaned(spark, tables, bucketed))
 
 
-def apc_ridership_trend(spark: SparkSession, tables: str) -> DataFrame:
+def apc_ridership_trend(spark: SparkSession, tables: str, bucketed: str | None = None) -> DataFrame:
     """Follow each route's daily ridership against its trailing week and the week before."""
-    return ridership.ridership_trend(load_cleaned(spark, tables))
+    return ridership.ridership_trend(load_cleaned(spark, tables, bucketed))
 
 
-def apc_top_stops(spark: SparkSession, tables: str, count: int = 10) -> DataFrame:
+def apc_top_stops(spark: SparkSession, tables: str, count: int = 10, bucketed: str | None = None) -> DataFrame:
     """Rank each agency's busiest stops."""
-    return ridership.top_stops(load_cleaned(spark, tables), count)
+    return ridership.top_stops(load_cleaned(spark, tables, bucketed), count)
 
 
 def apc_overload_usage(spark: SparkSession, tables: str) -> DataFrame:
@@ -97,34 +133,34 @@ def apc_trip_loads(spark: SparkSession, tables: str, bucketed: str | None = None
     return loads.trip_loads(load_clean_trips(spark, tables, bucketed))
 
 
-def apc_peak_load_points(spark: SparkSession, tables: str) -> DataFrame:
+def apc_peak_load_points(spark: SparkSession, tables: str, bucketed: str | None = None) -> DataFrame:
     """Find the busiest segment of every route and direction, with its mean load and crowded runs."""
-    return loads.peak_load_points(loads.segment_loads(load_clean_trips(spark, tables)))
+    return loads.peak_load_points(loads.segment_loads(load_clean_trips(spark, tables, bucketed)))
 
 
-def apc_road_distance(spark: SparkSession, tables: str) -> DataFrame:
+def apc_road_distance(spark: SparkSession, tables: str, bucketed: str | None = None) -> DataFrame:
     """Report vehicle kilometres per route and day along the road, by the route's drawing in force."""
-    return road_distance(load_cleaned(spark, tables), read_table(spark, tables, "route_shapes"))
+    return road_distance(load_cleaned(spark, tables, bucketed), read_table(spark, tables, "route_shapes"))
 
 
-def apc_origin_destination(spark: SparkSession, tables: str) -> DataFrame:
+def apc_origin_destination(spark: SparkSession, tables: str, bucketed: str | None = None) -> DataFrame:
     """Estimate where riders travel from and to, from boardings and alightings alone."""
-    return origin_destination(load_clean_trips(spark, tables))
+    return origin_destination(load_clean_trips(spark, tables, bucketed))
 
 
-def apc_on_time(spark: SparkSession, tables: str) -> DataFrame:
+def apc_on_time(spark: SparkSession, tables: str, bucketed: str | None = None) -> DataFrame:
     """Measure on-time performance per route and hour of the day."""
-    return punctuality.on_time_performance(load_cleaned(spark, tables))
+    return punctuality.on_time_performance(load_cleaned(spark, tables, bucketed))
 
 
-def approx_delay_quantiles(spark: SparkSession, tables: str) -> DataFrame:
+def approx_delay_quantiles(spark: SparkSession, tables: str, bucketed: str | None = None) -> DataFrame:
     """Estimate the distribution of arrival delays per agency."""
-    return punctuality.delay_quantiles(load_cleaned(spark, tables))
+    return punctuality.delay_quantiles(load_cleaned(spark, tables, bucketed))
 
 
-def apc_dwell_times(spark: SparkSession, tables: str) -> DataFrame:
+def apc_dwell_times(spark: SparkSession, tables: str, bucketed: str | None = None) -> DataFrame:
     """Measure how long buses stand at each stop, and how much of that boarding riders cause."""
-    return punctuality.dwell_times(load_cleaned(spark, tables))
+    return punctuality.dwell_times(load_cleaned(spark, tables, bucketed))
 
 
 def apc_headways(spark: SparkSession, tables: str) -> DataFrame:
@@ -132,6 +168,6 @@ def apc_headways(spark: SparkSession, tables: str) -> DataFrame:
     return punctuality.headways(read_table(spark, tables, "apc_records"))
 
 
-def apc_segment_times(spark: SparkSession, tables: str) -> DataFrame:
+def apc_segment_times(spark: SparkSession, tables: str, bucketed: str | None = None) -> DataFrame:
     """Give typical and bad-day running times between neighbouring stops."""
-    return punctuality.segment_times(punctuality.segment_runs(load_clean_trips(spark, tables)))
+    return punctuality.segment_times(punctuality.segment_runs(load_clean_trips(spark, tables, bucketed)))

@@ -26,6 +26,13 @@ CLEAN_RECORDS = f"{_COUNTS} SELECT * FROM clean"
 
 TRIP_AUDIT = f"{_COUNTS} SELECT * FROM audit"
 
+_FIRST_LOAD_AUDIT = TRIP_AUDIT.replace("apc_records", "apc_records WHERE received_at < TIMESTAMP '2023-10-15'")
+
+RELOADED_TRIPS = f"""
+SELECT {_TRIP}, merged.records, merged.status,
+       coalesce(loaded.records, 0) AS stored_records, loaded.status AS stored_status
+FROM ({TRIP_AUDIT}) merged LEFT JOIN ({_FIRST_LOAD_AUDIT}) loaded USING ({_TRIP})"""
+
 DELIVERED_ROWS = "SELECT * FROM apc_records"
 
 DISTINCT_RECORDS = "SELECT DISTINCT * FROM apc_records"
@@ -231,6 +238,20 @@ SELECT {_TRIP}, count(*) AS records, min(stop_sequence) AS first_sequence,
        max(received_at) AS last_received_at
 FROM clean GROUP BY ALL"""
 
+MISSING_STOPS = f"""{_COUNTS},
+waiting AS (SELECT once.* FROM once JOIN audit USING ({_TRIP}) WHERE overload_id = 0 AND status = 'hole'),
+held AS (
+    SELECT {_TRIP}, count(*) AS records, sum(coalesce(boardings, 0))::BIGINT AS boardings,
+           max(received_at) AS last_received_at
+    FROM waiting GROUP BY ALL
+),
+steps AS (
+    SELECT {_TRIP}, stop_sequence::BIGINT + 1 AS first_missing,
+           lead(stop_sequence::BIGINT) OVER (PARTITION BY {_TRIP} ORDER BY stop_sequence) - 1 AS last_missing
+    FROM waiting
+)
+SELECT * FROM steps JOIN held USING ({_TRIP}) WHERE first_missing <= last_missing"""
+
 VEHICLE_SESSIONS = f"""
 WITH marked AS (
     SELECT *, (arrival_time <= lag(arrival_time) OVER turn + INTERVAL 30 MINUTE) IS NOT TRUE AS opens

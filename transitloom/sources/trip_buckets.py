@@ -2,7 +2,8 @@
 
 Cleaning, auditing and following loads all begin by bringing each trip's records together, and that shuffle is most of
 their cost. The copy pays it once. Spark knows how a bucketed table is partitioned, so these jobs then read it with one
-task per bucket and no shuffle at all. Trips too long for one task are stored beside the buckets.
+task per bucket and no shuffle at all. Trips too long for one task are stored beside the buckets. Late records
+are appended to their trips' buckets, so the copy stays current without being built again.
 """
 
 import contextlib
@@ -11,12 +12,15 @@ import uuid
 from collections.abc import Iterator
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from transitloom import storage
-from transitloom.operators.cleaning import TRIP, along_trip
-from transitloom.operators.ordering import BySize
+from transitloom.functions.dates import is_one_of
+from transitloom.operators.cleaning import TRIP, along_trip, unseen_rows
+from transitloom.operators.ordering import BySize, max_group_rows
 from transitloom.partitioning import input_bytes
 from transitloom.sources.tables import SCHEMAS
+from transitloom.workspace import stage, stage_lookup, stage_measured
 
 _BUCKET_BYTES = 2**27
 _ORDER = [*TRIP, *along_trip().order]
@@ -39,18 +43,69 @@ def write_trip_buckets(records: DataFrame, root: str, buckets: int | None = None
     storage.make_folder(spark, f"{root}/{_MARK}{buckets}")
 
 
+def merge_trip_buckets(records: DataFrame, root: str) -> None:
+    """Add to a finished copy the records that it lacks, in one new file for each bucket that gets any.
+
+    No stored file is rewritten. A trip that outgrows one task is copied whole beside the buckets, and is read from
+    there from then on. There is one writer at a time, and a merge that was stopped is simply repeated.
+    """
+    spark, date = records.sparkSession, F.col("transit_date")
+    days = records.agg(F.collect_set(date.cast("string"))).first()[0]
+    stored = _stored_files(spark, root).map(lambda rows: rows.where(is_one_of(date, days)))
+    fresh = stage(unseen_rows(records.select(*stored.short.columns).distinct(), stored.together()))
+    long_trips, n_long = stage_measured(_long_after_merge(stored, fresh), F.count("*"))
+    if n_long:
+        moving = BySize.apart(stored.short.union(fresh), TRIP, long_trips).long
+        unmoved = moving if stored.long is None else moving.join(stored.long, "record_id", "anti")
+        storage.writer(unmoved).save(_long_trips(root), mode="append")
+        fresh = BySize.apart(fresh, TRIP, long_trips).short
+    with _bucketed_table(spark, root, **storage.write_options()) as table:
+        fresh.repartition(_bucket_count(spark, root), *TRIP).write.insertInto(table)
+
+
 def read_trip_buckets(spark: SparkSession, root: str) -> BySize:
     """The records of a finished copy. Any session can read it, as the folder itself says how it is bucketed."""
+    stored = _stored_files(spark, root)
+    if stored.long is None:
+        return stored
+    long_trips = stage_lookup(stored.long.select(*TRIP).distinct())
+    return BySize(BySize.apart(stored.short, TRIP, long_trips).short, stored.long)
+
+
+def _stored_files(spark: SparkSession, root: str) -> BySize:
+    """The rows in and beside the buckets. A trip that has outgrown its bucket has its early records in both."""
+    with _bucketed_table(spark, root) as table:
+        short = spark.table(table)
+    has_long = storage.exists(spark, _long_trips(root))
+    return BySize(short, spark.read.schema(short.schema).parquet(_long_trips(root)) if has_long else None)
+
+
+def _long_after_merge(stored: BySize, fresh: DataFrame) -> DataFrame:
+    """The trips that lie beside the buckets, and those that the fresh records make too long for theirs."""
+    sizes = stored.short.groupBy(*TRIP).count().union(fresh.groupBy(*TRIP).count())
+    totals = sizes.groupBy(*TRIP).agg(F.sum("count").alias("count"))
+    oversized = totals.where(F.col("count") > max_group_rows(fresh.sparkSession)).select(*TRIP)
+    return oversized if stored.long is None else oversized.union(stored.long.select(*TRIP)).distinct()
+
+
+def _bucket_count(spark: SparkSession, root: str) -> int:
     marks = [name.removeprefix(_MARK) for name in storage.child_names(spark, root) if name.startswith(_MARK)]
     if not marks:
         raise FileNotFoundError(f"{root} holds no finished copy by trip")
-    layout = f"CLUSTERED BY ({', '.join(TRIP)}) SORTED BY ({', '.join(_ORDER)}) INTO {int(marks[0])} BUCKETS"
+    return int(marks[0])
+
+
+@contextlib.contextmanager
+def _bucketed_table(spark: SparkSession, root: str, **options: object) -> Iterator[str]:
+    """A passing name for the buckets of a finished copy. An insert takes its options from the table."""
+    buckets = _bucket_count(spark, root)
+    layout = f"CLUSTERED BY ({', '.join(TRIP)}) SORTED BY ({', '.join(_ORDER)}) INTO {buckets} BUCKETS"
     location = _full(spark, root).replace("\\", "\\\\").replace("'", "\\'")
+    pairs = ", ".join(f"'{key}' = '{value}'" for key, value in options.items())
+    source = f"parquet OPTIONS ({pairs})" if options else "parquet"
     with _passing_table_name(spark) as table:
-        spark.sql(f"CREATE TABLE {table} ({SCHEMAS['apc_records']}) USING parquet {layout} LOCATION '{location}'")
-        short = spark.table(table)
-    has_long = storage.exists(spark, _long_trips(root))
-    return BySize(short, spark.read.schema(short.schema).parquet(_long_trips(root)) if has_long else None)
+        spark.sql(f"CREATE TABLE {table} ({SCHEMAS['apc_records']}) USING {source} {layout} LOCATION '{location}'")
+        yield table
 
 
 @contextlib.contextmanager

@@ -19,7 +19,12 @@ CSV_DIALECT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False,
 def writer(rows: DataFrame) -> DataFrameWriter:
     """The writer for all of the library's tables. Its format is Parquet unless another is asked for."""
     row_groups = {} if _DOCUMENT_COLUMNS.isdisjoint(rows.columns) else _SHORT_ROW_GROUPS
-    return rows.write.format("parquet").options(**_NO_SIDE_FILES, **_own_pending_folder(), **row_groups)
+    return rows.write.format("parquet").options(**write_options(), **row_groups)
+
+
+def write_options() -> dict[str, object]:
+    """The file system and commit options for one write."""
+    return {**_NO_SIDE_FILES, **_own_pending_folder()}
 
 
 def _own_pending_folder() -> dict[str, int]:

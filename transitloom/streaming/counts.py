@@ -10,7 +10,7 @@ from transitloom.operators.cleaning import TRIP, drop_overloads, filled
 from transitloom.operators.ordering import first_per_key
 from transitloom.sources.count_dataset import CountDataset
 from transitloom.streaming.job import StreamJob
-from transitloom.streaming.trip_state import TRIP_CHANGES, TRIP_TOTALS, trip_changes
+from transitloom.streaming.trip_state import TRIP_CHANGES, TRIP_TOTALS, saved_trip_states, trip_changes
 from transitloom.workspace import Output
 
 SESSION_GAP_SECONDS = 30 * 60
@@ -89,6 +89,10 @@ class CompleteTrips(StreamJob):
     def result(self) -> DataFrame:
         return self.trips.read()
 
+    def states(self) -> DataFrame:
+        """What the stream remembers of every trip, admitted or not."""
+        return saved_trip_states(self.spark, self.output.path("progress"))
+
 
 class VehicleSessions(StreamJob):
     """Keeps ``vehicle_sessions``: each vehicle's spells of service without a pause of over half an hour.

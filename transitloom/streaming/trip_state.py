@@ -5,13 +5,19 @@ from collections.abc import Iterator, Sequence
 from typing import NamedTuple
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
+from pyspark.sql.types import StructType
 
+from transitloom import storage
 from transitloom.operators.cleaning import TRIP
+from transitloom.sources.tables import empty_table
 
 _TRIP_KEY = "agency STRING, transit_date DATE, route_id STRING, trip_id STRING"
 _SUMS = "records BIGINT, boardings BIGINT, last_received_at TIMESTAMP_NTZ, disrupted BOOLEAN"
+_STATE = f"{_SUMS}, runs ARRAY<INT>"
+_STATE_NAME = "trip"
 
 TRIP_TOTALS = f"""
     {_TRIP_KEY}, records BIGINT, first_sequence INT, last_sequence INT, boardings BIGINT, last_received_at TIMESTAMP_NTZ
@@ -31,6 +37,28 @@ def trip_changes(records: DataFrame) -> DataFrame:
     return sums.groupBy(*TRIP).transformWithState(_TripJudge(), TRIP_CHANGES, "Append", "None")
 
 
+def saved_trip_states(spark: SparkSession, progress: str) -> DataFrame:
+    """Each trip with its `TripState` after the last batch that a stream of `trip_changes` finished; none before that.
+
+    Tasks read the state's partitions from the checkpoint ``progress``.
+    """
+    if not any(name.isdigit() for name in storage.child_names(spark, f"{progress}/commits")):
+        return empty_table(spark, StructType.fromDDL(f"{_TRIP_KEY}, {_STATE}"))
+    return spark.read.format("statestore").load(progress, stateVarName=_STATE_NAME).select("key.*", "value.*")
+
+
+def missing_stops(states: DataFrame) -> DataFrame:
+    """One row per run of stop numbers that keeps a trip from being admitted, with the whole trip's totals so far.
+
+    A disrupted trip is left out, since no further record could admit it.
+    """
+    runs, end = F.col("runs"), F.col("run_end")
+    waiting = states.where(~F.col("disrupted") & (F.size(runs) > 2))
+    holes = waiting.withColumn("run_end", F.explode(F.sequence(F.lit(1), F.size(runs) - 3, F.lit(2))))
+    bounds = (runs[end] + 1).alias("first_missing"), (runs[end + 1] - 1).alias("last_missing")
+    return holes.select(*TRIP, *bounds, "records", "boardings", "last_received_at")
+
+
 class TripState(NamedTuple):
     """What the records of a trip so far come to. ``runs`` has the first and last of each run of stop numbers."""
 
@@ -62,7 +90,7 @@ class TripState(NamedTuple):
 
 class _TripJudge(StatefulProcessor):
     def init(self, handle: StatefulProcessorHandle) -> None:
-        self._state = handle.getValueState("trip", f"{_SUMS}, runs ARRAY<INT>")
+        self._state = handle.getValueState(_STATE_NAME, _STATE)
 
     def handleInputRows(self, key: tuple, rows: Iterator[Row], timerValues) -> Iterator[Row]:
         before = trip = TripState(*(self._state.get() or ()))
