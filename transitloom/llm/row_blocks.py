@@ -6,16 +6,17 @@ projection by a few. Here the blocks are placed on the grid such that both resul
 """
 
 import math
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Iterator, Sequence
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark import RDD
-from pyspark.mllib.linalg import DenseMatrix
+from pyspark.mllib.common import callMLlibFunc
+from pyspark.mllib.linalg import DenseMatrix, MatrixUDT
 from pyspark.mllib.linalg.distributed import BlockMatrix
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import ArrayType, BinaryType, StructType
 
 from transitloom.llm.arrays import list_array
@@ -43,7 +44,7 @@ class RowBlocks:
         self._width, self._height = width, max(1, block_values // width)
         label = F.struct(F.lit(True), *(F.col(f"`{name}`").alias(f"c{place}") for place, name in enumerate(carried)))
         labelled = rows.select(label.alias("label"), vector.alias("vector"))
-        schema = StructType().add("labels", ArrayType(labelled.schema["label"].dataType)).add("values", BinaryType())
+        schema = StructType().add("labels", ArrayType(labelled.schema["label"].dataType)).add("content", BinaryType())
         packed = labelled.mapInArrow(partial(_pack, self._height, width), schema.toNullable())
         self._blocks = number_rows(packed, "block")
         self._n_blocks = self._blocks.count()
@@ -56,8 +57,8 @@ class RowBlocks:
         """
         total = np.zeros((self._width, self._width))
         for _, n_blocks, side, blocks in self._slabs():
-            left = self._grid(blocks, lambda block, side=side: (block, block % side), n_blocks, side)
-            right = self._grid(blocks, lambda block, side=side: (block, block // side % side), n_blocks, side)
+            left = self._grid(blocks, f"(block, block % {side})", n_blocks, side)
+            right = self._grid(blocks.repartition(side**2), f"(block, block DIV {side} % {side})", n_blocks, side)
             total += left.transpose().multiply(right).blocks.map(lambda share: share[1].toArray()).treeReduce(np.add, 3)
         return total
 
@@ -72,31 +73,38 @@ class RowBlocks:
             fold = side * math.ceil(math.sqrt(n_blocks) / side)
             copies = context.range(fold, numSlices=side).map(lambda place: ((place, place), factor))
             diagonal = BlockMatrix(copies, self._width, n_columns, fold * self._width, fold * n_columns)
-            folded = self._grid(blocks, lambda block, fold=fold: divmod(block, fold), fold, fold)
+            folded = self._grid(blocks.repartition(side**2), f"(block DIV {fold}, block % {fold})", fold, fold)
             products += folded.multiply(diagonal).blocks.map(partial(_unfold, first, fold))
         results = self._spark.createDataFrame(products, "block BIGINT, rows ARRAY<ARRAY<DOUBLE>>", verifySchema=False)
         return (
-            never_broadcast(self._blocks.drop("values"))
+            never_broadcast(self._blocks.drop("content"))
             .join(results, "block")
             .select(F.inline(F.arrays_zip("labels", F.slice("rows", 1, F.size("labels")).alias("product"))))
             .select(*(f"labels.c{place}" for place in range(len(self._carried))), "product")
             .toDF(*self._carried, name)
         )
 
-    def _slabs(self) -> Iterator[tuple[int, int, int, RDD]]:
-        """Each slab's first block, its length, a side, and its blocks from 0 in that side squared partitions."""
-        shape = self._height, self._width
+    def _slabs(self) -> Iterator[tuple[int, int, int, DataFrame]]:
+        """Each slab's first block, its length, the side of its square of tasks, and its blocks numbered from 0.
+
+        A product gets as many tasks as the more finely partitioned of its two factors.
+        """
         for first in range(0, self._n_blocks, SLAB_BLOCKS):
             n_blocks = min(SLAB_BLOCKS, self._n_blocks - first)
             tasks = max(n_blocks / _TASK_BLOCKS, min(n_blocks, self._spark.sparkContext.defaultParallelism))
-            side = math.ceil(math.sqrt(tasks))
-            slab = self._blocks.select((F.col("block") - first).alias("block"), "values")
-            stored = slab.where(F.col("block").between(0, n_blocks - 1)).repartition(side**2).rdd
-            yield first, n_blocks, side, stored.mapValues(lambda values: DenseMatrix(*shape, np.frombuffer(values)))
+            slab = self._blocks.select((F.col("block") - first).alias("block"), "content")
+            yield first, n_blocks, math.ceil(math.sqrt(tasks)), slab.where(F.col("block").between(0, n_blocks - 1))
 
-    def _grid(self, blocks: RDD, place: Callable[[int], tuple[int, int]], n_rows: int, n_columns: int) -> BlockMatrix:
-        placed = blocks.map(lambda numbered: (place(numbered[0]), numbered[1]))
-        return BlockMatrix(placed, self._height, self._width, n_rows * self._height, n_columns * self._width)
+    def _grid(self, blocks: DataFrame, place: str, n_rows: int, n_columns: int) -> BlockMatrix:
+        """The blocks on a grid of the given size, each at the row and column that the SQL pair ``place`` gives.
+
+        Given an RDD, ``BlockMatrix`` would build this same table by pickling every single number.
+        """
+        placed = blocks.select(F.expr(place).cast("STRUCT<row: BIGINT, column: BIGINT>").alias("place"), "content")
+        schema = StructType([placed.schema["place"]]).add("matrix", MatrixUDT())
+        table = placed.mapInArrow(partial(_as_matrices, self._height, self._width), schema)
+        sizes = self._height, self._width, n_rows * self._height, n_columns * self._width
+        return BlockMatrix(callMLlibFunc("createBlockMatrix", table, *sizes), *sizes)
 
 
 def _pack(height: int, width: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -105,7 +113,7 @@ def _pack(height: int, width: int, batches: Iterator[pa.RecordBatch]) -> Iterato
     def block(rows: pa.RecordBatch) -> pa.RecordBatch:
         values = np.zeros((height, width))
         values[: len(rows)] = rows["vector"].flatten().to_numpy().reshape(-1, width)
-        return pa.record_batch({"labels": list_array(rows["label"], [0, len(rows)]), "values": [values.tobytes("F")]})
+        return pa.record_batch({"labels": list_array(rows["label"], [0, len(rows)]), "content": [values.tobytes("F")]})
 
     waiting = []
     for batch in batches:
@@ -116,6 +124,18 @@ def _pack(height: int, width: int, batches: Iterator[pa.RecordBatch]) -> Iterato
     yield from map(block, filter(len, waiting))
 
 
+def _as_matrices(height: int, width: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each block as a dense MLlib matrix, one to a batch. Its numbers are handed on as they lie in memory."""
+    layout = to_arrow_type(MatrixUDT.sqlType())
+    dense = pa.array([{"type": 1, "numRows": height, "numCols": width, "isTransposed": False}], layout)
+    for batch in batches:
+        for index, content in enumerate(batch["content"]):
+            values = pa.array([np.frombuffer(content.as_buffer())], layout.field("values").type)
+            parts = [values if field.name == "values" else dense.field(field.name) for field in layout]
+            matrix = pa.StructArray.from_arrays(parts, fields=list(layout))
+            yield pa.record_batch({"place": batch["place"].slice(index, 1), "matrix": matrix})
+
+
 def _unfold(first: int, fold: int, placed: tuple[tuple[int, int], DenseMatrix]) -> tuple[int, list]:
     (row, column), block = placed
     return first + row * fold + column, block.toArray().tolist()
