@@ -1,11 +1,14 @@
 """More records make more tasks, not larger ones, whatever the number of cores and shuffle partitions."""
 
+import re
+
 import pyarrow.parquet as pq
 import pytest
 
 from tests.support import day, frame
+from transitloom import storage
 from transitloom.partitioning import TASK_ROWS
-from transitloom.sources.trip_buckets import write_trip_buckets
+from transitloom.sources.trip_buckets import merge_trip_buckets, read_trip_buckets, write_trip_buckets
 from transitloom.workspace import stage
 
 ROWS_PER_TASK = 50
@@ -33,3 +36,18 @@ def test_buckets_follow_the_number_of_records(records, tasks, tmp_path):
     write_trip_buckets(records, str(tmp_path))
     sizes = [pq.read_metadata(file).num_rows for file in tmp_path.glob("*.parquet")]
     assert (len(sizes), sum(sizes)) == (tasks, tasks * ROWS_PER_TASK) and max(sizes) <= 2 * ROWS_PER_TASK
+
+
+def test_a_merge_drops_copies_only_after_dealing_the_records_out(spark, records, tasks, tmp_path, monkeypatch):
+    def recording(rows):
+        plans.append(rows._jdf.queryExecution().executedPlan().toString())
+        return writer(rows)
+
+    write_trip_buckets(records.where("record_id < 9"), str(tmp_path), 2)
+    plans, writer = [], storage.writer
+    monkeypatch.setattr(storage, "writer", recording)
+    merge_trip_buckets(records, str(tmp_path))
+    (plan,) = (plan for plan in plans if re.search(r"Aggregate\(key.*remark", plan))
+    _, before_dealing = re.split(rf"Exchange hashpartitioning\(.*trip_id#\d+, {tasks}\)", plan)
+    assert "Aggregate" not in before_dealing
+    assert read_trip_buckets(spark, str(tmp_path)).together().count() == tasks * ROWS_PER_TASK
