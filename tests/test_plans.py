@@ -13,6 +13,7 @@ from transitloom import storage
 from transitloom.jobs import JOBS
 from transitloom.operators import cleaning
 from transitloom.operators.timeline import backward_timeline, forward_timeline
+from transitloom.partitioning import TASK_ROWS
 from transitloom.plans.archives import load_archives, stage_versions
 from transitloom.plans.weather import load_readings
 from transitloom.sources.count_dataset import DEFAULT_FILE_ROWS, CountDataset, distinct_by_file
@@ -173,3 +174,18 @@ def test_an_open_ended_slice_looks_only_at_stored_days(spark, built, tmp_path, m
     monkeypatch.setattr(storage, "locate", lambda *place: located.append(place) or locate(*place))
     assert dataset.read_slice(date.min, date.max).count() == dataset.read().count()
     assert len(located) <= 3 * days + 2
+
+
+@pytest.mark.parametrize(
+    "job",
+    [
+        "apc_overload_usage",
+    ],
+)
+def test_totals_per_trip_get_more_tasks_for_more_records(spark, built, settings, written_plans, job):
+    records = read_table(spark, built.folder, "apc_records").where(cleaning.filled(*cleaning.TRIP)).count()
+    wanted = 3 * max(spark.sparkContext.defaultParallelism, 8)
+    settings({TASK_ROWS: str(records // wanted)})
+    last = plan_of(JOBS[job](spark, built.folder))
+    tasks = re.findall(r"trip_id#\d+, (\d+)\), REPARTITION_BY_NUM", "".join([*written_plans, last]))
+    assert tasks and min(map(int, tasks)) >= wanted
