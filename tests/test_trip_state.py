@@ -1,5 +1,8 @@
 """What a stream of trips hands to Python and to the state store grows with the trips, not with their records."""
 
+import pyarrow as pa
+import pytest
+
 from tests.support import collect, day, frame, moment
 from transitloom.streaming import trip_state
 from transitloom.streaming.counts import CompleteTrips
@@ -28,3 +31,15 @@ def test_trips_share_entries_of_the_state_and_are_still_judged_one_by_one(spark,
     assert sorted(awaited) == sorted((str(trip), trip + 2, 2, moment("2023-09-13")) for trip in trips[1::2])
     entries = spark.read.format("statestore").load(job.output.path("progress"), stateVarName="trip")
     assert entries.count() <= trip_state.LOTS_PER_DAY
+
+
+@pytest.mark.parametrize(("held_rows", "rows_per_trip"), [(1000, 1), (25, 1), (10, 5)])
+def test_scattered_sums_are_added_up_and_none_is_lost_when_a_task_is_full(monkeypatch, held_rows, rows_per_trip):
+    monkeypatch.setattr(trip_state, "_HELD_ROWS", held_rows)
+    calls = [call(trip, trip + stop if stop else None) for stop in range(5) for trip in range(10)]
+    scattered = trip_state._sum_by_trip(pa.Table.from_pylist(calls).to_batches(10))
+    sums = pa.Table.from_batches(trip_state._add_up_sums(scattered)).to_pylist()
+    for trip in range(10):
+        own = [row for row in sums if row["trip_id"] == str(trip)]
+        assert (len(own), sum(row["records"] for row in own)) == (rows_per_trip, 5)
+        assert sorted(stop for row in own for stop in row["stops"]) == [*range(trip + 1, trip + 5)]
