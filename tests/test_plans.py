@@ -192,3 +192,18 @@ def test_totals_per_trip_get_more_tasks_for_more_records(spark, built, settings,
     last = plan_of(JOBS[job](spark, built.folder))
     tasks = re.findall(r"trip_id#\d+, (\d+)\), REPARTITION_BY_NUM", "".join([*written_plans, last]))
     assert tasks and min(map(int, tasks)) >= wanted
+
+
+def test_a_merge_into_the_published_counts_shuffles_whole_records_once(spark, tmp_path, settings, written_plans):
+    def records(ids):
+        dated = dict(transit_date=day("09-12"), year=2023, month=9, day=12, route_id="18")
+        return stage(frame(spark, "apc_records", [dict(dated, record_id=n * 2_654_435_761) for n in ids]))
+
+    dataset = CountDataset(spark, str(tmp_path))
+    dataset.publish(records(range(40_000)))
+    # The stored ids are too many to broadcast, and those that come again are not.
+    settings({"spark.sql.autoBroadcastJoinThreshold": "4k", TASK_ROWS: "1000"})
+    dataset.merge(records(range(39_990, 79_990)))
+    tasks = max(40, spark.sparkContext.defaultParallelism)
+    assert re.findall(r"Exchange hashpartitioning\(.*, (\d+)\)", written_plans[-1]) == [str(tasks)]
+    assert dataset.read().count() == 79_990
