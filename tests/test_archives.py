@@ -137,3 +137,13 @@ def test_the_timeline_job_stores_both_timelines_and_the_rejects(spark, built, tm
     assert_rows(spark.read.parquet(str(tmp_path / "timeline_resolved")), resolved)
     assert_rows(spark.read.parquet(str(tmp_path / "rejected_archives")), rejected)
     assert spark.read.parquet(str(tmp_path / "timeline_raw")).count() == len(feeds.usable(built))
+
+
+@pytest.mark.parametrize("name", ["Main", "Main" * 2000], ids=["tiny", "long line"])
+def test_short_members_of_many_archives_do_not_pile_up_in_a_task(name):
+    archive = zipfile.ZipFile(io.BytesIO(zipped({"stops.txt": f"stop_id,stop_name\nA,{name}\n"})))
+    buffer = zip_members._MemberBuffer("stops.txt", ["stop_name"], ["stop_name"])
+    batches = [batch for number in range(1000) for batch in buffer.add("metro", f"{number}.zip", archive)]
+    assert sum(map(len, batches)) > 700
+    lines = pa.Table.from_batches([*batches, *buffer.flush()]).select(["gtfs_file", "row_no", "stop_name"])
+    assert [tuple(line.values()) for line in lines.to_pylist()] == [(f"{n}.zip", 1, name) for n in range(1000)]
