@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.brute_force import listings
-from tests.support import assert_rows, collect, day, indexed, write_tables
+from tests.support import assert_rows, collect, day, indexed, write_tables, zipped
 from transitloom.functions.dates import any_date_in_name
 from transitloom.jobs import JOBS
 from transitloom.plans import counts_sql
@@ -78,3 +78,22 @@ def test_the_refresh_follows_each_of_its_options(spark, built, tmp_path):
 def test_an_unknown_policy_is_refused_before_any_work(spark, tmp_path):
     with pytest.raises(ValueError, match="forward, backward"):
         JOBS["transit_refresh"](spark, "no tables", str(tmp_path), policy="newest")
+
+
+def test_merged_feeds_are_read_back_without_a_task_per_agency(spark, tmp_path):
+    members = {
+        "calendar_dates.txt": "service_id,date,exception_type\nwk,20230912,1\nwk,20230913,1\n",
+        "trips.txt": "trip_id,route_id,service_id\nt,18,wk\n",
+    }
+    context, agencies = spark.sparkContext, 60 + 4 * spark.sparkContext.defaultParallelism
+    files = [{"path": f"agency-{number}/20230901.zip", "content": zipped(members)} for number in range(agencies)]
+    tables, session = write_tables(tmp_path / "in", feed_archives=files), spark.newSession()
+    session.conf.unset("spark.sql.sources.parallelPartitionDiscovery.parallelism")
+    context.setLocalProperty("spark.jobGroup.id", "merged feeds")
+    try:
+        assert JOBS["feed_merged_timetable"](session, tables.folder, str(tmp_path / "out")).count() == agencies
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    tracker = context.statusTracker()
+    stages = (stage for job in tracker.getJobIdsForGroup("merged feeds") for stage in tracker.getJobInfo(job).stageIds)
+    assert max(stage.numTasks for stage in filter(None, map(tracker.getStageInfo, stages))) < agencies
