@@ -183,6 +183,7 @@ def test_an_open_ended_slice_looks_only_at_stored_days(spark, built, tmp_path, m
         "apc_service_delivered",
         "apc_trip_audit",
         "learn_disruption_risk",
+        "apc_ridership_by_weather",
     ],
 )
 def test_totals_per_trip_get_more_tasks_for_more_records(spark, built, settings, written_plans, job):
