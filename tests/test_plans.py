@@ -208,3 +208,10 @@ def test_a_merge_into_the_published_counts_shuffles_whole_records_once(spark, tm
     tasks = max(40, spark.sparkContext.defaultParallelism)
     assert re.findall(r"Exchange hashpartitioning\(.*, (\d+)\)", written_plans[-1]) == [str(tasks)]
     assert dataset.read().count() == 79_990
+
+
+def test_a_backfill_shuffles_none_of_the_rows_that_it_keeps(spark, built, written_plans):
+    JOBS["apc_schedule_backfill"](spark, built.folder)
+    (rewrite,) = (plan for plan in written_plans if "Union" in plan and "correction#" in plan)
+    above_union, _, below = rewrite.partition("Union")
+    assert "Exchange" not in above_union and below.count("Exchange hashpartitioning") == 1
