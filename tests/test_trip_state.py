@@ -2,6 +2,8 @@
 
 import pyarrow as pa
 import pytest
+from hypothesis import given
+from hypothesis import strategies as st
 
 from tests.support import collect, day, frame, moment
 from transitloom.streaming import trip_state
@@ -43,3 +45,18 @@ def test_scattered_sums_are_added_up_and_none_is_lost_when_a_task_is_full(monkey
         own = [row for row in sums if row["trip_id"] == str(trip)]
         assert (len(own), sum(row["records"] for row in own)) == (rows_per_trip, 5)
         assert sorted(stop for row in own for stop in row["stops"]) == [*range(trip + 1, trip + 5)]
+
+
+STOP_NUMBERS = st.integers(-3, 9) | st.sampled_from([-(2**31), 1 - 2**31, 2**31 - 2, 2**31 - 1])
+
+
+@given(st.lists(st.tuples(st.lists(STOP_NUMBERS), st.lists(STOP_NUMBERS)), min_size=1))
+def test_the_runs_of_a_whole_lot_are_joined_without_mixing_its_trips(trips):
+    runs = [[] for _ in trips]
+    for delivery in zip(*trips):
+        more = [own + [stop for stop in stops for _ in range(2)] for own, stops in zip(runs, delivery)]
+        runs = trip_state._joined_runs(pa.array(more, pa.list_(pa.int32()))).to_pylist()
+    for own, (early, late) in zip(runs, trips):
+        stops = sorted({*early, *late})
+        assert own[::2] == [stop for stop in stops if stop - 1 not in stops]
+        assert own[1::2] == [stop for stop in stops if stop + 1 not in stops]
