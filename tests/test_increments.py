@@ -2,11 +2,13 @@
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from tests.brute_force import listings
 from tests.expected import expected_rows
 from tests.support import DAY, assert_rows, collect, day, files_under, frame, moment, write_tables, zipped
 from transitloom.jobs import JOBS
+from transitloom.operators.cleaning import CountedTrips
 from transitloom.plans.downloads import feed_timeline_refresh
 from transitloom.sources import timeline_store
 from transitloom.sources.tables import SCHEMAS
@@ -131,3 +133,16 @@ def test_a_rerun_on_changed_input_leaves_nothing_stale(spark, built, tmp_path):
     for job in ("transit_refresh", "weather_csv_export", "feed_download_overwrite"):
         assert expected_rows(job, later) != expected_rows(job, built)
         assert_rows(JOBS[job](spark, later.folder, str(tmp_path)), expected_rows(job, later))
+
+
+@pytest.mark.parametrize("agency", ["long", "short", "absent"])
+@pytest.mark.usefixtures("tiny_tasks")
+def test_some_counted_trips_equal_those_counted_anew_despite_copies_and_null_keys(spark, agency):
+    trip = dict(transit_date=day("09-12"), route_id="18", trip_id="t", overload_id=0)
+    rows = [dict(trip, agency="long", record_id=n, stop_sequence=n) for n in (1, 2, 2, 3, 4, 5)]
+    rows += [dict(trip, agency="short", record_id=10 + n, stop_sequence=n) for n in (1, 2, 2)]
+    rows += [dict(trip, agency="short", record_id=20, stop_sequence=9) | {key: None} for key in ("agency", *trip)]
+    records, chosen = frame(spark, "apc_records", rows), F.col("agency") == agency
+    some, anew = CountedTrips(records).only(lambda trips: trips.where(chosen)), CountedTrips(records.where(chosen))
+    assert_rows(some.trips, collect(anew.trips))
+    assert_rows(some.cleaned(), collect(anew.cleaned()))

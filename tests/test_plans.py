@@ -215,3 +215,18 @@ def test_a_backfill_shuffles_none_of_the_rows_that_it_keeps(spark, built, writte
     (rewrite,) = (plan for plan in written_plans if "Union" in plan and "correction#" in plan)
     above_union, _, below = rewrite.partition("Union")
     assert "Exchange" not in above_union and below.count("Exchange hashpartitioning") == 1
+
+
+def scans_of(table, plans):
+    return len(re.findall(rf"FileScan parquet .*Location: \S+ paths\)\[[^\]]*/{table}\b", "\n".join(plans)))
+
+
+def test_a_backfill_works_out_trips_catalog_and_stored_versions_once(spark, built, settings, written_plans):
+    settings({"spark.sql.maxMetadataStringLength": "2000"})
+    assert_rows(JOBS["apc_schedule_backfill"](spark, built.folder), expected_rows("apc_schedule_backfill", built))
+    # To count the trips, to clean them all, and to clean those of stale days.
+    assert scans_of("apc_records", written_plans) == 3
+    # For the rows that are replaced, those that are kept, and the list of redone days.
+    assert scans_of("counts_with_schedule", written_plans) == 3
+    # Before the downloads and after them.
+    assert sum("MapInArrow summarise" in plan for plan in written_plans) == 2
