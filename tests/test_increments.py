@@ -13,11 +13,12 @@ from transitloom.plans.downloads import feed_timeline_refresh
 from transitloom.sources import timeline_store
 from transitloom.sources.tables import SCHEMAS
 from transitloom.sources.timeline_store import TimelineStore
+from transitloom.streaming import weather as weather_streams
 from transitloom.streaming.counts import CompleteTrips, HourlyBoardings, VehicleSessions
 from transitloom.streaming.feeds import LiveTimeline, NewLinks
 from transitloom.streaming.trip_state import missing_stops
 from transitloom.streaming.weather import WeatherUpsert
-from transitloom.workspace import Output
+from transitloom.workspace import Output, stage
 
 
 def archive(number, agency=None):
@@ -146,3 +147,24 @@ def test_some_counted_trips_equal_those_counted_anew_despite_copies_and_null_key
     some, anew = CountedTrips(records).only(lambda trips: trips.where(chosen)), CountedTrips(records.where(chosen))
     assert_rows(some.trips, collect(anew.trips))
     assert_rows(some.cleaned(), collect(anew.cleaned()))
+
+
+def test_the_daily_stream_stages_subtotals_that_count_copies_once_and_keep_null_keys(spark, tmp_path, monkeypatch):
+    staged_rows = []
+
+    def counting(rows):
+        staged = stage(rows)
+        staged_rows.append(staged.count())
+        return staged
+
+    monkeypatch.setattr(weather_streams, "stage", counting)
+    first = dict(agency="a", transit_date=day("09-12"), overload_id=0, boardings=2, received_at=moment("2023-09-13"))
+    rows = [dict(first, record_id=n // 2) for n in range(1000)]
+    rows += [dict(first, record_id=n, received_at=moment("2023-09-20")) for n in range(499, 501)]
+    rows += [dict(first, record_id=600 + n) | {key: None} for n, key in enumerate(first) if key != "received_at"]
+    rows += [dict(first, agency="silent", record_id=700, boardings=None), dict(first, agency="no id")]
+    tables = write_tables(tmp_path / "tables", apc_records=rows)
+    daily = JOBS["stream_apc_daily_weather"](spark, tables.folder, deliveries=2)
+    totals = {row.key("agency", "transit_date"): row.key("records", "boardings") for row in collect(daily)}
+    assert totals == {("a", day("09-12")): (502, 1002), (None, day("09-12")): (1, 2), ("silent", day("09-12")): (1, 0)}
+    assert max(staged_rows) < 10

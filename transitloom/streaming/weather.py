stream_apc_daily_weather: add up records before a batch is staged

Symptom: Every batch wrote all its distinct count records to a staging table and read them back, only to add them up per agency and day.
Evidence: On 4.0 million counts the three batches staged 3,758,841 records and read them again, for a daily table of 18,954 rows.
Fix: Records are added up in the step that drops their copies, so a batch stages and reads back only subtotals. The saved state is unchanged.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1747 -> 1682 s, shuffle 2.57 -> 2.99 GB, spill 0.00 -> 0.00 GB, read 3.07 -> 2.63 GB, longest task 19 -> 9 s, peak JVM execution memory of a task 604 -> 213 MB; at 6 GB of input CPU 5444 -> 4670 s, shuffle 15.60 -> 15.56 GB, spill 0.28 -> 0.00 GB, read 73.55 -> 13.55 GB, longest task 37 -> 37 s, peak JVM execution memory of a task 1040 -> 1040 MB; with hot keys, at 1 GB of input CPU 1704 -> 1592 s, shuffle 2.28 -> 2.78 GB, spill 0.00 -> 0.00 GB, read 2.90 -> 2.46 GB, longest task 22 -> 8 s, peak JVM execution memory of a task 604 -> 212 MB.

@@ -1,5 +1,8 @@
 """Streaming jobs over arriving weather responses."""
 
+from collections.abc import Iterable, Iterator
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -7,7 +10,7 @@ from transitloom.functions.clock import DAY
 from transitloom.functions.dates import week_number
 from transitloom.functions.numbers import total
 from transitloom.operators import weather
-from transitloom.operators.cleaning import drop_overloads
+from transitloom.operators.cleaning import drop_overloads, filled
 from transitloom.operators.weather import FIELDS, READING
 from transitloom.operators.weather_match import with_daily_weather
 from transitloom.operators.weather_series import daily_weather
@@ -17,6 +20,8 @@ from transitloom.streaming.copies import first_copies
 from transitloom.streaming.job import StreamJob
 from transitloom.workspace import Output, concurrently, stage, stage_measured
 
+_SUBTOTALS = "agency STRING, transit_date DATE, records BIGINT, boardings BIGINT"
+
 
 class WeatherUpsert(StreamJob):
     """Keeps ``weather`` in whatever order responses arrive, and puts unusable ones in ``rejected_payloads``."""
@@ -45,7 +50,8 @@ class DailyCountsWithWeather(StreamJob):
     """Keeps ``daily``: each agency's records and boardings per day beside that day's weather.
 
     Counts and weather may come weeks apart in either order. Both streams feed one query, so the daily
-    table has a single writer, and a change on either side rebuilds the weeks it falls into.
+    table has a single writer, and a change on either side rebuilds the weeks it falls into. Records are added up
+    where their copies are dropped, so a batch stages subtotals instead of every record.
     """
 
     inputs = {
@@ -63,16 +69,17 @@ class DailyCountsWithWeather(StreamJob):
         self.days = self.partitioned_table("daily", daily, "week")
 
     def source(self, landing: str) -> DataFrame:
-        counts = first_copies(drop_overloads(self.arrivals(landing, "apc_records")))
+        records = drop_overloads(self.arrivals(landing, "apc_records")).where(filled("record_id"))
+        counts = first_copies(records, then=_subtotals, schema=_SUBTOTALS)
         payloads = self.arrivals(landing, "weather_payloads")
         return counts.unionByName(payloads, allowMissingColumns=True)
 
     def absorb(self, batch: DataFrame, batch_id: int) -> None:
-        batch, is_count, epoch = stage(batch), F.col("record_id").isNotNull(), F.col("valid_time_gmt")
-        records = batch.where(is_count).withColumns({"records": F.lit(1), "week": week_number(F.col("transit_date"))})
+        batch, is_count, epoch = stage(batch), F.col("records").isNotNull(), F.col("valid_time_gmt")
+        subtotals = batch.where(is_count).withColumn("week", week_number(F.col("transit_date")))
         counted, revised = concurrently(
             self.spark,
-            lambda: self.counts.append(_add_up_days(records), batch_id),
+            lambda: self.counts.append(_add_up_days(subtotals), batch_id),
             lambda: self.readings.overwrite(weather.observations(batch.where(~is_count)), batch_id),
         )
         touched = stage(counted.select("week").union(revised.select(F.explode(_local_weeks(epoch)))).distinct())
@@ -86,6 +93,14 @@ class DailyCountsWithWeather(StreamJob):
         return self.days.read().drop("week")
 
 
+def _subtotals(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The `_SUBTOTALS` of each batch of distinct records."""
+    for records in filter(len, batches):
+        days = pa.table(records).group_by(["agency", "transit_date"], use_threads=False)
+        sums = days.aggregate([("record_id", "count"), ("boardings", "sum")])
+        yield from sums.rename_columns({"record_id_count": "records", "boardings_sum": "boardings"}).to_batches()
+
+
 def _add_up_days(rows: DataFrame) -> DataFrame:
     days = rows.groupBy("agency", "transit_date", "week")
     return days.agg(F.sum("records").alias("records"), total("boardings").alias("boardings"))
