@@ -11,6 +11,7 @@ from transitloom.jobs import JOBS
 from transitloom.operators.cleaning import CountedTrips
 from transitloom.plans.downloads import feed_timeline_refresh
 from transitloom.sources import timeline_store
+from transitloom.sources.archive_store import ArchiveStore
 from transitloom.sources.tables import SCHEMAS
 from transitloom.sources.timeline_store import TimelineStore
 from transitloom.streaming import weather as weather_streams
@@ -168,3 +169,14 @@ def test_the_daily_stream_stages_subtotals_that_count_copies_once_and_keep_null_
     totals = {row.key("agency", "transit_date"): row.key("records", "boardings") for row in collect(daily)}
     assert totals == {("a", day("09-12")): (502, 1002), (None, day("09-12")): (1, 2), ("silent", day("09-12")): (1, 0)}
     assert max(staged_rows) < 10
+
+
+def test_a_refresh_counts_odd_stored_files_without_reading_the_store_again(spark, tmp_path):
+    # The damaged and the missing body are made up for the test.
+    odd = [dict(path="bad/page.zip", content=b"no zip"), dict(path="none/lost.zip"), archive(0) | {"path": "loose.zip"}]
+    tables = write_tables(tmp_path / "tables", feed_archives=[archive(1), archive(2), archive(2), *odd])
+    stages = JOBS["transit_refresh"](spark, tables.folder, str(tmp_path / "out"))
+    stored = collect(ArchiveStore(spark, str(tmp_path / "out" / "archive_store")).archives())
+    (download,) = (row for row in collect(stages) if row.stage == "download")
+    assert download.key("row_count", "group_count") == (len(stored), len({row.agency for row in stored} - {None}))
+    assert not [file for file in stages.inputFiles() if "/archive_store/" in file]
